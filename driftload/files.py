@@ -1,6 +1,7 @@
 """Folders and small files on any file system that Spark can reach."""
 
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +15,20 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    @property
+    def _hadoop(self):
+        return self._to_hadoop(self.path)
+
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop)

@@ -1 +1,4 @@
-"""Column expressions over JSON values, field paths and time. All of them run in the JVM."""
+"""Expressions over JSON values, field paths and time. All of them run in the JVM.
+
+Operands are column names or SQL text.
+"""

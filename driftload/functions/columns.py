@@ -1,53 +1,34 @@
-"""General helpers for building expressions."""
+"""General helpers for building DataFrames."""
 
-import json
-import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
-ColumnOrName = Column | str
+from driftload.functions import sql
 
 
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, however often the body names it.
-
-    This is a fold over no elements, which hands its start value straight to the finishing step.
-    """
-    return F.aggregate(F.array(), value, lambda start, _: start, body)
-
-
-def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+def with_costly_column(frame: DataFrame, name: str, value: str) -> DataFrame:
     """``withColumn`` for an expression that later filters must not copy.
 
     Catalyst pushes a filter below a projection by repeating the projected expression in it. It
     cannot do so below a generator, here one that yields exactly one row.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
-
-
-def constant(value: list | dict, data_type: DataType | str) -> Column:
-    """A nested literal, handed to Spark in one piece."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return frame.withColumn(name, F.expr(f"explode(array({value}))"))
 
 
-def constant_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
+def constant_frame(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """A few rows of metadata as a DataFrame that needs no Python worker."""
-    rows_type = f"ARRAY<STRUCT<{schema}>>" if isinstance(schema, str) else ArrayType(schema)
-    return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), rows_type)))
+    return spark.sql(f"SELECT inline({sql.constant(list(rows), f'ARRAY<STRUCT<{columns}>>')})")
 
 
-def size_or_null(collection: ColumnOrName) -> Column:
-    """``size`` that is null for a null array or map, with or without ANSI mode."""
-    return F.when(F.isnotnull(collection), F.size(collection)).cast("long")
+def empty_frame(spark: SparkSession, columns: StructType | str) -> DataFrame:
+    """No rows, in a form that Catalyst removes from unions and joins."""
+    row_type = f"STRUCT<{columns}>" if isinstance(columns, str) else columns
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
-def sql_string(text: str) -> str:
-    """An SQL literal for untrusted text. Escaping by code point also defuses ``${...}``."""
-    return "'" + re.sub(r"[^A-Za-z0-9_.\[\] ]", lambda found: f"\\U{ord(found[0]):08X}", text) + "'"
+def size_or_null(collection: str) -> Column:
+    """``size`` that is null for a null array or map, with or without ANSI mode."""
+    return F.expr(f"bigint(IF({collection} IS NULL, NULL, size({collection})))")

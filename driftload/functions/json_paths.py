@@ -1,13 +1,14 @@
-"""Every value of a record with its path and type, found inside the row and without a shuffle."""
+"""Every value of a record with its path and type, found inside the row and without a shuffle.
 
-from collections.abc import Callable
-from functools import cache, reduce
-from operator import or_
+A *node* is a struct of ``path``, ``type`` and ``value``. A *term* is a node without its value.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import ColumnOrName, let
+from driftload.functions import sql
 from driftload.functions.json_values import elements, json_type, members
 from driftload.schema import CONTAINERS, ELEMENTS, PATH_PREFIX, QUOTED_CHARACTERS, RECORD, SCALARS
 
@@ -15,105 +16,62 @@ from driftload.schema import CONTAINERS, ELEMENTS, PATH_PREFIX, QUOTED_CHARACTER
 ABSENT = "ABSENT"
 
 _NODES = "ARRAY<STRUCT<path: STRING, type: STRING, value: VARIANT>>"
-# Spark's JSON parser refuses deeper nesting.
-_MAX_DEPTH = 1000
-# Levels that are opened without first measuring how deep a record goes.
-_USUAL_NESTING = 2
-
-
-def path_step(key: Column) -> Column:
-    """A key as it is written in a path."""
-    needs_quotes = reduce(or_, (F.contains(key, F.lit(character)) for character in QUOTED_CHARACTERS))
-    quoted = F.concat(F.lit("`"), F.replace(key, F.lit("`"), F.lit("``")), F.lit("`"))
-    return F.when(needs_quotes, quoted).otherwise(key)
-
+_NEEDS_QUOTES = sql.string(f"[{re.escape(QUOTED_CHARACTERS)}]")
+# Text written by ``to_json`` that consists of keys, nulls and punctuation alone.
+_BLANK_JSON = sql.string(r'^(?:null|[\[\]{},]|"(?:[^"\\]++|\\.)*+":)*+\z')
 
-def path_prefix(path: ColumnOrName) -> Column:
-    return F.regexp_extract(path, PATH_PREFIX, 0)
 
+def path_step(key: str) -> str:
+    """SQL for a key as it is written in a path."""
+    return f"IF({key} RLIKE {_NEEDS_QUOTES}, concat('`', replace({key}, '`', '``'), '`'), {key})"
 
-def path_slot(path: ColumnOrName) -> Column:
-    """The column form of :attr:`driftload.schema.Field.slot`."""
-    prefix = path_prefix(path)
-    folded = F.concat(prefix, F.lower(F.substr(path, F.length(prefix) + 1)))
-    return F.coalesce(F.when(~F.endswith(path, F.lit(ELEMENTS)), folded), path)
 
+def path_slot(path: str) -> str:
+    """The SQL form of :attr:`driftload.schema.Field.slot`."""
+    prefix = f"regexp_extract({path}, {sql.string(PATH_PREFIX)}, 0)"
+    return f"IF(endswith({path}, '{ELEMENTS}'), {path}, {prefix} || lower(substr({path}, length({prefix}) + 1)))"
 
-def descend(top: Column, children: Callable[[Column], Column], steps: Column, level_type: str) -> Column:
-    """Walk a tree level by level, ``steps`` levels down from the array of nodes ``top``.
 
-    Gives a struct of the nodes passed on the way, ``above``, and the ``level`` reached.
+def nodes(*types: str) -> str:
+    """SQL for the record's nodes at any depth: all of them, or those of the given types."""
+    element_path = f"parent.path || '{ELEMENTS}'"
+    below_parent = f"""
+        CASE
+            WHEN parent.type = '{RECORD}' THEN {_member_nodes(members("parent.value"), "parent.path || '.' || ")}
+            WHEN try_variant_get(parent.value, '$[0]') IS NULL
+                THEN array(named_struct('path', {element_path}, 'type', '{ABSENT}', 'value', CAST(NULL AS VARIANT)))
+            ELSE transform({elements("parent.value")}, element -> {_node(element_path, "element")})
+        END
     """
+    children = f"flatten(transform({of_types('walk.level', *CONTAINERS)}, parent -> {below_parent}))"
+    found = sql.breadth_first(_member_nodes("record", ""), children, _NODES)
+    return of_types(found, *types) if types else found
 
-    def state(above: Column, level: Column) -> Column:
-        return F.struct(above.alias("above"), level.alias("level"))
-
-    start = state(F.array(), top).cast(f"STRUCT<above: {level_type}, level: {level_type}>")
-    return F.aggregate(
-        F.array_repeat(F.lit(0), F.least(steps, F.lit(_MAX_DEPTH))),
-        start,
-        lambda walk, _: state(F.concat(walk["above"], walk["level"]), children(walk["level"])),
-    )
-
-
-def nesting_bound(json_text: ColumnOrName) -> Column:
-    """No value in the text lies deeper than this."""
-    return F.regexp_count(json_text, F.lit(r"[\[{]"))
-
-
-def _node(path: Column, value: Column, kind: Column | None = None) -> Column:
-    kind = json_type(value) if kind is None else kind
-    return F.struct(path.alias("path"), kind.alias("type"), value.alias("value"))
-
-
-def _member_nodes(value: ColumnOrName, *prefix: Column) -> Column:
-    return F.transform(
-        F.map_entries(members(value)),
-        lambda member: _node(F.concat(*prefix, path_step(member["key"])), member["value"]),
-    )
-
-
-def _containers(level: Column) -> Column:
-    return F.filter(level, lambda node: node["type"].isin(*CONTAINERS))
-
-
-def _children(level: Column) -> Column:
-    def below(parent: Column) -> Column:
-        path, value = F.concat(parent["path"], F.lit(ELEMENTS)), parent["value"]
-        is_empty = F.isnull(F.try_variant_get(value, "$[0]", "VARIANT"))
-        return (
-            F.when(parent["type"] == RECORD, _member_nodes(value, parent["path"], F.lit(".")))
-            .when(is_empty, F.array(_node(path, F.lit(None).cast("variant"), F.lit(ABSENT))))
-            .otherwise(F.transform(elements(value), lambda element: _node(path, element)))
-        )
 
-    return F.flatten(F.transform(_containers(level), below))
+def of_types(found: str, *types: str) -> str:
+    """SQL for those of an array of nodes or terms that have one of the types."""
+    return f"filter({found}, node -> {sql.is_one_of('node.type', types)})"
 
 
-@cache
-def nodes(record: str) -> Column:
-    """An array of ``(path, type, value)`` for all values, at any depth, of the object in a column."""
+def terms(found: str) -> str:
+    """SQL for the terms of an array of nodes."""
+    return f"transform({found}, node -> named_struct('path', node.path, 'type', node.type))"
 
-    def finish(walk: Column) -> Column:
-        bounds = F.transform(_containers(walk["level"]), lambda node: nesting_bound(F.to_json(node["value"])))
-        rest = descend(walk["level"], _children, F.coalesce(F.array_max(bounds), F.lit(0)), _NODES)
-        return let(rest, lambda tail: F.concat(walk["above"], tail["above"], tail["level"]))
 
-    return let(descend(_member_nodes(record), _children, F.lit(_USUAL_NESTING), _NODES), finish)
+def without_blanks(found: str) -> str:
+    """SQL for those of an array of nodes that are, or hold at some depth, a non-null scalar."""
+    is_container, is_scalar = sql.is_one_of("node.type", CONTAINERS), sql.is_one_of("node.type", SCALARS)
+    return f"filter({found}, node -> IF({is_container}, to_json(node.value) NOT RLIKE {_BLANK_JSON}, {is_scalar}))"
 
 
-def nodes_of(record: str, *types: str) -> Column:
-    return F.filter(nodes(record), lambda node: node["type"].isin(*types))
+def value_count() -> Column:
+    """The record's number of non-null scalars at any depth; null without a record."""
+    return F.expr(f"bigint(IF(record IS NULL, NULL, size({nodes(*SCALARS)}))) AS value_count")
 
 
-def value_count(record: str) -> Column:
-    """The number of non-null scalars at any depth."""
-    return F.size(nodes_of(record, *SCALARS)).cast("long")
+def _node(path: str, value: str) -> str:
+    return f"named_struct('path', {path}, 'type', {json_type(value)}, 'value', {value})"
 
 
-def is_blank(node: Column) -> Column:
-    """Whether a node is null, or a container with no non-null scalar at any depth."""
-    without_keys = F.regexp_replace(F.to_json(node["value"]), r'[{,]"(?:[^"\\]++|\\.)*+":', "")
-    return F.when(node["type"].isin(*CONTAINERS), without_keys.rlike(r"^(?:null|[\[\]{},])*+\z")).otherwise(
-        ~node["type"].isin(*SCALARS)
-    )
+def _member_nodes(fields: str, prefix: str) -> str:
+    return f"transform(map_entries({fields}), member -> {_node(prefix + path_step('member.key'), 'member.value')})"

@@ -1,135 +1,111 @@
-"""Strict parsing, typed access and comparison of JSON values held as VARIANT."""
+"""Typed access to records, and comparison of JSON values.
+
+A record is a JSON object in the column ``record``, held as a map from its top-level keys to VARIANT
+values. In that form a field is read or set without encoding the others again.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import ColumnOrName, as_column, let
+from driftload.functions import sql
 from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, NULL, RECORD, STRING
 
-# JSON types by the names that ``schema_of_variant`` gives to scalars. Other scalars are FLOAT.
-_SCALAR_TYPES = {"STRING": STRING, "BIGINT": INTEGER, "BOOLEAN": BOOLEAN, "VOID": NULL}
-# A string, a number or a run of anything else, in text written by ``to_json``.
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
-
-
-def keep_last_duplicate_key(spark: SparkSession) -> None:
-    """Let the last value of a repeated key count. By default Spark rejects such a text whole."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def utf8_text(data: ColumnOrName) -> Column:
-    """Bytes as text; null unless they are valid UTF-8."""
-    return F.try_validate_utf8(as_column(data).cast("string"))
-
-
-def parse_strict(text: ColumnOrName, as_type: str = "VARIANT") -> Column:
-    """The one JSON value that is the whole of ``text``; null for any other text.
-
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
-    as ``[text,seal]`` with its own hash as the seal: the seal is the second element only if the
-    text was exactly one value. See also :func:`keep_last_duplicate_key`.
-    """
-
-    def parse(source: Column) -> Column:
-        seal = F.xxhash64(source)
-        sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
-        return let(
-            F.try_parse_json(sealed),
-            lambda pair: F.when(
-                F.try_variant_get(pair, "$[1]", "BIGINT") == seal, F.try_variant_get(pair, "$[0]", as_type)
-            ),
-        )
+RECORD_TYPE = "MAP<STRING, VARIANT>"
 
-    return let(text, parse)
+# JSON types by the names that ``schema_of_variant`` gives them, commonest first.
+_TYPES = {
+    "STRING": STRING,
+    "BIGINT": INTEGER,
+    "OBJECT": RECORD,
+    "DECIMAL": FLOAT,
+    "ARRAY": ARRAY,
+    "BOOLEAN": BOOLEAN,
+    "VOID": NULL,
+    "DOUBLE": FLOAT,
+}
+# In text written by ``to_json``: a string, a number or a run of anything else; and a double.
+_TOKEN = sql.string(r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++')
+_DOUBLE = sql.string(r"^-?\d+\.(0$|\d+E)")
+_MAY_HOLD_DOUBLE = sql.string(r"\d(E|\.0\b)")
+_TRAILING_ZEROS = sql.string(r"\.?0++$")
 
 
-def is_object(value: ColumnOrName) -> Column:
-    return F.isnotnull(as_column(value).try_cast("STRUCT<>"))
+def json_type(value: str) -> str:
+    """SQL for the type of a value as it was written: ``2`` is INTEGER, ``2.0`` FLOAT and ``"2"`` STRING."""
+    by_initials = ", ".join(f"'{name[:2]}', '{kind}'" for name, kind in _TYPES.items())
+    return f"map({by_initials})[left(schema_of_variant({value}), 2)]"
 
 
-def is_array(value: ColumnOrName) -> Column:
-    return F.isnotnull(as_column(value).try_cast("ARRAY<STRUCT<>>"))
+def members(value: str) -> str:
+    """SQL for an object as a map from key to value; null for other values."""
+    return f"try_cast({value} AS {RECORD_TYPE})"
 
 
-def json_type(value: ColumnOrName) -> Column:
-    """The type of a value as it was written: ``2`` is INTEGER, ``2.0`` FLOAT and ``"2"`` STRING."""
-    names = F.create_map(*(F.lit(name) for pair in _SCALAR_TYPES.items() for name in pair))
-    scalar = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit(FLOAT))
-    return F.when(is_object(value), RECORD).when(is_array(value), ARRAY).when(F.isnotnull(value), scalar)
+def elements(value: str) -> str:
+    """SQL for the elements of an array; null for other values."""
+    return f"try_cast({value} AS ARRAY<VARIANT>)"
 
 
-def members(value: ColumnOrName) -> Column:
-    """An object as a map from key to value; null for other values."""
-    return as_column(value).try_cast("MAP<STRING, VARIANT>")
+def value_at(path: str) -> str:
+    """SQL for the record's value at a dotted path of plain keys; null if there is none."""
+    key, _, below = path.partition(".")
+    member = f"record[{sql.string(key)}]"
+    return f"try_variant_get({member}, {sql.string(f'$.{below}')})" if below else member
 
 
-def elements(value: ColumnOrName) -> Column:
-    """The elements of an array; null for other values."""
-    return as_column(value).try_cast("ARRAY<VARIANT>")
-
-
-def key_count(record: ColumnOrName) -> Column:
-    return F.size(members(record)).cast("long")
-
-
-def with_fields(record: ColumnOrName, fields: Mapping[str, Column]) -> Column:
-    """``record`` with these top-level fields, which replace its own."""
-    others = F.map_filter(members(record), lambda key, _: ~key.isin(*fields))
-    pairs = ((F.lit(key), value.cast("variant")) for key, value in fields.items())
-    return F.to_variant_object(F.map_concat(others, F.create_map(*(part for pair in pairs for part in pair))))
-
-
-def value_at(record: ColumnOrName, path: str) -> Column:
-    """The value at a dotted path of plain keys; null if there is none."""
-    return F.try_variant_get(record, f"$.{path}", "VARIANT")
+def comparison_key(value: str) -> str:
+    """SQL for text that two values share exactly if they are equal as JSON. A missing value equals null.
 
+    ``to_json`` already sorts keys and trims decimals. Only numbers that were written with an exponent
+    come out in another notation, as doubles, and are spelled out here.
+    """
+    # 340 places hold the smallest double, and adding zero takes the sign off -0.0.
+    digits = f"regexp_replace(format_string('%.340f', double(token) + 0), {_TRAILING_ZEROS}, '')"
+    tokens = f"transform(regexp_extract_all(json, {_TOKEN}, 0), token -> IF(token RLIKE {_DOUBLE}, {digits}, token))"
+    plain = sql.let("json", f"to_json({value})", f"IF(json RLIKE {_MAY_HOLD_DOUBLE}, array_join({tokens}, ''), json)")
+    return f"""nvl(IF(schema_of_variant({value}) = 'STRING', '"' || string({value}), {plain}), 'null')"""
 
-def _scalar_at(record: ColumnOrName, path: str, as_type: str) -> Column:
-    found = F.schema_of_variant(value_at(record, path))
-    return F.when(found == as_type, F.try_variant_get(record, f"$.{path}", as_type))
 
+def with_fields(fields: Mapping[str, str]) -> Column:
+    """The record with these top-level fields, given as SQL, in place of its own."""
+    has_own = " OR ".join(f"record[{sql.string(key)}] IS NOT NULL" for key in fields)
+    others = f"IF({has_own}, map_filter(record, (key, _) -> NOT {sql.is_one_of('key', fields)}), record)"
+    pairs = (f"{sql.string(key)}, nvl(CAST({value} AS VARIANT), parse_json('null'))" for key, value in fields.items())
+    return F.expr(f"map_concat({others}, map({', '.join(pairs)}))")
 
-def string_at(record: ColumnOrName, path: str) -> Column:
-    """The string at ``path``. Like the other getters, it is null for a value of another kind."""
-    return _scalar_at(record, path, "STRING")
 
+def key_count() -> Column:
+    return F.expr("bigint(size(record)) AS key_count")
 
-def integer_at(record: ColumnOrName, path: str) -> Column:
-    return _scalar_at(record, path, "BIGINT")
 
+def string_at(path: str) -> Column:
+    """The record's string at ``path``.
 
-def boolean_at(record: ColumnOrName, path: str) -> Column:
-    return _scalar_at(record, path, "BOOLEAN")
+    Like the other getters, it is null for a value of another kind, and is named after the path's last
+    key in lower case.
+    """
+    return _scalar_at(path, "STRING", STRING)
 
 
-def number_at(record: ColumnOrName, path: str) -> Column:
-    is_number = F.schema_of_variant(value_at(record, path)).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(record, f"$.{path}", "DOUBLE"))
+def integer_at(path: str) -> Column:
+    return _scalar_at(path, "BIGINT", INTEGER)
 
 
-def comparison_key(value: ColumnOrName) -> Column:
-    """Text that two values share exactly if they are equal as JSON. A missing value equals null.
+def boolean_at(path: str) -> Column:
+    return _scalar_at(path, "BOOLEAN", BOOLEAN)
 
-    ``to_json`` already sorts keys and trims decimals; only numbers that were written with an
-    exponent come out in another notation.
-    """
 
-    def key(known: Column) -> Column:
-        string = F.concat(F.lit('"'), known.cast("string"))
-        other = let(F.to_json(known), _with_plain_numbers)
-        return F.when(F.schema_of_variant(known) == "STRING", string).otherwise(other)
+def number_at(path: str) -> Column:
+    return _scalar_at(path, "DOUBLE", INTEGER, FLOAT)
 
-    return F.coalesce(let(value, key), F.lit("null"))
 
+def column_name(path: str) -> str:
+    return path.rpartition(".")[2].lower()
 
-def _with_plain_numbers(text: Column) -> Column:
-    def plain(token: Column) -> Column:
-        # 340 places hold the smallest double, and adding zero takes the sign off -0.0.
-        digits = F.format_string("%.340f", token.try_cast("double") + 0.0)
-        is_double = token.rlike(r"^-?\d+\.(0$|\d+E)")
-        return F.when(is_double, F.regexp_replace(digits, r"\.?0++$", "")).otherwise(token)
 
-    rewritten = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), plain), "")
-    return F.when(text.rlike(r"\d(E|\.0\b)"), rewritten).otherwise(text)
+def _scalar_at(path: str, as_type: str, *kinds: str) -> Column:
+    value = value_at(path)
+    scalar = f"IF({sql.is_one_of(json_type(value), kinds)}, try_cast({value} AS {as_type}), NULL)"
+    return F.expr(scalar).alias(column_name(path))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import ColumnOrName
+from driftload.functions import sql
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -21,64 +21,66 @@ def window_seconds(minutes: float) -> int:
     return int(seconds)
 
 
-def window_start(instant: ColumnOrName, seconds: int | Column) -> Column:
+def window_start(instant: str, seconds: int | str) -> Column:
     """The start of the epoch-aligned window that holds ``instant``."""
-    epoch = F.unix_seconds(instant)
-    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+    epoch = f"unix_seconds({instant})"
+    return F.expr(f"timestamp_seconds({epoch} - pmod({epoch}, {seconds})) AS window_start")
 
 
-def plus_seconds(start: ColumnOrName, seconds: int) -> Column:
-    """A window bound moved by ``seconds``."""
-    return F.timestamp_seconds(F.unix_seconds(start) + seconds)
+def utc_clock(instant: str, plus_seconds: int = 0) -> str:
+    """SQL for what a UTC clock shows at ``instant``, to the second, as a TIMESTAMP_NTZ."""
+    return f"timestampadd(SECOND, unix_seconds({instant}) + {plus_seconds}, TIMESTAMP_NTZ '1970-01-01')"
 
 
-def utc_clock(instant: ColumnOrName) -> Column:
-    """What a UTC clock shows at ``instant``, to the second, as a TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+def stamp_text(instant: str) -> str:
+    """SQL for text like ``2024-03-04 10:00:00.000000``, the form in which records carry their time."""
+    return f"concat(string({utc_clock(instant)}), '.', lpad(string(pmod(unix_micros({instant}), {MICROS})), 6, '0'))"
 
 
-def date_label(instant: ColumnOrName) -> Column:
-    """Text like ``2024-03-04``."""
-    return F.to_date(utc_clock(instant)).cast("string")
+def stamp_label(column: str) -> Column:
+    """A timestamp column as :func:`stamp_text`, under its own name."""
+    return F.expr(f"{stamp_text(column)} AS {column}")
 
 
-def iso_label(instant: ColumnOrName) -> Column:
-    """Text like ``2024-03-04T10:00:00Z``."""
-    return F.concat(F.replace(utc_clock(instant).cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+def stamp_instant(text: str) -> str:
+    """SQL for the inverse of :func:`stamp_text`."""
+    return f"try_to_timestamp({text} || 'Z')"
 
 
-def stamp_text(instant: ColumnOrName) -> Column:
-    """Text like ``2024-03-04 10:00:00.000000``, the form in which records carry their time."""
-    fraction = F.lpad(F.pmod(F.unix_micros(instant), F.lit(MICROS)).cast("string"), 6, "0")
-    return F.concat(utc_clock(instant).cast("string"), F.lit("."), fraction)
-
-
-def stamp_instant(text: ColumnOrName) -> Column:
-    """The inverse of :func:`stamp_text`."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")))
-
-
-def stamp_date(text: ColumnOrName) -> Column:
+def stamp_date(text: str) -> Column:
     """The start of a stamp, like ``2024-03-04``."""
     return F.substring(text, 1, len("YYYY-MM-DD"))
 
 
-def stamp_hour(text: ColumnOrName) -> Column:
+def stamp_hour(text: str) -> Column:
     """The start of a stamp, like ``2024-03-04 10``."""
     return F.substring(text, 1, len("YYYY-MM-DD hh"))
 
 
-def window_labels(seconds: int) -> tuple[Column, Column]:
-    """The labels ``window_start`` and ``window_end`` of the window in ``window_start``."""
-    end = plus_seconds("window_start", seconds)
-    return iso_label("window_start").alias("window_start"), iso_label(end).alias("window_end")
+def date_label(instant: str = "window_start") -> Column:
+    """``dt``, text like ``2024-03-04``."""
+    return F.expr(f"string(date({utc_clock(instant)})) AS dt")
+
+
+def start_label() -> Column:
+    """``window_start`` as text like ``2024-03-04T10:00:00Z``."""
+    return F.expr(f"{_bound_text(0)} AS window_start")
+
+
+def end_label(seconds: int) -> Column:
+    """``window_end``, the like of :func:`start_label` for the end of the window."""
+    return F.expr(f"{_bound_text(seconds)} AS window_end")
+
+
+def file_label(prefix: str, seconds: int) -> Column:
+    """``file_label``, the window's name in the archive: ``prefix-START-END``."""
+    return F.expr(f"concat_ws('-', {sql.string(prefix)}, {_bound_text(0)}, {_bound_text(seconds)}) AS file_label")
 
 
 def label_windows(rows: DataFrame) -> DataFrame:
     """Turn ``window_start`` into its label."""
-    return rows.withColumn("window_start", iso_label("window_start"))
+    return rows.withColumn("window_start", start_label())
 
 
-def file_label(prefix: str, start: ColumnOrName, seconds: int) -> Column:
-    """A window's name in the archive: ``prefix-START-END``."""
-    return F.concat_ws("-", F.lit(prefix), iso_label(start), iso_label(plus_seconds(start, seconds)))
+def _bound_text(plus_seconds: int) -> str:
+    return f"replace(string({utc_clock('window_start', plus_seconds)}), ' ', 'T') || 'Z'"

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
-from driftload.functions.columns import sql_string
+from driftload.functions import sql
 from driftload.schema import ELEMENTS, child_path
 
 # Takes the SQL of a scalar, its path and its type; gives the SQL to put in its place.
@@ -28,13 +28,13 @@ def _rewritten(value: str, kind: DataType, path: str | None, rewrite: ScalarRewr
     if isinstance(kind, StructType):
         before = {field.name: _member(value, field.name) for field in kind}
         after = {f.name: _rewritten(before[f.name], f.dataType, child_path(path, f.name), rewrite) for f in kind}
-        pairs = ", ".join(f"{sql_string(name)}, {member}" for name, member in after.items())
+        pairs = ", ".join(f"{sql.string(name)}, {member}" for name, member in after.items())
         return value if after == before else f"IF({value} IS NULL, NULL, named_struct({pairs}))"
     return rewrite(value, path, kind)
 
 
 def _member(value: str, name: str) -> str:
-    return f"{value}[{sql_string(name)}]"
+    return f"{value}[{sql.string(name)}]"
 
 
 def scalar_count(row: str, row_type: StructType) -> Column:

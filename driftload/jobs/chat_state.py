@@ -1,93 +1,91 @@
 """From appended snapshots of chats to their current state and their history.
 
-``rows`` are typed rows of the chats table; ``records`` are records of the change feed.
+``rows`` are typed rows of the chats table; ``messages`` are those of the change feed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.files import Location
-from driftload.functions.json_values import boolean_at, string_at
-from driftload.functions.times import stamp_text
-from driftload.operators.latest import ID_FIELD, keep_last
+from driftload.functions.json_values import RECORD_TYPE, boolean_at, string_at
+from driftload.functions.times import stamp_label
+from driftload.functions.typed_values import json_line
+from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, keep_last
 from driftload.operators.ordering import OrderedGroups, following, position, previous
+from driftload.operators.payloads import array_records, only
 from driftload.session import cached
-from driftload.sinks.batches import BatchFolder
-from driftload.sinks.keyed import UpsertTable, hash_buckets, newer
+from driftload.sinks.keyed import UpsertTable
 
-# Stored rows have no message, and nulls sort first: at equal times a record comes after them.
-_VERSION_ORDER = ("publish_time", "message_id", "pos")
 
-
-def _stored_versions(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "id",
-        "publish_time",
-        "bigint(NULL) AS message_id",
-        "int(NULL) AS pos",
-        "nvl(is_deleted, false) AS is_deleted",
-        "status",
-    )
+def _stored_versions(rows: DataFrame, *others: Column) -> DataFrame:
+    """Stored rows have no message, and nulls sort first: at equal times a record comes after them."""
+    no_message = F.expr("bigint(NULL) AS message_id"), F.expr("int(NULL) AS pos")
+    is_deleted = F.expr("is_deleted IS TRUE AS is_deleted")
+    return rows.select("id", "publish_time", *no_message, is_deleted, "status", *others)
 
 
-def _sent_versions(records: DataFrame, *others: Column) -> DataFrame:
-    return records.withColumn("id", string_at("record", ID_FIELD)).select(
-        "id",
-        stamp_text("publish_time").alias("publish_time"),
+def _sent_versions(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+    return array_records(messages, record_type).select(
+        string_at(ID_FIELD),
+        stamp_label("publish_time"),
         "message_id",
         "pos",
-        F.coalesce(boolean_at("record", "is_deleted"), F.lit(False)).alias("is_deleted"),
-        string_at("record", "status").alias("status"),
-        *others,
+        boolean_at("is_deleted").eqNullSafe(True).alias("is_deleted"),
+        string_at("status"),
+        "record",
     )
 
 
 class CurrentChats:
-    """One row per chat. A deleted chat stays as a tombstone, so that an older version cannot revive it."""
+    """One row per chat, with its whole latest ``state`` as JSON.
+
+    A deleted chat stays as a tombstone, so that an older version cannot revive it. ``merge_action``
+    tells whether the seed's row was ``kept`` or ``updated``, or the chat was ``inserted`` since.
+    """
 
     _COLUMNS = (
         "id STRING, publish_time STRING, message_id BIGINT, pos INT, is_deleted BOOLEAN, status STRING, "
-        "merge_action STRING"
+        "state STRING, merge_action STRING"
     )
-    _ORDER = (*_VERSION_ORDER, "is_deleted", "status")
+    _ORDER = (*PUBLISH_ORDER, "is_deleted", "status")
 
     def __init__(self, root: Location):
-        self._table = UpsertTable(root / "state", self._COLUMNS, ["id"], hash_buckets(root.spark, "id"))
-        self.set_aside = BatchFolder(root / "set_aside")
+        self._table = UpsertTable(root, self._COLUMNS, ["id"], self._ORDER)
 
-    def rows(self) -> DataFrame:
-        return self._table.rows().where("NOT is_deleted")
+    def rows(self, *columns: str) -> DataFrame:
+        """The chats that are not deleted; see :meth:`driftload.sinks.keyed.UpsertTable.rows`."""
+        return self._table.rows(*columns).where("NOT is_deleted")
+
+    def set_aside(self) -> DataFrame:
+        """The records that had no string id."""
+        return self._table.upserts.read("set_aside", "publish_time STRING, message_id BIGINT, pos INT, state STRING")
 
     def seed(self, rows: DataFrame) -> None:
         """Start from the latest stored row of each chat."""
-        self._merge(0, _stored_versions(rows), "kept")
-
-    def merge(self, number: int, records: DataFrame) -> None:
-        """Merge batch ``number``, from 1. Records without a string id are set aside."""
-        unidentified_text = F.when(F.isnull("id"), F.to_json("record")).alias("text")
-        with cached(_sent_versions(records, unidentified_text)) as versions:
-            unidentified = versions.where(F.isnull("id")).select("message_id", "pos", "publish_time", "text")
-            self.set_aside.write(f"{number:012d}", {"records": unidentified})
-            self._merge(number, versions.where(F.isnotnull("id")).drop("text"), "inserted")
-
-    def _merge(self, number: int, versions: DataFrame, first_action: str) -> None:
-        def resolve(stored: Column, update: Column) -> Column:
-            action = F.when(stored["merge_action"] != "inserted", "updated").otherwise(update["merge_action"])
-            return F.when(newer(stored, update, self._ORDER), update.withField("merge_action", action)).otherwise(stored)
-
-        latest = keep_last(versions, ["id"], self._ORDER).withColumn("merge_action", F.lit(first_action))
-        self._table.merge(number, latest, resolve)
-
-
-def status_history(rows: DataFrame, records: DataFrame) -> DataFrame:
+        whole = rows.selectExpr("*", f"struct(id AS {ID_FIELD}, * EXCEPT (id)) AS row")
+        state = json_line("row", whole.schema["row"].dataType).alias("state")
+        self._table.upsert(0, _stored_versions(whole, state, F.lit("kept").alias("merge_action")))
+
+    def merge(self, number: int, messages: DataFrame) -> None:
+        """Merge batch ``number``, from 1."""
+        # A record without an id is a group of its own, so that all of them can be set aside.
+        versions = _sent_versions(messages).selectExpr("*", "IF(id IS NULL, struct(message_id, pos), NULL) AS alone")
+        latest = keep_last(versions, ("id", "alone"), PUBLISH_ORDER)
+        with cached(latest.selectExpr("id", *self._ORDER, "to_json(record) AS state")) as sent:
+            action = "IF(stored.merge_action != 'inserted', 'updated', 'inserted') AS merge_action"
+            changes = self._table.changes(sent.where("id IS NOT NULL"), self._table.rows("merge_action"))
+            self._table.upsert(number, changes.selectExpr("*", action), {"set_aside": sent.where("id IS NULL")})
+
+
+def status_history(rows: DataFrame, messages: DataFrame) -> DataFrame:
     """Each chat's periods of unchanged status, with ``valid_from`` and ``valid_to``."""
-    order = (*_VERSION_ORDER, "status")
-    sent = _sent_versions(records).where(F.isnotnull("id"))
-    versions = _stored_versions(rows).unionByName(sent).select("id", *order).distinct()
+    order = (*PUBLISH_ORDER, "status")
+    sent = _sent_versions(messages, only(ID_FIELD, "status", "is_deleted")).where("id IS NOT NULL")
+    versions = _stored_versions(rows).select("id", *order).union(sent.select("id", *order)).distinct()
     periods = (
         OrderedGroups.of(versions, ["id"], order)
         .measure(before=previous("status"))
-        .where(F.expr("before IS NULL OR before.status IS DISTINCT FROM status"))
+        .where("before IS NULL OR before.status IS DISTINCT FROM status")
         .measure(period_no=position(), after=following("publish_time"))
     )
     return periods.rows.selectExpr(

@@ -1,121 +1,126 @@
 """The step that all loads share: grow the schema, append what fits, quarantine the rest."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.functions import sql
 from driftload.operators.conform import conform
-from driftload.operators.evolution import Policy, changes_frame, plan_growth, profile_findings
-from driftload.operators.fit import inspect, judge
-from driftload.operators.payloads import dead_letters
+from driftload.operators.evolution import Policy, plan_growth, profile_findings
+from driftload.operators.fit import AFTER_OWN_WINDOW, fitting, inspect, judge
+from driftload.operators.payloads import DEAD_LETTER_REASONS, dead_letters
 from driftload.schema import Growth, TableSchema
 from driftload.session import cached
-from driftload.sinks.table import Table
+from driftload.sinks.batches import BatchFolder
+from driftload.sinks.table import SchemaVersion, Table
 
 logger = logging.getLogger(__name__)
 
+_IS_DEAD = sql.is_one_of("reason", DEAD_LETTER_REASONS)
 
-@contextmanager
-def evolved(
-    table: Table, load: str, records: DataFrame, policy: Policy, learn_from: Column | None = None
-) -> Iterator[tuple[DataFrame, Growth]]:
-    """Store the schema that the records' windows call for; yield the inspected records and the growth.
-
-    Loaders need no lock. One that finds the next version taken plans again on top of that version.
-    """
-    version = table.starting_version(load)
-    while True:
-        with cached(inspect(records, version.schema)) as inspected:
-            teachers = inspected if learn_from is None else inspected.where(learn_from)
-            growth = plan_growth(profile_findings(teachers, policy), version.schema)
-            if not growth.changes or table.store_schema(growth.schema, after=version):
-                yield inspected, growth
-                return
-        version = table.version(version.number + 1)
 
+class Load:
+    """A named batch of records on its way into a table.
 
-def grow_schema(table: Table, profile_against: Callable[[TableSchema], DataFrame]) -> Growth:
-    """Store the schema that a profile of windows calls for, without loading anything."""
-    while True:
-        version = table.version()
-        growth = plan_growth(profile_against(version.schema), version.schema)
-        if not growth.changes or table.store_schema(growth.schema, after=version):
-            return growth
-
+    Within the ``with`` block, ``rows`` holds the records with their findings, parsed and walked once.
+    An error is logged under the load's name and goes on to the caller, so that the load is tried again.
+    """
 
-def fitting(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull("reason"))
+    def __init__(self, table: Table, name: str, records: DataFrame):
+        self._table = table
+        self._name = name
+        self._attempts = BatchFolder(table.root / "attempts")
+        self._caches = ExitStack()
+        self.rows = records
+
+    def __enter__(self) -> "Load":
+        self._inspect(self._starting_version())
+        return self
+
+    def __exit__(self, _kind, error, _traceback) -> None:
+        self._caches.close()
+        if error is not None:
+            logger.error("load %s into %s failed: %s", self._name, self._table.table_id, error)
+
+    def grow(self, policy: Policy, learn_from: str = "true") -> None:
+        """Store the schema that the records' windows call for, and set ``growth``.
+
+        Loaders need no lock. One that finds the next version taken plans again on top of that version.
+        """
+        self._attempts.write(self._name, note={"version": self._version.number})
+        while True:
+            self.growth = plan_growth(profile_findings(self.rows.where(learn_from), policy), self._version.schema)
+            if not self.growth.changes or self._table.store_schema(self.growth.schema, after=self._version):
+                return
+            self._inspect(self._table.version(self._version.number + 1))
 
+    def _starting_version(self) -> SchemaVersion:
+        """The version that the load's first attempt saw, so that a retry decides as that did."""
+        newest = self._table.version()
+        if self._name not in self._attempts:
+            return newest
+        return self._table.version(max(self._attempts.note(self._name)["version"], newest.retyped))
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("reason"))
+    def _inspect(self, version: SchemaVersion) -> None:
+        self._version = version
+        self.growth = Growth(version.schema)
+        self.rows = self._caches.enter_context(cached(inspect(self.rows, version.schema)))
 
 
-def load_windows(
-    table: Table, load: str, source: str, records: DataFrame, policy: Policy, dead: DataFrame | None = None
-) -> None:
+def load_windows(table: Table, name: str, source: str, records: DataFrame, policy: Policy) -> None:
     """Load any number of windows in one pass, with the result of loading them one after another.
 
     Each record is tested once, against the schema as its own ``window_start`` leaves it.
     """
-    if load in table.loads:
-        return
-    with reporting_errors(table, load), evolved(table, load, records, policy) as (inspected, growth):
-        append_windows(table, load, source, inspected, growth, dead)
+    if name not in table.loads:
+        with Load(table, name, records) as load:
+            load.grow(policy)
+            append_windows(table, name, source, load.rows, load.growth)
 
 
 def append_windows(
-    table: Table,
-    load: str,
-    source: str,
-    inspected: DataFrame,
-    growth: Growth,
-    dead: DataFrame | None = None,
-    note: dict | None = None,
-) -> None:
-    """Write the rows, quarantine, dead letters and log of windows whose schema changes are stored."""
-    own_window = F.unix_seconds("window_start")
-    judged = judge(inspected, growth, own_window)
-    reports = {"log": _log_rows(source, judged, growth, dead)}
-    if dead is not None:
-        reports["dead_letters"] = dead_letters(dead)
-    rows = conform(fitting(judged), growth, own_window)
-    if table.append(load, rows, {"quarantine": rejected(judged)}, reports, note):
-        _report(table, load)
-
-
-@contextmanager
-def reporting_errors(table: Table, load: str) -> Iterator[None]:
-    """Name the load that failed. The error goes on to the caller, so that the load is tried again."""
-    try:
-        yield
-    except Exception as error:
-        logger.error("load %s into %s failed: %s", load, table.table_id, error)
-        raise
-
-
-def _log_rows(source: str, judged: DataFrame, growth: Growth, dead: DataFrame | None) -> DataFrame:
-    def events(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.selectExpr("window_start", f"{kind} AS event")
-
-    happened = events(judged, "IF(reason IS NULL, 'loaded', 'rejected')")
-    happened = happened.union(events(changes_frame(judged.sparkSession, growth), "'change'"))
-    if dead is not None:
-        happened = happened.union(events(dead, "'dead'"))
-    return happened.groupBy(F.lit(source).alias("source"), "window_start").agg(
-        F.expr("count_if(event IN ('loaded', 'rejected')) AS offered_rows"),
-        F.expr("count_if(event = 'loaded') AS loaded_rows"),
-        F.expr("count_if(event = 'rejected') AS rejected_rows"),
-        F.expr("count_if(event = 'change') AS schema_changes"),
-        F.expr("count_if(event = 'dead') AS dead_letters"),
-    )
+    table: Table, name: str, source: str, inspected: DataFrame, growth: Growth, note: dict | None = None
+) -> bool:
+    """Write the rows, quarantine and log of windows whose schema changes are stored; false if the name is taken.
 
-
-def _report(table: Table, load: str) -> None:
-    if logger.isEnabledFor(logging.INFO):
+    If the rows come with their message's ``data``, the dead letters among them are written too.
+    """
+    judged = judge(inspected, growth, AFTER_OWN_WINDOW)
+    rows = conform(fitting(judged), growth, AFTER_OWN_WINDOW)
+    reports = {"log": _log_rows(source, judged, growth)}
+    if "data" in inspected.columns:
+        reports["dead_letters"] = dead_letters(inspected)
+    is_written = table.append(name, rows, {"quarantine": judged.where(f"NOT {_IS_DEAD}")}, reports, note)
+    if is_written and logger.isEnabledFor(logging.INFO):
         counts = ("loaded_rows", "rejected_rows", "schema_changes", "dead_letters")
-        totals = table.log([load]).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts)).first()
-        logger.info("load %s into %s: %s", load, table.table_id, totals.asDict())
+        totals = table.log([name]).selectExpr(*(f"nvl(sum({count}), 0) AS {count}" for count in counts)).first()
+        logger.info("load %s into %s: %s", name, table.table_id, totals.asDict())
+    return is_written
+
+
+def grow_schema(table: Table, profile_against: Callable[[TableSchema], DataFrame]) -> Growth:
+    """Store the schema that a profile of windows calls for, without loading anything."""
+    while True:
+        version = table.version()
+        growth = plan_growth(profile_against(version.schema), version.schema)
+        if not growth.changes or table.store_schema(growth.schema, after=version):
+            return growth
+
+
+def _log_rows(source: str, judged: DataFrame, growth: Growth) -> DataFrame:
+    changes = sql.constant(Counter(change.window for change in growth.changes), "MAP<STRING, BIGINT>")
+    windows = judged.groupBy("window_start").agg(
+        F.expr("count_if(reason IS NULL) AS loaded_rows"),
+        F.expr(f"count_if(NOT {_IS_DEAD}) AS rejected_rows"),
+        F.expr(f"count_if({_IS_DEAD}) AS dead_letters"),
+    )
+    return windows.selectExpr(
+        f"{sql.string(source)} AS source",
+        "*",
+        "loaded_rows + rejected_rows AS offered_rows",
+        f"nvl({changes}[string(unix_seconds(window_start))], 0) AS schema_changes",
+    )

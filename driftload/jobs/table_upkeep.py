@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.functions import sql
 from driftload.functions.times import stamp_hour
-from driftload.jobs.loading import fitting, rejected
 from driftload.operators.conform import conform
-from driftload.operators.fit import inspect, judge
+from driftload.operators.fit import fitting, inspect, judge, rejected
 from driftload.operators.latest import keep_last
 from driftload.schema import FLOAT, INTEGER, Growth
 from driftload.session import cached
@@ -14,6 +14,7 @@ from driftload.sinks.batches import BatchFolder
 from driftload.sinks.table import Table
 
 REMOVALS = "id STRING, publish_time STRING, removed_rows BIGINT"
+RELOAD = "reload"
 
 
 def remove_doubles(rows: DataFrame, output: BatchFolder, name: str) -> None:
@@ -32,19 +33,27 @@ def widen_and_reload(table: Table) -> list[str]:
     """Turn the INTEGER fields in which quarantined records hold fractions into FLOAT, and give their paths.
 
     Quarantined records that fit afterwards move into the table. If there is nothing to widen or to
-    move, as on a second run, nothing is written.
+    move, as on a second run, nothing is written. The table's loaders must be stopped meanwhile.
     """
     seen = table.snapshot()
-    stored = seen.version.schema
-    integers = [field.path for field in stored.fields if field.type == INTEGER]
-    with cached(inspect(seen.quarantine().drop("reason"), stored)) as inspected:
-        floats = inspected.select(F.inline("findings")).where((F.col("type") == FLOAT) & F.col("path").isin(integers))
+    is_integer = sql.is_one_of("path", (field.path for field in seen.schema.fields if field.type == INTEGER))
+    # Only a fault in a field can be cured. A row that was set aside for another reason keeps that reason.
+    retried = seen.quarantine().withColumn("reason", F.expr("IF(field_path IS NULL, reason, NULL)"))
+    with cached(inspect(retried, seen.schema)) as inspected:
+        floats = inspected.selectExpr("inline(findings)").where(f"type = '{FLOAT}' AND {is_integer}")
         widened = sorted(row.path for row in floats.select("path").distinct().collect())
         # The wider schema takes all that the stored one took, so the findings still apply.
-        target = Growth(stored.retyped(widened, FLOAT))
+        target = Growth(seen.schema.retyped(widened, FLOAT))
         judged = judge(inspected, target)
         if widened or not fitting(judged).isEmpty():
-            old = seen.rows().drop("value_count").withColumn("row", F.col("row").cast(target.schema.struct_type()))
-            reloaded = conform(fitting(judged), target).withColumn("route", F.lit("reload"))
+            old = seen.rows().withColumn("row", F.col("row").cast(target.schema.struct_type()))
+            reloaded = conform(fitting(judged), target).withColumn("route", F.lit(RELOAD))
             table.rewrite(seen, target.schema, old.union(reloaded.select(*old.columns)), rejected(judged))
     return widened
+
+
+def compact(table: Table) -> None:
+    """Rewrite the small files of a table's many loads as few large ones. Its loaders may keep running."""
+    seen = table.snapshot()
+    if len(seen.live_loads) > 1:
+        table.rewrite(seen, seen.schema, seen.rows().hint("rebalance"), seen.quarantine().hint("rebalance"))

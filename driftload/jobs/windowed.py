@@ -1,14 +1,17 @@
 """The windowed load: archive each window's last record per id, then append it to a table."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.jobs.loading import fitting, load_windows, rejected
+from driftload.functions.times import window_start
+from driftload.jobs.loading import Load, append_windows
 from driftload.operators.evolution import ADD_AND_RELAX
+from driftload.operators.fit import fitting
 from driftload.operators.latest import ID_FIELD, window_outcomes
-from driftload.session import cached
+from driftload.session import concurrently
 from driftload.sinks.archive import write_windows
 from driftload.sinks.table import Table, folder_name
 
@@ -26,21 +29,31 @@ class WindowedLoad:
     def outcomes(self, messages: DataFrame) -> DataFrame:
         return window_outcomes(messages, self.seconds, self.id_field)
 
-    def submit(self, outcomes: DataFrame) -> None:
-        """Deliver a finite run of whole windows, but for those that the table's log already has."""
-        logged = self.table.log().where(F.col("source") == self.prefix).select("window_start")
-        with cached(outcomes.join(logged, "window_start", "left_anti")) as pending:
-            start = F.unix_seconds("window_start")
-            first, last = pending.agg(F.min(start), F.max(start)).first()
-            if first is not None:
-                self.deliver(f"{folder_name(self.prefix)}-{first}-{last}", pending)
-
-    def deliver(self, load: str, outcomes: DataFrame) -> None:
-        """Archive, then load, cached outcomes. Both steps can be repeated after a failure."""
-        winners = fitting(outcomes).drop("reason", "data")
-        self.archive(winners)
-        routed = winners.withColumn("route", F.lit("window"))
-        load_windows(self.table, load, self.prefix, routed, ADD_AND_RELAX, dead=rejected(outcomes))
+    def submit(self, messages: DataFrame) -> None:
+        """Load a finite run of whole windows. Those that the table's log already has are not even parsed.
+
+        Submissions are numbered. Of two that run at once only one gets the number, and the other
+        starts again from the log.
+        """
+        series = f"{folder_name(self.prefix)}-submission-"
+        while True:
+            name = f"{series}{len(self.table.loads.names(series)):08d}"
+            logged = self.table.log().where(F.col("source") == self.prefix)
+            pending = messages.select("*", window_start("publish_time", self.seconds)).join(logged, "window_start", "anti")
+            if self.deliver(name, self.outcomes(pending)):
+                return
+
+    def deliver(self, name: str, outcomes: DataFrame) -> bool:
+        """Archive, then load, whole windows; false if the name is taken. All of it can be repeated after a failure."""
+        with Load(self.table, name, outcomes) as load:
+            # Counting reads every partition, which a stream's state store needs to commit its batch.
+            if load.rows.count() == 0:
+                return True
+            if name in self.table.loads:
+                return False
+            concurrently(self.table.spark, partial(self.archive, fitting(load.rows)), partial(load.grow, ADD_AND_RELAX))
+            routed = load.rows.withColumn("route", F.lit("window"))
+            return append_windows(self.table, name, self.prefix, routed, load.growth)
 
     def archive(self, winners: DataFrame) -> None:
         if self.output_path is not None:

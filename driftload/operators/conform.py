@@ -1,36 +1,37 @@
 """From free-form records to typed rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from driftload.functions.columns import let, with_costly_column
+from driftload.functions import sql
+from driftload.functions.columns import with_costly_column
 from driftload.functions.json_values import elements, json_type, members
 from driftload.functions.typed_values import rewrite_scalars
+from driftload.operators.fit import AFTER_ALL_WINDOWS
 from driftload.schema import ADDED, ARRAY, BOOLEAN, INTEGER, RECORD, SCALARS, STRING, Field, Growth, TableSchema
 
 # A JSON number or boolean with nothing around it.
-_BARE_LITERAL = r"^(?:true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)\z"
+_BARE_LITERAL = sql.string(r"^(?:true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)\z")
 
 
-def conform(records: DataFrame, growth: Growth, as_of: Column | None = None) -> DataFrame:
+def conform(records: DataFrame, growth: Growth, as_of: str = AFTER_ALL_WINDOWS) -> DataFrame:
     """Add ``row``, each record as a struct of the columns of ``growth.schema``.
 
     Missing fields become null and unknown ones are left out. The records must be free of type
     mismatches as of the same moment (see :func:`driftload.operators.fit.faults`).
     """
     row_type = growth.schema.struct_type()
-    typed = records.withColumn("row", F.col("record").try_cast(row_type))
+    values = ", ".join(f"record[{sql.string(name)}]" for name in row_type.names)
+    typed = records.withColumn("row", F.expr(f"struct({values})").try_cast(row_type))
     added = growth.windows(ADDED)
     late_strings = {f.path: added[f.path] for f in growth.schema.fields if f.type == STRING and f.path in added}
-    if as_of is None or not late_strings:
-        return typed
 
     # A record may hold ``[]`` where a later window adds a string, and the cast would spell it out.
-    def not_before_added(value: str, path: str, _) -> str:
-        return f"IF(as_of >= {late_strings[path]}, {value}, NULL)" if path in late_strings else value
+    def not_before_added(value: str, path: str, _: DataType) -> str:
+        return f"IF({as_of} >= {late_strings[path]}, {value}, NULL)" if path in late_strings else value
 
-    masked = rewrite_scalars("row", row_type, not_before_added)
-    return typed.withColumn("as_of", as_of).withColumn("row", masked).drop("as_of")
+    return typed.withColumn("row", rewrite_scalars("row", row_type, not_before_added))
 
 
 def coerce(records: DataFrame, schema: TableSchema) -> DataFrame:
@@ -39,33 +40,31 @@ def coerce(records: DataFrame, schema: TableSchema) -> DataFrame:
     A string that is exactly a number or boolean of the field's type loses its quotes; an integer or
     boolean in a string field gains them. Everything else stays as it is.
     """
-    return with_costly_column(records, "record", _coerce_members(F.col("record"), schema, None))
+    return with_costly_column(records, "record", _coerced_members("record", schema, None))
 
 
-def _coerce_members(value: Column, schema: TableSchema, parent: str | None) -> Column:
-    def coerced(key: Column, member: Column) -> Column:
-        # Scalar fields of one type share a branch, which keeps the plan of a wide table small.
-        alike: dict[tuple, list[Field]] = {}
-        for field in schema.children(parent):
-            alike.setdefault((field.type, None if field.type in SCALARS else field.path), []).append(field)
-        branches = (F.when(key.isin(*(f.key for f in same)), _coerce(member, schema, same[0])) for same in alike.values())
-        return F.coalesce(*branches, member)
+def _coerced_members(fields: str, schema: TableSchema, parent: str | None) -> str:
+    # Fields that are converted alike share a branch, which keeps the plan of a wide table small.
+    keys_by_conversion: dict[str, list[str]] = {}
+    for field in schema.children(parent):
+        keys_by_conversion.setdefault(_conversion(schema, field), []).append(field.key)
+    branches = [f"IF({sql.is_one_of('key', keys)}, {converted}, NULL)" for converted, keys in keys_by_conversion.items()]
+    return f"transform_values({fields}, (key, value) -> {_or_unchanged(branches)})"
 
-    return F.to_variant_object(F.transform_values(members(value), coerced))
 
+def _or_unchanged(conversions: list[str]) -> str:
+    return f"coalesce({', '.join([*conversions, 'value'])})"
 
-def _coerce(value: Column, schema: TableSchema, field: Field) -> Column:
-    """The converted value; null if it is not one that can be converted."""
+
+def _conversion(schema: TableSchema, field: Field) -> str:
+    """SQL for ``value`` converted for the field; null if it is not one that can be converted."""
     if field.type == RECORD:
-        return _coerce_members(value, schema, field.path)
+        return f"to_variant_object({_coerced_members(members('value'), schema, field.path)})"
     if field.type == ARRAY:
-        below = schema.children(field.path)
-        return F.to_variant_object(
-            F.transform(elements(value), lambda item: F.coalesce(*(_coerce(item, schema, f) for f in below), item))
-        )
+        converted = _or_unchanged([_conversion(schema, element) for element in schema.children(field.path)])
+        return f"to_variant_object(transform({elements('value')}, value -> {converted}))"
     if field.type == STRING:
-        return F.when(json_type(value).isin(INTEGER, BOOLEAN), F.to_json(value).cast("variant"))
-    text = F.when(json_type(value) == STRING, value.cast("string"))
-    taken = [kind for kind in SCALARS if field.takes(kind)]
-    literal = F.when(text.rlike(_BARE_LITERAL), F.try_parse_json(text))
-    return let(literal, lambda parsed: F.when(json_type(parsed).isin(*taken), parsed))
+        return f"IF({json_type('value')} IN ('{INTEGER}', '{BOOLEAN}'), CAST(to_json(value) AS VARIANT), NULL)"
+    is_bare = f"{json_type('value')} = '{STRING}' AND string(value) RLIKE {_BARE_LITERAL}"
+    is_taken = sql.is_one_of(json_type("parsed"), filter(field.takes, SCALARS))
+    return sql.let("parsed", f"IF({is_bare}, try_parse_json(string(value)), NULL)", f"IF({is_taken}, parsed, NULL)")

@@ -15,12 +15,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import constant, constant_frame
+from driftload.functions import sql
+from driftload.functions.columns import constant_frame
 from driftload.functions.json_paths import path_slot
 from driftload.operators.fit import MISSING
 from driftload.operators.inference import CONFLICT, merged_type
-from driftload.schema import ADDED, ARRAY, RECORD, RELAXED, Change, Field, Growth, TableSchema
-from driftload.session import cached
+from driftload.schema import ADDED, ARRAY, ELEMENTS, RECORD, RELAXED, SCALARS, Change, Field, Growth, TableSchema
 
 # Far more columns than a Parquet table can usefully have.
 MAX_NEW_PATHS = 100_000
@@ -44,47 +44,58 @@ ADD_ONLY = Policy(keep_nulls=False, relax=False)
 
 def profile_findings(inspected: DataFrame, policy: Policy) -> DataFrame:
     """The ``field_type`` of each ``window_start`` and ``field_path`` among the findings."""
-    findings = inspected.select("window_start", F.inline("findings"))
-    is_missing = F.col("type") == MISSING
-    if not policy.keep_nulls:
-        findings = findings.where("NOT blank")
-    if not policy.relax:
-        findings = findings.where(~is_missing)
-    return findings.groupBy("window_start", F.col("path").alias("field_path")).agg(
-        F.when(F.bool_or(is_missing), MISSING).otherwise(merged_type("type")).alias("field_type")
+
+    def holds_scalar(step: str) -> str:
+        is_scalar = sql.is_one_of("other.type", SCALARS)
+        return f"exists(seen, other -> {is_scalar} AND startswith(other.path, finding.path || '{step}'))"
+
+    is_filled = f"""
+        CASE finding.type
+            WHEN '{RECORD}' THEN {holds_scalar(".")}
+            WHEN '{ARRAY}' THEN {holds_scalar(ELEMENTS)}
+            ELSE {sql.is_one_of("finding.type", SCALARS)}
+        END
+    """
+    counts = f"IF(finding.type = '{MISSING}', {policy.relax}, {policy.keep_nulls or is_filled})"
+    counted = sql.let("seen", "array_distinct(findings)", f"filter(seen, finding -> {counts})")
+    return (
+        inspected.selectExpr("window_start", f"inline({counted}) AS (field_path, type)")
+        .groupBy("window_start", "field_path")
+        .agg(F.when(F.expr(f"bool_or(type = '{MISSING}')"), MISSING).otherwise(merged_type()).alias("field_type"))
     )
 
 
 def plan_growth(profile: DataFrame, base: TableSchema) -> Growth:
     """The changes to ``base`` that a profile of windows calls for.
 
-    A required field is relaxed in the first window that reports it as missing.
+    A required field is relaxed in the first window that reports it as missing. The profile is
+    normally read once. A path that was seen before its parent was accepted is looked up again, which
+    takes one more reading per level at most.
     """
     candidates = (
-        profile.groupBy(
-            F.unix_seconds("window_start").alias("window"),
-            path_slot("field_path").alias("slot"),
-            F.expr(f"field_type = '{MISSING}' AS relaxes"),
+        profile.selectExpr(
+            "unix_seconds(window_start) AS window",
+            f"{path_slot('field_path')} AS slot",
+            f"field_type = '{MISSING}' AS relaxes",
+            "struct(field_path AS path, field_type AS type) AS proposal",
         )
-        .agg(F.count("*").alias("spellings"), F.min("field_path").alias("path"), F.min("field_type").alias("type"))
-        .where(f"spellings = 1 AND type != '{CONFLICT}'")
+        .groupBy("slot", "relaxes", "window")
+        .agg(F.expr("count(*) AS spellings"), F.expr("min(proposal) AS proposal"))
+        .where(f"spellings = 1 AND proposal.type != '{CONFLICT}'")
     )
     not_before: dict[str, int] = {}
-    with cached(candidates):
-        # A path seen before its parent was accepted is looked up again: one pass per level at most.
-        while True:
-            changes, too_early = _accept(_first_proposals(candidates, not_before), base)
-            if not too_early:
-                return Growth(base, tuple(sorted(changes, key=lambda change: (change.window, change.path))))
-            not_before |= too_early
+    while True:
+        changes, too_early = _accept(_first_proposals(candidates, not_before), base)
+        if not too_early:
+            return Growth(base, tuple(sorted(changes, key=lambda change: (change.window, change.path))))
+        not_before |= too_early
 
 
 def _first_proposals(candidates: DataFrame, not_before: dict[str, int]) -> list[Row]:
-    earliest = F.coalesce(F.try_element_at(constant(not_before, "MAP<STRING, BIGINT>"), "slot"), "window")
     proposals = (
-        candidates.where(F.col("window") >= earliest)
+        candidates.where(f"window >= nvl({sql.constant(not_before, 'MAP<STRING, BIGINT>')}[slot], window)")
         .groupBy("slot", "relaxes")
-        .agg(F.min(F.struct("window", "path", "type")).alias("first"))
+        .agg(F.expr("min(struct(window, proposal.path, proposal.type)) AS first"))
         .select("first.*")
         .orderBy("path")
         .take(MAX_NEW_PATHS + 1)
@@ -99,7 +110,7 @@ def _accept(proposals: list[Row], base: TableSchema) -> tuple[list[Change], dict
 
     Also gives, by slot, the parent's window for each proposal that came before it.
     """
-    types = {None: RECORD} | {field.path: field.type for field in base.fields}
+    types = {None: RECORD} | base.types
     taken = {field.slot for field in base.fields}
     changes, added_in, too_early = [], {}, {}
     for window, path, kind in proposals:

@@ -1,15 +1,18 @@
 """Testing records against a table's schema.
 
-:func:`inspect` walks each record once and keeps only its ``findings``, the values that the schema
-does not cover. Most records have none. Both the growth of the schema and the verdict on each record
-are derived from the findings, so neither walks the record again and neither moves it.
+:func:`inspect` walks each record once and keeps only its ``findings``, the terms that the schema
+does not cover. Once a table has caught up with its feed, most records have none. Both the growth of
+the schema and the verdict on each record are derived from the findings, so neither walks the record
+again and neither moves it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import constant, let, sql_string, with_costly_column
-from driftload.functions.json_paths import ABSENT, is_blank, nodes, path_slot
+from driftload.functions import sql
+from driftload.functions.columns import with_costly_column
+from driftload.functions.json_paths import ABSENT, nodes, of_types, path_slot, terms
+from driftload.functions.json_values import members
 from driftload.schema import ADDED, FLOAT, INTEGER, NULL, RECORD, RELAXED, SCALARS, VALUE_TYPES, Growth, TableSchema
 
 TYPE_MISMATCH = "type_mismatch"
@@ -21,129 +24,118 @@ REASONS = (TYPE_MISMATCH, MISSING_REQUIRED, UNKNOWN_FIELD)
 # The type of the finding for a required field without a value.
 MISSING = "MISSING"
 
+# Moments in the growth of a schema at which a record can be tested, as SQL for seconds since the epoch.
+BEFORE_OWN_WINDOW = "unix_seconds(window_start) - 1"
+AFTER_OWN_WINDOW = "unix_seconds(window_start)"
+AFTER_ALL_WINDOWS = str(2**63 - 1)
+
 
 def inspect(records: DataFrame, schema: TableSchema) -> DataFrame:
-    """Add ``findings``, an array of ``(path, type, blank)``.
+    """Add ``findings``, an array of ``(path, type)``.
 
     There is one for each value at an unknown path, each value of the wrong type and each required
-    field that lacks a value.
+    field that lacks a value. A row without a record has none.
     """
-
-    def findings(values: Column) -> Column:
-        found = F.transform(_uncovered(values, schema), lambda n: _finding(n["path"], n["type"], is_blank(n)))
-        unmet = F.transform(_unmet(values, schema), lambda n: _finding(n["path"], F.lit(MISSING), F.lit(False)))
-        return F.concat(found, unmet)
-
-    return with_costly_column(records, "findings", let(nodes("record"), findings))
+    findings = sql.let("found", nodes(), f"concat({terms(_uncovered(schema))}, {_unmet(schema)})")
+    return with_costly_column(records, "findings", f"IF(record IS NULL, array(), {findings})")
 
 
-def _finding(path: Column, kind: Column, blank: Column) -> Column:
-    return F.struct(path.alias("path"), kind.alias("type"), blank.alias("blank"))
+def _uncovered(schema: TableSchema) -> str:
+    """The nodes ``found`` that no field takes: one set lookup each, however wide the table."""
+    takers = {kind: [field.path for field in schema.fields if field.takes(kind)] for kind in VALUE_TYPES}
+    branches = " ".join(f"WHEN '{kind}' THEN {sql.is_one_of('node.path', paths)}" for kind, paths in takers.items())
+    is_known = sql.is_one_of("node.path", (field.path for field in schema.fields))
+    return f"filter(found, node -> NOT CASE node.type {branches} ELSE {is_known} END)"
 
 
-def _uncovered(values: Column, schema: TableSchema) -> Column:
-    """The nodes that no field takes. Written as SQL: a wide table has thousands of paths."""
-    branches = []
-    for kind in (*VALUE_TYPES, NULL, ABSENT):
-        takers = [f for f in schema.fields if f.takes(kind) or kind == NULL or (kind == ABSENT and f.is_element)]
-        if takers:
-            branches.append(f"WHEN '{kind}' THEN node.path NOT IN ({', '.join(sql_string(f.path) for f in takers)})")
-    if not branches:
-        return values
-    return F.call_function("filter", values, F.expr(f"node -> CASE node.type {' '.join(branches)} ELSE true END"))
+def _unmet(schema: TableSchema) -> str:
+    """A finding for each required field that the record, or an object ``found`` in it, lacks."""
 
+    def lacks(fields: str) -> str:
+        return f"nvl(schema_of_variant({fields}[need.key]), 'VOID') = 'VOID'"
 
-def _unmet(values: Column, schema: TableSchema) -> Column:
-    """The required fields that have fewer values than there are objects to hold them."""
-
-    def is_unmet(field: Column) -> Column:
-        filled = F.size(F.filter(values, lambda n: (n["path"] == field["path"]) & (n["type"] != NULL)))
-        holders = F.size(F.filter(values, lambda n: (n["path"] == field["parent"]) & (n["type"] == RECORD)))
-        return filled < F.when(F.isnull(field["parent"]), 1).otherwise(holders)
-
-    required = [{"path": field.path, "parent": field.parent} for field in schema.fields if field.required]
-    return F.filter(constant(required, "ARRAY<STRUCT<path: STRING, parent: STRING>>"), is_unmet)
+    required = sql.constant(
+        [{"path": field.path, "parent": field.parent, "key": field.key} for field in schema.fields if field.required],
+        "ARRAY<STRUCT<path: STRING, parent: STRING, key: STRING>>",
+    )
+    holder_lacks = f"node.path = need.parent AND node.type = '{RECORD}' AND {lacks(members('node.value'))}"
+    unmet = f"filter({required}, need -> IF(need.parent IS NULL, {lacks('record')}, exists(found, node -> {holder_lacks})))"
+    return f"transform({unmet}, need -> named_struct('path', need.path, 'type', '{MISSING}'))"
 
 
-def faults(growth: Growth, as_of: Column | None = None) -> Column:
-    """The findings that keep a record out, as an array of ``(reason, path, type)``.
+def faults(growth: Growth, as_of: str = AFTER_ALL_WINDOWS) -> str:
+    """SQL for the findings that keep a record out, as an array of ``(rank, path, reason, type)``.
 
     The findings must come from ``growth.base``. They are held against the schema as it stands after
-    the changes of all windows that start at or before ``as_of``, in seconds since the epoch. Without
-    ``as_of``, all changes count.
+    the changes of all windows that start at or before ``as_of``.
     """
+
+    def fault(reason: str) -> str:
+        rank = REASONS.index(reason)
+        return f"named_struct('rank', {rank}, 'path', finding.path, 'reason', '{reason}', 'type', finding.type)"
+
     added, relaxed = growth.windows(ADDED), growth.windows(RELAXED)
-    fields = constant(
-        {
-            f.path: {"type": f.type, "added": added.get(f.path), "relaxed": relaxed.get(f.path)}
-            for f in growth.schema.fields
-        },
-        "MAP<STRING, STRUCT<type: STRING, added: BIGINT, relaxed: BIGINT>>",
-    )
+    history = {
+        field.path: {"type": field.type, "added": added.get(field.path), "relaxed": relaxed.get(field.path)}
+        for field in growth.schema.fields
+    }
+    fields = sql.constant(history, "MAP<STRING, STRUCT<type: STRING, added: BIGINT, relaxed: BIGINT>>")
+    judged = f"""
+        CASE
+            WHEN finding.type = '{MISSING}' THEN IF(field.relaxed <= {as_of}, NULL, {fault(MISSING_REQUIRED)})
+            WHEN field IS NULL OR field.added > {as_of}
+                THEN IF({sql.is_one_of("finding.type", SCALARS)}, {fault(UNKNOWN_FIELD)}, NULL)
+            WHEN finding.type IN (field.type, '{NULL}', '{ABSENT}') THEN NULL
+            WHEN finding.type = '{INTEGER}' AND field.type = '{FLOAT}' THEN NULL
+            ELSE {fault(TYPE_MISMATCH)}
+        END
+    """
+    each = sql.let("field", f"{fields}[finding.path]", judged)
+    return f"filter(transform(findings, finding -> {each}), fault -> fault IS NOT NULL)"
 
-    def happened(window: Column) -> Column:
-        return F.isnotnull(window) if as_of is None else F.coalesce(window <= as_of, F.lit(False))
-
-    def reason(found: Column, field: Column) -> Column:
-        stored = field["type"]
-        is_known = F.isnotnull(stored) & (F.isnull(field["added"]) | happened(field["added"]))
-        fits = found.isin(NULL, ABSENT) | (found == stored) | ((found == INTEGER) & (stored == FLOAT))
-        return (
-            F.when(found == MISSING, F.when(~happened(field["relaxed"]), MISSING_REQUIRED))
-            .when(is_known, F.when(~fits, TYPE_MISMATCH))
-            .when(found.isin(*SCALARS), UNKNOWN_FIELD)
-        )
 
-    def judged(finding: Column) -> Column:
-        path, found = finding["path"], finding["type"]
-        why = let(F.try_element_at(fields, path), lambda field: reason(found, field))
-        return F.struct(why.alias("reason"), path.alias("path"), found.alias("type"))
+def fault_count(growth: Growth, reason: str) -> str:
+    """SQL for the number of a record's values that have this fault."""
+    return f"bigint(size(filter({faults(growth)}, fault -> fault.reason = '{reason}')))"
 
-    return F.filter(F.transform("findings", judged), lambda fault: F.isnotnull(fault["reason"]))
 
+def judge(inspected: DataFrame, growth: Growth, as_of: str = AFTER_ALL_WINDOWS) -> DataFrame:
+    """Set ``reason`` and ``field_path`` from the gravest of the :func:`faults`. A reason given earlier stands."""
+    reason = "nvl(reason, verdict.reason)" if "reason" in inspected.columns else "verdict.reason"
+    return (
+        with_costly_column(inspected, "verdict", f"array_min({faults(growth, as_of)})")
+        .withColumns({"reason": F.expr(reason), "field_path": F.expr("verdict.path")})
+        .drop("verdict")
+    )
 
-def fault_count(growth: Growth, reason: str) -> Column:
-    """How many of a record's values have this fault."""
-    return F.size(F.filter(faults(growth), lambda fault: fault["reason"] == reason)).cast("long")
 
+def judge_against(records: DataFrame, schema: TableSchema) -> DataFrame:
+    """:func:`inspect` and :func:`judge` for a schema that does not change."""
+    return judge(inspect(records, schema), Growth(schema))
 
-def verdict(growth: Growth, as_of: Column | None = None) -> Column:
-    """The gravest of a record's :func:`faults` as ``(rank, reason, path)``; null if it fits."""
-    precedence = F.array(*map(F.lit, REASONS))
-    return F.array_min(
-        F.transform(
-            faults(growth, as_of),
-            lambda fault: F.struct(
-                F.array_position(precedence, fault["reason"]).alias("rank"),
-                fault["reason"].alias("reason"),
-                fault["path"].alias("path"),
-            ),
-        )
-    )
 
+def fitting(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NULL")
 
-def judge(inspected: DataFrame, growth: Growth, as_of: Column | None = None) -> DataFrame:
-    """Set ``reason`` and ``field_path`` from the :func:`verdict`. A reason given earlier stands."""
-    earlier = "reason" if "reason" in inspected.columns else F.lit(None)
-    return (
-        with_costly_column(inspected, "verdict", verdict(growth, as_of))
-        .withColumns({"reason": F.coalesce(earlier, "verdict.reason"), "field_path": F.col("verdict.path")})
-        .drop("verdict")
-    )
+
+def rejected(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NOT NULL")
 
 
 def clashes(inspected: DataFrame, schema: TableSchema) -> DataFrame:
     """One row per record, path and type that clashes with a stored field in type or in spelling."""
-    slots = constant(
-        {field.slot: {"path": field.path, "type": field.type} for field in schema.fields},
-        "MAP<STRING, STRUCT<path: STRING, type: STRING>>",
-    )
-    found = F.transform("findings", lambda f: F.struct(f["path"].alias("field_path"), f["type"].alias("found_type")))
-    values = inspected.select("*", F.inline(F.array_distinct(found))).where(F.col("found_type").isin(*VALUE_TYPES))
-    problem = F.when(F.col("stored.path") == F.col("field_path"), "wrong_type").otherwise("wrong_case")
+    stored = {field.slot: {"path": field.path, "type": field.type} for field in schema.fields}
+    slots = sql.constant(stored, "MAP<STRING, STRUCT<path: STRING, type: STRING>>")
+    # Most findings are simply new fields, which this cheaper test rules out.
+    may_clash = sql.is_one_of("lower(field_path)", {slot.lower() for slot in stored})
     return (
-        values.withColumn("stored", F.try_element_at(slots, path_slot("field_path")))
-        .where(F.isnotnull("stored"))
-        .withColumns({"stored_type": F.col("stored.type"), "problem": problem})
-        .drop("stored")
+        inspected.selectExpr("*", f"inline(array_distinct({of_types('findings', *VALUE_TYPES)})) AS (field_path, found_type)")
+        .where(may_clash)
+        .transform(with_costly_column, "stored", f"{slots}[{path_slot('field_path')}]")
+        .where("stored IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (stored)",
+            "stored.type AS stored_type",
+            "IF(stored.path = field_path, 'wrong_type', 'wrong_case') AS problem",
+        )
     )

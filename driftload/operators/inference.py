@@ -7,9 +7,9 @@ sends one row per path however many records it read.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import ColumnOrName, constant
-from driftload.functions.json_paths import is_blank, nodes, nodes_of
-from driftload.schema import FLOAT, INTEGER, SCALARS, STRING, VALUE_TYPES
+from driftload.functions import sql
+from driftload.functions.json_paths import nodes, of_types, without_blanks
+from driftload.schema import ELEMENTS, FLOAT, INTEGER, SCALARS, STRING, VALUE_TYPES
 
 CONFLICT = "CONFLICT"
 
@@ -18,23 +18,22 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 
 
-def merged_type(value_type: ColumnOrName) -> Column:
-    """Aggregate: the one type that takes all values, or :data:`CONFLICT`. Nulls alone give STRING."""
+def merged_type() -> Column:
+    """Aggregate: the one ``field_type`` that takes every ``type``, or :data:`CONFLICT`. Nulls alone give STRING."""
     by_bits = {bit: kind for kind, bit in _BITS.items()} | {0: STRING, _BITS[INTEGER] | _BITS[FLOAT]: FLOAT}
-    merged = [by_bits.get(bits, CONFLICT) for bits in range(1 << len(_BITS))]
-    bit = F.coalesce(F.try_element_at(constant(_BITS, "MAP<STRING, INT>"), value_type), F.lit(0))
-    return F.get(constant(merged, "ARRAY<STRING>"), F.bit_or(bit))
+    bit = " ".join(f"WHEN '{kind}' THEN {bit}" for kind, bit in _BITS.items())
+    merged = " ".join(f"WHEN {bits} THEN '{kind}'" for bits, kind in by_bits.items())
+    return F.expr(f"CASE bit_or(CASE type {bit} ELSE 0 END) {merged} ELSE '{CONFLICT}' END AS field_type")
 
 
-def terms(values: Column) -> Column:
-    """Nodes reduced to their ``(path, type)``."""
-    return F.transform(values, lambda node: F.struct(node["path"].alias("path"), node["type"].alias("type")))
+def count_values() -> Column:
+    """Aggregate: the ``value_count`` of nodes that are not null."""
+    return F.expr(f"count_if({sql.is_one_of('type', VALUE_TYPES)}) AS value_count")
 
 
-def shape(record: str) -> Column:
-    """The distinct ``path:TYPE`` texts of a record's non-null scalars, sorted."""
-    texts = F.transform(nodes_of(record, *SCALARS), lambda node: F.concat(node["path"], F.lit(":"), node["type"]))
-    return F.sort_array(F.array_distinct(texts))
+def shape() -> str:
+    """SQL for the distinct ``path:TYPE`` texts of a record's non-null scalars, sorted."""
+    return f"sort_array(array_distinct(transform({nodes(*SCALARS)}, node -> node.path || ':' || node.type)))"
 
 
 def infer_fields(records: DataFrame, *groups: str, keep_nulls: bool = True) -> DataFrame:
@@ -42,41 +41,37 @@ def infer_fields(records: DataFrame, *groups: str, keep_nulls: bool = True) -> D
 
     Without ``keep_nulls``, nulls and containers that hold no scalar count as absent.
     """
-    values = nodes("record") if keep_nulls else F.filter(nodes("record"), lambda node: ~is_blank(node))
-    return (
-        records.select(*groups, F.inline(values))
-        .groupBy(*groups, F.col("path").alias("field_path"))
-        .agg(merged_type("type").alias("field_type"), F.count_if(F.col("type").isin(*VALUE_TYPES)).alias("value_count"))
-    )
+    found = nodes() if keep_nulls else without_blanks(nodes())
+    values = records.selectExpr(*groups, f"inline({found}) AS (field_path, type, value)")
+    return values.groupBy(*groups, "field_path").agg(merged_type(), count_values())
 
 
 def infer_field_coverage(records: DataFrame, *groups: str) -> DataFrame:
     """Like :func:`infer_fields`, but ``record_count`` counts the records with a value at the path."""
-    filled = F.array_distinct(F.filter("terms", lambda term: term["type"].isin(*VALUE_TYPES))["path"])
-    # A term without a type marks each filled path once per record, and leaves the merged type alone.
-    marks = F.transform(filled, lambda path: F.struct(path.alias("path"), F.lit(None).cast("string").alias("type")))
-    return (
-        records.select(*groups, terms(nodes("record")).alias("terms"))
-        .select(*groups, F.inline(F.concat("terms", marks)))
-        .groupBy(*groups, F.col("path").alias("field_path"))
-        .agg(merged_type("type").alias("field_type"), F.count_if(F.isnull("type")).alias("record_count"))
-    )
+    filled = sql.is_one_of("type", VALUE_TYPES)
+    # Only below an array can a path come twice in a record. There, an extra node without a type counts it once.
+    repeated = f"array_distinct(filter({of_types('found', *VALUE_TYPES)}.path, path -> contains(path, '{ELEMENTS}')))"
+    marks = f"transform({repeated}, path -> named_struct('path', path, 'type', NULL, 'value', NULL))"
+    counted = f"count_if(IF(contains(field_path, '{ELEMENTS}'), type IS NULL, {filled})) AS record_count"
+    marked = sql.let("found", nodes(), f"concat(found, {marks})")
+    values = records.selectExpr(*groups, f"inline({marked}) AS (field_path, type, value)")
+    return values.groupBy(*groups, "field_path").agg(merged_type(), F.expr(counted))
 
 
 def temporal_fields(records: DataFrame) -> DataFrame:
     """Per path with strings: how many are dates, times and timestamps, and the type that all share."""
     text = F.col("text")
-    day_exists = F.isnotnull(F.substring(text, 1, 10).try_cast("date"))
+    day_exists = F.expr("try_cast(left(text, 10) AS DATE) IS NOT NULL")
     kinds = {
         "date": text.rlike(rf"^{_DATE}\z") & day_exists,
         "time": text.rlike(rf"^{_TIME}\z"),
         "timestamp": text.rlike(rf"^{_DATE}[T ]{_TIME}Z?\z") & day_exists,
     }
-    shared = [F.when(F.col(f"{kind}_count") == F.col("string_count"), kind.upper()) for kind in kinds]
+    shared = " ".join(f"WHEN {kind}_count THEN '{kind.upper()}'" for kind in kinds)
     return (
-        records.select(F.inline(nodes_of("record", STRING)))
-        .select(F.col("path").alias("field_path"), F.col("value").cast("string").alias("text"))
+        records.selectExpr(f"inline({nodes(STRING)})")
+        .selectExpr("path AS field_path", "string(value) AS text")
         .groupBy("field_path")
         .agg(F.count("*").alias("string_count"), *(F.count_if(test).alias(f"{k}_count") for k, test in kinds.items()))
-        .withColumn("field_type", F.coalesce(*shared, F.lit(STRING)))
+        .selectExpr("*", f"CASE string_count {shared} ELSE '{STRING}' END AS field_type")
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftload.functions import sql
 from driftload.functions.json_values import comparison_key, members, value_at
 from driftload.functions.times import window_start
 from driftload.operators.payloads import STAMP_FIELD, array_elements, stamp
@@ -18,47 +19,53 @@ PUBLISH_ORDER = ("publish_time", "message_id", "pos")
 WINDOW_GROUP = ("window_start", "id_key")
 
 
-def id_key(id_field: str = ID_FIELD) -> Column:
+def id_key() -> Column:
     """What tells records apart: their id as a JSON value, so ``1`` is ``1.0`` but not ``"1"``."""
-    return comparison_key(value_at("record", id_field))
+    return F.expr(f"{comparison_key(value_at(ID_FIELD))} AS id_key")
 
 
-def with_window_group(records: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
+def with_window_group(records: DataFrame, seconds: int) -> DataFrame:
     """Add the :data:`WINDOW_GROUP` columns."""
-    return records.withColumns({"window_start": window_start("publish_time", seconds), "id_key": id_key(id_field)})
+    return records.select("*", window_start("publish_time", seconds), id_key())
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """The whole row with the greatest ``order`` per key, and on request the size of its group."""
-    last = F.max_by(F.struct(*(name for name in rows.columns if name not in keys)), F.struct(*order))
+    last = F.max_by(F.expr(f"struct(* EXCEPT ({', '.join(keys)}))"), F.expr(f"struct({', '.join(order)})"))
     counts = [count_as] if count_as else []
-    groups = rows.groupBy(*keys).agg(last.alias("last"), *(F.count("*").alias(name) for name in counts))
-    return groups.select(*keys, "last.*", *counts)
-
-
-def window_winners(records: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
-    """The last published record of each id in each window, stamped with its publish time."""
-    grouped = with_window_group(records.select(*PUBLISH_ORDER, "record"), seconds, id_field)
-    return stamp(keep_last(grouped, WINDOW_GROUP, PUBLISH_ORDER)).drop("id_key")
+    groups = rows.groupBy(*keys).agg(last.alias("last"), *(F.expr(f"count(*) AS {name}") for name in counts))
+    return groups.selectExpr(*keys, "last.*", *counts)
 
 
 def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
-    """Each window's stamped winners and its dead letters, from one reading of the messages.
+    """Each window's stamped winners and its dead letters, from one reading of array messages.
 
-    A dead letter has ``reason`` and ``data`` in place of a ``record``, and comes once however often
-    it was delivered. On a stream with a watermark, a window's rows come when it closes.
+    A winner is the last published record of its id in its window. A dead letter has ``reason`` and
+    ``data`` in place of a ``record``, and comes once however often it was delivered. On a stream with
+    a watermark, a window's rows come when it closes.
     """
-    is_dead = F.isnotnull("reason")
-    candidates = array_elements(messages).where(is_dead | F.isnotnull("record")).select(
-        F.window("publish_time", f"{seconds} seconds"),
-        F.when(is_dead, F.concat_ws("#", "message_id", "pos")).otherwise(id_key(id_field)).alias("id_key"),
-        *PUBLISH_ORDER,
-        "record",
-        "reason",
-        F.when(is_dead, F.col("data")).alias("data"),
+    # Records cross the shuffle, and wait in a stream's state, in their compact form.
+    record_id = comparison_key(f"try_variant_get(record, {sql.string(f'$.{id_field}')})")
+    candidates = (
+        array_elements(messages, "VARIANT")
+        .where("record IS NOT NULL OR reason IS NOT NULL")
+        .selectExpr(
+            f"window(publish_time, '{seconds} seconds') AS window",
+            f"IF(reason IS NULL, {record_id}, concat_ws('#', string(message_id), string(pos))) AS id_key",
+            *PUBLISH_ORDER,
+            "record",
+            "reason",
+            "data",
+        )
     )
     kept = keep_last(candidates, ("window", "id_key"), PUBLISH_ORDER)
-    return stamp(kept).withColumn("window_start", F.col("window.start")).drop("window", "id_key")
+    opened = f"{members('record')} AS record"
+    return stamp(kept.selectExpr("window.start AS window_start", *PUBLISH_ORDER, opened, "reason", "data"))
+
+
+def window_winners(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
+    """The winners among the :func:`window_outcomes`."""
+    return window_outcomes(messages, seconds, id_field).where("reason IS NULL").drop("reason", "data")
 
 
 def last_values(grouped: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def last_values(grouped: DataFrame) -> DataFrame:
     ``inherited`` marks the values that the group's last record lacks. The stamp, which every
     record has, shows which one is the last; it is left out of the result.
     """
-    values = stamp(grouped).select(*WINDOW_GROUP, F.struct(*PUBLISH_ORDER).alias("sent"), F.explode(members("record")))
+    values = stamp(grouped).select(*WINDOW_GROUP, F.struct(*PUBLISH_ORDER).alias("sent"), F.explode("record"))
     return (
         values.where(~F.is_variant_null("value"))
         .groupBy(*WINDOW_GROUP, "key")
@@ -84,8 +91,8 @@ def merge_fields(grouped: DataFrame) -> DataFrame:
         last_values(grouped)
         .groupBy(*WINDOW_GROUP)
         .agg(
-            F.to_variant_object(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("record"),
-            F.count("*").alias("filled_keys"),
-            F.count_if("inherited").alias("inherited_keys"),
+            F.expr("map_from_entries(collect_list(struct(key, value))) AS record"),
+            F.expr("count(*) AS filled_keys"),
+            F.expr("count_if(inherited) AS inherited_keys"),
         )
     )

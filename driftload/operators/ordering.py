@@ -11,8 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import as_column
-from driftload.session import materialize
+from driftload.session import cached, materialize
 
 _SLICE = "_slice"
 
@@ -36,6 +35,10 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def previous(*columns: str) -> Measure:
     """A struct of these columns from the row before; null in the first row of a group."""
     return Measure(F.struct(*columns), F.max_by, lambda value, window: F.lag(value).over(window), F.coalesce)
@@ -56,10 +59,10 @@ def greatest_before(column: str) -> Measure:
     )
 
 
-def total_before(column: Column | str, start: int = 0) -> Measure:
+def total_before(value: str, start: int = 0) -> Measure:
     """The sum of ``start`` and the values in the rows before."""
     return Measure(
-        as_column(column),
+        F.expr(value),
         lambda value, _: F.sum(value),
         lambda value, window: F.sum(value).over(_earlier(window)),
         lambda within, across: F.zeroifnull(within) + F.zeroifnull(across) + start,
@@ -68,7 +71,7 @@ def total_before(column: Column | str, start: int = 0) -> Measure:
 
 def position() -> Measure:
     """The row's place in its group, from 1."""
-    return total_before(F.lit(1), start=1)
+    return total_before("1", start=1)
 
 
 def size() -> Measure:
@@ -76,7 +79,7 @@ def size() -> Measure:
     return Measure(
         F.lit(1),
         lambda value, _: F.sum(value),
-        lambda value, window: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        lambda value, window: F.sum(value).over(_whole(window)),
         lambda within, across: F.coalesce(across, within),
     )
 
@@ -91,11 +94,12 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        # Spark draws new range bounds for every evaluation; the checkpoint fixes them.
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), keys, order)
+        # Spark reads the rows once more to draw range bounds, and draws new ones for every evaluation.
+        with cached(rows):
+            sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+            return cls(materialize(sliced), keys, order)
 
-    def where(self, condition: Column) -> "OrderedGroups":
+    def where(self, condition: str) -> "OrderedGroups":
         return replace(self, rows=self.rows.where(condition))
 
     def measure(self, **measures: Measure) -> "OrderedGroups":

@@ -1,24 +1,15 @@
 """From message bytes to records. Every operator here works on batches and on streams.
 
-A record is a JSON object in the VARIANT column ``record``. What cannot become one gets a
-``reason`` instead; no payload raises an error.
+What cannot become a ``record`` gets a ``reason`` instead; no payload raises an error.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import let, with_costly_column
-from driftload.functions.json_values import (
-    is_object,
-    json_type,
-    keep_last_duplicate_key,
-    key_count,
-    parse_strict,
-    utf8_text,
-    with_fields,
-)
+from driftload.functions import sql
+from driftload.functions.json_values import RECORD_TYPE, json_type, members, with_fields
 from driftload.functions.times import stamp_text
 from driftload.schema import STRING
 
@@ -26,6 +17,7 @@ INVALID_UTF8 = "invalid_utf8"
 INVALID_JSON = "invalid_json"
 NOT_ARRAY = "not_array"
 NOT_OBJECT = "not_object"
+DEAD_LETTER_REASONS = (INVALID_UTF8, INVALID_JSON, NOT_ARRAY, NOT_OBJECT)
 
 # The ``pos`` of a row that stands for a whole message.
 WHOLE_MESSAGE = -1
@@ -33,112 +25,148 @@ STAMP_FIELD = "publish_time"
 DEAD_LETTERS = "message_id BIGINT, pos INT, publish_time TIMESTAMP, reason STRING, data BINARY"
 
 
+def only(*keys: str) -> str:
+    """A record type that has just these plain top-level keys, for work that reads no others."""
+    return f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>"
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per message. Copies collapse in each task before the shuffle."""
     return messages.dropDuplicates(["message_id"])
 
 
-def _failure(text: Column, wrong_kind: str) -> Column:
-    """Why a payload is unusable. Only payloads already known to be so are parsed again for this."""
+def parse_strictly(rows: DataFrame, name: str, as_type: str) -> DataFrame:
+    """Add ``is_json``, whether ``text`` is exactly one JSON value, and as ``name`` that value if it is of the type.
+
+    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as
+    ``[text,seal]`` with its own hash as the seal: the seal is the second element only if the text was
+    exactly one value. The generator keeps later filters from repeating the parse.
+    """
+    # Of a key given twice the last value counts. By default Spark rejects such a text whole.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    is_json = "try_variant_get(sealed, '$[1]', 'BIGINT') <=> xxhash64(text)"
+    value = f"IF({is_json}, try_variant_get(sealed, '$[0]', '{as_type}'), NULL)"
     return (
-        F.when(F.isnull(text), INVALID_UTF8)
-        .when(F.isnull(parse_strict(text)), INVALID_JSON)
-        .otherwise(wrong_kind)
+        rows.selectExpr("*", "try_parse_json(concat('[', text, ',', string(xxhash64(text)), ']')) AS sealed")
+        .selectExpr("*", f"inline(array(struct({is_json}, {value}))) AS (is_json, {name})")
+        .drop("sealed")
     )
 
 
-def parse_arrays(messages: DataFrame) -> DataFrame:
+def _decode(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr("*", "try_validate_utf8(string(data)) AS text")
+
+
+def _with_reason(parsed: DataFrame, name: str, wrong_kind: str) -> DataFrame:
+    reason = f"""
+        CASE
+            WHEN text IS NULL THEN '{INVALID_UTF8}'
+            WHEN NOT is_json THEN '{INVALID_JSON}'
+            WHEN {name} IS NULL THEN '{wrong_kind}'
+        END AS reason
+    """
+    return parsed.selectExpr("* EXCEPT (is_json)", reason)
+
+
+def _parse_arrays(messages: DataFrame, record_type: str) -> DataFrame:
     """Add the ``elements`` of each message's JSON array, or the ``reason`` why it is none."""
-    keep_last_duplicate_key(messages.sparkSession)
-    text = utf8_text("data")
-    parsed = with_costly_column(messages, "elements", parse_strict(text, "ARRAY<VARIANT>"))
-    return parsed.withColumn("reason", F.when(F.isnull("elements"), _failure(text, NOT_ARRAY)))
+    parsed = parse_strictly(_decode(messages), "elements", f"ARRAY<{record_type}>")
+    return _with_reason(parsed, "elements", NOT_ARRAY).drop("text")
 
 
 def count_elements(messages: DataFrame) -> DataFrame:
     """Add ``reason``, ``record_count`` and ``non_object_count`` to array messages."""
-    present = F.coalesce("elements", F.array())
     return (
-        parse_arrays(messages)
-        .withColumn("record_count", F.size(F.filter(present, is_object)).cast("long"))
-        .withColumn("non_object_count", F.size(present) - F.col("record_count"))
-        .drop("elements")
+        _parse_arrays(messages, only())
+        .selectExpr("*", "bigint(size(array_compact(nvl(elements, array())))) AS record_count")
+        .selectExpr("* EXCEPT (elements)", "size(nvl(elements, array())) - record_count AS non_object_count")
     )
 
 
-def array_elements(messages: DataFrame) -> DataFrame:
-    """One row per array element, with its ``pos`` and its ``record`` or ``reason``.
+def array_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+    """One row per object in a valid array, with its ``pos``."""
+    return _objects_in(_parse_arrays(messages, record_type).drop("reason"), "elements")
+
+
+def _objects_in(messages: DataFrame, values: str) -> DataFrame:
+    opened = messages.selectExpr("* EXCEPT (data, elements)", f"posexplode({values}) AS (pos, record)")
+    return opened.where("record IS NOT NULL")
+
+
+def array_elements(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+    """One row per array element, with its ``pos`` and either its ``record`` or a ``reason`` and the ``data``.
 
     A message without elements keeps one row at :data:`WHOLE_MESSAGE`, which for an empty array has
-    neither record nor reason.
+    neither record nor reason. As a VARIANT, a record takes half the space that it takes as a map.
     """
-    opened = parse_arrays(messages).select("*", F.posexplode_outer("elements").alias("pos", "record"))
-    usable = is_object("record")
-    return opened.drop("elements").withColumns(
-        {
-            "pos": F.coalesce("pos", F.lit(WHOLE_MESSAGE)),
-            "record": F.when(usable, F.col("record")),
-            "reason": F.coalesce("reason", F.when(F.isnotnull("pos") & ~usable, NOT_OBJECT)),
-        }
+    is_object = f"try_cast(element AS {only()}) IS NOT NULL" if record_type == "VARIANT" else "element IS NOT NULL"
+    return (
+        _parse_arrays(messages, record_type)
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (place, element)")
+        .selectExpr(
+            "* EXCEPT (place, element, reason)",
+            f"nvl(place, {WHOLE_MESSAGE}) AS pos",
+            f"IF({is_object}, element, NULL) AS record",
+            f"IF(place IS NULL OR {is_object}, reason, '{NOT_OBJECT}') AS reason",
+        )
+        .transform(_keep_data_of_dead_letters)
     )
 
 
-def array_records(messages: DataFrame) -> DataFrame:
-    """One row per object in a valid array, with its ``pos``."""
-    keep_last_duplicate_key(messages.sparkSession)
-    return _objects_in(messages, parse_strict(utf8_text("data"), "ARRAY<VARIANT>"))
-
-
-def _objects_in(messages: DataFrame, values: Column) -> DataFrame:
-    return messages.select("*", F.posexplode(values).alias("pos", "record")).drop("data").where(is_object("record"))
+def _keep_data_of_dead_letters(parsed: DataFrame) -> DataFrame:
+    return parsed.selectExpr("* EXCEPT (data)", "IF(reason IS NULL, NULL, data) AS data")
 
 
 def stamp(records: DataFrame) -> DataFrame:
     """Write the message's publish time into each record, over any field of that name."""
-    return records.withColumn("record", with_fields("record", {STAMP_FIELD: stamp_text("publish_time")}))
+    return records.withColumn("record", with_fields({STAMP_FIELD: stamp_text("publish_time")}))
 
 
-def parse_texts(rows: DataFrame) -> DataFrame:
+def parse_texts(rows: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """Add the ``record`` that the column ``text`` holds; null unless it is one JSON object."""
-    keep_last_duplicate_key(rows.sparkSession)
-    return with_costly_column(rows, "record", let(parse_strict("text"), lambda value: F.when(is_object(value), value)))
+    return parse_strictly(rows, "record", record_type).drop("is_json")
 
 
-def parse_objects(messages: DataFrame) -> DataFrame:
-    """Add the ``text`` of each object message and its ``record``, or the ``reason`` why it is none."""
-    parsed = parse_texts(messages.withColumn("text", utf8_text("data")))
-    return parsed.withColumn("reason", F.when(F.isnull("record"), _failure(F.col("text"), NOT_OBJECT)))
+def parse_objects(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+    """Give each object message its ``text`` and ``record``, or leave it its ``data`` with a ``reason``."""
+    parsed = parse_strictly(_decode(messages), "record", record_type)
+    return _keep_data_of_dead_letters(_with_reason(parsed, "record", NOT_OBJECT))
 
 
-def object_records(messages: DataFrame) -> DataFrame:
+def object_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """The messages that carry one JSON object."""
-    return parse_texts(messages.withColumn("text", utf8_text("data"))).drop("data").where(F.isnotnull("record"))
+    return parse_texts(_decode(messages), record_type).drop("data").where("record IS NOT NULL")
 
 
 def copy_attributes(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Set the field ``attribute_NAME`` of each record to its message's attribute, or to null."""
+    """Set the field ``attribute_NAME`` of each record to its message's attribute, or to null.
+
+    The ``text`` of a changed record no longer stands for it and is dropped.
+    """
     if not names:
         return records
-    fields = {f"attribute_{name}": F.try_element_at("attributes", F.lit(name)) for name in names}
-    return records.withColumn("record", with_fields("record", fields))
+    fields = {f"attribute_{name}": f"attributes[{sql.string(name)}]" for name in names}
+    return records.withColumn("record", with_fields(fields)).drop("text")
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
     """The rows that have a ``reason``, as :data:`DEAD_LETTERS` with their message's original bytes."""
-    pos = "pos" if "pos" in parsed.columns else F.lit(WHOLE_MESSAGE).alias("pos")
-    return parsed.where(F.isnotnull("reason")).select("message_id", pos, "publish_time", "reason", "data")
+    pos = "pos" if "pos" in parsed.columns else f"{WHOLE_MESSAGE} AS pos"
+    return parsed.where("reason IS NOT NULL").selectExpr("message_id", pos, "publish_time", "reason", "data")
 
 
-def salvage(messages: DataFrame) -> DataFrame:
+def salvage(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """The records of array messages that hold valid JSON in the wrong wrapping.
 
     ``salvage_kind`` is ``bare_object`` for a non-empty object sent without its array, and
     ``double_encoded`` for an array sent inside a JSON string.
     """
-    keep_last_duplicate_key(messages.sparkSession)
     suspects = messages.where(F.substring("data", 1, 1) != F.lit(b"["))
-    parsed = with_costly_column(suspects, "payload", parse_strict(utf8_text("data")))
-    is_bare = key_count("payload") > 0
-    decoded = parse_strict(F.when(json_type("payload") == STRING, F.col("payload").cast("string")), "ARRAY<VARIANT>")
-    kinds = parsed.withColumn("salvage_kind", F.when(is_bare, "bare_object").otherwise("double_encoded"))
-    return _objects_in(kinds, F.when(is_bare, F.array("payload")).otherwise(decoded)).drop("payload")
+    unwrapped = parse_strictly(_decode(suspects), "payload", "VARIANT").selectExpr(
+        "* EXCEPT (text, is_json)",
+        f"IF(size({members('payload')}) > 0, 'bare_object', 'double_encoded') AS salvage_kind",
+        f"IF({json_type('payload')} = '{STRING}', string(payload), NULL) AS text",
+    )
+    decoded = parse_strictly(unwrapped, "elements", f"ARRAY<{record_type}>")
+    values = f"IF(salvage_kind = 'bare_object', array(try_cast(payload AS {record_type})), elements)"
+    return _objects_in(decoded, values).drop("payload", "text", "is_json")

@@ -2,50 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftload.functions.times import DAY, HOUR, MINUTE, label_windows, stamp_text, window_seconds
-from driftload.operators.payloads import array_records
+from driftload.functions.times import DAY, HOUR, MINUTE, label_windows, stamp_label, window_seconds
+from driftload.operators.latest import ID_FIELD
+from driftload.operators.payloads import array_records, only
 from driftload.reports import deduplication, traffic
 from driftload.sources.dataset import Dataset
 
 
-def _change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return array_records(Dataset(spark, data_dir).changes())
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).changes()
+
+
+def _change_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return array_records(_changes(spark, data_dir), only(ID_FIELD))
 
 
 def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per hour for every delivery of the change feed."""
-    return label_windows(deduplication.account_for_deliveries(Dataset(spark, data_dir).changes(), HOUR))
+    return label_windows(deduplication.account_for_deliveries(_changes(spark, data_dir), HOUR))
 
 
 def dead_letter_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover records from wrongly wrapped change messages, and tell which would win their hour."""
-    return label_windows(deduplication.salvage_effects(Dataset(spark, data_dir).changes(), HOUR))
+    return label_windows(deduplication.salvage_effects(_changes(spark, data_dir), HOUR))
 
 
 def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields differ between consecutive snapshots of a chat."""
-    return deduplication.field_changes(_change_records(spark, data_dir))
+    return deduplication.field_changes(_changes(spark, data_dir))
 
 
 def dedup_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day and field the values lost by keeping only an hour's last update."""
-    return deduplication.lost_values(_change_records(spark, data_dir), HOUR)
+    return deduplication.lost_values(_changes(spark, data_dir), HOUR)
 
 
 def stale_winner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours in which the last published record of a chat was not its newest state."""
-    return label_windows(deduplication.stale_winners(_change_records(spark, data_dir), HOUR, "modified_at"))
+    return label_windows(deduplication.stale_winners(_changes(spark, data_dir), HOUR, "modified_at"))
 
 
 def window_size_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare windows from 17 seconds to a day."""
     sizes = [window_seconds(minutes) for minutes in (0.29, 1, 5, 60, 1440)]
-    return deduplication.compare_window_sizes(_change_records(spark, data_dir), sizes)
+    return deduplication.compare_window_sizes(_changes(spark, data_dir), sizes)
 
 
 def late_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What waiting from no time to a day after the end of each hour would lose."""
-    return deduplication.loss_by_delay(Dataset(spark, data_dir).changes(), HOUR, (0, MINUTE, 10 * MINUTE, HOUR, DAY))
+    return deduplication.loss_by_delay(_changes(spark, data_dir), HOUR, (0, MINUTE, 10 * MINUTE, HOUR, DAY))
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +61,12 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 longest silences of each feed, with the five-minute windows that they left empty."""
     gaps = traffic.longest_gaps(Dataset(spark, data_dir).deliveries(), 20, 5 * MINUTE)
-    return gaps.withColumns({name: stamp_text(name) for name in ("gap_start", "gap_end")})
+    return gaps.withColumns({name: stamp_label(name) for name in ("gap_start", "gap_end")})
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different chats change per hour, per day and overall."""
-    return traffic.distinct_id_estimates(_change_records(spark, data_dir))
+    return traffic.distinct_id_estimates(_change_ids(spark, data_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chats that flood a day: all with 1 percent of its records, and none with less than half of that."""
-    return traffic.hot_ids(_change_records(spark, data_dir), min_share=0.0075)
+    return traffic.hot_ids(_change_ids(spark, data_dir), min_share=0.0075)
 
 
 def volume_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Recovery drills: make a load fail at its most awkward moments, restart it and look at the outputs."""
+"""Recovery drills: make a load fail at its most awkward moments, restart it and look at the outputs.
+
+Each run builds its job anew, so it knows only what earlier runs left on disk.
+"""
 
 from collections.abc import Callable
 
@@ -6,19 +9,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.json_paths import value_count
-from driftload.functions.json_values import string_at
-from driftload.functions.times import HOUR, iso_label
+from driftload.functions.times import HOUR, start_label
+from driftload.jobs.loading import Load
 from driftload.jobs.windowed import WindowedLoad
-from driftload.plans.windowed_loads import PREFIX
-from driftload.plans.workspace import LoadedRows, Workspace
-from driftload.schema import STRING
+from driftload.plans.workspace import PREFIX, Workspace
+from driftload.reports.loads import whereabouts
 from driftload.sources.archive import read_archive
 from driftload.sources.dataset import CASES, CHATS
 from driftload.streaming.control import END_OF_TIME
 from driftload.streaming.realtime import RealtimeLoad
+from driftload.streaming.waiting import Turn
 from driftload.streaming.windowed import load_writer
 
+# The share of the feed after which a job is first interrupted.
+_FIRST_STOP = 0.1
+
 
 class DrillFailure(RuntimeError):
     """The failure that a drill causes on purpose."""
@@ -31,76 +36,73 @@ class FailsAfterArchiving(WindowedLoad):
 
 
 class FailsAfterDirectAppend(RealtimeLoad):
-    def append_direct(self, *args) -> None:
-        super().append_direct(*args)
+    def append_direct(self, turn: Turn, load: Load) -> None:
+        super().append_direct(turn, load)
         raise DrillFailure("appended but progress not saved")
 
 
 class FailsBeforeRepairAppend(RealtimeLoad):
-    def append_repaired(self, *args) -> None:
+    def append_repaired(self, turn: Turn, load: Load) -> None:
         raise DrillFailure("schema stored but repaired rows not appended")
 
 
-def until_drill_failure(run: Callable[..., object], *args) -> None:
-    """Run a stream that is meant to fail. Any failure but the drill's own is raised."""
+def until_drill_failure(run: Callable[..., object], *args) -> bool:
+    """Run a stream that is meant to fail, and tell whether it did. Any failure but the drill's own is raised."""
     try:
         run(*args)
     except StreamingQueryException as error:
         if DrillFailure.__name__ not in str(error):
             raise
+        return True
+    return False
 
 
 def windowed_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interrupt the windowed load twice, and count per hour what its outputs hold in the end.
 
-    The first run fails between archive and table. The second finishes the first half of the feed and
-    stops with a window open. The third takes the rest.
+    The first run fails between archive and table. The second repeats that batch and stops with a window
+    open. The third takes the rest of the feed.
     """
     space = Workspace(spark, data_dir)
     table = space.empty_table(CHATS)
-    replay = space.replay_in_order("change_messages", "publish_time")
+    replay = space.replay_in_order("change_messages", "publish_time", _FIRST_STOP)
 
     def run(kind: type[WindowedLoad], is_last: bool) -> None:
         control = space.control()
         writer = load_writer(kind(table, HOUR, PREFIX, space.archive), replay.stream(), control)
         control.catch_up(writer, END_OF_TIME if is_last else None)
 
-    for step, is_last in enumerate(replay.steps()):
-        if step == 0:
-            until_drill_failure(run, FailsAfterArchiving, is_last)
+    has_failed = False
+    for is_last in replay.steps():
+        has_failed = has_failed or until_drill_failure(run, FailsAfterArchiving, is_last)
         run(WindowedLoad, is_last)
 
-    seen, hour = table.snapshot(), iso_label("window_start")
-    labelled_hour = F.regexp_extract("window", f"^{PREFIX}-(.+?Z)", 1)
+    seen = table.snapshot()
     found = (
         read_archive(spark, space.archive)
-        .select(labelled_hour.alias("window_start"), F.lit("archived").alias("place"), F.lit(0).alias("value_count"))
-        .union(seen.rows().select(hour, F.lit("loaded"), "value_count"))
-        .union(seen.quarantine().select(hour, F.lit("quarantined"), F.lit(0)))
+        .select(F.regexp_extract("window", f"^{PREFIX}-(.+?Z)", 1), F.lit("archived"), F.lit(0))
+        .union(seen.rows().select(start_label(), F.lit("loaded"), seen.value_count()))
+        .union(seen.quarantine().select(start_label(), F.lit("quarantined"), F.lit(0)))
+        .toDF("window_start", "place", "value_count")
     )
-    counts = (F.expr(f"count_if(place = '{place}') AS {place}_rows") for place in ("archived", "loaded", "quarantined"))
-    return found.groupBy("window_start").agg(*counts, F.sum("value_count").alias("loaded_values"))
+    counts = (f"count_if(place = '{place}') AS {place}_rows" for place in ("archived", "loaded", "quarantined"))
+    return found.groupBy("window_start").agg(*map(F.expr, counts), F.sum("value_count").alias("loaded_values"))
 
 
 def realtime_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the real-time load fail in its repair path, then in its direct path; list where each delivery ends."""
     space = Workspace(spark, data_dir)
     table = space.empty_table(CASES)
-    replay = space.replay_in_order("case_messages", "arrival_time")
+    replay = space.replay_in_order("case_messages", "arrival_time", _FIRST_STOP)
 
     def run(kind: type[RealtimeLoad], is_last: bool) -> None:
         control = space.control()
         writer = kind(table, control, HOUR).writer(replay.stream(), "arrival_time")
         control.catch_up(writer, END_OF_TIME if is_last else None)
 
-    for is_last, failing in zip(replay.steps(), (FailsBeforeRepairAppend, FailsAfterDirectAppend)):
-        until_drill_failure(run, failing, is_last)
-        run(RealtimeLoad, is_last)
-
-    cases = LoadedRows(table)
-    quarantined = cases.quarantine().select("message_id", F.lit("quarantine"), string_at("record", "Id"), value_count("record"))
-    return (
-        cases.rows.select("message_id", F.lit("table").alias("place"), cases.field("Id", STRING), "value_count")
-        .union(quarantined)
-        .union(table.dead_letters().selectExpr("message_id", "'dead_letter'", "NULL", "NULL"))
-    )
+    failures = [FailsBeforeRepairAppend, FailsAfterDirectAppend]
+    for is_last in replay.steps():
+        if until_drill_failure(run, failures[0] if failures else RealtimeLoad, is_last):
+            failures.pop(0)
+    run(RealtimeLoad, is_last=True)
+    return whereabouts(table).select("message_id", "place", "id", "value_count")

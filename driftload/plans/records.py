@@ -7,17 +7,8 @@ from pyspark.sql import functions as F
 
 from driftload.functions.columns import size_or_null
 from driftload.functions.json_paths import value_count
-from driftload.functions.json_values import (
-    boolean_at,
-    elements,
-    integer_at,
-    key_count,
-    members,
-    number_at,
-    string_at,
-    value_at,
-)
-from driftload.functions.times import DAY, HOUR, iso_label, stamp_text, window_labels
+from driftload.functions.json_values import boolean_at, elements, integer_at, key_count, number_at, string_at, value_at
+from driftload.functions.times import DAY, HOUR, end_label, stamp_label, start_label
 from driftload.operators.latest import (
     PUBLISH_ORDER,
     WINDOW_GROUP,
@@ -33,6 +24,7 @@ from driftload.operators.payloads import (
     count_elements,
     dead_letters,
     object_records,
+    only,
     parse_objects,
     stamp,
 )
@@ -58,7 +50,8 @@ def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what cannot become a record, with its original bytes, and the counts per feed and reason."""
     space = Workspace(spark, data_dir)
-    letters = by_feed(dead_letters(array_elements(space.data.changes())), dead_letters(parse_objects(space.data.cases())))
+    changes, cases = array_elements(space.data.changes(), only()), parse_objects(space.data.cases(), only())
+    letters = by_feed(dead_letters(changes), dead_letters(cases))
     stored = space.write_and_read("dead_letters", letters.dropDuplicates(["feed", "message_id", "pos"]))
     counts = space.write_and_read("dead_letter_counts", stored.groupBy("feed", "reason").count())
     if logger.isEnabledFor(logging.INFO):
@@ -68,7 +61,7 @@ def dead_letter_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "message_id",
         "pos",
         "reason",
-        stamp_text("publish_time").alias("publish_time"),
+        stamp_label("publish_time"),
         F.sha2("data", 256).alias("data_sha256"),
     )
 
@@ -76,14 +69,14 @@ def dead_letter_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of the change feed, stamped with its message's publish time."""
     records = array_records(Dataset(spark, data_dir).changes())
-    return stamp(records.withColumn("had_own_time", F.isnotnull(value_at("record", "publish_time")))).select(
+    return stamp(records.selectExpr("*", "map_contains_key(record, 'publish_time') AS had_own_time")).select(
         "message_id",
         "pos",
-        string_at("record", "Id").alias("id"),
-        string_at("record", "status").alias("status"),
-        string_at("record", "publish_time").alias("publish_time"),
+        string_at("Id"),
+        string_at("status"),
+        string_at("publish_time"),
         "had_own_time",
-        key_count("record").alias("key_count"),
+        key_count(),
     )
 
 
@@ -91,14 +84,14 @@ def parse_object_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain and nested values of each case, null where a value is of another kind."""
     return object_records(Dataset(spark, data_dir).cases()).select(
         "message_id",
-        string_at("record", "Id").alias("id"),
-        string_at("record", "case_number").alias("case_number"),
-        string_at("record", "subject").alias("subject"),
-        string_at("record", "contact.email").alias("email"),
-        integer_at("record", "priority").alias("priority"),
-        number_at("record", "amount").alias("amount"),
-        boolean_at("record", "is_escalated").alias("is_escalated"),
-        size_or_null(elements(value_at("record", "notes"))).alias("note_count"),
+        string_at("Id"),
+        string_at("case_number"),
+        string_at("subject"),
+        string_at("contact.email"),
+        integer_at("priority"),
+        number_at("amount"),
+        boolean_at("is_escalated"),
+        size_or_null(elements(value_at("notes"))).alias("note_count"),
         F.zeroifnull(size_or_null("attributes")).alias("attribute_count"),
     )
 
@@ -108,50 +101,40 @@ def merge_message_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("source", "event", "trace")
     return copy_attributes(object_records(Dataset(spark, data_dir).cases()), names).select(
         "message_id",
-        string_at("record", "Id").alias("id"),
-        *(string_at("record", f"attribute_{name}").alias(f"attribute_{name}") for name in names),
-        key_count("record").alias("key_count"),
-        value_count("record").alias("value_count"),
+        string_at("Id"),
+        *(string_at(f"attribute_{name}") for name in names),
+        key_count(),
+        value_count(),
     )
 
 
 def window_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the change records of each day in publish order."""
-    numbered = number_in_windows(array_records(Dataset(spark, data_dir).changes()), DAY)
-    return numbered.select("message_id", "pos", *window_labels(DAY), "seq", "batch_size")
+    numbered = number_in_windows(array_records(Dataset(spark, data_dir).changes(), only()), DAY)
+    return numbered.select("message_id", "pos", start_label(), end_label(DAY), "seq", "batch_size")
 
 
 def latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last record of each id in each hour, with the number of versions that it stands for."""
-    versions = with_window_group(array_records(Dataset(spark, data_dir).changes()), HOUR).select(
-        *WINDOW_GROUP,
-        *PUBLISH_ORDER,
-        string_at("record", "Id").alias("id"),
-        string_at("record", "status").alias("status"),
-    )
-    return keep_last(versions.distinct(), WINDOW_GROUP, PUBLISH_ORDER, "versions").select(
-        "message_id",
-        "pos",
-        iso_label("window_start").alias("window_start"),
-        "id",
-        "status",
-        stamp_text("publish_time").alias("publish_time"),
-        "versions",
+    records = with_window_group(array_records(Dataset(spark, data_dir).changes(), only("Id", "status")), HOUR)
+    versions = records.select(*WINDOW_GROUP, *PUBLISH_ORDER, string_at("Id"), string_at("status")).distinct()
+    return keep_last(versions, WINDOW_GROUP, PUBLISH_ORDER, count_as="versions").select(
+        "message_id", "pos", start_label(), "id", "status", stamp_label("publish_time"), "versions"
     )
 
 
 def window_column_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each top-level key of an hour's winners is filled."""
-    winners = window_winners(array_records(Dataset(spark, data_dir).changes()), HOUR)
+    winners = window_winners(Dataset(spark, data_dir).changes(), HOUR)
     columns = (
-        winners.select("window_start", F.explode(members("record")))
+        winners.select("window_start", F.explode("record"))
         .groupBy("window_start", F.col("key").alias("column_name"))
         .agg(F.count("*").alias("present"), F.count_if(F.is_variant_null("value")).alias("null_rows"))
     )
     # Every winner has the stamp, so the best-attended column counts the hour's winners.
     winner_count = F.max("present").over(Window.partitionBy("window_start"))
     return columns.withColumn("absent_rows", winner_count - F.col("present")).select(
-        iso_label("window_start").alias("window_start"),
+        start_label(),
         "column_name",
         F.expr("present - null_rows AS filled_rows"),
         "null_rows",
@@ -161,13 +144,13 @@ def window_column_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicate each hour field by field, so that an incomplete last update erases nothing."""
-    records = array_records(Dataset(spark, data_dir).changes()).where(F.isnotnull(string_at("record", "Id")))
+    records = array_records(Dataset(spark, data_dir).changes()).where(F.isnotnull(string_at("Id")))
     return merge_fields(with_window_group(records, HOUR)).select(
-        iso_label("window_start").alias("window_start"),
-        string_at("record", "Id").alias("id"),
-        string_at("record", "status").alias("status"),
-        string_at("record", "owner_id").alias("owner_id"),
-        number_at("record", "response_avg").alias("response_avg"),
+        start_label(),
+        string_at("Id"),
+        string_at("status"),
+        string_at("owner_id"),
+        number_at("response_avg"),
         "filled_keys",
         "inherited_keys",
     )

@@ -5,18 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import constant_frame, size_or_null
-from driftload.functions.times import HOUR, label_windows, stamp_text
+from driftload.functions.columns import empty_frame, size_or_null
+from driftload.functions.times import HOUR, label_windows, stamp_label
 from driftload.jobs.loading import grow_schema
-from driftload.jobs.repair import grow_schemas, load_leniently
+from driftload.jobs.repair import grow_schemas
+from driftload.jobs.routing import load_leniently
 from driftload.operators.evolution import ADD_AND_RELAX, changes_frame, profile_findings
 from driftload.operators.fit import clashes, inspect
 from driftload.operators.inference import infer_fields, temporal_fields
 from driftload.operators.latest import window_winners
 from driftload.operators.payloads import array_records, first_deliveries, object_records, parse_texts, stamp
-from driftload.plans.workspace import LoadedRows, Workspace
+from driftload.plans.workspace import Workspace
 from driftload.reports import drift
-from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, STRING
+from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, STRING, TableSchema
+from driftload.session import materialize
 from driftload.sources.dataset import CHATS, Dataset, by_feed
 
 
@@ -30,7 +32,7 @@ def _case_records(data: Dataset) -> DataFrame:
 
 def stored_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields of every stored schema, depth first."""
-    return drift.list_stored_fields(Dataset(spark, data_dir).schemas())
+    return drift.list_stored_fields(Dataset(spark, data_dir).read("table_schemas"))
 
 
 def infer_schema_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def infer_schema_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_schema_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduce each hour's schema from its winners alone, beside the type that each path had before."""
-    winners = window_winners(array_records(Dataset(spark, data_dir).changes()), HOUR)
+    winners = window_winners(Dataset(spark, data_dir).changes(), HOUR)
     return label_windows(drift.window_schemas(winners))
 
 
@@ -63,9 +65,12 @@ def evolve_schema_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_growth_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evolve and store the chats schema hour by hour, and list when each field was added or relaxed."""
     space = Workspace(spark, data_dir)
-    winners = window_winners(array_records(space.data.changes()), HOUR)
-    growth = grow_schema(space.empty_table(CHATS), lambda stored: profile_findings(inspect(winners, stored), ADD_AND_RELAX))
-    return label_windows(changes_frame(spark, growth))
+    winners = window_winners(space.data.changes(), HOUR)
+
+    def profile_against(stored: TableSchema) -> DataFrame:
+        return materialize(profile_findings(inspect(winners, stored), ADD_AND_RELAX))
+
+    return label_windows(changes_frame(spark, grow_schema(space.empty_table(CHATS), profile_against)))
 
 
 def repair_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +81,7 @@ def repair_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         for destination, growth in grow_schemas(space.empty_table, space.data.failed_rows(), HOUR).items()
     )
     columns = "destination STRING, field_path STRING, field_type STRING, window_start TIMESTAMP"
-    return label_windows(reduce(DataFrame.union, additions, constant_frame(spark, [], columns)))
+    return label_windows(reduce(DataFrame.union, additions, empty_frame(spark, columns)))
 
 
 def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +97,11 @@ def conform_chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     table = space.empty_table(CHATS)
     load_leniently(table, "conform", stamp(_change_records(space.data)))
-    chats = LoadedRows(table)
+    chats = table.snapshot()
     tag_count = size_or_null("row.tags") if chats.has("tags", ARRAY) else F.lit(None)
     has_transfers = chats.has("transfers[].to_owner", STRING)
     last_transfer = F.expr("try_element_at(row.transfers, -1).to_owner") if has_transfers else F.lit(None)
-    return chats.rows.select(
+    return chats.rows().select(
         "message_id",
         "pos",
         chats.field("Id", STRING),
@@ -115,7 +120,7 @@ def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each field and type of both feeds was first and last seen, and how common it is."""
     data = Dataset(spark, data_dir)
     timeline = drift.type_timeline(by_feed(_change_records(data), _case_records(data)), HOUR)
-    stamped = timeline.withColumns({name: stamp_text(name) for name in ("first_seen", "last_seen")})
+    stamped = timeline.withColumns({name: stamp_label(name) for name in ("first_seen", "last_seen")})
     return stamped.withColumnRenamed("window_count", "hour_count")
 
 

@@ -2,78 +2,78 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from driftload.files import Location
 from driftload.functions.columns import size_or_null
 from driftload.functions.json_values import number_at, string_at
-from driftload.functions.times import HOUR, MINUTE, iso_label, stamp_text, window_labels, window_seconds
-from driftload.jobs.loading import fitting
-from driftload.operators.latest import window_outcomes
+from driftload.functions.times import HOUR, MINUTE, end_label, stamp_label, start_label, window_seconds
+from driftload.operators.latest import window_winners
 from driftload.plans.workspace import Workspace
 from driftload.sinks.batches import BatchFolder, read_parquet
-from driftload.sources.dataset import CASES
-from driftload.sources.messages import stream_files
+from driftload.sources.dataset import CASES, COLUMNS
 from driftload.sources.replay import Replay, daily_steps
-from driftload.streaming.failed_batches import FAILED_ROWS, FailedRowBatcher
+from driftload.streaming.failed_batches import FailedRowBatcher
 from driftload.streaming.tables import CorrectedWinners, LandingTable, LatestObjects, NewFieldAlerts
 from driftload.streaming.windowed import in_event_time, window_counts
 
 
-def _append_to_files(space: Workspace, rows: DataFrame, replay: Replay, drain: bool = False) -> DataFrame:
-    """Run a stream into Spark's exactly-once file sink, note what was dropped as late, and read it back."""
-    output = space.root / "output"
-    dropped = space.control().play(rows.writeStream.format("parquet").option("path", output.path), replay, drain)
-    BatchFolder(space.root).write("report", note={"dropped_as_late": dropped})
-    return read_parquet(space.spark, [output.path] if output.exists() else [], rows.schema)
+def _to_files(rows: DataFrame, output: Location) -> DataStreamWriter:
+    """Spark's file sink, which takes each micro-batch exactly once."""
+    return rows.writeStream.format("parquet").option("path", output.path)
+
+
+def _written(rows: DataFrame, output: Location) -> DataFrame:
+    return read_parquet(output.spark, [output.path] if output.exists() else [], rows.schema)
+
+
+def _changes_by_day_of_arrival(space: Workspace) -> Replay:
+    return space.replay("change_messages", daily_steps("arrival_time"), expected_steps=7)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count change messages and records per five minutes. The last window stays open and gives no row."""
     space, seconds = Workspace(spark, data_dir), 5 * MINUTE
     replay = space.replay_in_order("change_messages", "publish_time")
-    return _append_to_files(space, window_counts(replay.stream(), seconds), replay).select(
-        *window_labels(seconds), "message_count", "record_count", "invalid_count", "byte_count"
+    counts, output = window_counts(replay.stream(), seconds), space.root / "counts"
+    space.control().play(_to_files(counts, output), replay)
+    return _written(counts, output).select(
+        start_label(), end_label(seconds), "message_count", "record_count", "invalid_count", "byte_count"
     )
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the change feed by day of arrival; keep each hour's winners and drop what comes too late."""
+    """Replay the change feed by day of arrival; append each hour's winners when it closes and drop what comes later.
+
+    How much was dropped is logged, and noted in ``report`` beside the output.
+    """
     space = Workspace(spark, data_dir)
-    replay = space.replay("change_messages", daily_steps("arrival_time"))
-    winners = fitting(window_outcomes(in_event_time(replay.stream(), space.control()), HOUR)).select(
-        "message_id",
-        "pos",
-        iso_label("window_start").alias("window_start"),
-        string_at("record", "Id").alias("id"),
-        string_at("record", "status").alias("status"),
+    control, replay, output = space.control(), _changes_by_day_of_arrival(space), space.root / "winners"
+    winners = window_winners(in_event_time(replay.stream(), control), HOUR).select(
+        "message_id", "pos", start_label(), string_at("Id"), string_at("status")
     )
-    return _append_to_files(space, winners, replay, drain=True)
+    control.play_in_one_run(_to_files(winners, output), replay, drain=True)
+    BatchFolder(space.root).write("report", note={"groups_dropped_as_late": control.dropped_as_late})
+    return _written(winners, output)
 
 
 def stream_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change feed by day of arrival, and let late messages correct the hours already written."""
     space = Workspace(spark, data_dir)
-    winners = CorrectedWinners(space.root / "winners", HOUR)
-    replay = space.replay("change_messages", daily_steps("arrival_time"))
-    space.control().play(replay.stream().writeStream.foreachBatch(winners.process), replay)
-    return winners.rows().select(
-        "message_id",
-        "pos",
-        iso_label("window_start").alias("window_start"),
-        string_at("record", "Id").alias("id"),
-        "corrections",
-    )
+    winners, replay = CorrectedWinners(space.root / "winners", HOUR), _changes_by_day_of_arrival(space)
+    space.control().play_in_one_run(winners.writer(replay.stream()), replay)
+    return winners.rows("id", "corrections").select("message_id", "pos", start_label(), "id", "corrections")
 
 
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each case message once. Deliveries are dealt out over three runs, so copies meet restarts."""
-    space = Workspace(spark, data_dir)
+    """Land each case message once. Deliveries are dealt out over three runs, so that copies meet restarts."""
+    space, runs = Workspace(spark, data_dir), 3
     landing = LandingTable(space.root / "landing")
-    replay = space.replay("case_messages", F.monotonically_increasing_id() % 3)
-    space.control().play(replay.stream().writeStream.foreachBatch(landing.process), replay)
+    replay = space.replay("case_messages", F.monotonically_increasing_id() % runs, runs)
+    space.control().play(landing.writer(replay.stream()), replay)
     return landing.rows().select(
         "message_id",
-        stamp_text("publish_time").alias("publish_time"),
+        stamp_label("publish_time"),
         F.sha2("data", 256).alias("data_sha256"),
         F.zeroifnull(size_or_null("attributes")).alias("attribute_count"),
     )
@@ -82,34 +82,32 @@ def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_processing_time_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch the rejected rows per destination and three seconds of the wall clock."""
     space = Workspace(spark, data_dir)
-    batcher = FailedRowBatcher(space.root, window_seconds(0.05))
-    reader = spark.readStream.format("parquet").schema(FAILED_ROWS)
-    batcher.run_until_empty(stream_files(reader, Location(spark, space.data.path("failed_rows"))))
+    batcher = FailedRowBatcher(space.root / "batches", space.control(), window_seconds(0.05))
+    failed = Replay(space.data.location("failed_rows"), COLUMNS["failed_rows"]).stream()
+    batcher.room.run_until_empty(batcher.writer(failed))
     return batcher.emitted().selectExpr(
         "message_id", "destination", "record", "unix_seconds(window_start) AS batch_start", "batch_size"
     )
 
 
 def stream_new_field_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert for each field or type, the first time it arrives, that the cases table does not take."""
+    """Raise one alert for each field or type, the first time it arrives, that the cases table does not take.
+
+    The job is restarted halfway through the feed and repeats no alert.
+    """
     space = Workspace(spark, data_dir)
     alerts = NewFieldAlerts(space.root / "alerts", space.data.schema(CASES))
-    replay = space.replay_in_order("case_messages", "arrival_time")
-    space.control().play(replay.stream().writeStream.foreachBatch(alerts.process), replay)
-    return alerts.rows().withColumn("arrival_time", stamp_text("arrival_time"))
+    replay = space.replay_in_order("case_messages", "arrival_time", 1 / 2)
+    space.control().play(alerts.writer(replay.stream()), replay)
+    return alerts.rows().withColumn("arrival_time", stamp_label("arrival_time"))
 
 
 def stream_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest state of each case up to date while its messages arrive."""
+    """Keep the latest state of each case up to date while its messages arrive, in three steps."""
     space = Workspace(spark, data_dir)
     cases = LatestObjects(space.root / "current_cases")
-    replay = space.replay_in_order("case_messages", "arrival_time", steps=3)
-    space.control().play(replay.stream().writeStream.foreachBatch(cases.process), replay)
+    replay = space.replay_in_order("case_messages", "arrival_time", 1 / 3, 2 / 3)
+    space.control().play_in_one_run(cases.writer(replay.stream()), replay)
     return cases.rows().select(
-        "id",
-        "message_id",
-        stamp_text("publish_time").alias("publish_time"),
-        string_at("record", "status").alias("status"),
-        string_at("record", "subject").alias("subject"),
-        number_at("record", "amount").alias("amount"),
+        "id", "message_id", stamp_label("publish_time"), string_at("status"), string_at("subject"), number_at("amount")
     )

@@ -6,56 +6,61 @@ from pyspark.sql import functions as F
 from driftload import cli
 from driftload.functions.json_paths import value_count
 from driftload.functions.json_values import key_count, string_at
-from driftload.functions.times import HOUR, date_label, file_label, iso_label, window_labels, window_seconds
+from driftload.functions.times import HOUR, date_label, end_label, file_label, start_label, window_seconds
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.latest import window_winners
-from driftload.operators.ordering import OrderedGroups, total_before
-from driftload.operators.payloads import array_records, parse_texts
-from driftload.plans.workspace import LoadedRows, Workspace
+from driftload.operators.payloads import parse_texts
+from driftload.plans.workspace import PREFIX, Workspace
+from driftload.reports.loads import checked_log
 from driftload.schema import FLOAT, INTEGER, STRING
 from driftload.session import cached
 from driftload.sinks.archive import write_windows
-from driftload.sinks.table import Table
+from driftload.sinks.table import Snapshot, Table
 from driftload.sources.archive import read_archive
 from driftload.sources.dataset import CHATS
-from driftload.streaming.control import END_OF_TIME
 from driftload.streaming.windowed import load_writer
 
-PREFIX = "chats"
 
-
-def _stream_hours_into(space: Workspace, table: Table) -> LoadedRows:
-    control = space.control()
+def _stream_hours_into(space: Workspace, table: Table) -> Snapshot:
+    control, replay = space.control(), space.replay_in_order("change_messages", "publish_time")
     load = WindowedLoad(table, HOUR, PREFIX, space.archive)
-    control.catch_up(load_writer(load, space.data.change_feed().stream(space.spark), control), END_OF_TIME)
-    return LoadedRows(table)
+    control.play(load_writer(load, replay.stream(), control), replay, drain=True)
+    return table.snapshot()
 
 
 def windowed_load_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change feed hour by hour into the archive and a table that does not exist yet."""
+    """Stream the change feed into the archive and into a table that does not exist yet; give the table's rows.
+
+    Each hour keeps the last record of each id. The first hour's records create the schema, later hours add
+    their new fields, and records that still do not fit are quarantined.
+    """
     space = Workspace(spark, data_dir)
     chats = _stream_hours_into(space, space.absent_table(CHATS))
-    return chats.rows.select(
+    return chats.rows().select(
         chats.field("publish_time", STRING),
         chats.field("Id", STRING),
         chats.field("status", STRING),
         chats.field("survey.score", FLOAT),
-        "value_count",
+        chats.value_count(),
     )
 
 
 def windowed_load_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change feed into the archive and the existing chats table, adding and relaxing fields."""
+    """Stream the change feed into the archive and the existing chats table; give old and new rows.
+
+    Hour by hour, fields are added and required ones relaxed. Old rows stay as they are and read as null
+    in the added fields.
+    """
     space = Workspace(spark, data_dir)
     chats = _stream_hours_into(space, space.loaded_chats_table())
-    return chats.rows.select(
+    return chats.rows().select(
         chats.field("publish_time", STRING),
         chats.field("Id", STRING),
         chats.field("account_id", STRING),
-        chats.field("visitor.device.model", STRING, "device_model"),
+        chats.field("visitor.device.model", STRING).alias("device_model"),
         chats.field("wait_seconds", INTEGER),
         chats.field("survey.score", FLOAT),
-        "value_count",
+        chats.value_count(),
     )
 
 
@@ -78,13 +83,15 @@ def windowed_load_from_options(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds = window_seconds(minutes)
     archived = read_archive(spark, space.archive).groupBy(F.col("window").alias("file_label")).count()
     loaded = table.snapshot().rows().groupBy("window_start").agg(F.count("*").alias("loaded_rows"))
-    windows = table.log().select("window_start", file_label(PREFIX, "window_start", seconds).alias("file_label"))
     return (
-        windows.join(archived, "file_label")
+        table.log()
+        .select("window_start", file_label(PREFIX, seconds))
+        .join(archived, "file_label")
         .join(loaded, "window_start", "left")
         .select(
-            *window_labels(seconds),
-            date_label("window_start").alias("dt"),
+            start_label(),
+            end_label(seconds),
+            date_label(),
             "file_label",
             F.col("count").alias("archived_rows"),
             F.zeroifnull("loaded_rows").alias("loaded_rows"),
@@ -95,38 +102,27 @@ def windowed_load_from_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each hour's last record per id as gzip JSON lines, and read the lines back."""
     space = Workspace(spark, data_dir)
-    with cached(window_winners(array_records(space.data.changes()), HOUR)) as winners:
+    with cached(window_winners(space.data.changes(), HOUR)) as winners:
         write_windows(winners, space.archive, PREFIX, HOUR)
     return parse_texts(read_archive(spark, space.archive)).select(
         "dt",
         F.col("window").alias("file_label"),
-        string_at("record", "Id").alias("id"),
-        string_at("record", "publish_time").alias("publish_time"),
-        key_count("record").alias("key_count"),
-        value_count("record").alias("value_count"),
+        string_at("Id"),
+        string_at("publish_time"),
+        key_count(),
+        value_count(),
     )
 
 
 def append_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Submit every hourly load twice, check the table against its log, and give the log."""
+    """Submit every hourly load twice, check the table against its log, and give the log.
+
+    The second submission changes nothing, which is what makes it safe to retry a backlog.
+    """
     space = Workspace(spark, data_dir)
-    table = space.loaded_chats_table()
-    rows_before = table.snapshot().rows().count()
-    load = WindowedLoad(table, HOUR, PREFIX)
-    with cached(load.outcomes(space.data.changes())) as outcomes:
-        load.submit(outcomes)
-        load.submit(outcomes)
-
-    log = table.log().where("offered_rows > 0")
-    expected, found = rows_before + (log.agg(F.sum("loaded_rows")).first()[0] or 0), table.snapshot().rows().count()
-    if found != expected:
-        raise RuntimeError(f"{CHATS} holds {found} rows where its log accounts for {expected}")
-    running = OrderedGroups.of(log, ["source"], ["window_start"]).measure(earlier=total_before("loaded_rows")).rows
-    return running.select(
-        iso_label("window_start").alias("window_start"),
-        "offered_rows",
-        "loaded_rows",
-        "rejected_rows",
-        "schema_changes",
-        F.expr(f"{rows_before} + earlier + loaded_rows AS table_rows"),
+    load = WindowedLoad(space.loaded_chats_table(), HOUR, PREFIX)
+    load.submit(space.data.changes())
+    load.submit(space.data.changes())
+    return checked_log(load.table).select(
+        start_label(), "offered_rows", "loaded_rows", "rejected_rows", "schema_changes", "table_rows"
     )

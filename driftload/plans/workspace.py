@@ -1,17 +1,21 @@
-"""What the named queries share: a place for their output, and ways to read typed rows back."""
+"""What the named queries share: their input, and a place for their output."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftload.files import Location
-from driftload.schema import BOOLEAN, FLOAT, INTEGER, STRING
 from driftload.session import scratch_folder
 from driftload.sinks.table import Table
-from driftload.sources.dataset import CHATS, Dataset
-from driftload.sources.replay import Replay, even_steps
+from driftload.sources.dataset import CHATS, COLUMNS, Dataset
+from driftload.sources.replay import Replay, steps_at
 from driftload.streaming.control import StreamControl
 
-_SQL_TYPES = {STRING: "string", INTEGER: "long", FLOAT: "double", BOOLEAN: "boolean"}
+# The name of the change feed in the archive and in the load log.
+PREFIX = "chats"
+
+# The stored bytes that one micro-batch of a replay takes per core. They bound its state and its cache.
+STEP_BYTES_PER_CORE = 256 << 20
 
 
 class Workspace:
@@ -21,8 +25,8 @@ class Workspace:
         self.spark = spark
         self.data = Dataset(spark, data_dir)
         self.root = Location(spark, scratch_folder(spark, "workspace"))
-        self.warehouse = f"{self.root.path}/warehouse"
-        self.archive = f"{self.root.path}/archive"
+        self.warehouse = (self.root / "warehouse").path
+        self.archive = (self.root / "archive").path
 
     def absent_table(self, table_id: str) -> Table:
         return Table(self.spark, self.warehouse, table_id)
@@ -32,43 +36,30 @@ class Workspace:
         return self.absent_table(table_id).create(self.data.schema(table_id))
 
     def loaded_chats_table(self) -> Table:
-        """A copy of the chats table with the rows that it holds already."""
-        table = self.empty_table(CHATS)
-        table.import_rows("import", self.data.loaded_chats())
-        return table
+        """A copy of the chats table, which shares the files of the rows that it holds already."""
+        return self.absent_table(CHATS).create(self.data.schema(CHATS), adopt=self.data.path("loaded_chats"))
 
     def control(self) -> StreamControl:
         return StreamControl(self.root / "job")
 
-    def replay(self, table: str, step: Column) -> Replay:
-        return Replay(self.data.for_parsing(table), step, f"{self.root.path}/replay")
+    def replay(self, table: str, step: Column, expected_steps: int) -> Replay:
+        """A table as a stream with one step per value of ``step``."""
+        return Replay.in_steps(self.data.for_parsing(table, expected_steps), step, self.root / "replay")
 
-    def replay_in_order(self, table: str, time: str, steps: int = 2) -> Replay:
-        return self.replay(table, even_steps(self.data.read(table), time, steps))
+    def replay_in_order(self, table: str, time: str, *cuts: float) -> Replay:
+        """A table as a stream in time order, with a step ending after each of the given shares of its rows.
+
+        More steps are added where one would be too large for the cluster. A table that fits a single
+        step is streamed from where it lies.
+        """
+        source, cores = self.data.location(table), self.spark.sparkContext.defaultParallelism
+        needed = math.ceil(source.total_bytes() / (cores * STEP_BYTES_PER_CORE))
+        shares = sorted({*cuts, *(step / needed for step in range(1, needed))})
+        if not shares:
+            return Replay(source, COLUMNS[table])
+        return self.replay(table, steps_at(self.data.read(table), time, shares), len(shares) + 1)
 
     def write_and_read(self, name: str, rows: DataFrame) -> DataFrame:
-        path = f"{self.root.path}/{name}"
+        path = (self.root / name).path
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
-
-
-class LoadedRows:
-    """A table's rows, for queries that cannot know which fields it has grown or with which types."""
-
-    def __init__(self, table: Table):
-        snapshot = table.snapshot()
-        self.rows = snapshot.rows()
-        self.quarantine = snapshot.quarantine
-        self.schema = snapshot.version.schema
-        self._fields = {field.path: field for field in self.schema.fields}
-
-    def has(self, path: str, *types: str) -> bool:
-        """Whether there is a column of one of these types at the path."""
-        field = self._fields.get(path)
-        return field is not None and field.type in types and self.schema.column_type(field) is not None
-
-    def field(self, path: str, kind: str, name: str | None = None) -> Column:
-        """The column at a plain path, or nulls if there is none of that kind. FLOAT takes integers too."""
-        is_there = self.has(path, kind) or (kind == FLOAT and self.has(path, INTEGER))
-        value = F.col(f"row.{path}") if is_there else F.lit(None)
-        return value.cast(_SQL_TYPES[kind]).alias(name or path.rpartition(".")[2].lower())

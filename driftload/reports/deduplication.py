@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.functions.json_values import comparison_key, members, string_at
+from driftload.functions.json_values import comparison_key, string_at
 from driftload.functions.times import MICROS, date_label, window_start
 from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, last_values, with_window_group
 from driftload.operators.ordering import OrderedGroups, previous
-from driftload.operators.payloads import STAMP_FIELD, WHOLE_MESSAGE, array_elements, array_records, salvage
+from driftload.operators.payloads import STAMP_FIELD, WHOLE_MESSAGE, array_elements, array_records, only, salvage
 from driftload.session import materialize
 
 # Change times like 2024-03-04T10:00:00.000Z, which order correctly as text.
@@ -18,7 +18,7 @@ _CHANGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3
 
 def _keyed_elements(messages: DataFrame, seconds: int) -> DataFrame:
     """``array_elements`` with window groups; ``id_key`` is null where there is no record."""
-    grouped = with_window_group(array_elements(messages), seconds)
+    grouped = with_window_group(array_elements(messages, only(ID_FIELD)), seconds)
     return grouped.withColumn("id_key", F.when(F.isnotnull("record"), F.col("id_key")))
 
 
@@ -39,14 +39,14 @@ def account_for_deliveries(messages: DataFrame, seconds: int) -> DataFrame:
     return windows.withColumn("superseded_records", F.expr("records - kept_records"))
 
 
-def compare_window_sizes(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def compare_window_sizes(messages: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per window length in seconds: the number of loads, the largest one and the share of rows kept."""
-    distinct = records.select(*PUBLISH_ORDER, id_key().alias("id_key")).distinct()
+    distinct = array_records(messages, only(ID_FIELD)).select(*PUBLISH_ORDER, id_key()).distinct()
     return (
         distinct.withColumn("window_seconds", F.explode(F.lit(list(sizes))))
-        .groupBy("window_seconds", window_start("publish_time", F.col("window_seconds")).alias("start"), "id_key")
+        .groupBy("window_seconds", window_start("publish_time", "window_seconds"), "id_key")
         .count()
-        .groupBy("window_seconds", "start")
+        .groupBy("window_seconds", "window_start")
         .agg(F.sum("count").alias("records"), F.count("*").alias("kept"))
         .groupBy("window_seconds")
         .agg(
@@ -91,30 +91,31 @@ def loss_by_delay(messages: DataFrame, seconds: int, delays: Sequence[int]) -> D
     return groups.agg(F.array(*(loss(*pair) for pair in enumerate(limits))).alias("losses")).select(F.inline("losses"))
 
 
-def lost_values(records: DataFrame, seconds: int) -> DataFrame:
+def lost_values(messages: DataFrame, seconds: int) -> DataFrame:
     """Per day and top-level key: how many groups had a value that their last record lacks."""
     return (
-        last_values(with_window_group(records, seconds))
-        .groupBy(date_label("window_start").alias("dt"), F.col("key").alias("column_name"))
+        last_values(with_window_group(array_records(messages), seconds))
+        .groupBy(date_label(), F.col("key").alias("column_name"))
         .agg(F.count("*").alias("groups_with_value"), F.count_if("inherited").alias("groups_losing"))
         .withColumn("loss_share", F.expr("groups_losing / groups_with_value"))
     )
 
 
-def stale_winners(records: DataFrame, seconds: int, change_time_field: str) -> DataFrame:
+def stale_winners(messages: DataFrame, seconds: int, change_time_field: str) -> DataFrame:
     """The winners that pushed out a record whose source changed later.
 
     Each group is salted into cells. The winner is found among a group's cells and handed back to
     each, so that no task joins all the records of a hot id.
     """
+    records = array_records(messages, only(ID_FIELD, change_time_field))
     salts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    changed = string_at("record", change_time_field)
+    changed = string_at(change_time_field)
     cell = [*WINDOW_GROUP, "salt"]
     versions = with_window_group(records, seconds).select(
         *WINDOW_GROUP,
         F.pmod(F.xxhash64("message_id"), F.lit(salts)).alias("salt"),
         *PUBLISH_ORDER,
-        string_at("record", ID_FIELD).alias("id"),
+        string_at(ID_FIELD),
         F.when(changed.rlike(_CHANGE_TIME), changed).alias("changed"),
     )
     versions = materialize(versions.distinct())
@@ -140,21 +141,21 @@ def salvage_effects(messages: DataFrame, seconds: int) -> DataFrame:
     def narrowed(records: DataFrame, *others: Column | str) -> DataFrame:
         return with_window_group(records, seconds).select(*WINDOW_GROUP, F.struct(*PUBLISH_ORDER).alias("sent"), *others)
 
-    salvaged = narrowed(salvage(messages), "salvage_kind", string_at("record", ID_FIELD).alias("id")).distinct()
+    salvaged = narrowed(salvage(messages, only(ID_FIELD)), "salvage_kind", string_at(ID_FIELD)).distinct()
     salvaged = materialize(salvaged)
-    rivals = narrowed(array_records(messages)).union(salvaged.select(*WINDOW_GROUP, "sent"))
+    rivals = narrowed(array_records(messages, only(ID_FIELD))).union(salvaged.select(*WINDOW_GROUP, "sent"))
     winners = rivals.groupBy(*WINDOW_GROUP).agg(F.max("sent").alias("sent")).select("sent", F.lit(True).alias("wins"))
     return salvaged.join(winners, "sent", "left").selectExpr(
         "sent.message_id", "sent.pos", "salvage_kind", "window_start", "id", "nvl(wins, false) AS wins"
     )
 
 
-def field_changes(records: DataFrame) -> DataFrame:
+def field_changes(messages: DataFrame) -> DataFrame:
     """For each record, the top-level keys in which it differs from the one before it with its id."""
-    values = F.map_filter(members("record"), lambda key, value: (key != STAMP_FIELD) & ~F.is_variant_null(value))
-    state = F.map_entries(F.transform_values(values, lambda _, value: comparison_key(value)))
-    identified = records.withColumn("id", string_at("record", ID_FIELD)).where(F.isnotnull("id"))
-    versions = identified.select("id", *PUBLISH_ORDER, state.alias("state")).dropDuplicates(["message_id", "pos"])
+    filled = f"filter(map_entries(record), field -> field.key != '{STAMP_FIELD}' AND NOT is_variant_null(field.value))"
+    state = F.expr(f"transform({filled}, field -> struct(field.key, {comparison_key('field.value')})) AS state")
+    identified = array_records(messages).select(string_at(ID_FIELD), *PUBLISH_ORDER, state).where("id IS NOT NULL")
+    versions = identified.dropDuplicates(["message_id", "pos"])
     pairs = OrderedGroups.of(versions, ["id"], PUBLISH_ORDER).measure(before=previous("publish_time", "state")).rows
     differing = "array_union(array_except(state, before.state).key, array_except(before.state, state).key)"
     return (

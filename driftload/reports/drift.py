@@ -3,58 +3,47 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import constant, constant_frame, with_costly_column
-from driftload.functions.json_paths import descend, nesting_bound, nodes, nodes_of, path_step
+from driftload.functions import sql
+from driftload.functions.columns import constant_frame, with_costly_column
+from driftload.functions.json_paths import nodes, path_step
 from driftload.functions.times import DAY, date_label, window_start
 from driftload.operators.evolution import ADD_ONLY, plan_growth, profile_findings
-from driftload.operators.fit import inspect, verdict
-from driftload.operators.inference import infer_field_coverage, merged_type, shape, terms
+from driftload.operators.fit import AFTER_OWN_WINDOW, BEFORE_OWN_WINDOW, faults, inspect
+from driftload.operators.inference import count_values, infer_field_coverage, merged_type, shape
 from driftload.operators.latest import PUBLISH_ORDER
 from driftload.operators.ordering import OrderedGroups, previous
 from driftload.operators.payloads import STAMP_FIELD
 from driftload.schema import ELEMENTS, FLOAT, INTEGER, NULL, RECORD, VALUE_TYPES, TableSchema
 from driftload.session import materialize
 
-_LISTED_FIELDS = (
-    "ARRAY<STRUCT<place: ARRAY<INT>, field_path: STRING, field_type: STRING, field_mode: STRING, "
-    "children: ARRAY<VARIANT>>>"
-)
+_LISTED_FIELDS = "ARRAY<STRUCT<place: ARRAY<INT>, path: STRING, entry: VARIANT>>"
 
 
 def list_stored_fields(schemas: DataFrame) -> DataFrame:
     """One row per field, at any depth, of each ``schema_json``; ``field_no`` counts depth first."""
 
-    def listed(entries: Column, place: Column, prefix: Column) -> Column:
-        def describe(entry: Column, index: Column) -> Column:
-            kind = F.variant_get(entry, "$.type", "STRING")
-            children = F.when(kind == RECORD, F.variant_get(entry, "$.fields", "ARRAY<VARIANT>"))
-            return F.struct(
-                F.array_append(place, index).alias("place"),
-                F.concat(prefix, path_step(F.variant_get(entry, "$.name", "STRING"))).alias("field_path"),
-                kind.alias("field_type"),
-                F.variant_get(entry, "$.mode", "STRING").alias("field_mode"),
-                F.coalesce(children, F.array()).alias("children"),
-            )
-
-        return F.transform(entries, describe)
-
-    def below(parent: Column) -> Column:
-        step = F.when(parent["field_mode"] == "REPEATED", f"{ELEMENTS}.").otherwise(".")
-        return listed(parent["children"], parent["place"], F.concat(parent["field_path"], step))
-
-    def summary(field: Column) -> Column:
-        described = (field[name].alias(name) for name in ("place", "field_path", "field_type", "field_mode"))
-        return F.struct(*described, F.size(field["place"]).alias("depth"), F.size(field["children"]).alias("child_count"))
-
-    top = listed(F.parse_json("schema_json").cast("ARRAY<VARIANT>"), F.array().cast("ARRAY<INT>"), F.lit(""))
-    walk = descend(top, lambda level: F.flatten(F.transform(level, below)), nesting_bound("schema_json"), _LISTED_FIELDS)
-    return (
-        schemas.select("table_id", F.posexplode(F.sort_array(F.transform(walk["above"], summary))))
-        .selectExpr("table_id", "pos + 1 AS field_no", "col.*")
-        .drop("place")
+    def listed(entries: str, place: str, prefix: str) -> str:
+        path = f"{prefix} || " + path_step("variant_get(entry, '$.name', 'STRING')")
+        described = f"named_struct('place', array_append({place}, index), 'path', {path}, 'entry', entry)"
+        return f"transform({entries}, (entry, index) -> {described})"
+
+    kind, mode = (f"variant_get(field.entry, '$.{key}', 'STRING')" for key in ("type", "mode"))
+    children = f"nvl(IF({kind} = '{RECORD}', variant_get(field.entry, '$.fields', 'ARRAY<VARIANT>'), NULL), array())"
+    below = listed(children, "field.place", f"field.path || IF({mode} = 'REPEATED', '{ELEMENTS}.', '.')")
+    top = listed("CAST(parse_json(schema_json) AS ARRAY<VARIANT>)", "CAST(array() AS ARRAY<INT>)", "''")
+    fields = sql.breadth_first(top, f"flatten(transform(walk.level, field -> {below}))", _LISTED_FIELDS)
+    summary = f"struct(field.place, field.path, {kind} AS type, {mode} AS mode, size({children}) AS child_count)"
+    return schemas.selectExpr("table_id", f"posexplode(sort_array(transform({fields}, field -> {summary})))").selectExpr(
+        "table_id",
+        "pos + 1 AS field_no",
+        "col.path AS field_path",
+        "col.type AS field_type",
+        "col.mode AS field_mode",
+        "size(col.place) AS depth",
+        "col.child_count",
     )
 
 
@@ -67,21 +56,17 @@ def window_schemas(winners: DataFrame) -> DataFrame:
 
 def evolution_plan(records: DataFrame, schema: TableSchema) -> DataFrame:
     """What loading all records as one batch would keep, add, relax or refuse, path by path."""
-    is_value = F.col("type").isin(*VALUE_TYPES)
     incoming = materialize(
-        records.select(F.inline(nodes("record")))
-        .groupBy(F.col("path").alias("field_path"))
-        .agg(
-            merged_type("type").alias("field_type"),
-            F.count_if(is_value).alias("values"),
-            F.count_if(F.col("type") == RECORD).alias("objects"),
-        )
+        records.selectExpr(f"inline({nodes()}) AS (field_path, type, value)")
+        .groupBy("field_path")
+        .agg(merged_type(), count_values(), F.expr(f"count_if(type = '{RECORD}') AS objects"))
     )
     growth = plan_growth(incoming.withColumn("window_start", F.timestamp_seconds(F.lit(0))), schema)
     known = [{"field_path": f.path, "stored_type": f.type} for f in schema.fields]
     known += [{"field_path": change.path, "added": True} for change in growth.changes]
     planned = constant_frame(records.sparkSession, known, "field_path STRING, stored_type STRING, added BOOLEAN")
-    fits = f"nvl(values, 0) = 0 OR field_type = stored_type OR (field_type = '{INTEGER}' AND stored_type = '{FLOAT}')"
+    is_taken = f"field_type = stored_type OR (field_type = '{INTEGER}' AND stored_type = '{FLOAT}')"
+    fits = f"nvl(value_count, 0) = 0 OR {is_taken}"
     return incoming.join(planned, "field_path", "full").select(
         "field_path",
         "stored_type",
@@ -96,21 +81,20 @@ def _underfilled(incoming: DataFrame, schema: TableSchema) -> list[str]:
     required = [field for field in schema.fields if field.required]
     wanted = [STAMP_FIELD, *(field.path for field in required), *(field.parent for field in required)]
     counts = incoming.where(F.col("field_path").isin(wanted)).collect()
-    values = Counter({row.field_path: row["values"] for row in counts})
+    values = Counter({row.field_path: row.value_count for row in counts})
     holders = Counter({row.field_path: row.objects for row in counts} | {None: values[STAMP_FIELD]})
     return [field.path for field in required if values[field.path] < holders[field.parent]]
 
 
 def type_timeline(records: DataFrame, seconds: int) -> DataFrame:
     """Per ``feed``, path and type: when it was seen, in how many windows and in what share of records."""
-    # A term without a path stands for the record itself.
-    whole = F.array(F.lit(None).cast("STRUCT<path: STRING, type: STRING>"))
-    seen = F.concat(F.array_distinct(terms(nodes_of("record", *VALUE_TYPES, NULL))), whole)
+    # Terms are texts here, which ``array_distinct`` can hash. A null one stands for the record itself.
+    seen = f"array_distinct(transform({nodes(*VALUE_TYPES, NULL)}, node -> node.type || ':' || node.path))"
     timeline = materialize(
-        records.select("feed", "publish_time", F.inline(seen))
-        .groupBy("feed", "path", "type", window_start("publish_time", seconds))
+        records.selectExpr("feed", "publish_time", f"explode(array_append({seen}, string(NULL))) AS term")
+        .groupBy("feed", "term", window_start("publish_time", seconds))
         .agg(F.count("*").alias("records"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
-        .groupBy("feed", F.col("path").alias("field_path"), F.col("type").alias("value_type"))
+        .groupBy("feed", F.expr("split(term, ':', 2)[1] AS field_path"), F.expr("split(term, ':', 2)[0] AS value_type"))
         .agg(
             F.sum("records").alias("record_count"),
             F.min("first").alias("first_seen"),
@@ -129,7 +113,7 @@ def type_timeline(records: DataFrame, seconds: int) -> DataFrame:
 
 def _count_shapes(records: DataFrame, *groups: str) -> DataFrame:
     """Per group and set of ``terms``: the ``record_count`` and the ``first`` record's place in time."""
-    return records.groupBy(*groups, shape("record").alias("terms")).agg(
+    return records.groupBy(*groups, F.expr(f"{shape()} AS terms")).agg(
         F.count("*").alias("record_count"), F.min(F.struct(*PUBLISH_ORDER)).alias("first")
     )
 
@@ -171,7 +155,7 @@ def sampling_misses(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
         needs.selectExpr("day", "needs", "1 AS terms", "0 AS records")
         .union(shape_needs.selectExpr("day", "needs", "0", "record_count"))
         .withColumn("sample_size", F.explode(F.lit(list(sizes))))
-        .groupBy(date_label("day").alias("dt"), "sample_size")
+        .groupBy(date_label("day"), "sample_size")
         .agg(
             F.expr("sum(records) AS record_count"),
             F.expr("sum(terms) AS term_count"),
@@ -186,17 +170,22 @@ def repair_feedback(records: DataFrame, schema: TableSchema) -> DataFrame:
     # Records with the same findings share their fate, so only the findings are kept, with a count.
     alike = materialize(inspect(records, schema).groupBy("window_start", "findings").count())
     growth = plan_growth(profile_findings(alike, ADD_ONLY), schema)
-    window = F.unix_seconds("window_start")
-    fate = F.when(F.isnull(verdict(growth, window - 1)), "direct").when(F.isnull(verdict(growth, window)), "repaired")
-    added_in = constant([change.window for change in growth.changes], "ARRAY<BIGINT>")
+    fate = f"""
+        CASE 0
+            WHEN size({faults(growth, BEFORE_OWN_WINDOW)}) THEN 'direct'
+            WHEN size({faults(growth, AFTER_OWN_WINDOW)}) THEN 'repaired'
+            ELSE 'quarantined'
+        END
+    """
+    counts = (f"sum(IF(fate = '{name}', count, 0)) AS {name}_rows" for name in ("direct", "repaired", "quarantined"))
+    added_in = sql.constant([change.window for change in growth.changes], "ARRAY<BIGINT>")
     return (
-        with_costly_column(alike, "fate", fate.otherwise("quarantined"))
+        with_costly_column(alike, "fate", fate)
         .groupBy("window_start")
-        .agg(*(F.expr(f"sum(IF(fate = '{f}', count, 0)) AS {f}_rows") for f in ("direct", "repaired", "quarantined")))
-        .withColumns(
-            {
-                "paths_added": F.size(F.filter(added_in, lambda at: at == window)).cast("long"),
-                "schema_paths": F.size(F.filter(added_in, lambda at: at <= window)).cast("long") + len(schema.fields),
-            }
+        .agg(*map(F.expr, counts))
+        .selectExpr(
+            "*",
+            f"bigint(size(filter({added_in}, added -> added = {AFTER_OWN_WINDOW}))) AS paths_added",
+            f"{len(schema.fields)}L + size(filter({added_in}, added -> added <= {AFTER_OWN_WINDOW})) AS schema_paths",
         )
     )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from driftload.functions.json_values import string_at
 from driftload.functions.times import stamp_hour
+from driftload.operators.latest import ID_FIELD
+from driftload.operators.payloads import STAMP_FIELD, only
 from driftload.sources.archive import RECORD_KEY, usable_lines
 
 
@@ -13,7 +15,8 @@ def reconcile(lines: DataFrame, rows: DataFrame) -> DataFrame:
 
     Both sides are stacked and counted rather than joined, so copies of a record do not multiply.
     """
-    archived = usable_lines(lines).select(*RECORD_KEY, string_at("record", "status").alias("status"), F.lit(True))
+    usable = usable_lines(lines, only(ID_FIELD, STAMP_FIELD, "status"))
+    archived = usable.select(*RECORD_KEY, string_at("status"), F.lit(True))
     both = archived.union(rows.select(*RECORD_KEY, "status", F.lit(False))).toDF(*RECORD_KEY, "status", "archived")
     return (
         both.groupBy(*RECORD_KEY, "status")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.columns import constant_frame
 from driftload.functions.json_values import string_at
-from driftload.functions.times import DAY, HOUR, date_label, iso_label, utc_clock, window_start
+from driftload.functions.times import DAY, HOUR, date_label, start_label, utc_clock, window_start
 from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER
 from driftload.operators.ordering import OrderedGroups, greatest_before, position, previous, size
 from driftload.session import materialize
@@ -23,15 +23,15 @@ _WEEKDAYS, _HOURS = 7, 24
 
 def number_in_windows(records: DataFrame, seconds: int) -> DataFrame:
     """Each record's place ``seq`` in its window by publish order, and the window's ``batch_size``."""
-    places = records.select(window_start("publish_time", seconds).alias("window_start"), *PUBLISH_ORDER).distinct()
+    places = records.select(window_start("publish_time", seconds), *PUBLISH_ORDER).distinct()
     return OrderedGroups.of(places, ["window_start"], PUBLISH_ORDER).measure(seq=position(), batch_size=size()).rows
 
 
 def failed_batches(failed: DataFrame, seconds: int) -> DataFrame:
     """The size of each destination's repair batch per window of ``proc_time``."""
     return (
-        failed.groupBy("destination", window_start("proc_time", seconds).alias("window_start"), "message_id")
-        .agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"), F.min("proc_time").alias("first"))
+        failed.groupBy("destination", window_start("proc_time", seconds), "message_id")
+        .agg(F.expr("count(*) AS rows"), F.expr("sum(octet_length(text)) AS bytes"), F.expr("min(proc_time) AS first"))
         .groupBy("destination", "window_start")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -81,22 +81,22 @@ def longest_gaps(messages: DataFrame, count: int, seconds: int) -> DataFrame:
 
 
 def _string_ids(records: DataFrame, seconds: int) -> DataFrame:
-    ids = records.select(window_start("publish_time", seconds).alias("start"), string_at("record", ID_FIELD).alias("id"))
-    return ids.where(F.isnotnull("id"))
+    return records.select(window_start("publish_time", seconds), string_at(ID_FIELD)).where("id IS NOT NULL")
 
 
 def distinct_id_estimates(records: DataFrame) -> DataFrame:
     """Estimated distinct ids per hour, per day and overall, from one HyperLogLog sketch per hour."""
     # The sketch skips empty strings, which are ids too.
     sketch = F.hll_sketch_agg(F.concat(F.lit("#"), "id"), _SKETCH_BITS)
-    hours = _string_ids(records, HOUR).groupBy("start").agg(F.count("*").alias("records"), sketch.alias("sketch"))
-    periods = F.create_map(
-        F.lit("hour"), iso_label("start"), F.lit("day"), date_label("start"), F.lit("all"), F.lit("all")
-    )
+    hours = _string_ids(records, HOUR).groupBy("window_start").agg(F.expr("count(*) AS records"), sketch.alias("sketch"))
+    periods = F.create_map(F.lit("hour"), start_label(), F.lit("day"), date_label(), F.lit("all"), F.lit("all"))
     return (
         hours.select("records", "sketch", F.explode(periods).alias("grain", "period_label"))
         .groupBy("grain", "period_label")
-        .agg(F.sum("records").alias("record_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("id_estimate"))
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("id_estimate"),
+        )
     )
 
 
@@ -105,9 +105,9 @@ def hot_ids(records: DataFrame, min_share: float) -> DataFrame:
     top = F.expr(f"approx_top_k(id, {int(1 / min_share) * 2}, {_TRACKED_IDS})")
     return (
         _string_ids(records, DAY)
-        .groupBy("start")
+        .groupBy("window_start")
         .agg(F.count("*").alias("day_records"), top.alias("top"))
-        .select(date_label("start").alias("dt"), "day_records", F.inline("top").alias("id", "record_estimate"))
+        .select(date_label(), "day_records", F.inline("top").alias("id", "record_estimate"))
         .where(F.col("record_estimate") >= F.col("day_records") * min_share)
         .select("dt", "id", "day_records", "record_estimate")
     )
@@ -116,13 +116,13 @@ def hot_ids(records: DataFrame, min_share: float) -> DataFrame:
 def lag_quantiles(messages: DataFrame) -> DataFrame:
     """Per ``feed`` and day: estimated percentiles of delivery lag in microseconds and of payload bytes."""
     lag = F.expr("unix_micros(arrival_time) - unix_micros(publish_time)")
-    days = messages.groupBy("feed", window_start("publish_time", DAY).alias("day")).agg(
+    days = messages.groupBy("feed", window_start("publish_time", DAY)).agg(
         F.count("*").alias("row_count"),
         F.max(lag).alias("lag_max"),
         F.percentile_approx(lag, [0.5, 0.95, 0.99], _QUANTILE_ACCURACY).alias("lags"),
         F.percentile_approx(F.expr("bigint(nvl(length(data), 0))"), [0.5, 0.99], _QUANTILE_ACCURACY).alias("sizes"),
     )
-    return days.withColumn("dt", date_label("day")).selectExpr(
+    return days.withColumn("dt", date_label()).selectExpr(
         "feed",
         "dt",
         "row_count",
@@ -154,7 +154,7 @@ def volume_baseline(messages: DataFrame, low_share: float) -> DataFrame:
     The model is ``ln(count + 1) = weekday effect + hour effect``. Its least-squares fit needs only the
     count and mean of each of a feed's 168 hours of the week, which Spark aggregates.
     """
-    clock = utc_clock("window_start")
+    clock = F.expr(utc_clock("window_start"))
     volume = hourly_volume(messages).withColumns({"weekday": F.weekday(clock), "hour": F.hour(clock)})
     cell = ["feed", "weekday", "hour"]
     cells = volume.groupBy(*cell).agg(F.count("*").alias("hours"), F.avg(F.log1p("message_count")).alias("mean")).collect()

@@ -98,6 +98,11 @@ class TableSchema:
         """Read a JSON array of fields with ``name``, ``type``, ``mode`` and nested ``fields``."""
         return cls(tuple(_flatten(json.loads(text), None)))
 
+    @cached_property
+    def types(self) -> dict[str, str]:
+        """The type of each path."""
+        return {field.path: field.type for field in self.fields}
+
     @cached_property
     def _children(self) -> dict[str | None, list[Field]]:
         children = {}

@@ -1,8 +1,9 @@
 """Session set-up, shared scratch space and reuse of intermediate results."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 DEFAULT_SETTINGS = {
@@ -19,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or apply ``settings`` to the running one."""
@@ -28,11 +32,29 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has no value of its own."""
+    with _settings_lock:
+        unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+        try:
+            for name, value in unset.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without naming one."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="driftload-")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -53,7 +75,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the actions in the block."""
+    """Keep ``frame`` cached for the actions in the block. Its lineage stays, so lost blocks are computed again."""
     frame.persist()
     try:
         yield frame
@@ -61,8 +83,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
+    if len(actions) <= 1:
+        return [action() for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

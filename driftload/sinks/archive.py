@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import let
-from driftload.functions.json_values import members
+from driftload.functions import sql
 from driftload.functions.times import date_label, file_label
 from driftload.operators.latest import PUBLISH_ORDER
 from driftload.session import cached
 
-LINES_PER_FILE = 1_000_000
+# Gzip files cannot be split, so a file must stay small enough for the task that will read it.
+MIN_LINES_PER_FILE, MAX_LINES_PER_FILE = 5_000, 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 # What a key costs in a broadcast besides its own bytes.
 _KEY_OVERHEAD = 32
+_FILES_PER_CORE = 4
 
 
 def archive_root(output_path: str) -> str:
@@ -30,49 +31,45 @@ def write_lines(lines: DataFrame, output_path: str, folders: Sequence[str], orde
         lines.sortWithinPartitions(*folders, *order)
         .select(*folders, "line_text")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_LINES_PER_FILE)
         .partitionBy(*folders)
         .text(archive_root(output_path), compression="gzip")
     )
 
 
-def write_windows(
-    winners: DataFrame, output_path: str, prefix: str, seconds: int, lines_per_file: int = LINES_PER_FILE
-) -> None:
+def write_windows(winners: DataFrame, output_path: str, prefix: str, seconds: int) -> None:
     """Archive whole windows of stamped records. ``winners`` is read twice and is best cached.
 
     Each line has all top-level keys of its window, null where the record lacks one. A window is
     spread over as many tasks and files as its size calls for.
     """
-    with cached(_window_layouts(winners, lines_per_file)) as layouts:
-        is_small = (layouts.agg(F.sum("bytes")).first()[0] or 0) <= MAX_BROADCAST_BYTES
-        laid_out = winners.join(F.broadcast(layouts) if is_small else layouts, "window_start")
-        lines = laid_out.select(
-            date_label("window_start").alias("dt"),
-            file_label(prefix, "window_start", seconds).alias("window"),
-            F.pmod(F.xxhash64("message_id", "pos"), "files").alias("file"),
+    with cached(_window_layouts(winners)) as layouts:
+        layout_bytes, line_count = layouts.selectExpr("nvl(sum(bytes), 0)", "nvl(sum(lines), 0)").first()
+        even_share = line_count // (winners.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE)
+        lines_per_file = min(max(even_share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
+        laid_out = winners.join(F.broadcast(layouts) if layout_bytes <= MAX_BROADCAST_BYTES else layouts, "window_start")
+        file = F.expr(f"pmod(xxhash64(message_id, pos), ceil(lines / {lines_per_file}))")
+        nulls = "map_from_arrays(absent, array_repeat(CAST(NULL AS VARIANT), size(absent)))"
+        padding = sql.let("absent", "array_except(keys, map_keys(record))", nulls)
+        lines = laid_out.repartition("window_start", file).select(
+            date_label(),
+            file_label(prefix, seconds).alias("window"),
             *PUBLISH_ORDER,
-            F.to_json(let(members("record"), _with_all_keys)).alias("line_text"),
+            F.expr(f"to_json(map_concat(record, {padding})) AS line_text"),
         )
-        write_lines(lines.repartition("window", "file"), output_path, ("dt", "window"), PUBLISH_ORDER)
+        write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER)
 
 
-def _window_layouts(winners: DataFrame, lines_per_file: int) -> DataFrame:
-    """Each window's ``keys`` and number of ``files``. The commonest key, the stamp, counts its lines."""
+def _window_layouts(winners: DataFrame) -> DataFrame:
+    """Each window's ``keys``, their size in ``bytes``, and its ``lines``, counted by the stamp that all have."""
     return (
-        winners.select("window_start", F.explode(F.map_keys(members("record"))).alias("key"))
+        winners.selectExpr("window_start", "explode(map_keys(record)) AS key")
         .groupBy("window_start", "key")
         .count()
         .groupBy("window_start")
         .agg(
-            F.sort_array(F.collect_list("key")).alias("keys"),
-            F.ceil(F.max("count") / lines_per_file).alias("files"),
-            F.sum(F.octet_length("key") + _KEY_OVERHEAD).alias("bytes"),
+            F.expr("sort_array(collect_list(key)) AS keys"),
+            F.expr("max(count) AS lines"),
+            F.expr(f"sum(octet_length(key) + {_KEY_OVERHEAD}) AS bytes"),
         )
     )
-
-
-def _with_all_keys(record: Column) -> Column:
-    absent = F.array_except("keys", F.map_keys(record))
-    nulls = F.transform(absent, lambda key: F.struct(key, F.lit(None).cast("variant")))
-    return F.map_concat(record, F.map_from_entries(nulls))

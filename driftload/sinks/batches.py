@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftload.files import Draft, Location
-from driftload.functions.columns import constant_frame
+from driftload.functions.columns import empty_frame
 from driftload.session import concurrently
 
 _NOTE = "_note.json"
 
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+def read_parquet(spark: SparkSession, paths: Sequence[str], columns: StructType | str) -> DataFrame:
     """Read with a known schema. Columns that a file lacks are null, and no paths give no rows."""
-    return spark.read.schema(schema).parquet(*paths) if paths else constant_frame(spark, [], schema)
+    return spark.read.schema(columns).parquet(*paths) if paths else empty_frame(spark, columns)
 
 
 class BatchFolder:
@@ -35,28 +35,23 @@ class BatchFolder:
     def names(self, prefix: str = "") -> list[str]:
         return [name for name in self.root.glob(f"{prefix}*") if not name.startswith("_")]
 
-    def write(
-        self,
-        name: str,
-        datasets: Mapping[str, DataFrame] | None = None,
-        note: dict | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> bool:
+    def write(self, name: str, datasets: Mapping[str, DataFrame] | None = None, note: dict | None = None) -> bool:
         """Write a batch unless its name is taken, and tell whether this call wrote it."""
         if name in self:
             return False
         draft = Draft(self.root)
         try:
-            writers = {dataset: frame.write.partitionBy(*partition_by) for dataset, frame in (datasets or {}).items()}
-            concurrently(draft.spark, [partial(w.parquet, f"{draft.path}/{key}") for key, w in writers.items()])
-            (draft / _NOTE).write_text(json.dumps(note or {}, indent=1))
+            writes = (partial(rows.write.parquet, (draft / key).path) for key, rows in (datasets or {}).items())
+            concurrently(draft.spark, *writes)
+            if note is not None:
+                (draft / _NOTE).write_text(json.dumps(note, indent=1))
         except Exception:
             draft.discard()
             raise
         return draft.publish(name)
 
     def note(self, name: str) -> dict:
-        return json.loads((self.root / f"{name}/{_NOTE}").read_text())
+        return json.loads((self.root / name / _NOTE).read_text())
 
     def remember(self, name: str, note: dict) -> dict:
         """The note first stored under this name, which is ``note`` if there was none."""
@@ -66,7 +61,7 @@ class BatchFolder:
         """The batches that have this dataset."""
         return [path.split("/")[0] for path in self.root.glob(f"[!_]*/{dataset}")]
 
-    def read(self, dataset: str, schema: StructType | str, names: Iterable[str] | None = None) -> DataFrame:
+    def read(self, dataset: str, columns: StructType | str, names: Iterable[str] | None = None) -> DataFrame:
         """One dataset of the named batches, or of all that have it."""
         chosen = self.holding(dataset) if names is None else names
-        return read_parquet(self.root.spark, [f"{self.root.path}/{name}/{dataset}" for name in chosen], schema)
+        return read_parquet(self.root.spark, [(self.root / name / dataset).path for name in chosen], columns)

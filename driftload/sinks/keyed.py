@@ -1,77 +1,88 @@
 """Parquet tables with one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.files import Location
-from driftload.session import cached
+from driftload.operators.latest import keep_last
 from driftload.sinks.batches import BatchFolder, read_parquet
 
-# Takes a key's stored row, null if it has none, and its update; gives the row to keep.
-Resolver = Callable[[Column, Column], Column]
-
-
-def hash_buckets(spark: SparkSession, key: str) -> str:
-    """SQL that spreads a key evenly over as many parts as the session has shuffle partitions."""
-    return f"pmod(xxhash64({key}), {int(spark.conf.get('spark.sql.shuffle.partitions'))})"
-
-
-def newer(stored: Column, update: Column, order: Sequence[str]) -> Column:
-    """Whether the update is the key's first row or comes strictly after the stored one."""
-    stored_place, place = (F.struct(*(row[name].alias(name) for name in order)) for row in (stored, update))
-    return F.isnull(stored) | (place > stored_place)
+# Rewriting this much costs about as little as starting the job that does it.
+SMALL_LAYER_BYTES = 16 << 20
 
 
 class UpsertTable:
-    """A table in numbered parts, of which a merge reads and writes only those that it touches.
+    """A table in which each key has its row with the greatest ``order``.
 
-    ``part`` is SQL for a row's part number, from its keys alone; a table keeps the one it was first
-    written with. Each merge writes new files and notes where every part now lies, so a failed merge
-    leaves the table as it was.
+    Rewriting a large table for every micro-batch would cost far more than the batch. The table is
+    therefore a short stack of layers. An upsert merges its rows with the layers from the oldest one
+    that is small, or is outweighed by those above it. A small table stays one layer; in a large one
+    each row is rewritten only a logarithmic number of times. Every upsert writes new files, so a
+    failed one leaves the table as it was.
     """
 
-    def __init__(self, root: Location, columns: str, keys: Sequence[str], part: str):
-        self._merges = BatchFolder(root)
+    def __init__(
+        self,
+        root: Location,
+        columns: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        small_layer_bytes: int = SMALL_LAYER_BYTES,
+    ):
+        self.upserts = BatchFolder(root)
         self._columns = columns
         self._keys = list(keys)
-        self._part = part
+        self._order = list(order)
+        self._small_layer_bytes = small_layer_bytes
+
+    def layers(self) -> list[str]:
+        """The upserts whose ``rows`` make up the table, oldest first. Those of all others are not read again."""
+        return self._latest()["layers"]
 
     def state(self) -> dict:
-        """What the latest merge was asked to remember."""
+        """What the latest upsert was asked to remember."""
         return self._latest()["state"]
 
-    def rows(self) -> DataFrame:
-        return self._read(self._latest()["parts"])
-
-    def merge(self, number: int, updates: DataFrame, resolve: Resolver, state: dict | None = None) -> None:
-        """Merge at most one update per key. Merges are numbered upwards; repeating one does nothing."""
-        name = f"{number:012d}"
-        if name in self._merges:
-            return
-        latest = self._latest()
-        part = F.expr(latest["part"]).alias("part")
-        with cached(updates):
-            touched = [str(row.part) for row in updates.select(part).distinct().collect()]
-            stored = self._read({key: latest["parts"][key] for key in touched if key in latest["parts"]})
-            row = F.struct(*stored.columns)
-            pairs = stored.select(*self._keys, row.alias("stored")).join(
-                updates.select(*self._keys, row.alias("update")), self._keys, "full"
-            )
-            kept = F.when(F.isnull("update"), F.col("stored")).otherwise(resolve(F.col("stored"), F.col("update")))
-            merged = pairs.select(kept.alias("kept")).select("kept.*").select("*", part).hint("rebalance", "part")
-            note = {**latest, "parts": latest["parts"] | dict.fromkeys(touched, name), "state": state or {}}
-            self._merges.write(name, {"rows": merged}, note, partition_by=["part"])
+    def rows(self, *columns: str) -> DataFrame:
+        """The table: all of it, or its keys and order with the given columns."""
+        layers = self.layers()
+        stored = self.upserts.read("rows", self._columns, layers)
+        chosen = stored.selectExpr(*self._keys, *self._order, *columns) if columns else stored
+        return chosen if len(layers) <= 1 else keep_last(chosen, self._keys, self._order)
+
+    def changes(self, updates: DataFrame, stored: DataFrame) -> DataFrame:
+        """Of updates with distinct keys, those that beat their row in ``stored``; that row is added as a struct."""
+        current = stored.selectExpr(*self._keys, "struct(*) AS stored")
+        offered, held = (f"struct({', '.join(row + name for name in self._order)})" for row in ("", "stored."))
+        return updates.join(current, self._keys, "left").where(f"stored IS NULL OR {offered} > {held}")
+
+    def upsert(
+        self, number: int, rows: DataFrame, beside: Mapping[str, DataFrame] | None = None, state: dict | None = None
+    ) -> None:
+        """Merge ``rows`` in, and write the datasets ``beside`` them in the same step.
+
+        Upserts are numbered upwards; repeating one does nothing.
+        """
+        name, layers = f"{number:012d}", self.layers()
+        kept = self._settled(layers)
+        absorbed = self.upserts.read("rows", self._columns, layers[kept:])
+        merged = keep_last(absorbed.union(rows.selectExpr(*absorbed.columns)), self._keys, self._order)
+        note = {"layers": [*layers[:kept], name], "state": state or {}}
+        self.upserts.write(name, {"rows": merged, **(beside or {})}, note)
+
+    def _settled(self, layers: list[str]) -> int:
+        """How many of the oldest layers an upsert leaves alone."""
+        sizes = [(self.upserts.root / name / "rows").total_bytes() for name in layers]
+        for place, size in enumerate(sizes):
+            if size <= max(self._small_layer_bytes, sum(sizes[place + 1 :])):
+                return place
+        return len(layers)
 
     def _latest(self) -> dict:
-        names = self._merges.names()
-        return self._merges.note(names[-1]) if names else {"part": self._part, "parts": {}, "state": {}}
-
-    def _read(self, parts: dict[str, str]) -> DataFrame:
-        root = self._merges.root
-        paths = [f"{root.path}/{merge}/rows/part={part}" for part, merge in parts.items()]
-        return read_parquet(root.spark, paths, self._columns)
+        names = self.upserts.names()
+        return self.upserts.note(names[-1]) if names else {"layers": [], "state": {}}
 
 
 class InsertOnlyTable:
@@ -79,24 +90,29 @@ class InsertOnlyTable:
 
     The table is its own memory: rows are compared with the keys it holds. Inserting them again, also
     after a restart or a half-finished write, adds nothing, and there is no state that could expire.
-    ``part`` is SQL for a number that all rows of a key share; only those parts' keys are read.
+    ``part`` is SQL for a number that all rows of a key share. If it is given, only the keys in the
+    range of parts that an insert touches are read.
     """
 
-    def __init__(self, root: Location, columns: str, keys: Sequence[str], part: str = "0"):
+    def __init__(self, root: Location, columns: str, keys: Sequence[str], part: str | None = None):
         self._root = root
         self._columns = columns
         self._keys = list(keys)
         self._part = part
 
     def rows(self) -> DataFrame:
-        return self._read(self._root.glob("part=*"))
+        return self._read(self._parts())
 
     def insert(self, rows: DataFrame) -> None:
-        with cached(rows.dropDuplicates(self._keys).withColumn("part", F.expr(self._part))) as offered:
-            touched = {f"part={row.part}" for row in offered.select("part").distinct().collect()}
-            known = self._read(sorted(touched.intersection(self._root.glob("part=*")))).select(*self._keys)
-            fresh = offered.join(known, self._keys, "left_anti")
-            fresh.write.mode("append").partitionBy("part").parquet(self._root.path)
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        return read_parquet(self._root.spark, [f"{self._root.path}/{folder}" for folder in folders], self._columns)
+        offered, parts = rows.withColumn("part", F.expr(self._part or "0")), self._parts()
+        if self._part and parts:
+            first, last = offered.selectExpr("nvl(min(part), 1)", "nvl(max(part), 0)").first()
+            parts = [part for part in parts if first <= part <= last]
+        fresh = offered.dropDuplicates(self._keys).join(self._read(parts), self._keys, "left_anti")
+        fresh.write.mode("append").partitionBy("part").parquet(self._root.path)
+
+    def _parts(self) -> list[int]:
+        return [int(folder.removeprefix("part=")) for folder in self._root.glob("part=*")]
+
+    def _read(self, parts: list[int]) -> DataFrame:
+        return read_parquet(self._root.spark, [(self._root / f"part={part}").path for part in parts], self._columns)

@@ -5,6 +5,7 @@
     TABLE/schemas/00000001/_note.json   one folder per version of the schema
     TABLE/loads/NAME/rows/              typed rows, one folder per load
     TABLE/loads/NAME/quarantine/        records that did not fit, with the reason
+    TABLE/loads/NAME/failed/            records that were sent to repair
     TABLE/loads/NAME/dead_letters/      payloads that held no record
     TABLE/loads/NAME/log/               row counts per window
 
@@ -15,17 +16,19 @@ import hashlib
 import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from driftload.files import Location
-from driftload.functions.json_values import members
+from driftload.functions import sql
+from driftload.functions.json_values import RECORD_TYPE, column_name
 from driftload.functions.typed_values import scalar_count
-from driftload.operators.payloads import DEAD_LETTERS
-from driftload.schema import Field, TableSchema
-from driftload.sinks.batches import BatchFolder
+from driftload.operators.payloads import DEAD_LETTERS, parse_strictly
+from driftload.schema import FLOAT, INTEGER, Field, TableSchema
+from driftload.sinks.batches import BatchFolder, read_parquet
 
 # What is known about where a row came from. ``route`` names the kind of job that wrote it.
 ORIGIN = {
@@ -44,10 +47,8 @@ LOG = (
 )
 
 _ORIGIN_FIELDS = ", ".join(f"{name} {kind}" for name, kind in ORIGIN.items())
-_SET_ASIDE = (
-    f"{_ORIGIN_FIELDS}, destination STRING, reason STRING, field_path STRING, text STRING, "
-    "record MAP<STRING, VARIANT>"
-)
+_SET_ASIDE = f"{_ORIGIN_FIELDS}, destination STRING, reason STRING, field_path STRING, text STRING, exact {RECORD_TYPE}"
+_ADOPTED = "adopted"
 _REWRITE = "rewrite-"
 
 
@@ -55,12 +56,14 @@ _REWRITE = "rewrite-"
 class SchemaVersion:
     """Version 0 is the empty schema of a table that does not exist.
 
-    ``rewrite`` is the number of the latest version for which all rows were written anew.
+    ``rewrite`` names the load that last wrote all rows anew, and ``retyped`` is the number of the last
+    version that changed the type of a field.
     """
 
     number: int = 0
     schema: TableSchema = TableSchema()
-    rewrite: int = 0
+    rewrite: str | None = None
+    retyped: int = 0
 
 
 class Table:
@@ -70,7 +73,6 @@ class Table:
         self.root = Location(spark, warehouse) / folder_name(table_id)
         self.loads = BatchFolder(self.root / "loads")
         self._versions = BatchFolder(self.root / "schemas")
-        self._attempts = BatchFolder(self.root / "attempts")
 
     def version(self, number: int | None = None) -> SchemaVersion:
         """A version of the stored schema, by default the newest."""
@@ -79,31 +81,33 @@ class Table:
         if number == 0:
             return SchemaVersion()
         note = self._versions.note(f"{number:08d}")
-        return SchemaVersion(number, TableSchema(tuple(Field(**field) for field in note["fields"])), note["rewrite"])
+        schema = TableSchema(tuple(Field(**field) for field in note["fields"]))
+        return SchemaVersion(number, schema, note["rewrite"], note["retyped"])
 
     def schema(self) -> TableSchema:
         return self.version().schema
 
-    def starting_version(self, load: str) -> SchemaVersion:
-        """The version that a load saw at its first attempt, so that a retry decides as it did."""
-        newest = self.version()
-        number = self._attempts.remember(load, {"version": newest.number})["version"]
-        return newest if number == newest.number else self.version(max(number, newest.rewrite))
-
-    def store_schema(self, schema: TableSchema, after: SchemaVersion, rewrite: int | None = None) -> bool:
+    def store_schema(self, schema: TableSchema, after: SchemaVersion, rewrite: str | None = None) -> bool:
         """Make ``schema`` the version that follows ``after``; false if another writer's got there first."""
-        note = {"fields": [asdict(field) for field in schema.fields], "rewrite": rewrite or after.rewrite}
-        return self._versions.remember(f"{after.number + 1:08d}", note) == note
-
-    def create(self, schema: TableSchema) -> "Table":
-        """Store the first schema, unless the table has one."""
+        number = after.number + 1
+        note = {
+            "fields": [asdict(field) for field in schema.fields],
+            "rewrite": rewrite or after.rewrite,
+            "retyped": after.retyped if after.schema.types.items() <= schema.types.items() else number,
+        }
+        return self._versions.remember(f"{number:08d}", note) == note
+
+    def create(self, schema: TableSchema, adopt: str | None = None) -> "Table":
+        """Store the first schema, unless the table has one.
+
+        The Parquet rows at the path ``adopt`` become the table's first ones. They stay where they are;
+        their columns are matched with the schema's by name, in any case.
+        """
         self.store_schema(schema, SchemaVersion())
+        if adopt is not None:
+            self.loads.write(_ADOPTED, note={"path": adopt})
         return self
 
-    def import_rows(self, load: str, rows: DataFrame) -> None:
-        """Append typed rows. Their columns are matched with the schema's by name, in any case."""
-        self.append(load, rows.to(self.schema().struct_type()).selectExpr("struct(*) AS row", "'import' AS route"))
-
     def append(
         self,
         load: str,
@@ -122,16 +126,20 @@ class Table:
         return self.loads.write(load, {"rows": _stored_rows(rows), **aside, **(reports or {})}, note)
 
     def rewrite(self, seen: "Snapshot", schema: TableSchema, rows: DataFrame, quarantine: DataFrame) -> None:
-        """Replace the rows and the quarantine of ``seen``. The table's loaders must be stopped.
+        """Replace the rows and the quarantine of ``seen``. Loads that came after it stay as they are.
 
         The new files count from the moment their schema is stored. The old ones stay on disk.
         """
-        number = seen.version.number + 1
-        load = f"{_REWRITE}{number:08d}"
-        note = {"replaces": list(seen.loads), "fields": [asdict(field) for field in schema.fields]}
-        self.append(load, rows, {"quarantine": quarantine}, note=note)
-        if self.loads.note(load) != note or not self.store_schema(schema, seen.version, rewrite=number):
-            raise RuntimeError(f"{self.table_id} changed while it was being rewritten")
+        # The name stands for the content, so a retry finds its own files and never those of another plan.
+        load = _REWRITE + _digest(repr((seen.version, seen.loads, schema)))[:16]
+        self.append(load, rows, {"quarantine": quarantine}, note={"replaces": list(seen.loads)})
+        after = seen.version
+        while not self.store_schema(schema, after, rewrite=load):
+            # Fields that loaders added meanwhile do no harm, unless this rewrite changes the schema too.
+            newer = self.version(after.number + 1)
+            if schema != after.schema or newer.rewrite != after.rewrite:
+                raise RuntimeError(f"{self.table_id} changed while it was being rewritten")
+            after, schema = newer, newer.schema
 
     def snapshot(self) -> "Snapshot":
         """The table as it is now."""
@@ -148,7 +156,7 @@ class Table:
         return self.loads.read("dead_letters", DEAD_LETTERS)
 
     def set_aside(self, dataset: str, loads: list[str] | None = None) -> DataFrame:
-        """Records that were kept out of the table, with their ``text`` and as a VARIANT ``record``."""
+        """Records that were kept out of the table, as ``text`` and as ``record``."""
         return restored_records(self.loads, dataset, loads)
 
 
@@ -160,65 +168,97 @@ class Snapshot:
     version: SchemaVersion
     loads: tuple[str, ...]
 
+    @property
+    def schema(self) -> TableSchema:
+        return self.version.schema
+
+    @cached_property
+    def live_loads(self) -> list[str]:
+        """The loads whose rows and quarantine count: the latest rewrite and those that it did not replace."""
+        rewrite = self.version.rewrite
+        replaced = set(self.table.loads.note(rewrite)["replaces"] if rewrite else ())
+        appended = [load for load in self.loads if not load.startswith(_REWRITE) and load not in replaced]
+        return [rewrite, *appended] if rewrite else appended
+
+    def row_folders(self) -> list[str]:
+        loads = self.table.loads
+        return [
+            loads.note(load)["path"] if load == _ADOPTED else (loads.root / load / "rows").path
+            for load in self.live_loads
+        ]
+
     def rows(self) -> DataFrame:
-        """The typed struct ``row``, the :data:`ORIGIN` columns and the row's ``value_count``."""
-        row_type = self.version.schema.struct_type()
+        """The typed struct ``row`` and the :data:`ORIGIN` columns."""
+        row_type = self.schema.struct_type()
         stored = _stored_type(row_type).add(ORIGIN_COLUMN, StructType.fromDDL(_ORIGIN_FIELDS))
         # Column names are data and may hold anything, so they are addressed by place.
-        places = [f"c{place}" for place in range(len(row_type))]
-        flat = self.table.loads.read("rows", stored, self._live()).toDF(*places, ORIGIN_COLUMN)
-        row = F.expr(f"struct({', '.join(places)})").cast(row_type).alias("row")
-        return flat.select(row, f"{ORIGIN_COLUMN}.*").withColumn("value_count", scalar_count("row", row_type))
+        places = {f"c{place}": name for place, name in enumerate(row_type.names)}
+        flat = read_parquet(self.table.spark, self.row_folders(), stored).toDF(*places, ORIGIN_COLUMN)
+        pairs = ", ".join(f"{sql.string(name)}, {place}" for place, name in places.items())
+        return flat.selectExpr(f"named_struct({pairs}) AS row", f"{ORIGIN_COLUMN}.*")
 
     def columns(self) -> DataFrame:
         """The table with one column per top-level field."""
         return self.rows().select("row.*")
 
+    def has(self, path: str, kind: str) -> bool:
+        """Whether the table has a column of this type at the path."""
+        return self.schema.types.get(path) == kind and self.schema.column_type(Field(path, kind)) is not None
+
+    def field(self, path: str, kind: str) -> Column:
+        """The scalar of :meth:`rows` at a plain path, for readers that cannot know what the table has grown.
+
+        It is null if the table has no such column of that kind. FLOAT takes integers too.
+        """
+        is_there = self.has(path, kind) or (kind == FLOAT and self.has(path, INTEGER))
+        as_type = self.schema.column_type(Field(path, kind)).simpleString()
+        return F.expr(f"CAST({f'row.{path}' if is_there else 'NULL'} AS {as_type}) AS {column_name(path)}")
+
+    def value_count(self) -> Column:
+        """The number of non-null scalars, at any depth, in each of :meth:`rows`."""
+        return scalar_count("row", self.schema.struct_type()).alias("value_count")
+
     def quarantine(self) -> DataFrame:
         holding = set(self.table.loads.holding("quarantine"))
-        return self.table.set_aside("quarantine", [load for load in self._live() if load in holding])
-
-    def _live(self) -> list[str]:
-        """The loads that count: the latest rewrite and those that it did not replace."""
-        appended = [load for load in self.loads if not load.startswith(_REWRITE)]
-        if not self.version.rewrite:
-            return appended
-        rewrite = f"{_REWRITE}{self.version.rewrite:08d}"
-        replaced = set(self.table.loads.note(rewrite)["replaces"])
-        return [rewrite, *(load for load in appended if load not in replaced)]
+        return self.table.set_aside("quarantine", [load for load in self.live_loads if load in holding])
 
 
 def folder_name(name: str) -> str:
     """A name as a folder name. One that is unsafe on some file system is replaced by its hash."""
-    is_plain = re.fullmatch(r"[a-z0-9][a-z0-9_.-]{0,127}", name)
-    return name if is_plain else "~" + hashlib.sha256(name.encode()).hexdigest()
+    return name if re.fullmatch(r"[a-z0-9][a-z0-9_.-]{0,127}", name) else f"~{_digest(name)}"
 
 
 def stored_records(records: DataFrame, destination: str) -> DataFrame:
     """Records with a ``reason`` and a ``field_path`` in the form in which they are set aside.
 
-    The record is stored as a map. A VARIANT column would be shredded, which turns the integers of a
-    field into decimals if others have fractions; and ``to_json`` writes ``2.0`` as ``2``.
+    A record is kept as the ``text`` that it came in. One that has no text of its own gets one, and is
+    also kept ``exact``, because ``to_json`` writes the FLOAT ``2.0`` as the INTEGER ``2``.
     """
-    text = "text" if "text" in records.columns else F.to_json("record").alias("text")
-    return records.select(
+    if "text" not in records.columns:
+        records = records.selectExpr("*", "to_json(record) AS text", "record AS exact")
+    return records.selectExpr(
         *_origin(records),
-        F.lit(destination).alias("destination"),
+        f"{sql.string(destination)} AS destination",
         "reason",
         "field_path",
-        text,
-        members("record").alias("record"),
+        "text",
+        "exact" if "exact" in records.columns else f"CAST(NULL AS {RECORD_TYPE}) AS exact",
     )
 
 
 def restored_records(batches: BatchFolder, dataset: str, names: list[str] | None = None) -> DataFrame:
     """Read what :func:`stored_records` prepared."""
-    return batches.read(dataset, _SET_ASIDE, names).withColumn("record", F.to_variant_object("record"))
+    parsed = parse_strictly(batches.read(dataset, _SET_ASIDE, names), "parsed", RECORD_TYPE)
+    return parsed.selectExpr("* EXCEPT (parsed, is_json)", "nvl(exact, parsed) AS record")
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
-def _origin(frame: DataFrame) -> list[Column]:
+def _origin(frame: DataFrame) -> list[str]:
     known = set(frame.columns)
-    return [F.expr(f"CAST({name if name in known else 'NULL'} AS {kind}) AS {name}") for name, kind in ORIGIN.items()]
+    return [f"CAST({name if name in known else 'NULL'} AS {kind}) AS {name}" for name, kind in ORIGIN.items()]
 
 
 def _stored_type(row_type: StructType) -> StructType:
@@ -232,4 +272,4 @@ def _stored_type(row_type: StructType) -> StructType:
 
 def _stored_rows(rows: DataFrame) -> DataFrame:
     names = _stored_type(rows.schema["row"].dataType).names
-    return rows.select("row.*", F.struct(*_origin(rows))).toDF(*names, ORIGIN_COLUMN)
+    return rows.selectExpr("row.*", f"struct({', '.join(_origin(rows))})").toDF(*names, ORIGIN_COLUMN)

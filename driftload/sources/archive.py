@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.files import Location
-from driftload.functions.columns import constant_frame
-from driftload.functions.json_values import string_at
+from driftload.functions.columns import empty_frame
+from driftload.functions.json_values import RECORD_TYPE, string_at
 from driftload.operators.latest import ID_FIELD
 from driftload.operators.payloads import STAMP_FIELD, parse_texts
 from driftload.sinks.archive import archive_root
@@ -18,27 +18,24 @@ RECORD_KEY = ("id", "publish_time")
 UNREADABLE = "unreadable"
 UNIDENTIFIED = "unidentified"
 
+_IS_IDENTIFIED = "id IS NOT NULL AND publish_time IS NOT NULL"
+
 
 def read_archive(spark: SparkSession, output_path: str, folders: Sequence[str] = ("dt", "window")) -> DataFrame:
     """Each line's ``text`` with the values of its folders, on which filters skip whole files."""
-    root, schema = archive_root(output_path), ", ".join(f"`{name}` STRING" for name in ("text", *folders))
+    root, columns = archive_root(output_path), ", ".join(f"`{name}` STRING" for name in ("text", *folders))
     if not Location(spark, root).glob("dt=*"):
-        return constant_frame(spark, [], schema)
-    return spark.read.schema(schema).text(root, lineSep="\n")
+        return empty_frame(spark, columns)
+    return spark.read.schema(columns).text(root, lineSep="\n")
 
 
-def identify_lines(lines: DataFrame) -> DataFrame:
+def identify_lines(lines: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """Add each line's ``record``, ``id`` and ``publish_time``, or the ``reason`` why it is of no use."""
-    identified = parse_texts(lines).withColumns(
-        {"id": string_at("record", ID_FIELD), "publish_time": string_at("record", STAMP_FIELD)}
-    )
-    return identified.withColumn("reason", F.when(F.isnull("record"), UNREADABLE).when(~_is_identified(), UNIDENTIFIED))
+    identified = parse_texts(lines, record_type).select("*", string_at(ID_FIELD), string_at(STAMP_FIELD))
+    reason = f"CASE WHEN record IS NULL THEN '{UNREADABLE}' WHEN NOT ({_IS_IDENTIFIED}) THEN '{UNIDENTIFIED}' END"
+    return identified.withColumn("reason", F.expr(reason))
 
 
-def usable_lines(lines: DataFrame) -> DataFrame:
+def usable_lines(lines: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """The lines that are one JSON object whose id and stamp are strings."""
-    return identify_lines(lines).where(_is_identified()).drop("reason")
-
-
-def _is_identified() -> Column:
-    return F.isnotnull("id") & F.isnotnull("publish_time")
+    return identify_lines(lines, record_type).where(_IS_IDENTIFIED).drop("reason")

@@ -1,18 +1,26 @@
 """A folder of Parquet exports from a customer-service system, the input of the named queries."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.files import Location
+from driftload.functions import sql
 from driftload.schema import TableSchema
-from driftload.sources.messages import Feed, spread_if_small
+from driftload.sources.messages import MESSAGES, spread_if_small
 
 CHATS = "crm.chats"
 CASES = "crm.cases"
 
+COLUMNS = {
+    "change_messages": MESSAGES,
+    "case_messages": MESSAGES,
+    "failed_rows": "message_id BIGINT, destination STRING, proc_time TIMESTAMP, record STRING",
+    "archive_lines": "file_path STRING, line_no BIGINT, line_text STRING",
+    "table_schemas": "table_id STRING, schema_json STRING",
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -22,22 +30,24 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def location(self, table: str) -> Location:
+        return Location(self.spark, self.path(table))
 
-    def for_parsing(self, table: str, keys: Sequence[str] = ("message_id",)) -> DataFrame:
-        return spread_if_small(self.read(table), Location(self.spark, self.path(table)), *keys)
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(COLUMNS[table]).parquet(self.path(table))
 
-    def change_feed(self) -> Feed:
-        return Feed(self.path("change_messages"))
+    def for_parsing(self, table: str, steps: int = 1) -> DataFrame:
+        """A table in enough partitions to keep all cores busy."""
+        keys = ("file_path", "line_no") if table == "archive_lines" else ("message_id",)
+        return spread_if_small(self.read(table), self.location(table), *keys, steps=steps)
 
     def changes(self) -> DataFrame:
         """Messages that each carry a JSON array of chat records."""
-        return self.change_feed().read(self.spark)
+        return self.for_parsing("change_messages")
 
     def cases(self) -> DataFrame:
         """Messages that each carry one support case as a JSON object."""
-        return Feed(self.path("case_messages")).read(self.spark)
+        return self.for_parsing("case_messages")
 
     def deliveries(self) -> DataFrame:
         """The messages of both feeds, for work that does not parse them."""
@@ -50,19 +60,15 @@ class Dataset:
 
     def archive_lines(self) -> DataFrame:
         """An unpacked archive: ``file_path``, ``line_no`` and ``text``."""
-        return self.for_parsing("archive_lines", ("file_path", "line_no")).withColumnRenamed("line_text", "text")
+        return self.for_parsing("archive_lines").withColumnRenamed("line_text", "text")
 
     def loaded_chats(self) -> DataFrame:
         """The typed rows that the chats table holds already."""
-        return self.read("loaded_chats")
-
-    def schemas(self) -> DataFrame:
-        """Each warehouse table's ``table_id`` and ``schema_json``."""
-        return self.spark.read.schema("table_id STRING, schema_json STRING").parquet(self.path("table_schemas"))
+        return self.spark.read.parquet(self.path("loaded_chats"))
 
     def schema(self, table_id: str) -> TableSchema:
-        """One table's schema; empty if the table does not exist."""
-        stored = self.schemas().where(F.col("table_id") == table_id).first()
+        """One table's schema in the warehouse; empty if the table does not exist."""
+        stored = self.read("table_schemas").where(f"table_id = {sql.string(table_id)}").first()
         return TableSchema.from_warehouse_json(stored.schema_json) if stored else TableSchema()
 
 

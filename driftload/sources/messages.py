@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from driftload.files import Location
@@ -20,39 +19,41 @@ MESSAGES = (
 )
 KAFKA = "kafka"
 
-# Below this many bytes per core, Spark's scan of a file leaves cores idle.
-_BYTES_PER_CORE = 16 << 20
+# Spark does not cut files into splits smaller than this.
+_SPLIT_BYTES = 4 << 20
 _OFFSET_BITS = 48
 
 
-def spread_if_small(rows: DataFrame, source: Location, *keys: str) -> DataFrame:
-    """Hand the rows of one small file to all cores, since parsing costs far more than reading."""
+def spread_if_small(rows: DataFrame, source: Location, *keys: str, steps: int = 1) -> DataFrame:
+    """Hand a source that would leave cores idle to all of them, since parsing costs far more than reading.
+
+    ``steps`` is the number of portions in which the source will be processed.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = not source.is_folder() and source.total_bytes() < cores * _BYTES_PER_CORE
+    is_small = source.exists() and source.total_bytes() < cores * steps * _SPLIT_BYTES
     return rows.repartition(cores, *keys) if is_small else rows
 
 
 def stream_files(reader: DataStreamReader, source: Location) -> DataFrame:
     """Stream a file, or a folder with all its subfolders."""
+    if source.is_folder():
+        return reader.load(source.path, recursiveFileLookup=True)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    path = source.path if source.is_folder() else re.sub(r"(.)\Z", r"[\1]", source.path)
-    return spread_if_small(reader.load(path, recursiveFileLookup=True), source, "message_id")
+    pattern = re.sub(r"(.)\Z", r"[\1]", source.path)
+    return spread_if_small(reader.load(pattern), source, "message_id")
 
 
 def kafka_messages(topic: DataFrame) -> DataFrame:
     """Kafka records as messages: the id is partition and offset, and headers become attributes."""
-    headers = F.col("headers")
     # Kafka lets a header repeat; the last one counts.
-    last_headers = F.filter(
-        headers, lambda header, place: place == F.size(headers) - F.array_position(F.reverse(headers["key"]), header["key"])
-    )
-    return topic.select(
-        (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
-        F.col("timestamp").alias("publish_time"),
-        F.current_timestamp().alias("arrival_time"),
-        F.col("key").cast("string").alias("ordering_key"),
-        F.col("value").alias("data"),
-        F.map_from_entries(last_headers).cast("MAP<STRING, STRING>").alias("attributes"),
+    is_last = "place = size(headers) - array_position(reverse(headers.key), header.key)"
+    return topic.selectExpr(
+        f"shiftleft(bigint(partition), {_OFFSET_BITS}) + offset AS message_id",
+        "timestamp AS publish_time",
+        "current_timestamp() AS arrival_time",
+        "string(key) AS ordering_key",
+        "value AS data",
+        f"CAST(map_from_entries(filter(headers, (header, place) -> {is_last})) AS MAP<STRING, STRING>) AS attributes",
     )
 
 

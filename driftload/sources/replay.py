@@ -1,45 +1,54 @@
 """Playing stored rows back as a stream, step by step."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftload.files import Location
+from driftload.functions import sql
 from driftload.functions.times import DAY
+from driftload.sources.messages import stream_files
 
 
 def daily_steps(time: str) -> Column:
     """One step per UTC day."""
-    return F.floor(F.unix_seconds(time) / DAY)
+    return F.expr(f"floor(unix_seconds({time}) / {DAY})")
 
 
-def even_steps(rows: DataFrame, time: str, steps: int) -> Column:
-    """Steps of about equal size in time order. Rows with equal times share a step."""
-    instant = F.unix_micros(time)
-    bounds = rows.agg(F.percentile_approx(instant, [step / steps for step in range(1, steps)])).first()[0]
-    return sum(((instant > bound).cast("long") for bound in bounds or []), F.lit(0))
+def steps_at(rows: DataFrame, time: str, shares: Sequence[float]) -> Column:
+    """Steps in time order, cut after about these shares of the rows. Rows with equal times share a step."""
+    instant = f"unix_micros({time})"
+    cuts = rows.agg(F.percentile_approx(F.expr(instant), list(shares))).first()[0] or []
+    return F.expr(f"size(filter({sql.constant(cuts, 'ARRAY<BIGINT>')}, cut -> {instant} > cut))")
 
 
+@dataclass(frozen=True)
 class Replay:
-    """Lays rows out by ``step`` and moves one step at a time into the folder that a stream watches.
+    """The ``source`` that a stream watches, and the folders that are still to be moved into it."""
 
-    A step is a folder of any number of files, so it is written and read in parallel.
-    """
+    source: Location
+    columns: StructType | str
+    waiting: Sequence[Location] = ()
 
-    def __init__(self, rows: DataFrame, step: Column, folder: str):
-        root = Location(rows.sparkSession, folder)
-        self._schema = rows.schema
-        self._waiting, self.inbox = root / "waiting", root / "inbox"
-        self.inbox.make_folder()
-        rows.withColumn("step", step).write.partitionBy("step").parquet(self._waiting.path)
+    @classmethod
+    def in_steps(cls, rows: DataFrame, step: Column, folder: Location) -> "Replay":
+        """Lay rows out by ``step`` in a new folder. A step has many files, so it is written and read in parallel."""
+        laid_out, inbox = folder / "waiting", folder / "inbox"
+        inbox.make_folder()
+        rows.withColumn("step", step).write.partitionBy("step").parquet(laid_out.path)
+        names = sorted(laid_out.glob("step=*"), key=lambda name: int(name.removeprefix("step=")))
+        return cls(inbox, rows.schema, [laid_out / name for name in names])
 
     def stream(self) -> DataFrame:
-        return self.inbox.spark.readStream.schema(self._schema).parquet(self.inbox.path, recursiveFileLookup=True)
+        return stream_files(self.source.spark.readStream.format("parquet").schema(self.columns), self.source)
 
     def steps(self) -> Iterator[bool]:
-        """Release the steps in order, and after each yield whether it was the last."""
-        folders = sorted(self._waiting.glob("step=*"), key=lambda name: int(name.removeprefix("step=")))
-        for folder in folders:
-            (self._waiting / folder).move_to(self.inbox / folder)
-            yield folder == folders[-1]
+        """Release the steps in order, and after each yield whether it was the last. There is at least one."""
+        for number, step in enumerate(self.waiting, 1):
+            step.move_to(self.source / f"step-{number}")
+            if number < len(self.waiting):
+                yield False
+        yield True

@@ -3,6 +3,8 @@
 import json
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftload.files import Draft, Location
+from driftload.session import SHUFFLE_PARTITIONS, default_settings, is_local
 from driftload.sinks.batches import BatchFolder
 from driftload.sources.replay import Replay
 
@@ -19,17 +22,33 @@ logger = logging.getLogger(__name__)
 END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
 TRIGGER_INTERVAL = "1 second"
 
+_REPORT_SECONDS = 10
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# Open windows may outgrow an executor's heap.
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A local disk renames atomically and has checksums of its own. The defaults start a dozen processes per file.
+_ON_A_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 class StreamControl:
     """What a streaming job keeps across restarts: Spark's checkpoint, an identity and a clock.
 
     Time in a stream moves only with its rows, so the last window of a feed that has gone quiet stays
-    open. :meth:`catch_up` can close it through a side stream of ticks, which carry only a time.
+    open. It can be closed through a side stream of ticks, which carry only a time.
     """
 
     def __init__(self, root: Location):
         self._root = root
         self._ticks = root / "ticks"
+        self._reported_batch = -1
+        # Spark counts late rows after aggregating them, so this is a number of groups.
+        self.dropped_as_late = 0
 
     @cached_property
     def job_id(self) -> str:
@@ -40,43 +59,73 @@ class StreamControl:
         """``rows`` and the ticks, which are null in all columns but ``time``."""
         self._ticks.make_folder()
         ticks = rows.sparkSession.readStream.schema("epoch BIGINT").json(self._ticks.path, recursiveFileLookup=True)
-        return rows.unionByName(ticks.select(F.timestamp_seconds("epoch").alias(time)), allowMissingColumns=True)
+        return rows.unionByName(ticks.selectExpr(f"timestamp_seconds(epoch) AS {time}"), allowMissingColumns=True)
+
+    def tick(self, until: datetime) -> None:
+        """Let the next micro-batch close the windows that end by ``until``; :data:`END_OF_TIME` ends the job."""
+        epoch, draft = int(until.timestamp()), Draft(self._ticks)
+        (draft / "tick.json").write_text(json.dumps({"epoch": epoch}))
+        draft.publish(f"until-{epoch}")
+
+    @contextmanager
+    def running(self, writer: DataStreamWriter, **trigger) -> Iterator[StreamingQuery]:
+        """Run the job from its checkpoint until the block ends. The session's own settings go before the job's."""
+        with default_settings(self._root.spark, self._settings()):
+            query = writer.option("checkpointLocation", (self._root / "checkpoint").path).trigger(**trigger).start()
+        try:
+            yield query
+        finally:
+            query.stop()
+            self._report(query)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def run(self, writer: DataStreamWriter) -> None:
         """Run until stopped."""
-        return self._checkpointed(writer).trigger(processingTime=TRIGGER_INTERVAL).start()
+        self._wait_for(writer, processingTime=TRIGGER_INTERVAL)
 
-    def catch_up(self, writer: DataStreamWriter, close_until: datetime | None = None) -> int:
+    def catch_up(self, writer: DataStreamWriter, close_until: datetime | None = None) -> None:
         """Process what has arrived, close the windows that end by ``close_until``, and stop.
 
         The windows close with the first new micro-batch, so a source that limits the size of its
-        micro-batches must be caught up beforehand. Closing until :data:`END_OF_TIME` ends the job for
-        good. Gives the number of rows dropped as late, which Spark counts after aggregating them.
+        micro-batches must be caught up beforehand.
         """
         if close_until is not None:
-            self._tick(int(close_until.timestamp()))
-        query = self._checkpointed(writer).trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        dropped = sum(state.numRowsDroppedByWatermark for state in states)
-        if dropped:
-            logger.warning("dropped %d groups of rows that came after their window had closed", dropped)
-        return dropped
+            self.tick(close_until)
+        self._wait_for(writer, availableNow=True)
 
-    def play(self, writer: DataStreamWriter, replay: Replay, drain: bool = False) -> int:
+    def play(self, writer: DataStreamWriter, replay: Replay, drain: bool = False) -> None:
         """Catch up after each step of a replay, each time as a new run that resumes from the checkpoint."""
-        return sum(self.catch_up(writer, END_OF_TIME if drain and is_last else None) for is_last in replay.steps())
-
-    def _tick(self, epoch: int) -> None:
-        draft = Draft(self._ticks)
-        (draft / "tick.json").write_text(json.dumps({"epoch": epoch}))
-        draft.publish(f"until-{epoch}")
-
-    def _checkpointed(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.option("checkpointLocation", (self._root / "checkpoint").path)
+        for is_last in replay.steps():
+            self.catch_up(writer, END_OF_TIME if drain and is_last else None)
+
+    def play_in_one_run(self, writer: DataStreamWriter, replay: Replay, drain: bool = False) -> None:
+        """Like :meth:`play`, but the job keeps running between the steps."""
+        with self.running(writer, processingTime="0 seconds") as query:
+            for _ in replay.steps():
+                query.processAllAvailable()
+                self._report(query)
+            if drain:
+                self.tick(END_OF_TIME)
+                query.processAllAvailable()
+
+    def _wait_for(self, writer: DataStreamWriter, **trigger) -> None:
+        with self.running(writer, **trigger) as query:
+            while not query.awaitTermination(_REPORT_SECONDS):
+                self._report(query)
+
+    def _report(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > self._reported_batch:
+                logger.warning("batch %d dropped %d groups of rows that came too late", progress.batchId, dropped)
+                self._reported_batch = progress.batchId
+                self.dropped_as_late += dropped
+
+    def _settings(self) -> dict[str, str]:
+        spark = self._root.spark
+        if not is_local(spark):
+            return _ON_A_CLUSTER
+        one_per_core = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+        return one_per_core | (_ON_A_LOCAL_DISK if self._root.is_local() else {})
 
 
 def with_wall_clock(rows: DataFrame, time: str) -> DataFrame:

@@ -9,41 +9,28 @@ from driftload.sinks.batches import BatchFolder
 from driftload.streaming.control import StreamControl, with_wall_clock
 from driftload.streaming.waiting import CLOCK, WaitingRoom
 
-FAILED_ROWS = "message_id BIGINT, destination STRING, record STRING"
-
 _BATCH = ["destination", "window_start"]
-_STAMPED = f"{FAILED_ROWS}, window_start TIMESTAMP"
+_STAMPED = "message_id BIGINT, destination STRING, record STRING, window_start TIMESTAMP"
 _SIZES = "destination STRING, window_start TIMESTAMP, batch_size BIGINT"
-_POLL_SECONDS = 0.1
 
 
 class FailedRowBatcher:
     """Emits each batch once, after its window has ended, even if no further row arrives."""
 
-    def __init__(self, root: Location, seconds: int):
-        self.control = StreamControl(root / "job")
-        self._batches = BatchFolder(root / "batches")
-        self._room = WaitingRoom(self._batches, self.control.job_id, seconds)
+    def __init__(self, root: Location, control: StreamControl, seconds: int):
+        self._batches = BatchFolder(root)
+        self.room = WaitingRoom(self._batches, control, seconds)
 
     def writer(self, failed: DataFrame) -> DataStreamWriter:
-        return with_wall_clock(failed, CLOCK).writeStream.foreachBatch(self._process)
-
-    def run_until_empty(self, failed: DataFrame) -> None:
-        """Run live, and stop when no row waits any more."""
-        query = self.control.start(self.writer(failed))
-        try:
-            while not query.awaitTermination(_POLL_SECONDS):
-                if self._room.is_empty() and not query.status["isTriggerActive"]:
-                    break
-        finally:
-            query.stop()
+        rows = failed.select("message_id", "destination", "record")
+        return with_wall_clock(rows, CLOCK).writeStream.foreachBatch(self._process)
 
     def emitted(self) -> DataFrame:
         """The rows of all emitted batches, with ``window_start`` and ``batch_size``."""
         return self._batches.read("rows", _STAMPED).join(self._batches.read("sizes", _SIZES), _BATCH)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._room.turn(batch, batch_id) as turn:
+        with self.room.turn(batch, batch_id) as turn:
             if turn.arrival:
                 self._batches.write(turn.arrival, {"waiting": turn.rows})
             if turn.release:

@@ -1,29 +1,26 @@
 """Tables that a stream keeps up to date, whatever the order and repeats of its messages.
 
-Each has a ``process`` method for ``foreachBatch`` and gives its contents through ``rows``.
+Each makes a ``writer`` for a stream of messages and gives its contents through ``rows``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from driftload.files import Location
-from driftload.functions.json_values import members, string_at
+from driftload.functions import sql
+from driftload.functions.json_values import string_at
 from driftload.functions.times import DAY, HOUR
-from driftload.jobs.loading import fitting
-from driftload.operators.fit import UNKNOWN_FIELD, faults, inspect
-from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, keep_last, with_window_group
-from driftload.operators.payloads import DEAD_LETTERS, array_records, dead_letters, object_records, parse_objects, stamp
+from driftload.operators.fit import UNKNOWN_FIELD, faults, fitting, inspect
+from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, window_winners
+from driftload.operators.payloads import DEAD_LETTERS, dead_letters, object_records, only, parse_objects, parse_texts
 from driftload.schema import SCALARS, Growth, TableSchema
 from driftload.session import cached
-from driftload.sinks.batches import BatchFolder
-from driftload.sinks.keyed import InsertOnlyTable, UpsertTable, hash_buckets, newer
+from driftload.sinks.keyed import InsertOnlyTable, UpsertTable
 from driftload.sources.messages import MESSAGES
 
 NO_STRING_ID = "no_string_id"
 
-# Records are stored as maps; see ``driftload.sinks.table.stored_records``.
-_RECORD = "record MAP<STRING, VARIANT>"
-
 
 class LandingTable:
     """Each message exactly once, however far apart its deliveries come.
@@ -33,10 +30,11 @@ class LandingTable:
     """
 
     def __init__(self, root: Location, period_seconds: int = DAY):
-        self._table = InsertOnlyTable(root, MESSAGES, ["message_id"], f"unix_seconds(publish_time) DIV {period_seconds}")
+        period = f"unix_seconds(publish_time) DIV {period_seconds}"
+        self._table = InsertOnlyTable(root, MESSAGES, ["message_id"], period)
 
-    def process(self, messages: DataFrame, _batch_id: int) -> None:
-        self._table.insert(messages)
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return messages.writeStream.foreachBatch(lambda batch, _: self._table.insert(batch))
 
     def rows(self) -> DataFrame:
         return self._table.rows()
@@ -52,54 +50,59 @@ class NewFieldAlerts:
         self._table = InsertOnlyTable(root, self._COLUMNS, self._KEYS)
         self._schema = schema
 
-    def process(self, messages: DataFrame, _batch_id: int) -> None:
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         news = (
             inspect(object_records(messages), self._schema)
-            .select("message_id", "arrival_time", F.inline(faults(Growth(self._schema))))
-            .where(F.col("type").isin(*SCALARS))
-            .select(
-                F.col("path").alias("field_path"),
-                F.col("type").alias("value_type"),
-                F.when(F.col("reason") == UNKNOWN_FIELD, "new_field").otherwise("new_type").alias("alert_kind"),
-                "message_id",
-                "arrival_time",
+            .selectExpr("struct(arrival_time, message_id) AS sighting", f"inline({faults(Growth(self._schema))})")
+            .where(sql.is_one_of("type", SCALARS))
+            .selectExpr(
+                "path AS field_path",
+                "type AS value_type",
+                f"IF(reason = '{UNKNOWN_FIELD}', 'new_field', 'new_type') AS alert_kind",
+                "sighting",
             )
         )
-        first = F.min(F.struct("arrival_time", "message_id")).alias("first")
-        self._table.insert(news.groupBy(*self._KEYS, "alert_kind").agg(first).select("*", "first.*").drop("first"))
+        return news.writeStream.foreachBatch(self._raise_alerts)
 
     def rows(self) -> DataFrame:
         return self._table.rows()
 
+    def _raise_alerts(self, news: DataFrame, _batch_id: int) -> None:
+        first = news.groupBy(*self._KEYS, "alert_kind").agg(F.expr("min(sighting) AS first"))
+        self._table.insert(first.selectExpr(*self._KEYS, "alert_kind", "first.*"))
+
 
 class LatestObjects:
     """The latest record of each id among object messages. A late or repeated one undoes nothing."""
 
-    _ORDER = ("publish_time", "message_id")
-    _COLUMNS = f"id STRING, message_id BIGINT, publish_time TIMESTAMP, {_RECORD}"
+    _COLUMNS = "id STRING, message_id BIGINT, publish_time TIMESTAMP, text STRING"
 
     def __init__(self, root: Location):
-        self._table = UpsertTable(root / "state", self._COLUMNS, ["id"], hash_buckets(root.spark, "id"))
-        self._set_aside = BatchFolder(root / "set_aside")
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        parsed = parse_objects(messages).withColumn("id", string_at("record", ID_FIELD))
-        reason = F.coalesce("reason", F.when(F.isnull("id"), NO_STRING_ID))
-        rejected_data = F.when(F.isnull("id"), F.col("data"))
-        with cached(parsed.select("id", *self._ORDER, "record", reason.alias("reason"), rejected_data.alias("data"))) as rows:
-            self._set_aside.write(f"{batch_id:012d}", {"messages": dead_letters(rows)})
-            latest = keep_last(fitting(rows).drop("reason", "data"), ["id"], self._ORDER)
-            self._table.merge(batch_id, latest.withColumn("record", members("record")), self._resolve)
+        self._table = UpsertTable(root, self._COLUMNS, ["id"], ["publish_time", "message_id"])
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        parsed = parse_objects(messages, only(ID_FIELD)).select("*", string_at(ID_FIELD))
+        rows = parsed.selectExpr(
+            "id",
+            "message_id",
+            "publish_time",
+            "text",
+            f"IF(id IS NULL, nvl(reason, '{NO_STRING_ID}'), NULL) AS reason",
+            "IF(id IS NULL, nvl(data, binary(text)), NULL) AS data",
+        )
+        return rows.writeStream.foreachBatch(self._upsert)
 
     def rows(self) -> DataFrame:
-        return self._table.rows().withColumn("record", F.to_variant_object("record"))
+        """Each id's ``record``, with the ``text`` that it came in."""
+        return parse_texts(self._table.rows())
 
     def set_aside(self) -> DataFrame:
         """Invalid payloads and records without a string id."""
-        return self._set_aside.read("messages", DEAD_LETTERS)
+        return self._table.upserts.read("set_aside", DEAD_LETTERS)
 
-    def _resolve(self, stored: Column, update: Column) -> Column:
-        return F.when(newer(stored, update, self._ORDER), update).otherwise(stored)
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self._table.upsert(batch_id, fitting(batch), {"set_aside": dead_letters(batch)})
 
 
 class CorrectedWinners:
@@ -110,29 +113,31 @@ class CorrectedWinners:
     """
 
     _COLUMNS = (
-        f"window_start TIMESTAMP, id_key STRING, publish_time TIMESTAMP, message_id BIGINT, pos INT, {_RECORD}, "
-        "corrections BIGINT"
+        "window_start TIMESTAMP, id_key STRING, publish_time TIMESTAMP, message_id BIGINT, pos INT, id STRING, "
+        "text STRING, corrections BIGINT"
     )
 
-    def __init__(self, root: Location, seconds: int = HOUR, period_seconds: int = DAY):
-        self._table = UpsertTable(root, self._COLUMNS, WINDOW_GROUP, f"unix_seconds(window_start) DIV {period_seconds}")
+    def __init__(self, root: Location, seconds: int = HOUR):
+        self._table = UpsertTable(root, self._COLUMNS, WINDOW_GROUP, PUBLISH_ORDER)
         self._seconds = seconds
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        seen_until = F.lit(self._table.state().get("seen_until")).cast("long")
-        is_closed = F.unix_seconds("window_start") + self._seconds <= seen_until
-        with cached(messages.select("message_id", "publish_time", "data")) as batch:
-            state = batch.agg(F.greatest(F.max(F.unix_seconds("publish_time")), seen_until).alias("seen_until")).first()
-            winners = keep_last(with_window_group(array_records(batch), self._seconds), WINDOW_GROUP, PUBLISH_ORDER)
-            updates = stamp(winners).withColumns(
-                {"record": members("record"), "corrections": F.when(is_closed, 1).otherwise(0).cast("long")}
-            )
-            self._table.merge(batch_id, updates, self._resolve, state.asDict())
-
-    def rows(self) -> DataFrame:
-        return self._table.rows().withColumn("record", F.to_variant_object("record"))
-
-    @staticmethod
-    def _resolve(stored: Column, update: Column) -> Column:
-        corrected = update.withField("corrections", F.zeroifnull(stored["corrections"]) + update["corrections"])
-        return F.when(newer(stored, update, PUBLISH_ORDER), corrected).otherwise(stored)
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return messages.select("message_id", "publish_time", "data").writeStream.foreachBatch(self._upsert)
+
+    def rows(self, *columns: str) -> DataFrame:
+        """The stamped winners as JSON ``text``; see :meth:`driftload.sinks.keyed.UpsertTable.rows`."""
+        return self._table.rows(*columns)
+
+    def _upsert(self, messages: DataFrame, batch_id: int) -> None:
+        first, last = messages.selectExpr("min(unix_seconds(publish_time))", "max(unix_seconds(publish_time))").first()
+        if first is None:
+            return
+        seen_until = self._table.state().get("seen_until", first)
+        is_closed = f"unix_seconds(window_start) + {self._seconds} <= {seen_until}"
+        # Stored rows lie in window order, so this filter skips the files of older windows.
+        stored = self._table.rows("corrections").where(f"window_start > timestamp_seconds({first - self._seconds})")
+        winners = window_winners(messages, self._seconds).select("*", id_key(), string_at(ID_FIELD))
+        changes = self._table.changes(winners, stored).selectExpr(
+            "*", "to_json(record) AS text", f"nvl(stored.corrections, 0) + int({is_closed}) AS corrections"
+        )
+        self._table.upsert(batch_id, changes, state={"seen_until": max(seen_until, last)})
