@@ -32,19 +32,18 @@ def path_slot(path: str) -> str:
     return f"IF(endswith({path}, '{ELEMENTS}'), {path}, {prefix} || lower(substr({path}, length({prefix}) + 1)))"
 
 
-def nodes(*types: str) -> str:
-    """SQL for the record's nodes at any depth: all of them, or those of the given types."""
-    element_path = f"parent.path || '{ELEMENTS}'"
-    below_parent = f"""
+def nodes(*types: str, of: str = "record") -> str:
+    """SQL for a record's nodes at any depth: all of them, or those of the given types."""
+    element_path = f"node.path || '{ELEMENTS}'"
+    children = f"""
         CASE
-            WHEN parent.type = '{RECORD}' THEN {_member_nodes(members("parent.value"), "parent.path || '.' || ")}
-            WHEN try_variant_get(parent.value, '$[0]') IS NULL
+            WHEN node.type = '{RECORD}' THEN {_member_nodes(members("node.value"), "node.path || '.' || ")}
+            WHEN try_variant_get(node.value, '$[0]') IS NULL
                 THEN array(named_struct('path', {element_path}, 'type', '{ABSENT}', 'value', CAST(NULL AS VARIANT)))
-            ELSE transform({elements("parent.value")}, element -> {_node(element_path, "element")})
+            ELSE transform({elements("node.value")}, element -> {_node(element_path, "element")})
         END
     """
-    children = f"flatten(transform({of_types('walk.level', *CONTAINERS)}, parent -> {below_parent}))"
-    found = sql.breadth_first(_member_nodes("record", ""), children, _NODES)
+    found = sql.breadth_first(_member_nodes(of, ""), sql.is_one_of("node.type", CONTAINERS), children, _NODES)
     return of_types(found, *types) if types else found
 
 

@@ -28,7 +28,7 @@ _TYPES = {
 # In text written by ``to_json``: a string, a number or a run of anything else; and a double.
 _TOKEN = sql.string(r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++')
 _DOUBLE = sql.string(r"^-?\d+\.(0$|\d+E)")
-_MAY_HOLD_DOUBLE = sql.string(r"\d(E|\.0\b)")
+_END_OF_DOUBLE = sql.string(r"\.(?:0\b|\d++E)")
 _TRAILING_ZEROS = sql.string(r"\.?0++$")
 
 
@@ -64,8 +64,9 @@ def comparison_key(value: str) -> str:
     # 340 places hold the smallest double, and adding zero takes the sign off -0.0.
     digits = f"regexp_replace(format_string('%.340f', double(token) + 0), {_TRAILING_ZEROS}, '')"
     tokens = f"transform(regexp_extract_all(json, {_TOKEN}, 0), token -> IF(token RLIKE {_DOUBLE}, {digits}, token))"
-    plain = sql.let("json", f"to_json({value})", f"IF(json RLIKE {_MAY_HOLD_DOUBLE}, array_join({tokens}, ''), json)")
-    return f"""nvl(IF(schema_of_variant({value}) = 'STRING', '"' || string({value}), {plain}), 'null')"""
+    may_hold_double = f"contains(json, '.') AND json RLIKE {_END_OF_DOUBLE}"
+    plain = sql.let("json", f"to_json({value})", f"IF({may_hold_double}, array_join({tokens}, ''), json)")
+    return f"""coalesce(IF(schema_of_variant({value}) = 'STRING', '"' || string({value}), {plain}), 'null')"""
 
 
 def with_fields(fields: Mapping[str, str]) -> Column:

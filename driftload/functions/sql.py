@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 # Three nested folds of ten passes reach the 1000 levels that Spark's JSON parser accepts.
 _FOLDS, _PASSES = 3, 10
+_UNROLLED_LEVELS = 3
 
 
 def string(text: str) -> str:
@@ -36,15 +37,25 @@ def let(name: str, value: str, body: str) -> str:
     return f"aggregate(array(), {value}, ({name}, _) -> {name}, {name} -> {body})"
 
 
-def breadth_first(top: str, children: str, level_type: str) -> str:
+def breadth_first(top: str, has_children: str, children: str, level_type: str) -> str:
     """All nodes of a tree of any depth, level by level.
 
-    ``top`` is the array of its highest nodes, and ``children`` gives the array of the nodes directly
-    below those in ``walk.level``. SQL has no loop that can stop early. Nested folds come close: once
-    a level is empty, whole inner folds are skipped.
+    ``top`` is the array of its highest nodes. ``has_children`` tests a ``node``, and ``children`` gives
+    the array of the nodes directly below it.
+
+    SQL has no loop that can stop early, and a fold copies its state in every pass. The first levels,
+    where most trees end, are therefore written out. Below them come nested folds, which skip whole
+    inner folds once a level is empty.
     """
-    start = f"named_struct('above', CAST(array() AS {level_type}), 'level', {top})"
-    step = f"named_struct('above', concat(walk.above, walk.level), 'level', {children})"
+
+    def below(level: str) -> str:
+        return f"flatten(transform(filter({level}, node -> {has_children}), node -> {children}))"
+
+    start = f"named_struct('above', CAST(array() AS {level_type}), 'level', level)"
+    step = f"named_struct('above', concat(walk.above, walk.level), 'level', {below('walk.level')})"
     for state in ["walk"] * (_FOLDS - 1) + [start]:
         step = f"aggregate(sequence(1, {_PASSES}), {state}, (walk, _) -> IF(size(walk.level) > 0, {step}, walk))"
-    return f"{step}.above"
+    from_level_down = f"IF(exists(level, node -> {has_children}), {step}.above, level)"
+    for _ in range(_UNROLLED_LEVELS - 1):
+        from_level_down = f"concat(level, {let('level', below('level'), from_level_down)})"
+    return let("level", top, from_level_down)

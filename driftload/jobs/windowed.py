@@ -36,11 +36,11 @@ class WindowedLoad:
         starts again from the log.
         """
         series = f"{folder_name(self.prefix)}-submission-"
+        windowed = messages.select("*", window_start("publish_time", self.seconds))
         while True:
             name = f"{series}{len(self.table.loads.names(series)):08d}"
             logged = self.table.log().where(F.col("source") == self.prefix)
-            pending = messages.select("*", window_start("publish_time", self.seconds)).join(logged, "window_start", "anti")
-            if self.deliver(name, self.outcomes(pending)):
+            if self.deliver(name, self.outcomes(windowed.join(logged, "window_start", "left_anti"))):
                 return
 
     def deliver(self, name: str, outcomes: DataFrame) -> bool:

@@ -48,7 +48,7 @@ def _coerced_members(fields: str, schema: TableSchema, parent: str | None) -> st
     keys_by_conversion: dict[str, list[str]] = {}
     for field in schema.children(parent):
         keys_by_conversion.setdefault(_conversion(schema, field), []).append(field.key)
-    branches = [f"IF({sql.is_one_of('key', keys)}, {converted}, NULL)" for converted, keys in keys_by_conversion.items()]
+    branches = [f"IF({sql.is_one_of('key', keys)}, {value}, NULL)" for value, keys in keys_by_conversion.items()]
     return f"transform_values({fields}, (key, value) -> {_or_unchanged(branches)})"
 
 

@@ -10,6 +10,7 @@ Types never change. Spark finds each path's first such window, so what is collec
 proposed column, whatever the number of records and windows.
 """
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -127,9 +128,14 @@ def _accept(proposals: list[Row], base: TableSchema) -> tuple[list[Change], dict
     return changes, too_early
 
 
-def changes_frame(spark: SparkSession, growth: Growth) -> DataFrame:
-    """One row per change: ``field_path``, ``change_kind``, ``field_type`` and ``window_start``."""
-    changes = constant_frame(spark, map(asdict, growth.changes), "path STRING, kind STRING, type STRING, window BIGINT")
+def changes_frame(spark: SparkSession, growths: Mapping[str, Growth]) -> DataFrame:
+    """One row per change to the schema of each ``destination``."""
+    rows = ({"destination": name, **asdict(change)} for name, growth in growths.items() for change in growth.changes)
+    changes = constant_frame(spark, rows, "destination STRING, path STRING, kind STRING, type STRING, window BIGINT")
     return changes.selectExpr(
-        "path AS field_path", "kind AS change_kind", "type AS field_type", "timestamp_seconds(window) AS window_start"
+        "destination",
+        "path AS field_path",
+        "kind AS change_kind",
+        "type AS field_type",
+        "timestamp_seconds(window) AS window_start",
     )

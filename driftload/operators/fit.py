@@ -6,6 +6,8 @@ the schema and the verdict on each record are derived from the findings, so neit
 again and neither moves it.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,23 @@ from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
 from driftload.functions.json_paths import ABSENT, nodes, of_types, path_slot, terms
 from driftload.functions.json_values import members
-from driftload.schema import ADDED, FLOAT, INTEGER, NULL, RECORD, RELAXED, SCALARS, VALUE_TYPES, Growth, TableSchema
+from driftload.schema import (
+    ADDED,
+    ARRAY,
+    BOOLEAN,
+    ELEMENTS,
+    FLOAT,
+    INTEGER,
+    NULL,
+    RECORD,
+    RELAXED,
+    SCALARS,
+    STRING,
+    VALUE_TYPES,
+    Field,
+    Growth,
+    TableSchema,
+)
 
 TYPE_MISMATCH = "type_mismatch"
 MISSING_REQUIRED = "missing_required"
@@ -29,6 +47,15 @@ BEFORE_OWN_WINDOW = "unix_seconds(window_start) - 1"
 AFTER_OWN_WINDOW = "unix_seconds(window_start)"
 AFTER_ALL_WINDOWS = str(2**63 - 1)
 
+_SCALAR_DESCRIPTIONS = {
+    STRING: "STRING",
+    BOOLEAN: "BOOLEAN",
+    INTEGER: "BIGINT",
+    FLOAT: r"DECIMAL\(\d+,\d+\)|BIGINT|DOUBLE",
+}
+# An object with more fields than this is quicker to walk than to match.
+_MAX_DESCRIBED_FIELDS = 200
+
 
 def inspect(records: DataFrame, schema: TableSchema) -> DataFrame:
     """Add ``findings``, an array of ``(path, type)``.
@@ -36,10 +63,49 @@ def inspect(records: DataFrame, schema: TableSchema) -> DataFrame:
     There is one for each value at an unknown path, each value of the wrong type and each required
     field that lacks a value. A row without a record has none.
     """
-    findings = sql.let("found", nodes(), f"concat({terms(_uncovered(schema))}, {_unmet(schema)})")
+    findings = sql.let("found", nodes(of=_suspects(schema)), f"concat({terms(_uncovered(schema))}, {_unmet(schema)})")
     return with_costly_column(records, "findings", f"IF(record IS NULL, array(), {findings})")
 
 
+def _suspects(schema: TableSchema) -> str:
+    """The record without the top-level values that are certain to fit, since walking is the costly part.
+
+    One call to ``schema_of_variant`` describes a whole value, like ``OBJECT<lat: DOUBLE, tags: ARRAY<STRING>>``.
+    """
+    keys_by_pattern: dict[str, list[str]] = {}
+    for field in schema.children():
+        keys_by_pattern.setdefault(_fitting_description(schema, field), []).append(field.key)
+    branches = " ".join(
+        f"WHEN {sql.is_one_of('key', keys)} THEN schema_of_variant(value) NOT RLIKE {sql.string(f'^{pattern}$')}"
+        for pattern, keys in keys_by_pattern.items()
+    )
+    return f"map_filter(record, (key, value) -> CASE {branches} ELSE true END)" if branches else "record"
+
+
+def _fitting_description(schema: TableSchema, field: Field) -> str:
+    """A pattern for descriptions that only values without findings have. It need not match all of those."""
+    below = schema.children(field.path)
+    if field.type == ARRAY:
+        options = [f"ARRAY<{_fitting_description(schema, element)}>" for element in below]
+    elif field.type != RECORD:
+        options = [_SCALAR_DESCRIPTIONS[field.type]]
+    elif _is_described_exactly(field, below):
+        listed = (
+            f"(?:{member.key}: {_fitting_description(schema, member)}(?:, )?+){'' if member.required else '?+'}"
+            for member in sorted(below, key=lambda member: member.key)
+        )
+        options = [f"OBJECT<{''.join(listed)}>"]
+    else:
+        options = ["(?!)"]
+    return f"(?:{'|'.join(options if field.required else [*options, 'VOID'])})"
+
+
+def _is_described_exactly(field: Field, below: list[Field]) -> bool:
+    """The objects of an array share one description, which hides their differences, and unusual keys get quoted."""
+    has_plain_keys = all(re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", member.key) for member in below)
+    return ELEMENTS not in field.path and has_plain_keys and len(below) <= _MAX_DESCRIBED_FIELDS
+
+
 def _uncovered(schema: TableSchema) -> str:
     """The nodes ``found`` that no field takes: one set lookup each, however wide the table."""
     takers = {kind: [field.path for field in schema.fields if field.takes(kind)] for kind in VALUE_TYPES}
@@ -59,7 +125,8 @@ def _unmet(schema: TableSchema) -> str:
         "ARRAY<STRUCT<path: STRING, parent: STRING, key: STRING>>",
     )
     holder_lacks = f"node.path = need.parent AND node.type = '{RECORD}' AND {lacks(members('node.value'))}"
-    unmet = f"filter({required}, need -> IF(need.parent IS NULL, {lacks('record')}, exists(found, node -> {holder_lacks})))"
+    is_unmet = f"IF(need.parent IS NULL, {lacks('record')}, exists(found, node -> {holder_lacks}))"
+    unmet = f"filter({required}, need -> {is_unmet})"
     return f"transform({unmet}, need -> named_struct('path', need.path, 'type', '{MISSING}'))"
 
 
@@ -128,8 +195,9 @@ def clashes(inspected: DataFrame, schema: TableSchema) -> DataFrame:
     slots = sql.constant(stored, "MAP<STRING, STRUCT<path: STRING, type: STRING>>")
     # Most findings are simply new fields, which this cheaper test rules out.
     may_clash = sql.is_one_of("lower(field_path)", {slot.lower() for slot in stored})
+    values = of_types("findings", *VALUE_TYPES)
     return (
-        inspected.selectExpr("*", f"inline(array_distinct({of_types('findings', *VALUE_TYPES)})) AS (field_path, found_type)")
+        inspected.selectExpr("*", f"inline(array_distinct({values})) AS (field_path, found_type)")
         .where(may_clash)
         .transform(with_costly_column, "stored", f"{slots}[{path_slot('field_path')}]")
         .where("stored IS NOT NULL")

@@ -68,31 +68,33 @@ def window_winners(messages: DataFrame, seconds: int, id_field: str = ID_FIELD)
     return window_outcomes(messages, seconds, id_field).where("reason IS NULL").drop("reason", "data")
 
 
-def last_values(grouped: DataFrame) -> DataFrame:
-    """The last non-null ``value`` of each top-level ``key`` in each window group.
+def last_values(grouped: DataFrame, with_values: bool = True) -> DataFrame:
+    """One row per window group, whose ``fields`` hold the last non-null ``value`` of each top-level ``key``.
 
-    ``inherited`` marks the values that the group's last record lacks. The stamp, which every
-    record has, shows which one is the last; it is left out of the result.
+    ``inherited`` marks the fields that the group's last record lacks. The stamp, which every record is
+    given here, shows which one is the last; it is left out of the result.
     """
-    values = stamp(grouped).select(*WINDOW_GROUP, F.struct(*PUBLISH_ORDER).alias("sent"), F.explode("record"))
+    others = f"filter(map_entries(record), field -> field.key != '{STAMP_FIELD}' AND NOT is_variant_null(field.value))"
+    entries = f"array_append({others}, named_struct('key', '{STAMP_FIELD}', 'value', CAST(NULL AS VARIANT)))"
+    values = grouped.selectExpr(*WINDOW_GROUP, f"struct({', '.join(PUBLISH_ORDER)}) AS sent", f"inline({entries})")
+    # Spark keeps one row per key in each task before it shuffles. The hash in front makes its sort cheap.
+    newest_first = Window.partitionBy(F.xxhash64(*WINDOW_GROUP, "key"), *WINDOW_GROUP, "key").orderBy(F.desc("sent"))
+    marked = "named_struct('key', field.key, 'value', field.value, 'inherited', field.sent < last_sent)"
+    fields = f"transform(filter(found, field -> field.key != '{STAMP_FIELD}'), field -> {marked})"
     return (
-        values.where(~F.is_variant_null("value"))
-        .groupBy(*WINDOW_GROUP, "key")
-        .agg(F.max("sent").alias("sent"), F.max_by("value", "sent").alias("value"))
-        .withColumn("inherited", F.col("sent") < F.max("sent").over(Window.partitionBy(*WINDOW_GROUP)))
-        .where(F.col("key") != STAMP_FIELD)
-        .drop("sent")
+        values.withColumn("place", F.row_number().over(newest_first))
+        .where("place = 1")
+        .groupBy(F.xxhash64(*WINDOW_GROUP), *WINDOW_GROUP)
+        .agg(F.expr(f"collect_list(struct(sent, key, {'value' if with_values else 'NULL AS value'})) AS found"))
+        .selectExpr(*WINDOW_GROUP, f"{sql.let('last_sent', 'array_max(found.sent)', fields)} AS fields")
     )
 
 
 def merge_fields(grouped: DataFrame) -> DataFrame:
     """One ``record`` per window group, made of each key's last non-null value."""
-    return (
-        last_values(grouped)
-        .groupBy(*WINDOW_GROUP)
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(key, value))) AS record"),
-            F.expr("count(*) AS filled_keys"),
-            F.expr("count_if(inherited) AS inherited_keys"),
-        )
+    return last_values(grouped).selectExpr(
+        *WINDOW_GROUP,
+        "map_from_arrays(fields.key, fields.value) AS record",
+        "bigint(size(fields)) AS filled_keys",
+        "bigint(size(filter(fields, field -> field.inherited))) AS inherited_keys",
     )

@@ -53,6 +53,11 @@ def late_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplication.loss_by_delay(_changes(spark, data_dir), HOUR, (0, MINUTE, 10 * MINUTE, HOUR, DAY))
 
 
+def attribute_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the attributes of case messages are spelled. A load copies only exact keys and would miss the others."""
+    return traffic.attribute_spellings(Dataset(spark, data_dir).read("case_messages"))
+
+
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routing keys whose change messages arrived out of publish order."""
     return traffic.overtaken_keys(Dataset(spark, data_dir).read("change_messages"))

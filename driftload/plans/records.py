@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftload.functions.columns import size_or_null
 from driftload.functions.json_paths import value_count
 from driftload.functions.json_values import boolean_at, elements, integer_at, key_count, number_at, string_at, value_at
-from driftload.functions.times import DAY, HOUR, end_label, stamp_label, start_label
+from driftload.functions.times import DAY, HOUR, date_label, end_label, file_label, stamp_label, start_label
 from driftload.operators.latest import (
     PUBLISH_ORDER,
     WINDOW_GROUP,
@@ -28,9 +28,10 @@ from driftload.operators.payloads import (
     parse_objects,
     stamp,
 )
-from driftload.plans.workspace import Workspace
+from driftload.plans.workspace import PREFIX, Workspace
 from driftload.reports.traffic import number_in_windows
 from driftload.sources.dataset import Dataset, by_feed
+from driftload.streaming.windowed import window_counts
 
 logger = logging.getLogger(__name__)
 
@@ -47,12 +48,21 @@ def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.groupBy(*verdicts.columns).agg(F.count("*").alias("deliveries"))
 
 
+def _dead_letters(data: Dataset) -> DataFrame:
+    changes, cases = array_elements(data.changes(), only()), parse_objects(data.cases(), only())
+    return by_feed(dead_letters(changes), dead_letters(cases)).dropDuplicates(["feed", "message_id", "pos"])
+
+
+def invalid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per feed, day and reason what cannot become a record, to see when a publisher went wrong."""
+    letters = _dead_letters(Dataset(spark, data_dir))
+    return letters.groupBy("feed", date_label("publish_time"), "reason").agg(F.expr("count(*) AS dead_letters"))
+
+
 def dead_letter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what cannot become a record, with its original bytes, and the counts per feed and reason."""
     space = Workspace(spark, data_dir)
-    changes, cases = array_elements(space.data.changes(), only()), parse_objects(space.data.cases(), only())
-    letters = by_feed(dead_letters(changes), dead_letters(cases))
-    stored = space.write_and_read("dead_letters", letters.dropDuplicates(["feed", "message_id", "pos"]))
+    stored = space.write_and_read("dead_letters", _dead_letters(space.data))
     counts = space.write_and_read("dead_letter_counts", stored.groupBy("feed", "reason").count())
     if logger.isEnabledFor(logging.INFO):
         logger.info("dead letters per feed and reason: %s", sorted(map(tuple, counts.collect())))
@@ -108,6 +118,13 @@ def merge_message_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fixed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a backlog load: each hour's bounds, its name in the archive, and what it would take in."""
+    counts = window_counts(Dataset(spark, data_dir).changes(), HOUR)
+    labels = start_label(), end_label(HOUR), date_label(), file_label(PREFIX, HOUR)
+    return counts.select(*labels, "message_count", "record_count", "invalid_count", "byte_count")
+
+
 def window_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the change records of each day in publish order."""
     numbered = number_in_windows(array_records(Dataset(spark, data_dir).changes(), only()), DAY)

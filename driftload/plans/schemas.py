@@ -1,11 +1,9 @@
 """Deducing, evolving and applying schemas."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import empty_frame, size_or_null
+from driftload.functions.columns import constant_frame, size_or_null
 from driftload.functions.times import HOUR, label_windows, stamp_label
 from driftload.jobs.loading import grow_schema
 from driftload.jobs.repair import grow_schemas
@@ -70,18 +68,25 @@ def schema_growth_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     def profile_against(stored: TableSchema) -> DataFrame:
         return materialize(profile_findings(inspect(winners, stored), ADD_AND_RELAX))
 
-    return label_windows(changes_frame(spark, grow_schema(space.empty_table(CHATS), profile_against)))
+    growth = grow_schema(space.empty_table(CHATS), profile_against)
+    return label_windows(changes_frame(spark, {CHATS: growth}).drop("destination"))
 
 
 def repair_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evolve and store each destination's schema from its rejected rows, and list when each field came."""
     space = Workspace(spark, data_dir)
-    additions = (
-        changes_frame(spark, growth).select(F.lit(destination), "field_path", "field_type", "window_start")
-        for destination, growth in grow_schemas(space.empty_table, space.data.failed_rows(), HOUR).items()
+    growths = grow_schemas(space.empty_table, space.data.failed_rows(), HOUR)
+    return label_windows(changes_frame(spark, growths).drop("change_kind"))
+
+
+def export_warehouse_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema that each destination needs for its rejected rows, as the JSON that a warehouse takes."""
+    space = Workspace(spark, data_dir)
+    schemas = (
+        {"table_id": table_id, "paths_added": len(growth.changes), "schema_json": growth.schema.to_warehouse_json()}
+        for table_id, growth in grow_schemas(space.empty_table, space.data.failed_rows(), HOUR).items()
     )
-    columns = "destination STRING, field_path STRING, field_type STRING, window_start TIMESTAMP"
-    return label_windows(reduce(DataFrame.union, additions, empty_frame(spark, columns)))
+    return constant_frame(spark, schemas, "table_id STRING, paths_added BIGINT, schema_json STRING")
 
 
 def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

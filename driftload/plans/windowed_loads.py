@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from driftload import cli
 from driftload.functions.json_paths import value_count
 from driftload.functions.json_values import key_count, string_at
-from driftload.functions.times import HOUR, date_label, end_label, file_label, start_label, window_seconds
+from driftload.functions.times import HOUR, date_label, end_label, file_label, stamp_label, start_label, window_seconds
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.latest import window_winners
 from driftload.operators.payloads import parse_texts
 from driftload.plans.workspace import PREFIX, Workspace
-from driftload.reports.loads import checked_log
+from driftload.reports.loads import checked_log, quarantine_causes
 from driftload.schema import FLOAT, INTEGER, STRING
 from driftload.session import cached
 from driftload.sinks.archive import write_windows
@@ -126,3 +126,12 @@ def append_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_log(load.table).select(
         start_label(), "offered_rows", "loaded_rows", "rejected_rows", "schema_changes", "table_rows"
     )
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the change feed and sum up its quarantine by reason and field, to show what to fix first."""
+    space = Workspace(spark, data_dir)
+    load = WindowedLoad(space.empty_table(CHATS), HOUR, PREFIX)
+    load.submit(space.data.changes())
+    labels = {name: stamp_label(name) for name in ("first_window", "last_window")}
+    return quarantine_causes(load.table).withColumns(labels)

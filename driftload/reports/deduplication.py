@@ -9,8 +9,16 @@ from driftload.functions.json_values import comparison_key, string_at
 from driftload.functions.times import MICROS, date_label, window_start
 from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, last_values, with_window_group
 from driftload.operators.ordering import OrderedGroups, previous
-from driftload.operators.payloads import STAMP_FIELD, WHOLE_MESSAGE, array_elements, array_records, only, salvage
-from driftload.session import materialize
+from driftload.operators.payloads import (
+    STAMP_FIELD,
+    WHOLE_MESSAGE,
+    array_elements,
+    array_records,
+    first_deliveries,
+    only,
+    salvage,
+)
+from driftload.session import SHUFFLE_PARTITIONS, materialize
 
 # Change times like 2024-03-04T10:00:00.000Z, which order correctly as text.
 _CHANGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
@@ -94,7 +102,8 @@ def loss_by_delay(messages: DataFrame, seconds: int, delays: Sequence[int]) -> D
 def lost_values(messages: DataFrame, seconds: int) -> DataFrame:
     """Per day and top-level key: how many groups had a value that their last record lacks."""
     return (
-        last_values(with_window_group(array_records(messages), seconds))
+        last_values(with_window_group(array_records(messages), seconds), with_values=False)
+        .selectExpr("window_start", "inline(fields)")
         .groupBy(date_label(), F.col("key").alias("column_name"))
         .agg(F.count("*").alias("groups_with_value"), F.count_if("inherited").alias("groups_losing"))
         .withColumn("loss_share", F.expr("groups_losing / groups_with_value"))
@@ -108,7 +117,7 @@ def stale_winners(messages: DataFrame, seconds: int, change_time_field: str) ->
     each, so that no task joins all the records of a hot id.
     """
     records = array_records(messages, only(ID_FIELD, change_time_field))
-    salts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = int(records.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     changed = string_at(change_time_field)
     cell = [*WINDOW_GROUP, "salt"]
     versions = with_window_group(records, seconds).select(
@@ -130,7 +139,8 @@ def stale_winners(messages: DataFrame, seconds: int, change_time_field: str) ->
         versions.select(*cell, "changed")
         .join(stale_cells, cell)
         .where("changed > winner.changed")
-        .groupBy("winner.message_id", "winner.pos", "window_start", "winner.id", F.expr("winner.changed AS kept_modified_at"))
+        .withColumn("kept_modified_at", F.col("winner.changed"))
+        .groupBy("winner.message_id", "winner.pos", "window_start", "winner.id", "kept_modified_at")
         .agg(F.max("changed").alias("newest_modified_at"), F.count("*").alias("newer_records"))
     )
 
@@ -139,7 +149,8 @@ def salvage_effects(messages: DataFrame, seconds: int) -> DataFrame:
     """The records that can be salvaged from dead letters, and whether each would win its window."""
 
     def narrowed(records: DataFrame, *others: Column | str) -> DataFrame:
-        return with_window_group(records, seconds).select(*WINDOW_GROUP, F.struct(*PUBLISH_ORDER).alias("sent"), *others)
+        sent = F.struct(*PUBLISH_ORDER).alias("sent")
+        return with_window_group(records, seconds).select(*WINDOW_GROUP, sent, *others)
 
     salvaged = narrowed(salvage(messages, only(ID_FIELD)), "salvage_kind", string_at(ID_FIELD)).distinct()
     salvaged = materialize(salvaged)
@@ -152,15 +163,16 @@ def salvage_effects(messages: DataFrame, seconds: int) -> DataFrame:
 
 def field_changes(messages: DataFrame) -> DataFrame:
     """For each record, the top-level keys in which it differs from the one before it with its id."""
-    filled = f"filter(map_entries(record), field -> field.key != '{STAMP_FIELD}' AND NOT is_variant_null(field.value))"
-    state = F.expr(f"transform({filled}, field -> struct(field.key, {comparison_key('field.value')})) AS state")
-    identified = array_records(messages).select(string_at(ID_FIELD), *PUBLISH_ORDER, state).where("id IS NOT NULL")
-    versions = identified.dropDuplicates(["message_id", "pos"])
+    filled = f"map_filter(record, (key, value) -> key != '{STAMP_FIELD}' AND NOT is_variant_null(value))"
+    state = F.expr(f"transform_values({filled}, (_, value) -> {comparison_key('value')}) AS state")
+    records = array_records(first_deliveries(messages))
+    versions = records.select(string_at(ID_FIELD), *PUBLISH_ORDER, state).where("id IS NOT NULL")
     pairs = OrderedGroups.of(versions, ["id"], PUBLISH_ORDER).measure(before=previous("publish_time", "state")).rows
-    differing = "array_union(array_except(state, before.state).key, array_except(before.state, state).key)"
+    altered = "map_keys(map_filter(state, (key, value) -> before.state[key] IS DISTINCT FROM value))"
+    gone = "array_except(map_keys(before.state), map_keys(state))"
     return (
-        pairs.where(F.isnotnull("before"))
-        .withColumn("keys", F.sort_array(F.expr(differing)))
+        pairs.where("before IS NOT NULL")
+        .withColumn("keys", F.expr(f"sort_array(concat({altered}, {gone}))"))
         .selectExpr(
             "message_id",
             "pos",

@@ -30,13 +30,14 @@ def list_stored_fields(schemas: DataFrame) -> DataFrame:
         described = f"named_struct('place', array_append({place}, index), 'path', {path}, 'entry', entry)"
         return f"transform({entries}, (entry, index) -> {described})"
 
-    kind, mode = (f"variant_get(field.entry, '$.{key}', 'STRING')" for key in ("type", "mode"))
-    children = f"nvl(IF({kind} = '{RECORD}', variant_get(field.entry, '$.fields', 'ARRAY<VARIANT>'), NULL), array())"
-    below = listed(children, "field.place", f"field.path || IF({mode} = 'REPEATED', '{ELEMENTS}.', '.')")
+    kind, mode = (f"variant_get(node.entry, '$.{key}', 'STRING')" for key in ("type", "mode"))
+    children = f"nvl(IF({kind} = '{RECORD}', variant_get(node.entry, '$.fields', 'ARRAY<VARIANT>'), NULL), array())"
+    below = listed(children, "node.place", f"node.path || IF({mode} = 'REPEATED', '{ELEMENTS}.', '.')")
     top = listed("CAST(parse_json(schema_json) AS ARRAY<VARIANT>)", "CAST(array() AS ARRAY<INT>)", "''")
-    fields = sql.breadth_first(top, f"flatten(transform(walk.level, field -> {below}))", _LISTED_FIELDS)
-    summary = f"struct(field.place, field.path, {kind} AS type, {mode} AS mode, size({children}) AS child_count)"
-    return schemas.selectExpr("table_id", f"posexplode(sort_array(transform({fields}, field -> {summary})))").selectExpr(
+    fields = sql.breadth_first(top, f"{kind} = '{RECORD}'", below, _LISTED_FIELDS)
+    summary = f"struct(node.place, node.path, {kind} AS type, {mode} AS mode, size({children}) AS child_count)"
+    depth_first = f"sort_array(transform({fields}, node -> {summary}))"
+    return schemas.selectExpr("table_id", f"posexplode({depth_first})").selectExpr(
         "table_id",
         "pos + 1 AS field_no",
         "col.path AS field_path",
@@ -137,7 +138,8 @@ def sampling_misses(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
     daily = records.withColumn("day", window_start("publish_time", DAY))
     # Spark cuts each task's rows down to the largest sample before it shuffles them.
     rank = F.row_number().over(Window.partitionBy("day").orderBy(*PUBLISH_ORDER))
-    firsts = daily.select("day", F.struct(*PUBLISH_ORDER).alias("first"), rank.alias("rank")).where(f"rank <= {max(sizes)}")
+    places = daily.select("day", F.struct(*PUBLISH_ORDER).alias("first"), rank.alias("rank"))
+    firsts = places.where(f"rank <= {max(sizes)}")
     ranked = _count_shapes(daily, "day").join(firsts, ["day", "first"], "left").fillna(max(sizes) + 1, "rank")
     # The empty shape keeps one row with a null term, so that its records are counted.
     uses = materialize(ranked).select("day", "first", "record_count", "rank", F.explode_outer("terms").alias("term"))

@@ -1,13 +1,38 @@
-"""Comparing the archive with the table that was loaded from the same windows."""
+"""Taking stock of the archive, and comparing it with the table that was loaded from the same windows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.json_values import string_at
-from driftload.functions.times import stamp_hour
+from driftload.functions.times import stamp_hour, stamp_instant
 from driftload.operators.latest import ID_FIELD
 from driftload.operators.payloads import STAMP_FIELD, only
-from driftload.sources.archive import RECORD_KEY, usable_lines
+from driftload.sources.archive import RECORD_KEY, identify_lines, usable_lines
+
+_BOUND = r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)"
+
+
+def inventory(lines: DataFrame) -> DataFrame:
+    """Per window named in the archive's paths: its files and lines, and how many are of no use or do not belong.
+
+    Files that name no window come together under null bounds.
+    """
+    path = F.replace("file_path", F.lit("%3A"), F.lit(":"))
+    start, end = (F.nullif(F.regexp_extract(path, f"{_BOUND}-{_BOUND}", group), F.lit("")) for group in (1, 2))
+    published = stamp_instant("publish_time")
+    belongs = f"{published} >= try_to_timestamp(window_start) AND {published} < try_to_timestamp(window_end)"
+    return (
+        identify_lines(lines, only(ID_FIELD, STAMP_FIELD))
+        .withColumns({"window_start": start, "window_end": end})
+        .groupBy("window_start", "window_end")
+        .agg(
+            F.expr("count(DISTINCT file_path) AS file_count"),
+            F.expr("count(*) AS line_count"),
+            F.expr("nvl(sum(octet_length(text)), 0) AS byte_count"),
+            F.expr("count(reason) AS unusable_lines"),
+            F.expr(f"count_if(reason IS NULL AND ({belongs}) IS NOT TRUE) AS misfiled_lines"),
+        )
+    )
 
 
 def reconcile(lines: DataFrame, rows: DataFrame) -> DataFrame:

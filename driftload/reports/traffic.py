@@ -42,6 +42,17 @@ def failed_batches(failed: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def attribute_spellings(messages: DataFrame) -> DataFrame:
+    """Per attribute key as it is spelled: its plain form, its messages and its different values."""
+    return (
+        messages.selectExpr("message_id", "explode(attributes) AS (attribute, value)")
+        .distinct()
+        .groupBy("attribute")
+        .agg(F.expr("count(*) AS message_count"), F.expr("count(DISTINCT value) AS distinct_values"))
+        .selectExpr("attribute", "lower(trim(attribute)) AS plain_form", "message_count", "distinct_values")
+    )
+
+
 def overtaken_keys(messages: DataFrame) -> DataFrame:
     """The ordering keys with a message that arrived after one published later."""
     keyed = messages.where("ordering_key != ''")
@@ -87,8 +98,8 @@ def _string_ids(records: DataFrame, seconds: int) -> DataFrame:
 def distinct_id_estimates(records: DataFrame) -> DataFrame:
     """Estimated distinct ids per hour, per day and overall, from one HyperLogLog sketch per hour."""
     # The sketch skips empty strings, which are ids too.
-    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), "id"), _SKETCH_BITS)
-    hours = _string_ids(records, HOUR).groupBy("window_start").agg(F.expr("count(*) AS records"), sketch.alias("sketch"))
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), "id"), _SKETCH_BITS).alias("sketch")
+    hours = _string_ids(records, HOUR).groupBy("window_start").agg(F.expr("count(*) AS records"), sketch)
     periods = F.create_map(F.lit("hour"), start_label(), F.lit("day"), date_label(), F.lit("all"), F.lit("all"))
     return (
         hours.select("records", "sketch", F.explode(periods).alias("grain", "period_label"))
@@ -157,7 +168,8 @@ def volume_baseline(messages: DataFrame, low_share: float) -> DataFrame:
     clock = F.expr(utc_clock("window_start"))
     volume = hourly_volume(messages).withColumns({"weekday": F.weekday(clock), "hour": F.hour(clock)})
     cell = ["feed", "weekday", "hour"]
-    cells = volume.groupBy(*cell).agg(F.count("*").alias("hours"), F.avg(F.log1p("message_count")).alias("mean")).collect()
+    summary = F.expr("count(*) AS hours"), F.expr("avg(log1p(message_count)) AS mean")
+    cells = volume.groupBy(*cell).agg(*summary).collect()
     feeds = {row.feed for row in cells}
     fitted = [row for feed in feeds for row in _fit_baselines([row for row in cells if row.feed == feed])]
     baselines = constant_frame(messages.sparkSession, fitted, "feed STRING, weekday INT, hour INT, baseline DOUBLE")

@@ -98,6 +98,21 @@ class TableSchema:
         """Read a JSON array of fields with ``name``, ``type``, ``mode`` and nested ``fields``."""
         return cls(tuple(_flatten(json.loads(text), None)))
 
+    def to_warehouse_json(self) -> str:
+        """The inverse of :meth:`from_warehouse_json`.
+
+        That notation has no place for an array of arrays or of elements without a type; such fields are left out.
+        """
+        return json.dumps(list(self._entries(None)), ensure_ascii=False)
+
+    def _entries(self, parent: str | None) -> Iterator[dict]:
+        for field in self.children(parent):
+            for value in self.children(field.path) if field.type == ARRAY else [field]:
+                mode = "REPEATED" if value.is_element else "REQUIRED" if field.required else "NULLABLE"
+                nested = {"fields": list(self._entries(value.path))} if value.type == RECORD else {}
+                if value.type != ARRAY:
+                    yield {"name": field.key, "type": value.type, "mode": mode, **nested}
+
     @cached_property
     def types(self) -> dict[str, str]:
         """The type of each path."""

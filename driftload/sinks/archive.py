@@ -47,7 +47,8 @@ def write_windows(winners: DataFrame, output_path: str, prefix: str, seconds: in
         layout_bytes, line_count = layouts.selectExpr("nvl(sum(bytes), 0)", "nvl(sum(lines), 0)").first()
         even_share = line_count // (winners.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE)
         lines_per_file = min(max(even_share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
-        laid_out = winners.join(F.broadcast(layouts) if layout_bytes <= MAX_BROADCAST_BYTES else layouts, "window_start")
+        is_small = layout_bytes <= MAX_BROADCAST_BYTES
+        laid_out = winners.join(F.broadcast(layouts) if is_small else layouts, "window_start")
         file = F.expr(f"pmod(xxhash64(message_id, pos), ceil(lines / {lines_per_file}))")
         nulls = "map_from_arrays(absent, array_repeat(CAST(NULL AS VARIANT), size(absent)))"
         padding = sql.let("absent", "array_except(keys, map_keys(record))", nulls)

@@ -29,6 +29,24 @@ def read_archive(spark: SparkSession, output_path: str, folders: Sequence[str] =
     return spark.read.schema(columns).text(root, lineSep="\n")
 
 
+def read_numbered_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    """Each line's ``file_path`` below ``output_path``, its ``line_no`` from 1 and its ``text``."""
+    root = Location(spark, archive_root(output_path))
+    if not root.glob("dt=*"):
+        return empty_frame(spark, "file_path STRING, line_no BIGINT, text STRING")
+    # A gzip file is read whole and in order by one task, so the ids of its lines rise with their place.
+    lines = spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", "^.*/(raw/dt=.*)", 1).alias("url"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    return lines.selectExpr(
+        "url_decode(replace(url, '+', '%2B')) AS file_path",
+        "bigint(row_number() OVER (PARTITION BY url ORDER BY place)) AS line_no",
+        "value AS text",
+    )
+
+
 def identify_lines(lines: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """Add each line's ``record``, ``id`` and ``publish_time``, or the ``reason`` why it is of no use."""
     identified = parse_texts(lines, record_type).select("*", string_at(ID_FIELD), string_at(STAMP_FIELD))

@@ -24,6 +24,7 @@ TRIGGER_INTERVAL = "1 second"
 
 _REPORT_SECONDS = 10
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PLAIN_FILE_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 # Open windows may outgrow an executor's heap.
 _ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -31,7 +32,7 @@ _ON_A_CLUSTER = {
 }
 # A local disk renames atomically and has checksums of its own. The defaults start a dozen processes per file.
 _ON_A_LOCAL_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 

@@ -32,7 +32,7 @@ class FailedRowBatcher:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with self.room.turn(batch, batch_id) as turn:
             if turn.arrival:
-                self._batches.write(turn.arrival, {"waiting": turn.rows})
+                self._batches.write(turn.arrival, {"waiting": turn.rows}, turn.note)
             if turn.release:
                 due = turn.rows.unionByName(self._batches.read("waiting", _STAMPED, turn.earlier)).where(turn.due)
                 sizes = due.groupBy(*_BATCH).agg(F.count("*").alias("batch_size"))

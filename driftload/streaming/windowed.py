@@ -30,7 +30,7 @@ def load_writer(
 
 
 def window_counts(messages: DataFrame, seconds: int) -> DataFrame:
-    """Each window's deliveries, records, invalid payloads and bytes, once it closes."""
+    """Each window's deliveries, records, invalid payloads and bytes. On a stream they come when it closes."""
     return (
         count_elements(messages.withWatermark("publish_time", "0 seconds"))
         .groupBy(F.window("publish_time", f"{seconds} seconds"))

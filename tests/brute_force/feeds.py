@@ -185,10 +185,14 @@ def volume_baseline_alerts(t):
                 yield feed, label(h), counts[h], baseline, counts[h] + 1 < baseline / 3
 
 
+def volume(messages):
+    invalid, size = sum(bool(fault(c, list)) for c in messages), sum(len(c["data"] or b"") for c in messages)
+    return len(messages), len(m.array_records(messages)), invalid, size
+
+
 def stream_window_counts(t):
     for start, messages in m.in_order(t.changes, lambda c: floor(c["publish_time"], 300))[:-1]:
-        invalid, size = sum(bool(fault(c, list)) for c in messages), sum(len(c["data"] or b"") for c in messages)
-        yield label(start), label(start, 300), len(messages), len(m.array_records(messages)), invalid, size
+        yield label(start), label(start, 300), *volume(messages)
 
 
 def daily_steps(t):
@@ -227,3 +231,19 @@ def stream_current_state_upsert(t):
     for r in latest.values():
         fields = string(r.value, "status"), string(r.value, "subject"), number(r.value, "amount")
         yield r.id, r.ref[0], stamp(r.time), *fields
+
+
+def invalid_payloads(t):
+    counts = Counter((feed, published[:10], reason) for feed, _, _, reason, published, _ in dead_letter_store(t))
+    return [(*key, count) for key, count in counts.items()]
+
+
+def fixed_window_counts(t):
+    for start, messages in m.in_order(t.changes, lambda c: floor(c["publish_time"])):
+        yield label(start), label(start, m.HOUR), m.day(start), m.file_label(start), *volume(messages)
+
+
+def attribute_spellings(t):
+    sent = [pair for c in m.once(t.cases) for pair in c["attributes"] or []]
+    for key, pairs in m.group(sent, lambda pair: pair[0]).items():
+        yield key, key.strip(" ").lower(), len(pairs), len({value for _, value in pairs} - {None})

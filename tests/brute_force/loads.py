@@ -190,3 +190,24 @@ def failed_row_batches(t):
         size = sum(len((r["record"] or "").encode()) for r in rows)
         first = min((r["proc_time"], r["message_id"]) for r in rows)[1]
         yield destination, label(start), label(start, 900), len(rows), len(ids), size, first
+
+
+def batch_row_counts(t):
+    for start, _, repaired, refused, added, _ in case_hours(t):
+        if repaired or refused:
+            yield label(start), len(repaired + refused), len(repaired), len(refused), added
+
+
+def compact_table(t):
+    return realtime_load_restart(t)
+
+
+def quarantine_summary(t):
+    schema, refused = t.schema("crm.chats"), {}
+    for start, batch in m.in_order(m.winners(t.records), lambda r: m.floor(r.time)):
+        schema.grow([r.stamped for r in batch], windowed=True)
+        for r in batch:
+            refused.setdefault(schema.verdict(r.stamped), []).append((stamp(start), r.ref[0]))
+    for (reason, path), found in refused.items():
+        if reason:
+            yield reason, path, len(found), found[0][0], found[-1][0], min(message_id for _, message_id in found)

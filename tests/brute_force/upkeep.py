@@ -75,6 +75,19 @@ def archive_rebuild_table(t):
         yield v["Id"], v["publish_time"], string(v, "status"), m.number(v, "wait_seconds"), m.value_count(v)
 
 
+def archive_inventory(t):
+    def bounds(line):
+        named = re.search(r"(\d{4}-.{14}Z)-(\d{4}-.{14}Z)", line["file_path"])
+        return named.groups() if named else (None, None)
+
+    filed = m.group(usable(t), bounds)
+    for (start, end), lines in m.group(t.lines, bounds).items():
+        times = [line["publish_time"][:19].replace(" ", "T") + "Z" for line in filed.get((start, end), [])]
+        misfiled = sum(start is None or not start <= time < end for time in times)
+        files, size = {line["file_path"] for line in lines}, sum(len((x["line_text"] or "").encode()) for x in lines)
+        yield start, end, len(files), len(lines), size, len(lines) - len(times), misfiled
+
+
 def archive_table_reconcile(t):
     lines, rows = m.group(usable(t), pair), m.group(t.chats, pair)
     for hour, pairs in m.group(lines.keys() | rows.keys(), lambda key: key[1][:13]).items():

@@ -3,16 +3,22 @@ from pathlib import Path
 
 import pytest
 
+from driftload.files import Location
 from driftload.session import CHECKPOINT_DIR, build_session
+from driftload.sinks.table import Table
+from tests.support import Inbox
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.master": "local[4]",
+            "spark.driver.memory": "3g",
+            # The tests are too short to profit from the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor a whole number of hours away from it: no result may depend on this.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -28,3 +34,37 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    return Location(spark, str(tmp_path))
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    """A table that does not exist yet."""
+    return Table(spark, str(tmp_path / "warehouse"), "crm.chats")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def settings(spark):
+    """Sets Spark settings for one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

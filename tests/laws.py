@@ -1,9 +1,11 @@
 """Checks for the named queries whose rows are estimates or depend on timing."""
 
+import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
 from tests.brute_force import model as m
+from tests.brute_force.loads import backlog_hours
 
 
 def _identified(t):
@@ -53,9 +55,37 @@ def stream_processing_time_batches(t, rows):
     assert all(start % 3 == 0 and size == sizes[destination, start] for _, destination, _, start, size in rows)
 
 
+def _stored_values(value):
+    return m.value_count(value) if isinstance(value, dict) else None
+
+
 def concurrent_loaders_one_table(t, rows):
     sent = [("realtime", c["message_id"], m.payload(c)) for c in t.cases]
     sent += [("backlog", r["message_id"], m.parse(r["record"])) for r in t.failed if r["destination"] == "crm.cases"]
-    expected = Counter((*row[:2], m.value_count(row[2]) if isinstance(row[2], dict) else None) for row in sent)
+    expected = Counter((loader, message_id, _stored_values(value)) for loader, message_id, value in sent)
     assert Counter((loader, message_id, values) for loader, message_id, _, _, values in rows) == expected
     assert all((place == "table") == (reason is None) for _, _, place, reason, _ in rows)
+
+
+def realtime_load_wall_clock(t, rows):
+    expected = Counter((c["message_id"], _stored_values(m.payload(c))) for c in t.cases)
+    assert Counter((message_id, values) for message_id, *_, values in rows) == expected
+    stored = t.schema("crm.cases")
+    first_verdicts = {r.ref[0]: stored.verdict(r.value)[0] for r in m.object_records(t.cases)}
+    for message_id, place, route, _, _ in rows:
+        if message_id not in first_verdicts:
+            assert place == "dead_letter"
+        elif first_verdicts[message_id] != "unknown_field":
+            assert (place, route) == (("quarantine", "repair") if first_verdicts[message_id] else ("table", "direct"))
+
+
+def export_warehouse_schemas(t, rows):
+    final = {destination: schema for destination, *_, schema in backlog_hours(t)}
+    assert sorted(table_id for table_id, _, _ in rows) == sorted(final)
+    for table_id, paths_added, schema_json in rows:
+        types, exported = final[table_id].types, m.Schema().read(json.loads(schema_json))
+        arrays = (path for path, kind in types.items() if kind == "ARRAY")
+        unwritable = {path for path in arrays if types.get((*path, m.ELEMENT), "ARRAY") == "ARRAY"}
+        written = {path: kind for path, kind in types.items() if all(path[: len(u)] != u for u in unwritable)}
+        assert (exported.types, exported.required) == (written, final[table_id].required)
+        assert paths_added == len(types) - len(t.schema(table_id).types)

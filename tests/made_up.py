@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.brute_force.model import stamp
+from tests.support import field
 
 # Spans a leap day and two midnights.
 START = datetime(2024, 2, 28, 22, tzinfo=UTC)
@@ -39,10 +40,6 @@ BLANKS = ["null", "[]", "{}", "[null]", "[[]]", "[{}]", '{"a":null}', '{"b":[],"
 DESTINATIONS = ["crm.cases"] * 3 + ["crm.chats", "crm.Cases", "../x y/%2F=:", ""]
 
 
-def field(name, kind, mode="NULLABLE", fields=None):
-    return {"name": name, "type": kind, "mode": mode} | ({} if fields is None else {"fields": fields})
-
-
 class Author:
     """Writes JSON text that mostly follows a list of fields and strays from it at random."""
 

@@ -1,19 +1,86 @@
-"""Finding the named queries and comparing their rows with what is expected."""
+"""Building small inputs and comparing rows. The messages that tests send are all made up."""
 
-import inspect
+import json
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 
-from driftload.plans import audits, drills, realtime_loads, records, schemas, streams, upkeep, windowed_loads
-from tests import laws
-from tests.brute_force import feeds, loads, model, structure
-from tests.brute_force import upkeep as expected_upkeep
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-QUERIES = {
-    name: query
-    for module in (audits, drills, realtime_loads, records, schemas, streams, upkeep, windowed_loads)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(query).parameters) == ["spark", "data_dir"]
-}
+from driftload.functions.columns import constant_frame
+from driftload.operators.payloads import parse_texts
+from driftload.schema import TableSchema
+from driftload.sources.messages import Feed
+
+MIDNIGHT = datetime(2024, 3, 4, tzinfo=UTC)
+
+_MESSAGES = pa.schema(
+    {
+        "message_id": pa.int64(),
+        "publish_time": pa.timestamp("us", "UTC"),
+        "arrival_time": pa.timestamp("us", "UTC"),
+        "ordering_key": pa.string(),
+        "data": pa.binary(),
+        "attributes": pa.map_(pa.string(), pa.string()),
+    }
+)
+
+
+def at(minute):
+    return MIDNIGHT + timedelta(minutes=minute)
+
+
+def message(message_id, minute, payload, **attributes):
+    """A message published and delivered ``minute`` minutes after midnight. Lists and dicts are sent as JSON."""
+    text = json.dumps(payload) if isinstance(payload, (list, dict)) else payload
+    return {
+        "message_id": message_id,
+        "publish_time": at(minute),
+        "arrival_time": at(minute),
+        "data": text.encode() if isinstance(text, str) else text,
+        "attributes": list(attributes.items()),
+    }
+
+
+class Inbox:
+    """A folder of messages, to which each call of ``send`` adds one file."""
+
+    def __init__(self, spark, path):
+        path.mkdir()
+        self.path = path
+        self._spark = spark
+
+    def send(self, *messages):
+        name = f"{len(list(self.path.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(list(messages), _MESSAGES), self.path / f".{name}")
+        (self.path / f".{name}").rename(self.path / name)
+        return self
+
+    def read(self):
+        return Feed(str(self.path)).read(self._spark)
+
+    def stream(self):
+        return Feed(str(self.path)).stream(self._spark)
+
+
+def records(spark, *windows):
+    """The records in lists of JSON texts, with one list per hour from the epoch on; ``message_id`` counts them."""
+    texts = [(hour, text) for hour, window in enumerate(windows) for text in window]
+    rows = ({"message_id": number, "hour": hour, "text": text} for number, (hour, text) in enumerate(texts))
+    frame = constant_frame(spark, rows, "message_id BIGINT, hour INT, text STRING")
+    return parse_texts(frame.selectExpr("message_id", "timestamp_seconds(hour * 3600) AS window_start", "text"))
+
+
+def field(name, kind, mode="NULLABLE", fields=None):
+    return {"name": name, "type": kind, "mode": mode} | ({} if fields is None else {"fields": fields})
+
+
+def schema(*fields):
+    return TableSchema.from_warehouse_json(json.dumps(fields))
+
+
+def tuples(frame, *expressions):
+    return [tuple(row) for row in (frame.selectExpr(*expressions) if expressions else frame).collect()]
 
 
 def assert_same_rows(found, expected):
@@ -23,14 +90,10 @@ def assert_same_rows(found, expected):
         return Counter(tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in rows)
 
     have, want = counted(found), counted(expected)
-    surplus, lacking = list((have - want).items()), list((want - have).items())
-    assert not surplus and not lacking, f"{len(surplus)} unexpected: {surplus[:3]}; {len(lacking)} missing: {lacking[:3]}"
+    extra, lacking = list((have - want).items()), list((want - have).items())
+    assert not extra and not lacking, f"{len(extra)} unexpected: {extra[:3]}; {len(lacking)} missing: {lacking[:3]}"
 
 
-def check_rows(name, folder, rows):
-    tables = model.tables(folder)
-    if hasattr(laws, name):
-        getattr(laws, name)(tables, rows)
-    else:
-        (module,) = (module for module in (feeds, loads, structure, expected_upkeep) if hasattr(module, name))
-        assert_same_rows(rows, getattr(module, name)(tables))
+def assert_rows(frame, columns, expected):
+    """Compare the comma-separated ``columns`` of a frame with the expected tuples, in any order."""
+    assert_same_rows(tuples(frame, *columns.split(", ")), expected)

@@ -1,11 +1,58 @@
-"""Every named query against a plain-Python model of it."""
+"""Every named query against a plain-Python version of it, and against its SQL where it has some."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import duckdb
 import pytest
 
-from tests.support import QUERIES, check_rows
+from driftload.plans.catalog import duckdb_sql, named_queries
+from tests.expectations import check_rows
+from tests.made_up import write_dataset
+from tests.support import assert_same_rows, tuples
+
+QUERIES = named_queries()
+
+
+@pytest.fixture(scope="module")
+def folders(data_root, tmp_path_factory):
+    sample = str(data_root / "sf0.001")
+    return {
+        "sample": sample,
+        "hostile": write_dataset(tmp_path_factory.mktemp("hostile"), like=sample, seed=1),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), like=sample),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The columns and rows of each selected query. A few run at a time, as one alone leaves most cores idle."""
+
+    def run(name, dataset):
+        frame = QUERIES[name](spark, folders[dataset])
+        return frame.columns, tuples(frame)
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys((params["name"], params["dataset"]) for params in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_the_model(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
-    check_rows(name, folder, [tuple(row) for row in QUERIES[name](spark, folder).collect()])
+@pytest.mark.parametrize("dataset", ["sample", "hostile", "empty"])
+def test_matches_the_brute_force_version(results, folders, name, dataset):
+    _, rows = results[name, dataset].result()
+    check_rows(name, folders[dataset], rows)
+
+
+@pytest.mark.parametrize("name", list(filter(duckdb_sql, QUERIES)))
+@pytest.mark.parametrize("dataset", ["sample"])
+def test_matches_its_sql(results, folders, name, dataset):
+    columns, rows = results[name, dataset].result()
+    with duckdb.connect() as connection:
+        for path in Path(folders[dataset]).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
+        stated = connection.sql(duckdb_sql(name))
+        assert columns == stated.columns
+        assert_same_rows(rows, stated.fetchall())
