@@ -39,17 +39,22 @@ def _member(value: str, name: str) -> str:
 
 def scalar_count(row: str, row_type: StructType) -> Column:
     """The number of non-null scalars at any depth of the struct column ``row``."""
-    return F.expr(_count(row, row_type)).cast("long")
+    return F.expr(f"bigint({_count_members(row, row_type)})")
 
 
 def _count(value: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         return f"nvl(aggregate({value}, 0, (total, element) -> total + {_count('element', kind.elementType)}), 0)"
     if isinstance(kind, StructType):
-        return _balanced_sum([_count(_member(value, field.name), field.dataType) for field in kind])
+        # Without the null test, Spark's search for common subexpressions takes time exponential in the depth.
+        return f"IF({value} IS NULL, 0, {_count_members(value, kind)})"
     return f"int({value} IS NOT NULL)"
 
 
+def _count_members(value: str, kind: StructType) -> str:
+    return _balanced_sum([_count(_member(value, field.name), field.dataType) for field in kind])
+
+
 def _balanced_sum(addends: list[str]) -> str:
     """A sum whose expression tree stays shallow for thousands of columns."""
     if len(addends) <= 1:

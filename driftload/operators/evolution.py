@@ -25,6 +25,8 @@ from driftload.schema import ADDED, ARRAY, ELEMENTS, RECORD, RELAXED, SCALARS, C
 
 # Far more columns than a Parquet table can usefully have.
 MAX_NEW_PATHS = 100_000
+# Spark cannot plan much deeper columns. A record that needs them is quarantined rather than let it stop the load.
+MAX_DEPTH = 40
 
 
 class SchemaTooWide(ValueError):
@@ -116,9 +118,10 @@ def _accept(proposals: list[Row], base: TableSchema) -> tuple[list[Change], dict
     changes, added_in, too_early = [], {}, {}
     for window, path, kind in proposals:
         field = Field(path, kind)
+        has_parent = types.get(field.parent) == (ARRAY if field.is_element else RECORD)
         if kind == MISSING:
             changes.append(Change(path, RELAXED, types[path], window))
-        elif field.slot in taken or types.get(field.parent) != (ARRAY if field.is_element else RECORD):
+        elif not has_parent or field.slot in taken or field.depth > MAX_DEPTH:
             continue
         elif window < added_in.get(field.parent, window):
             too_early[field.slot] = added_in[field.parent]

@@ -74,9 +74,14 @@ def last_values(grouped: DataFrame, with_values: bool = True) -> DataFrame:
     ``inherited`` marks the fields that the group's last record lacks. The stamp, which every record is
     given here, shows which one is the last; it is left out of the result.
     """
-    others = f"filter(map_entries(record), field -> field.key != '{STAMP_FIELD}' AND NOT is_variant_null(field.value))"
-    entries = f"array_append({others}, named_struct('key', '{STAMP_FIELD}', 'value', CAST(NULL AS VARIANT)))"
-    values = grouped.selectExpr(*WINDOW_GROUP, f"struct({', '.join(PUBLISH_ORDER)}) AS sent", f"inline({entries})")
+    filled = f"map_filter(record, (key, value) -> key != '{STAMP_FIELD}' AND NOT is_variant_null(value))"
+    versions = grouped.selectExpr(*WINDOW_GROUP, f"struct({', '.join(PUBLISH_ORDER)}) AS sent", f"{filled} AS filled")
+    kept_values = "map_values(filled)" if with_values else "array()"
+    listed = versions.selectExpr("* EXCEPT (filled)", "map_keys(filled) AS keys", f"{kept_values} AS values")
+    # Of the records that fill the same keys, only the last can matter.
+    values = keep_last(listed, (*WINDOW_GROUP, "keys"), ["sent"]).selectExpr(
+        *WINDOW_GROUP, "sent", f"inline(arrays_zip(array_append(keys, '{STAMP_FIELD}'), values)) AS (key, value)"
+    )
     # Spark keeps one row per key in each task before it shuffles. The hash in front makes its sort cheap.
     newest_first = Window.partitionBy(F.xxhash64(*WINDOW_GROUP, "key"), *WINDOW_GROUP, "key").orderBy(F.desc("sent"))
     marked = "named_struct('key', field.key, 'value', field.value, 'inherited', field.sent < last_sent)"
@@ -85,7 +90,7 @@ def last_values(grouped: DataFrame, with_values: bool = True) -> DataFrame:
         values.withColumn("place", F.row_number().over(newest_first))
         .where("place = 1")
         .groupBy(F.xxhash64(*WINDOW_GROUP), *WINDOW_GROUP)
-        .agg(F.expr(f"collect_list(struct(sent, key, {'value' if with_values else 'NULL AS value'})) AS found"))
+        .agg(F.expr("collect_list(struct(sent, key, value)) AS found"))
         .selectExpr(*WINDOW_GROUP, f"{sql.let('last_sent', 'array_max(found.sent)', fields)} AS fields")
     )
 

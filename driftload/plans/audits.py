@@ -29,7 +29,7 @@ def dead_letter_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields differ between consecutive snapshots of a chat."""
-    return deduplication.field_changes(_changes(spark, data_dir))
+    return deduplication.field_changes(Dataset(spark, data_dir).read("change_messages"))
 
 
 def dedup_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

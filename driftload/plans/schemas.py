@@ -12,7 +12,7 @@ from driftload.operators.evolution import ADD_AND_RELAX, changes_frame, profile_
 from driftload.operators.fit import clashes, inspect
 from driftload.operators.inference import infer_fields, temporal_fields
 from driftload.operators.latest import window_winners
-from driftload.operators.payloads import array_records, first_deliveries, object_records, parse_texts, stamp
+from driftload.operators.payloads import array_records, object_records, parse_texts, stamp
 from driftload.plans.workspace import Workspace
 from driftload.reports import drift
 from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, STRING, TableSchema
@@ -21,11 +21,11 @@ from driftload.sources.dataset import CHATS, Dataset, by_feed
 
 
 def _change_records(data: Dataset) -> DataFrame:
-    return array_records(first_deliveries(data.changes())).select("message_id", "pos", "publish_time", "record")
+    return array_records(data.distinct_changes()).select("message_id", "pos", "publish_time", "record")
 
 
 def _case_records(data: Dataset) -> DataFrame:
-    return object_records(first_deliveries(data.cases())).select("message_id", "publish_time", "record")
+    return object_records(data.distinct_cases()).select("message_id", "publish_time", "record")
 
 
 def stored_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,10 @@ class Field:
             return self.path.removesuffix(ELEMENTS)
         return self._prefix[:-1] if self._prefix else None
 
+    @property
+    def depth(self) -> int:
+        return 1 if self.parent is None else 1 + replace(self, path=self.parent).depth
+
     @property
     def key(self) -> str:
         """The field's key in its object."""

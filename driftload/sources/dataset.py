@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftload.files import Location
 from driftload.functions import sql
+from driftload.operators.payloads import first_deliveries
 from driftload.schema import TableSchema
 from driftload.sources.messages import MESSAGES, spread_if_small
 
@@ -38,8 +39,7 @@ class Dataset:
 
     def for_parsing(self, table: str, steps: int = 1) -> DataFrame:
         """A table in enough partitions to keep all cores busy."""
-        keys = ("file_path", "line_no") if table == "archive_lines" else ("message_id",)
-        return spread_if_small(self.read(table), self.location(table), *keys, steps=steps)
+        return spread_if_small(self.read(table), self.location(table), steps)
 
     def changes(self) -> DataFrame:
         """Messages that each carry a JSON array of chat records."""
@@ -49,6 +49,14 @@ class Dataset:
         """Messages that each carry one support case as a JSON object."""
         return self.for_parsing("case_messages")
 
+    def distinct_changes(self) -> DataFrame:
+        """Each change message once."""
+        return first_deliveries(self.read("change_messages"))
+
+    def distinct_cases(self) -> DataFrame:
+        """Each case message once."""
+        return first_deliveries(self.read("case_messages"))
+
     def deliveries(self) -> DataFrame:
         """The messages of both feeds, for work that does not parse them."""
         return by_feed(self.read("change_messages"), self.read("case_messages"))

@@ -24,14 +24,14 @@ _SPLIT_BYTES = 4 << 20
 _OFFSET_BITS = 48
 
 
-def spread_if_small(rows: DataFrame, source: Location, *keys: str, steps: int = 1) -> DataFrame:
+def spread_if_small(rows: DataFrame, source: Location, steps: int = 1) -> DataFrame:
     """Hand a source that would leave cores idle to all of them, since parsing costs far more than reading.
 
     ``steps`` is the number of portions in which the source will be processed.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = source.exists() and source.total_bytes() < cores * steps * _SPLIT_BYTES
-    return rows.repartition(cores, *keys) if is_small else rows
+    return rows.repartition(cores) if is_small else rows
 
 
 def stream_files(reader: DataStreamReader, source: Location) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_files(reader: DataStreamReader, source: Location) -> DataFrame:
         return reader.load(source.path, recursiveFileLookup=True)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     pattern = re.sub(r"(.)\Z", r"[\1]", source.path)
-    return spread_if_small(reader.load(pattern), source, "message_id")
+    return spread_if_small(reader.load(pattern), source)
 
 
 def kafka_messages(topic: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ class Feed:
         reader = spark.read.format(self.format).options(**self.options)
         if self.format == KAFKA:
             return kafka_messages(reader.load(subscribe=self.source, includeHeaders=True))
-        return spread_if_small(reader.schema(MESSAGES).load(self.source), Location(spark, self.source), "message_id")
+        return spread_if_small(reader.schema(MESSAGES).load(self.source), Location(spark, self.source))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.format).options(**self.options)

@@ -20,7 +20,7 @@ from driftload.sources.replay import Replay
 logger = logging.getLogger(__name__)
 
 END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
-TRIGGER_INTERVAL = "1 second"
+TRIGGER_SECONDS = 1
 
 _REPORT_SECONDS = 10
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -79,9 +79,9 @@ class StreamControl:
             query.stop()
             self._report(query)
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def run(self, writer: DataStreamWriter, trigger_seconds: int = TRIGGER_SECONDS) -> None:
         """Run until stopped."""
-        self._wait_for(writer, processingTime=TRIGGER_INTERVAL)
+        self._wait_for(writer, processingTime=f"{trigger_seconds} seconds")
 
     def catch_up(self, writer: DataStreamWriter, close_until: datetime | None = None) -> None:
         """Process what has arrived, close the windows that end by ``close_until``, and stop.

@@ -1,6 +1,7 @@
 """Expected rows of the jobs that look after the chats table and its archive."""
 
 import math
+import re
 from datetime import UTC, datetime
 from itertools import groupby, zip_longest
 

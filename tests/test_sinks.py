@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from driftload.files import Draft
 from driftload.jobs.loading import load_windows
-from driftload.operators.evolution import ADD_ONLY
+from driftload.operators.evolution import ADD_ONLY, MAX_DEPTH
 from driftload.operators.latest import window_winners
+from driftload.reports.loads import whereabouts
 from driftload.session import concurrently
 from driftload.sinks import archive
 from driftload.sinks.batches import BatchFolder
@@ -67,6 +68,15 @@ def test_any_key_can_be_a_column(spark, table):
     assert [row.asDict() for row in table.snapshot().columns().collect()] == [sent]
 
 
+@pytest.mark.parametrize(("opening", "closing", "levels"), [('{"s":"x","a":', "}", 1), ('{"s":"x","a":[', "]}", 2)])
+def test_a_record_too_deep_for_columns_is_quarantined_and_stops_nothing(spark, table, opening, closing, levels):
+    deepest = MAX_DEPTH // levels
+    texts = [opening * times + "null" + closing * times for times in (deepest, 10 * deepest)]
+    load_windows(table, "load", "test", records(spark, texts), ADD_ONLY)
+    load_windows(table, "again", "test", records(spark, texts), ADD_ONLY)
+    assert_rows(whereabouts(table), "reason, value_count", [(None, deepest), ("unknown_field", 10 * deepest)] * 2)
+
+
 def test_adopted_rows_are_not_copied_and_read_null_in_added_fields(spark, table, tmp_path):
     spark.sql("SELECT 'old' AS id, named_struct('a', 1L) AS o").write.parquet(str(tmp_path / "old"))
     stored = schema(field("Id", "STRING"), field("o", "RECORD", fields=[field("a", "INTEGER")]))
