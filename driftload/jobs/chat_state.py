@@ -58,23 +58,24 @@ class CurrentChats:
 
     def set_aside(self) -> DataFrame:
         """The records that had no string id."""
-        return self._table.upserts.read("set_aside", "publish_time STRING, message_id BIGINT, pos INT, state STRING")
+        columns = "publish_time STRING, message_id BIGINT, pos INT, state STRING"
+        return self._table.upserts.read("set_aside", columns).dropDuplicates(["message_id", "pos"])
 
     def seed(self, rows: DataFrame) -> None:
         """Start from the latest stored row of each chat."""
         whole = rows.selectExpr("*", f"struct(id AS {ID_FIELD}, * EXCEPT (id)) AS row")
         state = json_line("row", whole.schema["row"].dataType).alias("state")
-        self._table.upsert(0, _stored_versions(whole, state, F.lit("kept").alias("merge_action")))
+        self._table.upsert(_stored_versions(whole, state, F.lit("kept").alias("merge_action")))
 
-    def merge(self, number: int, messages: DataFrame) -> None:
-        """Merge batch ``number``, from 1."""
+    def merge(self, messages: DataFrame) -> None:
+        """Merge a batch of messages. Batches may come in any order, and more than once."""
         # A record without an id is a group of its own, so that all of them can be set aside.
         versions = _sent_versions(messages).selectExpr("*", "IF(id IS NULL, struct(message_id, pos), NULL) AS alone")
         latest = keep_last(versions, ("id", "alone"), PUBLISH_ORDER)
         with cached(latest.selectExpr("id", *self._ORDER, "to_json(record) AS state")) as sent:
             action = "IF(stored.merge_action != 'inserted', 'updated', 'inserted') AS merge_action"
             changes = self._table.changes(sent.where("id IS NOT NULL"), self._table.rows("merge_action"))
-            self._table.upsert(number, changes.selectExpr("*", action), {"set_aside": sent.where("id IS NULL")})
+            self._table.upsert(changes.selectExpr("*", action), {"set_aside": sent.where("id IS NULL")})
 
 
 def status_history(rows: DataFrame, messages: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from driftload.functions import sql
 from driftload.operators.conform import conform
 from driftload.operators.evolution import Policy, plan_growth, profile_findings
-from driftload.operators.fit import AFTER_OWN_WINDOW, fitting, inspect, judge
+from driftload.operators.findings import inspect
+from driftload.operators.fit import AFTER_OWN_WINDOW, fitting, judge
 from driftload.operators.payloads import DEAD_LETTER_REASONS, dead_letters
 from driftload.schema import Growth, TableSchema
 from driftload.session import cached

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from driftload.functions import sql
 from driftload.functions.times import stamp_hour
 from driftload.operators.conform import conform
-from driftload.operators.fit import fitting, inspect, judge, rejected
+from driftload.operators.findings import inspect
+from driftload.operators.fit import fitting, judge, rejected
 from driftload.operators.latest import keep_last
 from driftload.schema import FLOAT, INTEGER, Growth
 from driftload.session import cached

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from driftload.functions import sql
 from driftload.functions.columns import constant_frame
 from driftload.functions.json_paths import path_slot
-from driftload.operators.fit import MISSING
+from driftload.operators.findings import MISSING
 from driftload.operators.inference import CONFLICT, merged_type
 from driftload.schema import ADDED, ARRAY, ELEMENTS, RECORD, RELAXED, SCALARS, Change, Field, Growth, TableSchema
 

@@ -6,13 +6,13 @@ rows sends one row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.json_values import comparison_key, members, value_at
 from driftload.functions.times import window_start
-from driftload.operators.payloads import STAMP_FIELD, array_elements, stamp
+from driftload.operators.payloads import records_and_dead_letters, stamp
 
 ID_FIELD = "Id"
 PUBLISH_ORDER = ("publish_time", "message_id", "pos")
@@ -40,66 +40,25 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_
 def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
     """Each window's stamped winners and its dead letters, from one reading of array messages.
 
-    A winner is the last published record of its id in its window. A dead letter has ``reason`` and
-    ``data`` in place of a ``record``, and comes once however often it was delivered. On a stream with
-    a watermark, a window's rows come when it closes.
+    A winner is the last published record of its id in its window. A dead letter has ``reason``,
+    ``positions`` and ``data`` in place of a ``record``, and comes once however often it was delivered.
+    On a stream with a watermark, a window's rows come when it closes.
     """
-    # Records cross the shuffle, and wait in a stream's state, in their compact form.
     record_id = comparison_key(f"try_variant_get(record, {sql.string(f'$.{id_field}')})")
-    candidates = (
-        array_elements(messages, "VARIANT")
-        .where("record IS NOT NULL OR reason IS NOT NULL")
-        .selectExpr(
-            f"window(publish_time, '{seconds} seconds') AS window",
-            f"IF(reason IS NULL, {record_id}, concat_ws('#', string(message_id), string(pos))) AS id_key",
-            *PUBLISH_ORDER,
-            "record",
-            "reason",
-            "data",
-        )
+    candidates = records_and_dead_letters(messages).selectExpr(
+        f"window(publish_time, '{seconds} seconds') AS window",
+        f"IF(dead IS NULL, {record_id}, '#' || string(message_id)) AS id_key",
+        *PUBLISH_ORDER,
+        "record",
+        "dead",
     )
+    # Records cross the shuffle, and wait in a stream's state, in their compact form. Only winners are opened.
     kept = keep_last(candidates, ("window", "id_key"), PUBLISH_ORDER)
     opened = f"{members('record')} AS record"
-    return stamp(kept.selectExpr("window.start AS window_start", *PUBLISH_ORDER, opened, "reason", "data"))
+    return stamp(kept.selectExpr("window.start AS window_start", *PUBLISH_ORDER, opened, "dead.*"))
 
 
 def window_winners(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
     """The winners among the :func:`window_outcomes`."""
-    return window_outcomes(messages, seconds, id_field).where("reason IS NULL").drop("reason", "data")
-
-
-def last_values(grouped: DataFrame, with_values: bool = True) -> DataFrame:
-    """One row per window group, whose ``fields`` hold the last non-null ``value`` of each top-level ``key``.
-
-    ``inherited`` marks the fields that the group's last record lacks. The stamp, which every record is
-    given here, shows which one is the last; it is left out of the result.
-    """
-    filled = f"map_filter(record, (key, value) -> key != '{STAMP_FIELD}' AND NOT is_variant_null(value))"
-    versions = grouped.selectExpr(*WINDOW_GROUP, f"struct({', '.join(PUBLISH_ORDER)}) AS sent", f"{filled} AS filled")
-    kept_values = "map_values(filled)" if with_values else "array()"
-    listed = versions.selectExpr("* EXCEPT (filled)", "map_keys(filled) AS keys", f"{kept_values} AS values")
-    # Of the records that fill the same keys, only the last can matter.
-    values = keep_last(listed, (*WINDOW_GROUP, "keys"), ["sent"]).selectExpr(
-        *WINDOW_GROUP, "sent", f"inline(arrays_zip(array_append(keys, '{STAMP_FIELD}'), values)) AS (key, value)"
-    )
-    # Spark keeps one row per key in each task before it shuffles. The hash in front makes its sort cheap.
-    newest_first = Window.partitionBy(F.xxhash64(*WINDOW_GROUP, "key"), *WINDOW_GROUP, "key").orderBy(F.desc("sent"))
-    marked = "named_struct('key', field.key, 'value', field.value, 'inherited', field.sent < last_sent)"
-    fields = f"transform(filter(found, field -> field.key != '{STAMP_FIELD}'), field -> {marked})"
-    return (
-        values.withColumn("place", F.row_number().over(newest_first))
-        .where("place = 1")
-        .groupBy(F.xxhash64(*WINDOW_GROUP), *WINDOW_GROUP)
-        .agg(F.expr("collect_list(struct(sent, key, value)) AS found"))
-        .selectExpr(*WINDOW_GROUP, f"{sql.let('last_sent', 'array_max(found.sent)', fields)} AS fields")
-    )
-
-
-def merge_fields(grouped: DataFrame) -> DataFrame:
-    """One ``record`` per window group, made of each key's last non-null value."""
-    return last_values(grouped).selectExpr(
-        *WINDOW_GROUP,
-        "map_from_arrays(fields.key, fields.value) AS record",
-        "bigint(size(fields)) AS filled_keys",
-        "bigint(size(filter(fields, field -> field.inherited))) AS inherited_keys",
-    )
+    outcomes = window_outcomes(messages, seconds, id_field)
+    return outcomes.where("reason IS NULL").select("window_start", *PUBLISH_ORDER, "record")

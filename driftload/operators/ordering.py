@@ -89,6 +89,7 @@ class OrderedGroups:
     """Rows in slices of ``(keys, order)``. Keys must not be null."""
 
     rows: DataFrame
+    slices: int
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -96,8 +97,8 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         # Spark reads the rows once more to draw range bounds, and draws new ones for every evaluation.
         with cached(rows):
-            sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-            return cls(materialize(sliced), keys, order)
+            sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order)
 
     def where(self, condition: str) -> "OrderedGroups":
         return replace(self, rows=self.rows.where(condition))
@@ -105,8 +106,9 @@ class OrderedGroups:
     def measure(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure."""
         within = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
+        one_slice_per_task = self.rows.repartitionById(self.slices, F.col(_SLICE))
         # Only the first and the last key of a slice can go on in another: two rows per slice at most.
-        joined = self.rows.join(F.broadcast(self._from_other_slices(measures)), [_SLICE, *self.keys], "left")
+        joined = one_slice_per_task.join(F.broadcast(self._from_other_slices(measures)), [_SLICE, *self.keys], "left")
         columns = {name: m.combine(m.scan(m.value, within), F.col(name)) for name, m in measures.items()}
         return replace(self, rows=joined.withColumns(columns))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
+from driftload.functions.columns import with_costly_column
 from driftload.functions.json_values import RECORD_TYPE, json_type, members, with_fields
 from driftload.functions.times import stamp_text
 from driftload.schema import STRING
@@ -22,7 +23,7 @@ DEAD_LETTER_REASONS = (INVALID_UTF8, INVALID_JSON, NOT_ARRAY, NOT_OBJECT)
 # The ``pos`` of a row that stands for a whole message.
 WHOLE_MESSAGE = -1
 STAMP_FIELD = "publish_time"
-DEAD_LETTERS = "message_id BIGINT, pos INT, publish_time TIMESTAMP, reason STRING, data BINARY"
+DEAD_LETTERS = "message_id BIGINT, publish_time TIMESTAMP, reason STRING, positions ARRAY<INT>, data BINARY"
 
 
 def only(*keys: str) -> str:
@@ -94,22 +95,47 @@ def _objects_in(messages: DataFrame, values: str) -> DataFrame:
 
 
 def array_elements(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
-    """One row per array element, with its ``pos`` and either its ``record`` or a ``reason`` and the ``data``.
+    """One row per array element, with its ``pos`` and, if it is an object, its ``record``.
 
-    A message without elements keeps one row at :data:`WHOLE_MESSAGE`, which for an empty array has
-    neither record nor reason. As a VARIANT, a record takes half the space that it takes as a map.
+    A message without elements keeps one row at :data:`WHOLE_MESSAGE`, with a ``reason`` if it is invalid.
     """
-    is_object = f"try_cast(element AS {only()}) IS NOT NULL" if record_type == "VARIANT" else "element IS NOT NULL"
     return (
         _parse_arrays(messages, record_type)
-        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (place, element)")
+        .selectExpr("* EXCEPT (data, elements)", "posexplode_outer(elements) AS (pos, record)")
+        .fillna(WHOLE_MESSAGE, "pos")
+    )
+
+
+def check_arrays(messages: DataFrame) -> DataFrame:
+    """Add each array message's ``elements`` as VARIANT, and the ``positions`` of what cannot become a record.
+
+    A message that has such positions gets a ``reason`` and keeps its ``data``.
+    """
+    strays = f"transform(elements, (element, pos) -> IF(try_cast(element AS {only()}) IS NULL, pos, NULL))"
+    return (
+        _parse_arrays(messages, "VARIANT")
+        .transform(with_costly_column, "positions", f"coalesce(array_compact({strays}), array({WHOLE_MESSAGE}))")
+        .selectExpr("* EXCEPT (reason)", f"IF(size(positions) > 0, nvl(reason, '{NOT_OBJECT}'), NULL) AS reason")
+        .transform(_keep_data_of_dead_letters)
+    )
+
+
+def records_and_dead_letters(messages: DataFrame) -> DataFrame:
+    """One row per object in an array, and one at :data:`WHOLE_MESSAGE` for a message with anything else in it.
+
+    The former have their ``record`` as a VARIANT, which takes half the space of a map. The latter have
+    the columns of :func:`check_arrays` in the struct ``dead``.
+    """
+    with_room_in_front = "concat(array(CAST(NULL AS VARIANT)), nvl(elements, array()))"
+    return (
+        check_arrays(messages)
+        .selectExpr("* EXCEPT (elements)", f"posexplode({with_room_in_front}) AS (place, record)")
+        .where(f"IF(place = 0, reason IS NOT NULL, try_cast(record AS {only()}) IS NOT NULL)")
         .selectExpr(
-            "* EXCEPT (place, element, reason)",
-            f"nvl(place, {WHOLE_MESSAGE}) AS pos",
-            f"IF({is_object}, element, NULL) AS record",
-            f"IF(place IS NULL OR {is_object}, reason, '{NOT_OBJECT}') AS reason",
+            "* EXCEPT (place, reason, positions, data)",
+            "place - 1 AS pos",
+            "IF(place = 0, struct(reason, positions, data), NULL) AS dead",
         )
-        .transform(_keep_data_of_dead_letters)
     )
 
 
@@ -150,9 +176,12 @@ def copy_attributes(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
-    """The rows that have a ``reason``, as :data:`DEAD_LETTERS` with their message's original bytes."""
-    pos = "pos" if "pos" in parsed.columns else f"{WHOLE_MESSAGE} AS pos"
-    return parsed.where("reason IS NOT NULL").selectExpr("message_id", pos, "publish_time", "reason", "data")
+    """The messages that have a ``reason``, as :data:`DEAD_LETTERS`.
+
+    A message's original bytes come once, however many of its elements are at fault.
+    """
+    positions = "positions" if "positions" in parsed.columns else f"array({WHOLE_MESSAGE}) AS positions"
+    return parsed.where("reason IS NOT NULL").selectExpr("message_id", "publish_time", "reason", positions, "data")
 
 
 def salvage(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:

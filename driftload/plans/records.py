@@ -9,17 +9,11 @@ from driftload.functions.columns import size_or_null
 from driftload.functions.json_paths import value_count
 from driftload.functions.json_values import boolean_at, elements, integer_at, key_count, number_at, string_at, value_at
 from driftload.functions.times import DAY, HOUR, date_label, end_label, file_label, stamp_label, start_label
-from driftload.operators.latest import (
-    PUBLISH_ORDER,
-    WINDOW_GROUP,
-    keep_last,
-    merge_fields,
-    window_winners,
-    with_window_group,
-)
+from driftload.operators.latest import PUBLISH_ORDER, WINDOW_GROUP, keep_last, window_winners, with_window_group
+from driftload.operators.partial_updates import merge_fields
 from driftload.operators.payloads import (
-    array_elements,
     array_records,
+    check_arrays,
     copy_attributes,
     count_elements,
     dead_letters,
@@ -35,6 +29,8 @@ from driftload.streaming.windowed import window_counts
 
 logger = logging.getLogger(__name__)
 
+_LETTER_COUNT = "sum(size(positions)) AS dead_letters"
+
 
 def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each change message a verdict, with its element counts, size and number of deliveries."""
@@ -49,30 +45,25 @@ def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dead_letters(data: Dataset) -> DataFrame:
-    changes, cases = array_elements(data.changes(), only()), parse_objects(data.cases(), only())
-    return by_feed(dead_letters(changes), dead_letters(cases)).dropDuplicates(["feed", "message_id", "pos"])
+    changes, cases = check_arrays(data.changes()), parse_objects(data.cases(), only())
+    return by_feed(dead_letters(changes), dead_letters(cases)).dropDuplicates(["feed", "message_id"])
 
 
 def invalid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per feed, day and reason what cannot become a record, to see when a publisher went wrong."""
     letters = _dead_letters(Dataset(spark, data_dir))
-    return letters.groupBy("feed", date_label("publish_time"), "reason").agg(F.expr("count(*) AS dead_letters"))
+    return letters.groupBy("feed", date_label("publish_time"), "reason").agg(F.expr(_LETTER_COUNT))
 
 
 def dead_letter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what cannot become a record, with its original bytes, and the counts per feed and reason."""
     space = Workspace(spark, data_dir)
     stored = space.write_and_read("dead_letters", _dead_letters(space.data))
-    counts = space.write_and_read("dead_letter_counts", stored.groupBy("feed", "reason").count())
+    counts = space.write_and_read("dead_letter_counts", stored.groupBy("feed", "reason").agg(F.expr(_LETTER_COUNT)))
     if logger.isEnabledFor(logging.INFO):
         logger.info("dead letters per feed and reason: %s", sorted(map(tuple, counts.collect())))
-    return stored.select(
-        "feed",
-        "message_id",
-        "pos",
-        "reason",
-        stamp_label("publish_time"),
-        F.sha2("data", 256).alias("data_sha256"),
+    return stored.withColumn("data_sha256", F.sha2("data", 256)).select(
+        "feed", "message_id", F.explode("positions").alias("pos"), "reason", stamp_label("publish_time"), "data_sha256"
     )
 
 

@@ -9,7 +9,8 @@ from driftload.jobs.loading import grow_schema
 from driftload.jobs.repair import grow_schemas
 from driftload.jobs.routing import load_leniently
 from driftload.operators.evolution import ADD_AND_RELAX, changes_frame, profile_findings
-from driftload.operators.fit import clashes, inspect
+from driftload.operators.findings import inspect
+from driftload.operators.fit import clashes
 from driftload.operators.inference import infer_fields, temporal_fields
 from driftload.operators.latest import window_winners
 from driftload.operators.payloads import array_records, object_records, parse_texts, stamp

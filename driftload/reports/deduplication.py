@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from driftload.functions.json_values import comparison_key, string_at
 from driftload.functions.times import MICROS, date_label, window_start
-from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, last_values, with_window_group
+from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, with_window_group
 from driftload.operators.ordering import OrderedGroups, previous
-from driftload.operators.payloads import (
-    STAMP_FIELD,
-    WHOLE_MESSAGE,
-    array_elements,
-    array_records,
-    first_deliveries,
-    only,
-    salvage,
-)
+from driftload.operators.partial_updates import FILLED_FIELDS, last_values
+from driftload.operators.payloads import WHOLE_MESSAGE, array_elements, array_records, first_deliveries, only, salvage
 from driftload.session import SHUFFLE_PARTITIONS, materialize
 
 # Change times like 2024-03-04T10:00:00.000Z, which order correctly as text.
@@ -39,7 +32,7 @@ def account_for_deliveries(messages: DataFrame, seconds: int) -> DataFrame:
         "messages": "count_if(pos <= 0)",
         "invalid_messages": f"count_if(pos = {WHOLE_MESSAGE} AND reason IS NOT NULL)",
         "empty_messages": f"count_if(pos = {WHOLE_MESSAGE} AND reason IS NULL)",
-        "non_object_elements": "count_if(pos >= 0 AND reason IS NOT NULL)",
+        "non_object_elements": "count_if(pos >= 0 AND id_key IS NULL)",
         "records": "count(id_key)",
         "kept_records": "count(DISTINCT id_key)",
     }
@@ -163,8 +156,7 @@ def salvage_effects(messages: DataFrame, seconds: int) -> DataFrame:
 
 def field_changes(messages: DataFrame) -> DataFrame:
     """For each record, the top-level keys in which it differs from the one before it with its id."""
-    filled = f"map_filter(record, (key, value) -> key != '{STAMP_FIELD}' AND NOT is_variant_null(value))"
-    state = F.expr(f"transform_values({filled}, (_, value) -> {comparison_key('value')}) AS state")
+    state = F.expr(f"transform_values({FILLED_FIELDS}, (_, value) -> {comparison_key('value')}) AS state")
     records = array_records(first_deliveries(messages))
     versions = records.select(string_at(ID_FIELD), *PUBLISH_ORDER, state).where("id IS NOT NULL")
     pairs = OrderedGroups.of(versions, ["id"], PUBLISH_ORDER).measure(before=previous("publish_time", "state")).rows

@@ -11,7 +11,8 @@ from driftload.functions.columns import constant_frame, with_costly_column
 from driftload.functions.json_paths import nodes, path_step
 from driftload.functions.times import DAY, date_label, window_start
 from driftload.operators.evolution import ADD_ONLY, plan_growth, profile_findings
-from driftload.operators.fit import AFTER_OWN_WINDOW, BEFORE_OWN_WINDOW, faults, inspect
+from driftload.operators.findings import inspect
+from driftload.operators.fit import AFTER_OWN_WINDOW, BEFORE_OWN_WINDOW, faults
 from driftload.operators.inference import count_values, infer_field_coverage, merged_type, shape
 from driftload.operators.latest import PUBLISH_ORDER
 from driftload.operators.ordering import OrderedGroups, previous

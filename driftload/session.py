@@ -76,7 +76,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the actions in the block. Its lineage stays, so lost blocks are computed again."""
-    frame.persist()
+    # Otherwise a cached shuffle keeps all its partitions, however small, and so do the files written from it.
+    with default_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

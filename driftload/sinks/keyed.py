@@ -58,19 +58,19 @@ class UpsertTable:
         offered, held = (f"struct({', '.join(row + name for name in self._order)})" for row in ("", "stored."))
         return updates.join(current, self._keys, "left").where(f"stored IS NULL OR {offered} > {held}")
 
-    def upsert(
-        self, number: int, rows: DataFrame, beside: Mapping[str, DataFrame] | None = None, state: dict | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, beside: Mapping[str, DataFrame] | None = None, state: dict | None = None) -> None:
         """Merge ``rows`` in, and write the datasets ``beside`` them in the same step.
 
-        Upserts are numbered upwards; repeating one does nothing.
+        Merging the same rows again, as after a restart, changes no row.
         """
-        name, layers = f"{number:012d}", self.layers()
+        layers = self.layers()
+        name = f"{int(layers[-1]) + 1 if layers else 0:012d}"
         kept = self._settled(layers)
         absorbed = self.upserts.read("rows", self._columns, layers[kept:])
         merged = keep_last(absorbed.union(rows.selectExpr(*absorbed.columns)), self._keys, self._order)
         note = {"layers": [*layers[:kept], name], "state": state or {}}
-        self.upserts.write(name, {"rows": merged, **(beside or {})}, note)
+        if not self.upserts.write(name, {"rows": merged, **(beside or {})}, note):
+            raise RuntimeError(f"another job wrote to {self.upserts.root.path} at the same time")
 
     def _settled(self, layers: list[str]) -> int:
         """How many of the oldest layers an upsert leaves alone."""

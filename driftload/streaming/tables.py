@@ -11,7 +11,8 @@ from driftload.files import Location
 from driftload.functions import sql
 from driftload.functions.json_values import string_at
 from driftload.functions.times import DAY, HOUR
-from driftload.operators.fit import UNKNOWN_FIELD, faults, fitting, inspect
+from driftload.operators.findings import inspect
+from driftload.operators.fit import UNKNOWN_FIELD, faults, fitting
 from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, window_winners
 from driftload.operators.payloads import DEAD_LETTERS, dead_letters, object_records, only, parse_objects, parse_texts
 from driftload.schema import SCALARS, Growth, TableSchema
@@ -98,11 +99,11 @@ class LatestObjects:
 
     def set_aside(self) -> DataFrame:
         """Invalid payloads and records without a string id."""
-        return self._table.upserts.read("set_aside", DEAD_LETTERS)
+        return self._table.upserts.read("set_aside", DEAD_LETTERS).dropDuplicates(["message_id"])
 
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+    def _upsert(self, batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
-            self._table.upsert(batch_id, fitting(batch), {"set_aside": dead_letters(batch)})
+            self._table.upsert(fitting(batch), {"set_aside": dead_letters(batch)})
 
 
 class CorrectedWinners:
@@ -128,7 +129,7 @@ class CorrectedWinners:
         """The stamped winners as JSON ``text``; see :meth:`driftload.sinks.keyed.UpsertTable.rows`."""
         return self._table.rows(*columns)
 
-    def _upsert(self, messages: DataFrame, batch_id: int) -> None:
+    def _upsert(self, messages: DataFrame, _batch_id: int) -> None:
         first, last = messages.selectExpr("min(unix_seconds(publish_time))", "max(unix_seconds(publish_time))").first()
         if first is None:
             return
@@ -140,4 +141,4 @@ class CorrectedWinners:
         changes = self._table.changes(winners, stored).selectExpr(
             "*", "to_json(record) AS text", f"nvl(stored.corrections, 0) + int({is_closed}) AS corrections"
         )
-        self._table.upsert(batch_id, changes, state={"seen_until": max(seen_until, last)})
+        self._table.upsert(changes, state={"seen_until": max(seen_until, last)})

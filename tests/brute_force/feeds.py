@@ -45,7 +45,8 @@ def dead_letter_store(t):
     for feed, kind in (("changes", list), ("cases", dict)):
         for c in m.once(t.feeds[feed]):
             letters = [(-1, fault(c, kind))] if fault(c, kind) else [(pos, "not_object") for pos in strays(c)]
-            yield from ((feed, c["message_id"], *letter, stamp(c["publish_time"]), digest(c["data"])) for letter in letters)
+            for letter in letters:
+                yield feed, c["message_id"], *letter, stamp(c["publish_time"]), digest(c["data"])
 
 
 def unwrap_change_records(t):
@@ -98,7 +99,8 @@ def message_accounting(t):
         records = m.array_records(messages)
         invalid, empty = sum(bool(fault(c, list)) for c in messages), sum(m.payload(c) == [] for c in messages)
         others, kept = sum(len(strays(c)) for c in messages), len(m.winners(records))
-        yield label(start), len(deliveries), len(messages), invalid, empty, others, len(records), kept, len(records) - kept
+        fates = len(records), kept, len(records) - kept
+        yield label(start), len(deliveries), len(messages), invalid, empty, others, *fates
 
 
 def dead_letter_salvage(t):
@@ -179,7 +181,8 @@ def volume_baseline_alerts(t):
         if counts := Counter(floor(c["publish_time"]) for c in m.once(messages)):
             step = timedelta(hours=1)
             hours = [min(counts) + n * step for n in range((max(counts) - min(counts)) // step + 1)]
-            design = np.array([[h.weekday() == n for n in range(7)] + [h.hour == n for n in range(24)] for h in hours], float)
+            flags = [[h.weekday() == n for n in range(7)] + [h.hour == n for n in range(24)] for h in hours]
+            design = np.array(flags, float)
             fitted = design @ np.linalg.pinv(design, 1e-10) @ np.log1p([counts[h] for h in hours])
             for h, baseline in zip(hours, np.exp(fitted).tolist()):
                 yield feed, label(h), counts[h], baseline, counts[h] + 1 < baseline / 3

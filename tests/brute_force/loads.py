@@ -35,7 +35,8 @@ def windowed_load_evolving(t):
 
 def windowed_load_from_options(t):
     for start, loaded, refused, _ in windows_loaded(t, t.schema("crm.chats"), 5430):
-        yield label(start), label(start, 5430), m.day(start), m.file_label(start, 5430), len(loaded + refused), len(loaded)
+        labels = label(start), label(start, 5430), m.day(start), m.file_label(start, 5430)
+        yield *labels, len(loaded + refused), len(loaded)
 
 
 def windowed_load_restart(t):
@@ -178,10 +179,11 @@ def conform_chat_records(t):
     schema = t.schema("crm.chats")
     for r in t.records:
         if not schema.mismatches(v := r.stamped):
-            typed = v.get("wait_seconds"), number(v, "response_avg"), v.get("is_deleted"), string(v, "visitor.geo.postcode")
+            typed = v.get("wait_seconds"), number(v, "response_avg"), v.get("is_deleted")
+            postcode = string(v, "visitor.geo.postcode")
             tags = None if v.get("tags") is None else len(v["tags"])
             last_transfer = string((v.get("transfers") or [None])[-1], "to_owner")
-            yield *r.ref, r.id, stamp(r.time), *typed, tags, last_transfer, len(schema.unknown(v))
+            yield *r.ref, r.id, stamp(r.time), *typed, postcode, tags, last_transfer, len(schema.unknown(v))
 
 
 def failed_row_batches(t):

@@ -50,7 +50,8 @@ def approx_hot_ids(t, rows):
 
 
 def stream_processing_time_batches(t, rows):
-    assert Counter(row[:3] for row in rows) == Counter((r["message_id"], r["destination"], r["record"]) for r in t.failed)
+    sent = Counter((r["message_id"], r["destination"], r["record"]) for r in t.failed)
+    assert Counter(row[:3] for row in rows) == sent
     sizes = Counter((destination, start) for _, destination, _, start, _ in rows)
     assert all(start % 3 == 0 and size == sizes[destination, start] for _, destination, _, start, size in rows)
 

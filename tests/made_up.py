@@ -22,8 +22,8 @@ IDS = ['"a"'] * 9 + [f'"c{n}"' for n in range(24)] + [
 ]
 KEYS = [
     *("", " ", "a.b", "a", "b", "x[]", "`", "a`b", "é", "É", "${env:HOME}", "it's", 'q"q', "back\\slash", "new\nline"),
-    *("_origin", "__ORIGIN", "row", "record", "route", "as_of", "element", "c0", "_metadata", "k,v=1;(){}", "t:INTEGER"),
-    *("ID", "Status", "publish_time", "attribute_source", "\U0001f600", "￿", "discount", "origin"),
+    *("_origin", "__ORIGIN", "row", "record", "route", "as_of", "element", "c0", "_metadata", "k,v=1;(){}"),
+    *("t:INTEGER", "ID", "Status", "publish_time", "attribute_source", "\U0001f600", "￿", "discount", "origin"),
 ]
 SCALARS = {
     "STRING": [
@@ -69,7 +69,9 @@ class Author:
             return self.pick(SCALARS[self.pick(list(SCALARS))] + ['{"b":1}', "[[1],[2.5]]"])
         if spec["mode"] == "REPEATED":
             return "[" + ",".join(self.value(spec | {"mode": "NULLABLE"}) for _ in range(self.pick([0, 1, 2]))) + "]"
-        return self.object(self.members(spec["fields"], 0.7)) if spec["type"] == "RECORD" else self.pick(SCALARS[spec["type"]])
+        if spec["type"] == "RECORD":
+            return self.object(self.members(spec["fields"], 0.7))
+        return self.pick(SCALARS[spec["type"]])
 
     def members(self, fields, share):
         return [(f["name"], self.value(f)) for f in fields if self.chance(0.98 if f["mode"] == "REQUIRED" else share)]
@@ -88,7 +90,8 @@ class Author:
         if not self.chance(0.2):
             return text
         tails = (text + tail for tail in ("]", "}", " x", ",1", ",1]", " \t\r\n", "\x00"))
-        others = (None, "", "null", "3", "{}", "[]", "[NaN]", '"[1,{}]"', json.dumps(text), json.dumps(json.dumps(text)))
+        quoted = json.dumps(text)
+        others = (None, "", "null", "3", "{}", "[]", "[NaN]", '"[1,{}]"', quoted, json.dumps(quoted))
         return self.pick([*tails, *others, text[:-1], text[1:-1], " " + text, "﻿" + text, text.replace('"', "'")])
 
     def time(self):
@@ -99,7 +102,8 @@ class Author:
         rows = []
         for message_id in self.random.sample(range(-count, count), count):
             text, published = self.damaged(payload()), self.time()
-            attributes = {key: self.pick(["web", " Web", "", None]) for key in self.random.sample(["source", "Source", "event", "trace"], 2)}
+            keys = self.random.sample(["source", "Source", "event", "trace"], 2)
+            attributes = {key: self.pick(["web", " Web", "", None]) for key in keys}
             row = {
                 "message_id": message_id,
                 "publish_time": published,
@@ -127,9 +131,11 @@ def _rows(author, stored):
     schemas = {row["table_id"]: json.loads(row["schema_json"]) for row in stored}
     chats, cases, pick = schemas["crm.chats"], schemas["crm.cases"], author.pick
 
+    def element():
+        return author.record(chats) if author.chance(0.95) else pick(["1", "null", "[{}]"])
+
     def array():
-        elements = (author.record(chats) if author.chance(0.95) else pick(["1", "null", "[{}]"]) for _ in range(pick([1, 2, 3])))
-        return "[" + ",".join(elements) + "]"
+        return "[" + ",".join(element() for _ in range(pick([1, 2, 3]))) + "]"
 
     def chat():
         return {
@@ -152,7 +158,12 @@ def _rows(author, stored):
 
     def failed():
         record = author.damaged(author.record(cases))
-        return {"message_id": pick(range(150)), "destination": pick(DESTINATIONS), "proc_time": author.time(), "record": record}
+        return {
+            "message_id": pick(range(150)),
+            "destination": pick(DESTINATIONS),
+            "proc_time": author.time(),
+            "record": record,
+        }
 
     odd_fields = [field("a.b", "RECORD", "REPEATED", [field("`", "RECORD", fields=[])]), author.extras[-3]]
     return {

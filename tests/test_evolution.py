@@ -5,7 +5,8 @@ import pytest
 from driftload.operators import evolution
 from driftload.operators.conform import conform
 from driftload.operators.evolution import ADD_AND_RELAX, ADD_ONLY, SchemaTooWide, plan_growth, profile_findings
-from driftload.operators.fit import AFTER_OWN_WINDOW, inspect, judge
+from driftload.operators.findings import inspect
+from driftload.operators.fit import AFTER_OWN_WINDOW, judge
 from driftload.operators.inference import infer_fields
 from tests.brute_force import model
 from tests.made_up import Author

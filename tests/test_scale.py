@@ -59,7 +59,8 @@ def test_a_scan_reads_only_the_columns_that_are_used(sample, plan_of):
 
 def test_testing_records_against_a_schema_moves_none_of_them(spark, data_root, plan_of):
     data = Dataset(spark, str(data_root / "sf0.001"))
-    plan = plan_of(judge_against(object_records(data.read("case_messages")), data.schema(CASES)).where("reason IS NULL"))
+    judged = judge_against(object_records(data.read("case_messages")), data.schema(CASES))
+    plan = plan_of(judged.where("reason IS NULL"))
     assert "Exchange" not in plan and plan.count("parseJson") == 1
 
 

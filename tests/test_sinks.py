@@ -88,10 +88,9 @@ def test_adopted_rows_are_not_copied_and_read_null_in_added_fields(spark, table,
 
 def test_small_upserts_do_not_rewrite_a_large_table(spark, folder):
     latest = UpsertTable(folder, "key BIGINT, time INT", ["key"], ["time"], small_layer_bytes=0)
-    latest.upsert(0, spark.range(20_000).selectExpr("id AS key", "3 AS time"))
-    for number in range(1, 7):
-        latest.upsert(number, spark.sql(f"SELECT explode(array({number}L, -1L)) AS key, {number} AS time"))
-    latest.upsert(6, spark.sql("SELECT 0L AS key, 99 AS time"))
+    latest.upsert(spark.range(20_000).selectExpr("id AS key", "3 AS time"))
+    for number in (1, 2, 4, 6, 6, 5):
+        latest.upsert(spark.sql(f"SELECT explode(array({number}L, -1L)) AS key, {number} AS time"))
     assert latest.layers()[0] == f"{0:012d}" and 1 < len(latest.layers()) <= 4
     assert latest.rows().count() == 20_001
     assert_rows(latest.rows().where("time != 3"), "key, time", [(-1, 6), (4, 4), (5, 5), (6, 6)])
@@ -107,7 +106,8 @@ def test_the_first_row_of_a_key_stays(spark, folder):
 
 
 def archived_files(path):
-    return {file: [json.loads(line) for line in gzip.decompress(file.read_bytes()).splitlines()] for file in path.rglob("*.gz")}
+    texts = {file: gzip.decompress(file.read_bytes()) for file in path.rglob("*.gz")}
+    return {file: [json.loads(line) for line in text.splitlines()] for file, text in texts.items()}
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, archive.MAX_BROADCAST_BYTES])

@@ -74,6 +74,18 @@ def test_a_failure_between_archive_and_table_doubles_nothing(spark, run, table,
     assert "'loaded_rows': 2" in caplog.text
 
 
+def test_losing_all_cached_blocks_in_the_middle_of_a_load_loses_no_row(spark, run, table, inbox):
+    class LosesItsBlocks(WindowedLoad):
+        def archive(self, winners):
+            super().archive(winners)
+            for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+                blocks.unpersist(True)
+
+    inbox.send(change(1, 0, "a"), change(2, 1, "a"), change(3, 70, "b"))
+    run(END_OF_TIME, kind=LosesItsBlocks)
+    assert_rows(table.snapshot().columns(), "Id, n", [("a", 2), ("b", 3)])
+
+
 def test_every_winner_is_archived_and_what_is_not_loaded_is_kept_with_a_reason(spark, table, inbox, folder):
     table.create(schema(field("Id", "STRING", "REQUIRED"), field("n", "INTEGER")))
     broken = message(2, 1, b"\xff")
@@ -83,7 +95,7 @@ def test_every_winner_is_archived_and_what_is_not_loaded_is_kept_with_a_reason(s
     assert read_archive(spark, folder.path).count() == 2
     assert_rows(table.snapshot().columns(), "Id, n", [(None, 1)])
     assert_rows(table.snapshot().quarantine(), "pos, reason, field_path", [(1, "type_mismatch", "n")])
-    assert_rows(table.dead_letters(), "message_id, pos, reason", [(1, 2, "not_object"), (2, -1, "invalid_utf8")])
+    assert_rows(table.dead_letters(), "explode(positions), reason", [(2, "not_object"), (-1, "invalid_utf8")])
     assert_rows(table.log(), LOG, [(2, 1, 1, 2, 2)])
 
 
