@@ -27,6 +27,9 @@ class Location:
     def _hadoop(self):
         return self._to_hadoop(self.path)
 
+    def absolute(self) -> str:
+        return self._fs.makeQualified(self._hadoop).toString()
+
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 

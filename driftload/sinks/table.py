@@ -105,7 +105,7 @@ class Table:
         """
         self.store_schema(schema, SchemaVersion())
         if adopt is not None:
-            self.loads.write(_ADOPTED, note={"path": adopt})
+            self.loads.write(_ADOPTED, note={"path": Location(self.spark, adopt).absolute()})
         return self
 
     def append(

@@ -68,6 +68,10 @@ class StreamControl:
         (draft / "tick.json").write_text(json.dumps({"epoch": epoch}))
         draft.publish(f"until-{epoch}")
 
+    def is_drained(self) -> bool:
+        """Whether the job was told to close all windows, after which every new message would be late."""
+        return (self._ticks / f"until-{int(END_OF_TIME.timestamp())}").exists()
+
     @contextmanager
     def running(self, writer: DataStreamWriter, **trigger) -> Iterator[StreamingQuery]:
         """Run the job from its checkpoint until the block ends. The session's own settings go before the job's."""
