@@ -1,18 +1,22 @@
 """Correcting and reshaping loaded tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.times import stamp_hour
+from driftload.functions.typed_values import scalar_count
 from driftload.operators.conform import conform
 from driftload.operators.findings import inspect
-from driftload.operators.fit import fitting, judge, rejected
+from driftload.operators.fit import fitting, judge_against, rejected
+from driftload.operators.inference import merged_type
 from driftload.operators.latest import keep_last
-from driftload.schema import FLOAT, INTEGER, Growth
+from driftload.schema import FLOAT, INTEGER, SCALARS, STRING, Growth
 from driftload.session import cached
 from driftload.sinks.batches import BatchFolder
-from driftload.sinks.table import Table
+from driftload.sinks.table import Snapshot, Table
 
 REMOVALS = "id STRING, publish_time STRING, removed_rows BIGINT"
 RELOAD = "reload"
@@ -30,27 +34,55 @@ def remove_doubles(rows: DataFrame, output: BatchFolder, name: str) -> None:
         output.write(name, {"rows": kept.select(*rows.columns), "removals": removals})
 
 
-def widen_and_reload(table: Table) -> list[str]:
-    """Turn the INTEGER fields in which quarantined records hold fractions into FLOAT, and give their paths.
+def widen_and_reload(table: Table) -> dict[str, str]:
+    """Turn the INTEGER fields in which quarantined records hold fractions into FLOAT; see :func:`retype_and_reload`."""
+
+    def integers_with_fractions(seen: Snapshot, findings: DataFrame) -> dict[str, str]:
+        floats = findings.where(f"type = '{FLOAT}' AND {_is_stored_as(seen, INTEGER)}")
+        return {row.path: FLOAT for row in floats.select("path").distinct().collect()}
+
+    return retype_and_reload(table, integers_with_fractions)
+
+
+def type_empty_columns(table: Table) -> dict[str, str]:
+    """Give STRING fields without any value the type that their quarantined values share.
+
+    A field that starts out as null is added as STRING, and then refuses the numbers or booleans that it
+    was meant for. See :func:`retype_and_reload`.
+    """
 
-    Quarantined records that fit afterwards move into the table. If there is nothing to widen or to
+    def empty_strings(seen: Snapshot, findings: DataFrame) -> dict[str, str]:
+        refused = findings.where(_is_stored_as(seen, STRING)).groupBy("path").agg(merged_type())
+        wanted = dict(refused.where(sql.is_one_of("field_type", SCALARS)).collect())
+        counts = (F.sum(scalar_count("row", seen.schema.leading_to(path).struct_type())) for path in wanted)
+        held = seen.rows().agg(*counts).first() if wanted else ()
+        return {path: wanted[path] for path, count in zip(wanted, held, strict=True) if not count}
+
+    return retype_and_reload(table, empty_strings)
+
+
+def retype_and_reload(table: Table, choose: Callable[[Snapshot, DataFrame], dict[str, str]]) -> dict[str, str]:
+    """Rewrite the table with the new types that ``choose`` picks from the quarantine's findings, and give them.
+
+    Quarantined records that fit afterwards move into the table. If there is nothing to retype or to
     move, as on a second run, nothing is written. The table's loaders must be stopped meanwhile.
     """
     seen = table.snapshot()
-    is_integer = sql.is_one_of("path", (field.path for field in seen.schema.fields if field.type == INTEGER))
     # Only a fault in a field can be cured. A row that was set aside for another reason keeps that reason.
     retried = seen.quarantine().withColumn("reason", F.expr("IF(field_path IS NULL, reason, NULL)"))
-    with cached(inspect(retried, seen.schema)) as inspected:
-        floats = inspected.selectExpr("inline(findings)").where(f"type = '{FLOAT}' AND {is_integer}")
-        widened = sorted(row.path for row in floats.select("path").distinct().collect())
-        # The wider schema takes all that the stored one took, so the findings still apply.
-        target = Growth(seen.schema.retyped(widened, FLOAT))
-        judged = judge(inspected, target)
-        if widened or not fitting(judged).isEmpty():
-            old = seen.rows().withColumn("row", F.col("row").cast(target.schema.struct_type()))
-            reloaded = conform(fitting(judged), target).withColumn("route", F.lit(RELOAD))
-            table.rewrite(seen, target.schema, old.union(reloaded.select(*old.columns)), rejected(judged))
-    return widened
+    with cached(retried):
+        new_types = choose(seen, inspect(retried, seen.schema).selectExpr("inline(findings)"))
+        schema = seen.schema.retyped(new_types)
+        with cached(judge_against(retried, schema)) as judged:
+            if new_types or not fitting(judged).isEmpty():
+                old = seen.rows().withColumn("row", F.col("row").cast(schema.struct_type()))
+                reloaded = conform(fitting(judged), Growth(schema)).withColumn("route", F.lit(RELOAD))
+                table.rewrite(seen, schema, old.union(reloaded.select(*old.columns)), rejected(judged))
+    return new_types
+
+
+def _is_stored_as(seen: Snapshot, kind: str) -> str:
+    return sql.is_one_of("path", (field.path for field in seen.schema.fields if field.type == kind))
 
 
 def compact(table: Table) -> None:

@@ -18,38 +18,63 @@ def _change_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account per hour for every delivery of the change feed."""
+    """Account per hour for every delivery of the change feed, so that nothing vanishes unexplained.
+
+    Follows deliveries to distinct messages, to invalid and empty ones, and to kept and superseded records.
+    """
     return label_windows(deduplication.account_for_deliveries(_changes(spark, data_dir), HOUR))
 
 
 def dead_letter_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover records from wrongly wrapped change messages, and tell which would win their hour."""
+    """Recover records from change messages that are valid JSON in the wrong wrapping.
+
+    Takes bare objects and arrays that were encoded twice. ``wins`` tells whether a recovered record would
+    change its hour's result, and so whether replaying it matters.
+    """
     return label_windows(deduplication.salvage_effects(_changes(spark, data_dir), HOUR))
 
 
 def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields differ between consecutive snapshots of a chat."""
+    """Derive field-level changes from the feed's whole snapshots.
+
+    One row per record that has a predecessor with its id: the top-level keys that differ, and the time between
+    them.
+    """
     return deduplication.field_changes(Dataset(spark, data_dir).read("change_messages"))
 
 
 def dedup_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day and field the values lost by keeping only an hour's last update."""
+    """Test the assumption that an hour's last update holds all of a chat's fields.
+
+    Per day and key: the groups of hour and id that had a value, and how many lose it by keeping only the
+    winner.
+    """
     return deduplication.lost_values(_changes(spark, data_dir), HOUR)
 
 
 def stale_winner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours in which the last published record of a chat was not its newest state."""
+    """Find the hours in which keeping the last published record dropped a newer state.
+
+    One row per winner whose ``modified_at`` is older than that of another record of its id and hour.
+    """
     return label_windows(deduplication.stale_winners(_changes(spark, data_dir), HOUR, "modified_at"))
 
 
 def window_size_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare windows from 17 seconds to a day."""
+    """Compare windows from 17 seconds to a day, to choose a load's window size.
+
+    Longer windows mean fewer loads and fewer rows, but larger batches.
+    """
     sizes = [window_seconds(minutes) for minutes in (0.29, 1, 5, 60, 1440)]
     return deduplication.compare_window_sizes(_changes(spark, data_dir), sizes)
 
 
 def late_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What waiting from no time to a day after the end of each hour would lose."""
+    """Measure what each waiting time after an hour's end would lose, to choose the allowed lateness.
+
+    One row per delay from none to a day, with the late messages and records and the ids that would be lost or
+    stale.
+    """
     return deduplication.loss_by_delay(_changes(spark, data_dir), HOUR, (0, MINUTE, 10 * MINUTE, HOUR, DAY))
 
 
@@ -59,31 +84,49 @@ def attribute_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routing keys whose change messages arrived out of publish order."""
+    """Find the routing keys for which a loader that trusted the order of arrival would keep old states.
+
+    One row per key with a message that arrived after one published later, with the greatest such setback.
+    """
     return traffic.overtaken_keys(Dataset(spark, data_dir).read("change_messages"))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 longest silences of each feed, with the five-minute windows that they left empty."""
+    """Find the 20 longest silences of each feed, during which no window closes and no file appears.
+
+    Each comes with the number of five-minute windows that it left empty.
+    """
     gaps = traffic.longest_gaps(Dataset(spark, data_dir).deliveries(), 20, 5 * MINUTE)
     return gaps.withColumns({name: stamp_label(name) for name in ("gap_start", "gap_end")})
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different chats change per hour, per day and overall."""
+    """Estimate how many different chats change per hour, per day and overall.
+
+    That is the size of a window's load and of the state that it needs. Record counts are exact.
+    """
     return traffic.distinct_id_estimates(_change_ids(spark, data_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of delivery lag and payload size for both feeds."""
+    """Estimate daily percentiles of delivery lag and payload size, to set lateness and size executors.
+
+    Lag is in microseconds and may be negative where clocks differ.
+    """
     return traffic.lag_quantiles(Dataset(spark, data_dir).deliveries())
 
 
 def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chats that flood a day: all with 1 percent of its records, and none with less than half of that."""
+    """Find the few chats that flood a day of the change feed and skew its windows.
+
+    Reports every id with 1 percent of the day's records, and none with less than half of that.
+    """
     return traffic.hot_ids(_change_ids(spark, data_dir), min_share=0.0075)
 
 
 def volume_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which a feed brought less than a third of its usual volume."""
+    """Flag the hours in which a feed brought less than a third of its usual volume, as in an outage.
+
+    The usual volume is fitted per feed from the weekday and the hour of day. Empty hours get a row too.
+    """
     return label_windows(traffic.volume_baseline(Dataset(spark, data_dir).deliveries(), low_share=1 / 3))

@@ -2,13 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.functions.columns import size_or_null
 from driftload.functions.json_paths import value_count
 from driftload.functions.json_values import boolean_at, elements, integer_at, key_count, number_at, string_at, value_at
-from driftload.functions.times import DAY, HOUR, date_label, end_label, file_label, stamp_label, start_label
+from driftload.functions.times import (
+    DAY,
+    HOUR,
+    date_label,
+    end_label,
+    file_label,
+    label_windows,
+    stamp_label,
+    start_label,
+)
 from driftload.operators.latest import PUBLISH_ORDER, WINDOW_GROUP, keep_last, window_winners, with_window_group
 from driftload.operators.partial_updates import merge_fields
 from driftload.operators.payloads import (
@@ -23,6 +32,7 @@ from driftload.operators.payloads import (
     stamp,
 )
 from driftload.plans.workspace import PREFIX, Workspace
+from driftload.reports.drift import column_fill
 from driftload.reports.traffic import number_in_windows
 from driftload.sources.dataset import Dataset, by_feed
 from driftload.streaming.windowed import window_counts
@@ -33,7 +43,11 @@ _LETTER_COUNT = "sum(size(positions)) AS dead_letters"
 
 
 def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each change message a verdict, with its element counts, size and number of deliveries."""
+    """Give each change message a verdict, so that no payload can stop a load.
+
+    One row per message: ``ok``, ``invalid_utf8``, ``invalid_json`` or ``not_array``, with the numbers of its
+    objects, other elements, bytes and deliveries.
+    """
     verdicts = count_elements(Dataset(spark, data_dir).changes()).selectExpr(
         "message_id",
         "nvl(reason, 'ok') AS verdict",
@@ -56,7 +70,11 @@ def invalid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store what cannot become a record, with its original bytes, and the counts per feed and reason."""
+    """Store what cannot become a record, with its original bytes, so that it can be examined and sent again.
+
+    Gives one row per stored letter of either feed: a whole message at ``pos`` -1, or an array element that is
+    no object. Counts per feed and reason are written beside the store.
+    """
     space = Workspace(spark, data_dir)
     stored = space.write_and_read("dead_letters", _dead_letters(space.data))
     counts = space.write_and_read("dead_letter_counts", stored.groupBy("feed", "reason").agg(F.expr(_LETTER_COUNT)))
@@ -68,7 +86,11 @@ def dead_letter_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unwrap_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record of the change feed, stamped with its message's publish time."""
+    """Open the change feed's arrays into one row per record, stamped with its message's publish time.
+
+    Redeliveries repeat their rows. ``had_own_time`` marks the records whose own ``publish_time`` the stamp
+    replaced.
+    """
     records = array_records(Dataset(spark, data_dir).changes())
     return stamp(records.selectExpr("*", "map_contains_key(record, 'publish_time') AS had_own_time")).select(
         "message_id",
@@ -82,7 +104,10 @@ def unwrap_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_object_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain and nested values of each case, null where a value is of another kind."""
+    """Read plain and nested values from each delivered case.
+
+    Nothing is converted: a value of another kind, such as a quoted number, reads as null.
+    """
     return object_records(Dataset(spark, data_dir).cases()).select(
         "message_id",
         string_at("Id"),
@@ -98,7 +123,10 @@ def parse_object_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_message_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the attributes ``source``, ``event`` and ``trace`` into each case."""
+    """Copy the attributes ``source``, ``event`` and ``trace`` into each case, so that they reach the table.
+
+    Keys must match exactly; an attribute that is absent gives a null field.
+    """
     names = ("source", "event", "trace")
     return copy_attributes(object_records(Dataset(spark, data_dir).cases()), names).select(
         "message_id",
@@ -117,13 +145,20 @@ def fixed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the change records of each day in publish order."""
+    """Put each day's change records in publish order, as one batch.
+
+    One row per record with its place ``seq`` and the day's ``batch_size``. Redeliveries count once.
+    """
     numbered = number_in_windows(array_records(Dataset(spark, data_dir).changes(), only()), DAY)
     return numbered.select("message_id", "pos", start_label(), end_label(DAY), "seq", "batch_size")
 
 
 def latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last record of each id in each hour, with the number of versions that it stands for."""
+    """Keep the last record of each id in each hour, since a chat's last update holds its whole state.
+
+    Ties in publish time go to the greater message id and position. Ids compare as JSON, and records without one
+    form one group. ``versions`` counts the records that the winner stands for.
+    """
     records = with_window_group(array_records(Dataset(spark, data_dir).changes(), only("Id", "status")), HOUR)
     versions = records.select(*WINDOW_GROUP, *PUBLISH_ORDER, string_at("Id"), string_at("status")).distinct()
     return keep_last(versions, WINDOW_GROUP, PUBLISH_ORDER, count_as="versions").select(
@@ -132,26 +167,18 @@ def latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_column_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each top-level key of an hour's winners is filled."""
-    winners = window_winners(Dataset(spark, data_dir).changes(), HOUR)
-    columns = (
-        winners.select("window_start", F.explode("record"))
-        .groupBy("window_start", F.col("key").alias("column_name"))
-        .agg(F.count("*").alias("present"), F.count_if(F.is_variant_null("value")).alias("null_rows"))
-    )
-    # Every winner has the stamp, so the best-attended column counts the hour's winners.
-    winner_count = F.max("present").over(Window.partitionBy("window_start"))
-    return columns.withColumn("absent_rows", winner_count - F.col("present")).select(
-        start_label(),
-        "column_name",
-        F.expr("present - null_rows AS filled_rows"),
-        "null_rows",
-        "absent_rows",
-    )
+    """Lay each hour's winners out under the union of their keys, and show how sparse the columns are.
+
+    One row per hour and top-level key, with the winners that fill it, hold null in it or lack it.
+    """
+    return label_windows(column_fill(window_winners(Dataset(spark, data_dir).changes(), HOUR)))
 
 
 def merge_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicate each hour field by field, so that an incomplete last update erases nothing."""
+    """De-duplicate each hour field by field, so that an incomplete last update erases nothing.
+
+    One row per hour and string id. ``inherited_keys`` counts the values taken from earlier records.
+    """
     records = array_records(Dataset(spark, data_dir).changes()).where(F.isnotnull(string_at("Id")))
     return merge_fields(with_window_group(records, HOUR)).select(
         start_label(),

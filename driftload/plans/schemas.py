@@ -30,39 +30,62 @@ def _case_records(data: Dataset) -> DataFrame:
 
 
 def stored_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields of every stored schema, depth first."""
+    """Flatten every stored schema into a numbered list of fields, parents before their children.
+
+    Each field comes with its full path, type and mode, in the notation that the other schema reports use.
+    """
     return drift.list_stored_fields(Dataset(spark, data_dir).read("table_schemas"))
 
 
 def infer_schema_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduce one schema from all change records, with the fields that are only ever null or empty."""
+    """Deduce one schema from all change records, as the windowed load does.
+
+    One row per path with its type and number of values. A path with only nulls is a STRING, and one with types
+    that do not mix is a CONFLICT.
+    """
     return infer_fields(stamp(_change_records(Dataset(spark, data_dir))))
 
 
 def infer_schema_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduce a schema per destination from its rejected rows, without the fields that never hold a value."""
+    """Deduce a schema per destination from its rejected rows, as a repair does.
+
+    Nulls and containers without a scalar count as absent, so they propose no field.
+    """
     return infer_fields(parse_texts(Dataset(spark, data_dir).failed_rows()), "destination", keep_nulls=False)
 
 
 def infer_schema_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduce each hour's schema from its winners alone, beside the type that each path had before."""
+    """Deduce each hour's schema from its winners alone, as a load without a stored schema would.
+
+    ``previous_type`` is the path's type when it was last seen; where it differs, such loads would disagree.
+    """
     winners = window_winners(Dataset(spark, data_dir).changes(), HOUR)
     return label_windows(drift.window_schemas(winners))
 
 
 def infer_temporal_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the string fields of cases that could be typed as dates, times or timestamps."""
+    """Find the string fields of cases that could be typed as dates, times or timestamps.
+
+    Loads keep everything quoted as STRING. A path qualifies here only if all its strings are of the one kind.
+    """
     return temporal_fields(_case_records(Dataset(spark, data_dir)))
 
 
 def evolve_schema_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: what loading the whole change feed would do to the schema of the chats table."""
+    """A dry run: what loading the whole change feed as one batch would do to the chats schema.
+
+    One row per stored or incoming path: ``kept``, ``conflict``, ``added`` or ``refused``, and whether a
+    required field would be ``relaxed``. No table is changed.
+    """
     data = Dataset(spark, data_dir)
     return drift.evolution_plan(stamp(array_records(data.changes())), data.schema(CHATS))
 
 
 def schema_growth_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evolve and store the chats schema hour by hour, and list when each field was added or relaxed."""
+    """Evolve the chats schema hour by hour and store it for the next load.
+
+    One row per field that was added or relaxed, with the hour that did it.
+    """
     space = Workspace(spark, data_dir)
     winners = window_winners(space.data.changes(), HOUR)
 
@@ -74,7 +97,10 @@ def schema_growth_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evolve and store each destination's schema from its rejected rows, and list when each field came."""
+    """Evolve each destination's schema from its rejected rows, by adding fields only, and store it.
+
+    One row per added path, with the hour of rejection that brought it.
+    """
     space = Workspace(spark, data_dir)
     growths = grow_schemas(space.empty_table, space.data.failed_rows(), HOUR)
     return label_windows(changes_frame(spark, growths).drop("change_kind"))
@@ -91,7 +117,11 @@ def export_warehouse_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change record and field whose type or spelling clashes with the chats schema."""
+    """Find the change records that adding fields cannot help, for their publisher to fix.
+
+    One row per record, path and type that is of the ``wrong_type`` for its stored field, or spells that field's
+    key in the ``wrong_case``.
+    """
     data = Dataset(spark, data_dir)
     schema = data.schema(CHATS)
     found = clashes(inspect(stamp(array_records(data.changes())), schema), schema)
@@ -99,7 +129,11 @@ def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the change records as typed rows of the frozen chats schema, and read some columns back."""
+    """Write the change records as typed rows of a chats schema that may not change, and read some columns back.
+
+    Missing fields become null, unknown ones are dropped and counted, and a record with a value of the wrong
+    type is quarantined.
+    """
     space = Workspace(spark, data_dir)
     table = space.empty_table(CHATS)
     load_leniently(table, "conform", stamp(_change_records(space.data)))
@@ -123,7 +157,11 @@ def conform_chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each field and type of both feeds was first and last seen, and how common it is."""
+    """Show when publishers started and stopped sending each field and type.
+
+    One row per feed, path and type, nulls included, with its first and last sighting and its share of the
+    feed's records.
+    """
     data = Dataset(spark, data_dir)
     timeline = drift.type_timeline(by_feed(_change_records(data), _case_records(data)), HOUR)
     stamped = timeline.withColumns({name: stamp_label(name) for name in ("first_seen", "last_seen")})
@@ -131,10 +169,17 @@ def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct structures of change records, with a count and an example of each."""
+    """List the distinct structures of change records, to see how uniform the feed is.
+
+    A shape is a record's sorted scalar paths and types. Each comes with its count and its first record.
+    """
     return drift.shapes(_change_records(Dataset(spark, data_dir)))
 
 
 def sampled_schema_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What deducing a day's schema from its first 10, 100 or 500 records would miss."""
+    """Measure what deducing a day's schema from its first 10, 100 or 500 records would miss.
+
+    Counts the paths and types that the sample lacks and the records that have them, which is why loads read
+    every record.
+    """
     return drift.sampling_misses(_change_records(Dataset(spark, data_dir)), (10, 100, 500))

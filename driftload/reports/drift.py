@@ -49,6 +49,18 @@ def list_stored_fields(schemas: DataFrame) -> DataFrame:
     )
 
 
+def column_fill(winners: DataFrame) -> DataFrame:
+    """Per window and top-level key of its stamped records: how many hold a value, hold null or lack the key."""
+    columns = (
+        winners.selectExpr("window_start", "explode(record) AS (column_name, value)")
+        .groupBy("window_start", "column_name")
+        .agg(F.expr("count(*) AS present"), F.expr("count_if(is_variant_null(value)) AS null_rows"))
+    )
+    # Every record has the stamp, so the commonest key counts the window's records.
+    absent = "max(present) OVER (PARTITION BY window_start) - present AS absent_rows"
+    return columns.selectExpr("window_start", "column_name", "present - null_rows AS filled_rows", "null_rows", absent)
+
+
 def window_schemas(winners: DataFrame) -> DataFrame:
     """Each window's own paths and types, with the type that the path had when it was last seen."""
     fields = infer_field_coverage(winners, "window_start")
@@ -136,19 +148,11 @@ def sampling_misses(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
     The work is done on distinct shapes. A term ``needs`` the sample size at which it is first covered.
     """
-    daily = records.withColumn("day", window_start("publish_time", DAY))
-    # Spark cuts each task's rows down to the largest sample before it shuffles them.
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(*PUBLISH_ORDER))
-    places = daily.select("day", F.struct(*PUBLISH_ORDER).alias("first"), rank.alias("rank"))
-    firsts = places.where(f"rank <= {max(sizes)}")
-    ranked = _count_shapes(daily, "day").join(firsts, ["day", "first"], "left").fillna(max(sizes) + 1, "rank")
     # The empty shape keeps one row with a null term, so that its records are counted.
-    uses = materialize(ranked).select("day", "first", "record_count", "rank", F.explode_outer("terms").alias("term"))
-
-    own = uses.where(F.isnotnull("term")).groupBy("day", "term").agg(F.min("rank").alias("rank"))
-    as_float = F.regexp_replace("term", rf":{INTEGER}\z", f":{FLOAT}")
-    covered_at = F.when(F.col("term") != as_float, F.min("rank").over(Window.partitionBy("day", as_float)))
-    needs = own.select("day", "term", F.coalesce(covered_at, "rank").alias("needs"))
+    uses = materialize(_ranked_shapes(records, max(sizes))).selectExpr(
+        "day", "first", "record_count", "rank", "explode_outer(terms) AS term"
+    )
+    needs = _sample_needed(uses)
     shape_needs = (
         uses.join(needs.where(f"needs > {min(sizes)}"), ["day", "term"], "left")
         .groupBy("day", "first", "record_count")
@@ -168,6 +172,24 @@ def sampling_misses(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
 
 
+def _ranked_shapes(records: DataFrame, largest_sample: int) -> DataFrame:
+    """Each day's shapes with the ``rank`` of their first record; all beyond the largest sample share one rank."""
+    daily = records.withColumn("day", window_start("publish_time", DAY))
+    # Spark cuts each task's rows down to the largest sample before it shuffles them.
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(*PUBLISH_ORDER))
+    places = daily.select("day", F.struct(*PUBLISH_ORDER).alias("first"), rank.alias("rank"))
+    sample = places.where(f"rank <= {largest_sample}")
+    return _count_shapes(daily, "day").join(sample, ["day", "first"], "left").fillna(largest_sample + 1, "rank")
+
+
+def _sample_needed(uses: DataFrame) -> DataFrame:
+    """Per day and term, the rank at which it is first covered. A FLOAT covers the INTEGER at its path."""
+    own = uses.where("term IS NOT NULL").groupBy("day", "term").agg(F.min("rank").alias("rank"))
+    as_float = F.regexp_replace("term", rf":{INTEGER}\z", f":{FLOAT}")
+    covered_at = F.when(F.col("term") != as_float, F.min("rank").over(Window.partitionBy("day", as_float)))
+    return own.select("day", "term", F.coalesce(covered_at, "rank").alias("needs"))
+
+
 def repair_feedback(records: DataFrame, schema: TableSchema) -> DataFrame:
     """Per ``window_start``: how many records a real-time load would append directly, repair or quarantine."""
     # Records with the same findings share their fate, so only the findings are kept, with a count.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -147,11 +147,15 @@ class TableSchema:
             return None if element is None else T.ArrayType(element)
         return _SCALAR_COLUMNS[field.type]
 
-    def retyped(self, paths: Iterable[str], new_type: str) -> TableSchema:
-        chosen = set(paths)
-        return TableSchema(
-            tuple(replace(field, type=new_type) if field.path in chosen else field for field in self.fields)
-        )
+    def retyped(self, new_types: Mapping[str, str]) -> TableSchema:
+        return TableSchema(tuple(replace(field, type=new_types.get(field.path, field.type)) for field in self.fields))
+
+    def leading_to(self, path: str | None) -> TableSchema:
+        """Just the field at ``path`` and the containers around it."""
+        if path is None:
+            return TableSchema()
+        field = Field(path, self.types[path])
+        return TableSchema((*self.leading_to(field.parent).fields, field))
 
 
 def _flatten(entries: list[dict], parent: str | None) -> Iterator[Field]:

@@ -213,3 +213,18 @@ def quarantine_summary(t):
     for (reason, path), found in refused.items():
         if reason:
             yield reason, path, len(found), found[0][0], found[-1][0], min(message_id for _, message_id in found)
+
+
+def retype_empty_columns(t):
+    schema, loaded, refused = m.Schema(), [], []
+    for _, batch in m.in_order(m.winners(t.records), lambda r: m.floor(r.time)):
+        schema.grow([r.stamped for r in batch], windowed=True)
+        for r in batch:
+            (loaded if schema.fits(r.stamped) else refused).append(r)
+    filled = {path for r in loaded for path, _ in m.scalars(r.stamped)}
+    for path, types in m.infer([r.stamped for r in refused], keep_nulls=True).items():
+        wanted = m.merge(set(types) - {"STRING"})
+        if schema.types.get(path) == "STRING" and path not in filled and wanted in m.SCALARS:
+            schema.types[path] = wanted
+    yield from ((*r.ref, value_count(r.stamped), False) for r in loaded)
+    yield from ((*r.ref, value_count(r.stamped), True) for r in refused if schema.fits(r.stamped))
