@@ -11,6 +11,7 @@ from collections.abc import Iterable
 # Three nested folds of ten passes reach the 1000 levels that Spark's JSON parser accepts.
 _FOLDS, _PASSES = 3, 10
 _UNROLLED_LEVELS = 3
+_LONGEST_PLAIN_LIST = 10
 
 
 def string(text: str) -> str:
@@ -19,9 +20,15 @@ def string(text: str) -> str:
 
 
 def is_one_of(value: str, texts: Iterable[str]) -> str:
-    """Whether ``value`` is among the texts. Spark turns a long list into a hash set."""
-    listed = ", ".join(map(string, texts))
-    return f"({value} IN ({listed}))" if listed else "false"
+    """Whether ``value`` is among the texts.
+
+    Spark turns a long ``IN`` list into a hash set. A short one stays a list, and inside a lambda each
+    match then throws and catches an exception, so it is written as comparisons.
+    """
+    literals = [string(text) for text in dict.fromkeys(texts)]
+    if len(literals) > _LONGEST_PLAIN_LIST:
+        return f"({value} IN ({', '.join(literals)}))"
+    return f"({' OR '.join(f'{value} = {literal}' for literal in literals) or 'false'})"
 
 
 def constant(value: list | dict, data_type: str) -> str:

@@ -4,16 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from driftload.functions import sql
 from driftload.functions.times import stamp_hour
-from driftload.functions.typed_values import scalar_count
+from driftload.functions.typed_values import rewrite_scalars, scalar_count
 from driftload.operators.conform import conform
 from driftload.operators.findings import inspect
 from driftload.operators.fit import fitting, judge_against, rejected
 from driftload.operators.inference import merged_type
 from driftload.operators.latest import keep_last
-from driftload.schema import FLOAT, INTEGER, SCALARS, STRING, Growth
+from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, SCALARS, STRING, Growth
 from driftload.session import cached
 from driftload.sinks.batches import BatchFolder
 from driftload.sinks.table import Snapshot, Table
@@ -75,12 +76,19 @@ def retype_and_reload(table: Table, choose: Callable[[Snapshot, DataFrame], dict
         schema = seen.schema.retyped(new_types)
         with cached(judge_against(retried, schema)) as judged:
             if new_types or not fitting(judged).isEmpty():
-                old = seen.rows().withColumn("row", F.col("row").cast(schema.struct_type()))
+                old = _converted_rows(seen, new_types)
                 reloaded = conform(fitting(judged), Growth(schema)).withColumn("route", F.lit(RELOAD))
                 table.rewrite(seen, schema, old.union(reloaded.select(*old.columns)), rejected(judged))
     return new_types
 
 
+def _converted_rows(seen: Snapshot, new_types: dict[str, str]) -> DataFrame:
+    def converted(value: str, path: str, _: DataType) -> str:
+        return f"CAST({value} AS {SCALAR_COLUMNS[new_types[path]].simpleString()})" if path in new_types else value
+
+    return seen.rows().withColumn("row", rewrite_scalars("row", seen.schema.struct_type(), converted))
+
+
 def _is_stored_as(seen: Snapshot, kind: str) -> str:
     return sql.is_one_of("path", (field.path for field in seen.schema.fields if field.type == kind))
 

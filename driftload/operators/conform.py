@@ -22,8 +22,8 @@ def conform(records: DataFrame, growth: Growth, as_of: str = AFTER_ALL_WINDOWS)
     mismatches as of the same moment (see :func:`driftload.operators.fit.faults`).
     """
     row_type = growth.schema.struct_type()
-    values = ", ".join(f"record[{sql.string(name)}]" for name in row_type.names)
-    typed = records.withColumn("row", F.expr(f"struct({values})").try_cast(row_type))
+    # One cast for the whole record. A lookup per column would generate a method too large for the JIT compiler.
+    typed = records.withColumn("row", F.to_variant_object("record").try_cast(row_type))
     added = growth.windows(ADDED)
     late_strings = {f.path: added[f.path] for f in growth.schema.fields if f.type == STRING and f.path in added}
 
@@ -64,7 +64,7 @@ def _conversion(schema: TableSchema, field: Field) -> str:
         converted = _or_unchanged([_conversion(schema, element) for element in schema.children(field.path)])
         return f"to_variant_object(transform({elements('value')}, value -> {converted}))"
     if field.type == STRING:
-        return f"IF({json_type('value')} IN ('{INTEGER}', '{BOOLEAN}'), CAST(to_json(value) AS VARIANT), NULL)"
+        return f"IF({sql.is_one_of(json_type('value'), (INTEGER, BOOLEAN))}, CAST(to_json(value) AS VARIANT), NULL)"
     is_bare = f"{json_type('value')} = '{STRING}' AND string(value) RLIKE {_BARE_LITERAL}"
     is_taken = sql.is_one_of(json_type("parsed"), filter(field.takes, SCALARS))
     return sql.let("parsed", f"IF({is_bare}, try_parse_json(string(value)), NULL)", f"IF({is_taken}, parsed, NULL)")

@@ -43,7 +43,7 @@ def faults(growth: Growth, as_of: str = AFTER_ALL_WINDOWS) -> str:
             WHEN finding.type = '{MISSING}' THEN IF(field.relaxed <= {as_of}, NULL, {fault(MISSING_REQUIRED)})
             WHEN field IS NULL OR field.added > {as_of}
                 THEN IF({sql.is_one_of("finding.type", SCALARS)}, {fault(UNKNOWN_FIELD)}, NULL)
-            WHEN finding.type IN (field.type, '{NULL}', '{ABSENT}') THEN NULL
+            WHEN finding.type = field.type OR {sql.is_one_of("finding.type", (NULL, ABSENT))} THEN NULL
             WHEN finding.type = '{INTEGER}' AND field.type = '{FLOAT}' THEN NULL
             ELSE {fault(TYPE_MISMATCH)}
         END

@@ -34,7 +34,7 @@ _KEY = r"(?:(?:`[^`]*+`)++|[^.\[\]`]*+)"
 # Everything before the last key of a path, its dot included. Valid in Python and in Java.
 PATH_PREFIX = rf"^(?:{_KEY}(?:\[\])*+\.)*+"
 
-_SCALAR_COLUMNS = {
+SCALAR_COLUMNS = {
     STRING: T.StringType(),
     BOOLEAN: T.BooleanType(),
     INTEGER: T.LongType(),
@@ -145,7 +145,7 @@ class TableSchema:
         if field.type == ARRAY:
             element = next(map(self.column_type, self.children(field.path)), None)
             return None if element is None else T.ArrayType(element)
-        return _SCALAR_COLUMNS[field.type]
+        return SCALAR_COLUMNS[field.type]
 
     def retyped(self, new_types: Mapping[str, str]) -> TableSchema:
         return TableSchema(tuple(replace(field, type=new_types.get(field.path, field.type)) for field in self.fields))

@@ -27,7 +27,7 @@ from driftload.functions import sql
 from driftload.functions.json_values import RECORD_TYPE, column_name
 from driftload.functions.typed_values import scalar_count
 from driftload.operators.payloads import DEAD_LETTERS, parse_strictly
-from driftload.schema import FLOAT, INTEGER, Field, TableSchema
+from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, Field, TableSchema
 from driftload.sinks.batches import BatchFolder, read_parquet
 
 # What is known about where a row came from. ``route`` names the kind of job that wrote it.
@@ -211,7 +211,7 @@ class Snapshot:
         It is null if the table has no such column of that kind. FLOAT takes integers too.
         """
         is_there = self.has(path, kind) or (kind == FLOAT and self.has(path, INTEGER))
-        as_type = self.schema.column_type(Field(path, kind)).simpleString()
+        as_type = SCALAR_COLUMNS[kind].simpleString()
         return F.expr(f"CAST({f'row.{path}' if is_there else 'NULL'} AS {as_type}) AS {column_name(path)}")
 
     def value_count(self) -> Column:
