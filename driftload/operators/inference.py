@@ -26,9 +26,9 @@ def merged_type() -> Column:
     return F.expr(f"CASE bit_or(CASE type {bit} ELSE 0 END) {merged} ELSE '{CONFLICT}' END AS field_type")
 
 
-def count_values() -> Column:
-    """Aggregate: the ``value_count`` of nodes that are not null."""
-    return F.expr(f"count_if({sql.is_one_of('type', VALUE_TYPES)}) AS value_count")
+def count_values(weight: str = "1") -> Column:
+    """Aggregate: the ``value_count`` of nodes that are not null, each counted ``weight`` times."""
+    return F.expr(f"sum(IF({sql.is_one_of('type', VALUE_TYPES)}, {weight}, 0)) AS value_count")
 
 
 def shape() -> str:
@@ -36,14 +36,15 @@ def shape() -> str:
     return f"sort_array(array_distinct(transform({nodes(*SCALARS)}, node -> node.path || ':' || node.type)))"
 
 
-def infer_fields(records: DataFrame, *groups: str, keep_nulls: bool = True) -> DataFrame:
+def infer_fields(records: DataFrame, *groups: str, keep_nulls: bool = True, weight: str = "1") -> DataFrame:
     """One row per group and ``field_path`` with its ``field_type`` and non-null ``value_count``.
 
-    Without ``keep_nulls``, nulls and containers that hold no scalar count as absent.
+    Without ``keep_nulls``, nulls and containers that hold no scalar count as absent. ``weight`` is
+    the number of records that a row stands for.
     """
     found = nodes() if keep_nulls else without_blanks(nodes())
-    values = records.selectExpr(*groups, f"inline({found}) AS (field_path, type, value)")
-    return values.groupBy(*groups, "field_path").agg(merged_type(), count_values())
+    values = records.selectExpr(*groups, f"{weight} AS weight", f"inline({found}) AS (field_path, type, value)")
+    return values.groupBy(*groups, "field_path").agg(merged_type(), count_values("weight"))
 
 
 def infer_field_coverage(records: DataFrame, *groups: str) -> DataFrame:

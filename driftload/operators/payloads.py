@@ -23,6 +23,8 @@ DEAD_LETTER_REASONS = (INVALID_UTF8, INVALID_JSON, NOT_ARRAY, NOT_OBJECT)
 # The ``pos`` of a row that stands for a whole message.
 WHOLE_MESSAGE = -1
 STAMP_FIELD = "publish_time"
+# A record type that takes half the space of a map, for records that are moved more than they are read.
+PACKED = "VARIANT"
 DEAD_LETTERS = "message_id BIGINT, publish_time TIMESTAMP, reason STRING, positions ARRAY<INT>, data BINARY"
 
 
@@ -31,6 +33,11 @@ def only(*keys: str) -> str:
     return f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>"
 
 
+def _is_record(value: str, record_type: str) -> str:
+    """The other record types are null for a value that is no object, but a VARIANT takes any."""
+    return f"try_cast({value} AS {only()}) IS NOT NULL" if record_type == PACKED else f"{value} IS NOT NULL"
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per message. Copies collapse in each task before the shuffle."""
     return messages.dropDuplicates(["message_id"])
@@ -55,7 +62,11 @@ def parse_strictly(rows: DataFrame, name: str, as_type: str) -> DataFrame:
 
 
 def _decode(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr("*", "try_validate_utf8(string(data)) AS text")
+    """Add ``text``; null unless ``data`` is valid UTF-8, which alone survives being decoded and encoded again.
+
+    The JVM does both in bulk, where ``try_validate_utf8`` would go byte by byte.
+    """
+    return messages.selectExpr("*", "IF(format_string('%s', string(data)) = string(data), string(data), NULL) AS text")
 
 
 def _with_reason(parsed: DataFrame, name: str, wrong_kind: str) -> DataFrame:
@@ -86,12 +97,12 @@ def count_elements(messages: DataFrame) -> DataFrame:
 
 def array_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """One row per object in a valid array, with its ``pos``."""
-    return _objects_in(_parse_arrays(messages, record_type).drop("reason"), "elements")
+    return _objects_in(_parse_arrays(messages, record_type).drop("reason"), "elements", record_type)
 
 
-def _objects_in(messages: DataFrame, values: str) -> DataFrame:
+def _objects_in(messages: DataFrame, values: str, record_type: str) -> DataFrame:
     opened = messages.selectExpr("* EXCEPT (data, elements)", f"posexplode({values}) AS (pos, record)")
-    return opened.where("record IS NOT NULL")
+    return opened.where(_is_record("record", record_type))
 
 
 def array_elements(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
@@ -111,9 +122,9 @@ def check_arrays(messages: DataFrame) -> DataFrame:
 
     A message that has such positions gets a ``reason`` and keeps its ``data``.
     """
-    strays = f"transform(elements, (element, pos) -> IF(try_cast(element AS {only()}) IS NULL, pos, NULL))"
+    strays = f"transform(elements, (element, pos) -> IF({_is_record('element', PACKED)}, NULL, pos))"
     return (
-        _parse_arrays(messages, "VARIANT")
+        _parse_arrays(messages, PACKED)
         .transform(with_costly_column, "positions", f"coalesce(array_compact({strays}), array({WHOLE_MESSAGE}))")
         .selectExpr("* EXCEPT (reason)", f"IF(size(positions) > 0, nvl(reason, '{NOT_OBJECT}'), NULL) AS reason")
         .transform(_keep_data_of_dead_letters)
@@ -123,14 +134,13 @@ def check_arrays(messages: DataFrame) -> DataFrame:
 def records_and_dead_letters(messages: DataFrame) -> DataFrame:
     """One row per object in an array, and one at :data:`WHOLE_MESSAGE` for a message with anything else in it.
 
-    The former have their ``record`` as a VARIANT, which takes half the space of a map. The latter have
-    the columns of :func:`check_arrays` in the struct ``dead``.
+    The former have a :data:`PACKED` record, the latter the columns of :func:`check_arrays` in the struct ``dead``.
     """
     with_room_in_front = "concat(array(CAST(NULL AS VARIANT)), nvl(elements, array()))"
     return (
         check_arrays(messages)
         .selectExpr("* EXCEPT (elements)", f"posexplode({with_room_in_front}) AS (place, record)")
-        .where(f"IF(place = 0, reason IS NOT NULL, try_cast(record AS {only()}) IS NOT NULL)")
+        .where(f"IF(place = 0, reason IS NOT NULL, {_is_record('record', PACKED)})")
         .selectExpr(
             "* EXCEPT (place, reason, positions, data)",
             "place - 1 AS pos",
@@ -161,7 +171,7 @@ def parse_objects(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFr
 
 def object_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """The messages that carry one JSON object."""
-    return parse_texts(_decode(messages), record_type).drop("data").where("record IS NOT NULL")
+    return parse_texts(_decode(messages), record_type).drop("data").where(_is_record("record", record_type))
 
 
 def copy_attributes(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -198,4 +208,4 @@ def salvage(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     )
     decoded = parse_strictly(unwrapped, "elements", f"ARRAY<{record_type}>")
     values = f"IF(salvage_kind = 'bare_object', array(try_cast(payload AS {record_type})), elements)"
-    return _objects_in(decoded, values).drop("payload", "text", "is_json")
+    return _objects_in(decoded, values, record_type).drop("payload", "text", "is_json")

@@ -13,7 +13,8 @@ from driftload.operators.findings import inspect
 from driftload.operators.fit import clashes
 from driftload.operators.inference import infer_fields, temporal_fields
 from driftload.operators.latest import window_winners
-from driftload.operators.payloads import array_records, object_records, parse_texts, stamp
+from driftload.operators.payloads import PACKED, array_records, object_records, parse_texts, stamp
+from driftload.operators.structures import distinct_structures
 from driftload.plans.workspace import Workspace
 from driftload.reports import drift
 from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, STRING, TableSchema
@@ -21,12 +22,8 @@ from driftload.session import materialize
 from driftload.sources.dataset import CHATS, Dataset, by_feed
 
 
-def _change_records(data: Dataset) -> DataFrame:
-    return array_records(data.distinct_changes()).select("message_id", "pos", "publish_time", "record")
-
-
-def _case_records(data: Dataset) -> DataFrame:
-    return object_records(data.distinct_cases()).select("message_id", "publish_time", "record")
+def _packed_changes(data: Dataset) -> DataFrame:
+    return array_records(data.distinct_changes(), PACKED)
 
 
 def stored_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +40,8 @@ def infer_schema_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per path with its type and number of values. A path with only nulls is a STRING, and one with types
     that do not mix is a CONFLICT.
     """
-    return infer_fields(stamp(_change_records(Dataset(spark, data_dir))))
+    structures = distinct_structures(_packed_changes(Dataset(spark, data_dir)))
+    return infer_fields(stamp(structures), weight="record_count")
 
 
 def infer_schema_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +66,7 @@ def infer_temporal_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Loads keep everything quoted as STRING. A path qualifies here only if all its strings are of the one kind.
     """
-    return temporal_fields(_case_records(Dataset(spark, data_dir)))
+    return temporal_fields(object_records(Dataset(spark, data_dir).distinct_cases()))
 
 
 def evolve_schema_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +76,8 @@ def evolve_schema_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     required field would be ``relaxed``. No table is changed.
     """
     data = Dataset(spark, data_dir)
-    return drift.evolution_plan(stamp(array_records(data.changes())), data.schema(CHATS))
+    structures = distinct_structures(array_records(data.changes(), PACKED))
+    return drift.evolution_plan(stamp(structures), data.schema(CHATS))
 
 
 def schema_growth_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +135,7 @@ def conform_chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir)
     table = space.empty_table(CHATS)
-    load_leniently(table, "conform", stamp(_change_records(space.data)))
+    load_leniently(table, "conform", stamp(array_records(space.data.distinct_changes())))
     chats = table.snapshot()
     tag_count = size_or_null("row.tags") if chats.has("tags", ARRAY) else F.lit(None)
     has_transfers = chats.has("transfers[].to_owner", STRING)
@@ -163,7 +162,8 @@ def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     feed's records.
     """
     data = Dataset(spark, data_dir)
-    timeline = drift.type_timeline(by_feed(_change_records(data), _case_records(data)), HOUR)
+    cases = object_records(data.distinct_cases(), PACKED)
+    timeline = drift.type_timeline(by_feed(_packed_changes(data), cases), HOUR)
     stamped = timeline.withColumns({name: stamp_label(name) for name in ("first_seen", "last_seen")})
     return stamped.withColumnRenamed("window_count", "hour_count")
 
@@ -173,7 +173,7 @@ def record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A shape is a record's sorted scalar paths and types. Each comes with its count and its first record.
     """
-    return drift.shapes(_change_records(Dataset(spark, data_dir)))
+    return drift.shapes(_packed_changes(Dataset(spark, data_dir)))
 
 
 def sampled_schema_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,4 +182,4 @@ def sampled_schema_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts the paths and types that the sample lacks and the records that have them, which is why loads read
     every record.
     """
-    return drift.sampling_misses(_change_records(Dataset(spark, data_dir)), (10, 100, 500))
+    return drift.sampling_misses(_packed_changes(Dataset(spark, data_dir)), (10, 100, 500))

@@ -1,4 +1,7 @@
-"""How the structure of records changes, and what that means for a table's schema."""
+"""How the structure of records changes, and what that means for a table's schema.
+
+``structures`` are the rows of :func:`driftload.operators.structures.distinct_structures`.
+"""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -17,6 +20,7 @@ from driftload.operators.inference import count_values, infer_field_coverage, me
 from driftload.operators.latest import PUBLISH_ORDER
 from driftload.operators.ordering import OrderedGroups, previous
 from driftload.operators.payloads import STAMP_FIELD
+from driftload.operators.structures import distinct_structures
 from driftload.schema import ELEMENTS, FLOAT, INTEGER, NULL, RECORD, VALUE_TYPES, TableSchema
 from driftload.session import materialize
 
@@ -68,17 +72,18 @@ def window_schemas(winners: DataFrame) -> DataFrame:
     return timeline.rows.select(*fields.columns, F.col("before.field_type").alias("previous_type"))
 
 
-def evolution_plan(records: DataFrame, schema: TableSchema) -> DataFrame:
-    """What loading all records as one batch would keep, add, relax or refuse, path by path."""
+def evolution_plan(structures: DataFrame, schema: TableSchema) -> DataFrame:
+    """What loading the stamped records as one batch would keep, add, relax or refuse, path by path."""
+    objects = F.expr(f"sum(IF(type = '{RECORD}', record_count, 0)) AS objects")
     incoming = materialize(
-        records.selectExpr(f"inline({nodes()}) AS (field_path, type, value)")
+        structures.selectExpr("record_count", f"inline({nodes()}) AS (field_path, type, value)")
         .groupBy("field_path")
-        .agg(merged_type(), count_values(), F.expr(f"count_if(type = '{RECORD}') AS objects"))
+        .agg(merged_type(), count_values("record_count"), objects)
     )
     growth = plan_growth(incoming.withColumn("window_start", F.timestamp_seconds(F.lit(0))), schema)
     known = [{"field_path": f.path, "stored_type": f.type} for f in schema.fields]
     known += [{"field_path": change.path, "added": True} for change in growth.changes]
-    planned = constant_frame(records.sparkSession, known, "field_path STRING, stored_type STRING, added BOOLEAN")
+    planned = constant_frame(structures.sparkSession, known, "field_path STRING, stored_type STRING, added BOOLEAN")
     is_taken = f"field_type = stored_type OR (field_type = '{INTEGER}' AND stored_type = '{FLOAT}')"
     fits = f"nvl(value_count, 0) = 0 OR {is_taken}"
     return incoming.join(planned, "field_path", "full").select(
@@ -101,20 +106,29 @@ def _underfilled(incoming: DataFrame, schema: TableSchema) -> list[str]:
 
 
 def type_timeline(records: DataFrame, seconds: int) -> DataFrame:
-    """Per ``feed``, path and type: when it was seen, in how many windows and in what share of records."""
+    """Per ``feed``, path and type: when it was seen, in how many windows and in what share of the packed records."""
+    # The windows in which a structure occurs are noted as bits, 64 to a block.
+    numbered = records.selectExpr("*", f"floor(unix_seconds(publish_time) / {seconds}) AS window")
+    structures = distinct_structures(
+        numbered.selectExpr("*", "floor(window / 64) AS block"),
+        "feed",
+        "block",
+        windows="bit_or(shiftleft(1L, int(pmod(window, 64))))",
+        last_seen="max(publish_time)",
+    ).withColumnRenamed("publish_time", "first_seen")
     # Terms are texts here, which ``array_distinct`` can hash. A null one stands for the record itself.
     seen = f"array_distinct(transform({nodes(*VALUE_TYPES, NULL)}, node -> node.type || ':' || node.path))"
+    totals = [
+        F.expr("sum(record_count) AS record_count"),
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+    ]
     timeline = materialize(
-        records.selectExpr("feed", "publish_time", f"explode(array_append({seen}, string(NULL))) AS term")
-        .groupBy("feed", "term", window_start("publish_time", seconds))
-        .agg(F.count("*").alias("records"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
+        structures.selectExpr("* EXCEPT (record)", f"explode(array_append({seen}, string(NULL))) AS term")
+        .groupBy("feed", "term", "block")
+        .agg(*totals, F.expr("bit_or(windows) AS windows"))
         .groupBy("feed", F.expr("split(term, ':', 2)[1] AS field_path"), F.expr("split(term, ':', 2)[0] AS value_type"))
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.min("first").alias("first_seen"),
-            F.max("last").alias("last_seen"),
-            F.count("*").alias("window_count"),
-        )
+        .agg(*totals, F.expr("sum(bit_count(windows)) AS window_count"))
     )
     one_per_feed = timeline.where(F.isnull("field_path")).selectExpr("feed", "record_count AS feed_records")
     return (
@@ -127,13 +141,14 @@ def type_timeline(records: DataFrame, seconds: int) -> DataFrame:
 
 def _count_shapes(records: DataFrame, *groups: str) -> DataFrame:
     """Per group and set of ``terms``: the ``record_count`` and the ``first`` record's place in time."""
-    return records.groupBy(*groups, F.expr(f"{shape()} AS terms")).agg(
-        F.count("*").alias("record_count"), F.min(F.struct(*PUBLISH_ORDER)).alias("first")
+    structures = distinct_structures(records, *groups)
+    return structures.groupBy(*groups, F.expr(f"{shape()} AS terms")).agg(
+        F.sum("record_count").alias("record_count"), F.min(F.struct(*PUBLISH_ORDER)).alias("first")
     )
 
 
 def shapes(records: DataFrame) -> DataFrame:
-    """The distinct sets of scalar paths and types, each with its count and its first record."""
+    """The distinct sets of scalar paths and types among packed records, each with its count and its first record."""
     return _count_shapes(records).selectExpr(
         "array_join(terms, ',') AS shape",
         "bigint(size(terms)) AS term_count",
@@ -144,7 +159,7 @@ def shapes(records: DataFrame) -> DataFrame:
 
 
 def sampling_misses(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per day and sample size: what a schema deduced from only the day's first records would miss.
+    """Per day and sample size: what a schema deduced from only the day's first packed records would miss.
 
     The work is done on distinct shapes. A term ``needs`` the sample size at which it is first covered.
     """
