@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftload.session import cached, materialize
+from driftload.session import materialize
 
 _SLICE = "_slice"
 
@@ -95,9 +95,9 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        # Spark reads the rows once more to draw range bounds, and draws new ones for every evaluation.
-        with cached(rows):
-            sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        """Slice ``rows``. They are read once more to draw the bounds, so costly ones are best cached."""
+        # Spark draws new bounds for every evaluation; the checkpoint fixes them.
+        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
         return cls(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order)
 
     def where(self, condition: str) -> "OrderedGroups":

@@ -11,7 +11,7 @@ from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id
 from driftload.operators.ordering import OrderedGroups, previous
 from driftload.operators.partial_updates import FILLED_FIELDS, last_values
 from driftload.operators.payloads import WHOLE_MESSAGE, array_elements, array_records, first_deliveries, only, salvage
-from driftload.session import SHUFFLE_PARTITIONS, materialize
+from driftload.session import SHUFFLE_PARTITIONS, cached, materialize
 
 # Change times like 2024-03-04T10:00:00.000Z, which order correctly as text.
 _CHANGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
@@ -159,7 +159,9 @@ def field_changes(messages: DataFrame) -> DataFrame:
     state = F.expr(f"transform_values({FILLED_FIELDS}, (_, value) -> {comparison_key('value')}) AS state")
     records = array_records(first_deliveries(messages))
     versions = records.select(string_at(ID_FIELD), *PUBLISH_ORDER, state).where("id IS NOT NULL")
-    pairs = OrderedGroups.of(versions, ["id"], PUBLISH_ORDER).measure(before=previous("publish_time", "state")).rows
+    with cached(versions):
+        histories = OrderedGroups.of(versions, ["id"], PUBLISH_ORDER)
+    pairs = histories.measure(before=previous("publish_time", "state")).rows
     altered = "map_keys(map_filter(state, (key, value) -> before.state[key] IS DISTINCT FROM value))"
     gone = "array_except(map_keys(before.state), map_keys(state))"
     return (
