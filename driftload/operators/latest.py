@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from driftload.functions import sql
 from driftload.functions.json_values import comparison_key, members, value_at
 from driftload.functions.times import window_start
-from driftload.operators.payloads import records_and_dead_letters, stamp
+from driftload.operators.payloads import PACKED, array_records, records_and_dead_letters, stamp
 
 ID_FIELD = "Id"
 PUBLISH_ORDER = ("publish_time", "message_id", "pos")
@@ -37,28 +37,32 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_
     return groups.selectExpr(*keys, "last.*", *counts)
 
 
-def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
-    """Each window's stamped winners and its dead letters, from one reading of array messages.
+def window_winners(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
+    """Each window's winners among array messages: the last published record of each id, stamped.
 
-    A winner is the last published record of its id in its window. A dead letter has ``reason``,
-    ``positions`` and ``data`` in place of a ``record``, and comes once however often it was delivered.
     On a stream with a watermark, a window's rows come when it closes.
     """
-    record_id = comparison_key(f"try_variant_get(record, {sql.string(f'$.{id_field}')})")
-    candidates = records_and_dead_letters(messages).selectExpr(
-        f"window(publish_time, '{seconds} seconds') AS window",
-        f"IF(dead IS NULL, {record_id}, '#' || string(message_id)) AS id_key",
-        *PUBLISH_ORDER,
-        "record",
-        "dead",
-    )
-    # Records cross the shuffle, and wait in a stream's state, in their compact form. Only winners are opened.
-    kept = keep_last(candidates, ("window", "id_key"), PUBLISH_ORDER)
-    opened = f"{members('record')} AS record"
-    return stamp(kept.selectExpr("window.start AS window_start", *PUBLISH_ORDER, opened, "dead.*"))
+    return _last_per_window(array_records(messages, PACKED), seconds, _packed_id(id_field))
 
 
-def window_winners(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
-    """The winners among the :func:`window_outcomes`."""
-    outcomes = window_outcomes(messages, seconds, id_field)
-    return outcomes.where("reason IS NULL").select("window_start", *PUBLISH_ORDER, "record")
+def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
+    """The :func:`window_winners` and each window's dead letters, from one reading of the messages.
+
+    A dead letter has ``reason``, ``positions`` and ``data`` in place of a ``record``, and comes once
+    however often it was delivered.
+    """
+    key = f"IF(dead IS NULL, {_packed_id(id_field)}, '#' || string(message_id))"
+    return _last_per_window(records_and_dead_letters(messages), seconds, key, "dead").select("*", "dead.*").drop("dead")
+
+
+def _packed_id(id_field: str) -> str:
+    return comparison_key(f"try_variant_get(record, {sql.string(f'$.{id_field}')})")
+
+
+def _last_per_window(packed: DataFrame, seconds: int, key: str, *others: str) -> DataFrame:
+    """Records cross the shuffle, and wait in a stream's state, packed. Only the winners are opened."""
+    window = f"window(publish_time, '{seconds} seconds') AS window"
+    candidates = packed.selectExpr(window, f"{key} AS id_key", *PUBLISH_ORDER, "record", *others)
+    kept = keep_last(candidates, ("window", "id_key"), PUBLISH_ORDER)
+    opened = f"{members('record')} AS record"
+    return stamp(kept.selectExpr("window.start AS window_start", "id_key", *PUBLISH_ORDER, opened, *others))

@@ -13,7 +13,7 @@ from driftload.functions.json_values import string_at
 from driftload.functions.times import DAY, HOUR
 from driftload.operators.findings import inspect
 from driftload.operators.fit import UNKNOWN_FIELD, faults, fitting
-from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, window_winners
+from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, window_winners
 from driftload.operators.payloads import DEAD_LETTERS, dead_letters, object_records, only, parse_objects, parse_texts
 from driftload.schema import SCALARS, Growth, TableSchema
 from driftload.session import cached
@@ -137,7 +137,7 @@ class CorrectedWinners:
         is_closed = f"unix_seconds(window_start) + {self._seconds} <= {seen_until}"
         # Stored rows lie in window order, so this filter skips the files of older windows.
         stored = self._table.rows("corrections").where(f"window_start > timestamp_seconds({first - self._seconds})")
-        winners = window_winners(messages, self._seconds).select("*", id_key(), string_at(ID_FIELD))
+        winners = window_winners(messages, self._seconds).select("*", string_at(ID_FIELD))
         changes = self._table.changes(winners, stored).selectExpr(
             "*", "to_json(record) AS text", f"nvl(stored.corrections, 0) + int({is_closed}) AS corrections"
         )
