@@ -1,0 +1,37 @@
+"""Dates, times and timestamps that come as JSON strings.
+
+A date is ``YYYY-MM-DD`` and exists in the calendar. A time is ``hh:mm:ss`` with up to six fraction digits.
+A timestamp is a date, ``T`` or a space, and a time; it is in UTC, with or without a closing ``Z``.
+"""
+
+from driftload.functions import sql
+from driftload.schema import DATE, STRING, TIME, TIMESTAMP
+
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+
+
+def text_type(text: str) -> str:
+    """SQL for the temporal type whose form the whole text has, or else STRING."""
+
+    def has_form(pattern: str) -> str:
+        return f"{text} RLIKE {sql.string(rf'^{pattern}\z')}"
+
+    day_exists = f"try_cast(left({text}, {len('YYYY-MM-DD')}) AS DATE) IS NOT NULL"
+    return f"""
+        CASE
+            WHEN {has_form(f"{_DATE}[T ]{_TIME}Z?")} AND {day_exists} THEN '{TIMESTAMP}'
+            WHEN {has_form(_DATE)} AND {day_exists} THEN '{DATE}'
+            WHEN {has_form(_TIME)} THEN '{TIME}'
+            ELSE '{STRING}'
+        END
+    """
+
+
+def column_value(text: str, kind: str) -> str:
+    """SQL for a text of that kind as the value of its column."""
+    conversions = {
+        DATE: f"try_cast({text} AS DATE)",
+        TIMESTAMP: f"try_cast(trim(TRAILING 'Z' FROM {text}) || 'Z' AS TIMESTAMP)",
+    }
+    return conversions.get(kind, text)

@@ -31,9 +31,10 @@ class Load:
     An error is logged under the load's name and goes on to the caller, so that the load is tried again.
     """
 
-    def __init__(self, table: Table, name: str, records: DataFrame):
+    def __init__(self, table: Table, name: str, records: DataFrame, policy: Policy):
         self._table = table
         self._name = name
+        self._policy = policy
         self._attempts = BatchFolder(table.root / "attempts")
         self._caches = ExitStack()
         self.rows = records
@@ -47,14 +48,15 @@ class Load:
         if error is not None:
             logger.error("load %s into %s failed: %s", self._name, self._table.table_id, error)
 
-    def grow(self, policy: Policy, learn_from: str = "true") -> None:
+    def grow(self, learn_from: str = "true") -> None:
         """Store the schema that the records' windows call for, and set ``growth``.
 
         Loaders need no lock. One that finds the next version taken plans again on top of that version.
         """
         self._attempts.write(self._name, note={"version": self._version.number})
         while True:
-            self.growth = plan_growth(profile_findings(self.rows.where(learn_from), policy), self._version.schema)
+            profile = profile_findings(self.rows.where(learn_from), self._policy)
+            self.growth = plan_growth(profile, self._version.schema)
             if not self.growth.changes or self._table.store_schema(self.growth.schema, after=self._version):
                 return
             self._inspect(self._table.version(self._version.number + 1))
@@ -69,7 +71,7 @@ class Load:
     def _inspect(self, version: SchemaVersion) -> None:
         self._version = version
         self.growth = Growth(version.schema)
-        self.rows = self._caches.enter_context(cached(inspect(self.rows, version.schema)))
+        self.rows = self._caches.enter_context(cached(inspect(self.rows, version.schema, self._policy.detect_times)))
 
 
 def load_windows(table: Table, name: str, source: str, records: DataFrame, policy: Policy) -> None:
@@ -78,8 +80,8 @@ def load_windows(table: Table, name: str, source: str, records: DataFrame, polic
     Each record is tested once, against the schema as its own ``window_start`` leaves it.
     """
     if name not in table.loads:
-        with Load(table, name, records) as load:
-            load.grow(policy)
+        with Load(table, name, records, policy) as load:
+            load.grow()
             append_windows(table, name, source, load.rows, load.growth)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.times import window_start
 from driftload.jobs.loading import Load, append_windows
-from driftload.operators.evolution import ADD_AND_RELAX
+from driftload.operators.evolution import ADD_AND_RELAX, Policy
 from driftload.operators.fit import fitting
 from driftload.operators.latest import ID_FIELD, window_outcomes
 from driftload.session import concurrently
@@ -25,6 +25,7 @@ class WindowedLoad:
     prefix: str
     output_path: str | None = None
     id_field: str = ID_FIELD
+    policy: Policy = ADD_AND_RELAX
 
     def outcomes(self, messages: DataFrame) -> DataFrame:
         return window_outcomes(messages, self.seconds, self.id_field)
@@ -45,13 +46,13 @@ class WindowedLoad:
 
     def deliver(self, name: str, outcomes: DataFrame) -> bool:
         """Archive, then load, whole windows; false if the name is taken. All of it can be repeated after a failure."""
-        with Load(self.table, name, outcomes) as load:
+        with Load(self.table, name, outcomes, self.policy) as load:
             # Counting reads every partition, which a stream's state store needs to commit its batch.
             if load.rows.count() == 0:
                 return True
             if name in self.table.loads:
                 return False
-            concurrently(self.table.spark, partial(self.archive, fitting(load.rows)), partial(load.grow, ADD_AND_RELAX))
+            concurrently(self.table.spark, partial(self.archive, fitting(load.rows)), load.grow)
             routed = load.rows.withColumn("route", F.lit("window"))
             return append_windows(self.table, name, self.prefix, routed, load.growth)
 

@@ -7,9 +7,22 @@ from pyspark.sql.types import DataType
 from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
 from driftload.functions.json_values import elements, json_type, members
+from driftload.functions.temporal import column_value
 from driftload.functions.typed_values import rewrite_scalars
 from driftload.operators.fit import AFTER_ALL_WINDOWS
-from driftload.schema import ADDED, ARRAY, BOOLEAN, INTEGER, RECORD, SCALARS, STRING, Field, Growth, TableSchema
+from driftload.schema import (
+    ADDED,
+    ARRAY,
+    BOOLEAN,
+    INTEGER,
+    RECORD,
+    SCALARS,
+    STRING,
+    TEMPORAL,
+    Field,
+    Growth,
+    TableSchema,
+)
 
 # A JSON number or boolean with nothing around it.
 _BARE_LITERAL = sql.string(r"^(?:true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)\z")
@@ -21,17 +34,19 @@ def conform(records: DataFrame, growth: Growth, as_of: str = AFTER_ALL_WINDOWS)
     Missing fields become null and unknown ones are left out. The records must be free of type
     mismatches as of the same moment (see :func:`driftload.operators.fit.faults`).
     """
-    row_type = growth.schema.struct_type()
+    as_sent = growth.schema.retyped(dict.fromkeys(growth.schema.paths(*TEMPORAL), STRING))
+    row_type = as_sent.struct_type()
     # One cast for the whole record. A lookup per column would generate a method too large for the JIT compiler.
     typed = records.withColumn("row", F.to_variant_object("record").try_cast(row_type))
     added = growth.windows(ADDED)
-    late_strings = {f.path: added[f.path] for f in growth.schema.fields if f.type == STRING and f.path in added}
 
-    # A record may hold ``[]`` where a later window adds a string, and the cast would spell it out.
-    def not_before_added(value: str, path: str, _: DataType) -> str:
-        return f"IF({as_of} >= {late_strings[path]}, {value}, NULL)" if path in late_strings else value
+    def stored(value: str, path: str, _: DataType) -> str:
+        # A record may hold ``[]`` where a later window adds a string, and the cast would spell it out.
+        if as_sent.types[path] == STRING and path in added:
+            value = f"IF({as_of} >= {added[path]}, {value}, NULL)"
+        return column_value(value, growth.schema.types[path])
 
-    return typed.withColumn("row", rewrite_scalars("row", row_type, not_before_added))
+    return typed.withColumn("row", rewrite_scalars("row", row_type, stored))
 
 
 def coerce(records: DataFrame, schema: TableSchema) -> DataFrame:

@@ -21,7 +21,7 @@ from driftload.functions.columns import constant_frame
 from driftload.functions.json_paths import path_slot
 from driftload.operators.findings import MISSING
 from driftload.operators.inference import CONFLICT, merged_type
-from driftload.schema import ADDED, ARRAY, ELEMENTS, RECORD, RELAXED, SCALARS, Change, Field, Growth, TableSchema
+from driftload.schema import ADDED, ARRAY, ELEMENTS, LEAF_TYPES, RECORD, RELAXED, Change, Field, Growth, TableSchema
 
 # Far more columns than a Parquet table can usefully have.
 MAX_NEW_PATHS = 100_000
@@ -35,10 +35,14 @@ class SchemaTooWide(ValueError):
 
 @dataclass(frozen=True)
 class Policy:
-    """What a load may do to a schema besides adding the fields that hold values."""
+    """What a load may do to a schema besides adding the fields that hold values.
+
+    With ``detect_times``, a new field whose strings are all dates, all times or all timestamps gets that type.
+    """
 
     keep_nulls: bool
     relax: bool
+    detect_times: bool = False
 
 
 ADD_AND_RELAX = Policy(keep_nulls=True, relax=True)
@@ -49,14 +53,14 @@ def profile_findings(inspected: DataFrame, policy: Policy) -> DataFrame:
     """The ``field_type`` of each ``window_start`` and ``field_path`` among the findings."""
 
     def holds_scalar(step: str) -> str:
-        is_scalar = sql.is_one_of("other.type", SCALARS)
+        is_scalar = sql.is_one_of("other.type", LEAF_TYPES)
         return f"exists(seen, other -> {is_scalar} AND startswith(other.path, finding.path || '{step}'))"
 
     is_filled = f"""
         CASE finding.type
             WHEN '{RECORD}' THEN {holds_scalar(".")}
             WHEN '{ARRAY}' THEN {holds_scalar(ELEMENTS)}
-            ELSE {sql.is_one_of("finding.type", SCALARS)}
+            ELSE {sql.is_one_of("finding.type", LEAF_TYPES)}
         END
     """
     counts = f"IF(finding.type = '{MISSING}', {policy.relax}, {policy.keep_nulls or is_filled})"

@@ -13,7 +13,20 @@ from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
 from driftload.functions.json_paths import nodes, terms
 from driftload.functions.json_values import members
-from driftload.schema import ARRAY, BOOLEAN, ELEMENTS, FLOAT, INTEGER, RECORD, STRING, VALUE_TYPES, Field, TableSchema
+from driftload.functions.temporal import text_type
+from driftload.schema import (
+    ARRAY,
+    BOOLEAN,
+    ELEMENTS,
+    FIELD_TYPES,
+    FLOAT,
+    INTEGER,
+    RECORD,
+    STRING,
+    TEMPORAL,
+    Field,
+    TableSchema,
+)
 
 # The type of the finding for a required field without a value.
 MISSING = "MISSING"
@@ -30,16 +43,28 @@ _NO_MATCH = "(?!)"
 _MAX_DESCRIBED_FIELDS = 200
 
 
-def inspect(records: DataFrame, schema: TableSchema) -> DataFrame:
+def inspect(records: DataFrame, schema: TableSchema, detect_times: bool = False) -> DataFrame:
     """Add ``findings``, an array of ``(path, type)``.
 
     There is one for each value at an unknown path, each value of the wrong type and each required
-    field that lacks a value. A row without a record has none.
+    field that lacks a value. A row without a record has none. A string has a temporal type only in a
+    temporal field or, with ``detect_times``, anywhere.
     """
-    findings = sql.let("found", nodes(of=_suspects(schema)), f"concat({terms(_uncovered(schema))}, {_unmet(schema)})")
+    found = nodes(of=_suspects(schema))
+    if detect_times:
+        found = _with_temporal_types(found, "true")
+    elif temporal_paths := schema.paths(*TEMPORAL):
+        found = _with_temporal_types(found, sql.is_one_of("node.path", temporal_paths))
+    findings = sql.let("found", found, f"concat({terms(_uncovered(schema))}, {_unmet(schema)})")
     return with_costly_column(records, "findings", f"IF(record IS NULL, array(), {findings})")
 
 
+def _with_temporal_types(found: str, where: str) -> str:
+    refined = sql.let("text", "string(node.value)", text_type("text"))
+    kind = f"IF(node.type = '{STRING}' AND {where}, {refined}, node.type)"
+    return f"transform({found}, node -> named_struct('path', node.path, 'type', {kind}, 'value', node.value))"
+
+
 def _suspects(schema: TableSchema) -> str:
     """The record without the top-level values that are certain to fit, since walking is the costly part.
 
@@ -61,7 +86,7 @@ def _fitting_description(schema: TableSchema, field: Field) -> str:
     if field.type == ARRAY:
         options = [f"ARRAY<{_fitting_description(schema, element)}>" for element in below]
     elif field.type != RECORD:
-        options = [_SCALAR_DESCRIPTIONS[field.type]]
+        options = [_SCALAR_DESCRIPTIONS.get(field.type, _NO_MATCH)]
     elif _is_described_exactly(field, below):
         options = [_object_description(schema, below)]
     else:
@@ -86,7 +111,7 @@ def _is_described_exactly(field: Field, below: list[Field]) -> bool:
 
 def _uncovered(schema: TableSchema) -> str:
     """The nodes ``found`` that no field takes: one set lookup each, however wide the table."""
-    takers = {kind: [field.path for field in schema.fields if field.takes(kind)] for kind in VALUE_TYPES}
+    takers = {kind: [field.path for field in schema.fields if field.takes(kind)] for kind in FIELD_TYPES}
     branches = " ".join(f"WHEN '{kind}' THEN {sql.is_one_of('node.path', paths)}" for kind, paths in takers.items())
     is_known = sql.is_one_of("node.path", (field.path for field in schema.fields))
     return f"filter(found, node -> NOT CASE node.type {branches} ELSE {is_known} END)"

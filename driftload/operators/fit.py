@@ -7,7 +7,7 @@ from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
 from driftload.functions.json_paths import ABSENT, of_types, path_slot
 from driftload.operators.findings import MISSING, inspect
-from driftload.schema import ADDED, FLOAT, INTEGER, NULL, RELAXED, SCALARS, VALUE_TYPES, Growth, TableSchema
+from driftload.schema import ADDED, FIELD_TYPES, LEAF_TYPES, NULL, RELAXED, WIDER, Growth, TableSchema
 
 TYPE_MISMATCH = "type_mismatch"
 MISSING_REQUIRED = "missing_required"
@@ -42,9 +42,9 @@ def faults(growth: Growth, as_of: str = AFTER_ALL_WINDOWS) -> str:
         CASE
             WHEN finding.type = '{MISSING}' THEN IF(field.relaxed <= {as_of}, NULL, {fault(MISSING_REQUIRED)})
             WHEN field IS NULL OR field.added > {as_of}
-                THEN IF({sql.is_one_of("finding.type", SCALARS)}, {fault(UNKNOWN_FIELD)}, NULL)
+                THEN IF({sql.is_one_of("finding.type", LEAF_TYPES)}, {fault(UNKNOWN_FIELD)}, NULL)
             WHEN finding.type = field.type OR {sql.is_one_of("finding.type", (NULL, ABSENT))} THEN NULL
-            WHEN finding.type = '{INTEGER}' AND field.type = '{FLOAT}' THEN NULL
+            WHEN {sql.constant(WIDER, "MAP<STRING, STRING>")}[finding.type] = field.type THEN NULL
             ELSE {fault(TYPE_MISMATCH)}
         END
     """
@@ -86,7 +86,7 @@ def clashes(inspected: DataFrame, schema: TableSchema) -> DataFrame:
     slots = sql.constant(stored, "MAP<STRING, STRUCT<path: STRING, type: STRING>>")
     # Most findings are simply new fields, which this cheaper test rules out.
     may_clash = sql.is_one_of("lower(field_path)", {slot.lower() for slot in stored})
-    values = of_types("findings", *VALUE_TYPES)
+    values = of_types("findings", *FIELD_TYPES)
     return (
         inspected.selectExpr("*", f"inline(array_distinct({values})) AS (field_path, found_type)")
         .where(may_clash)

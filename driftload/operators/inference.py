@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.json_paths import nodes, of_types, without_blanks
-from driftload.schema import ELEMENTS, FLOAT, INTEGER, SCALARS, STRING, VALUE_TYPES
+from driftload.functions.temporal import text_type
+from driftload.schema import ELEMENTS, FIELD_TYPES, FLOAT, SCALARS, STRING, TEMPORAL, VALUE_TYPES, WIDER
 
 CONFLICT = "CONFLICT"
 
-_BITS = {kind: 1 << place for place, kind in enumerate(VALUE_TYPES)}
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_BITS = {kind: 1 << place for place, kind in enumerate(FIELD_TYPES)}
 
 
 def merged_type() -> Column:
     """Aggregate: the one ``field_type`` that takes every ``type``, or :data:`CONFLICT`. Nulls alone give STRING."""
-    by_bits = {bit: kind for kind, bit in _BITS.items()} | {0: STRING, _BITS[INTEGER] | _BITS[FLOAT]: FLOAT}
-    bit = " ".join(f"WHEN '{kind}' THEN {bit}" for kind, bit in _BITS.items())
-    merged = " ".join(f"WHEN {bits} THEN '{kind}'" for bits, kind in by_bits.items())
-    return F.expr(f"CASE bit_or(CASE type {bit} ELSE 0 END) {merged} ELSE '{CONFLICT}' END AS field_type")
+    bit_of_type = " ".join(f"WHEN '{kind}' THEN {bit}" for kind, bit in _BITS.items())
+    seen = f"bit_or(CASE type {bit_of_type} ELSE 0 END)"
+    branches = [f"WHEN {seen} = {bit} THEN '{kind}'" for kind, bit in _BITS.items()]
+    for wide in (STRING, FLOAT):
+        refused = sum(bit for kind, bit in _BITS.items() if wide not in (kind, WIDER.get(kind)))
+        branches.append(f"WHEN ({seen} & {refused}) = 0 THEN '{wide}'")
+    return F.expr(f"CASE {' '.join(branches)} ELSE '{CONFLICT}' END AS field_type")
 
 
 def count_values(weight: str = "1") -> Column:
@@ -61,18 +63,12 @@ def infer_field_coverage(records: DataFrame, *groups: str) -> DataFrame:
 
 def temporal_fields(records: DataFrame) -> DataFrame:
     """Per path with strings: how many are dates, times and timestamps, and the type that all share."""
-    text = F.col("text")
-    day_exists = F.expr("try_cast(left(text, 10) AS DATE) IS NOT NULL")
-    kinds = {
-        "date": text.rlike(rf"^{_DATE}\z") & day_exists,
-        "time": text.rlike(rf"^{_TIME}\z"),
-        "timestamp": text.rlike(rf"^{_DATE}[T ]{_TIME}Z?\z") & day_exists,
-    }
-    shared = " ".join(f"WHEN {kind}_count THEN '{kind.upper()}'" for kind in kinds)
+    counts = (F.expr(f"sum(IF(type = '{kind}', count, 0)) AS {kind.lower()}_count") for kind in TEMPORAL)
     return (
         records.selectExpr(f"inline({nodes(STRING)})")
         .selectExpr("path AS field_path", "string(value) AS text")
+        .groupBy("field_path", F.expr(f"{text_type('text')} AS type"))
+        .count()
         .groupBy("field_path")
-        .agg(F.count("*").alias("string_count"), *(F.count_if(test).alias(f"{k}_count") for k, test in kinds.items()))
-        .selectExpr("*", f"CASE string_count {shared} ELSE '{STRING}' END AS field_type")
+        .agg(F.sum("count").alias("string_count"), *counts, merged_type())
     )

@@ -64,7 +64,8 @@ def infer_schema_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_temporal_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the string fields of cases that could be typed as dates, times or timestamps.
 
-    Loads keep everything quoted as STRING. A path qualifies here only if all its strings are of the one kind.
+    A path qualifies only if all its strings are of the one kind. Where they are not, a load with
+    ``--detect_times`` may come to quarantine records.
     """
     return temporal_fields(object_records(Dataset(spark, data_dir).distinct_cases()))
 

@@ -1,5 +1,7 @@
 """The windowed load of the change feed, and its parts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,12 @@ from driftload.functions.json_paths import value_count
 from driftload.functions.json_values import key_count, string_at
 from driftload.functions.times import HOUR, date_label, end_label, file_label, stamp_label, start_label, window_seconds
 from driftload.jobs.windowed import WindowedLoad
+from driftload.operators.evolution import ADD_AND_RELAX
 from driftload.operators.latest import window_winners
 from driftload.operators.payloads import parse_texts
 from driftload.plans.workspace import PREFIX, Workspace
 from driftload.reports.loads import checked_log, quarantine_causes
-from driftload.schema import FLOAT, INTEGER, STRING
+from driftload.schema import FLOAT, INTEGER, STRING, TIMESTAMP
 from driftload.session import cached
 from driftload.sinks.archive import write_windows
 from driftload.sinks.table import Snapshot, Table
@@ -99,6 +102,21 @@ def windowed_load_from_options(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def windowed_load_detect_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the change feed into a new table in which dates and timestamps get columns of their own type.
+
+    One row per loaded record. ``publish_lag_micros`` is the time from the change at the source to its
+    publication, computed from the two timestamp columns.
+    """
+    space = Workspace(spark, data_dir)
+    load = WindowedLoad(space.absent_table(CHATS), HOUR, PREFIX, policy=replace(ADD_AND_RELAX, detect_times=True))
+    load.submit(space.data.changes())
+    chats = load.table.snapshot()
+    published, modified = (F.unix_micros(chats.field(path, TIMESTAMP)) for path in ("publish_time", "modified_at"))
+    lag = (published - modified).alias("publish_lag_micros")
+    return chats.rows().select(chats.stamp(), chats.field("Id", STRING), lag, chats.value_count())
+
+
 def raw_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each hour's last record per id as gzip JSON lines, and read the lines back."""
     space = Workspace(spark, data_dir)

@@ -25,6 +25,19 @@ SCALARS = (STRING, BOOLEAN, INTEGER, FLOAT)
 CONTAINERS = (RECORD, ARRAY)
 VALUE_TYPES = SCALARS + CONTAINERS
 
+# JSON has no such types, but a field may: it then takes only strings of that form.
+DATE = "DATE"
+TIME = "TIME"
+TIMESTAMP = "TIMESTAMP"
+TEMPORAL = (DATE, TIME, TIMESTAMP)
+LEAF_TYPES = SCALARS + TEMPORAL
+FIELD_TYPES = VALUE_TYPES + TEMPORAL
+
+# The type of field that takes a value besides the value's own.
+WIDER = {INTEGER: FLOAT, DATE: STRING, TIME: STRING, TIMESTAMP: STRING}
+# Other names that warehouses have for the same types.
+_ALIASES = {"INT64": INTEGER, "FLOAT64": FLOAT, "BOOL": BOOLEAN, "STRUCT": RECORD}
+
 ADDED = "added"
 RELAXED = "relaxed"
 
@@ -39,6 +52,9 @@ SCALAR_COLUMNS = {
     BOOLEAN: T.BooleanType(),
     INTEGER: T.LongType(),
     FLOAT: T.DoubleType(),
+    DATE: T.DateType(),
+    TIME: T.StringType(),
+    TIMESTAMP: T.TimestampType(),
 }
 
 
@@ -88,7 +104,7 @@ class Field:
         return self._prefix + self.path.removeprefix(self._prefix).lower()
 
     def takes(self, value_type: str) -> bool:
-        return value_type == self.type or (value_type, self.type) == (INTEGER, FLOAT)
+        return self.type in (value_type, WIDER.get(value_type))
 
 
 @dataclass(frozen=True)
@@ -122,6 +138,10 @@ class TableSchema:
         """The type of each path."""
         return {field.path: field.type for field in self.fields}
 
+    def paths(self, *types: str) -> list[str]:
+        """The paths of the fields that have one of the types."""
+        return [field.path for field in self.fields if field.type in types]
+
     @cached_property
     def _children(self) -> dict[str | None, list[Field]]:
         children = {}
@@ -161,13 +181,14 @@ class TableSchema:
 def _flatten(entries: list[dict], parent: str | None) -> Iterator[Field]:
     for entry in entries:
         path, mode = child_path(parent, entry["name"]), entry.get("mode")
-        if entry["type"] not in (*SCALARS, RECORD):
-            raise ValueError(f"field {path} has the unsupported type {entry['type']}")
+        kind = _ALIASES.get(entry["type"], entry["type"])
+        if kind not in (*LEAF_TYPES, RECORD):
+            raise ValueError(f"field {path} has the unsupported type {kind}")
         if mode == "REPEATED":
             yield Field(path, ARRAY)
             path += ELEMENTS
-        yield Field(path, entry["type"], required=mode == "REQUIRED")
-        if entry["type"] == RECORD:
+        yield Field(path, kind, required=mode == "REQUIRED")
+        if kind == RECORD:
             yield from _flatten(entry.get("fields") or [], path)
 
 

@@ -25,9 +25,10 @@ from pyspark.sql.types import StructField, StructType
 from driftload.files import Location
 from driftload.functions import sql
 from driftload.functions.json_values import RECORD_TYPE, column_name
+from driftload.functions.times import stamp_text
 from driftload.functions.typed_values import scalar_count
-from driftload.operators.payloads import DEAD_LETTERS, parse_strictly
-from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, Field, TableSchema
+from driftload.operators.payloads import DEAD_LETTERS, STAMP_FIELD, parse_strictly
+from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, STRING, TIMESTAMP, Field, TableSchema
 from driftload.sinks.batches import BatchFolder, read_parquet
 
 # What is known about where a row came from. ``route`` names the kind of job that wrote it.
@@ -214,6 +215,12 @@ class Snapshot:
         as_type = SCALAR_COLUMNS[kind].simpleString()
         return F.expr(f"CAST({f'row.{path}' if is_there else 'NULL'} AS {as_type}) AS {column_name(path)}")
 
+    def stamp(self) -> Column:
+        """The stamp of each of :meth:`rows` as the text that the archive has, also if it is stored as a timestamp."""
+        if self.has(STAMP_FIELD, TIMESTAMP):
+            return F.expr(stamp_text(f"row.{STAMP_FIELD}")).alias(STAMP_FIELD)
+        return self.field(STAMP_FIELD, STRING)
+
     def value_count(self) -> Column:
         """The number of non-null scalars, at any depth, in each of :meth:`rows`."""
         return scalar_count("row", self.schema.struct_type()).alias("value_count")

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from driftload.files import Location
@@ -18,29 +19,41 @@ MESSAGES = (
     "attributes MAP<STRING, STRING>"
 )
 KAFKA = "kafka"
+PARQUET = "parquet"
 
 # Spark does not cut files into splits smaller than this.
 _SPLIT_BYTES = 4 << 20
+# A row group is read by one task, and may be as large as this.
+_ROW_GROUP_BYTES = 256 << 20
 _OFFSET_BITS = 48
 
 
-def spread_if_small(rows: DataFrame, source: Location, steps: int = 1) -> DataFrame:
+def spread_if_small(rows: DataFrame, source: Location, steps: int = 1, file_format: str = PARQUET) -> DataFrame:
     """Hand a source that would leave cores idle to all of them, since parsing costs far more than reading.
 
     ``steps`` is the number of portions in which the source will be processed.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = source.exists() and source.total_bytes() < cores * steps * _SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    if not source.exists():
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source.total_bytes()
+    may_be_lumpy = file_format == PARQUET and size < cores * _ROW_GROUP_BYTES
+    leaves_cores_idle = size < cores * steps * _SPLIT_BYTES or (may_be_lumpy and 2 * _filled_splits(source) <= cores)
+    return rows.repartition(cores) if leaves_cores_idle else rows
 
 
-def stream_files(reader: DataStreamReader, source: Location) -> DataFrame:
+def _filled_splits(source: Location) -> int:
+    """How many of the tasks that scan Parquet files get any rows. Only the files' footers are read."""
+    scan = source.spark.read.schema(MESSAGES).parquet(source.path, recursiveFileLookup=True)
+    return scan.select(F.spark_partition_id()).distinct().count()
+
+
+def stream_files(reader: DataStreamReader, source: Location, file_format: str = PARQUET) -> DataFrame:
     """Stream a file, or a folder with all its subfolders."""
     if source.is_folder():
-        return reader.load(source.path, recursiveFileLookup=True)
+        return reader.load(source.path, file_format, recursiveFileLookup=True)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     pattern = re.sub(r"(.)\Z", r"[\1]", source.path)
-    return spread_if_small(reader.load(pattern), source)
+    return spread_if_small(reader.load(pattern, file_format), source, file_format=file_format)
 
 
 def kafka_messages(topic: DataFrame) -> DataFrame:
@@ -62,7 +75,7 @@ class Feed:
     """``source`` is a file or folder, or a topic for Kafka. ``options`` go to Spark's reader."""
 
     source: str
-    format: str = "parquet"
+    format: str = PARQUET
     options: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -74,10 +87,11 @@ class Feed:
         reader = spark.read.format(self.format).options(**self.options)
         if self.format == KAFKA:
             return kafka_messages(reader.load(subscribe=self.source, includeHeaders=True))
-        return spread_if_small(reader.schema(MESSAGES).load(self.source), Location(spark, self.source))
+        messages = reader.schema(MESSAGES).load(self.source)
+        return spread_if_small(messages, Location(spark, self.source), file_format=self.format)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.format).options(**self.options)
         if self.format == KAFKA:
             return kafka_messages(reader.load(subscribe=self.source, includeHeaders=True))
-        return stream_files(reader.schema(MESSAGES), Location(spark, self.source))
+        return stream_files(reader.schema(MESSAGES), Location(spark, self.source), self.format)

@@ -43,7 +43,7 @@ class Replay:
         return cls(inbox, rows.schema, [laid_out / name for name in names])
 
     def stream(self) -> DataFrame:
-        return stream_files(self.source.spark.readStream.format("parquet").schema(self.columns), self.source)
+        return stream_files(self.source.spark.readStream.schema(self.columns), self.source)
 
     def steps(self) -> Iterator[bool]:
         """Release the steps in order, and after each yield whether it was the last. There is at least one."""

@@ -15,7 +15,7 @@ from driftload.operators.findings import inspect
 from driftload.operators.fit import UNKNOWN_FIELD, faults, fitting
 from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, window_winners
 from driftload.operators.payloads import DEAD_LETTERS, dead_letters, object_records, only, parse_objects, parse_texts
-from driftload.schema import SCALARS, Growth, TableSchema
+from driftload.schema import LEAF_TYPES, Growth, TableSchema
 from driftload.session import cached
 from driftload.sinks.keyed import InsertOnlyTable, UpsertTable
 from driftload.sources.messages import MESSAGES
@@ -55,7 +55,7 @@ class NewFieldAlerts:
         news = (
             inspect(object_records(messages), self._schema)
             .selectExpr("struct(arrival_time, message_id) AS sighting", f"inline({faults(Growth(self._schema))})")
-            .where(sql.is_one_of("type", SCALARS))
+            .where(sql.is_one_of("type", LEAF_TYPES))
             .selectExpr(
                 "path AS field_path",
                 "type AS value_type",

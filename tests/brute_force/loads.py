@@ -7,12 +7,13 @@ from tests.brute_force import model as m
 from tests.brute_force.model import get, label, number, stamp, string, value_count
 
 
-def windows_loaded(t, schema, seconds=m.HOUR):
+def windows_loaded(t, schema, seconds=m.HOUR, read=dict):
     """Per window: its start, its loaded and its quarantined records, and its schema changes."""
     windows = []
     for start, batch in m.in_order(m.winners(t.records, seconds), lambda r: m.floor(r.time, seconds)):
-        changes = schema.grow([r.stamped for r in batch], windowed=True)
-        split = m.group((r.stamped for r in batch), schema.fits)
+        values = [read(r.stamped) for r in batch]
+        changes = schema.grow(values, windowed=True)
+        split = m.group(values, schema.fits)
         windows.append((start, split.get(True, []), split.get(False, []), changes))
     return windows
 
@@ -39,6 +40,19 @@ def windowed_load_from_options(t):
         yield *labels, len(loaded + refused), len(loaded)
 
 
+def instant(value, path):
+    found = get(value, path, "TIMESTAMP")
+    return None if found is None else m.micros(found)
+
+
+def windowed_load_detect_times(t):
+    schema = m.Schema()
+    for v in [v for _, loaded, _, _ in windows_loaded(t, schema, read=m.with_times) for v in loaded]:
+        modified = instant(v, "modified_at") if schema.types.get(("modified_at",)) == "TIMESTAMP" else None
+        lag = None if modified is None else instant(v, "publish_time") - modified
+        yield stamp(v["publish_time"]), string(v, "Id"), lag, value_count(v)
+
+
 def windowed_load_restart(t):
     for start, loaded, refused, _ in windows_loaded(t, t.schema("crm.chats")):
         yield label(start), len(loaded + refused), len(loaded), len(refused), value_count(loaded)
@@ -111,6 +125,18 @@ def realtime_load_new_table(t):
         yield *texts, number(v, "priority"), value_count(v)
 
 
+def realtime_load_detect_times(t):
+    schema, sent = m.Schema(), [m.Record(r.message, 0, m.with_times(r.value)) for r in m.object_records(t.cases)]
+
+    def typed(value, path, kind):
+        return value if schema.types.get(tuple(path.split("."))) == kind else None
+
+    for r in [r for _, direct, repaired, *_ in hours_repaired(sent, schema) for r in direct + repaired]:
+        opened_on = typed(get(r.value, "opened_on", "DATE"), "opened_on", "DATE")
+        instants = (typed(instant(r.value, path), path, "TIMESTAMP") for path in ("modified_at", "sla.due_at"))
+        yield r.ref[0], opened_on, *instants, value_count(r.value)
+
+
 def realtime_load_restart(t):
     for _, direct, repaired, refused, *_ in case_hours(t):
         for place, records in (("table", direct + repaired), ("quarantine", refused)):

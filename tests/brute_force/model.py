@@ -1,9 +1,11 @@
 """JSON values, windows and schemas in plain Python. Shares no code with the library."""
 
 import json
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from datetime import time as time_of_day
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
@@ -11,7 +13,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 INVALID = object()
-SCALARS = {"STRING", "BOOLEAN", "INTEGER", "FLOAT"}
+TEXTS = {"STRING", "DATE", "TIME", "TIMESTAMP"}
+SCALARS = TEXTS | {"BOOLEAN", "INTEGER", "FLOAT"}
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HOUR, DAY = 3600, 86400
 # A path is a tuple of keys, with this step for the elements of an array.
@@ -40,9 +43,27 @@ def type_of(value):
     if type(value) is int:
         return "INTEGER" if -(2**63) <= value < 2**63 else "FLOAT"
     names = {str: "STRING", bool: "BOOLEAN", Decimal: "FLOAT", float: "FLOAT", dict: "RECORD", list: "ARRAY"}
+    names |= {date: "DATE", time_of_day: "TIME", datetime: "TIMESTAMP"}
     return "NULL" if value is None else names[type(value)]
 
 
+def with_times(value):
+    """The value with its dates, times and timestamps read from their strings."""
+    if isinstance(value, dict):
+        return {key: with_times(member) for key, member in value.items()}
+    if isinstance(value, list):
+        return [with_times(item) for item in value]
+    calendar, clock = r"\d{4}-\d\d-\d\d", r"(?!24)\d\d:\d\d:\d\d(\.\d{1,6})?"
+    for kind, form in ((date, calendar), (time_of_day, clock), (datetime, f"{calendar}[T ]{clock}Z?")):
+        if isinstance(value, str) and re.fullmatch(form, value, re.ASCII):
+            try:
+                read = kind.fromisoformat(value)
+            except ValueError:
+                return value
+            return read.replace(tzinfo=UTC) if kind is datetime else read
+    return value
+
+
 def frozen(value):
     """A hashable value that is equal for equal JSON."""
     if isinstance(value, dict):
@@ -142,7 +163,9 @@ def infer(values, keep_nulls):
 
 def merge(types):
     kinds = set(types) or {"STRING"}
-    return kinds.pop() if len(kinds) == 1 else "FLOAT" if kinds == {"INTEGER", "FLOAT"} else "CONFLICT"
+    if len(kinds) == 1:
+        return kinds.pop()
+    return "FLOAT" if kinds == {"INTEGER", "FLOAT"} else "STRING" if kinds <= TEXTS else "CONFLICT"
 
 
 def are_twins(one, other):
@@ -169,7 +192,7 @@ class Schema:
 
     def clashes(self, path, kind):
         stored = self.types.get(path)
-        return stored is not None and kind not in (stored, "NULL") and (kind, stored) != ("INTEGER", "FLOAT")
+        return stored is not None and kind != "NULL" and merge([kind, stored]) != stored
 
     def mismatches(self, value):
         return [path for path, member in walk(value) if self.clashes(path, type_of(member))]
