@@ -42,6 +42,10 @@ class Location:
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._hadoop).getLength()
 
+    def mean_file_bytes(self) -> int:
+        content = self._fs.getContentSummary(self._hadoop)
+        return content.getLength() // max(content.getFileCount(), 1)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this one that match, relative to it and sorted."""
         depth = pattern.count("/") + 1

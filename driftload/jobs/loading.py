@@ -17,7 +17,7 @@ from driftload.operators.payloads import DEAD_LETTER_REASONS, dead_letters
 from driftload.schema import Growth, TableSchema
 from driftload.session import cached
 from driftload.sinks.batches import BatchFolder
-from driftload.sinks.table import SchemaVersion, Table
+from driftload.sinks.table import QUARANTINE, SchemaVersion, Table
 
 logger = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ def append_windows(
     reports = {"log": _log_rows(source, judged, growth)}
     if "data" in inspected.columns:
         reports["dead_letters"] = dead_letters(inspected)
-    is_written = table.append(name, rows, {"quarantine": judged.where(f"NOT {_IS_DEAD}")}, reports, note)
+    is_written = table.append(name, rows, {QUARANTINE: judged.where(f"NOT {_IS_DEAD}")}, reports, note)
     if is_written and logger.isEnabledFor(logging.INFO):
         counts = ("loaded_rows", "rejected_rows", "schema_changes", "dead_letters")
         totals = table.log([name]).selectExpr(*(f"nvl(sum({count}), 0) AS {count}" for count in counts)).first()

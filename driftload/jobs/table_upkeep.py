@@ -1,7 +1,5 @@
 """Correcting and reshaping loaded tables."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -9,18 +7,20 @@ from pyspark.sql.types import DataType
 from driftload.functions import sql
 from driftload.functions.times import stamp_hour
 from driftload.functions.typed_values import rewrite_scalars, scalar_count
-from driftload.operators.conform import conform
+from driftload.operators.conform import coerce, conform
 from driftload.operators.findings import inspect
 from driftload.operators.fit import fitting, judge_against, rejected
 from driftload.operators.inference import merged_type
 from driftload.operators.latest import keep_last
-from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, SCALARS, STRING, Growth
+from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, SCALARS, STRING, Growth, TableSchema
 from driftload.session import cached
 from driftload.sinks.batches import BatchFolder
-from driftload.sinks.table import Snapshot, Table
+from driftload.sinks.table import QUARANTINE, ROWS, Snapshot, Table
 
 REMOVALS = "id STRING, publish_time STRING, removed_rows BIGINT"
 RELOAD = "reload"
+# Compaction leaves a load alone if its files are this large on average.
+SMALL_FILE_BYTES = 8 << 20
 
 
 def remove_doubles(rows: DataFrame, output: BatchFolder, name: str) -> None:
@@ -35,66 +35,81 @@ def remove_doubles(rows: DataFrame, output: BatchFolder, name: str) -> None:
         output.write(name, {"rows": kept.select(*rows.columns), "removals": removals})
 
 
-def widen_and_reload(table: Table) -> dict[str, str]:
-    """Turn the INTEGER fields in which quarantined records hold fractions into FLOAT; see :func:`retype_and_reload`."""
+def retry_quarantine(table: Table, with_coercion: bool = False) -> None:
+    """Move the quarantined records that fit the schema by now into the table, whose rows are not rewritten.
+
+    ``with_coercion`` also takes those that fit once quotes are added or removed; see
+    :func:`driftload.operators.conform.coerce`. The others stay as they were sent. Loaders may keep running.
+    """
+    seen = table.snapshot()
+    _reload(seen, coerce(seen.quarantine(), seen.schema) if with_coercion else seen.quarantine(), seen.schema)
 
-    def integers_with_fractions(seen: Snapshot, findings: DataFrame) -> dict[str, str]:
-        floats = findings.where(f"type = '{FLOAT}' AND {_is_stored_as(seen, INTEGER)}")
-        return {row.path: FLOAT for row in floats.select("path").distinct().collect()}
 
-    return retype_and_reload(table, integers_with_fractions)
+def widen_and_reload(table: Table) -> dict[str, str]:
+    """Turn the INTEGER fields in which quarantined records hold fractions into FLOAT, and give the new types.
+
+    The table is rewritten and its quarantine tried again. Its loaders must be stopped meanwhile.
+    """
+    seen = table.snapshot()
+    fractions = _refused_values(seen, INTEGER).where(f"type = '{FLOAT}'")
+    new_types = {row.path: FLOAT for row in fractions.select("path").distinct().collect()}
+    _reload(seen, seen.quarantine(), seen.schema.retyped(new_types))
+    return new_types
 
 
 def type_empty_columns(table: Table) -> dict[str, str]:
     """Give STRING fields without any value the type that their quarantined values share.
 
     A field that starts out as null is added as STRING, and then refuses the numbers or booleans that it
-    was meant for. See :func:`retype_and_reload`.
+    was meant for. Otherwise like :func:`widen_and_reload`.
     """
+    seen = table.snapshot()
+    refused = _refused_values(seen, STRING).groupBy("path").agg(merged_type())
+    wanted = dict(refused.where(sql.is_one_of("field_type", SCALARS)).collect())
+    counts = (F.sum(scalar_count("row", seen.schema.leading_to(path).struct_type())) for path in wanted)
+    held = seen.rows().agg(*counts).first() if wanted else ()
+    new_types = {path: wanted[path] for path, count in zip(wanted, held, strict=True) if not count}
+    _reload(seen, seen.quarantine(), seen.schema.retyped(new_types))
+    return new_types
 
-    def empty_strings(seen: Snapshot, findings: DataFrame) -> dict[str, str]:
-        refused = findings.where(_is_stored_as(seen, STRING)).groupBy("path").agg(merged_type())
-        wanted = dict(refused.where(sql.is_one_of("field_type", SCALARS)).collect())
-        counts = (F.sum(scalar_count("row", seen.schema.leading_to(path).struct_type())) for path in wanted)
-        held = seen.rows().agg(*counts).first() if wanted else ()
-        return {path: wanted[path] for path, count in zip(wanted, held, strict=True) if not count}
-
-    return retype_and_reload(table, empty_strings)
 
+def _refused_values(seen: Snapshot, field_type: str) -> DataFrame:
+    """The ``path`` and ``type`` of the quarantined values that fields of this type do not take."""
+    findings = inspect(seen.quarantine(), seen.schema).selectExpr("inline(findings)")
+    return findings.where(sql.is_one_of("path", seen.schema.paths(field_type)))
 
-def retype_and_reload(table: Table, choose: Callable[[Snapshot, DataFrame], dict[str, str]]) -> dict[str, str]:
-    """Rewrite the table with the new types that ``choose`` picks from the quarantine's findings, and give them.
 
-    Quarantined records that fit afterwards move into the table. If there is nothing to retype or to
-    move, as on a second run, nothing is written. The table's loaders must be stopped meanwhile.
-    """
-    seen = table.snapshot()
+def _reload(seen: Snapshot, quarantine: DataFrame, schema: TableSchema) -> None:
+    """Put the table under ``schema`` and load what then fits. With nothing to retype or load, nothing is written."""
     # Only a fault in a field can be cured. A row that was set aside for another reason keeps that reason.
-    retried = seen.quarantine().withColumn("reason", F.expr("IF(field_path IS NULL, reason, NULL)"))
-    with cached(retried):
-        new_types = choose(seen, inspect(retried, seen.schema).selectExpr("inline(findings)"))
-        schema = seen.schema.retyped(new_types)
-        with cached(judge_against(retried, schema)) as judged:
-            if new_types or not fitting(judged).isEmpty():
-                old = _converted_rows(seen, new_types)
-                reloaded = conform(fitting(judged), Growth(schema)).withColumn("route", F.lit(RELOAD))
-                table.rewrite(seen, schema, old.union(reloaded.select(*old.columns)), rejected(judged))
-    return new_types
+    retried = quarantine.withColumn("reason", F.expr("IF(field_path IS NULL, reason, NULL)"))
+    with cached(judge_against(retried, schema).drop("findings")) as judged:
+        reloaded = conform(fitting(judged), Growth(schema)).withColumn("route", F.lit(RELOAD))
+        if schema != seen.schema:
+            old = _converted_rows(seen, schema)
+            seen.table.rewrite(seen, schema, old.union(reloaded.select(*old.columns)), rejected(judged))
+        elif not fitting(judged).isEmpty():
+            seen.table.rewrite(seen, schema, reloaded, rejected(judged), keep={ROWS: seen.live_loads(ROWS)})
 
 
-def _converted_rows(seen: Snapshot, new_types: dict[str, str]) -> DataFrame:
-    def converted(value: str, path: str, _: DataType) -> str:
-        return f"CAST({value} AS {SCALAR_COLUMNS[new_types[path]].simpleString()})" if path in new_types else value
+def _converted_rows(seen: Snapshot, schema: TableSchema) -> DataFrame:
+    def converted(value: str, path: str, stored: DataType) -> str:
+        wanted = SCALAR_COLUMNS[schema.types[path]]
+        return value if wanted == stored else f"CAST({value} AS {wanted.simpleString()})"
 
     return seen.rows().withColumn("row", rewrite_scalars("row", seen.schema.struct_type(), converted))
 
 
-def _is_stored_as(seen: Snapshot, kind: str) -> str:
-    return sql.is_one_of("path", (field.path for field in seen.schema.fields if field.type == kind))
-
+def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Merge the loads that left small files; those with large ones are not read. Loaders may keep running.
 
-def compact(table: Table) -> None:
-    """Rewrite the small files of a table's many loads as few large ones. Its loaders may keep running."""
-    seen = table.snapshot()
-    if len(seen.live_loads) > 1:
-        table.rewrite(seen, seen.schema, seen.rows().hint("rebalance"), seen.quarantine().hint("rebalance"))
+    The rows of a window are put together, so that a filter on time can skip most of the new files' pages.
+    """
+    seen, merge, keep = table.snapshot(), {}, {}
+    for dataset in (ROWS, QUARANTINE):
+        live = seen.live_loads(dataset)
+        merge[dataset] = [load for load in live if seen.folder(load, dataset).mean_file_bytes() < small_file_bytes]
+        keep[dataset] = sorted(set(live).difference(merge[dataset]))
+    if any(len(loads) > 1 for loads in merge.values()):
+        rows = seen.rows(merge[ROWS]).hint("rebalance", "window_start").sortWithinPartitions("window_start")
+        table.rewrite(seen, seen.schema, rows, seen.quarantine(merge[QUARANTINE]).hint("rebalance"), keep)

@@ -44,11 +44,23 @@ class WindowedLoad:
             if self.deliver(name, self.outcomes(windowed.join(logged, "window_start", "left_anti"))):
                 return
 
+    def submit_in_runs(self, messages: DataFrame, windows_per_run: int) -> None:
+        """:meth:`submit` a long backlog piece by piece, oldest first, with the same result.
+
+        This bounds what is cached at a time and what a failure undoes. It suits a source whose files are
+        roughly in publish order, as each run then skips those of the others.
+        """
+        span = self.seconds * windows_per_run
+        runs = messages.select(F.unix_seconds(window_start("publish_time", span))).distinct()
+        for (start,) in sorted(runs.collect()):
+            since, until = (F.timestamp_seconds(F.lit(bound)) for bound in (start, start + span))
+            self.submit(messages.where((F.col("publish_time") >= since) & (F.col("publish_time") < until)))
+
     def deliver(self, name: str, outcomes: DataFrame) -> bool:
         """Archive, then load, whole windows; false if the name is taken. All of it can be repeated after a failure."""
         with Load(self.table, name, outcomes, self.policy) as load:
-            # Counting reads every partition, which a stream's state store needs to commit its batch.
-            if load.rows.count() == 0:
+            # By now every partition has been read, which a stream's state store needs to commit its batch.
+            if load.rows.isEmpty():
                 return True
             if name in self.table.loads:
                 return False

@@ -114,9 +114,14 @@ class OrderedGroups:
 
     def _from_other_slices(self, measures: dict[str, Measure]) -> DataFrame:
         group = Window.partitionBy(*self.keys)
-        summaries = self.rows.groupBy(_SLICE, *self.keys).agg(
+        summaries = self._outer_groups().groupBy(_SLICE, *self.keys).agg(
             *(m.summarize(m.value, F.struct(*self.order)).alias(name) for name, m in measures.items())
         )
         across = {name: m.scan(F.col(name), group.orderBy(_SLICE)) for name, m in measures.items()}
-        scanned = summaries.withColumns({**across, "slices": F.count("*").over(group)})
-        return scanned.where("slices > 1").drop("slices")
+        return summaries.withColumns(across)
+
+    def _outer_groups(self) -> DataFrame:
+        """The rows of the first and the last key of each slice."""
+        key = F.struct(*self.keys)
+        one_per_slice = self.rows.groupBy(_SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+        return self.rows.join(F.broadcast(one_per_slice), _SLICE).where(key.isin(F.col("_first"), F.col("_last")))

@@ -75,11 +75,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the actions in the block. Its lineage stays, so lost blocks are computed again."""
+    """Keep ``frame`` cached for the actions in the block. Its lineage stays, so lost blocks are computed again.
+
+    The cache is filled first, or actions that run side by side would each compute it on executors of their own.
+    """
     # Otherwise a cached shuffle keeps all its partitions, however small, and so do the files written from it.
     with default_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         frame.persist()
     try:
+        frame.select().write.format("noop").mode("append").save()
         yield frame
     finally:
         frame.unpersist()

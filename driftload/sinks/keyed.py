@@ -91,7 +91,7 @@ class InsertOnlyTable:
     The table is its own memory: rows are compared with the keys it holds. Inserting them again, also
     after a restart or a half-finished write, adds nothing, and there is no state that could expire.
     ``part`` is SQL for a number that all rows of a key share. If it is given, only the keys in the
-    range of parts that an insert touches are read.
+    parts that an insert touches are read.
     """
 
     def __init__(self, root: Location, columns: str, keys: Sequence[str], part: str | None = None):
@@ -106,8 +106,8 @@ class InsertOnlyTable:
     def insert(self, rows: DataFrame) -> None:
         offered, parts = rows.withColumn("part", F.expr(self._part or "0")), self._parts()
         if self._part and parts:
-            first, last = offered.selectExpr("nvl(min(part), 1)", "nvl(max(part), 0)").first()
-            parts = [part for part in parts if first <= part <= last]
+            touched = offered.select("part").where(f"part IN ({', '.join(map(str, parts))})")
+            parts = [row.part for row in touched.distinct().collect()]
         fresh = offered.dropDuplicates(self._keys).join(self._read(parts), self._keys, "left_anti")
         fresh.write.mode("append").partitionBy("part").parquet(self._root.path)
 

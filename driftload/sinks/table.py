@@ -14,7 +14,7 @@ Files are never changed. They are read with the newest schema, so older rows are
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -42,6 +42,8 @@ ORIGIN = {
     "dropped_values": "BIGINT",
 }
 ORIGIN_COLUMN = "_origin"
+# The datasets of a load that a rewrite can replace.
+ROWS, QUARANTINE = "rows", "quarantine"
 LOG = (
     "source STRING, window_start TIMESTAMP, offered_rows BIGINT, loaded_rows BIGINT, rejected_rows BIGINT, "
     "schema_changes BIGINT, dead_letters BIGINT"
@@ -68,6 +70,8 @@ class SchemaVersion:
 
 
 class Table:
+    """The table ``table_id`` in a warehouse folder. It need not exist yet."""
+
     def __init__(self, spark: SparkSession, warehouse: str, table_id: str):
         self.spark = spark
         self.table_id = table_id
@@ -124,16 +128,24 @@ class Table:
         as they are.
         """
         aside = {dataset: stored_records(frame, self.table_id) for dataset, frame in (set_aside or {}).items()}
-        return self.loads.write(load, {"rows": _stored_rows(rows), **aside, **(reports or {})}, note)
+        return self.loads.write(load, {ROWS: _stored_rows(rows), **aside, **(reports or {})}, note)
 
-    def rewrite(self, seen: "Snapshot", schema: TableSchema, rows: DataFrame, quarantine: DataFrame) -> None:
-        """Replace the rows and the quarantine of ``seen``. Loads that came after it stay as they are.
+    def rewrite(
+        self,
+        seen: "Snapshot",
+        schema: TableSchema,
+        rows: DataFrame,
+        quarantine: DataFrame,
+        keep: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
+        """Replace the rows and the quarantine of ``seen``, but for the loads that ``keep`` lists by dataset.
 
-        The new files count from the moment their schema is stored. The old ones stay on disk.
+        Loads that came after ``seen`` stay as they are. The new files count from the moment their schema
+        is stored. The old ones stay on disk.
         """
         # The name stands for the content, so a retry finds its own files and never those of another plan.
-        load = _REWRITE + _digest(repr((seen.version, seen.loads, schema)))[:16]
-        self.append(load, rows, {"quarantine": quarantine}, note={"replaces": list(seen.loads)})
+        load = _REWRITE + _digest(repr((seen.version, seen.loads, schema, keep)))[:16]
+        self.append(load, rows, {QUARANTINE: quarantine}, note={"replaces": seen.loads, "keeps": keep or {}})
         after = seen.version
         while not self.store_schema(schema, after, rewrite=load):
             # Fields that loaders added meanwhile do no harm, unless this rewrite changes the schema too.
@@ -156,7 +168,7 @@ class Table:
         """The payloads that never became a record."""
         return self.loads.read("dead_letters", DEAD_LETTERS)
 
-    def set_aside(self, dataset: str, loads: list[str] | None = None) -> DataFrame:
+    def set_aside(self, dataset: str, loads: Sequence[str] | None = None) -> DataFrame:
         """Records that were kept out of the table, as ``text`` and as ``record``."""
         return restored_records(self.loads, dataset, loads)
 
@@ -174,27 +186,38 @@ class Snapshot:
         return self.version.schema
 
     @cached_property
-    def live_loads(self) -> list[str]:
-        """The loads whose rows and quarantine count: the latest rewrite and those that it did not replace."""
+    def _last_rewrite(self) -> dict:
         rewrite = self.version.rewrite
-        replaced = set(self.table.loads.note(rewrite)["replaces"] if rewrite else ())
-        appended = [load for load in self.loads if not load.startswith(_REWRITE) and load not in replaced]
-        return [rewrite, *appended] if rewrite else appended
+        return self.table.loads.note(rewrite) if rewrite else {"replaces": [], "keeps": {}}
 
-    def row_folders(self) -> list[str]:
-        loads = self.table.loads
-        return [
-            loads.note(load)["path"] if load == _ADOPTED else (loads.root / load / "rows").path
-            for load in self.live_loads
-        ]
+    def live_loads(self, dataset: str) -> list[str]:
+        """The loads whose rows, or quarantine, count: the latest rewrite, those that it kept and all later ones."""
+        replaced, kept = set(self._last_rewrite["replaces"]), self._last_rewrite["keeps"].get(dataset, [])
+        later = [load for load in self.loads if not load.startswith(_REWRITE) and load not in replaced]
+        live = [*kept, self.version.rewrite, *later] if self.version.rewrite else later
+        return live if dataset == ROWS else sorted(set(live).intersection(self.table.loads.holding(dataset)))
 
-    def rows(self) -> DataFrame:
-        """The typed struct ``row`` and the :data:`ORIGIN` columns."""
+    def folder(self, load: str, dataset: str) -> Location:
+        loads = self.table.loads
+        return Location(self.table.spark, loads.note(load)["path"]) if load == _ADOPTED else loads.root / load / dataset
+
+    def superseded_folders(self) -> list[str]:
+        """The table's own folders that rewrites have replaced. Only readers of an older snapshot still need them."""
+        replaced = set(self._last_rewrite["replaces"])
+        return sorted(
+            self.folder(load, dataset).path
+            for dataset in (ROWS, QUARANTINE)
+            for load in replaced.intersection(self.table.loads.holding(dataset)).difference(self.live_loads(dataset))
+        )
+
+    def rows(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """The typed struct ``row`` and the :data:`ORIGIN` columns, of all live loads or of the given ones."""
+        folders = [self.folder(load, ROWS).path for load in (self.live_loads(ROWS) if loads is None else loads)]
         row_type = self.schema.struct_type()
         stored = _stored_type(row_type).add(ORIGIN_COLUMN, StructType.fromDDL(_ORIGIN_FIELDS))
         # Column names are data and may hold anything, so they are addressed by place.
         places = {f"c{place}": name for place, name in enumerate(row_type.names)}
-        flat = read_parquet(self.table.spark, self.row_folders(), stored).toDF(*places, ORIGIN_COLUMN)
+        flat = read_parquet(self.table.spark, folders, stored).toDF(*places, ORIGIN_COLUMN)
         pairs = ", ".join(f"{sql.string(name)}, {place}" for place, name in places.items())
         return flat.selectExpr(f"named_struct({pairs}) AS row", f"{ORIGIN_COLUMN}.*")
 
@@ -225,9 +248,9 @@ class Snapshot:
         """The number of non-null scalars, at any depth, in each of :meth:`rows`."""
         return scalar_count("row", self.schema.struct_type()).alias("value_count")
 
-    def quarantine(self) -> DataFrame:
-        holding = set(self.table.loads.holding("quarantine"))
-        return self.table.set_aside("quarantine", [load for load in self.live_loads if load in holding])
+    def quarantine(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """The records that did not fit, of all live loads or of the given ones."""
+        return self.table.set_aside(QUARANTINE, self.live_loads(QUARANTINE) if loads is None else loads)
 
 
 def folder_name(name: str) -> str:
@@ -253,7 +276,7 @@ def stored_records(records: DataFrame, destination: str) -> DataFrame:
     )
 
 
-def restored_records(batches: BatchFolder, dataset: str, names: list[str] | None = None) -> DataFrame:
+def restored_records(batches: BatchFolder, dataset: str, names: Sequence[str] | None = None) -> DataFrame:
     """Read what :func:`stored_records` prepared."""
     parsed = parse_strictly(batches.read(dataset, _SET_ASIDE, names), "parsed", RECORD_TYPE)
     return parsed.selectExpr("* EXCEPT (parsed, is_json)", "nvl(exact, parsed) AS record")

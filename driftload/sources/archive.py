@@ -29,13 +29,17 @@ def read_archive(spark: SparkSession, output_path: str, folders: Sequence[str] =
     return spark.read.schema(columns).text(root, lineSep="\n")
 
 
-def read_numbered_lines(spark: SparkSession, output_path: str) -> DataFrame:
-    """Each line's ``file_path`` below ``output_path``, its ``line_no`` from 1 and its ``text``."""
+def read_numbered_lines(spark: SparkSession, output_path: str, days: str = "*") -> DataFrame:
+    """Each line's ``file_path`` below ``output_path``, its ``line_no`` from 1 and its ``text``.
+
+    Only the dates that match the glob pattern ``days`` are listed and read.
+    """
     root = Location(spark, archive_root(output_path))
-    if not root.glob("dt=*"):
+    folders = [(root / name).path for name in root.glob(f"dt={days}")]
+    if not folders:
         return empty_frame(spark, "file_path STRING, line_no BIGINT, text STRING")
     # A gzip file is read whole and in order by one task, so the ids of its lines rise with their place.
-    lines = spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True).select(
         F.regexp_extract("_metadata.file_path", "^.*/(raw/dt=.*)", 1).alias("url"),
         F.monotonically_increasing_id().alias("place"),
         "value",

@@ -201,6 +201,20 @@ def coerce_rejected_values(t):
             yield r.ref[0], before - left, left, left == 0, string(v, "case_number"), *typed
 
 
+def reload_quarantine(t):
+    schema = t.schema("crm.cases")
+    for _, direct, repaired, refused, *_ in list(hours_repaired(m.object_records(t.cases), schema)):
+        for route, records in (("direct", direct), ("repair", repaired)):
+            yield from ((r.ref[0], "table", route, None, value_count(r.value)) for r in records)
+        for r in refused:
+            reason, _ = schema.verdict(coerced(r.value, (), schema))
+            yield r.ref[0], *(("quarantine", "repair") if reason else ("table", "reload")), reason, value_count(r.value)
+    for c in t.cases:
+        if not isinstance(sent := m.payload(c), dict):
+            reason = "invalid_json" if sent is m.INVALID else "not_object"
+            yield c["message_id"], "dead_letter", None, "invalid_utf8" if m.decode(c["data"]) is None else reason, None
+
+
 def conform_chat_records(t):
     schema = t.schema("crm.chats")
     for r in t.records:

@@ -10,10 +10,11 @@ from driftload.operators.fit import judge_against
 from driftload.operators.ordering import OrderedGroups, following, greatest_before, position, previous, size
 from driftload.operators.payloads import object_records
 from driftload.plans.catalog import named_queries
+from driftload.sources import messages
 from driftload.sources.dataset import CASES, Dataset
 from tests.expectations import check_rows
 from tests.made_up import write_dataset
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, message, tuples
 
 MANY_SLICES = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -64,6 +65,14 @@ def test_testing_records_against_a_schema_moves_none_of_them(spark, data_root, p
     assert "Exchange" not in plan and plan.count("parseJson") == 1
 
 
+@pytest.mark.parametrize(("files", "is_spread"), [(1, True), (4, False)])
+def test_a_source_is_spread_only_if_its_row_groups_leave_cores_idle(inbox, plan_of, monkeypatch, files, is_spread):
+    monkeypatch.setattr(messages, "_SPLIT_BYTES", 0)
+    for number in range(files):
+        inbox.send(message(number, 0, []))
+    assert ("Exchange" in plan_of(inbox.read())) == is_spread
+
+
 def test_a_hot_key_is_sliced_and_measures_equal_plain_window_functions(spark, settings):
     settings(MANY_SLICES)
     rows = spark.range(3000).selectExpr("IF(id % 2 = 0, -1, id % 101) AS key", "id AS time", "hash(id) AS value")

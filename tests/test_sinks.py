@@ -139,5 +139,5 @@ def test_a_large_window_is_spread_over_files_whose_lines_can_be_numbered(spark,
     files = archived_files(tmp_path)
     assert len(files) > 1
     numbered = tuples(read_numbered_lines(spark, str(tmp_path)))
-    assert len(numbered) == 200
+    assert len(numbered) == 200 and read_numbered_lines(spark, str(tmp_path), days="2024-02-*").isEmpty()
     assert all(files[tmp_path / path][line_no - 1] == json.loads(text) for path, line_no, text in numbered)

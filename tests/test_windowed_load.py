@@ -112,6 +112,15 @@ def test_overlapping_submissions_load_each_window_once_even_at_the_same_time(spa
         checked_log(table)
 
 
+def test_a_backlog_loaded_in_runs_gives_the_same_table(table, inbox):
+    times = {1: 0, 2: 119.99, 3: 120, 4: 121, 5: 600_000}
+    inbox.send(*(change(n, minute, "a", x=n if n < 3 else "text") for n, minute in times.items()))
+    WindowedLoad(table, 3600, "chats").submit_in_runs(inbox.read(), windows_per_run=2)
+    assert len(table.loads.names()) == 3
+    assert_rows(table.snapshot().columns(), "n, x", [(1, 1), (2, 2)])
+    assert_rows(table.snapshot().quarantine(), "message_id", [(4,), (5,)])
+
+
 def test_a_feed_too_large_for_one_step_gives_the_same_table(spark, data_root, monkeypatch):
     monkeypatch.setattr(workspace, "STEP_BYTES_PER_CORE", 12_000)
     sample = str(data_root / "sf0.001")
