@@ -1,6 +1,7 @@
 """Finding the named queries, and the SQL that some of them are tested against."""
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -25,9 +26,9 @@ def named_queries() -> dict[str, Query]:
 def duckdb_sql(name: str) -> str | None:
     """A query's result stated in DuckDB SQL over the dataset's tables; ``None`` if there is no such statement.
 
-    In a statement, ``{parsed_changes}`` stands for the common table expressions in that file.
+    In a statement, ``{part}`` stands for the text of the file ``shared/part.sql``.
     """
-    folder = files(__package__)
-    if not (folder / f"{name}.sql").is_file():
+    statement = files(__package__) / f"{name}.sql"
+    if not statement.is_file():
         return None
-    return (folder / f"{name}.sql").read_text().replace("{parsed_changes}", (folder / "parsed_changes.sql").read_text())
+    return re.sub(r"\{([a-z_]+)\}", lambda part: duckdb_sql(f"shared/{part[1]}"), statement.read_text())

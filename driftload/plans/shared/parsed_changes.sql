@@ -7,13 +7,8 @@ deliveries AS (
 decoded AS (
     SELECT *, try(decode(data)) AS text FROM deliveries
 ),
--- DuckDB also accepts NaN, infinities and trailing commas, so these are looked for outside of strings.
 validated AS (
-    SELECT *,
-        CASE WHEN json_valid(text)
-            AND NOT regexp_matches(regexp_replace(text, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]')
-        THEN text::JSON END AS payload
-    FROM decoded
+    SELECT *, {strict_json} AS payload FROM decoded
 ),
 messages AS (
     SELECT *,
@@ -32,19 +27,13 @@ elements AS (
         (generate_subscripts(elements, 1) - 1)::INT AS pos, unnest(elements) AS record
     FROM messages
 ),
--- Keys and values are listed from the end, because the last of two equal keys counts.
 opened AS (
-    SELECT *, list_reverse(json_keys(record)) AS keys, list_reverse(json_extract(record, '$.*')) AS members
-    FROM elements
-    WHERE json_type(record) = 'OBJECT'
+    SELECT *, {keys_and_members} FROM elements WHERE json_type(record) = 'OBJECT'
 ),
 records AS (
     SELECT *,
         published - published % 3600000000 AS hour,
-        members[list_position(keys, 'Id')] AS id_value,
-        members[list_position(keys, 'status')] AS status_value,
-        CASE WHEN json_type(id_value) = 'VARCHAR' THEN id_value ->> '$' END AS id,
-        CASE WHEN json_type(status_value) = 'VARCHAR' THEN status_value ->> '$' END AS status,
+        {'published': published, 'message_id': message_id, 'pos': pos} AS sent,
         CASE
             WHEN json_type(id_value) = 'DOUBLE' THEN regexp_replace(id_value::VARCHAR, '\.0$', '')
             ELSE coalesce(id_value::VARCHAR, 'null')
