@@ -10,6 +10,7 @@ from driftload.functions import sql
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 MICROS = 1_000_000
 
 

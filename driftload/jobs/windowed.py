@@ -1,6 +1,6 @@
 """The windowed load: archive each window's last record per id, then append it to a table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,21 @@ from driftload.jobs.loading import Load, append_windows
 from driftload.operators.evolution import ADD_AND_RELAX, Policy
 from driftload.operators.fit import fitting
 from driftload.operators.latest import ID_FIELD, window_outcomes
+from driftload.operators.payloads import WHOLE_MESSAGE
 from driftload.session import concurrently
 from driftload.sinks.archive import write_windows
 from driftload.sinks.table import Table, folder_name
 
+WINDOW = "window"
+LATE = "late"
+
 
 @dataclass(frozen=True)
 class WindowedLoad:
-    """``prefix`` names the feed in the archive and in the log. Without ``output_path`` nothing is archived."""
+    """``prefix`` names the feed in the archive and in the log. Without ``output_path`` nothing is archived.
+
+    A load with a ``supplement`` adds to windows that are delivered already, and archives under that name.
+    """
 
     table: Table
     seconds: int
@@ -26,6 +33,7 @@ class WindowedLoad:
     output_path: str | None = None
     id_field: str = ID_FIELD
     policy: Policy = ADD_AND_RELAX
+    supplement: str | None = None
 
     def outcomes(self, messages: DataFrame) -> DataFrame:
         return window_outcomes(messages, self.seconds, self.id_field)
@@ -56,6 +64,24 @@ class WindowedLoad:
             since, until = (F.timestamp_seconds(F.lit(bound)) for bound in (start, start + span))
             self.submit(messages.where((F.col("publish_time") >= since) & (F.col("publish_time") < until)))
 
+    def recover_late(self, messages: DataFrame) -> None:
+        """From a retained copy of the table's feed, load what the stream dropped as late and would have kept.
+
+        These are the winners and dead letters, up to the last delivered window, that the table knows nothing
+        of. They are added to archive and table; the rows that they outdate stay in both.
+        """
+        delivered = self.table.log().where(F.col("source") == self.prefix)
+        (last,) = delivered.selectExpr("unix_seconds(max(window_start))").first()
+        if last is None:
+            return
+        seen, key = self.table.snapshot(), ["message_id", "pos"]
+        dead = self.table.dead_letters().select("message_id", F.lit(WHOLE_MESSAGE))
+        known = seen.rows().select(key).union(seen.quarantine().select(key)).union(dead).dropna()
+        closed = messages.where(F.col("publish_time") < F.timestamp_seconds(F.lit(last + self.seconds)))
+        series = f"{folder_name(self.prefix)}-{LATE}-"
+        name = f"{series}{sum(load.startswith(series) for load in seen.loads):08d}"
+        replace(self, supplement=name).deliver(name, self.outcomes(closed).join(known, key, "left_anti"))
+
     def deliver(self, name: str, outcomes: DataFrame) -> bool:
         """Archive, then load, whole windows; false if the name is taken. All of it can be repeated after a failure."""
         with Load(self.table, name, outcomes, self.policy) as load:
@@ -65,9 +91,9 @@ class WindowedLoad:
             if name in self.table.loads:
                 return False
             concurrently(self.table.spark, partial(self.archive, fitting(load.rows)), load.grow)
-            routed = load.rows.withColumn("route", F.lit("window"))
+            routed = load.rows.withColumn("route", F.lit(LATE if self.supplement else WINDOW))
             return append_windows(self.table, name, self.prefix, routed, load.growth)
 
     def archive(self, winners: DataFrame) -> None:
         if self.output_path is not None:
-            write_windows(winners, self.output_path, self.prefix, self.seconds)
+            write_windows(winners, self.output_path, self.supplement or self.prefix, self.seconds)

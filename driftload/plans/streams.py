@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from driftload.files import Location
 from driftload.functions.columns import size_or_null
 from driftload.functions.json_values import number_at, string_at
-from driftload.functions.times import HOUR, MINUTE, end_label, stamp_label, start_label, window_seconds
+from driftload.functions.times import DAY, HOUR, MINUTE, end_label, stamp_label, start_label, window_seconds
 from driftload.operators.latest import window_winners
 from driftload.plans.workspace import Workspace
 from driftload.sinks.batches import BatchFolder, read_parquet
 from driftload.sources.dataset import CASES, COLUMNS
-from driftload.sources.replay import Replay, daily_steps
+from driftload.sources.replay import Replay, steps_every
 from driftload.streaming.failed_batches import FailedRowBatcher
 from driftload.streaming.tables import CorrectedWinners, LandingTable, LatestObjects, NewFieldAlerts
 from driftload.streaming.windowed import in_event_time, window_counts
@@ -28,7 +28,7 @@ def _written(rows: DataFrame, output: Location) -> DataFrame:
 
 
 def _changes_by_day_of_arrival(space: Workspace) -> Replay:
-    return space.replay("change_messages", daily_steps("arrival_time"), expected_steps=7)
+    return space.replay("change_messages", steps_every(DAY, "arrival_time"), expected_steps=7)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

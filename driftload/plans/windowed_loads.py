@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from driftload import cli
 from driftload.functions.json_paths import value_count
 from driftload.functions.json_values import key_count, string_at
-from driftload.functions.times import HOUR, date_label, end_label, file_label, stamp_label, start_label, window_seconds
+from driftload.functions.times import (
+    HOUR,
+    WEEK,
+    date_label,
+    end_label,
+    file_label,
+    stamp_label,
+    start_label,
+    window_seconds,
+)
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.evolution import ADD_AND_RELAX
 from driftload.operators.latest import window_winners
@@ -21,6 +30,7 @@ from driftload.sinks.archive import write_windows
 from driftload.sinks.table import Snapshot, Table
 from driftload.sources.archive import read_archive
 from driftload.sources.dataset import CHATS
+from driftload.sources.replay import steps_every
 from driftload.streaming.windowed import load_writer
 
 
@@ -146,6 +156,21 @@ def append_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed by week of arrival, then load from the stored feed what the stream dropped as late.
+
+    One row per record in the table or, with a ``reason``, in its quarantine. The recovered ones have the
+    ``route`` ``late``.
+    """
+    space = Workspace(spark, data_dir)
+    load, control = WindowedLoad(space.empty_table(CHATS), HOUR, PREFIX), space.control()
+    replay = space.replay("change_messages", steps_every(WEEK, "arrival_time"), expected_steps=2)
+    control.play(load_writer(load, replay.stream(), control), replay, drain=True)
+    load.recover_late(space.data.changes())
+    chats, origin = load.table.snapshot(), ("message_id", "pos", start_label(), "route")
+    return chats.quarantine().select(*origin, "reason").union(chats.rows().select(*origin, F.lit(None)))
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the change feed and sum up its quarantine by reason and field, to show what to fix first."""
     space = Workspace(spark, data_dir)

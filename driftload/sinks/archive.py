@@ -43,7 +43,8 @@ def write_windows(winners: DataFrame, output_path: str, prefix: str, seconds: in
     Each line has all top-level keys of its window, null where the record lacks one. A window is
     spread over as many tasks and files as its size calls for.
     """
-    with cached(_window_layouts(winners)) as layouts:
+    labelled = _window_layouts(winners).select("*", date_label(), file_label(prefix, seconds).alias("window"))
+    with cached(labelled) as layouts:
         layout_bytes, line_count = layouts.selectExpr("nvl(sum(bytes), 0)", "nvl(sum(lines), 0)").first()
         even_share = line_count // (winners.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE)
         lines_per_file = min(max(even_share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
@@ -52,11 +53,8 @@ def write_windows(winners: DataFrame, output_path: str, prefix: str, seconds: in
         file = F.expr(f"pmod(xxhash64(message_id, pos), ceil(lines / {lines_per_file}))")
         nulls = "map_from_arrays(absent, array_repeat(CAST(NULL AS VARIANT), size(absent)))"
         padding = sql.let("absent", "array_except(keys, map_keys(record))", nulls)
-        lines = laid_out.repartition("window_start", file).select(
-            date_label(),
-            file_label(prefix, seconds).alias("window"),
-            *PUBLISH_ORDER,
-            F.expr(f"to_json(map_concat(record, {padding})) AS line_text"),
+        lines = laid_out.repartition("window", file).selectExpr(
+            "dt", "window", *PUBLISH_ORDER, f"to_json(map_concat(record, {padding})) AS line_text"
         )
         write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER)
 

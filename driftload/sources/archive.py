@@ -51,13 +51,13 @@ def read_numbered_lines(spark: SparkSession, output_path: str, days: str = "*")
     )
 
 
-def identify_lines(lines: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+def identify_lines(lines: DataFrame, record_type: str = RECORD_TYPE, id_field: str = ID_FIELD) -> DataFrame:
     """Add each line's ``record``, ``id`` and ``publish_time``, or the ``reason`` why it is of no use."""
-    identified = parse_texts(lines, record_type).select("*", string_at(ID_FIELD), string_at(STAMP_FIELD))
+    identified = parse_texts(lines, record_type).select("*", string_at(id_field).alias("id"), string_at(STAMP_FIELD))
     reason = f"CASE WHEN record IS NULL THEN '{UNREADABLE}' WHEN NOT ({_IS_IDENTIFIED}) THEN '{UNIDENTIFIED}' END"
     return identified.withColumn("reason", F.expr(reason))
 
 
-def usable_lines(lines: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+def usable_lines(lines: DataFrame, record_type: str = RECORD_TYPE, id_field: str = ID_FIELD) -> DataFrame:
     """The lines that are one JSON object whose id and stamp are strings."""
-    return identify_lines(lines, record_type).where(_IS_IDENTIFIED).drop("reason")
+    return identify_lines(lines, record_type, id_field).where(_IS_IDENTIFIED).drop("reason")

@@ -36,15 +36,14 @@ def spread_if_small(rows: DataFrame, source: Location, steps: int = 1, file_form
     if not source.exists():
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, source.total_bytes()
-    may_be_lumpy = file_format == PARQUET and size < cores * _ROW_GROUP_BYTES
-    leaves_cores_idle = size < cores * steps * _SPLIT_BYTES or (may_be_lumpy and 2 * _filled_splits(source) <= cores)
-    return rows.repartition(cores) if leaves_cores_idle else rows
-
-
-def _filled_splits(source: Location) -> int:
-    """How many of the tasks that scan Parquet files get any rows. Only the files' footers are read."""
-    scan = source.spark.read.schema(MESSAGES).parquet(source.path, recursiveFileLookup=True)
-    return scan.select(F.spark_partition_id()).distinct().count()
+    if size < cores * steps * _SPLIT_BYTES:
+        return rows.repartition(cores)
+    if file_format == PARQUET and size < cores * _ROW_GROUP_BYTES:
+        scan = source.spark.read.schema(rows.schema).parquet(source.path) if rows.isStreaming else rows
+        # No column is selected, so this reads only the files' footers.
+        busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+        return rows.repartition(cores) if 2 * busy_tasks <= cores else rows
+    return rows
 
 
 def stream_files(reader: DataStreamReader, source: Location, file_format: str = PARQUET) -> DataFrame:

@@ -9,13 +9,12 @@ from pyspark.sql.types import StructType
 
 from driftload.files import Location
 from driftload.functions import sql
-from driftload.functions.times import DAY
 from driftload.sources.messages import stream_files
 
 
-def daily_steps(time: str) -> Column:
-    """One step per UTC day."""
-    return F.expr(f"floor(unix_seconds({time}) / {DAY})")
+def steps_every(seconds: int, time: str) -> Column:
+    """One step per epoch-aligned period of this length."""
+    return F.expr(f"floor(unix_seconds({time}) / {seconds})")
 
 
 def steps_at(rows: DataFrame, time: str, shares: Sequence[float]) -> Column:

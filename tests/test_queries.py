@@ -1,5 +1,6 @@
 """Every named query against a plain-Python version of it, and against its SQL where it has some."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -34,7 +35,7 @@ def results(request, spark, folders):
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys((params["name"], params["dataset"]) for params in selected)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

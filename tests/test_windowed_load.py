@@ -61,6 +61,17 @@ def test_allowed_lateness_keeps_a_window_open(run, table, inbox):
     assert_rows(table.snapshot().columns(), "Id, n", [("a", 3), ("b", 2)])
 
 
+def test_what_came_too_late_is_recovered_once_and_open_windows_are_left_to_the_stream(spark, run, table, inbox, folder):
+    inbox.send(change(1, 30, "a"), change(2, 30, "b"), message(3, 30, "broken"), change(4, 65, "open"))
+    run()
+    inbox.send(change(5, 40, "a"), change(6, 20, "b"), message(7, 10, "broken"))
+    for _ in range(2):
+        WindowedLoad(table, 3600, "chats", folder.path).recover_late(inbox.read())
+    assert_rows(table.snapshot().rows(), "row.n, route", [(1, "window"), (2, "window"), (5, "late")])
+    assert_rows(table.dead_letters(), "message_id", [(3,), (7,)])
+    assert read_archive(spark, folder.path).count() == 3
+
+
 def test_a_failure_between_archive_and_table_doubles_nothing(spark, run, table, inbox, folder, caplog):
     caplog.set_level(logging.INFO, "driftload")
     inbox.send(change(1, 0, "a"), change(2, 70, "a", new=True))
