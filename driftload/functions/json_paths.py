@@ -29,7 +29,8 @@ def path_step(key: str) -> str:
 def path_slot(path: str) -> str:
     """The SQL form of :attr:`driftload.schema.Field.slot`."""
     prefix = f"regexp_extract({path}, {sql.string(PATH_PREFIX)}, 0)"
-    return f"IF(endswith({path}, '{ELEMENTS}'), {path}, {prefix} || lower(substr({path}, length({prefix}) + 1)))"
+    last_key = sql.let("step", f"substr({path}, length({prefix}) + 1)", sql.lower("step"))
+    return f"IF(endswith({path}, '{ELEMENTS}'), {path}, {prefix} || {last_key})"
 
 
 def nodes(*types: str, of: str = "record") -> str:

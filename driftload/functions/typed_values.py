@@ -3,7 +3,8 @@
 They grow with the number of columns, so they are put together as SQL and parsed once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from driftload.schema import ELEMENTS, child_path
 # Takes the SQL of a scalar, its path and its type; gives the SQL to put in its place.
 ScalarRewrite = Callable[[str, str, DataType], str]
 
+_ADDENDS_PER_TEXT = 32
+
 
 def rewrite_scalars(row: str, row_type: StructType, rewrite: ScalarRewrite) -> Column:
     """The struct column ``row`` with ``rewrite`` applied to its scalars at any depth."""
@@ -39,28 +42,30 @@ def _member(value: str, name: str) -> str:
 
 def scalar_count(row: str, row_type: StructType) -> Column:
     """The number of non-null scalars at any depth of the struct column ``row``."""
-    return F.expr(f"bigint({_count_members(row, row_type)})")
+    # Spark's parser reads ahead to the end of every bracket, so the sum is handed to it in short pieces.
+    members = [(_member(row, field.name), field.dataType) for field in row_type]
+    plain = [_count(value, kind) for value, kind in members if not isinstance(kind, StructType)]
+    pieces = [F.expr(" + ".join(addends)) for addends in batched(plain, _ADDENDS_PER_TEXT)]
+    for value, kind in members:
+        if isinstance(kind, StructType):
+            pieces.append(F.when(F.expr(f"{value} IS NULL"), 0).otherwise(scalar_count(value, kind)))
+    return sum(pieces, F.expr("0L"))
 
 
 def _count(value: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         return f"nvl(aggregate({value}, 0, (total, element) -> total + {_count('element', kind.elementType)}), 0)"
     if isinstance(kind, StructType):
+        addends = [_count(_member(value, field.name), field.dataType) for field in kind]
         # Without the null test, Spark's search for common subexpressions takes time exponential in the depth.
-        return f"IF({value} IS NULL, 0, {_count_members(value, kind)})"
+        return f"IF({value} IS NULL, 0, {_shallow_sum(addends)})"
     return f"int({value} IS NOT NULL)"
 
 
-def _count_members(value: str, kind: StructType) -> str:
-    return _balanced_sum([_count(_member(value, field.name), field.dataType) for field in kind])
-
-
-def _balanced_sum(addends: list[str]) -> str:
+def _shallow_sum(addends: Sequence[str]) -> str:
     """A sum whose expression tree stays shallow for thousands of columns."""
-    if len(addends) <= 1:
-        return addends[0] if addends else "0"
-    half = len(addends) // 2
-    return f"({_balanced_sum(addends[:half])} + {_balanced_sum(addends[half:])})"
+    sums = [" + ".join(piece) for piece in batched(addends, _ADDENDS_PER_TEXT)]
+    return sums[0] if len(sums) == 1 else _shallow_sum([f"({piece})" for piece in sums])
 
 
 def json_line(row: str, row_type: StructType) -> Column:

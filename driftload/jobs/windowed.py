@@ -72,12 +72,19 @@ class WindowedLoad:
         """
         delivered = self.table.log().where(F.col("source") == self.prefix)
         (last,) = delivered.selectExpr("unix_seconds(max(window_start))").first()
-        if last is None:
+        (first,) = messages.select(F.unix_seconds(F.min(window_start("publish_time", self.seconds)))).first()
+        if first is None or last is None:
             return
-        seen, key = self.table.snapshot(), ["message_id", "pos"]
-        dead = self.table.dead_letters().select("message_id", F.lit(WHOLE_MESSAGE))
-        known = seen.rows().select(key).union(seen.quarantine().select(key)).union(dead).dropna()
-        closed = messages.where(F.col("publish_time") < F.timestamp_seconds(F.lit(last + self.seconds)))
+        seen, key = self.table.snapshot(), ["window_start", "message_id", "pos"]
+        letter_key = window_start("publish_time", self.seconds), "message_id", F.lit(WHOLE_MESSAGE)
+        known = (
+            seen.rows()
+            .select(key)
+            .union(seen.quarantine().select(key))
+            .union(self.table.dead_letters().select(*letter_key))
+            .where(f"window_start >= timestamp_seconds({first})")
+        )
+        closed = messages.where(f"publish_time < timestamp_seconds({last + self.seconds})")
         series = f"{folder_name(self.prefix)}-{LATE}-"
         name = f"{series}{sum(load.startswith(series) for load in seen.loads):08d}"
         replace(self, supplement=name).deliver(name, self.outcomes(closed).join(known, key, "left_anti"))

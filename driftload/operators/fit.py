@@ -85,7 +85,7 @@ def clashes(inspected: DataFrame, schema: TableSchema) -> DataFrame:
     stored = {field.slot: {"path": field.path, "type": field.type} for field in schema.fields}
     slots = sql.constant(stored, "MAP<STRING, STRUCT<path: STRING, type: STRING>>")
     # Most findings are simply new fields, which this cheaper test rules out.
-    may_clash = sql.is_one_of("lower(field_path)", {slot.lower() for slot in stored})
+    may_clash = sql.is_one_of(sql.lower("field_path"), {slot.lower() for slot in stored})
     values = of_types("findings", *FIELD_TYPES)
     return (
         inspected.selectExpr("*", f"inline(array_distinct({values})) AS (field_path, found_type)")

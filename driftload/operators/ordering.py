@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftload.session import materialize
+from driftload.session import materialize, shuffle_width
 
 _SLICE = "_slice"
 
@@ -96,9 +96,10 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Slice ``rows``. They are read once more to draw the bounds, so costly ones are best cached."""
+        slices = shuffle_width(rows.sparkSession)
+        sliced = rows.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # Spark draws new bounds for every evaluation; the checkpoint fixes them.
-        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        return cls(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order)
+        return cls(materialize(sliced), slices, keys, order)
 
     def where(self, condition: str) -> "OrderedGroups":
         return replace(self, rows=self.rows.where(condition))

@@ -11,7 +11,7 @@ from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id
 from driftload.operators.ordering import OrderedGroups, previous
 from driftload.operators.partial_updates import FILLED_FIELDS, last_values
 from driftload.operators.payloads import WHOLE_MESSAGE, array_elements, array_records, first_deliveries, only, salvage
-from driftload.session import SHUFFLE_PARTITIONS, cached, materialize
+from driftload.session import cached, materialize, shuffle_width
 
 # Change times like 2024-03-04T10:00:00.000Z, which order correctly as text.
 _CHANGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
@@ -110,7 +110,7 @@ def stale_winners(messages: DataFrame, seconds: int, change_time_field: str) ->
     each, so that no task joins all the records of a hot id.
     """
     records = array_records(messages, only(ID_FIELD, change_time_field))
-    salts = int(records.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    salts = shuffle_width(records.sparkSession)
     changed = string_at(change_time_field)
     cell = [*WINDOW_GROUP, "salt"]
     versions = with_window_group(records, seconds).select(

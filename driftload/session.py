@@ -50,6 +50,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Into how many parts a large group is cut: as many as the session's shuffles have, and one per core at least."""
+    names = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in names))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without naming one."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
