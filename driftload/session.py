@@ -52,8 +52,10 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Into how many parts a large group is cut: as many as the session's shuffles have, and one per core at least."""
-    names = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in names))
+    # Spark's default is too wide for one machine, while a cluster may not have most of its cores yet.
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(before_coalescing or partitions or 0))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

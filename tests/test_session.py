@@ -26,6 +26,15 @@ def test_a_cluster_must_name_its_shared_folder():
         session.checkpoint_root(cluster)
 
 
+def test_a_cluster_that_has_few_cores_as_yet_still_cuts_large_groups_finely(spark, settings, monkeypatch):
+    settings({session.SHUFFLE_PARTITIONS: "7"})
+    assert session.shuffle_width(spark) == 7
+    spark.conf.unset(session.SHUFFLE_PARTITIONS)
+    assert session.shuffle_width(spark) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    assert session.shuffle_width(spark) == 200
+
+
 def test_on_a_cluster_open_windows_are_kept_off_the_heap(inbox, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(control, "is_local", lambda _: False)
     counts = window_counts(inbox.send(message(1, 0, "[]")).stream(), 60)
