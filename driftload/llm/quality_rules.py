@@ -43,7 +43,7 @@ class QualityRules:
         trusted: DataFrame,
         raw: DataFrame,
         buckets: int = 1 << 15,
-        pseudo_count: float = 8.0,
+        pseudo_count: float = 32.0,
         threshold: float = THRESHOLD,
     ) -> "QualityRules":
         """Count the n-grams of every ``text`` of both frames.
