@@ -2,6 +2,9 @@
 
 import numpy as np
 
+_SWEEPS = 1000
+_RIDGE = 0.01
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
@@ -10,18 +13,35 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of ``logits`` with the least log loss (Guo et al., "On Calibration of Modern Neural Networks").
 
-    Labels are softened by their class's count, as Platt does, so that a few separable examples cannot
-    claim certainty. Without examples the temperature is one.
+    Without examples of both classes the temperature is one.
     """
-    if not len(labels):
+    if len(np.unique(labels)) < 2:
         return 1.0
-    positives = labels.sum()
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
-    temperatures = np.geomspace(0.01, 100, 401)
+    targets, temperatures = _softened(labels), np.geomspace(0.01, 100, 401)
     losses = [(np.logaddexp(0, logits / each) - targets * logits / each).sum() for each in temperatures]
     return float(temperatures[np.argmin(losses)])
 
 
+def fit_logistic(signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights for the columns of ``signals``, then an intercept. No weight is negative: more signal is never less."""
+    centre, targets = signals.mean(axis=0), _softened(labels)
+    columns = np.column_stack((signals - centre, np.ones(len(labels))))
+    weights, floors = np.zeros(columns.shape[1]), [*[0] * len(centre), -np.inf]
+    # Coordinate descent. A quarter of a column's squares bounds the loss's curvature, so no step overshoots.
+    curvatures = np.square(columns).sum(axis=0) / 4 + _RIDGE
+    for _ in range(_SWEEPS):
+        for place, column in enumerate(columns.T):
+            slope = column @ (sigmoid(columns @ weights) - targets) + _RIDGE * weights[place]
+            weights[place] = max(weights[place] - slope / curvatures[place], floors[place])
+    return np.append(weights[:-1], weights[-1] - centre @ weights[:-1])
+
+
 def prior_logit(labels: np.ndarray) -> float:
     """The log odds of label 1, with one made-up example of each class."""
     return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+
+
+def _softened(labels: np.ndarray) -> np.ndarray:
+    """Labels moved towards one half by their class's count, as Platt does, so that few examples claim no certainty."""
+    positives = labels.sum()
+    return np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))

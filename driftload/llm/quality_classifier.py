@@ -100,7 +100,6 @@ class QualityClassifier:
         classes = examples["label"].to_numpy()
         held = np.arange(1, len(classes) + 1) % _CALIBRATION_STRIDE == 0
         network = TwoLayerNetwork.fit(features[~held], classes[~held])
-        held &= len(np.unique(classes[held])) == 2
         return cls(vectors, network, fit_temperature(network.logits(features[held]), classes[held]))
 
     def probabilities(self, some_texts: pa.Array) -> np.ndarray:

@@ -75,25 +75,27 @@ def subsequences(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield pattern[-1] + 1, sum(digit[..., skip : skip + places] for digit, skip in zip(digits, pattern))
 
 
-def features(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features for each row of symbols, with repeats, and the weight of each column."""
-    found = list(subsequences(windows))
-    weights = [np.full(each.shape[-1], DECAY ** (span - ORDER)) for span, each in found]
-    return np.hstack([each for _, each in found]), np.concatenate(weights)
+def features(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and weight of every subsequence in the rows of ``windows``. Padding is part of none."""
+    spans, found = zip(*subsequences(windows))
+    weights = np.repeat(DECAY ** (np.array(spans) - ORDER), [each.shape[-1] for each in found])
+    holds_padding = np.hstack([each for _, each in subsequences(windows == PADDING)])
+    rows, columns = np.nonzero(holds_padding == 0)
+    return rows, np.hstack(found)[rows, columns], weights[columns]
 
 
 def kernel(windows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """The kernel between each of ``windows`` and each of ``landmarks``, through an inverted index of the latter."""
-    of_landmarks, weights = features(landmarks)
-    order = np.argsort(of_landmarks, axis=None)
-    index, (landmark, column) = of_landmarks.ravel()[order], np.divmod(order, len(weights))
+    landmark, held, held_weights = features(landmarks)
+    order = np.argsort(held)
+    index, landmark, held_weights = held[order], landmark[order], held_weights[order]
     values = np.zeros((len(windows), len(landmarks)), np.float32)
     for first in range(0, len(windows), _ROWS_AT_ONCE):
         some = values[first : first + _ROWS_AT_ONCE]
-        sought = features(windows[first : first + _ROWS_AT_ONCE])[0].ravel()
+        rows, sought, weights = features(windows[first : first + _ROWS_AT_ONCE])
         askers, hits = expand_ranges(index.searchsorted(sought), index.searchsorted(sought, "right"))
-        cells = askers // len(weights) * len(landmarks) + landmark[hits]
-        some.flat = np.bincount(cells, weights[askers % len(weights)] * weights[column[hits]], some.size)
+        cells = rows[askers] * len(landmarks) + landmark[hits]
+        some.flat = np.bincount(cells, weights[askers] * held_weights[hits], some.size)
     return values
 
 
@@ -108,9 +110,9 @@ class WindowFunction:
     @classmethod
     def of_landmarks(cls, landmarks: np.ndarray, coefficients: np.ndarray, bias: float) -> "WindowFunction":
         """``kernel(window, landmarks) @ coefficients + bias``, in a form whose cost is the same for any number of them."""
-        of_landmarks, weights = features(landmarks)
-        used, places = np.unique(of_landmarks, return_inverse=True)
-        return cls(used, np.bincount(places.ravel(), np.outer(coefficients, weights).ravel()), bias)
+        landmark, held, weights = features(landmarks)
+        used, places = np.unique(held, return_inverse=True)
+        return cls(used, np.bincount(places, coefficients[landmark] * weights), bias)
 
     def over(self, symbols: np.ndarray) -> np.ndarray:
         """The value for the window that starts at each place. Those that start in padding are minus infinity."""

@@ -1,13 +1,14 @@
 """A toxicity detector: a support vector machine with a subsequence string kernel and Nyström landmarks.
 
-An insult is a few characters of a sentence, so a text is scored by its worst window of characters,
-and the machine is trained on labelled sentences as bags of windows (Andrews et al., "Support Vector
-Machines for Multiple-Instance Learning"). Each round fits it to the worst window of every toxic
-sentence and to the clean windows that it has found hardest so far.
+An insult is a few characters of a sentence, so the machine judges windows of characters, and is trained
+on labelled sentences as bags of them (Andrews et al., "Support Vector Machines for Multiple-Instance
+Learning"). Each round fits it to the most suspicious window of every toxic sentence and to the clean
+windows that it has found hardest so far. A text's probability follows from its worst window, and from
+how densely such windows lie.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -16,29 +17,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload.llm.batches import map_texts
-from driftload.llm.calibration import fit_temperature, prior_logit, sigmoid
+from driftload.llm.calibration import fit_logistic, prior_logit, sigmoid
 from driftload.llm.corpus import labelled_sample, stored, texts
 from driftload.llm.sentence_spans import split_sentences
-from driftload.llm.string_kernel import FEATURES, WINDOW, Alphabet, WindowFunction, kernel, subsequences
+from driftload.llm.string_kernel import PADDING, SYMBOLS, WINDOW, Alphabet, WindowFunction, kernel
 
 MAX_DOCUMENTS = 10_000
 MAX_CLASS_CHARS = 3_000_000
-LANDMARKS = 768
+LANDMARKS = 640
 
-_ROUNDS = 4
+_ROUNDS = 3
 # Windows that a round takes from toxic sentences, and that it adds from clean ones.
-_WINDOWS_PER_ROUND = 1500
-_COST = 1.0
+_TOXIC_WINDOWS, _CLEAN_WINDOWS = 1500, 2500
+_COST = 0.3
 _NEWTON_STEPS = 25
-# A cue occurs in this many toxic contexts at least, and this many times more than the clean text would suggest.
-_MIN_CUE_CONTEXTS, _MIN_CUE_LIFT = 3, 20
+# A cue is a run of so many symbols. It is many times commoner in toxic text, with these log odds against chance.
+_CUE_LENGTHS, _MIN_CUE_LIFT, _MIN_CUE_EVIDENCE = (4, 6), 8, 12
+_MAX_CUES_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``margin`` is the machine. ``link`` weighs a text's two :meth:`signals` and ends with the intercept."""
+
     alphabet: Alphabet
     margin: WindowFunction
-    temperature: float = 1.0
+    link: np.ndarray
 
     @classmethod
     def fit(
@@ -61,40 +65,53 @@ class ToxicityModel:
         fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_class_chars)
         rows = sorted(sample.join(F.broadcast(fitting), "doc_id", "left_semi").collect())
         examples, classes = [row.text for row in rows], np.array([row.label for row in rows], int)
-        model = cls.fit_sentences(*label_sentences(examples, classes), landmarks)
-        if not len(model.margin.used):
-            return cls(model.alphabet, _constant(prior_logit(classes)))
-        return cls(model.alphabet, model.margin, fit_temperature(model.margins(examples), classes))
+        return cls.fit_sentences(*label_sentences(examples, classes), landmarks).calibrated(examples, classes)
 
     @classmethod
     def fit_sentences(
         cls, sentences: Sequence[str], labels: Sequence[int], landmarks: int = LANDMARKS, seed: int = 0
     ) -> "ToxicityModel":
-        """Train on sentences with the labels 0 and 1."""
+        """Train on sentences with the labels 0 and 1. Until it is :meth:`calibrated`, the logit is the worst margin."""
         alphabet, is_toxic, random = Alphabet.fit(sentences), np.equal(labels, 1), np.random.default_rng(seed)
+        margin, plain_link = WindowFunction(np.empty(0, np.int64), np.empty(0)), np.array([1.0, 0, 0])
         if is_toxic.all() or not is_toxic.any():
-            return cls(alphabet, _constant(prior_logit(is_toxic)))
+            return cls(alphabet, margin, plain_link)
         symbols, starts = alphabet.spell(sentences)
-        margin, clean = _cues(symbols, starts, is_toxic), np.empty((0, WINDOW), np.uint8)
+        evidence = _cue_evidence(symbols, starts, is_toxic, np.arange(len(starts)))
+        # A cue is shown with a little of what stands before it.
+        cued = _windows(symbols, np.maximum(_peaks(evidence, starts) - random.integers(4, size=len(starts)), starts))
+        has_cue = np.maximum.reduceat(evidence, starts) >= _MIN_CUE_EVIDENCE
+        toxic, clean, values = cued[is_toxic], cued[:0], random.random(len(symbols)) * (symbols != PADDING)
         for _ in range(_ROUNDS):
-            windows, values = _worst_windows(margin, symbols, starts, random)
-            toxic = random.permutation(windows[is_toxic])[:_WINDOWS_PER_ROUND]
-            hardest = _distinct(windows[~is_toxic][np.argsort(-values[~is_toxic])])[:_WINDOWS_PER_ROUND]
+            peaks = _peaks(values, starts)
+            if len(margin.used):
+                toxic = np.where(has_cue[:, None], cued, _windows(symbols, peaks))[is_toxic]
+            toxic, of_clean = random.permutation(toxic)[:_TOXIC_WINDOWS], peaks[~is_toxic]
+            hardest = _distinct(_windows(symbols, of_clean[np.argsort(-values[of_clean])]))[:_CLEAN_WINDOWS]
             clean = _distinct(np.vstack((hardest, clean)))
             basis = np.vstack((_distinct(toxic)[: landmarks * 2 // 3], random.permutation(clean)))[:landmarks]
             margin = fit_svm(np.vstack((toxic, _with_insertion(toxic, random))), clean, basis)
-        return cls(alphabet, margin, fit_temperature(np.maximum.reduceat(margin.over(symbols), starts), is_toxic))
+            values = margin.over(symbols)
+        return cls(alphabet, margin, plain_link)
+
+    def calibrated(self, examples: Sequence[str], labels: np.ndarray) -> "ToxicityModel":
+        """The same machine with probabilities fitted to these labelled texts."""
+        if not len(self.margin.used):
+            return replace(self, link=np.array([0, 0, prior_logit(labels)]))
+        return replace(self, link=fit_logistic(self.signals(examples), labels))
 
-    def margins(self, some_texts: Sequence[str]) -> np.ndarray:
-        """The machine's value for each text's worst window; above zero is toxic."""
+    def signals(self, some_texts: Sequence[str]) -> np.ndarray:
+        """Per text, the margin of its worst window, and the log of one plus its positive margins per 1000 symbols."""
         symbols, starts = self.alphabet.spell(some_texts)
-        return np.maximum.reduceat(self.margin.over(symbols), starts).astype(np.float64)
+        values = self.margin.over(symbols)
+        density = np.add.reduceat(np.maximum(values, 0), starts, dtype=float) / np.diff(starts, append=len(symbols))
+        return np.column_stack((np.maximum.reduceat(values, starts), np.log1p(1000 * density)))
 
     def probabilities(self, some_texts: Sequence[str]) -> np.ndarray:
-        return sigmoid(self.margins(some_texts) / self.temperature)
+        return sigmoid(self.signals(some_texts) @ self.link[:-1] + self.link[-1])
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, from 0 to 1, for every row, repeated ones too, without a shuffle.
+        """``doc_id`` and ``score``, the probability of label 1, for every row, repeated ones too, without a shuffle.
 
         Every window of the whole text is scored, and nothing else counts. Texts that are null, empty or
         without letters all get the score of a blank. ``doc_id`` may be null, and other columns are left out.
@@ -109,26 +126,27 @@ class ToxicityModel:
 def label_sentences(documents: Sequence[str], labels: np.ndarray) -> tuple[list[str], np.ndarray]:
     """Labelled sentences from labelled documents.
 
-    All sentences of clean documents are clean. A sentence of a toxic document is toxic if it is the only
-    one, or holds a cue: a run of letters that recurs in toxic documents and is all but absent from clean
-    ones. The other sentences of toxic documents could be either, and are left out.
+    All sentences of clean documents are clean. In a toxic document, those are toxic that hold a cue: a run
+    of letters that is far commoner in toxic documents than in clean ones. If none does, the most suspicious
+    one is. The other sentences of toxic documents could be either, and are left out.
     """
     by_document = [split_sentences(text) for text in documents]
-    sentences, sizes = [sentence for some in by_document for sentence in some], np.array([*map(len, by_document)], int)
-    in_toxic = np.repeat(labels == 1, sizes)
-    usable = ~in_toxic | np.repeat(sizes == 1, sizes)
-    if in_toxic.any() and not in_toxic.all():
-        alphabet = Alphabet.fit(documents)
-        cues = _cues(*alphabet.spell(documents), labels == 1)
-        symbols, starts = alphabet.spell(sentences)
-        usable |= np.maximum.reduceat(cues.over(symbols), starts) >= 1
+    sentences = [sentence for some in by_document for sentence in some]
+    owners = np.repeat(np.arange(len(documents)), np.array([*map(len, by_document)], int))
+    in_toxic = labels[owners] == 1
+    if in_toxic.all() or not in_toxic.any():
+        return sentences, in_toxic.astype(int)
+    symbols, starts = Alphabet.fit(documents).spell(sentences)
+    evidence = np.maximum.reduceat(_cue_evidence(symbols, starts, in_toxic, owners), starts)
+    usable = ~in_toxic | (evidence >= _MIN_CUE_EVIDENCE)
+    usable[_peaks(evidence, np.unique(owners, return_index=True)[1])] = True
     return [sentences[place] for place in np.flatnonzero(usable)], in_toxic[usable].astype(int)
 
 
 def fit_svm(positives: np.ndarray, negatives: np.ndarray, landmarks: np.ndarray) -> WindowFunction:
-    """A kernel machine for these windows, with the kernel approximated through the ``landmarks`` by Nyström's method."""
+    """A kernel machine for these windows, with the kernel approximated through ``landmarks`` by Nyström's method."""
     values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
-    kept = values > 1e-6 * values[-1]
+    kept = values > 1e-5 * values[-1]
     whitening = (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
     embedded = kernel(np.vstack((positives, negatives)), landmarks) @ whitening
     weights, bias = _linear_svm(embedded, np.repeat([1.0, -1.0], [len(positives), len(negatives)]))
@@ -149,46 +167,60 @@ def _linear_svm(points: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, floa
     return weights[:-1], float(weights[-1])
 
 
-def _cues(symbols: np.ndarray, starts: np.ndarray, is_toxic: np.ndarray) -> WindowFunction:
-    """A first guess at what is toxic: one for each unbroken run of symbols that is typical of the toxic texts.
+def _cue_evidence(symbols: np.ndarray, starts: np.ndarray, is_toxic: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """At each place of the toxic sentences, the log odds against chance that the run from there is so typical of them.
 
-    A run counts once per text and once per context, so neither repeats nor copies of a text make a cue.
+    A run counts once per context and a few times per owning text, so neither repeats nor copies make a cue.
     """
-    _, runs = next(subsequences(symbols))
-    in_toxic = np.repeat(is_toxic, np.diff(starts, append=len(symbols)))[: len(runs)]
-    places = np.flatnonzero(in_toxic)
-    sides = (places - WINDOW // 2, np.minimum(places + WINDOW // 2, len(runs) - 1))
-    found = runs[places].astype(np.int64)
-    kinds = [np.unique(found << 32 | beside) >> 32 for beside in (starts.searchsorted(places, "right"), *runs[[*sides]])]
-    candidates = np.unique(found)
-    contexts = np.min([np.unique(each, return_counts=True)[1] for each in kinds], axis=0)
-    in_clean = np.bincount(runs[~in_toxic], minlength=FEATURES)[candidates]
-    expected = (in_clean + 1) * len(places) / (len(runs) - len(places))
-    cues = candidates[(contexts >= _MIN_CUE_CONTEXTS) & (contexts >= _MIN_CUE_LIFT * expected)]
-    return WindowFunction(cues, np.ones(len(cues)))
-
-
-def _worst_windows(
-    margin: WindowFunction, symbols: np.ndarray, starts: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's window with the highest value, and that value. Chance decides among equal ones."""
-    values = margin.over(symbols) + 1e-3 * random.random(len(symbols), np.float32)
-    places = np.array([start + values[start:stop].argmax() for start, stop in pairwise([*starts, len(symbols)])])
-    return symbols[places[:, None] + np.arange(WINDOW)], values[places]
+    in_toxic = np.repeat(is_toxic, np.diff(starts, append=len(symbols)))
+    toxic, clean = (np.flatnonzero(side & (symbols != PADDING)) for side in (in_toxic, ~in_toxic))
+    share, evidence = len(toxic) / (len(toxic) + len(clean)), np.zeros(len(symbols), np.float32)
+    owner = owners[starts.searchsorted(toxic, "right") - 1]
+    for length in _CUE_LENGTHS:
+        runs, kind = np.unique(_runs(symbols, toxic, length), return_inverse=True)
+        found = _MAX_CUES_PER_TEXT * _distinct_per_kind(kind, owner)
+        for aside in (-WINDOW // 2, length + 2):
+            found = np.minimum(found, _distinct_per_kind(kind, _runs(symbols, toxic + aside, min(_CUE_LENGTHS))))
+        clean_runs = np.sort(_runs(symbols, clean, length))
+        elsewhere = clean_runs.searchsorted(runs, "right") - clean_runs.searchsorted(runs)
+        rate = found / (found + elsewhere + 0.5)
+        odds = found * np.log(rate / share) + elsewhere * np.log((1 - rate) / (1 - share))
+        is_lifted = rate / (1 - rate) >= _MIN_CUE_LIFT * share / (1 - share)
+        evidence[toxic] = np.maximum(evidence[toxic], np.where(is_lifted, odds, rate)[kind])
+    return evidence
+
+
+def _runs(symbols: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """The symbols from each place on, as the digits of one number."""
+    runs = np.zeros(len(places), np.int64)
+    for step in range(length):
+        runs *= SYMBOLS
+        runs += np.roll(symbols, -step)[places]
+    return runs
+
+
+def _distinct_per_kind(kinds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    pairs = np.sort(kinds << 32 | values)
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32)
+
+
+def _peaks(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The place of the highest value in each stretch."""
+    return np.array([start + values[start:stop].argmax() for start, stop in pairwise([*starts.tolist(), len(values)])])
+
+
+def _windows(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return symbols[places[:, None] + np.arange(WINDOW)]
 
 
 def _with_insertion(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Each window with a random symbol pushed into it, so that the margin leaves room for such disguises."""
     places = random.integers(2, WINDOW - 2, (len(windows), 1))
-    inserted = random.choice(windows.ravel(), places.shape)
+    inserted = random.integers(PADDING + 1, SYMBOLS, places.shape, np.uint8)
     columns = np.arange(WINDOW)
     return np.select([columns < places, columns == places], [windows, inserted], np.roll(windows, 1, axis=1))
 
 
 def _distinct(windows: np.ndarray) -> np.ndarray:
     """The first of each kind, in the given order."""
-    return windows[np.sort(np.unique(windows, axis=0, return_index=True)[1])]
-
-
-def _constant(value: float) -> WindowFunction:
-    return WindowFunction(np.empty(0, np.int64), np.empty(0), value)
+    return windows[np.sort(np.unique(windows.view(f"S{WINDOW}"), return_index=True)[1])]
