@@ -4,13 +4,23 @@ A *node* is a struct of ``path``, ``type`` and ``value``. A *term* is a node wit
 """
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.json_values import elements, json_type, members
-from driftload.schema import CONTAINERS, ELEMENTS, PATH_PREFIX, QUOTED_CHARACTERS, RECORD, SCALARS
+from driftload.schema import (
+    CASE_VARIANTS,
+    CONTAINERS,
+    DOTTED_I,
+    ELEMENTS,
+    PATH_PREFIX,
+    QUOTED_CHARACTERS,
+    RECORD,
+    SCALARS,
+)
 
 # The type of the node that stands for the elements of an empty array.
 ABSENT = "ABSENT"
@@ -26,11 +36,27 @@ def path_step(key: str) -> str:
     return f"IF({key} RLIKE {_NEEDS_QUOTES}, concat('`', replace({key}, '`', '``'), '`'), {key})"
 
 
+def folded(text: str) -> str:
+    """The SQL form of :func:`driftload.schema.fold_case`.
+
+    ``lower`` is left to the texts that need it: its first call stalls an executor for seconds to build case tables.
+    """
+    other_capitals = sql.string(r"[\p{IsUppercase}\p{IsTitlecase}\p{Cn}&&[^A-Z]]")
+    small = f"IF({text} RLIKE {other_capitals}, lower({text}), {text})"
+    letters, folds = ascii_uppercase + "".join(CASE_VARIANTS), ascii_lowercase + "".join(CASE_VARIANTS.values())
+    translated = f"translate({small}, {sql.string(letters)}, {sql.string(folds)})"
+    return f"regexp_replace({translated}, {sql.string(DOTTED_I)}, 'i')"
+
+
+def path_prefix(path: str) -> str:
+    """SQL for what stands before a path's last key, its dot included; the path of elements is its own prefix."""
+    return f"IF(endswith({path}, '{ELEMENTS}'), {path}, regexp_extract({path}, {sql.string(PATH_PREFIX)}, 0))"
+
+
 def path_slot(path: str) -> str:
     """The SQL form of :attr:`driftload.schema.Field.slot`."""
-    prefix = f"regexp_extract({path}, {sql.string(PATH_PREFIX)}, 0)"
-    last_key = sql.let("step", f"substr({path}, length({prefix}) + 1)", sql.lower("step"))
-    return f"IF(endswith({path}, '{ELEMENTS}'), {path}, {prefix} || {last_key})"
+    last_key = sql.let("step", f"substr({path}, length(prefix) + 1)", folded("step"))
+    return sql.let("prefix", path_prefix(path), f"prefix || {last_key}")
 
 
 def nodes(*types: str, of: str = "record") -> str:

@@ -7,7 +7,6 @@ objects, it would cost thousands of calls into the JVM in every micro-batch.
 import json
 import re
 from collections.abc import Iterable
-from string import ascii_lowercase, ascii_uppercase
 
 # Three nested folds of ten passes reach the 1000 levels that Spark's JSON parser accepts.
 _FOLDS, _PASSES = 3, 10
@@ -32,13 +31,6 @@ def is_one_of(value: str, texts: Iterable[str]) -> str:
     return f"({' OR '.join(f'{value} = {literal}' for literal in literals) or 'false'})"
 
 
-def lower(text: str) -> str:
-    """``lower``, left to the texts that need it: its first call stalls an executor for seconds to build case tables."""
-    other_capitals = string(r"[\p{IsUppercase}\p{IsTitlecase}&&[^A-Z]]")
-    plain = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    return f"IF({text} RLIKE {other_capitals}, lower({text}), {plain})"
-
-
 def constant(value: list | dict, data_type: str) -> str:
     """A nested literal. Catalyst folds it once per plan."""
     return f"from_json({string(json.dumps(value))}, '{data_type}')"

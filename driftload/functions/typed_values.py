@@ -8,10 +8,11 @@ from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType, VariantType
 
 from driftload.functions import sql
-from driftload.schema import ELEMENTS, child_path
+from driftload.functions.json_paths import nodes
+from driftload.schema import ELEMENTS, SCALARS, child_path
 
 # Takes the SQL of a scalar, its path and its type; gives the SQL to put in its place.
 ScalarRewrite = Callable[[str, str, DataType], str]
@@ -45,11 +46,13 @@ def scalar_count(row: str, row_type: StructType) -> Column:
     # Spark's parser reads ahead to the end of every bracket, so the sum is handed to it in short pieces.
     members = [(_member(row, field.name), field.dataType) for field in row_type]
     plain = [_count(value, kind) for value, kind in members if not isinstance(kind, StructType)]
-    pieces = [F.expr(" + ".join(addends)) for addends in batched(plain, _ADDENDS_PER_TEXT)]
+    pieces = [F.expr(f"bigint({' + '.join(addends)})") for addends in batched(plain or ["0"], _ADDENDS_PER_TEXT)]
     for value, kind in members:
         if isinstance(kind, StructType):
-            pieces.append(F.when(F.expr(f"{value} IS NULL"), 0).otherwise(scalar_count(value, kind)))
-    return sum(pieces, F.expr("0L"))
+            pieces.append(F.when(F.expr(f"{value} IS NULL"), F.expr("0L")).otherwise(scalar_count(value, kind)))
+    while len(pieces) > 1:
+        pieces = [sum(others, first) for first, *others in batched(pieces, 2)]
+    return pieces[0]
 
 
 def _count(value: str, kind: DataType) -> str:
@@ -59,6 +62,8 @@ def _count(value: str, kind: DataType) -> str:
         addends = [_count(_member(value, field.name), field.dataType) for field in kind]
         # Without the null test, Spark's search for common subexpressions takes time exponential in the depth.
         return f"IF({value} IS NULL, 0, {_shallow_sum(addends)})"
+    if isinstance(kind, VariantType):
+        return f"IF({value} IS NULL, 0, size({nodes(*SCALARS, of=f"map('', {value})")}))"
     return f"int({value} IS NOT NULL)"
 
 

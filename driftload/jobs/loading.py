@@ -48,15 +48,19 @@ class Load:
         if error is not None:
             logger.error("load %s into %s failed: %s", self._name, self._table.table_id, error)
 
-    def grow(self, learn_from: str = "true") -> None:
+    def grow(self, learn_from: str = "true", planned: Growth | None = None) -> None:
         """Store the schema that the records' windows call for, and set ``growth``.
 
         Loaders need no lock. One that finds the next version taken plans again on top of that version.
+        ``planned`` saves planning if it starts from the right schema.
         """
         self._attempts.write(self._name, note={"version": self._version.number})
         while True:
-            profile = profile_findings(self.rows.where(learn_from), self._policy)
-            self.growth = plan_growth(profile, self._version.schema)
+            if planned is not None and planned.base == self._version.schema:
+                self.growth = planned
+            else:
+                profile = profile_findings(self.rows.where(learn_from), self._policy)
+                self.growth = plan_growth(profile, self._version.schema)
             if not self.growth.changes or self._table.store_schema(self.growth.schema, after=self._version):
                 return
             self._inspect(self._table.version(self._version.number + 1))
@@ -74,14 +78,16 @@ class Load:
         self.rows = self._caches.enter_context(cached(inspect(self.rows, version.schema, self._policy.detect_times)))
 
 
-def load_windows(table: Table, name: str, source: str, records: DataFrame, policy: Policy) -> None:
+def load_windows(
+    table: Table, name: str, source: str, records: DataFrame, policy: Policy, planned: Growth | None = None
+) -> None:
     """Load any number of windows in one pass, with the result of loading them one after another.
 
     Each record is tested once, against the schema as its own ``window_start`` leaves it.
     """
     if name not in table.loads:
         with Load(table, name, records, policy) as load:
-            load.grow()
+            load.grow(planned=planned)
             append_windows(table, name, source, load.rows, load.growth)
 
 
@@ -105,13 +111,16 @@ def append_windows(
     return is_written
 
 
-def grow_schema(table: Table, profile_against: Callable[[TableSchema], DataFrame]) -> Growth:
-    """Store the schema that a profile of windows calls for, without loading anything."""
+def grow_schema(
+    table: Table, profile_against: Callable[[TableSchema], DataFrame], planned: Growth | None = None
+) -> Growth:
+    """Store the schema that a profile of windows calls for, as :meth:`Load.grow` does, without loading anything."""
     while True:
         version = table.version()
-        growth = plan_growth(profile_against(version.schema), version.schema)
-        if not growth.changes or table.store_schema(growth.schema, after=version):
-            return growth
+        if planned is None or planned.base != version.schema:
+            planned = plan_growth(profile_against(version.schema), version.schema)
+        if not planned.changes or table.store_schema(planned.schema, after=version):
+            return planned
 
 
 def _log_rows(source: str, judged: DataFrame, growth: Growth) -> DataFrame:

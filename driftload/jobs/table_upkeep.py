@@ -94,7 +94,7 @@ def _reload(seen: Snapshot, quarantine: DataFrame, schema: TableSchema) -> None:
 
 def _converted_rows(seen: Snapshot, schema: TableSchema) -> DataFrame:
     def converted(value: str, path: str, stored: DataType) -> str:
-        wanted = SCALAR_COLUMNS[schema.types[path]]
+        wanted = SCALAR_COLUMNS.get(schema.types[path], stored)
         return value if wanted == stored else f"CAST({value} AS {wanted.simpleString()})"
 
     return seen.rows().withColumn("row", rewrite_scalars("row", seen.schema.struct_type(), converted))

@@ -73,6 +73,8 @@ def _or_unchanged(conversions: list[str]) -> str:
 
 def _conversion(schema: TableSchema, field: Field) -> str:
     """SQL for ``value`` converted for the field; null if it is not one that can be converted."""
+    if field.is_variant:
+        return "NULL"
     if field.type == RECORD:
         return f"to_variant_object({_coerced_members(members('value'), schema, field.path)})"
     if field.type == ARRAY:

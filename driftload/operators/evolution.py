@@ -7,10 +7,11 @@ A path joins the schema in the first window in which
 * its parent is by then an object of the schema or, for elements, an array.
 
 Types never change. Spark finds each path's first such window, so what is collected is one row per
-proposed column, whatever the number of records and windows.
+proposed column, whatever the number of records, windows and tables.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,19 +19,17 @@ from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.columns import constant_frame
-from driftload.functions.json_paths import path_slot
+from driftload.functions.json_paths import path_prefix, path_slot
 from driftload.operators.findings import MISSING
 from driftload.operators.inference import CONFLICT, merged_type
 from driftload.schema import ADDED, ARRAY, ELEMENTS, LEAF_TYPES, RECORD, RELAXED, Change, Field, Growth, TableSchema
+from driftload.session import materialize
 
-# Far more columns than a Parquet table can usefully have.
-MAX_NEW_PATHS = 100_000
-# Spark cannot plan much deeper columns. A record that needs them is quarantined rather than let it stop the load.
-MAX_DEPTH = 40
+# So many proposals are fetched in one go. Of more, Spark first drops those that lie below no container.
+FEW_PROPOSALS = 10_000
 
-
-class SchemaTooWide(ValueError):
-    """The records have too many different paths to be a table, as when ids are sent as keys."""
+# What the paths inside a container start with, after its own.
+_STEPS_INTO = {RECORD: ".", ARRAY: ELEMENTS}
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,12 @@ def profile_findings(inspected: DataFrame, policy: Policy) -> DataFrame:
 
 
 def plan_growth(profile: DataFrame, base: TableSchema) -> Growth:
-    """The changes to ``base`` that a profile of windows calls for.
+    """The changes to ``base`` that a profile of windows calls for."""
+    return plan_growths(profile.withColumn("destination", F.lit("")), {"": base})[""]
+
+
+def plan_growths(profile: DataFrame, bases: Mapping[str, TableSchema]) -> dict[str, Growth]:
+    """The changes that a profile of windows calls for in the schema of each ``destination``, all in one aggregate.
 
     A required field is relaxed in the first window that reports it as missing. The profile is
     normally read once. A path that was seen before its parent was accepted is looked up again, which
@@ -81,35 +85,63 @@ def plan_growth(profile: DataFrame, base: TableSchema) -> Growth:
     """
     candidates = (
         profile.selectExpr(
+            "destination",
             "unix_seconds(window_start) AS window",
             f"{path_slot('field_path')} AS slot",
             f"field_type = '{MISSING}' AS relaxes",
             "struct(field_path AS path, field_type AS type) AS proposal",
         )
-        .groupBy("slot", "relaxes", "window")
+        .groupBy("destination", "slot", "relaxes", "window")
         .agg(F.expr("count(*) AS spellings"), F.expr("min(proposal) AS proposal"))
         .where(f"spellings = 1 AND proposal.type != '{CONFLICT}'")
     )
-    not_before: dict[str, int] = {}
-    while True:
-        changes, too_early = _accept(_first_proposals(candidates, not_before), base)
-        if not too_early:
-            return Growth(base, tuple(sorted(changes, key=lambda change: (change.window, change.path))))
-        not_before |= too_early
-
-
-def _first_proposals(candidates: DataFrame, not_before: dict[str, int]) -> list[Row]:
-    proposals = (
-        candidates.where(f"window >= nvl({sql.constant(not_before, 'MAP<STRING, BIGINT>')}[slot], window)")
-        .groupBy("slot", "relaxes")
+    not_before: dict[str, dict[str, int]] = defaultdict(dict)
+    growths = {}
+    while len(growths) < len(bases):
+        proposals = defaultdict(list)
+        for proposal in _reachable(_first_proposals(candidates, not_before), bases):
+            proposals[proposal.destination].append(proposal)
+        for name in bases.keys() - growths.keys():
+            changes, too_early = _accept(proposals[name], bases[name])
+            if too_early:
+                not_before[name] |= too_early
+            else:
+                growths[name] = Growth(bases[name], tuple(sorted(changes, key=lambda one: (one.window, one.path))))
+    return {name: growths[name] for name in bases}
+
+
+def _first_proposals(candidates: DataFrame, not_before: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    earliest = f"{sql.constant(not_before, 'MAP<STRING, MAP<STRING, BIGINT>>')}[destination][slot]"
+    return (
+        candidates.where(f"window >= nvl({earliest}, window)")
+        .groupBy("destination", "slot", "relaxes")
         .agg(F.expr("min(struct(window, proposal.path, proposal.type)) AS first"))
-        .select("first.*")
-        .orderBy("path")
-        .take(MAX_NEW_PATHS + 1)
+        .select("destination", "slot", "first.*")
     )
-    if len(proposals) > MAX_NEW_PATHS:
-        raise SchemaTooWide(f"the records propose more than {MAX_NEW_PATHS} new columns")
-    return proposals
+
+
+def _reachable(proposals: DataFrame, bases: Mapping[str, TableSchema]) -> list[Row]:
+    """At least those proposals that stored or proposed containers lead to.
+
+    A value of the wrong type can hold any number of paths that will never be columns. Many proposals
+    are therefore fetched level by level, each time only those inside the containers just found.
+    """
+    if len(found := proposals.orderBy("path").take(FEW_PROPOSALS + 1)) <= FEW_PROPOSALS:
+        return found
+    proposals = materialize(proposals.withColumn("prefix", F.expr(path_prefix("path"))))
+    stored = [(name, field) for name, base in bases.items() for field in base.fields]
+    taken = {(name, field.slot) for name, field in stored}
+    found, opened = [], [{"destination": name, "prefix": ""} for name in bases] + _insides(stored)
+    while opened:
+        containers = constant_frame(proposals.sparkSession, opened, "destination STRING, prefix STRING")
+        level = proposals.join(containers, ["destination", "prefix"], "left_semi").collect()
+        free = (row for row in level if (row.destination, row.slot) not in taken)
+        found, opened = found + level, _insides((row.destination, Field(row.path, row.type)) for row in free)
+    return found
+
+
+def _insides(fields: Iterable[tuple[str, Field]]) -> list[dict]:
+    return [{"destination": name, "prefix": f.path + _STEPS_INTO[f.type]} for name, f in fields if f.type in _STEPS_INTO]
 
 
 def _accept(proposals: list[Row], base: TableSchema) -> tuple[list[Change], dict[str, int]]:
@@ -120,18 +152,18 @@ def _accept(proposals: list[Row], base: TableSchema) -> tuple[list[Change], dict
     types = {None: RECORD} | base.types
     taken = {field.slot for field in base.fields}
     changes, added_in, too_early = [], {}, {}
-    for window, path, kind in proposals:
-        field = Field(path, kind)
+    for proposal in sorted(proposals, key=lambda row: row.path):
+        field, window = Field(proposal.path, proposal.type), proposal.window
         has_parent = types.get(field.parent) == (ARRAY if field.is_element else RECORD)
-        if kind == MISSING:
-            changes.append(Change(path, RELAXED, types[path], window))
-        elif not has_parent or field.slot in taken or field.depth > MAX_DEPTH:
+        if field.type == MISSING:
+            changes.append(Change(field.path, RELAXED, types[field.path], window))
+        elif not has_parent or field.slot in taken:
             continue
         elif window < added_in.get(field.parent, window):
-            too_early[field.slot] = added_in[field.parent]
+            too_early[proposal.slot] = added_in[field.parent]
         else:
-            types[path], added_in[path] = kind, window
-            changes.append(Change(path, ADDED, kind, window))
+            types[field.path], added_in[field.path] = field.type, window
+            changes.append(Change(field.path, ADDED, field.type, window))
     return changes, too_early
 
 

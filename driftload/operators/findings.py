@@ -83,7 +83,9 @@ def _suspects(schema: TableSchema) -> str:
 def _fitting_description(schema: TableSchema, field: Field) -> str:
     """A pattern for descriptions that only values without findings have. It need not match all of those."""
     below = schema.children(field.path)
-    if field.type == ARRAY:
+    if field.is_variant:
+        options = [_NO_MATCH]
+    elif field.type == ARRAY:
         options = [f"ARRAY<{_fitting_description(schema, element)}>" for element in below]
     elif field.type != RECORD:
         options = [_SCALAR_DESCRIPTIONS.get(field.type, _NO_MATCH)]

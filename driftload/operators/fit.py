@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
-from driftload.functions.json_paths import ABSENT, of_types, path_slot
+from driftload.functions.json_paths import ABSENT, folded, of_types, path_slot
 from driftload.operators.findings import MISSING, inspect
-from driftload.schema import ADDED, FIELD_TYPES, LEAF_TYPES, NULL, RELAXED, WIDER, Growth, TableSchema
+from driftload.schema import ADDED, FIELD_TYPES, LEAF_TYPES, NULL, RELAXED, WIDER, Growth, TableSchema, fold_case
 
 TYPE_MISMATCH = "type_mismatch"
 MISSING_REQUIRED = "missing_required"
@@ -85,7 +85,7 @@ def clashes(inspected: DataFrame, schema: TableSchema) -> DataFrame:
     stored = {field.slot: {"path": field.path, "type": field.type} for field in schema.fields}
     slots = sql.constant(stored, "MAP<STRING, STRUCT<path: STRING, type: STRING>>")
     # Most findings are simply new fields, which this cheaper test rules out.
-    may_clash = sql.is_one_of(sql.lower("field_path"), {slot.lower() for slot in stored})
+    may_clash = sql.is_one_of(folded("field_path"), map(fold_case, stored))
     values = of_types("findings", *FIELD_TYPES)
     return (
         inspected.selectExpr("*", f"inline(array_distinct({values})) AS (field_path, found_type)")

@@ -47,6 +47,18 @@ _KEY = r"(?:(?:`[^`]*+`)++|[^.\[\]`]*+)"
 # Everything before the last key of a path, its dot included. Valid in Python and in Java.
 PATH_PREFIX = rf"^(?:{_KEY}(?:\[\])*+\.)*+"
 
+# Spark cannot plan structs much deeper than this. A container at this depth is one VARIANT column.
+VARIANT_DEPTH = 32
+
+# Small letters whose capital has another small letter, such as the dotless i and the micro sign, with that letter.
+CASE_VARIANTS = {
+    letter: letter.upper().lower()
+    for letter in map(chr, range(0x2000))
+    if len(letter.upper()) == 1 and letter.lower() == letter != letter.upper().lower()
+}
+# The dotted capital I has two small forms: this one and a plain i.
+DOTTED_I = "i\u0307+"
+
 SCALAR_COLUMNS = {
     STRING: T.StringType(),
     BOOLEAN: T.BooleanType(),
@@ -58,6 +70,13 @@ SCALAR_COLUMNS = {
 }
 
 
+def fold_case(name: str) -> str:
+    """A form that two names share if Spark could take them for one, by comparing their small letters or capitals."""
+    if name.isascii():
+        return name.lower()
+    return re.sub(DOTTED_I, "i", name.lower().translate(str.maketrans(CASE_VARIANTS)))
+
+
 def child_path(parent: str | None, key: str) -> str:
     """The path of ``key`` in the object at ``parent``; ``None`` is the record itself."""
     if any(character in key for character in QUOTED_CHARACTERS):
@@ -88,7 +107,13 @@ class Field:
 
     @property
     def depth(self) -> int:
-        return 1 if self.parent is None else 1 + replace(self, path=self.parent).depth
+        unquoted = re.sub("`[^`]*`", "", self.path)
+        return 1 + unquoted.count(".") + unquoted.count(ELEMENTS)
+
+    @property
+    def is_variant(self) -> bool:
+        """Whether the field is stored as one value, with the fields below it inside."""
+        return self.type in CONTAINERS and self.depth >= VARIANT_DEPTH
 
     @property
     def key(self) -> str:
@@ -98,10 +123,10 @@ class Field:
 
     @property
     def slot(self) -> str:
-        """The path with its last key in lower case. Paths of one slot compete for one column name."""
+        """The path with the case of its last key folded. Paths of one slot compete for one column name."""
         if self.is_element:
             return self.path
-        return self._prefix + self.path.removeprefix(self._prefix).lower()
+        return self._prefix + fold_case(self.path.removeprefix(self._prefix))
 
     def takes(self, value_type: str) -> bool:
         return self.type in (value_type, WIDER.get(value_type))
@@ -121,17 +146,20 @@ class TableSchema:
     def to_warehouse_json(self) -> str:
         """The inverse of :meth:`from_warehouse_json`.
 
-        That notation has no place for an array of arrays or of elements without a type; such fields are left out.
+        That notation has no form for an array of arrays or of elements without a type. Such a field gets the
+        type JSON, and so does one that is stored as a VARIANT.
         """
         return json.dumps(list(self._entries(None)), ensure_ascii=False)
 
     def _entries(self, parent: str | None) -> Iterator[dict]:
         for field in self.children(parent):
-            for value in self.children(field.path) if field.type == ARRAY else [field]:
-                mode = "REPEATED" if value.is_element else "REQUIRED" if field.required else "NULLABLE"
+            value = next(iter(self.children(field.path)), field) if field.type == ARRAY else field
+            mode = "REQUIRED" if field.required else "NULLABLE"
+            if value.type == ARRAY or value.is_variant:
+                yield {"name": field.key, "type": "JSON", "mode": mode}
+            else:
                 nested = {"fields": list(self._entries(value.path))} if value.type == RECORD else {}
-                if value.type != ARRAY:
-                    yield {"name": field.key, "type": value.type, "mode": mode, **nested}
+                yield {"name": field.key, "type": value.type, "mode": "REPEATED" if value.is_element else mode} | nested
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -159,6 +187,8 @@ class TableSchema:
 
     def column_type(self, field: Field) -> T.DataType | None:
         """The Spark type of ``field``. A container has none until a scalar field lies below it."""
+        if field.is_variant:
+            return T.VariantType()
         if field.type == RECORD:
             members = self.struct_type(field.path)
             return members if members.fields else None
@@ -172,10 +202,11 @@ class TableSchema:
 
     def leading_to(self, path: str | None) -> TableSchema:
         """Just the field at ``path`` and the containers around it."""
-        if path is None:
-            return TableSchema()
-        field = Field(path, self.types[path])
-        return TableSchema((*self.leading_to(field.parent).fields, field))
+        fields = []
+        while path is not None:
+            fields.append(Field(path, self.types[path]))
+            path = fields[-1].parent
+        return TableSchema(tuple(reversed(fields)))
 
 
 def _flatten(entries: list[dict], parent: str | None) -> Iterator[Field]:

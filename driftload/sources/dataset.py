@@ -1,12 +1,12 @@
 """A folder of Parquet exports from a customer-service system, the input of the named queries."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.files import Location
-from driftload.functions import sql
 from driftload.operators.payloads import first_deliveries
 from driftload.schema import TableSchema
 from driftload.sources.messages import MESSAGES, spread_if_small
@@ -76,8 +76,11 @@ class Dataset:
 
     def schema(self, table_id: str) -> TableSchema:
         """One table's schema in the warehouse; empty if the table does not exist."""
-        stored = self.read("table_schemas").where(f"table_id = {sql.string(table_id)}").first()
-        return TableSchema.from_warehouse_json(stored.schema_json) if stored else TableSchema()
+        return TableSchema.from_warehouse_json(self._stored_schemas.get(table_id, "[]"))
+
+    @cached_property
+    def _stored_schemas(self) -> dict[str, str]:
+        return dict(self.read("table_schemas").collect())
 
 
 def by_feed(changes: DataFrame, cases: DataFrame) -> DataFrame:

@@ -171,7 +171,8 @@ def merge(types):
 def are_twins(one, other):
     if one == other or one[:-1] != other[:-1] or ELEMENT in (one[-1], other[-1]):
         return False
-    return one[-1].lower() == other[-1].lower()
+    capitals = [[letter.upper() for letter in key] for key in (one[-1], other[-1])]
+    return one[-1].lower() == other[-1].lower() or capitals[0] == capitals[1]
 
 
 @dataclass

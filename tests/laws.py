@@ -88,5 +88,6 @@ def export_warehouse_schemas(t, rows):
         arrays = (path for path, kind in types.items() if kind == "ARRAY")
         unwritable = {path for path in arrays if types.get((*path, m.ELEMENT), "ARRAY") == "ARRAY"}
         written = {path: kind for path, kind in types.items() if all(path[: len(u)] != u for u in unwritable)}
+        written |= {u: "JSON" for u in unwritable if len(u) == 1 or u[:-1] in written}
         assert (exported.types, exported.required) == (written, final[table_id].required)
         assert paths_added == len(types) - len(t.schema(table_id).types)

@@ -24,6 +24,7 @@ KEYS = [
     *("", " ", "a.b", "a", "b", "x[]", "`", "a`b", "é", "É", "${env:HOME}", "it's", 'q"q', "back\\slash", "new\nline"),
     *("_origin", "__ORIGIN", "row", "record", "route", "as_of", "element", "c0", "_metadata", "k,v=1;(){}"),
     *("t:INTEGER", "ID", "Status", "publish_time", "attribute_source", "\U0001f600", "￿", "discount", "origin"),
+    *("\u0131d", "t_\u00b5s", "t_\u03bcs", "\u017f", "s", "\u03c2", "\u03c3"),
 ]
 SCALARS = {
     "STRING": [

@@ -1,13 +1,17 @@
 """Deducing schemas and growing them window by window."""
 
+import json
+
 import pytest
 
+from driftload.jobs.repair import grow_schemas
 from driftload.operators import evolution
 from driftload.operators.conform import conform
-from driftload.operators.evolution import ADD_AND_RELAX, ADD_ONLY, SchemaTooWide, plan_growth, profile_findings
+from driftload.operators.evolution import ADD_AND_RELAX, ADD_ONLY, plan_growth, profile_findings
 from driftload.operators.findings import inspect
 from driftload.operators.fit import AFTER_OWN_WINDOW, judge
 from driftload.operators.inference import infer_fields
+from driftload.sinks.table import Table
 from tests.brute_force import model
 from tests.made_up import Author
 from tests.support import assert_rows, field, records, schema
@@ -51,8 +55,9 @@ def test_a_repair_neither_relaxes_fields_nor_adds_blank_ones(spark):
 
 
 @pytest.mark.parametrize("policy", [ADD_AND_RELAX, ADD_ONLY])
-@pytest.mark.parametrize("seed", range(3))
-def test_one_pass_over_many_windows_equals_one_window_after_another(spark, seed, policy):
+@pytest.mark.parametrize(("seed", "few"), [(0, 10_000), (1, 10_000), (2, 10_000), (3, 0)])
+def test_one_pass_over_many_windows_equals_one_window_after_another(spark, monkeypatch, seed, few, policy):
+    monkeypatch.setattr(evolution, "FEW_PROPOSALS", few)
     author = Author(seed)
     windows = [[author.record(author.extras[:6] + author.extras[-3:]) for _ in range(12)] for _ in range(20)]
     stepwise, expected_changes, expected_verdicts = model.Schema().read(STORED), set(), []
@@ -78,10 +83,29 @@ def test_a_blank_value_stays_null_in_a_column_that_a_later_window_adds(spark):
     assert_rows(typed, "row.a, row.o.b", [(None, None), ("x", "y")])
 
 
-def test_records_with_ids_as_keys_stop_the_load(spark, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_NEW_PATHS", 5)
-    with pytest.raises(SchemaTooWide):
-        grown(spark, [[f'{{"user{number}":1}}' for number in range(6)]], schema())
+def test_paths_inside_a_value_of_the_wrong_type_are_not_collected(spark, monkeypatch):
+    texts = [json.dumps({"Id": "a", "new": 1, "n": {f"k{row}_{k}": [1] for k in range(1001)}}) for row in range(60)]
+    decided, accept = [], evolution._accept
+    monkeypatch.setattr(evolution, "_accept", lambda rows, base: decided.extend(rows) or accept(rows, base))
+    assert changes(grown(spark, [texts], schema(*STORED))) == {"0 added new INTEGER"}
+    assert [row.path for row in sorted(decided)] == ["n", "new"]
+
+
+def test_any_number_of_fields_is_added(spark):
+    texts = [json.dumps({f"user{row}_{k}": 1 for k in range(1001)}) for row in range(101)]
+    assert len(grown(spark, [texts], schema()).changes) == 101_101
+
+
+def test_planning_takes_as_many_jobs_for_many_tables_as_for_few(spark, tmp_path):
+    def jobs_for(tables):
+        failed = spark.range(tables).selectExpr("string(id) AS destination", "now() AS proc_time", """'{"a":1}' text""")
+        spark.sparkContext.setJobGroup(f"planning {tables}", "")
+        growths = grow_schemas(lambda name: Table(spark, f"{tmp_path}/{tables}", name), failed, 3600)
+        spark.sparkContext.setJobGroup("", "")
+        assert [growth.schema.types for growth in growths.values()] == [{"a": "INTEGER"}] * tables
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"planning {tables}"))
+
+    assert jobs_for(5) == jobs_for(200)
 
 
 def test_deduction_with_and_without_blank_values(spark):

@@ -36,10 +36,10 @@ def test_warehouse_json_survives_a_round_trip():
     assert json.loads(schema(*NESTED).to_warehouse_json()) == NESTED
 
 
-def test_arrays_of_arrays_are_columns_but_have_no_warehouse_form():
+def test_arrays_of_arrays_are_columns_and_json_fields_in_warehouse_form():
     grid = TableSchema((Field("g", ARRAY), Field("g[]", ARRAY), Field("g[][]", INTEGER), Field("s", STRING)))
     assert grid.struct_type().simpleString() == "struct<g:array<array<bigint>>,s:string>"
-    assert json.loads(grid.to_warehouse_json()) == [field("s", "STRING")]
+    assert json.loads(grid.to_warehouse_json()) == [field("g", "JSON"), field("s", "STRING")]
 
 
 def test_an_object_without_fields_has_no_column():

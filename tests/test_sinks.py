@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 
 from driftload.files import Draft
 from driftload.jobs.loading import load_windows
-from driftload.operators.evolution import ADD_ONLY, MAX_DEPTH
+from driftload.operators.evolution import ADD_ONLY
 from driftload.operators.latest import window_winners
 from driftload.reports.loads import whereabouts
+from driftload.schema import VARIANT_DEPTH
 from driftload.session import concurrently
 from driftload.sinks import archive
 from driftload.sinks.batches import BatchFolder
@@ -69,12 +70,29 @@ def test_any_key_can_be_a_column(spark, table):
 
 
 @pytest.mark.parametrize(("opening", "closing", "levels"), [('{"s":"x","a":', "}", 1), ('{"s":"x","a":[', "]}", 2)])
-def test_a_record_too_deep_for_columns_is_quarantined_and_stops_nothing(spark, table, opening, closing, levels):
-    deepest = MAX_DEPTH // levels
-    texts = [opening * times + "null" + closing * times for times in (deepest, 10 * deepest)]
+def test_a_record_too_deep_for_structs_is_loaded_whole_and_checked(spark, table, opening, closing, levels):
+    depths = [VARIANT_DEPTH // levels - 1, VARIANT_DEPTH // levels + 1, 400 // levels]
+    texts = [opening * times + "null" + closing * times for times in depths]
     load_windows(table, "load", "test", records(spark, texts), ADD_ONLY)
-    load_windows(table, "again", "test", records(spark, texts), ADD_ONLY)
-    assert_rows(whereabouts(table), "reason, value_count", [(None, deepest), ("unknown_field", 10 * deepest)] * 2)
+    load_windows(table, "again", "test", records(spark, [*texts, opening * 99 + '{"s":1}' + closing * 99]), ADD_ONLY)
+    expected = [(None, times) for times in depths * 2] + [("type_mismatch", 100)]
+    assert_rows(whereabouts(table), "reason, value_count", expected)
+    assert max(stored.depth for stored in table.schema().fields) >= 399
+
+
+def test_a_record_with_thousands_of_keys_is_loaded_and_counted(spark, table):
+    text = json.dumps({"wide": {f"k{number}": number for number in range(4000)}})
+    load_windows(table, "load", "test", records(spark, [text]), ADD_ONLY)
+    assert_rows(whereabouts(table), "place, value_count", [("table", 4000)])
+
+
+def test_keys_that_spark_cannot_tell_apart_never_become_two_columns(spark, table):
+    twins = {"Id": "\u0131d", "t_\u00b5s": "t_\u03bcs", "s": "\u017f", "\u03c3": "\u03c2", "i": "\u0130", "k": "\u212a"}
+    both = [json.dumps({one: 1, other: 1}) for one, other in twins.items()]
+    load_windows(table, "load", "test", records(spark, both, [json.dumps(dict.fromkeys(twins, 1))]), ADD_ONLY)
+    load_windows(table, "again", "test", records(spark, [*both, '{"Id":2}']), ADD_ONLY)
+    assert sorted(table.schema().types) == sorted(twins)
+    assert_rows(whereabouts(table), "place, value_count", [("table", 6), ("table", 1), *[("quarantine", 2)] * 12])
 
 
 def test_adopted_rows_are_not_copied_and_read_null_in_added_fields(spark, table, tmp_path):
