@@ -10,9 +10,12 @@ from driftload.functions import sql
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 MICROS = 1_000_000
 
+EVENT_TIME = "event_time"
+# A stream's watermark starts in 1970, so anything earlier would be late. Streams go by a clock this far ahead.
+_EVENT_TIME_LEAD = 1 << 40
+
 
 def window_seconds(minutes: float) -> int:
     """A window length in minutes, cut to whole seconds."""
@@ -28,6 +31,25 @@ def window_start(instant: str, seconds: int | str) -> Column:
     return F.expr(f"timestamp_seconds({epoch} - pmod({epoch}, {seconds})) AS window_start")
 
 
+def with_event_time(messages: DataFrame) -> DataFrame:
+    """Add :data:`EVENT_TIME`, the column for watermarks on ``publish_time``, unless it is there."""
+    if EVENT_TIME in messages.columns:
+        return messages
+    ahead = f"timestamp_micros(unix_micros(publish_time) + {_EVENT_TIME_LEAD * MICROS})"
+    return messages.selectExpr("*", f"{ahead} AS {EVENT_TIME}")
+
+
+def event_window(seconds: int) -> str:
+    """SQL for ``window``, the window of :data:`EVENT_TIME` that stands for an epoch-aligned one of publish time."""
+    length = f"'{seconds} seconds'"
+    return f"window({EVENT_TIME}, {length}, {length}, '{_EVENT_TIME_LEAD % seconds} seconds') AS window"
+
+
+def event_window_start() -> str:
+    """SQL for the ``window_start`` of an :func:`event_window`, in publish time."""
+    return f"timestamp_seconds(unix_seconds(window.start) - {_EVENT_TIME_LEAD}) AS window_start"
+
+
 def utc_clock(instant: str, plus_seconds: int = 0) -> str:
     """SQL for what a UTC clock shows at ``instant``, to the second, as a TIMESTAMP_NTZ."""
     return f"timestampadd(SECOND, unix_seconds({instant}) + {plus_seconds}, TIMESTAMP_NTZ '1970-01-01')"

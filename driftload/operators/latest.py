@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.json_values import comparison_key, members, value_at
-from driftload.functions.times import window_start
+from driftload.functions.times import event_window, event_window_start, window_start, with_event_time
 from driftload.operators.payloads import PACKED, array_records, records_and_dead_letters, stamp
 
 ID_FIELD = "Id"
@@ -49,9 +49,10 @@ def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD)
     """The :func:`window_winners` and each window's dead letters, from one reading of the messages.
 
     A dead letter has ``reason``, ``positions`` and ``data`` in place of a ``record``, and comes once
-    however often it was delivered.
+    however often it was delivered. Those without a ``message_id`` are told apart by time and bytes.
     """
-    key = f"IF(dead IS NULL, {_packed_id(id_field)}, '#' || string(message_id))"
+    content = "concat_ws(' ', string(unix_micros(publish_time)), nvl(sha2(dead.data, 256), ''))"
+    key = f"IF(dead IS NULL, {_packed_id(id_field)}, '#' || nvl(string(message_id), {content}))"
     return _last_per_window(records_and_dead_letters(messages), seconds, key, "dead").select("*", "dead.*").drop("dead")
 
 
@@ -61,8 +62,8 @@ def _packed_id(id_field: str) -> str:
 
 def _last_per_window(packed: DataFrame, seconds: int, key: str, *others: str) -> DataFrame:
     """Records cross the shuffle, and wait in a stream's state, packed. Only the winners are opened."""
-    window = f"window(publish_time, '{seconds} seconds') AS window"
-    candidates = packed.selectExpr(window, f"{key} AS id_key", *PUBLISH_ORDER, "record", *others)
+    timed = with_event_time(packed)
+    candidates = timed.selectExpr(event_window(seconds), f"{key} AS id_key", *PUBLISH_ORDER, "record", *others)
     kept = keep_last(candidates, ("window", "id_key"), PUBLISH_ORDER)
     opened = f"{members('record')} AS record"
-    return stamp(kept.selectExpr("window.start AS window_start", "id_key", *PUBLISH_ORDER, opened, *others))
+    return stamp(kept.selectExpr(event_window_start(), "id_key", *PUBLISH_ORDER, opened, *others))

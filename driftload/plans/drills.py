@@ -40,6 +40,9 @@ class FailsAfterDirectAppend(RealtimeLoad):
         super().append_direct(turn, load)
         raise DrillFailure("appended but progress not saved")
 
+    def append_repaired(self, turn: Turn, load: Load) -> None:
+        """The job dies first, and leaves the repair to the next run."""
+
 
 class FailsBeforeRepairAppend(RealtimeLoad):
     def append_repaired(self, turn: Turn, load: Load) -> None:
@@ -90,7 +93,7 @@ def windowed_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realtime_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the real-time load fail in its repair path, then in its direct path; list where each delivery ends."""
+    """Make the real-time load fail in its direct path, then in its repair path; list where each delivery ends."""
     space = Workspace(spark, data_dir)
     table = space.empty_table(CASES)
     replay = space.replay_in_order("case_messages", "arrival_time", _FIRST_STOP)
@@ -100,9 +103,8 @@ def realtime_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         writer = kind(table, control, HOUR).writer(replay.stream(), "arrival_time")
         control.catch_up(writer, END_OF_TIME if is_last else None)
 
-    failures = [FailsBeforeRepairAppend, FailsAfterDirectAppend]
+    failures = [FailsAfterDirectAppend, FailsBeforeRepairAppend]
     for is_last in replay.steps():
-        if until_drill_failure(run, failures[0] if failures else RealtimeLoad, is_last):
+        while until_drill_failure(run, failures[0] if failures else RealtimeLoad, is_last):
             failures.pop(0)
-    run(RealtimeLoad, is_last=True)
     return whereabouts(table).select("message_id", "place", "id", "value_count")

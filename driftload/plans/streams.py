@@ -11,7 +11,7 @@ from driftload.functions.times import DAY, HOUR, MINUTE, end_label, stamp_label,
 from driftload.operators.latest import window_winners
 from driftload.plans.workspace import Workspace
 from driftload.sinks.batches import BatchFolder, read_parquet
-from driftload.sources.dataset import CASES, COLUMNS
+from driftload.sources.dataset import CASES
 from driftload.sources.replay import Replay, steps_every
 from driftload.streaming.failed_batches import FailedRowBatcher
 from driftload.streaming.tables import CorrectedWinners, LandingTable, LatestObjects, NewFieldAlerts
@@ -34,9 +34,8 @@ def _changes_by_day_of_arrival(space: Workspace) -> Replay:
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count change messages and records per five minutes. The last window stays open and gives no row."""
     space, seconds = Workspace(spark, data_dir), 5 * MINUTE
-    replay = space.replay_in_order("change_messages", "publish_time")
-    counts, output = window_counts(replay.stream(), seconds), space.root / "counts"
-    space.control().play(_to_files(counts, output), replay)
+    counts, output = window_counts(space.stream("change_messages"), seconds), space.root / "counts"
+    space.control().catch_up(_to_files(counts, output))
     return _written(counts, output).select(
         start_label(), end_label(seconds), "message_count", "record_count", "invalid_count", "byte_count"
     )
@@ -80,11 +79,11 @@ def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_processing_time_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch the rejected rows per destination and three seconds of the wall clock."""
+    """Batch the rejected rows, which come in three portions, per destination and three seconds of the wall clock."""
     space = Workspace(spark, data_dir)
     batcher = FailedRowBatcher(space.root / "batches", space.control(), window_seconds(0.05))
-    failed = Replay(space.data.location("failed_rows"), COLUMNS["failed_rows"]).stream()
-    batcher.room.run_until_empty(batcher.writer(failed))
+    replay = space.replay_in_order("failed_rows", "proc_time", 1 / 3, 2 / 3)
+    batcher.room.play(batcher.writer(replay.stream()), replay)
     return batcher.emitted().selectExpr(
         "message_id", "destination", "record", "unix_seconds(window_start) AS batch_start", "batch_size"
     )

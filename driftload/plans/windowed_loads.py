@@ -9,8 +9,8 @@ from driftload import cli
 from driftload.functions.json_paths import value_count
 from driftload.functions.json_values import key_count, string_at
 from driftload.functions.times import (
+    DAY,
     HOUR,
-    WEEK,
     date_label,
     end_label,
     file_label,
@@ -31,13 +31,13 @@ from driftload.sinks.table import Snapshot, Table
 from driftload.sources.archive import read_archive
 from driftload.sources.dataset import CHATS
 from driftload.sources.replay import steps_every
+from driftload.streaming.control import END_OF_TIME
 from driftload.streaming.windowed import load_writer
 
 
 def _stream_hours_into(space: Workspace, table: Table) -> Snapshot:
-    control, replay = space.control(), space.replay_in_order("change_messages", "publish_time")
-    load = WindowedLoad(table, HOUR, PREFIX, space.archive)
-    control.play(load_writer(load, replay.stream(), control), replay, drain=True)
+    load, control = WindowedLoad(table, HOUR, PREFIX, space.archive), space.control()
+    control.catch_up(load_writer(load, space.stream("change_messages"), control), END_OF_TIME)
     return table.snapshot()
 
 
@@ -118,8 +118,8 @@ def windowed_load_detect_times(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per loaded record. ``publish_lag_micros`` is the time from the change at the source to its
     publication, computed from the two timestamp columns.
     """
-    space = Workspace(spark, data_dir)
-    load = WindowedLoad(space.absent_table(CHATS), HOUR, PREFIX, policy=replace(ADD_AND_RELAX, detect_times=True))
+    space, policy = Workspace(spark, data_dir), replace(ADD_AND_RELAX, detect_times=True)
+    load = WindowedLoad(space.absent_table(CHATS), HOUR, PREFIX, space.archive, policy=policy)
     load.submit(space.data.changes())
     chats = load.table.snapshot()
     published, modified = (F.unix_micros(chats.field(path, TIMESTAMP)) for path in ("publish_time", "modified_at"))
@@ -157,15 +157,15 @@ def append_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change feed by week of arrival, then load from the stored feed what the stream dropped as late.
+    """Stream the change feed by day of arrival, then load from the stored feed what the stream dropped as late.
 
     One row per record in the table or, with a ``reason``, in its quarantine. The recovered ones have the
-    ``route`` ``late``.
+    ``route`` ``late``, and have taken the place of those that they outdate.
     """
     space = Workspace(spark, data_dir)
-    load, control = WindowedLoad(space.empty_table(CHATS), HOUR, PREFIX), space.control()
-    replay = space.replay("change_messages", steps_every(WEEK, "arrival_time"), expected_steps=2)
-    control.play(load_writer(load, replay.stream(), control), replay, drain=True)
+    load, control = WindowedLoad(space.empty_table(CHATS), HOUR, PREFIX, space.archive), space.control()
+    replay = space.replay("change_messages", steps_every(DAY, "arrival_time"), expected_steps=7)
+    control.play_in_one_run(load_writer(load, replay.stream(), control), replay, drain=True)
     load.recover_late(space.data.changes())
     chats, origin = load.table.snapshot(), ("message_id", "pos", start_label(), "route")
     return chats.quarantine().select(*origin, "reason").union(chats.rows().select(*origin, F.lit(None)))

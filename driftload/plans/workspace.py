@@ -1,22 +1,18 @@
 """What the named queries share: their input, and a place for their output."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from driftload.files import Location
 from driftload.session import scratch_folder
 from driftload.sinks.table import Table
 from driftload.sources.dataset import CHATS, COLUMNS, Dataset
+from driftload.sources.messages import stream_files
 from driftload.sources.replay import Replay, steps_at
 from driftload.streaming.control import StreamControl
 
 # The name of the change feed in the archive and in the load log.
 PREFIX = "chats"
 
-# The stored bytes that one micro-batch of a replay takes per core. They bound its state and its cache.
-STEP_BYTES_PER_CORE = 256 << 20
-
 
 class Workspace:
     """A dataset to read and a new folder to write to, below the session's shared checkpoint folder."""
@@ -47,17 +43,12 @@ class Workspace:
         return Replay.in_steps(self.data.for_parsing(table, expected_steps), step, self.root / "replay")
 
     def replay_in_order(self, table: str, time: str, *cuts: float) -> Replay:
-        """A table as a stream in time order, with a step ending after each of the given shares of its rows.
+        """A table as a stream in time order, with a step ending after each of the given shares of its rows."""
+        return self.replay(table, steps_at(self.data.read(table), time, cuts), len(cuts) + 1)
 
-        More steps are added where one would be too large for the cluster. A table that fits a single
-        step is streamed from where it lies.
-        """
-        source, cores = self.data.location(table), self.spark.sparkContext.defaultParallelism
-        needed = math.ceil(source.total_bytes() / (cores * STEP_BYTES_PER_CORE))
-        shares = sorted({*cuts, *(step / needed for step in range(1, needed))})
-        if not shares:
-            return Replay(source, COLUMNS[table])
-        return self.replay(table, steps_at(self.data.read(table), time, shares), len(shares) + 1)
+    def stream(self, table: str) -> DataFrame:
+        """A table as a stream, read where it lies. All of it has arrived, so it is one micro-batch and none is late."""
+        return stream_files(self.spark.readStream.schema(COLUMNS[table]), self.data.location(table))
 
     def write_and_read(self, name: str, rows: DataFrame) -> DataFrame:
         path = (self.root / name).path

@@ -29,8 +29,8 @@ class Replay:
     """The ``source`` that a stream watches, and the folders that are still to be moved into it."""
 
     source: Location
-    columns: StructType | str
-    waiting: Sequence[Location] = ()
+    columns: StructType
+    waiting: Sequence[Location]
 
     @classmethod
     def in_steps(cls, rows: DataFrame, step: Column, folder: Location) -> "Replay":

@@ -19,9 +19,14 @@ from driftload.sources.replay import Replay
 
 logger = logging.getLogger(__name__)
 
-END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
+END_OF_TIME = datetime.max.replace(tzinfo=UTC)
+# What END_OF_TIME stands for in a stream: a second so far past the year 9999 that every window ends before it.
+LAST_SECOND = 1 << 42
 TRIGGER_SECONDS = 1
+# A column that is true for a stream's own rows, and null for ticks.
+IS_ROW = "is_row"
 
+_DRAINED = "drained"
 _REPORT_SECONDS = 10
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PLAIN_FILE_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -60,17 +65,21 @@ class StreamControl:
         """``rows`` and the ticks, which are null in all columns but ``time``."""
         self._ticks.make_folder()
         ticks = rows.sparkSession.readStream.schema("epoch BIGINT").json(self._ticks.path, recursiveFileLookup=True)
-        return rows.unionByName(ticks.selectExpr(f"timestamp_seconds(epoch) AS {time}"), allowMissingColumns=True)
+        return _beside(rows, ticks.selectExpr(f"timestamp_seconds(epoch) AS {time}"))
 
     def tick(self, until: datetime) -> None:
         """Let the next micro-batch close the windows that end by ``until``; :data:`END_OF_TIME` ends the job."""
-        epoch, draft = int(until.timestamp()), Draft(self._ticks)
+        epoch, draft = LAST_SECOND if until == END_OF_TIME else int(until.timestamp()), Draft(self._ticks)
         (draft / "tick.json").write_text(json.dumps({"epoch": epoch}))
         draft.publish(f"until-{epoch}")
 
-    def is_drained(self) -> bool:
+    def is_draining(self) -> bool:
         """Whether the job was told to close all windows, after which every new message would be late."""
-        return (self._ticks / f"until-{int(END_OF_TIME.timestamp())}").exists()
+        return (self._ticks / f"until-{LAST_SECOND}").exists()
+
+    def is_drained(self) -> bool:
+        """Whether it has also closed them."""
+        return _DRAINED in BatchFolder(self._root)
 
     @contextmanager
     def running(self, writer: DataStreamWriter, **trigger) -> Iterator[StreamingQuery]:
@@ -96,11 +105,13 @@ class StreamControl:
         if close_until is not None:
             self.tick(close_until)
         self._wait_for(writer, availableNow=True)
+        if close_until == END_OF_TIME:
+            BatchFolder(self._root).write(_DRAINED)
 
-    def play(self, writer: DataStreamWriter, replay: Replay, drain: bool = False) -> None:
+    def play(self, writer: DataStreamWriter, replay: Replay) -> None:
         """Catch up after each step of a replay, each time as a new run that resumes from the checkpoint."""
-        for is_last in replay.steps():
-            self.catch_up(writer, END_OF_TIME if drain and is_last else None)
+        for _ in replay.steps():
+            self.catch_up(writer)
 
     def play_in_one_run(self, writer: DataStreamWriter, replay: Replay, drain: bool = False) -> None:
         """Like :meth:`play`, but the job keeps running between the steps."""
@@ -139,4 +150,9 @@ def with_wall_clock(rows: DataFrame, time: str) -> DataFrame:
     Spark saves that time with the batch's offsets, so a batch that is run again gets the same stamp.
     """
     beats = rows.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return rows.unionByName(beats.select(), allowMissingColumns=True).withColumn(time, F.current_timestamp())
+    return _beside(rows, beats.select()).withColumn(time, F.current_timestamp())
+
+
+def _beside(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    marked = rows if IS_ROW in rows.columns else rows.withColumn(IS_ROW, F.lit(True))
+    return marked.unionByName(ticks, allowMissingColumns=True)

@@ -135,7 +135,7 @@ class CorrectedWinners:
             return
         seen_until = self._table.state().get("seen_until", first)
         is_closed = f"unix_seconds(window_start) + {self._seconds} <= {seen_until}"
-        # Stored rows lie in window order, so this filter skips the files of older windows.
+        # Older windows cannot change, and are kept out of the join.
         stored = self._table.rows("corrections").where(f"window_start > timestamp_seconds({first - self._seconds})")
         winners = window_winners(messages, self._seconds).select("*", string_at(ID_FIELD))
         changes = self._table.changes(winners, stored).selectExpr(

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from driftload.functions.times import EVENT_TIME, event_window, event_window_start, with_event_time
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.payloads import count_elements
-from driftload.streaming.control import StreamControl
+from driftload.streaming.control import IS_ROW, StreamControl
 
 
 def in_event_time(messages: DataFrame, control: StreamControl, lateness_seconds: int = 0) -> DataFrame:
     """Close a window once a message or tick is ``lateness_seconds`` past its end."""
-    return control.with_ticks(messages, "publish_time").withWatermark("publish_time", f"{lateness_seconds} seconds")
+    timed = with_event_time(control.with_ticks(messages, "publish_time"))
+    # Naming the time keeps Spark from moving this filter in front of the watermark, which must see the ticks.
+    return timed.withWatermark(EVENT_TIME, f"{lateness_seconds} seconds").where(f"{IS_ROW} OR {EVENT_TIME} IS NULL")
 
 
 def load_writer(
@@ -32,14 +35,13 @@ def load_writer(
 def window_counts(messages: DataFrame, seconds: int) -> DataFrame:
     """Each window's deliveries, records, invalid payloads and bytes. On a stream they come when it closes."""
     return (
-        count_elements(messages.withWatermark("publish_time", "0 seconds"))
-        .groupBy(F.window("publish_time", f"{seconds} seconds"))
+        count_elements(with_event_time(messages).withWatermark(EVENT_TIME, "0 seconds"))
+        .groupBy(F.expr(event_window(seconds)))
         .agg(
             F.count("*").alias("message_count"),
             F.sum("record_count").alias("record_count"),
             F.count("reason").alias("invalid_count"),
             F.sum(F.zeroifnull(F.length("data"))).alias("byte_count"),
         )
-        .select(F.col("window.start").alias("window_start"), "*")
-        .drop("window")
+        .selectExpr(event_window_start(), "* EXCEPT (window)")
     )

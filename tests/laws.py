@@ -54,6 +54,7 @@ def stream_processing_time_batches(t, rows):
     assert Counter(row[:3] for row in rows) == sent
     sizes = Counter((destination, start) for _, destination, _, start, _ in rows)
     assert all(start % 3 == 0 and size == sizes[destination, start] for _, destination, _, start, size in rows)
+    assert len({start for _, start in sizes}) == (3 if rows else 0)
 
 
 def _stored_values(value):
@@ -78,6 +79,8 @@ def realtime_load_wall_clock(t, rows):
             assert place == "dead_letter"
         elif first_verdicts[message_id] != "unknown_field":
             assert (place, route) == (("quarantine", "repair") if first_verdicts[message_id] else ("table", "direct"))
+    thanks_to_a_repair = [row for row in rows if row[2] == "direct" and first_verdicts[row[0]] == "unknown_field"]
+    assert thanks_to_a_repair or not rows
 
 
 def export_warehouse_schemas(t, rows):

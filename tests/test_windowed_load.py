@@ -1,20 +1,21 @@
 """The windowed load, as a stream and as a finite run."""
 
 import logging
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
 
 from driftload.jobs.windowed import WindowedLoad
-from driftload.plans import windowed_loads, workspace
 from driftload.plans.drills import FailsAfterArchiving, until_drill_failure
+from driftload.plans.workspace import Workspace
 from driftload.reports.loads import checked_log
 from driftload.session import concurrently
 from driftload.sources.archive import read_archive
 from driftload.streaming.control import END_OF_TIME, StreamControl
 from driftload.streaming.windowed import load_writer
-from tests.expectations import check_rows
-from tests.support import assert_rows, at, field, message, schema, tuples
+from tests.brute_force import loads, model
+from tests.support import assert_rows, assert_same_rows, at, field, message, schema, tuples
 
 LOG = "offered_rows, loaded_rows, rejected_rows, schema_changes, dead_letters"
 
@@ -132,7 +133,28 @@ def test_a_backlog_loaded_in_runs_gives_the_same_table(table, inbox):
     assert_rows(table.snapshot().quarantine(), "message_id", [(4,), (5,)])
 
 
-def test_a_feed_too_large_for_one_step_gives_the_same_table(spark, data_root, monkeypatch):
-    monkeypatch.setattr(workspace, "STEP_BYTES_PER_CORE", 12_000)
-    sample = str(data_root / "sf0.001")
-    check_rows("windowed_load_evolving", sample, tuples(windowed_loads.windowed_load_evolving(spark, sample)))
+def test_a_feed_that_comes_in_steps_gives_the_same_table(spark, data_root):
+    space = Workspace(spark, str(data_root / "sf0.001"))
+    load, control = WindowedLoad(space.absent_table("crm.chats"), 3600, "chats"), space.control()
+    replay = space.replay_in_order("change_messages", "publish_time", 1 / 3, 2 / 3)
+    control.play_in_one_run(load_writer(load, replay.stream(), control), replay, drain=True)
+    seen = load.table.snapshot()
+    expected = [(row[0], row[-1]) for row in loads.windowed_load_autodetect(model.tables(space.data.folder))]
+    assert len(seen.loads) > 2
+    assert_same_rows(tuples(seen.rows().select(seen.stamp(), seen.value_count())), expected)
+
+
+def test_a_stream_takes_any_year(spark, run, table, inbox, folder):
+    times = [datetime(year, 12, 31, 23, 59, tzinfo=UTC) for year in (1, 1969, 2024, 9999)]
+    inbox.send(*(change(time.year, 0, "a") | {"publish_time": time} for time in times))
+    run(END_OF_TIME)
+    assert_rows(table.snapshot().columns(), "n", [(time.year,) for time in times])
+    assert_rows(read_archive(spark, folder.path), "dt", [(time.date().isoformat(),) for time in times])
+
+
+def test_dead_letters_without_an_id_stay_apart_and_a_tick_is_none(run, table, inbox):
+    inbox.send(message(None, 0, "one"), message(None, 0, "other"), message(None, 0, "other"), change(None, 1, "a"))
+    run(at(30))
+    run(END_OF_TIME)
+    assert_rows(table.dead_letters(), "string(data)", [("one",), ("other",)])
+    assert table.snapshot().rows().count() == 1
