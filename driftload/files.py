@@ -3,20 +3,28 @@
 import uuid
 from copy import copy
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems that are known to rename a folder in one step.
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs")
+
 
 class Location:
     """A path, with the few file operations that Spark's readers and writers do not offer.
 
     Only a path that does not exist counts as empty; every other failure is raised.
+
+    In a *bucket* each file appears whole, but a folder cannot be renamed in one step. Unless ``is_bucket``
+    says so, any file system that is not known to do better counts as one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, is_bucket: bool | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.is_bucket = self._fs.getUri().getScheme() not in _RENAMING_SCHEMES if is_bucket is None else is_bucket
 
     def __truediv__(self, name: str) -> "Location":
         child = copy(self)
@@ -63,36 +71,53 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file; it must not exist."""
-        stream = self._fs.create(self._hadoop, False)
+        """Create the file; raises :class:`FileExistsError` if it exists."""
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+            stream = self._fs.create(self._hadoop, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                raise FileExistsError(self.path) from error
+            raise
 
     def move_to(self, target: "Location") -> None:
         if not self._fs.rename(self._hadoop, target._hadoop):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
 
-class Draft(Location):
+class NewFolder(Location):
+    """A folder that is made here under an unused name. Only what lies in such a folder is ever removed."""
+
+    def __init__(self, parent: Location, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent.is_bucket)
+        self._top = self.path
+        self.make_folder()
+
+    def discard(self, path: str | None = None) -> None:
+        """Remove the folder, or the ``path`` inside it."""
+        if path is not None and (not path.startswith(f"{self._top}/") or ".." in path.removeprefix(self._top).split("/")):
+            raise ValueError(f"{path} is not inside {self._top}")
+        self._fs.delete(self._to_hadoop(path or self._top), True)
+
+
+class Draft(NewFolder):
     """A new hidden folder that is filled first and then given its name in one step."""
 
     def __init__(self, parent: Location):
-        self._parent, self._name = parent, f"_draft-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self._name}")
-        self.make_folder()
+        super().__init__(parent, "_draft")
+        self._parent = parent
 
     def publish(self, name: str) -> bool:
         """Take the name if it is free. Of several drafts that try at once, exactly one gets it."""
         target = self._parent / name
         self.move_to(target)
         # A move onto an existing folder ends up inside it, where readers skip the hidden name.
-        beaten = target / self._name
+        beaten = target / self.name
         if beaten.exists():
             self._fs.delete(beaten._hadoop, True)
             return False
         return True
-
-    def discard(self) -> None:
-        self._fs.delete(self._hadoop, True)

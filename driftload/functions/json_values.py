@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
+from driftload.functions.verbatim import NUMBER_MARK, TOKEN, plain_notation
 from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, NULL, RECORD, STRING
 
 RECORD_TYPE = "MAP<STRING, VARIANT>"
@@ -25,8 +26,7 @@ _TYPES = {
     "VOID": NULL,
     "DOUBLE": FLOAT,
 }
-# In text written by ``to_json``: a string, a number or a run of anything else; and a double.
-_TOKEN = sql.string(r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++')
+# A double in text written by ``to_json``.
 _DOUBLE = sql.string(r"^-?\d+\.(0$|\d+E)")
 _END_OF_DOUBLE = sql.string(r"\.(?:0\b|\d++E)")
 _TRAILING_ZEROS = sql.string(r"\.?0++$")
@@ -58,15 +58,18 @@ def value_at(path: str) -> str:
 def comparison_key(value: str) -> str:
     """SQL for text that two values share exactly if they are equal as JSON. A missing value equals null.
 
-    ``to_json`` already sorts keys and trims decimals. Only numbers that were written with an exponent
-    come out in another notation, as doubles, and are spelled out here.
+    ``to_json`` already sorts keys and trims decimals. Doubles and the marked numbers of a verbatim value (see
+    :mod:`driftload.functions.verbatim`) come out in other notations, and are spelled out here.
     """
+    mark = sql.string(NUMBER_MARK)
     # 340 places hold the smallest double, and adding zero takes the sign off -0.0.
     digits = f"regexp_replace(format_string('%.340f', double(token) + 0), {_TRAILING_ZEROS}, '')"
-    tokens = f"transform(regexp_extract_all(json, {_TOKEN}, 0), token -> IF(token RLIKE {_DOUBLE}, {digits}, token))"
-    may_hold_double = f"contains(json, '.') AND json RLIKE {_END_OF_DOUBLE}"
-    plain = sql.let("json", f"to_json({value})", f"IF({may_hold_double}, array_join({tokens}, ''), json)")
-    return f"""coalesce(IF(schema_of_variant({value}) = 'STRING', '"' || string({value}), {plain}), 'null')"""
+    token = f"IF(contains(token, {mark}), {plain_notation('token')}, IF(token RLIKE {_DOUBLE}, {digits}, token))"
+    spelled = f"array_join(transform(regexp_extract_all(json, {TOKEN}, 0), token -> {token}), '')"
+    needs_spelling = f"contains(json, {mark}) OR contains(json, '.') AND json RLIKE {_END_OF_DOUBLE}"
+    plain = sql.let("json", f"to_json({value})", f"IF({needs_spelling}, {spelled}, json)")
+    is_string = f"schema_of_variant({value}) = 'STRING' AND NOT startswith(string({value}), {mark})"
+    return f"""coalesce(IF({is_string}, '"' || string({value}), {plain}), 'null')"""
 
 
 def with_fields(fields: Mapping[str, str]) -> Column:

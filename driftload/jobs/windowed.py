@@ -1,6 +1,6 @@
 """The windowed load: archive each window's last record per id, then append it to a table."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 
 from driftload.functions.times import window_start
 from driftload.jobs.loading import Load, append_windows
+from driftload.jobs.table_upkeep import remove_rows
 from driftload.operators.evolution import ADD_AND_RELAX, Policy
 from driftload.operators.fit import fitting
-from driftload.operators.latest import ID_FIELD, window_outcomes
+from driftload.operators.latest import ID_FIELD, window_losers, window_outcomes
 from driftload.operators.payloads import WHOLE_MESSAGE
-from driftload.session import concurrently
-from driftload.sinks.archive import write_windows
+from driftload.session import concurrently, materialize
+from driftload.sinks.archive import Supplement, write_windows
 from driftload.sinks.table import Table, folder_name
 
 WINDOW = "window"
 LATE = "late"
 
+_ORIGIN = ["window_start", "message_id", "pos"]
+
 
 @dataclass(frozen=True)
 class WindowedLoad:
-    """``prefix`` names the feed in the archive and in the log. Without ``output_path`` nothing is archived.
-
-    A load with a ``supplement`` adds to windows that are delivered already, and archives under that name.
-    """
+    """``prefix`` names the feed in the archive and in the log. Without ``output_path`` nothing is archived."""
 
     table: Table
     seconds: int
@@ -33,7 +33,6 @@ class WindowedLoad:
     output_path: str | None = None
     id_field: str = ID_FIELD
     policy: Policy = ADD_AND_RELAX
-    supplement: str | None = None
 
     def outcomes(self, messages: DataFrame) -> DataFrame:
         return window_outcomes(messages, self.seconds, self.id_field)
@@ -45,13 +44,33 @@ class WindowedLoad:
         starts again from the log.
         """
         series = f"{folder_name(self.prefix)}-submission-"
-        windowed = messages.select("*", window_start("publish_time", self.seconds))
         while True:
             name = f"{series}{len(self.table.loads.names(series)):08d}"
-            logged = self.table.log().where(F.col("source") == self.prefix)
-            if self.deliver(name, self.outcomes(windowed.join(logged, "window_start", "left_anti"))):
+            if self.deliver(name, self.outcomes(self.not_loaded(messages))):
                 return
 
+    def delivered(self) -> DataFrame:
+        """The log of this feed's windows."""
+        return self.table.log().where(F.col("source") == self.prefix)
+
+    def not_loaded(self, messages: DataFrame) -> DataFrame:
+        """The messages of windows that the log lacks.
+
+        Only the starts of the messages' own windows meet the log. The messages pass a filter, with which
+        the scan can skip the files before the first such window and after the last.
+        """
+        if not self.table.loads.holding("log"):
+            return messages
+        start = F.unix_seconds(window_start("publish_time", self.seconds))
+        logged = self.delivered().selectExpr("unix_seconds(window_start) AS start", "true AS is_logged").distinct()
+        windows = messages.select(start.alias("start")).dropna().distinct().join(logged, "start", "left").collect()
+        pending = [window.start for window in windows if not window.is_logged]
+        if not pending:
+            return messages.limit(0)
+        first, last = min(pending), max(pending)
+        between = [window.start for window in windows if window.is_logged and first < window.start < last]
+        return _published(messages, first, last + self.seconds).where(~start.isin(between))
+
     def submit_in_runs(self, messages: DataFrame, windows_per_run: int) -> None:
         """:meth:`submit` a long backlog piece by piece, oldest first, with the same result.
 
@@ -61,35 +80,35 @@ class WindowedLoad:
         span = self.seconds * windows_per_run
         runs = messages.select(F.unix_seconds(window_start("publish_time", span))).distinct()
         for (start,) in sorted(runs.collect()):
-            since, until = (F.timestamp_seconds(F.lit(bound)) for bound in (start, start + span))
-            self.submit(messages.where((F.col("publish_time") >= since) & (F.col("publish_time") < until)))
+            self.submit(_published(messages, start, start + span))
 
     def recover_late(self, messages: DataFrame) -> None:
         """From a retained copy of the table's feed, load what the stream dropped as late and would have kept.
 
         These are the winners and dead letters, up to the last delivered window, that the table knows nothing
-        of. They are added to archive and table; the rows that they outdate stay in both.
+        of. They are added to archive and table. The records that they outdate then leave table and quarantine,
+        so that each id has one per window again; the archive keeps them. Running it again completes a failed run.
         """
-        delivered = self.table.log().where(F.col("source") == self.prefix)
-        (last,) = delivered.selectExpr("unix_seconds(max(window_start))").first()
+        (last,) = self.delivered().selectExpr("unix_seconds(max(window_start))").first()
         (first,) = messages.select(F.unix_seconds(F.min(window_start("publish_time", self.seconds)))).first()
         if first is None or last is None:
             return
-        seen, key = self.table.snapshot(), ["window_start", "message_id", "pos"]
+        seen, closed = self.table.snapshot(), _published(messages, first, last + self.seconds)
         letter_key = window_start("publish_time", self.seconds), "message_id", F.lit(WHOLE_MESSAGE)
-        known = (
+        known = materialize(
             seen.rows()
-            .select(key)
-            .union(seen.quarantine().select(key))
+            .select(_ORIGIN)
+            .union(seen.quarantine().select(_ORIGIN))
             .union(self.table.dead_letters().select(*letter_key))
             .where(f"window_start >= timestamp_seconds({first})")
         )
-        closed = messages.where(f"publish_time < timestamp_seconds({last + self.seconds})")
         series = f"{folder_name(self.prefix)}-{LATE}-"
         name = f"{series}{sum(load.startswith(series) for load in seen.loads):08d}"
-        replace(self, supplement=name).deliver(name, self.outcomes(closed).join(known, key, "left_anti"))
+        self.deliver(name, self.outcomes(closed).join(known, _ORIGIN, "left_anti"), LATE)
+        outdated = window_losers(closed, self.seconds, self.id_field).join(known, _ORIGIN, "left_semi")
+        remove_rows(self.table.snapshot(), materialize(outdated))
 
-    def deliver(self, name: str, outcomes: DataFrame) -> bool:
+    def deliver(self, name: str, outcomes: DataFrame, route: str = WINDOW) -> bool:
         """Archive, then load, whole windows; false if the name is taken. All of it can be repeated after a failure."""
         with Load(self.table, name, outcomes, self.policy) as load:
             # By now every partition has been read, which a stream's state store needs to commit its batch.
@@ -97,10 +116,15 @@ class WindowedLoad:
                 return True
             if name in self.table.loads:
                 return False
-            concurrently(self.table.spark, partial(self.archive, fitting(load.rows)), load.grow)
-            routed = load.rows.withColumn("route", F.lit(LATE if self.supplement else WINDOW))
-            return append_windows(self.table, name, self.prefix, routed, load.growth)
+            concurrently(self.table.spark, partial(self.archive, fitting(load.rows), name), load.grow)
+            return append_windows(self.table, name, self.prefix, load.rows.withColumn("route", F.lit(route)), load.growth)
 
-    def archive(self, winners: DataFrame) -> None:
+    def archive(self, winners: DataFrame, name: str) -> None:
+        """Archive the load ``name``. It replaces the lines of a failed attempt, but never those of another load."""
         if self.output_path is not None:
-            write_windows(winners, self.output_path, self.supplement or self.prefix, self.seconds)
+            supplement = Supplement(f"{self.prefix}-supplement-{name.replace('/', '-')}", self.delivered)
+            write_windows(winners, self.output_path, self.prefix, self.seconds, supplement)
+
+
+def _published(messages: DataFrame, since: int, until: int) -> DataFrame:
+    return messages.where(f"publish_time >= timestamp_seconds({since}) AND publish_time < timestamp_seconds({until})")

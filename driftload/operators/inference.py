@@ -62,12 +62,19 @@ def infer_field_coverage(records: DataFrame, *groups: str) -> DataFrame:
 
 
 def temporal_fields(records: DataFrame) -> DataFrame:
-    """Per path with strings: how many are dates, times and timestamps, and the type that all share."""
+    """Per path with strings: how many are dates, times and timestamps, and the type that all share.
+
+    Copies of a ``message_id`` count once. They are dropped when only paths and types are left of them.
+    """
+    kind = sql.let("text", "string(node.value)", text_type("text"))
+    strings = f"transform({nodes(STRING)}, node -> named_struct('field_path', node.path, 'type', {kind}))"
     counts = (F.expr(f"sum(IF(type = '{kind}', count, 0)) AS {kind.lower()}_count") for kind in TEMPORAL)
     return (
-        records.selectExpr(f"inline({nodes(STRING)})")
-        .selectExpr("path AS field_path", "string(value) AS text")
-        .groupBy("field_path", F.expr(f"{text_type('text')} AS type"))
+        records.selectExpr("message_id", f"{strings} AS strings")
+        .distinct()
+        .selectExpr("inline_outer(strings)")
+        .where("type IS NOT NULL")
+        .groupBy("field_path", "type")
         .count()
         .groupBy("field_path")
         .agg(F.sum("count").alias("string_count"), *counts, merged_type())

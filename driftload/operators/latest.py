@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from driftload.functions import sql
 from driftload.functions.json_values import comparison_key, members, value_at
 from driftload.functions.times import event_window, event_window_start, window_start, with_event_time
-from driftload.operators.payloads import PACKED, array_records, records_and_dead_letters, stamp
+from driftload.operators.payloads import packed_records, records_and_dead_letters, stamp
+from driftload.session import materialize
 
 ID_FIELD = "Id"
 PUBLISH_ORDER = ("publish_time", "message_id", "pos")
@@ -40,9 +41,10 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_
 def window_winners(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
     """Each window's winners among array messages: the last published record of each id, stamped.
 
+    A winner keeps its packed ``verbatim`` form, if it has one.
     On a stream with a watermark, a window's rows come when it closes.
     """
-    return _last_per_window(array_records(messages, PACKED), seconds, _packed_id(id_field))
+    return _last_per_window(packed_records(messages), seconds, _packed_id(id_field))
 
 
 def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
@@ -56,13 +58,21 @@ def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD)
     return _last_per_window(records_and_dead_letters(messages), seconds, key, "dead").select("*", "dead.*").drop("dead")
 
 
+def window_losers(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
+    """``window_start``, ``message_id`` and ``pos`` of the records that are not among the :func:`window_winners`."""
+    key = F.expr(f"{_packed_id(id_field)} AS id_key")
+    versions = materialize(packed_records(messages).select(window_start("publish_time", seconds), key, *PUBLISH_ORDER))
+    losers = versions.join(keep_last(versions, WINDOW_GROUP, PUBLISH_ORDER), ["message_id", "pos"], "left_anti")
+    return losers.select("window_start", "message_id", "pos")
+
+
 def _packed_id(id_field: str) -> str:
-    return comparison_key(f"try_variant_get(record, {sql.string(f'$.{id_field}')})")
+    return comparison_key(f"try_variant_get(nvl(verbatim, record), {sql.string(f'$.{id_field}')})")
 
 
 def _last_per_window(packed: DataFrame, seconds: int, key: str, *others: str) -> DataFrame:
     """Records cross the shuffle, and wait in a stream's state, packed. Only the winners are opened."""
-    timed = with_event_time(packed)
+    timed, others = with_event_time(packed), ("verbatim", *others)
     candidates = timed.selectExpr(event_window(seconds), f"{key} AS id_key", *PUBLISH_ORDER, "record", *others)
     kept = keep_last(candidates, ("window", "id_key"), PUBLISH_ORDER)
     opened = f"{members('record')} AS record"

@@ -3,7 +3,8 @@
 What cannot become a ``record`` gets a ``reason`` instead; no payload raises an error.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
 from driftload.functions.json_values import RECORD_TYPE, json_type, members, with_fields
 from driftload.functions.times import stamp_text
+from driftload.functions.verbatim import marked, may_change
 from driftload.schema import STRING
 
 INVALID_UTF8 = "invalid_utf8"
@@ -43,24 +45,36 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def parse_strictly(rows: DataFrame, name: str, as_type: str) -> DataFrame:
+def parse_strictly(rows: DataFrame, name: str, as_type: str, verbatim: bool = False) -> DataFrame:
     """Add ``is_json``, whether ``text`` is exactly one JSON value, and as ``name`` that value if it is of the type.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as
     ``[text,seal]`` with its own hash as the seal: the seal is the second element only if the text was
     exactly one value. The generator keeps later filters from repeating the parse.
+
+    On request the column ``verbatim`` has the value once more, in the form of
+    :mod:`driftload.functions.verbatim`, or null where that would be no different.
     """
-    # Of a key given twice the last value counts. By default Spark rejects such a text whole.
+    # Of a key given twice the last value counts. By default Spark rejects such a text whole. The setting is
+    # read whenever the plan is optimized, so it cannot be taken back.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     is_json = "try_variant_get(sealed, '$[1]', 'BIGINT') <=> xxhash64(text)"
-    value = f"IF({is_json}, try_variant_get(sealed, '$[0]', '{as_type}'), NULL)"
+    places = {name: 0, "verbatim": 2} if verbatim else {name: 0}
+    values = (f"IF({is_json}, try_variant_get(sealed, '$[{place}]', '{as_type}'), NULL)" for place in places.values())
+    end = f"IF({may_change('text')}, concat(',', {marked('text')}, ']'), ']')" if verbatim else "']'"
     return (
-        rows.selectExpr("*", "try_parse_json(concat('[', text, ',', string(xxhash64(text)), ']')) AS sealed")
-        .selectExpr("*", f"inline(array(struct({is_json}, {value}))) AS (is_json, {name})")
+        rows.selectExpr("*", f"try_parse_json(concat('[', text, ',', string(xxhash64(text)), {end})) AS sealed")
+        .selectExpr("*", f"inline(array(struct({is_json}, {', '.join(values)}))) AS (is_json, {', '.join(places)})")
         .drop("sealed")
     )
 
 
+def _parse_comparably(rows: DataFrame, name: str, as_type: str) -> DataFrame:
+    """:func:`parse_strictly` with the verbatim value in place of the plain one, for work that only compares values."""
+    both = parse_strictly(rows, name, as_type, verbatim=True)
+    return both.withColumn(name, F.coalesce("verbatim", name)).drop("verbatim")
+
+
 def _decode(messages: DataFrame) -> DataFrame:
     """Add ``text``; null unless ``data`` is valid UTF-8, which alone survives being decoded and encoded again.
 
@@ -80,9 +94,9 @@ def _with_reason(parsed: DataFrame, name: str, wrong_kind: str) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (is_json)", reason)
 
 
-def _parse_arrays(messages: DataFrame, record_type: str) -> DataFrame:
+def _parse_arrays(messages: DataFrame, record_type: str, parse: Callable = parse_strictly) -> DataFrame:
     """Add the ``elements`` of each message's JSON array, or the ``reason`` why it is none."""
-    parsed = parse_strictly(_decode(messages), "elements", f"ARRAY<{record_type}>")
+    parsed = parse(_decode(messages), "elements", f"ARRAY<{record_type}>")
     return _with_reason(parsed, "elements", NOT_ARRAY).drop("text")
 
 
@@ -100,31 +114,42 @@ def array_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFr
     return _objects_in(_parse_arrays(messages, record_type).drop("reason"), "elements", record_type)
 
 
+def comparable_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+    """:func:`array_records` in verbatim form, whose values compare exactly but may not have their JSON type."""
+    return _objects_in(_parse_arrays(messages, record_type, _parse_comparably).drop("reason"), "elements", record_type)
+
+
+def packed_records(messages: DataFrame) -> DataFrame:
+    """:func:`array_records` that are :data:`PACKED`, each with its ``verbatim`` form if its message needs one."""
+    parsed = _parse_arrays(messages, PACKED, partial(parse_strictly, verbatim=True))
+    return _objects_in(parsed.drop("reason"), "elements", PACKED).withColumn("verbatim", F.get("verbatim", "pos"))
+
+
 def _objects_in(messages: DataFrame, values: str, record_type: str) -> DataFrame:
     opened = messages.selectExpr("* EXCEPT (data, elements)", f"posexplode({values}) AS (pos, record)")
     return opened.where(_is_record("record", record_type))
 
 
 def array_elements(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
-    """One row per array element, with its ``pos`` and, if it is an object, its ``record``.
+    """One row per array element, with its ``pos`` and, if it is an object, its ``record`` in verbatim form.
 
     A message without elements keeps one row at :data:`WHOLE_MESSAGE`, with a ``reason`` if it is invalid.
     """
     return (
-        _parse_arrays(messages, record_type)
+        _parse_arrays(messages, record_type, _parse_comparably)
         .selectExpr("* EXCEPT (data, elements)", "posexplode_outer(elements) AS (pos, record)")
         .fillna(WHOLE_MESSAGE, "pos")
     )
 
 
-def check_arrays(messages: DataFrame) -> DataFrame:
+def check_arrays(messages: DataFrame, verbatim: bool = False) -> DataFrame:
     """Add each array message's ``elements`` as VARIANT, and the ``positions`` of what cannot become a record.
 
     A message that has such positions gets a ``reason`` and keeps its ``data``.
     """
     strays = f"transform(elements, (element, pos) -> IF({_is_record('element', PACKED)}, NULL, pos))"
     return (
-        _parse_arrays(messages, PACKED)
+        _parse_arrays(messages, PACKED, partial(parse_strictly, verbatim=verbatim))
         .transform(with_costly_column, "positions", f"coalesce(array_compact({strays}), array({WHOLE_MESSAGE}))")
         .selectExpr("* EXCEPT (reason)", f"IF(size(positions) > 0, nvl(reason, '{NOT_OBJECT}'), NULL) AS reason")
         .transform(_keep_data_of_dead_letters)
@@ -134,16 +159,17 @@ def check_arrays(messages: DataFrame) -> DataFrame:
 def records_and_dead_letters(messages: DataFrame) -> DataFrame:
     """One row per object in an array, and one at :data:`WHOLE_MESSAGE` for a message with anything else in it.
 
-    The former have a :data:`PACKED` record, the latter the columns of :func:`check_arrays` in the struct ``dead``.
+    The former are :func:`packed_records`. The latter have the columns of :func:`check_arrays` in the struct ``dead``.
     """
     with_room_in_front = "concat(array(CAST(NULL AS VARIANT)), nvl(elements, array()))"
     return (
-        check_arrays(messages)
+        check_arrays(messages, verbatim=True)
         .selectExpr("* EXCEPT (elements)", f"posexplode({with_room_in_front}) AS (place, record)")
         .where(f"IF(place = 0, reason IS NOT NULL, {_is_record('record', PACKED)})")
         .selectExpr(
-            "* EXCEPT (place, reason, positions, data)",
+            "* EXCEPT (place, reason, positions, data, verbatim)",
             "place - 1 AS pos",
+            "get(verbatim, place - 1) AS verbatim",
             "IF(place = 0, struct(reason, positions, data), NULL) AS dead",
         )
     )
@@ -195,17 +221,18 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
 
 
 def salvage(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
-    """The records of array messages that hold valid JSON in the wrong wrapping.
+    """The records of array messages that hold valid JSON in the wrong wrapping, in verbatim form.
 
     ``salvage_kind`` is ``bare_object`` for a non-empty object sent without its array, and
     ``double_encoded`` for an array sent inside a JSON string.
     """
     suspects = messages.where(F.substring("data", 1, 1) != F.lit(b"["))
-    unwrapped = parse_strictly(_decode(suspects), "payload", "VARIANT").selectExpr(
-        "* EXCEPT (text, is_json)",
+    unwrapped = parse_strictly(_decode(suspects), "payload", "VARIANT", verbatim=True).selectExpr(
+        "* EXCEPT (text, is_json, payload, verbatim)",
         f"IF(size({members('payload')}) > 0, 'bare_object', 'double_encoded') AS salvage_kind",
         f"IF({json_type('payload')} = '{STRING}', string(payload), NULL) AS text",
+        "nvl(verbatim, payload) AS payload",
     )
-    decoded = parse_strictly(unwrapped, "elements", f"ARRAY<{record_type}>")
+    decoded = _parse_comparably(unwrapped, "elements", f"ARRAY<{record_type}>")
     values = f"IF(salvage_kind = 'bare_object', array(try_cast(payload AS {record_type})), elements)"
     return _objects_in(decoded, values, record_type).drop("payload", "text", "is_json")

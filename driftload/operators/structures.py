@@ -13,9 +13,18 @@ from driftload.operators.latest import PUBLISH_ORDER
 
 
 def distinct_structures(records: DataFrame, *groups: str, **aggregates: str) -> DataFrame:
-    """The first of the packed records in each group that have the same types at the same paths, equally often.
+    """One example of the packed records in each group that have the same types at the same paths, equally often.
 
-    It comes as a map, with the ``record_count`` that it stands for and any ``aggregates``, given as SQL.
+    It comes as a map, with the place in time of the first such record, the ``record_count`` that it stands
+    for, and any ``aggregates`` over the records' places in time, given as SQL. Copies of a message count once.
+    """
+    return count_sightings(sightings(records, *groups), *groups, **aggregates)
+
+
+def sightings(records: DataFrame, *groups: str) -> DataFrame:
+    """Per group, narrow rows that tell which ``structure`` was ``sent`` when, and one row with its ``example``.
+
+    Copies are dropped among the narrow rows. Each task sends on one example per structure, and no other record.
 
     ``schema_of_variant`` describes a record exactly, except that it merges the elements of an array.
     Those of top-level arrays are therefore described one by one, and a record with deeper arrays is walked.
@@ -28,15 +37,30 @@ def distinct_structures(records: DataFrame, *groups: str, **aggregates: str) ->
     )
     descriptions = "concat_ws('', outline, flatten(arrays))"
     arrays_named = f"octet_length({descriptions}) - octet_length(replace({descriptions}, 'ARRAY<', 'ARRAY'))"
-    walked = f"IF({arrays_named} > size(arrays), {terms(nodes(of=members('record')))}, NULL)"
+    walked = f"IF({arrays_named} > size(arrays), to_json({terms(nodes(of=members('record')))}), '')"
+    listed = "transform(arrays, elements -> array_join(elements, ','))"
+    structure = f"unhex(md5(concat_ws(';', outline, {listed}, {walked}))) AS structure"
+    both = f"stack(2, struct({', '.join(PUBLISH_ORDER)}), NULL, NULL, record) AS (sent, example)"
     return (
+        described.selectExpr(*groups, *PUBLISH_ORDER, "record", structure)
+        .selectExpr(*groups, "structure", both)
         # The hash in front makes the sort of the aggregation cheap.
-        described.groupBy(F.xxhash64(*groups, "outline", "arrays"), *groups, "outline", "arrays", F.expr(walked))
+        .groupBy(F.xxhash64(*groups, "structure", "sent"), *groups, "structure", "sent")
+        .agg(F.first("example").alias("example"))
+        .select(*groups, "structure", "sent", "example")
+    )
+
+
+def count_sightings(seen: DataFrame, *groups: str, **aggregates: str) -> DataFrame:
+    """:func:`distinct_structures`, from the records' :func:`sightings`."""
+    return (
+        seen.select("*", "sent.*")
+        .groupBy("structure", *groups)
         .agg(
-            F.min_by(F.struct(*PUBLISH_ORDER, "record"), F.struct(*PUBLISH_ORDER)).alias("first"),
-            F.expr("count(*) AS record_count"),
+            F.min("sent").alias("first"),
+            F.first("example", ignorenulls=True).alias("example"),
+            F.count("sent").alias("record_count"),
             *(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()),
         )
-        .select(*groups, "first.*", "record_count", *aggregates)
-        .withColumn("record", F.expr(members("record")))
+        .selectExpr(*groups, "first.*", f"{members('example')} AS record", "record_count", *aggregates)
     )

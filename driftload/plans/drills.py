@@ -30,8 +30,8 @@ class DrillFailure(RuntimeError):
 
 
 class FailsAfterArchiving(WindowedLoad):
-    def archive(self, winners: DataFrame) -> None:
-        super().archive(winners)
+    def archive(self, winners: DataFrame, name: str) -> None:
+        super().archive(winners, name)
         raise DrillFailure("archived but not loaded")
 
 

@@ -23,6 +23,7 @@ from driftload.operators.partial_updates import merge_fields
 from driftload.operators.payloads import (
     array_records,
     check_arrays,
+    comparable_records,
     copy_attributes,
     count_elements,
     dead_letters,
@@ -159,7 +160,7 @@ def latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     Ties in publish time go to the greater message id and position. Ids compare as JSON, and records without one
     form one group. ``versions`` counts the records that the winner stands for.
     """
-    records = with_window_group(array_records(Dataset(spark, data_dir).changes(), only("Id", "status")), HOUR)
+    records = with_window_group(comparable_records(Dataset(spark, data_dir).changes(), only("Id", "status")), HOUR)
     versions = records.select(*WINDOW_GROUP, *PUBLISH_ORDER, string_at("Id"), string_at("status")).distinct()
     return keep_last(versions, WINDOW_GROUP, PUBLISH_ORDER, count_as="versions").select(
         "message_id", "pos", start_label(), "id", "status", stamp_label("publish_time"), "versions"

@@ -23,7 +23,7 @@ from driftload.sources.dataset import CHATS, Dataset, by_feed
 
 
 def _packed_changes(data: Dataset) -> DataFrame:
-    return array_records(data.distinct_changes(), PACKED)
+    return array_records(data.changes(), PACKED)
 
 
 def stored_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def infer_temporal_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     A path qualifies only if all its strings are of the one kind. Where they are not, a load with
     ``--detect_times`` may come to quarantine records.
     """
-    return temporal_fields(object_records(Dataset(spark, data_dir).distinct_cases()))
+    return temporal_fields(object_records(Dataset(spark, data_dir).cases()))
 
 
 def evolve_schema_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def evolve_schema_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     required field would be ``relaxed``. No table is changed.
     """
     data = Dataset(spark, data_dir)
-    structures = distinct_structures(array_records(data.changes(), PACKED))
+    structures = distinct_structures(_packed_changes(data))
     return drift.evolution_plan(stamp(structures), data.schema(CHATS))
 
 
@@ -163,7 +163,7 @@ def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     feed's records.
     """
     data = Dataset(spark, data_dir)
-    cases = object_records(data.distinct_cases(), PACKED)
+    cases = object_records(data.cases(), PACKED)
     timeline = drift.type_timeline(by_feed(_packed_changes(data), cases), HOUR)
     stamped = timeline.withColumns({name: stamp_label(name) for name in ("first_seen", "last_seen")})
     return stamped.withColumnRenamed("window_count", "hour_count")

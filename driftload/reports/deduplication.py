@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftload.functions import sql
 from driftload.functions.json_values import comparison_key, string_at
 from driftload.functions.times import MICROS, date_label, window_start
 from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, with_window_group
 from driftload.operators.ordering import OrderedGroups, previous
 from driftload.operators.partial_updates import FILLED_FIELDS, last_values
-from driftload.operators.payloads import WHOLE_MESSAGE, array_elements, array_records, first_deliveries, only, salvage
+from driftload.operators.payloads import WHOLE_MESSAGE, array_elements, comparable_records, only, salvage
 from driftload.session import cached, materialize, shuffle_width
 
 # Change times like 2024-03-04T10:00:00.000Z, which order correctly as text.
@@ -42,7 +43,7 @@ def account_for_deliveries(messages: DataFrame, seconds: int) -> DataFrame:
 
 def compare_window_sizes(messages: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per window length in seconds: the number of loads, the largest one and the share of rows kept."""
-    distinct = array_records(messages, only(ID_FIELD)).select(*PUBLISH_ORDER, id_key()).distinct()
+    distinct = comparable_records(messages, only(ID_FIELD)).select(*PUBLISH_ORDER, id_key()).distinct()
     return (
         distinct.withColumn("window_seconds", F.explode(F.lit(list(sizes))))
         .groupBy("window_seconds", window_start("publish_time", "window_seconds"), "id_key")
@@ -95,7 +96,7 @@ def loss_by_delay(messages: DataFrame, seconds: int, delays: Sequence[int]) -> D
 def lost_values(messages: DataFrame, seconds: int) -> DataFrame:
     """Per day and top-level key: how many groups had a value that their last record lacks."""
     return (
-        last_values(with_window_group(array_records(messages), seconds), with_values=False)
+        last_values(with_window_group(comparable_records(messages), seconds), with_values=False)
         .selectExpr("window_start", "inline(fields)")
         .groupBy(date_label(), F.col("key").alias("column_name"))
         .agg(F.count("*").alias("groups_with_value"), F.count_if("inherited").alias("groups_losing"))
@@ -109,7 +110,7 @@ def stale_winners(messages: DataFrame, seconds: int, change_time_field: str) ->
     Each group is salted into cells. The winner is found among a group's cells and handed back to
     each, so that no task joins all the records of a hot id.
     """
-    records = array_records(messages, only(ID_FIELD, change_time_field))
+    records = comparable_records(messages, only(ID_FIELD, change_time_field))
     salts = shuffle_width(records.sparkSession)
     changed = string_at(change_time_field)
     cell = [*WINDOW_GROUP, "salt"]
@@ -147,7 +148,7 @@ def salvage_effects(messages: DataFrame, seconds: int) -> DataFrame:
 
     salvaged = narrowed(salvage(messages, only(ID_FIELD)), "salvage_kind", string_at(ID_FIELD)).distinct()
     salvaged = materialize(salvaged)
-    rivals = narrowed(array_records(messages, only(ID_FIELD))).union(salvaged.select(*WINDOW_GROUP, "sent"))
+    rivals = narrowed(comparable_records(messages, only(ID_FIELD))).union(salvaged.select(*WINDOW_GROUP, "sent"))
     winners = rivals.groupBy(*WINDOW_GROUP).agg(F.max("sent").alias("sent")).select("sent", F.lit(True).alias("wins"))
     return salvaged.join(winners, "sent", "left").selectExpr(
         "sent.message_id", "sent.pos", "salvage_kind", "window_start", "id", "nvl(wins, false) AS wins"
@@ -155,17 +156,21 @@ def salvage_effects(messages: DataFrame, seconds: int) -> DataFrame:
 
 
 def field_changes(messages: DataFrame) -> DataFrame:
-    """For each record, the top-level keys in which it differs from the one before it with its id."""
-    state = F.expr(f"transform_values({FILLED_FIELDS}, (_, value) -> {comparison_key('value')}) AS state")
-    records = array_records(first_deliveries(messages))
+    """For each record, the top-level keys in which it differs from the one before it with its id.
+
+    Long values travel as their SHA-256. Copies of a message sort next to each other, and are dropped there.
+    """
+    compared = sql.let("text", comparison_key("value"), "IF(octet_length(text) < 64, text, sha2(text, 256))")
+    state = F.expr(f"transform_values({FILLED_FIELDS}, (_, value) -> {compared}) AS state")
+    records = comparable_records(messages)
     versions = records.select(string_at(ID_FIELD), *PUBLISH_ORDER, state).where("id IS NOT NULL")
     with cached(versions):
         histories = OrderedGroups.of(versions, ["id"], PUBLISH_ORDER)
-    pairs = histories.measure(before=previous("publish_time", "state")).rows
+    pairs = histories.measure(before=previous(*PUBLISH_ORDER, "state")).rows
     altered = "map_keys(map_filter(state, (key, value) -> before.state[key] IS DISTINCT FROM value))"
     gone = "array_except(map_keys(before.state), map_keys(state))"
     return (
-        pairs.where("before IS NOT NULL")
+        pairs.where("before.message_id != message_id OR before.pos != pos")
         .withColumn("keys", F.expr(f"sort_array(concat({altered}, {gone}))"))
         .selectExpr(
             "message_id",

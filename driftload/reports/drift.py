@@ -20,7 +20,7 @@ from driftload.operators.inference import count_values, infer_field_coverage, me
 from driftload.operators.latest import PUBLISH_ORDER
 from driftload.operators.ordering import OrderedGroups, previous
 from driftload.operators.payloads import STAMP_FIELD
-from driftload.operators.structures import distinct_structures
+from driftload.operators.structures import count_sightings, distinct_structures, sightings
 from driftload.schema import ELEMENTS, FLOAT, INTEGER, NULL, RECORD, VALUE_TYPES, TableSchema
 from driftload.session import materialize
 
@@ -108,12 +108,12 @@ def _underfilled(incoming: DataFrame, schema: TableSchema) -> list[str]:
 def type_timeline(records: DataFrame, seconds: int) -> DataFrame:
     """Per ``feed``, path and type: when it was seen, in how many windows and in what share of the packed records."""
     # The windows in which a structure occurs are noted as bits, 64 to a block.
-    numbered = records.selectExpr("*", f"floor(unix_seconds(publish_time) / {seconds}) AS window")
+    window = f"floor(unix_seconds(publish_time) / {seconds})"
     structures = distinct_structures(
-        numbered.selectExpr("*", "floor(window / 64) AS block"),
+        records.selectExpr("*", f"floor({window} / 64) AS block"),
         "feed",
         "block",
-        windows="bit_or(shiftleft(1L, int(pmod(window, 64))))",
+        windows=f"bit_or(shiftleft(1L, int(pmod({window}, 64))))",
         last_seen="max(publish_time)",
     ).withColumnRenamed("publish_time", "first_seen")
     # Terms are texts here, which ``array_distinct`` can hash. A null one stands for the record itself.
@@ -139,9 +139,9 @@ def type_timeline(records: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def _count_shapes(records: DataFrame, *groups: str) -> DataFrame:
-    """Per group and set of ``terms``: the ``record_count`` and the ``first`` record's place in time."""
-    structures = distinct_structures(records, *groups)
+def _count_shapes(seen: DataFrame, *groups: str) -> DataFrame:
+    """Per group and set of ``terms`` among sightings: the ``record_count`` and the ``first`` record's place in time."""
+    structures = count_sightings(seen, *groups)
     return structures.groupBy(*groups, F.expr(f"{shape()} AS terms")).agg(
         F.sum("record_count").alias("record_count"), F.min(F.struct(*PUBLISH_ORDER)).alias("first")
     )
@@ -149,7 +149,7 @@ def _count_shapes(records: DataFrame, *groups: str) -> DataFrame:
 
 def shapes(records: DataFrame) -> DataFrame:
     """The distinct sets of scalar paths and types among packed records, each with its count and its first record."""
-    return _count_shapes(records).selectExpr(
+    return _count_shapes(sightings(records)).selectExpr(
         "array_join(terms, ',') AS shape",
         "bigint(size(terms)) AS term_count",
         "record_count",
@@ -189,12 +189,12 @@ def sampling_misses(records: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def _ranked_shapes(records: DataFrame, largest_sample: int) -> DataFrame:
     """Each day's shapes with the ``rank`` of their first record; all beyond the largest sample share one rank."""
-    daily = records.withColumn("day", window_start("publish_time", DAY))
+    seen = materialize(sightings(records.withColumn("day", window_start("publish_time", DAY)), "day"))
     # Spark cuts each task's rows down to the largest sample before it shuffles them.
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(*PUBLISH_ORDER))
-    places = daily.select("day", F.struct(*PUBLISH_ORDER).alias("first"), rank.alias("rank"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy("sent"))
+    places = seen.where("sent IS NOT NULL").select("day", F.col("sent").alias("first"), rank.alias("rank"))
     sample = places.where(f"rank <= {largest_sample}")
-    return _count_shapes(daily, "day").join(sample, ["day", "first"], "left").fillna(largest_sample + 1, "rank")
+    return _count_shapes(seen, "day").join(sample, ["day", "first"], "left").fillna(largest_sample + 1, "rank")
 
 
 def _sample_needed(uses: DataFrame) -> DataFrame:

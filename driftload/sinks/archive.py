@@ -1,74 +1,125 @@
-"""The raw archive: gzip JSON lines under ``raw/dt=DATE/window=LABEL/``."""
+"""The raw archive: ``.json.gz`` files of JSON lines under ``raw/dt=DATE/window=LABEL/``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from driftload.files import Location
 from driftload.functions import sql
+from driftload.functions.json_values import members
 from driftload.functions.times import date_label, file_label
+from driftload.functions.verbatim import unmarked
 from driftload.operators.latest import PUBLISH_ORDER
+from driftload.operators.payloads import stamp
 from driftload.session import cached
 
 # Gzip files cannot be split, so a file must stay small enough for the task that will read it.
 MIN_LINES_PER_FILE, MAX_LINES_PER_FILE = 5_000, 1_000_000
-MAX_BROADCAST_BYTES = 32 << 20
-# What a key costs in a broadcast besides its own bytes.
-_KEY_OVERHEAD = 32
+SUFFIX = ".json.gz"
+
+_SUFFIX_AS_WRITTEN = ".txt.gz"
 _FILES_PER_CORE = 4
 
 
+@dataclass(frozen=True)
+class Supplement:
+    """Windows that are ``delivered`` keep their files; further lines for them are labelled with ``prefix``.
+
+    ``delivered`` gives rows with ``window_start``. It is called only if the archive may hold such a window.
+    """
+
+    prefix: str
+    delivered: Callable[[], DataFrame]
+
+
 def archive_root(output_path: str) -> str:
     return f"{output_path.rstrip('/')}/raw"
 
 
-def write_lines(lines: DataFrame, output_path: str, folders: Sequence[str], order: Sequence[str]) -> None:
-    """Write ``line_text`` in ``order``, one file per task and folder.
+def write_lines(
+    lines: DataFrame, output_path: str, folders: Sequence[str], order: Sequence[str], days: Iterable[str] = ("*",)
+) -> None:
+    """Write ``line_text`` in ``order``, one file per task and folder. ``days`` spares listing those without lines.
 
-    Folders that get lines are replaced, so writing again doubles nothing; other folders stay.
+    Folders that get lines are replaced, so writing again doubles nothing; other folders stay. A file gets its
+    suffix last and on its own, so readers of that suffix never see a part of one.
     """
+    root = Location(lines.sparkSession, archive_root(output_path))
     (
         lines.sortWithinPartitions(*folders, *order)
         .select(*folders, "line_text")
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_LINES_PER_FILE)
         .partitionBy(*folders)
-        .text(archive_root(output_path), compression="gzip")
+        .text(root.path, compression="gzip")
     )
+    for day in days:
+        for file in root.glob(f"dt={day}{'/*' * len(folders)}{_SUFFIX_AS_WRITTEN}"):
+            (root / file).move_to(root / (file.removesuffix(_SUFFIX_AS_WRITTEN) + SUFFIX))
 
 
-def write_windows(winners: DataFrame, output_path: str, prefix: str, seconds: int) -> None:
-    """Archive whole windows of stamped records. ``winners`` is read twice and is best cached.
+def write_windows(
+    winners: DataFrame, output_path: str, prefix: str, seconds: int, supplement: Supplement | None = None
+) -> None:
+    """Archive whole windows of winners, which are read twice and are best cached.
 
     Each line has all top-level keys of its window, null where the record lacks one. A window is
-    spread over as many tasks and files as its size calls for.
+    spread over as many tasks and files as its size calls for, in the only shuffle of its records.
     """
-    labelled = _window_layouts(winners).select("*", date_label(), file_label(prefix, seconds).alias("window"))
-    with cached(labelled) as layouts:
-        layout_bytes, line_count = layouts.selectExpr("nvl(sum(bytes), 0)", "nvl(sum(lines), 0)").first()
-        even_share = line_count // (winners.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE)
-        lines_per_file = min(max(even_share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
-        is_small = layout_bytes <= MAX_BROADCAST_BYTES
-        laid_out = winners.join(F.broadcast(layouts) if is_small else layouts, "window_start")
-        file = F.expr(f"pmod(xxhash64(message_id, pos), ceil(lines / {lines_per_file}))")
-        nulls = "map_from_arrays(absent, array_repeat(CAST(NULL AS VARIANT), size(absent)))"
-        padding = sql.let("absent", "array_except(keys, map_keys(record))", nulls)
-        lines = laid_out.repartition("window", file).selectExpr(
-            "dt", "window", *PUBLISH_ORDER, f"to_json(map_concat(record, {padding})) AS line_text"
-        )
-        write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER)
-
-
-def _window_layouts(winners: DataFrame) -> DataFrame:
-    """Each window's ``keys``, their size in ``bytes``, and its ``lines``, counted by the stamp that all have."""
+    records = _as_sent(winners)
+    with cached(_window_layouts(records).select("*", date_label(), file_label(prefix, seconds))) as layouts:
+        labels = F.min("file_label").alias("first"), F.max("file_label").alias("last")
+        days = layouts.groupBy("dt").agg(F.sum("lines").alias("lines"), *labels).collect()
+        root = Location(winners.sparkSession, archive_root(output_path))
+        if supplement and any(_holds_window_of(root, day) for day in days):
+            others = supplement.delivered().select("window_start", file_label(supplement.prefix, seconds).alias("other"))
+            layouts = layouts.join(others.distinct(), "window_start", "left")
+            layouts = layouts.withColumn("file_label", F.coalesce("other", "file_label"))
+        even_share = sum(day.lines for day in days) // (root.spark.sparkContext.defaultParallelism * _FILES_PER_CORE)
+        lines = _padded_lines(records, layouts, min(max(even_share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE))
+        write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER, [day.dt for day in days])
+
+
+def _as_sent(winners: DataFrame) -> DataFrame:
+    """The winners with their verbatim form as ``record``, where they have one."""
+    return stamp(winners.withColumn("record", F.expr(f"nvl({members('verbatim')}, record)"))).selectExpr(
+        "window_start", "id_key", *PUBLISH_ORDER, "record", "verbatim IS NOT NULL AS is_verbatim"
+    )
+
+
+def _window_layouts(records: DataFrame) -> DataFrame:
+    """Each window's ``keys`` and its ``lines``, counted by the stamp that all have."""
     return (
-        winners.selectExpr("window_start", "explode(map_keys(record)) AS key")
+        records.selectExpr("window_start", "explode(map_keys(record)) AS key")
         .groupBy("window_start", "key")
         .count()
         .groupBy("window_start")
-        .agg(
-            F.expr("sort_array(collect_list(key)) AS keys"),
-            F.expr("max(count) AS lines"),
-            F.expr(f"sum(octet_length(key) + {_KEY_OVERHEAD}) AS bytes"),
-        )
+        .agg(F.expr("sort_array(collect_list(key)) AS keys"), F.expr("max(count) AS lines"))
+    )
+
+
+def _holds_window_of(root: Location, day: Row) -> bool:
+    labels = (unquote(folder.partition("/window=")[2]) for folder in root.glob(f"dt={day.dt}/window=*"))
+    return any(day.first <= label <= day.last for label in labels)
+
+
+def _padded_lines(records: DataFrame, layouts: DataFrame, lines_per_file: int) -> DataFrame:
+    """Deal the records into files, and hand each file a copy of its window's layout."""
+    layouts = layouts.withColumn("files", F.ceil(F.col("lines") / lines_per_file))
+    # Each of these fills a file, so there are at most a few per core, or one per million lines.
+    large = layouts.where("files > 1").select("window_start", "files")
+    dealt = records.join(F.broadcast(large), "window_start", "left").selectExpr(
+        "* EXCEPT (id_key, files)", "pmod(xxhash64(id_key), nvl(files, 1)) AS file"
+    )
+    by_file = layouts.selectExpr("window_start", "dt", "file_label", "keys", "explode(sequence(0L, files - 1)) AS file")
+    nulls = "map_from_arrays(absent, array_repeat(CAST(NULL AS VARIANT), size(absent)))"
+    line = f"to_json(map_concat(record, {sql.let('absent', 'array_except(keys, map_keys(record))', nulls)}))"
+    text = sql.let("line", line, f"IF(is_verbatim, {unmarked('line')}, line)")
+    return (
+        dealt.repartition("window_start", "file")
+        .join(by_file.hint("shuffle_hash"), ["window_start", "file"])
+        .selectExpr("dt", "file_label AS window", *PUBLISH_ORDER, f"{text} AS line_text")
     )

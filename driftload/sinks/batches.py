@@ -1,7 +1,7 @@
 """Writing several outputs of one batch all at once, and only once."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,10 @@ from driftload.files import Draft, Location
 from driftload.functions.columns import empty_frame
 from driftload.session import concurrently
 
-_NOTE = "_note.json"
+NOTE = "_note.json"
+BATCHES_PER_SHELF = 1000
+
+_SHELF = ".shelf"
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], columns: StructType | str) -> DataFrame:
@@ -19,49 +22,86 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], columns: StructType
     return spark.read.schema(columns).parquet(*paths) if paths else empty_frame(spark, columns)
 
 
+def shelved_name(series: str, number: int) -> str:
+    """The name of a batch in an endless series. Such batches lie on shelves, so that old ones need not be listed."""
+    return f"{series}-{number // BATCHES_PER_SHELF:09d}{_SHELF}/{number:012d}"
+
+
+def full_shelves(names: Iterable[str]) -> list[str]:
+    """The shelves of these batches that get no more, since their series has moved on to another."""
+    shelves = sorted({name.partition("/")[0] for name in names if "/" in name})
+    newest = {shelf.rpartition("-")[0]: shelf for shelf in shelves}
+    return sorted(set(shelves).difference(newest.values()))
+
+
 class BatchFolder:
     """A folder of named batches, each with Parquet datasets and a JSON note: ``NAME/DATASET/*.parquet``.
 
-    A batch is written under a hidden name and appears through one rename. Readers therefore see all
-    of it or none, and writing a name a second time does nothing.
+    Readers see all of a batch or none, and writing a name a second time does nothing. Where folders can
+    be renamed, a batch is written under a hidden name and appears through one rename. In a bucket it is
+    written in place and counts once its note, a single file, is there. A retry then writes over what a
+    failed attempt left, so two writers must not fill the same name with datasets at the same time.
     """
 
     def __init__(self, root: Location):
         self.root = root
 
     def __contains__(self, name: str) -> bool:
-        return (self.root / name).exists()
+        return (self.root / name / NOTE if self.root.is_bucket else self.root / name).exists()
+
+    def names(self, prefix: str = "", skip: Collection[str] = ()) -> list[str]:
+        """The batches whose names start with ``prefix``, but for those on the shelves to ``skip``."""
+        return self._matching(prefix, NOTE if self.root.is_bucket else None, skip)
 
-    def names(self, prefix: str = "") -> list[str]:
-        return [name for name in self.root.glob(f"{prefix}*") if not name.startswith("_")]
+    def shelves(self, series: str) -> list[str]:
+        return self.root.glob(f"{series}*{_SHELF}")
 
     def write(self, name: str, datasets: Mapping[str, DataFrame] | None = None, note: dict | None = None) -> bool:
         """Write a batch unless its name is taken, and tell whether this call wrote it."""
         if name in self:
             return False
-        draft = Draft(self.root)
+        if self.root.is_bucket:
+            return _fill(self.root / name, datasets or {}, note)
+        shelf, _, own_name = name.rpartition("/")
+        draft = Draft(self.root / shelf if shelf else self.root)
         try:
-            writes = (partial(rows.write.parquet, (draft / key).path) for key, rows in (datasets or {}).items())
-            concurrently(draft.spark, *writes)
-            if note is not None:
-                (draft / _NOTE).write_text(json.dumps(note, indent=1))
+            _fill(draft, datasets or {}, note)
         except Exception:
             draft.discard()
             raise
-        return draft.publish(name)
+        return draft.publish(own_name)
 
     def note(self, name: str) -> dict:
-        return json.loads((self.root / name / _NOTE).read_text())
+        return json.loads((self.root / name / NOTE).read_text())
 
     def remember(self, name: str, note: dict) -> dict:
         """The note first stored under this name, which is ``note`` if there was none."""
         return note if self.write(name, note=note) else self.note(name)
 
-    def holding(self, dataset: str) -> list[str]:
+    def holding(self, dataset: str, skip: Collection[str] = ()) -> list[str]:
         """The batches that have this dataset."""
-        return [path.split("/")[0] for path in self.root.glob(f"[!_]*/{dataset}")]
+        found = self._matching("", dataset, skip)
+        return sorted(set(found).intersection(self.names(skip=skip))) if self.root.is_bucket else found
 
     def read(self, dataset: str, columns: StructType | str, names: Iterable[str] | None = None) -> DataFrame:
         """One dataset of the named batches, or of all that have it."""
         chosen = self.holding(dataset) if names is None else names
         return read_parquet(self.root.spark, [(self.root / name / dataset).path for name in chosen], columns)
+
+    def _matching(self, prefix: str, entry: str | None, skip: Collection[str]) -> list[str]:
+        """The folders with this prefix that are not hidden and hold ``entry``, if one is given."""
+        below = f"/{entry}" if entry else ""
+        shelves = (f"{shelf}/[!_]*" for shelf in self.shelves(prefix) if shelf not in skip)
+        found = (path for pattern in (f"{prefix or '[!_]'}*", *shelves) for path in self.root.glob(pattern + below))
+        return sorted(path.removesuffix(below) for path in found if not path.endswith(_SHELF))
+
+
+def _fill(folder: Location, datasets: Mapping[str, DataFrame], note: dict | None) -> bool:
+    """Write the datasets and then the note; false if another writer's note is there by then."""
+    writes = (partial(rows.write.parquet, (folder / key).path, mode="overwrite") for key, rows in datasets.items())
+    concurrently(folder.spark, *writes)
+    try:
+        (folder / NOTE).write_text(json.dumps(note, indent=1))
+    except FileExistsError:
+        return False
+    return True

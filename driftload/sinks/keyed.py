@@ -36,6 +36,7 @@ class UpsertTable:
         self._keys = list(keys)
         self._order = list(order)
         self._small_layer_bytes = small_layer_bytes
+        self._count = len(self.upserts.names())
 
     def layers(self) -> list[str]:
         """The upserts whose ``rows`` make up the table, oldest first. Those of all others are not read again."""
@@ -64,7 +65,7 @@ class UpsertTable:
         Merging the same rows again, as after a restart, changes no row.
         """
         layers = self.layers()
-        name = f"{int(layers[-1]) + 1 if layers else 0:012d}"
+        name = _upsert_name(int(layers[-1]) + 1 if layers else 0)
         kept = self._settled(layers)
         absorbed = self.upserts.read("rows", self._columns, layers[kept:])
         merged = keep_last(absorbed.union(rows.selectExpr(*absorbed.columns)), self._keys, self._order)
@@ -81,8 +82,14 @@ class UpsertTable:
         return len(layers)
 
     def _latest(self) -> dict:
-        names = self.upserts.names()
-        return self.upserts.note(names[-1]) if names else {"layers": [], "state": {}}
+        # Upserts are numbered without a gap, so new ones are found without listing the old.
+        while _upsert_name(self._count) in self.upserts:
+            self._count += 1
+        return self.upserts.note(_upsert_name(self._count - 1)) if self._count else {"layers": [], "state": {}}
+
+
+def _upsert_name(number: int) -> str:
+    return f"{number:012d}"
 
 
 class InsertOnlyTable:

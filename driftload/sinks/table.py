@@ -29,7 +29,7 @@ from driftload.functions.times import stamp_text
 from driftload.functions.typed_values import scalar_count
 from driftload.operators.payloads import DEAD_LETTERS, STAMP_FIELD, parse_strictly
 from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, STRING, TIMESTAMP, Field, TableSchema
-from driftload.sinks.batches import BatchFolder, read_parquet
+from driftload.sinks.batches import BatchFolder, full_shelves, read_parquet
 
 # What is known about where a row came from. ``route`` names the kind of job that wrote it.
 ORIGIN = {
@@ -70,12 +70,16 @@ class SchemaVersion:
 
 
 class Table:
-    """The table ``table_id`` in a warehouse folder. It need not exist yet."""
+    """The table ``table_id`` in a warehouse folder. It need not exist yet.
 
-    def __init__(self, spark: SparkSession, warehouse: str, table_id: str):
+    ``in_bucket`` overrides what the folder's file system suggests; see :class:`driftload.files.Location`.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, table_id: str, in_bucket: bool | None = None):
         self.spark = spark
         self.table_id = table_id
-        self.root = Location(spark, warehouse) / folder_name(table_id)
+        self.warehouse = Location(spark, warehouse, in_bucket)
+        self.root = self.warehouse / folder_name(table_id)
         self.loads = BatchFolder(self.root / "loads")
         self._versions = BatchFolder(self.root / "schemas")
 
@@ -111,6 +115,7 @@ class Table:
         self.store_schema(schema, SchemaVersion())
         if adopt is not None:
             self.loads.write(_ADOPTED, note={"path": Location(self.spark, adopt).absolute()})
+        self._after_commit()
         return self
 
     def append(
@@ -128,7 +133,9 @@ class Table:
         as they are.
         """
         aside = {dataset: stored_records(frame, self.table_id) for dataset, frame in (set_aside or {}).items()}
-        return self.loads.write(load, {ROWS: _stored_rows(rows), **aside, **(reports or {})}, note)
+        is_written = self.loads.write(load, {ROWS: _stored_rows(rows), **aside, **(reports or {})}, note)
+        self._after_commit()
+        return is_written
 
     def rewrite(
         self,
@@ -145,7 +152,8 @@ class Table:
         """
         # The name stands for the content, so a retry finds its own files and never those of another plan.
         load = _REWRITE + _digest(repr((seen.version, seen.loads, schema, keep)))[:16]
-        self.append(load, rows, {QUARANTINE: quarantine}, note={"replaces": seen.loads, "keeps": keep or {}})
+        note = {"replaces": seen.loads, "shelves": [*seen.closed_shelves, *full_shelves(seen.loads)], "keeps": keep or {}}
+        self.append(load, rows, {QUARANTINE: quarantine}, note=note)
         after = seen.version
         while not self.store_schema(schema, after, rewrite=load):
             # Fields that loaders added meanwhile do no harm, unless this rewrite changes the schema too.
@@ -153,11 +161,15 @@ class Table:
             if schema != after.schema or newer.rewrite != after.rewrite:
                 raise RuntimeError(f"{self.table_id} changed while it was being rewritten")
             after, schema = newer, newer.schema
+        self._after_commit()
+
+    def _after_commit(self) -> None:
+        """Called whenever readers may have new rows or columns to see."""
 
     def snapshot(self) -> "Snapshot":
-        """The table as it is now."""
-        # Loads are listed first: each stored its schema before it appeared.
-        loads = tuple(self.loads.names())
+        """The table as it is now. Shelves of loads that a rewrite has dealt with are not listed."""
+        loads = tuple(self.loads.names(skip=Snapshot(self, self.version(), ()).closed_shelves))
+        # The version is read again after the loads: each stored its schema before it appeared.
         return Snapshot(self, self.version(), loads)
 
     def log(self, loads: list[str] | None = None) -> DataFrame:
@@ -190,12 +202,22 @@ class Snapshot:
         rewrite = self.version.rewrite
         return self.table.loads.note(rewrite) if rewrite else {"replaces": [], "keeps": {}}
 
+    @property
+    def closed_shelves(self) -> list[str]:
+        """The shelves of which the latest rewrite has replaced or kept every load."""
+        return self._last_rewrite.get("shelves", [])
+
+    def _is_replaced(self, loads: Sequence[str]) -> dict[str, bool]:
+        replaced = {*self._last_rewrite["replaces"], *self.closed_shelves}
+        return {load: not replaced.isdisjoint((load, load.partition("/")[0])) for load in loads}
+
     def live_loads(self, dataset: str) -> list[str]:
         """The loads whose rows, or quarantine, count: the latest rewrite, those that it kept and all later ones."""
-        replaced, kept = set(self._last_rewrite["replaces"]), self._last_rewrite["keeps"].get(dataset, [])
-        later = [load for load in self.loads if not load.startswith(_REWRITE) and load not in replaced]
-        live = [*kept, self.version.rewrite, *later] if self.version.rewrite else later
-        return live if dataset == ROWS else sorted(set(live).intersection(self.table.loads.holding(dataset)))
+        later = [load for load, gone in self._is_replaced(self.loads).items() if not (gone or load.startswith(_REWRITE))]
+        if dataset != ROWS:
+            later = sorted(set(later).intersection(self.table.loads.holding(dataset, self.closed_shelves)))
+        kept = self._last_rewrite["keeps"].get(dataset, [])
+        return [*kept, self.version.rewrite, *later] if self.version.rewrite else later
 
     def folder(self, load: str, dataset: str) -> Location:
         loads = self.table.loads
@@ -203,21 +225,22 @@ class Snapshot:
 
     def superseded_folders(self) -> list[str]:
         """The table's own folders that rewrites have replaced. Only readers of an older snapshot still need them."""
-        replaced = set(self._last_rewrite["replaces"])
-        return sorted(
-            self.folder(load, dataset).path
-            for dataset in (ROWS, QUARANTINE)
-            for load in replaced.intersection(self.table.loads.holding(dataset)).difference(self.live_loads(dataset))
-        )
+        folders = []
+        for dataset in (ROWS, QUARANTINE):
+            replaced = {load for load, gone in self._is_replaced(self.table.loads.holding(dataset)).items() if gone}
+            folders += [self.folder(load, dataset).path for load in replaced.difference(self.live_loads(dataset))]
+        return sorted(folders)
+
+    def stored_type(self) -> StructType:
+        """The columns with which the files of rows are read."""
+        return _stored_type(self.schema.struct_type()).add(ORIGIN_COLUMN, StructType.fromDDL(_ORIGIN_FIELDS))
 
     def rows(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The typed struct ``row`` and the :data:`ORIGIN` columns, of all live loads or of the given ones."""
         folders = [self.folder(load, ROWS).path for load in (self.live_loads(ROWS) if loads is None else loads)]
-        row_type = self.schema.struct_type()
-        stored = _stored_type(row_type).add(ORIGIN_COLUMN, StructType.fromDDL(_ORIGIN_FIELDS))
         # Column names are data and may hold anything, so they are addressed by place.
-        places = {f"c{place}": name for place, name in enumerate(row_type.names)}
-        flat = read_parquet(self.table.spark, folders, stored).toDF(*places, ORIGIN_COLUMN)
+        places = {f"c{place}": name for place, name in enumerate(self.schema.struct_type().names)}
+        flat = read_parquet(self.table.spark, folders, self.stored_type()).toDF(*places, ORIGIN_COLUMN)
         pairs = ", ".join(f"{sql.string(name)}, {place}" for place, name in places.items())
         return flat.selectExpr(f"named_struct({pairs}) AS row", f"{ORIGIN_COLUMN}.*")
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from driftload.functions.times import EVENT_TIME, event_window, event_window_start, with_event_time
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.payloads import count_elements
+from driftload.sinks.batches import shelved_name
 from driftload.streaming.control import IS_ROW, StreamControl
 
 
@@ -27,7 +28,7 @@ def load_writer(
     """The windowed load as a stream: each micro-batch delivers the windows that it closes."""
 
     def deliver(outcomes: DataFrame, batch_id: int) -> None:
-        load.deliver(f"{control.job_id}-{batch_id:012d}", outcomes)
+        load.deliver(shelved_name(control.job_id, batch_id), outcomes)
 
     return load.outcomes(in_event_time(messages, control, lateness_seconds)).writeStream.foreachBatch(deliver)
 

@@ -74,17 +74,17 @@ def append_load_idempotent(t):
 
 def recover_late_messages(t):
     on_time, seen = [], []
-    for _, step in m.in_order(m.once(t.changes), lambda c: m.floor(c["arrival_time"], 7 * m.DAY)):
+    for _, step in m.in_order(m.once(t.changes), lambda c: m.floor(c["arrival_time"], m.DAY)):
         on_time += [c for c in step if not seen or m.floor(c["publish_time"]) >= m.floor(max(seen))]
         seen.append(max(c["publish_time"] for c in step))
     streamed, schema = m.winners(m.array_records(on_time)), t.schema("crm.chats")
     delivered = sorted(m.floor(c["publish_time"]) for c in on_time if m.payload(c) != [])
-    known = {r.ref for r in streamed}
+    known, final = {r.ref for r in streamed}, {r.ref for r in m.winners(t.records)}
     late = [r for r in m.winners(t.records) if r.ref not in known and delivered and m.floor(r.time) <= delivered[-1]]
     for route, records in (("window", streamed), ("late", late)):
         for start, batch in m.in_order(records, lambda r: m.floor(r.time)):
             schema.grow([r.stamped for r in batch], windowed=True)
-            yield from ((*r.ref, label(start), route, schema.verdict(r.stamped)[0]) for r in batch)
+            yield from ((*r.ref, label(start), route, schema.verdict(r.stamped)[0]) for r in batch if r.ref in final)
 
 
 def schema_growth_by_window(t):

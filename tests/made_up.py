@@ -19,6 +19,7 @@ IDS = ['"a"'] * 9 + [f'"c{n}"' for n in range(24)] + [
     *('"A"', '"a "', '""', '"null"', '"1"', '"\\u0061"', '"\\u00e9"', '"e\\u0301"', '"\\ud83d\\ude00"', '"\\uffff"'),
     *("null", "true", "1", "1.0", "1e0", "0", "-0.0", "-0e0", "10000000", "1e7", "0.0001", "1E-4"),
     *('{"x":1,"y":[2e0]}', '{"y":[2.0],"x":1}', "[1]", "[]", "{}"),
+    *("1" + "0" * 40, "1" + "0" * 39 + "1", "1E+40", "1e999", "10e998", "2e999"),
 ]
 KEYS = [
     *("", " ", "a.b", "a", "b", "x[]", "`", "a`b", "é", "É", "${env:HOME}", "it's", 'q"q', "back\\slash", "new\nline"),

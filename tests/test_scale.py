@@ -1,15 +1,22 @@
 """What keeps the jobs working on large and skewed input: the shape of their plans and the spread of hot keys."""
 
 import re
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from driftload.jobs.windowed import WindowedLoad
+from driftload.operators import ordering
 from driftload.operators.fit import judge_against
+from driftload.operators.latest import window_winners
 from driftload.operators.ordering import OrderedGroups, following, greatest_before, position, previous, size
 from driftload.operators.payloads import object_records
 from driftload.plans.catalog import named_queries
+from driftload.reports import drift
+from driftload.session import materialize
+from driftload.sinks import archive
 from driftload.sources import messages
 from driftload.sources.dataset import CASES, Dataset
 from tests.expectations import check_rows
@@ -17,6 +24,14 @@ from tests.made_up import write_dataset
 from tests.support import assert_same_rows, message, tuples
 
 MANY_SLICES = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# How many feeds each of them parses.
+SCHEMA_REPORTS = {
+    "infer_schema_keep_nulls": 1,
+    "infer_temporal_strings": 1,
+    "record_shapes": 1,
+    "sampled_schema_misses": 1,
+    "schema_drift_timeline": 2,
+}
 
 
 @pytest.fixture
@@ -54,6 +69,48 @@ def test_a_hot_key_is_reduced_before_the_shuffle(sample, plan_of, name, reductio
     assert re.search(rf"Exchange hashpartitioning.*\n.*{reduction}", plan_of(sample(name)))
 
 
+@pytest.fixture
+def whole_plan(sample, plan_of, monkeypatch):
+    """A named query's plan, together with those of the results that it stores on the way."""
+
+    def explained(name):
+        plans = []
+        for module in (drift, ordering):
+            monkeypatch.setattr(module, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame))
+        return "".join([plan_of(sample(name)), *plans])
+
+    return explained
+
+
+@pytest.mark.parametrize("name", [*SCHEMA_REPORTS, "changed_fields"])
+def test_reports_reduce_messages_before_they_drop_copies(whole_plan, name):
+    plan = whole_plan(name)
+    assert "first(data" not in plan
+    assert "sha2(" in plan if name == "changed_fields" else plan.count("parseJson") == SCHEMA_REPORTS[name]
+
+
+def test_windows_that_are_loaded_already_are_skipped_in_the_scan(table, inbox, plan_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    sent = inbox.send(*(message(hour, hour * 60, [{"Id": "a"}]) for hour in range(5))).read()
+    load = WindowedLoad(table, 3600, "chats")
+    load.submit(sent.where("message_id IN (0, 2)"))
+    pending = load.not_loaded(sent)
+    assert sorted(tuples(pending, "message_id")) == [(1,), (3,), (4,)]
+    plan = plan_of(pending)
+    assert "Join" not in plan and "hashpartitioning" not in plan and "GreaterThanOrEqual(publish_time" in plan
+
+
+def test_the_archive_never_gathers_records_by_window_alone(inbox, plan_of, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+    monkeypatch.setattr(archive, "cached", lambda layouts: nullcontext(materialize(layouts)))
+    monkeypatch.setattr(archive, "write_lines", lambda lines, *_: plans.append(plan_of(lines)))
+    winners = materialize(window_winners(inbox.send(message(1, 0, [{"Id": "a"}])).read(), 3600))
+    archive.write_windows(winners, str(tmp_path), "p", 3600)
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plans[0])
+    assert len(exchanges) == 2 and all(re.fullmatch(r"window_start#\d+, file#\w+", keys) for keys in exchanges)
+
+
 def test_a_scan_reads_only_the_columns_that_are_used(sample, plan_of):
     assert "ReadSchema: struct<message_id:bigint,data:binary>" in plan_of(sample("payload_gate"))
 

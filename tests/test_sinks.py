@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
-from driftload.files import Draft
+from driftload.files import Draft, Location, NewFolder
 from driftload.jobs.loading import load_windows
 from driftload.operators.evolution import ADD_ONLY
 from driftload.operators.latest import window_winners
@@ -19,6 +19,7 @@ from driftload.sinks.batches import BatchFolder
 from driftload.sinks.keyed import InsertOnlyTable, UpsertTable
 from driftload.sinks.table import SchemaVersion, Table
 from driftload.sources.archive import read_archive, read_numbered_lines
+from tests.brute_force import model
 from tests.support import assert_rows, field, message, records, schema, tuples
 
 
@@ -32,6 +33,28 @@ def test_a_batch_appears_whole_or_not_at_all(spark, folder, tmp_path):
     assert batches.read("good", "id BIGINT").count() == 2
 
 
+def test_in_a_bucket_a_batch_counts_only_when_finished_and_no_folder_is_moved(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "move_to")
+    batches = BatchFolder(Location(spark, str(tmp_path), is_bucket=True))
+    with pytest.raises(PySparkException):
+        batches.write("one", {"good": spark.range(3), "bad": spark.range(2).selectExpr("1 DIV id AS id")})
+    assert list(tmp_path.glob("one/good/*.parquet"))
+    assert "one" not in batches and batches.names() == batches.holding("good") == []
+    assert batches.write("one", {"good": spark.range(2)})
+    assert not batches.write("one", {"good": spark.range(5)})
+    assert batches.read("good", "id BIGINT").count() == 2
+
+
+def test_only_what_lies_in_a_new_folder_can_be_discarded(folder, tmp_path):
+    (tmp_path / "other").mkdir()
+    made = NewFolder(folder, "made")
+    for path in (f"{folder.path}/other", f"{made.path}/../other"):
+        with pytest.raises(ValueError, match="not inside"):
+            made.discard(path)
+    made.discard()
+    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+
+
 def test_of_several_drafts_exactly_one_gets_a_name(spark, folder, tmp_path):
     drafts = [Draft(folder) for _ in range(8)]
     for number, draft in enumerate(drafts):
@@ -124,13 +147,13 @@ def test_the_first_row_of_a_key_stays(spark, folder):
 
 
 def archived_files(path):
-    texts = {file: gzip.decompress(file.read_bytes()) for file in path.rglob("*.gz")}
+    texts = {file: gzip.decompress(file.read_bytes()) for file in path.rglob("*.json.gz")}
     return {file: [json.loads(line) for line in text.splitlines()] for file, text in texts.items()}
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, archive.MAX_BROADCAST_BYTES])
-def test_archive_lines_are_ordered_and_have_all_keys_of_their_window(inbox, tmp_path, monkeypatch, max_broadcast_bytes):
-    monkeypatch.setattr(archive, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+@pytest.mark.parametrize("max_broadcast_bytes", ["-1", "10m"])
+def test_archive_lines_are_ordered_and_have_all_keys_of_their_window(inbox, tmp_path, settings, max_broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": max_broadcast_bytes})
     inbox.send(message(1, 20, [{"Id": "a", "n": 1}]), message(2, 10, [{"Id": "b", "n": "x", "N": [{}]}]))
     archive.write_windows(window_winners(inbox.read(), 3600), str(tmp_path), "p", 3600)
     ((file, lines),) = archived_files(tmp_path).items()
@@ -141,6 +164,19 @@ def test_archive_lines_are_ordered_and_have_all_keys_of_their_window(inbox, tmp_
     ]
 
 
+def test_the_archive_keeps_values_that_a_variant_would_change(inbox, tmp_path):
+    numbers = ["1e999", "-1E-999", "1.2345678901234567891e3", "1" * 41, "1" * 40 + "2", "0." + "3" * 50, "[2e0, 7]"]
+    strings = [r'"x\ud83d"', '"x?"', r'"\ud83d\ude00\uDE00"', r'"\\ud83d"', '"\ufdd0n1"', r'"\ufdd0uD83D"', '": 1e5"']
+    sent = [f'{{"Id":{value},"v":{{"w":{value}}}}}' for value in numbers + strings]
+    same_ids = ["10E+998", "1234.5678901234567891", "1." + "1" * 40 + "e40", "[2,7.0]", r'"x\uD83D"']
+    earlier = [message(-number - 1, 0, f'[{{"Id":{value}}}]') for number, value in enumerate(same_ids)]
+    inbox.send(*earlier, *(message(number, 1, f"[{text}]") for number, text in enumerate(sent)))
+    archive.write_windows(window_winners(inbox.read(), 3600), str(tmp_path), "p", 3600)
+    (file,) = tmp_path.rglob("*.json.gz")
+    lines = [model.parse(line) for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
+    assert lines == [model.parse(text) | {"publish_time": "2024-03-04 00:01:00.000000"} for text in sent]
+
+
 def test_archiving_a_window_again_replaces_it_and_no_other(spark, inbox, tmp_path):
     inbox.send(message(1, 0, [{"Id": "a"}]), message(2, 60, [{"Id": "a"}]), message(3, 61, [{"Id": "b"}]))
     for messages in (inbox.read(), inbox.read().where("message_id = 3")):

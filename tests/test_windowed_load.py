@@ -68,7 +68,7 @@ def test_what_came_too_late_is_recovered_once_and_open_windows_are_left_to_the_s
     inbox.send(change(5, 40, "a"), change(6, 20, "b"), message(7, 10, "broken"))
     for _ in range(2):
         WindowedLoad(table, 3600, "chats", folder.path).recover_late(inbox.read())
-    assert_rows(table.snapshot().rows(), "row.n, route", [(1, "window"), (2, "window"), (5, "late")])
+    assert_rows(table.snapshot().rows(), "row.n, route", [(2, "window"), (5, "late")])
     assert_rows(table.dead_letters(), "message_id", [(3,), (7,)])
     assert read_archive(spark, folder.path).count() == 3
 
@@ -88,8 +88,8 @@ def test_a_failure_between_archive_and_table_doubles_nothing(spark, run, table,
 
 def test_losing_all_cached_blocks_in_the_middle_of_a_load_loses_no_row(spark, run, table, inbox):
     class LosesItsBlocks(WindowedLoad):
-        def archive(self, winners):
-            super().archive(winners)
+        def archive(self, winners, name):
+            super().archive(winners, name)
             for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
                 blocks.unpersist(True)
 
