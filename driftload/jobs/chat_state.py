@@ -16,6 +16,8 @@ from driftload.operators.payloads import array_records, only
 from driftload.session import cached
 from driftload.sinks.keyed import UpsertTable
 
+_VERSION_ORDER = (*PUBLISH_ORDER, "is_deleted", "status")
+
 
 def _stored_versions(rows: DataFrame, *others: Column) -> DataFrame:
     """Stored rows have no message, and nulls sort first: at equal times a record comes after them."""
@@ -36,6 +38,12 @@ def _sent_versions(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataF
     )
 
 
+def deleted_chats(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``id`` of each chat whose latest version is deleted."""
+    sent = _sent_versions(messages, only(ID_FIELD, "status", "is_deleted")).where("id IS NOT NULL").drop("record")
+    return keep_last(_stored_versions(rows).union(sent), ["id"], _VERSION_ORDER).where("is_deleted").select("id")
+
+
 class CurrentChats:
     """One row per chat, with its whole latest ``state`` as JSON.
 
@@ -47,10 +55,9 @@ class CurrentChats:
         "id STRING, publish_time STRING, message_id BIGINT, pos INT, is_deleted BOOLEAN, status STRING, "
         "state STRING, merge_action STRING"
     )
-    _ORDER = (*PUBLISH_ORDER, "is_deleted", "status")
 
     def __init__(self, root: Location):
-        self._table = UpsertTable(root, self._COLUMNS, ["id"], self._ORDER)
+        self._table = UpsertTable(root, self._COLUMNS, ["id"], _VERSION_ORDER)
 
     def rows(self, *columns: str) -> DataFrame:
         """The chats that are not deleted; see :meth:`driftload.sinks.keyed.UpsertTable.rows`."""
@@ -72,7 +79,7 @@ class CurrentChats:
         # A record without an id is a group of its own, so that all of them can be set aside.
         versions = _sent_versions(messages).selectExpr("*", "IF(id IS NULL, struct(message_id, pos), NULL) AS alone")
         latest = keep_last(versions, ("id", "alone"), PUBLISH_ORDER)
-        with cached(latest.selectExpr("id", *self._ORDER, "to_json(record) AS state")) as sent:
+        with cached(latest.selectExpr("id", *_VERSION_ORDER, "to_json(record) AS state")) as sent:
             action = "IF(stored.merge_action != 'inserted', 'updated', 'inserted') AS merge_action"
             changes = self._table.changes(sent.where("id IS NOT NULL"), self._table.rows("merge_action"))
             self._table.upsert(changes.selectExpr("*", action), {"set_aside": sent.where("id IS NULL")})

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from driftload.functions import sql
+from driftload.functions.json_values import string_at
 from driftload.functions.times import stamp_hour
 from driftload.functions.typed_values import rewrite_scalars, scalar_count
 from driftload.operators.conform import coerce, conform
 from driftload.operators.findings import inspect
 from driftload.operators.fit import fitting, judge_against, rejected
 from driftload.operators.inference import merged_type
-from driftload.operators.latest import keep_last
+from driftload.operators.latest import ID_FIELD, keep_last
 from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, SCALARS, STRING, Growth, TableSchema
 from driftload.session import cached
 from driftload.sinks.batches import BatchFolder
@@ -125,6 +126,16 @@ def remove_rows(seen: Snapshot, unwanted: DataFrame, with_key: Callable[[str, Da
         seen.table.rewrite(seen, seen.schema, left[ROWS], left[QUARANTINE], keep)
 
 
+def remove_ids(table: Table, ids: DataFrame, id_field: str = ID_FIELD) -> None:
+    """Take every row and quarantined record whose id is in the column ``id`` out of the table.
+
+    They are erased once the snapshot's ``superseded_folders`` are removed.
+    """
+    seen = table.snapshot()
+    id_in = {ROWS: seen.field(id_field, STRING), QUARANTINE: string_at(id_field)}
+    remove_rows(seen, ids.select("id"), lambda dataset, rows: rows.withColumn("id", id_in[dataset]))
+
+
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     """Merge the loads that left small files; those with large ones are not read. Loaders may keep running.
 

@@ -1,24 +1,28 @@
 """From free-form records to typed rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
 from driftload.functions.json_values import elements, json_type, members
-from driftload.functions.temporal import column_value
+from driftload.functions.column_types import column_value
 from driftload.functions.typed_values import rewrite_scalars
+from driftload.functions.verbatim import marked, may_change
 from driftload.operators.fit import AFTER_ALL_WINDOWS
+from driftload.operators.payloads import STAMP_FIELD
 from driftload.schema import (
     ADDED,
     ARRAY,
     BOOLEAN,
+    FLOAT,
     INTEGER,
+    NUMERIC,
     RECORD,
+    REFINED,
     SCALARS,
     STRING,
-    TEMPORAL,
     Field,
     Growth,
     TableSchema,
@@ -34,21 +38,37 @@ def conform(records: DataFrame, growth: Growth, as_of: str = AFTER_ALL_WINDOWS)
     Missing fields become null and unknown ones are left out. The records must be free of type
     mismatches as of the same moment (see :func:`driftload.operators.fit.faults`).
     """
-    as_sent = growth.schema.retyped(dict.fromkeys(growth.schema.paths(*TEMPORAL), STRING))
-    row_type = as_sent.struct_type()
+    schema = growth.schema
+    # A NUMERIC needs all digits of a number, and the verbatim form has them as text, in FLOAT fields too.
+    as_text = schema.paths(*REFINED, FLOAT) if schema.paths(NUMERIC) else schema.paths(*REFINED)
+    sent = _with_all_digits(records) if schema.paths(NUMERIC) else F.to_variant_object("record")
+    text_types = dict.fromkeys(as_text, STRING)
+    row_type = schema.retyped(text_types).struct_type()
     # One cast for the whole record. A lookup per column would generate a method too large for the JIT compiler.
-    typed = records.withColumn("row", F.to_variant_object("record").try_cast(row_type))
+    typed = records.withColumn("row", sent.try_cast(row_type))
     added = growth.windows(ADDED)
 
     def stored(value: str, path: str, _: DataType) -> str:
         # A record may hold ``[]`` where a later window adds a string, and the cast would spell it out.
-        if as_sent.types[path] == STRING and path in added:
+        if text_types.get(path, schema.types[path]) == STRING and path in added:
             value = f"IF({as_of} >= {added[path]}, {value}, NULL)"
-        return column_value(value, growth.schema.types[path])
+        return column_value(value, schema.types[path]) if path in text_types else value
 
     return typed.withColumn("row", rewrite_scalars("row", row_type, stored))
 
 
+def _with_all_digits(records: DataFrame) -> Column:
+    """Each record as a VARIANT, in verbatim form where that is known and the record is still what its text says."""
+    forms = ["to_variant_object(record)"]
+    if "text" in records.columns:
+        is_unchanged = f"to_json({members('try_parse_json(text)')}) = to_json(record)"
+        forms.insert(0, f"IF({may_change('text')} AND {is_unchanged}, try_parse_json({marked('text')}), NULL)")
+    if "verbatim" in records.columns:
+        own = f"IF(key = '{STAMP_FIELD}', value, nvl({members('verbatim')}[key], value))"
+        forms.insert(0, f"nvl2(verbatim, to_variant_object(transform_values(record, (key, value) -> {own})), NULL)")
+    return F.coalesce(*map(F.expr, forms))
+
+
 def coerce(records: DataFrame, schema: TableSchema) -> DataFrame:
     """Convert the values in ``record`` that differ from their field's type only in quoting.
 

@@ -13,14 +13,16 @@ from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
 from driftload.functions.json_paths import nodes, terms
 from driftload.functions.json_values import members
-from driftload.functions.temporal import text_type
+from driftload.functions.column_types import column_value, is_base64, text_type
 from driftload.schema import (
     ARRAY,
     BOOLEAN,
+    BYTES,
     ELEMENTS,
     FIELD_TYPES,
     FLOAT,
     INTEGER,
+    NUMERIC,
     RECORD,
     STRING,
     TEMPORAL,
@@ -48,20 +50,29 @@ def inspect(records: DataFrame, schema: TableSchema, detect_times: bool = False)
 
     There is one for each value at an unknown path, each value of the wrong type and each required
     field that lacks a value. A row without a record has none. A string has a temporal type only in a
-    temporal field or, with ``detect_times``, anywhere.
+    temporal field or, with ``detect_times``, anywhere. A value is NUMERIC or BYTES only in such a field.
     """
-    found = nodes(of=_suspects(schema))
-    if detect_times:
-        found = _with_temporal_types(found, "true")
-    elif temporal_paths := schema.paths(*TEMPORAL):
-        found = _with_temporal_types(found, sql.is_one_of("node.path", temporal_paths))
+    found = _with_refined_types(nodes(of=_suspects(schema)), schema, detect_times)
     findings = sql.let("found", found, f"concat({terms(_uncovered(schema))}, {_unmet(schema)})")
     return with_costly_column(records, "findings", f"IF(record IS NULL, array(), {findings})")
 
 
-def _with_temporal_types(found: str, where: str) -> str:
-    refined = sql.let("text", "string(node.value)", text_type("text"))
-    kind = f"IF(node.type = '{STRING}' AND {where}, {refined}, node.type)"
+def _with_refined_types(found: str, schema: TableSchema, detect_times: bool) -> str:
+    def is_in(*types: str) -> str:
+        return sql.is_one_of("node.path", schema.paths(*types))
+
+    text, is_string, branches = "string(node.value)", f"node.type = '{STRING}'", []
+    if schema.paths(NUMERIC):
+        fits = f"{sql.is_one_of('node.type', (INTEGER, FLOAT))} AND {column_value(text, NUMERIC)} IS NOT NULL"
+        branches.append(f"WHEN {is_in(NUMERIC)} AND {fits} THEN '{NUMERIC}'")
+    if schema.paths(BYTES):
+        branches.append(f"WHEN {is_string} AND {is_in(BYTES)} AND {is_base64(text)} THEN '{BYTES}'")
+    if detect_times or schema.paths(*TEMPORAL):
+        kind = sql.let("text", text, text_type("text"))
+        branches.append(f"WHEN {is_string} AND {detect_times or is_in(*TEMPORAL)} THEN {kind}")
+    if not branches:
+        return found
+    kind = f"CASE {' '.join(branches)} ELSE node.type END"
     return f"transform({found}, node -> named_struct('path', node.path, 'type', {kind}, 'value', node.value))"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.json_paths import nodes, of_types, without_blanks
-from driftload.functions.temporal import text_type
+from driftload.functions.column_types import text_type
 from driftload.schema import ELEMENTS, FIELD_TYPES, FLOAT, SCALARS, STRING, TEMPORAL, VALUE_TYPES, WIDER
 
 CONFLICT = "CONFLICT"

@@ -9,11 +9,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftload.files import Location
 from driftload.functions.times import HOUR, start_label
 from driftload.jobs.loading import Load
 from driftload.jobs.windowed import WindowedLoad
 from driftload.plans.workspace import PREFIX, Workspace
 from driftload.reports.loads import whereabouts
+from driftload.sinks.batches import BatchFolder
+from driftload.sinks.table import Table
 from driftload.sources.archive import read_archive
 from driftload.sources.dataset import CASES, CHATS
 from driftload.streaming.control import END_OF_TIME
@@ -49,6 +52,11 @@ class FailsBeforeRepairAppend(RealtimeLoad):
         raise DrillFailure("schema stored but repaired rows not appended")
 
 
+class FailsBeforeLastFile(Location):
+    def write_text(self, text: str) -> None:
+        raise DrillFailure("rows stored but load not finished")
+
+
 def until_drill_failure(run: Callable[..., object], *args) -> bool:
     """Run a stream that is meant to fail, and tell whether it did. Any failure but the drill's own is raised."""
     try:
@@ -80,9 +88,38 @@ def windowed_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         has_failed = has_failed or until_drill_failure(run, FailsAfterArchiving, is_last)
         run(WindowedLoad, is_last)
 
+    return _counts_by_hour(table, space.archive)
+
+
+def load_to_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the windowed load into storage that cannot rename folders, fail it in mid-load, and count per hour.
+
+    The last load fails when its rows are stored but it is not finished. ``seen_rows`` is what a reader
+    finds then: all of an hour whose load had finished, and nothing of the others. A restart completes the job.
+    """
+    space = Workspace(spark, data_dir)
+    table = Table(spark, space.warehouse, CHATS, in_bucket=True).create(space.data.schema(CHATS))
+    failing = Table(spark, space.warehouse, CHATS, in_bucket=True)
+    failing.loads = BatchFolder(FailsBeforeLastFile(spark, table.loads.root.path, is_bucket=True))
+    replay = space.replay_in_order("change_messages", "publish_time", 1 / 2)
+
+    def run(into: Table, is_last: bool) -> None:
+        control = space.control()
+        writer = load_writer(WindowedLoad(into, HOUR, PREFIX, space.archive), replay.stream(), control)
+        control.catch_up(writer, END_OF_TIME if is_last else None)
+
+    for is_last in replay.steps():
+        until_drill_failure(run, failing if is_last else table, is_last)
+    seen = space.write_and_read("seen", table.snapshot().rows().groupBy(start_label()).count())
+    run(table, is_last=True)
+    counts = _counts_by_hour(table, space.archive).join(seen, "window_start", "left")
+    return counts.selectExpr("* EXCEPT (loaded_values, count)", "nvl(count, 0) AS seen_rows")
+
+
+def _counts_by_hour(table: Table, archive: str) -> DataFrame:
     seen = table.snapshot()
     found = (
-        read_archive(spark, space.archive)
+        read_archive(table.spark, archive)
         .select(F.regexp_extract("window", f"^{PREFIX}-(.+?Z)", 1), F.lit("archived"), F.lit(0))
         .union(seen.rows().select(start_label(), F.lit("loaded"), seen.value_count()))
         .union(seen.quarantine().select(start_label(), F.lit("quarantined"), F.lit(0)))

@@ -1,5 +1,6 @@
 """The windowed load of the change feed, and its parts."""
 
+import threading
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,17 @@ from driftload.functions.times import (
     start_label,
     window_seconds,
 )
+from driftload.jobs.table_upkeep import compact
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.evolution import ADD_AND_RELAX
 from driftload.operators.latest import window_winners
 from driftload.operators.payloads import parse_texts
 from driftload.plans.workspace import PREFIX, Workspace
-from driftload.reports.loads import checked_log, quarantine_causes
+from driftload.reports.loads import checked_log, daily_chats, quarantine_causes
 from driftload.schema import FLOAT, INTEGER, STRING, TIMESTAMP
 from driftload.session import cached
 from driftload.sinks.archive import write_windows
+from driftload.sinks.catalog import PublishedTable
 from driftload.sinks.table import Snapshot, Table
 from driftload.sources.archive import read_archive
 from driftload.sources.dataset import CHATS
@@ -34,6 +37,9 @@ from driftload.sources.replay import steps_every
 from driftload.streaming.control import END_OF_TIME
 from driftload.streaming.windowed import load_writer
 
+# A catalog has one ``crm.chats``, however many datasets are being queried.
+_NAME_IN_USE = threading.Lock()
+
 
 def _stream_hours_into(space: Workspace, table: Table) -> Snapshot:
     load, control = WindowedLoad(table, HOUR, PREFIX, space.archive), space.control()
@@ -77,6 +83,25 @@ def windowed_load_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the chats table as ``crm.chats``, and query it in SQL before a load, after it and after a compaction.
+
+    One row per stage and day. The reader knows only the name, which always gives each committed row once.
+    """
+    space = Workspace(spark, data_dir)
+
+    def read_by_name(stage: str) -> DataFrame:
+        return space.write_and_read(stage, daily_chats(spark, CHATS).select(F.lit(stage).alias("stage"), "*"))
+
+    with _NAME_IN_USE:
+        table = space.loaded_chats_table(PublishedTable)
+        initial = read_by_name("initial")
+        _stream_hours_into(space, table)
+        loaded = read_by_name("loaded")
+        compact(table)
+        return initial.union(loaded).union(read_by_name("compacted"))
+
+
 def windowed_load_from_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog from the command line in windows of 90.51 minutes; count what each window wrote."""
     space, minutes = Workspace(spark, data_dir), 90.51

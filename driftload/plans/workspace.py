@@ -2,8 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from driftload.files import Location
-from driftload.session import scratch_folder
+from driftload.files import Location, NewFolder
+from driftload.session import checkpoint_root
 from driftload.sinks.table import Table
 from driftload.sources.dataset import CHATS, COLUMNS, Dataset
 from driftload.sources.messages import stream_files
@@ -20,7 +20,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data = Dataset(spark, data_dir)
-        self.root = Location(spark, scratch_folder(spark, "workspace"))
+        self.root = NewFolder(Location(spark, checkpoint_root(spark)), "workspace")
         self.warehouse = (self.root / "warehouse").path
         self.archive = (self.root / "archive").path
 
@@ -31,9 +31,10 @@ class Workspace:
         """A table with the dataset's schema of that name and no rows."""
         return self.absent_table(table_id).create(self.data.schema(table_id))
 
-    def loaded_chats_table(self) -> Table:
+    def loaded_chats_table(self, kind: type[Table] = Table) -> Table:
         """A copy of the chats table, which shares the files of the rows that it holds already."""
-        return self.absent_table(CHATS).create(self.data.schema(CHATS), adopt=self.data.path("loaded_chats"))
+        table = kind(self.spark, self.warehouse, CHATS)
+        return table.create(self.data.schema(CHATS), adopt=self.data.path("loaded_chats"))
 
     def control(self) -> StreamControl:
         return StreamControl(self.root / "job")

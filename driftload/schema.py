@@ -30,13 +30,17 @@ DATE = "DATE"
 TIME = "TIME"
 TIMESTAMP = "TIMESTAMP"
 TEMPORAL = (DATE, TIME, TIMESTAMP)
-LEAF_TYPES = SCALARS + TEMPORAL
-FIELD_TYPES = VALUE_TYPES + TEMPORAL
+# Only a given schema has these. They take numbers below 10^29, kept to nine places, and strings in base64.
+NUMERIC = "NUMERIC"
+BYTES = "BYTES"
+REFINED = (*TEMPORAL, NUMERIC, BYTES)
+LEAF_TYPES = SCALARS + REFINED
+FIELD_TYPES = VALUE_TYPES + REFINED
 
 # The type of field that takes a value besides the value's own.
 WIDER = {INTEGER: FLOAT, DATE: STRING, TIME: STRING, TIMESTAMP: STRING}
 # Other names that warehouses have for the same types.
-_ALIASES = {"INT64": INTEGER, "FLOAT64": FLOAT, "BOOL": BOOLEAN, "STRUCT": RECORD}
+_ALIASES = {"INT64": INTEGER, "FLOAT64": FLOAT, "BOOL": BOOLEAN, "STRUCT": RECORD, "DECIMAL": NUMERIC}
 
 ADDED = "added"
 RELAXED = "relaxed"
@@ -67,6 +71,8 @@ SCALAR_COLUMNS = {
     DATE: T.DateType(),
     TIME: T.StringType(),
     TIMESTAMP: T.TimestampType(),
+    NUMERIC: T.DecimalType(38, 9),
+    BYTES: T.BinaryType(),
 }
 
 
@@ -200,6 +206,15 @@ class TableSchema:
     def retyped(self, new_types: Mapping[str, str]) -> TableSchema:
         return TableSchema(tuple(replace(field, type=new_types.get(field.path, field.type)) for field in self.fields))
 
+    def with_columns(self, types: Mapping[str, str]) -> TableSchema:
+        """With these nullable top-level fields, in place of any of the same name and of what lies below them."""
+        columns = [Field(child_path(None, key), kind) for key, kind in types.items()]
+        slots, kept = {column.slot for column in columns}, {None: None}
+        for field in self.fields:
+            if field.parent in kept and field.slot not in slots:
+                kept[field.path] = field
+        return TableSchema((*filter(None, kept.values()), *columns))
+
     def leading_to(self, path: str | None) -> TableSchema:
         """Just the field at ``path`` and the containers around it."""
         fields = []

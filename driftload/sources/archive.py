@@ -10,7 +10,7 @@ from driftload.functions.columns import empty_frame
 from driftload.functions.json_values import RECORD_TYPE, string_at
 from driftload.operators.latest import ID_FIELD
 from driftload.operators.payloads import STAMP_FIELD, parse_texts
-from driftload.sinks.archive import archive_root
+from driftload.sinks.archive import SUFFIX, archive_root
 
 # What names one version of a record, in the archive and in the table.
 RECORD_KEY = ("id", "publish_time")
@@ -26,7 +26,7 @@ def read_archive(spark: SparkSession, output_path: str, folders: Sequence[str] =
     root, columns = archive_root(output_path), ", ".join(f"`{name}` STRING" for name in ("text", *folders))
     if not Location(spark, root).glob("dt=*"):
         return empty_frame(spark, columns)
-    return spark.read.schema(columns).text(root, lineSep="\n")
+    return spark.read.schema(columns).text(root, lineSep="\n", pathGlobFilter=f"*{SUFFIX}")
 
 
 def read_numbered_lines(spark: SparkSession, output_path: str, days: str = "*") -> DataFrame:

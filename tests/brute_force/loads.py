@@ -1,7 +1,11 @@
 """Expected rows of the load jobs, found by going through the windows one after another."""
 
+import base64
 import json
+import re
 from collections import Counter
+from datetime import UTC, date, datetime
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from tests.brute_force import model as m
 from tests.brute_force.model import get, label, number, stamp, string, value_count
@@ -34,6 +38,17 @@ def windowed_load_evolving(t):
         yield *texts, get(v, "wait_seconds", "INTEGER"), number(v, "survey.score"), value_count(v)
 
 
+def query_table_by_name(t):
+    initial = stored_chats(t)
+    loaded = initial + [v for _, values, _, _ in windows_loaded(t, t.schema("crm.chats")) for v in values]
+    for stage, rows in {"initial": initial, "loaded": loaded, "compacted": loaded}.items():
+        for dt, values in m.group(rows, lambda v: v["publish_time"][:10]).items():
+            ids = {string(v, "Id") for v in values} - {None}
+            scores = [score for v in values if (score := number(v, "survey.score")) is not None]
+            transfers = sum(len(v.get("transfers") or []) for v in values)
+            yield stage, dt, len(values), len(ids), transfers, len(scores), max(scores, default=None)
+
+
 def windowed_load_from_options(t):
     for start, loaded, refused, _ in windows_loaded(t, t.schema("crm.chats"), 5430):
         labels = label(start), label(start, 5430), m.day(start), m.file_label(start, 5430)
@@ -152,6 +167,43 @@ def realtime_load_detect_times(t):
         yield r.ref[0], opened_on, *instants, value_count(r.value)
 
 
+def as_column(value, kind):
+    """A non-null value as a column of that type holds it, or ``m.INVALID``."""
+    if kind == "NUMERIC" and m.type_of(value) in ("INTEGER", "FLOAT"):
+        rounded = Decimal(value).quantize(Decimal("1e-9"), context=Context(2000, ROUND_HALF_UP))
+        return rounded if -(10**29) < rounded < 10**29 else m.INVALID
+    if kind == "BYTES" and isinstance(value, str) and re.fullmatch("([A-Za-z0-9+/]{4})*(..==|...=)?", value):
+        return base64.b64decode(value, validate=True)
+    return m.with_times(value) if m.type_of(m.with_times(value)) == kind else m.INVALID
+
+
+def load_existing_column_types(t):
+    kinds = {"amount": "NUMERIC", "case_number": "BYTES", "callback_at": "TIME", "modified_at": "TIMESTAMP"}
+    kinds |= {"opened_on": "DATE", "renewal_on": "DATE"}
+
+    def columns(value):
+        return {key: as_column(value[key], kind) for key, kind in kinds.items() if value.get(key) is not None}
+
+    # To the rules of growth and fit, such a column is a string field in which a wrong value is a boolean.
+    schema, sent, typed = t.schema("crm.cases"), [], {}
+    schema.types |= {(key,): "STRING" for key in kinds}
+    for r in m.object_records(t.cases):
+        typed[r.ref] = columns(r.value)
+        sent.append(m.Record(r.message, 0, r.value | {key: v is m.INVALID or "" for key, v in typed[r.ref].items()}))
+    epoch = date(1970, 1, 1)
+    shown = {
+        "amount": Decimal,
+        "case_number": bytes.hex,
+        "opened_on": lambda day: (day - epoch).days,
+        "renewal_on": lambda day: (day - epoch).days,
+        "callback_at": lambda time: m.micros(datetime.combine(epoch, time, UTC)),
+        "modified_at": m.micros,
+    }
+    for r in (r for _, direct, repaired, *_ in hours_repaired(sent, schema) for r in direct + repaired):
+        own = typed[r.ref]
+        yield r.id, *(show(own[key]) if key in own else None for key, show in shown.items()), value_count(r.value)
+
+
 def realtime_load_restart(t):
     for _, direct, repaired, refused, *_ in case_hours(t):
         for place, records in (("table", direct + repaired), ("quarantine", refused)):

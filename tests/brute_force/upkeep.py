@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from datetime import UTC, datetime
 from itertools import groupby, zip_longest
 
@@ -119,3 +120,11 @@ def archive_daily_compaction(t):
     ordered = sorted(usable(t), key=lambda line: line["publish_time"])
     for (dt, _), (*older, line) in m.group(ordered, lambda line: (line["publish_time"][:10], line["id"])).items():
         yield dt, *pair(line), line["line_text"], len(older) + 1
+
+
+def purge_deleted_chats(t):
+    latest = versions(t, lambda row: (row["is_deleted"] is True, null_first(row["status"])))
+    rows, lines = Counter(row["id"] for row in t.chats), Counter(line["id"] for line in usable(t))
+    for chat in rows | lines:
+        erased = chat in latest and latest[chat][-1]["is_deleted"] is True
+        yield chat, erased, rows[chat], lines[chat], *((0, 0) if erased else (rows[chat], lines[chat]))
