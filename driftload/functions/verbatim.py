@@ -9,7 +9,7 @@ mark in place of its backslash. The mark itself is written in the same way, so i
 from driftload.functions import sql
 
 # A code point that Unicode reserves for uses like this.
-_MARK = "﷐"
+_MARK = "\ufdd0"
 NUMBER_MARK = f"{_MARK}n"
 
 _SURROGATE_OR_MARK = r"\\u(?i:d[89a-f][0-9a-f]{2}|fdd0)"
@@ -31,7 +31,7 @@ def may_change(text: str) -> str:
 def marked(text: str) -> str:
     """SQL for a JSON text in verbatim form."""
     mark = sql.string(_MARK)
-    escapes = f"regexp_extract_all(replace({text}, {mark}, {sql.string(r'﷐')}), {_ESCAPE_TOKEN}, 0)"
+    escapes = f"regexp_extract_all(replace({text}, {mark}, {sql.string(r'\ufdd0')}), {_ESCAPE_TOKEN}, 0)"
     escape = f"IF(token RLIKE {sql.string(f'^{_SURROGATE_OR_MARK}$')}, {mark} || 'u' || hex(unhex(right(token, 4))), token)"
     tokens = f"regexp_extract_all(array_join(transform({escapes}, token -> {escape}), ''), {TOKEN}, 0)"
     number = f"""IF(token RLIKE {_CHANGED_NUMBER}, concat('"', {sql.string(NUMBER_MARK)}, token, '"'), token)"""

@@ -13,9 +13,10 @@ from driftload.functions.json_paths import ABSENT, nodes, value_count
 from driftload.functions.json_values import boolean_at, comparison_key, integer_at, number_at, string_at
 from driftload.functions.times import date_label, file_label, stamp_label, window_seconds, window_start
 from driftload.functions.typed_values import json_line, scalar_count
+from driftload.operators.payloads import comparable_records
 from tests.brute_force import model
 from tests.made_up import IDS
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, message, records, tuples
 
 KEYS = st.text("aB.[]` é$'\\", max_size=3)
 VALUES = st.recursive(
@@ -49,9 +50,10 @@ def test_values_are_found_at_any_depth(spark, depth):
     assert tuples(records(spark, ['{"n":1,"a":' * depth + "1" + "}" * depth]).select(value_count())) == [(depth + 1,)]
 
 
-def test_values_share_a_comparison_key_exactly_if_they_are_equal_as_json(spark):
+def test_values_share_a_comparison_key_exactly_if_they_are_equal_as_json(inbox):
     texts = sorted(set(IDS))
-    keyed = records(spark, (f'{{"v":{text}}}' for text in texts))
+    inbox.send(*(message(number, 0, f'[{{"v":{text}}}]') for number, text in enumerate(texts)))
+    keyed = comparable_records(inbox.read())
     keys = dict(tuples(keyed, "message_id", comparison_key("record.v")))
     values = [model.frozen(model.parse(text)) for text in texts]
     for one, other in combinations(range(len(texts)), 2):
