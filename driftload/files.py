@@ -99,9 +99,10 @@ class NewFolder(Location):
 
     def discard(self, path: str | None = None) -> None:
         """Remove the folder, or the ``path`` inside it."""
-        if path is not None and (not path.startswith(f"{self._top}/") or ".." in path.removeprefix(self._top).split("/")):
+        path = self._top if path is None else path
+        if not f"{path}/".startswith(f"{self._top}/") or ".." in path.removeprefix(self._top).split("/"):
             raise ValueError(f"{path} is not inside {self._top}")
-        self._fs.delete(self._to_hadoop(path or self._top), True)
+        self._fs.delete(self._to_hadoop(path), True)
 
 
 class Draft(NewFolder):

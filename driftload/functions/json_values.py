@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
-from driftload.functions.verbatim import NUMBER_MARK, TOKEN, plain_notation
+from driftload.functions.verbatim import MARK, NUMBER_MARK, TOKEN, plain_notation
 from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, NULL, RECORD, STRING
 
 RECORD_TYPE = "MAP<STRING, VARIANT>"
@@ -93,6 +93,13 @@ def string_at(path: str) -> Column:
     return _scalar_at(path, "STRING", STRING)
 
 
+def verbatim_string_at(path: str) -> Column:
+    """:func:`string_at` for a record in verbatim form, where some strings stand for numbers."""
+    text = string_at(path)
+    as_sent = F.replace(text, F.lit(f"{MARK}u{ord(MARK):X}"), F.lit(MARK))
+    return F.when(~text.startswith(NUMBER_MARK), as_sent).alias(column_name(path))
+
+
 def integer_at(path: str) -> Column:
     return _scalar_at(path, "BIGINT", INTEGER)
 

@@ -9,11 +9,11 @@ mark in place of its backslash. The mark itself is written in the same way, so i
 from driftload.functions import sql
 
 # A code point that Unicode reserves for uses like this.
-_MARK = "\ufdd0"
-NUMBER_MARK = f"{_MARK}n"
+MARK = "\ufdd0"
+NUMBER_MARK = f"{MARK}n"
 
 _SURROGATE_OR_MARK = r"\\u(?i:d[89a-f][0-9a-f]{2}|fdd0)"
-_MAY_CHANGE = sql.string(rf"[:,\[]\s*+-?[0-9](?:[0-9.]{{38}}|[0-9.]*+[eE])|{_SURROGATE_OR_MARK}|{_MARK}")
+_MAY_CHANGE = sql.string(rf"[:,\[]\s*+-?[0-9](?:[0-9.]{{38}}|[0-9.]*+[eE])|{_SURROGATE_OR_MARK}|{MARK}")
 # A whole surrogate pair, any other escape, or a run without one.
 _ESCAPE_TOKEN = sql.string(r"(?s)\\u(?i:d[89ab]..)\\u(?i:d[c-f]..)|\\u....|\\.|[^\\]++")
 # A string, a number, or a run of anything else.
@@ -30,9 +30,10 @@ def may_change(text: str) -> str:
 
 def marked(text: str) -> str:
     """SQL for a JSON text in verbatim form."""
-    mark = sql.string(_MARK)
+    mark = sql.string(MARK)
     escapes = f"regexp_extract_all(replace({text}, {mark}, {sql.string(r'\ufdd0')}), {_ESCAPE_TOKEN}, 0)"
-    escape = f"IF(token RLIKE {sql.string(f'^{_SURROGATE_OR_MARK}$')}, {mark} || 'u' || hex(unhex(right(token, 4))), token)"
+    is_special = f"token RLIKE {sql.string(f'^{_SURROGATE_OR_MARK}$')}"
+    escape = f"IF({is_special}, {mark} || 'u' || hex(unhex(right(token, 4))), token)"
     tokens = f"regexp_extract_all(array_join(transform({escapes}, token -> {escape}), ''), {TOKEN}, 0)"
     number = f"""IF(token RLIKE {_CHANGED_NUMBER}, concat('"', {sql.string(NUMBER_MARK)}, token, '"'), token)"""
     return f"array_join(transform({tokens}, token -> {number}), '')"
@@ -41,7 +42,7 @@ def marked(text: str) -> str:
 def unmarked(text: str) -> str:
     """SQL for the inverse of :func:`marked`."""
     with_numbers = f"""regexp_replace({text}, {sql.string(f'"{NUMBER_MARK}([^"]*+)"')}, {sql.string("$1")})"""
-    return f"replace({with_numbers}, {sql.string(_MARK)}, {sql.string('\\')})"
+    return f"replace({with_numbers}, {sql.string(MARK)}, {sql.string('\\')})"
 
 
 def plain_notation(number: str) -> str:

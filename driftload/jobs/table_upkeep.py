@@ -1,10 +1,9 @@
 """Correcting and reshaping loaded tables."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Mapping
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -105,22 +104,22 @@ def _converted_rows(seen: Snapshot, schema: TableSchema) -> DataFrame:
     return seen.rows().withColumn("row", rewrite_scalars("row", seen.schema.struct_type(), converted))
 
 
-def remove_rows(seen: Snapshot, unwanted: DataFrame, with_key: Callable[[str, DataFrame], DataFrame] | None = None) -> None:
+def remove_rows(seen: Snapshot, unwanted: DataFrame, keys: Mapping[str, dict[str, Column]] | None = None) -> None:
     """Take the rows and quarantined records that equal one of ``unwanted`` in its columns out of the table.
 
-    ``with_key`` adds those columns to the named dataset if it lacks them. Only the loads that hold such
+    ``keys`` gives, by dataset, those of the columns that it lacks. Only the loads that hold such
     rows are rewritten, and nothing is if there are none. Loaders may keep running.
     """
     left, keep, is_changed = {}, {}, False
     for dataset, read in {ROWS: seen.rows, QUARANTINE: seen.quarantine}.items():
-        keyed = partial(with_key or (lambda _, rows: rows), dataset)
-        found = keyed(read()).select(*unwanted.columns, F.input_file_name().alias("file"))
+        added = keys[dataset] if keys else {}
+        found = read().withColumns(added).select(*unwanted.columns, F.input_file_name().alias("file"))
         files = found.join(unwanted, unwanted.columns, "left_semi").select("file").distinct().collect()
         paths = {unquote(urlsplit(row.file).path) for row in files}
         paths |= {path.rpartition("/")[0] for path in paths}
         live = seen.live_loads(dataset)
         touched = [load for load in live if urlsplit(seen.folder(load, dataset).absolute()).path in paths]
-        left[dataset] = keyed(read(touched)).join(unwanted, unwanted.columns, "left_anti")
+        left[dataset] = read(touched).withColumns(added).join(unwanted, unwanted.columns, "left_anti")
         keep[dataset], is_changed = sorted(set(live).difference(touched)), is_changed or bool(touched)
     if is_changed:
         seen.table.rewrite(seen, seen.schema, left[ROWS], left[QUARANTINE], keep)
@@ -132,8 +131,8 @@ def remove_ids(table: Table, ids: DataFrame, id_field: str = ID_FIELD) -> None:
     They are erased once the snapshot's ``superseded_folders`` are removed.
     """
     seen = table.snapshot()
-    id_in = {ROWS: seen.field(id_field, STRING), QUARANTINE: string_at(id_field)}
-    remove_rows(seen, ids.select("id"), lambda dataset, rows: rows.withColumn("id", id_in[dataset]))
+    keys = {ROWS: {"id": seen.field(id_field, STRING)}, QUARANTINE: {"id": string_at(id_field)}}
+    remove_rows(seen, ids.select("id"), keys)
 
 
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:

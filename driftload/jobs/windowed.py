@@ -117,7 +117,8 @@ class WindowedLoad:
             if name in self.table.loads:
                 return False
             concurrently(self.table.spark, partial(self.archive, fitting(load.rows), name), load.grow)
-            return append_windows(self.table, name, self.prefix, load.rows.withColumn("route", F.lit(route)), load.growth)
+            routed = load.rows.withColumn("route", F.lit(route))
+            return append_windows(self.table, name, self.prefix, routed, load.growth)
 
     def archive(self, winners: DataFrame, name: str) -> None:
         """Archive the load ``name``. It replaces the lines of a failed attempt, but never those of another load."""

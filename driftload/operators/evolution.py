@@ -141,7 +141,8 @@ def _reachable(proposals: DataFrame, bases: Mapping[str, TableSchema]) -> list[R
 
 
 def _insides(fields: Iterable[tuple[str, Field]]) -> list[dict]:
-    return [{"destination": name, "prefix": f.path + _STEPS_INTO[f.type]} for name, f in fields if f.type in _STEPS_INTO]
+    containers = ((name, field) for name, field in fields if field.type in _STEPS_INTO)
+    return [{"destination": name, "prefix": field.path + _STEPS_INTO[field.type]} for name, field in containers]
 
 
 def _accept(proposals: list[Row], base: TableSchema) -> tuple[list[Change], dict[str, int]]:

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from driftload.functions.columns import size_or_null
 from driftload.functions.json_paths import value_count
-from driftload.functions.json_values import boolean_at, elements, integer_at, key_count, number_at, string_at, value_at
+from driftload.functions.json_values import (
+    boolean_at,
+    elements,
+    integer_at,
+    key_count,
+    number_at,
+    string_at,
+    value_at,
+    verbatim_string_at,
+)
 from driftload.functions.times import (
     DAY,
     HOUR,
@@ -161,7 +170,7 @@ def latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     form one group. ``versions`` counts the records that the winner stands for.
     """
     records = with_window_group(comparable_records(Dataset(spark, data_dir).changes(), only("Id", "status")), HOUR)
-    versions = records.select(*WINDOW_GROUP, *PUBLISH_ORDER, string_at("Id"), string_at("status")).distinct()
+    versions = records.select(*WINDOW_GROUP, *PUBLISH_ORDER, *map(verbatim_string_at, ("Id", "status"))).distinct()
     return keep_last(versions, WINDOW_GROUP, PUBLISH_ORDER, count_as="versions").select(
         "message_id", "pos", start_label(), "id", "status", stamp_label("publish_time"), "versions"
     )

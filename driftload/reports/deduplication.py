@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
-from driftload.functions.json_values import comparison_key, string_at
+from driftload.functions.json_values import comparison_key, verbatim_string_at
 from driftload.functions.times import MICROS, date_label, window_start
 from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, id_key, with_window_group
 from driftload.operators.ordering import OrderedGroups, previous
@@ -112,13 +112,13 @@ def stale_winners(messages: DataFrame, seconds: int, change_time_field: str) ->
     """
     records = comparable_records(messages, only(ID_FIELD, change_time_field))
     salts = shuffle_width(records.sparkSession)
-    changed = string_at(change_time_field)
+    changed = verbatim_string_at(change_time_field)
     cell = [*WINDOW_GROUP, "salt"]
     versions = with_window_group(records, seconds).select(
         *WINDOW_GROUP,
         F.pmod(F.xxhash64("message_id"), F.lit(salts)).alias("salt"),
         *PUBLISH_ORDER,
-        string_at(ID_FIELD),
+        verbatim_string_at(ID_FIELD),
         F.when(changed.rlike(_CHANGE_TIME), changed).alias("changed"),
     )
     versions = materialize(versions.distinct())
@@ -146,7 +146,7 @@ def salvage_effects(messages: DataFrame, seconds: int) -> DataFrame:
         sent = F.struct(*PUBLISH_ORDER).alias("sent")
         return with_window_group(records, seconds).select(*WINDOW_GROUP, sent, *others)
 
-    salvaged = narrowed(salvage(messages, only(ID_FIELD)), "salvage_kind", string_at(ID_FIELD)).distinct()
+    salvaged = narrowed(salvage(messages, only(ID_FIELD)), "salvage_kind", verbatim_string_at(ID_FIELD)).distinct()
     salvaged = materialize(salvaged)
     rivals = narrowed(comparable_records(messages, only(ID_FIELD))).union(salvaged.select(*WINDOW_GROUP, "sent"))
     winners = rivals.groupBy(*WINDOW_GROUP).agg(F.max("sent").alias("sent")).select("sent", F.lit(True).alias("wins"))
@@ -163,7 +163,7 @@ def field_changes(messages: DataFrame) -> DataFrame:
     compared = sql.let("text", comparison_key("value"), "IF(octet_length(text) < 64, text, sha2(text, 256))")
     state = F.expr(f"transform_values({FILLED_FIELDS}, (_, value) -> {compared}) AS state")
     records = comparable_records(messages)
-    versions = records.select(string_at(ID_FIELD), *PUBLISH_ORDER, state).where("id IS NOT NULL")
+    versions = records.select(verbatim_string_at(ID_FIELD), *PUBLISH_ORDER, state).where("id IS NOT NULL")
     with cached(versions):
         histories = OrderedGroups.of(versions, ["id"], PUBLISH_ORDER)
     pairs = histories.measure(before=previous(*PUBLISH_ORDER, "state")).rows

@@ -75,8 +75,9 @@ def write_windows(
         days = layouts.groupBy("dt").agg(F.sum("lines").alias("lines"), *labels).collect()
         root = Location(winners.sparkSession, archive_root(output_path))
         if supplement and any(_holds_window_of(root, day) for day in days):
-            others = supplement.delivered().select("window_start", file_label(supplement.prefix, seconds).alias("other"))
-            layouts = layouts.join(others.distinct(), "window_start", "left")
+            other = file_label(supplement.prefix, seconds).alias("other")
+            relabelled = supplement.delivered().select("window_start", other).distinct()
+            layouts = layouts.join(relabelled, "window_start", "left")
             layouts = layouts.withColumn("file_label", F.coalesce("other", "file_label"))
         even_share = sum(day.lines for day in days) // (root.spark.sparkContext.defaultParallelism * _FILES_PER_CORE)
         lines = _padded_lines(records, layouts, min(max(even_share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE))

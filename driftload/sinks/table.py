@@ -9,6 +9,7 @@
     TABLE/loads/NAME/dead_letters/      payloads that held no record
     TABLE/loads/NAME/log/               row counts per window
 
+The loads of a stream lie one folder deeper, on shelves of a thousand; see :mod:`driftload.sinks.batches`.
 Files are never changed. They are read with the newest schema, so older rows are null in added fields.
 """
 
@@ -44,6 +45,8 @@ ORIGIN = {
 ORIGIN_COLUMN = "_origin"
 # The datasets of a load that a rewrite can replace.
 ROWS, QUARANTINE = "rows", "quarantine"
+# The name of the load whose rows lie outside the table's folder.
+ADOPTED = "adopted"
 LOG = (
     "source STRING, window_start TIMESTAMP, offered_rows BIGINT, loaded_rows BIGINT, rejected_rows BIGINT, "
     "schema_changes BIGINT, dead_letters BIGINT"
@@ -51,7 +54,6 @@ LOG = (
 
 _ORIGIN_FIELDS = ", ".join(f"{name} {kind}" for name, kind in ORIGIN.items())
 _SET_ASIDE = f"{_ORIGIN_FIELDS}, destination STRING, reason STRING, field_path STRING, text STRING, exact {RECORD_TYPE}"
-_ADOPTED = "adopted"
 _REWRITE = "rewrite-"
 
 
@@ -114,7 +116,7 @@ class Table:
         """
         self.store_schema(schema, SchemaVersion())
         if adopt is not None:
-            self.loads.write(_ADOPTED, note={"path": Location(self.spark, adopt).absolute()})
+            self.loads.write(ADOPTED, note={"path": Location(self.spark, adopt).absolute()})
         self._after_commit()
         return self
 
@@ -152,7 +154,8 @@ class Table:
         """
         # The name stands for the content, so a retry finds its own files and never those of another plan.
         load = _REWRITE + _digest(repr((seen.version, seen.loads, schema, keep)))[:16]
-        note = {"replaces": seen.loads, "shelves": [*seen.closed_shelves, *full_shelves(seen.loads)], "keeps": keep or {}}
+        shelves = [*seen.closed_shelves, *full_shelves(seen.loads)]
+        note = {"replaces": seen.loads, "shelves": shelves, "keeps": keep or {}}
         self.append(load, rows, {QUARANTINE: quarantine}, note=note)
         after = seen.version
         while not self.store_schema(schema, after, rewrite=load):
@@ -207,13 +210,15 @@ class Snapshot:
         """The shelves of which the latest rewrite has replaced or kept every load."""
         return self._last_rewrite.get("shelves", [])
 
-    def _is_replaced(self, loads: Sequence[str]) -> dict[str, bool]:
-        replaced = {*self._last_rewrite["replaces"], *self.closed_shelves}
-        return {load: not replaced.isdisjoint((load, load.partition("/")[0])) for load in loads}
+    def _rewritten(self, loads: Sequence[str]) -> set[str]:
+        """Those of the loads that the latest rewrite has replaced or kept."""
+        covered = {*self._last_rewrite["replaces"], *self.closed_shelves}
+        return {load for load in loads if load in covered or load.partition("/")[0] in covered}
 
     def live_loads(self, dataset: str) -> list[str]:
         """The loads whose rows, or quarantine, count: the latest rewrite, those that it kept and all later ones."""
-        later = [load for load, gone in self._is_replaced(self.loads).items() if not (gone or load.startswith(_REWRITE))]
+        rewritten = self._rewritten(self.loads)
+        later = [load for load in self.loads if not load.startswith(_REWRITE) and load not in rewritten]
         if dataset != ROWS:
             later = sorted(set(later).intersection(self.table.loads.holding(dataset, self.closed_shelves)))
         kept = self._last_rewrite["keeps"].get(dataset, [])
@@ -221,13 +226,13 @@ class Snapshot:
 
     def folder(self, load: str, dataset: str) -> Location:
         loads = self.table.loads
-        return Location(self.table.spark, loads.note(load)["path"]) if load == _ADOPTED else loads.root / load / dataset
+        return Location(self.table.spark, loads.note(load)["path"]) if load == ADOPTED else loads.root / load / dataset
 
     def superseded_folders(self) -> list[str]:
         """The table's own folders that rewrites have replaced. Only readers of an older snapshot still need them."""
         folders = []
         for dataset in (ROWS, QUARANTINE):
-            replaced = {load for load, gone in self._is_replaced(self.table.loads.holding(dataset)).items() if gone}
+            replaced = self._rewritten(self.table.loads.holding(dataset))
             folders += [self.folder(load, dataset).path for load in replaced.difference(self.live_loads(dataset))]
         return sorted(folders)
 
