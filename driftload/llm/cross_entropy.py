@@ -41,7 +41,7 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, target: DataFrame, min_share: float) -> "Vocabulary":
-        """The words that occur twice and make up ``min_share`` of the target, so there are ``1 / min_share`` at most."""
+        """The words that occur twice and make up ``min_share`` of the target: ``1 / min_share`` at most."""
 
         def count(piece: pa.RecordBatch) -> list:
             words = Words.of(piece["text"])

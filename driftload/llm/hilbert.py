@@ -46,7 +46,8 @@ class ShiftedCurves:
         centre = sample.mean(axis=0)
         directions = np.linalg.qr(random.normal(size=(curves, dimension, axes))).Q
         spreads = ((sample - centre) @ directions).std(axis=1, keepdims=True)
-        return cls(centre, directions / np.where(spreads > 0, spreads, 1), random.uniform(0, _MAX_SHIFT, (curves, axes)))
+        shifts = random.uniform(0, _MAX_SHIFT, (curves, axes))
+        return cls(centre, directions / np.where(spreads > 0, spreads, 1), shifts)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """One row of keys per curve. Coordinates are squashed into the cube, so vectors unlike the sample fit too."""

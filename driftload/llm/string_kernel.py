@@ -109,7 +109,7 @@ class WindowFunction:
 
     @classmethod
     def of_landmarks(cls, landmarks: np.ndarray, coefficients: np.ndarray, bias: float) -> "WindowFunction":
-        """``kernel(window, landmarks) @ coefficients + bias``, in a form whose cost is the same for any number of them."""
+        """``kernel(window, landmarks) @ coefficients + bias``, in a form that costs the same for any number of them."""
         landmark, held, weights = features(landmarks)
         used, places = np.unique(held, return_inverse=True)
         return cls(used, np.bincount(places, coefficients[landmark] * weights), bias)

@@ -13,12 +13,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from driftload.functions.columns import constant_frame
 from driftload.llm.batches import map_texts
 from driftload.llm.calibration import fit_logistic, prior_logit, sigmoid
-from driftload.llm.corpus import labelled_sample, stored, texts
+from driftload.llm.corpus import labelled_sample, stored, texts, with_ids
 from driftload.llm.sentence_spans import split_sentences
 from driftload.llm.string_kernel import PADDING, SYMBOLS, WINDOW, Alphabet, WindowFunction, kernel
 
@@ -60,10 +60,13 @@ class ToxicityModel:
         smoothed prior, which is one half if there are no labels at all.
         """
         sample = stored(labelled_sample(documents, labels, max_documents), "toxicity-sample")
-        sizes = sample.selectExpr("doc_id", "label", "length(text) AS size").where(F.col("size") <= max_class_chars)
-        so_far = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
-        fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_class_chars)
-        rows = sorted(sample.join(F.broadcast(fitting), "doc_id", "left_semi").collect())
+        room, chosen = [max_class_chars] * 2, []
+        sizes = sample.selectExpr("xxhash64(doc_id)", "doc_id", "label", "length(text)")
+        for _, doc_id, label, size in sorted(sizes.collect()):
+            if size <= room[label]:
+                room[label] -= size
+                chosen.append({"doc_id": doc_id})
+        rows = sorted(with_ids(sample, constant_frame(sample.sparkSession, chosen, "doc_id BIGINT")).collect())
         examples, classes = [row.text for row in rows], np.array([row.label for row in rows], int)
         return cls.fit_sentences(*label_sentences(examples, classes), landmarks).calibrated(examples, classes)
 

@@ -16,7 +16,8 @@ def test_pieces_are_bounded_and_lose_no_row(monkeypatch):
 
 
 def test_bytes_that_are_no_utf8_are_replaced(spark):
-    assert tuples(corpus.texts(spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text"))) == [(1, "a\N{REPLACEMENT CHARACTER}")]
+    damaged = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert tuples(corpus.texts(damaged)) == [(1, "a\N{REPLACEMENT CHARACTER}")]
 
 
 @pytest.mark.parametrize("limit", [0, 10])

@@ -68,7 +68,8 @@ def test_unseen_text_like_the_target_scores_lower_than_junk(spark):
 def test_repeated_rows_null_ids_and_other_columns(spark):
     rows = frame(spark, [(-1, "a b a"), (-1, "a b a"), (2, "a b a"), (None, "a b a"), (None, "b")], DOCUMENTS)
     rows = with_clashing_columns(rows, "target", "bigram")
-    found = {(row.doc_id, row.n_tokens): row.score for row in BigramModels.fit(rows.limit(2), rows).score(rows).collect()}
+    scored = BigramModels.fit(rows.where("doc_id < 0"), rows).score(rows)
+    found = {(row.doc_id, row.n_tokens): row.score for row in scored.collect()}
     assert found.keys() == {(-1, 8), (2, 4), (None, 4), (None, 2)}
     assert found[-1, 8] == found[2, 4] == found[None, 4]
 

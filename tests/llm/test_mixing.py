@@ -21,7 +21,8 @@ def corpus(spark, sizes):
 
 
 def earliest_deadline_first(weights, slots):
-    shares, given_so_far = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}, Counter()
+    shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
+    given_so_far = Counter()
     for slot in range(slots):
         released = (source for source in shares if math.floor(given_so_far[source] / shares[source]) <= slot)
         chosen = min(released, key=lambda source: (math.ceil((given_so_far[source] + 1) / shares[source]), source))

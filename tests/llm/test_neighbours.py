@@ -22,7 +22,8 @@ def brute_force(vectors, queries, k):
 
 
 def search(spark, vectors, every, **options):
-    return tuples(nearest_neighbours(frame(spark, [*vectors.items()], VECTORS), F.col("vec_id") % every == 0, **options))
+    rows = frame(spark, [*vectors.items()], VECTORS)
+    return tuples(nearest_neighbours(rows, F.col("vec_id") % every == 0, **options))
 
 
 def recall(found, expected):

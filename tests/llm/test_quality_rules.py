@@ -75,7 +75,8 @@ def test_unseen_clean_documents_stay_and_junk_goes(spark, junk):
 
 def test_repeated_rows_null_ids_and_other_columns_pass_through(spark):
     text = Writer().prose()
-    rows = with_clashing_columns(frame(spark, [(1, text), (1, text), (None, text), (2, None)], DOCUMENTS), "hashes", "kept")
+    sent = [(1, text), (1, text), (None, text), (2, None)]
+    rows = with_clashing_columns(frame(spark, sent, DOCUMENTS), "hashes", "kept")
     assert_same_rows(tuples(NEUTRAL.judge(rows), "doc_id", "kept"), [(1, True), (1, True), (None, True), (2, False)])
     assert_same_rows(tuples(NEUTRAL.filter(rows)), tuples(rows.where("text IS NOT NULL")))
 

@@ -49,8 +49,9 @@ def library():
 
 
 def test_quality_rules(spark, sample, column):
-    rows, texts, quality = queries.quality_rules(spark, sample).collect(), column("documents", "text"), column("labels", "quality")
-    assert_same_rows([row[:7] for row in rows], [(n, *test_quality_rules.counts_by_hand(t)[:6]) for n, t in texts.items()])
+    rows, quality = queries.quality_rules(spark, sample).collect(), column("labels", "quality")
+    counts = [(n, *test_quality_rules.counts_by_hand(text)[:6]) for n, text in column("documents", "text").items()]
+    assert_same_rows([row[:7] for row in rows], counts)
     assert np.mean([row.kept == quality[row.doc_id] for row in rows if row.doc_id in quality]) > 0.95
     assert np.mean([row.kept for row in rows if row.doc_id not in quality]) > 0.8
 
@@ -70,9 +71,10 @@ def test_sentence_span_dedup(spark, sample, column):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 3, 1)]
+    ("query", "label", "folds", "fold"),
+    [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 3, 1)],
 )
-def test_classifiers_are_accurate_on_labels_that_they_never_see(spark, sample, column, tmp_path, query, label, folds, fold):
+def test_classifiers_are_accurate_on_unseen_labels(spark, sample, column, tmp_path, query, label, folds, fold):
     labels = column("labels", label)
     held_out = {doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % folds == fold}
     flipped = [value ^ (doc_id in held_out) for doc_id, value in labels.items()]
@@ -138,7 +140,8 @@ def test_the_pipeline_gives_a_balanced_mix_of_distinct_tokenized_texts(spark, sa
 def test_each_stage_takes_effect_on_hostile_rows(spark, sample):
     writer = Writer()
     clean, passage = [writer.prose(300) for _ in range(12)], writer.prose(6)
-    texts = [*clean, clean[0], f"{clean[1]} More.", f"{writer.prose()} {passage}", f"{passage} {writer.prose()}", *ODD_TEXTS]
+    quoting = [f"{writer.prose()} {passage}", f"{passage} {writer.prose()}"]
+    texts = [*clean, clean[0], f"{clean[1]} More.", *quoting, *ODD_TEXTS]
     sent = [(5000 + n, text, None, "hot" if n < 12 else None, None) for n, text in enumerate(texts)]
     docs = frame(spark, [*sent, sent[2], (None, writer.prose(), "en", None, 1)], COLUMNS)
     docs = with_clashing_columns(docs, "kept", "removed", "slot", "position", "token_ids")

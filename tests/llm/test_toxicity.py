@@ -71,7 +71,8 @@ def test_the_machine_puts_its_examples_near_or_beyond_the_margin():
 
 def test_common_disguises_are_spelled_away():
     alphabet = Alphabet.fit(["you idiot"])
-    plain, *disguised = (alphabet.spell([f"you {word}"])[0] for word in ("idiot", "I.D.I.O.T!", " i d  i o t", "id-iot"))
+    words = ["idiot", "I.D.I.O.T!", " i d  i o t", "id-iot"]
+    plain, *disguised = (alphabet.spell([f"you {word}"])[0] for word in words)
     assert all(np.array_equal(plain, other) for other in disguised)
 
 
@@ -108,7 +109,9 @@ def test_every_row_gets_a_score_that_its_text_alone_decides(spark, model):
     assert model.score(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize(("texts", "labels", "prior"), [([], [], 1 / 2), (["a b", "c"], [0, 0], 1 / 4), (["1", "2"], [0, 1], 1 / 2)])
+@pytest.mark.parametrize(
+    ("texts", "labels", "prior"), [([], [], 1 / 2), (["a b", "c"], [0, 0], 1 / 4), (["1", "2"], [0, 1], 1 / 2)]
+)
 def test_with_nothing_to_learn_from_every_text_gets_the_prior(spark, texts, labels, prior):
     fitted = ToxicityModel.fit(documents(spark, texts), frame(spark, [*enumerate(labels)], LABELS))
     assert fitted.probabilities(["", "idiot"]) == pytest.approx([prior, prior])

@@ -47,7 +47,8 @@ def test_damage_is_an_error_and_never_a_lost_record(size, place):
 
 
 def test_headers_of_other_writers_are_understood():
-    member = gzip.compress(b"WARC/1.0\r\nwarc-type:warcinfo\r\nNote: two\r\n lines\r\nCONTENT-LENGTH: 2\r\n\r\nhi\r\n\r\n")
+    head = b"WARC/1.0\r\nwarc-type:warcinfo\r\nNote: two\r\n lines\r\nCONTENT-LENGTH: 2"
+    member = gzip.compress(head + b"\r\n\r\nhi\r\n\r\n")
     (record,) = ArchiveFile(pa.BufferReader(member), "test").records(0, 1)
     assert (record.headers["warc-type"], record.headers["note"], record.payload) == ("warcinfo", "two lines", b"hi")
 
