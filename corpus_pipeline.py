@@ -28,18 +28,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred before. ``n_chars`` follows a changed text, and a text that is cut whole goes."""
-    cleaned = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
-    left = cleaned.where("n_removed_sentences = 0 OR n_removed_sentences < n_sentences")
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    left = remove_repeated_spans(docs.select("doc_id", "text", others)).where("n_removed_chars = 0 OR text != ''")
     return unpacked(left, text=F.col("text"), n_chars=F.expr("IF(n_removed_chars > 0, length(text), row.n_chars)"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources in balanced shares, and drop the surplus of large ones. Null is a source like any other."""
+    """Interleave the sources in balanced shares, and drop the surplus of large ones. Null counts as a source."""
     return mixing.mix(docs, mixing.balanced_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, none for null. ``position`` keeps the order in which the mix is stored."""
+    """Replace each text by its ``token_ids``, none for null. ``position`` keeps the stored order of the mix."""
     return bpe.encode(with_stored_position(docs, "position"), tokenizer())
 
 
