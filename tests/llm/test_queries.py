@@ -20,8 +20,11 @@ from driftload.llm import queries
 from driftload.llm.corpus import stored
 from driftload.llm.cross_entropy import Vocabulary
 from driftload.llm.toxicity import ToxicityModel
-from tests.llm import test_neighbours, test_quality_rules, test_simhash
 from tests.llm.support import ODD_TEXTS, Writer, frame, with_clashing_columns
+from tests.llm.test_mixing import earliest_deadline_first
+from tests.llm.test_neighbours import brute_force, recall
+from tests.llm.test_quality_rules import counts_by_hand
+from tests.llm.test_simhash import ALL_BITS, components_by_hand, fingerprint_by_hand
 from tests.support import assert_same_rows, tuples
 
 COLUMNS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -50,7 +53,7 @@ def library():
 
 def test_quality_rules(spark, sample, column):
     rows, quality = queries.quality_rules(spark, sample).collect(), column("labels", "quality")
-    counts = [(n, *test_quality_rules.counts_by_hand(text)[:6]) for n, text in column("documents", "text").items()]
+    counts = [(n, *counts_by_hand(text)[:6]) for n, text in column("documents", "text").items()]
     assert_same_rows([row[:7] for row in rows], counts)
     assert np.mean([row.kept == quality[row.doc_id] for row in rows if row.doc_id in quality]) > 0.95
     assert np.mean([row.kept for row in rows if row.doc_id not in quality]) > 0.8
@@ -58,8 +61,8 @@ def test_quality_rules(spark, sample, column):
 
 def test_hilbert_neighbours(spark, sample, column):
     vectors = column("embeddings", "embedding")
-    expected = test_neighbours.brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)
-    assert test_neighbours.recall(tuples(queries.hilbert_neighbours(spark, sample)), expected) >= 0.9
+    expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)
+    assert recall(tuples(queries.hilbert_neighbours(spark, sample)), expected) >= 0.9
 
 
 def test_sentence_span_dedup(spark, sample, column):
@@ -123,8 +126,8 @@ def test_pfair_mix(spark, sample, column):
 
 def test_simhash_groups(spark, data_root):
     texts = pq.read_table(data_root / "sf0.001/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    groups = test_simhash.components_by_hand([test_simhash.fingerprint_by_hand(text) for text in texts])
-    expected = [(doc_id, f"{value & test_simhash.ALL_BITS:016x}", name) for doc_id, value, name in groups]
+    groups = components_by_hand([fingerprint_by_hand(text) for text in texts])
+    expected = [(doc_id, f"{value & ALL_BITS:016x}", name) for doc_id, value, name in groups]
     assert_same_rows(tuples(queries.simhash_groups(spark, str(data_root / "sf0.001"))), expected)
 
 
@@ -139,19 +142,22 @@ def test_the_pipeline_gives_a_balanced_mix_of_distinct_tokenized_texts(spark, sa
 
 def test_each_stage_takes_effect_on_hostile_rows(spark, sample):
     writer = Writer()
-    clean, passage = [writer.prose(300) for _ in range(12)], writer.prose(6)
+    clean, passage = [writer.prose(300) for _ in range(32)], writer.prose(6)
     quoting = [f"{writer.prose()} {passage}", f"{passage} {writer.prose()}"]
     texts = [*clean, clean[0], f"{clean[1]} More.", *quoting, *ODD_TEXTS]
-    sent = [(5000 + n, text, None, "hot" if n < 12 else None, None) for n, text in enumerate(texts)]
+    sent = [(5000 + n, text, None, "hot" if n < 28 else None, None) for n, text in enumerate(texts)]
     docs = frame(spark, [*sent, sent[2], (None, writer.prose(), "en", None, 1)], COLUMNS)
     docs = with_clashing_columns(docs, "kept", "removed", "slot", "position", "token_ids")
     outputs = [docs]
     for name, stage in corpus_pipeline.STAGES:
         outputs.append(stored(stage(spark, outputs[-1], sample), name))
-    assert [output.count() for output in outputs] == [24, 18, 15, 15, 13, 13]
+    # Four fifths of 35 rows are the 7 without a source and 21 others. The mix ends when either runs out.
+    order = [*earliest_deadline_first({"hot": 3, "null": 1}, 40)]
+    mixed = max(size for size in range(40) if Counter(order[:size]) <= Counter(hot=28, null=7))
+    assert [output.count() for output in outputs] == [44, 38, 35, 35, mixed, mixed] and mixed < 35
     assert all(output.columns == docs.columns for output in outputs[:-1])
-    cut = texts[15].removeprefix(f"{passage} ")
-    assert tuples(outputs[3].where("doc_id = 5015"), "text", "n_chars", "removed") == [(cut, len(cut), "own removed")]
+    cut = texts[35].removeprefix(f"{passage} ")
+    assert tuples(outputs[3].where("doc_id = 5035"), "text", "n_chars", "removed") == [(cut, len(cut), "own removed")]
 
 
 def test_the_pipeline_takes_empty_tables(spark, sample, tmp_path):
