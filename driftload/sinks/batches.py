@@ -1,7 +1,7 @@
 """Writing several outputs of one batch all at once, and only once."""
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +53,10 @@ class BatchFolder:
         """The batches whose names start with ``prefix``, but for those on the shelves to ``skip``."""
         return self._matching(prefix, NOTE if self.root.is_bucket else None, skip)
 
-    def shelves(self, series: str) -> list[str]:
-        return self.root.glob(f"{series}*{_SHELF}")
+    def newest_first(self, series: str) -> Iterator[str]:
+        """The batches of a shelved series. An older shelf is listed only when it is reached."""
+        for shelf in reversed(self._shelves(series)):
+            yield from reversed(self.names(shelf.removesuffix(_SHELF)))
 
     def write(self, name: str, datasets: Mapping[str, DataFrame] | None = None, note: dict | None = None) -> bool:
         """Write a batch unless its name is taken, and tell whether this call wrote it."""
@@ -88,10 +90,13 @@ class BatchFolder:
         chosen = self.holding(dataset) if names is None else names
         return read_parquet(self.root.spark, [(self.root / name / dataset).path for name in chosen], columns)
 
+    def _shelves(self, prefix: str) -> list[str]:
+        return self.root.glob(f"{prefix}*{_SHELF}")
+
     def _matching(self, prefix: str, entry: str | None, skip: Collection[str]) -> list[str]:
         """The folders with this prefix that are not hidden and hold ``entry``, if one is given."""
         below = f"/{entry}" if entry else ""
-        shelves = (f"{shelf}/[!_]*" for shelf in self.shelves(prefix) if shelf not in skip)
+        shelves = (f"{shelf}/[!_]*" for shelf in self._shelves(prefix) if shelf not in skip)
         found = (path for pattern in (f"{prefix or '[!_]'}*", *shelves) for path in self.root.glob(pattern + below))
         return sorted(path.removesuffix(below) for path in found if not path.endswith(_SHELF))
 
