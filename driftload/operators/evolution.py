@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.columns import constant_frame
-from driftload.functions.json_paths import path_prefix, path_slot
+from driftload.functions.json_paths import of_types, path_prefix, path_slot
 from driftload.operators.findings import MISSING
 from driftload.operators.inference import CONFLICT, merged_type
 from driftload.schema import ADDED, ARRAY, ELEMENTS, LEAF_TYPES, RECORD, RELAXED, Change, Field, Growth, TableSchema
@@ -52,8 +52,7 @@ def profile_findings(inspected: DataFrame, policy: Policy) -> DataFrame:
     """The ``field_type`` of each ``window_start`` and ``field_path`` among the findings."""
 
     def holds_scalar(step: str) -> str:
-        is_scalar = sql.is_one_of("other.type", LEAF_TYPES)
-        return f"exists(seen, other -> {is_scalar} AND startswith(other.path, finding.path || '{step}'))"
+        return f"exists(scalars, scalar -> startswith(scalar, finding.path || '{step}'))"
 
     is_filled = f"""
         CASE finding.type
@@ -63,7 +62,9 @@ def profile_findings(inspected: DataFrame, policy: Policy) -> DataFrame:
         END
     """
     counts = f"IF(finding.type = '{MISSING}', {policy.relax}, {policy.keep_nulls or is_filled})"
-    counted = sql.let("seen", "array_distinct(findings)", f"filter(seen, finding -> {counts})")
+    counted = f"filter(findings, finding -> {counts})"
+    if not policy.keep_nulls:
+        counted = sql.let("scalars", f"array_distinct({of_types('findings', *LEAF_TYPES)}.path)", counted)
     return (
         inspected.selectExpr("window_start", f"inline({counted}) AS (field_path, type)")
         .groupBy("window_start", "field_path")
