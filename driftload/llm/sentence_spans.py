@@ -5,9 +5,10 @@ span stays, and the sentences that any later occurrence covers are removed.
 """
 
 import re
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import accumulate, chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,13 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from driftload.llm.batches import map_texts
-from driftload.llm.corpus import document_key, unpacked, valid_text
+from driftload.llm.corpus import document_key, stored, unpacked, valid_text
 
 # A line break or a full-width stop, or else another stop with any closing quotes and brackets, before white space.
 _SENTENCE_END = re.compile(r"""([.!?…\n。！？](?:(?<=[\n。！？])|["')\]”’»]*\s)\s*)""")
 # With 96 bits, the trillions of spans of 100 TB are unlikely to hold one collision.
 _DIGEST_BYTES = 12
-_OUTCOME = "cleaned STRING, n_sentences BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
+_OUTCOME = "cleaned STRING, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 
 
 def split_sentences(text: str) -> list[str]:
@@ -74,51 +75,52 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
     Before means in a document with a smaller ``doc_id``, or earlier in the same text. Spans compare
     by their words, whatever white space lies between them. These columns are added, in place of any
-    with the same name: ``n_sentences``, ``n_removed_sentences``, ``n_removed_chars``, and ``removed``
-    with the half-open ranges of code points that were cut from the original text.
+    with the same name: ``n_removed_sentences``, ``n_removed_chars``, and ``removed`` with the
+    half-open ranges of code points that were cut from the original text.
 
     A null, empty or untouched text is returned as it is. Rows without ``doc_id`` come after all others.
     Rows that share one, such as repeated rows, do not count against each other.
 
-    Only digests are joined. They are aggregated before the shuffle, and the join back is one that
-    Spark splits when a passage is very common. Texts are shuffled once, by id.
+    The spans of all texts are hashed once, and only their digests are joined. They are aggregated before
+    the shuffle, and the join back is one that Spark splits when a passage is very common. Texts are
+    shuffled once, by id, and only those that lose something are split again.
     """
     keyed = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    work = keyed.join(_seen_elsewhere(documents, rule), "key", "left").select("row", "row.text", "seen")
+    work = keyed.join(_repeats(documents, rule), "key", "left").select("row", "row.text", "seen")
     # The text travels once, beside the row; the one inside only tells whether it was null.
     hollow = F.col("row").withField("text", F.when(F.col("text").isNotNull(), ""))
     work = work.select(hollow.alias("row"), valid_text(), "seen")
 
     def clean(piece: pa.RecordBatch) -> list:
         pairs = zip(piece["text"].to_pylist(), piece["seen"].to_numpy(zero_copy_only=False))
-        return [piece["row"], *zip(*(_cleaned(text, () if seen is None else seen, rule) for text, seen in pairs))]
+        outcomes = ((text, 0, []) if seen is None else _cleaned(text, seen, rule) for text, seen in pairs)
+        return [piece["row"], *zip(*outcomes)]
 
     return unpacked(
         map_texts(work, clean, StructType([work.schema["row"], *StructType.fromDDL(_OUTCOME)])),
         text=F.when(F.col("row.text").isNotNull(), F.col("cleaned")),
-        n_sentences=F.col("n_sentences"),
         n_removed_sentences=F.col("n_removed"),
         n_removed_chars=F.expr("aggregate(removed, 0L, (total, cut) -> total + cut.stop - cut.start)"),
         removed=F.col("removed"),
     )
 
 
-def _seen_elsewhere(documents: DataFrame, rule: SpanRule) -> DataFrame:
-    """Per ``key``, the digests of those of its spans that an earlier document has too, as ``seen``."""
+def _repeats(documents: DataFrame, rule: SpanRule) -> DataFrame:
+    """The ``key`` of each document with a repeated span, and as ``seen`` those digests that an earlier one has too."""
 
     def hash_spans(piece: pa.RecordBatch) -> list:
-        digests = [set(rule.spans(split_sentences(text))[2]) for text in piece["text"].to_pylist()]
-        keys = np.repeat(piece["key"].to_numpy(), list(map(len, digests)))
-        return [keys, [digest for of_text in digests for digest in of_text]]
+        counts = [Counter(rule.spans(split_sentences(text))[2]) for text in piece["text"].to_pylist()]
+        recurs = np.fromiter(chain.from_iterable(map(Counter.values, counts)), int) > 1
+        return [np.repeat(piece["key"].to_numpy(), [*map(len, counts)]), [*chain.from_iterable(counts)], recurs]
 
     keyed_texts = documents.select(document_key().alias("key"), valid_text())
-    spans = map_texts(keyed_texts, hash_spans, "key BIGINT, digest BINARY")
-    owners = spans.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("owners"))
-    later = spans.join(owners.where("owners > 1").drop("owners"), "digest").where("key > first")
-    return later.groupBy("key").agg(F.collect_set("digest").alias("seen"))
+    spans = stored(map_texts(keyed_texts, hash_spans, "key BIGINT, digest BINARY, recurs BOOLEAN"), "spans")
+    owners = spans.groupBy("digest").agg(F.min("key").alias("first"), F.expr("sum(1 + int(recurs)) > 1 AS is_repeated"))
+    later = spans.join(owners.where("is_repeated").drop("is_repeated"), "digest").where("key > first OR recurs")
+    return later.groupBy("key").agg(F.expr("collect_set(IF(key > first, digest, NULL)) AS seen"))
 
 
-def _cleaned(text: str, seen_elsewhere: Collection[bytes], rule: SpanRule) -> tuple[str, int, int, list]:
+def _cleaned(text: str, seen_elsewhere: Collection[bytes], rule: SpanRule) -> tuple[str, int, list]:
     sentences = split_sentences(text)
     seen, covered = set(seen_elsewhere), np.zeros(len(sentences), bool)
     for start, stop, digest in zip(*rule.spans(sentences)):
@@ -126,7 +128,7 @@ def _cleaned(text: str, seen_elsewhere: Collection[bytes], rule: SpanRule) -> tu
             covered[start:stop] = True
         seen.add(digest)
     if not covered.any():
-        return text, len(sentences), 0, []
+        return text, 0, []
     offsets = [0, *accumulate(map(len, sentences))]
     edges = [offsets[edge] for edge in np.flatnonzero(np.diff(covered, prepend=False, append=False))]
-    return "".join(compress(sentences, ~covered)), len(sentences), covered.sum(), list(zip(edges[::2], edges[1::2]))
+    return "".join(compress(sentences, ~covered)), covered.sum(), list(zip(edges[::2], edges[1::2]))
