@@ -1,13 +1,15 @@
 """Near-duplicate detection by SimHash fingerprints and BK-trees.
 
 Equal fingerprints are merged first, so any number of copies costs as much as one document. The
-distinct ones are dealt into shards such that any two within the radius share a shard. Each shard
-becomes BK-trees of bounded size, the trees are sent to the fingerprints that may match in them, and
-the links that a search finds are reduced to stars before they leave the task.
+distinct ones are dealt into shards such that any two within the radius share a shard, and a crowd of
+near copies is dealt again until its shards are small. Each shard becomes a few BK-trees of bounded
+size, the trees are sent to the fingerprints that may match in them, and the links that a search finds
+are reduced to stars before they leave the task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import combinations, count, repeat
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from driftload.functions.columns import constant_frame
 from driftload.llm.batches import list_array, map_batches, map_texts
 from driftload.llm.bk_tree import BKTree
 from driftload.llm.components import connected_components, local_stars
@@ -82,7 +85,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tree
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     # Stored, because Spark splits a join's hot key only if neither side ends in an aggregate.
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = rooted.join(names, "root").select("fingerprint", "component_id")
+    named = materialize(rooted.join(names, "root").select("fingerprint", "component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -112,8 +115,17 @@ def shard_masks(fingerprints: int, radius: int, shard_size: int) -> list[int]:
         is_selective = fingerprints >> (_BITS * (blocks - radius) // blocks) <= shard_size
         if is_selective or math.comb(blocks + 1, radius) > _MAX_MASKS:
             choices = combinations(range(blocks), blocks - radius)
-            masks = [sum(1 << bit for bit in range(_BITS) if bit % blocks in chosen) for chosen in choices]
-            return np.array(masks, np.uint64).view(np.int64).tolist()
+            return [_mask_of(bit for bit in range(_BITS) if bit % blocks in chosen) for chosen in choices]
+
+
+def _widened(mask: int, radius: int) -> list[int]:
+    """Wider masks, under one of which two values agree if they agree under ``mask`` and lie within ``radius``."""
+    free = [bit for bit in range(_BITS) if not mask >> bit & 1]
+    return [mask | _mask_of(free[block :: radius + 1]) for block in range(radius + 1)]
+
+
+def _mask_of(bits: Iterable[int]) -> int:
+    return np.uint64(sum(1 << bit for bit in bits)).view(np.int64).item()
 
 
 def _links(distinct: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
@@ -122,32 +134,54 @@ def _links(distinct: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
     # Shards aim at a quarter of a tree, so that only crowded ones need several.
     shard_size = max(tree_nodes // 4, 1)
     masks = shard_masks(size, radius, shard_size)
-    trees = _shard_trees(distinct, masks, size // shard_size + 1, tree_nodes)
+    # Up to this size, searching a bucket's trees from each other is less work than dealing it again.
+    buckets = _buckets(distinct, masks, radius, limit=2 * (radius + 1) * tree_nodes)
+    trees = _shard_trees(buckets, size * len(masks) // shard_size + 1, tree_nodes)
+    nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
     # The nodes of a tree probe that tree and the earlier ones of their shard.
     probes = trees.selectExpr("shard", "explode(sequence(0, part)) AS part", "nodes AS probes")
-    sent = F.broadcast(trees) if size * len(masks) <= MAX_BROADCAST_NODES else trees
+    sent = F.broadcast(trees) if nodes <= MAX_BROADCAST_NODES else trees
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for values, nodes, edges in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
-                yield local_stars(*BKTree(nodes, edges).search(values, radius))
+            for values, *tree in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+                yield local_stars(*BKTree(*tree).search(values, radius))
 
     searches = probes.join(sent, ["shard", "part"]).select("probes", "nodes", "edges")
     return map_batches(searches, search, "node BIGINT, root BIGINT")
 
 
-def _shard_trees(distinct: DataFrame, masks: list[int], shards_per_mask: int, tree_nodes: int) -> DataFrame:
-    """One row per tree: ``shard``, its ``part`` of the shard, ``nodes`` and ``edges``."""
-    shards = [
-        F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(shards_per_mask)) + number * shards_per_mask
-        for number, mask in enumerate(masks)
-    ]
-    dealt = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
+def _buckets(distinct: DataFrame, masks: list[int], radius: int, limit: int) -> DataFrame:
+    """Each ``fingerprint`` in several buckets of ``mask`` and ``bits``, such that two within ``radius`` share one.
+
+    A bucket of more than ``limit`` is replaced by those of wider masks. That ends, as each round leaves
+    fewer bits in which its members can differ.
+    """
+    spark, bucket, settled = distinct.sparkSession, ["mask", "bits"], []
+    pending = distinct.select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
+    while True:
+        pending = pending.selectExpr("fingerprint", "mask", "fingerprint & mask AS bits")
+        crowded = materialize(pending.groupBy(bucket).count().where(f"count > {limit} AND bit_count(~mask) > {radius}"))
+        narrow = [row.mask for row in crowded.select("mask").distinct().collect()]
+        if not narrow:
+            return reduce(DataFrame.union, settled, pending)
+        settled.append(pending.join(crowded, bucket, "left_anti").select(*pending.columns))
+        successors = [{"mask": mask, "wider": wider} for mask in narrow for wider in _widened(mask, radius)]
+        wider = constant_frame(spark, successors, "mask BIGINT, wider BIGINT")
+        dealt_again = pending.join(crowded, bucket, "left_semi").join(F.broadcast(wider), "mask")
+        pending = materialize(dealt_again.selectExpr("fingerprint", "wider AS mask").distinct())
+
+
+def _shard_trees(buckets: DataFrame, shards: int, tree_nodes: int) -> DataFrame:
+    """One row per tree: its ``shard`` of whole buckets, which ``part`` of that it is, its ``nodes`` and ``edges``."""
+    dealt = buckets.selectExpr("fingerprint", f"pmod(xxhash64(mask, bits), {shards}) AS shard")
     sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / tree_nodes).alias("parts"))
     parts = (
         dealt.join(materialize(sizes.where("parts > 1")), "shard", "left")
-        .groupBy("shard", F.expr("pmod(xxhash64(fingerprint, shard), coalesce(parts, 1)) AS part"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("values"))
+        .selectExpr("fingerprint", "shard", "pmod(xxhash64(fingerprint, shard), coalesce(parts, 1)) AS part")
+        .repartition("shard", "part")
+        .groupBy("shard", "part")
+        .agg(F.sort_array(F.collect_set("fingerprint")).alias("values"))
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -84,6 +85,16 @@ def test_groups_equal_those_of_all_pairs_even_in_crowded_shards(spark, monkeypat
     assert_same_rows(tuples(simhash.group_fingerprints(rows, radius, tree_nodes)), components_by_hand(prints, radius))
 
 
+def test_a_crowd_of_near_copies_is_dealt_into_small_buckets_that_keep_every_close_pair(spark):
+    prints = sorted(set(wandering(1500, 3, bits=range(0, 64, 2))))
+    rows = frame(spark, [*zip(prints)], "fingerprint BIGINT")
+    buckets = simhash._buckets(rows, simhash.shard_masks(0, 3, 1), 3, limit=60).groupBy("mask", "bits")
+    members = [sorted(bucket) for *_, bucket in buckets.agg({"fingerprint": "collect_set"}).collect()]
+    assert max(map(len, members)) <= 60
+    together = {pair for bucket in members for pair in combinations(bucket, 2)}
+    assert {pair for pair in combinations(prints, 2) if distance(*pair) <= 3} <= together
+
+
 def test_texts_are_grouped_by_the_fingerprints_of_all_their_words(spark):
     writer = Writer()
     long = writer.prose(7000)
