@@ -116,7 +116,9 @@ def _repeats(documents: DataFrame, rule: SpanRule) -> DataFrame:
     keyed_texts = documents.select(document_key().alias("key"), valid_text())
     spans = stored(map_texts(keyed_texts, hash_spans, "key BIGINT, digest BINARY, recurs BOOLEAN"), "spans")
     owners = spans.groupBy("digest").agg(F.min("key").alias("first"), F.expr("sum(1 + int(recurs)) > 1 AS is_repeated"))
-    later = spans.join(owners.where("is_repeated").drop("is_repeated"), "digest").where("key > first OR recurs")
+    # Stored, because Spark splits a join's hot key only if neither side ends in an aggregate.
+    repeated = stored(owners.where("is_repeated").select("digest", "first"), "repeated-spans")
+    later = spans.join(repeated, "digest").where("key > first OR recurs")
     return later.groupBy("key").agg(F.expr("collect_set(IF(key > first, digest, NULL)) AS seen"))
 
 
