@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from driftload.files import Draft, Location
+from driftload.files import Draft, Location, NewFolder
 from driftload.functions.columns import empty_frame
 from driftload.session import concurrently
 
-NOTE = "_note.json"
 BATCHES_PER_SHELF = 1000
 
+_NOTE = "_note.json"
+_COMMIT = "_commit"
 _SHELF = ".shelf"
 
 
@@ -38,20 +39,29 @@ class BatchFolder:
     """A folder of named batches, each with Parquet datasets and a JSON note: ``NAME/DATASET/*.parquet``.
 
     Readers see all of a batch or none, and writing a name a second time does nothing. Where folders can
-    be renamed, a batch is written under a hidden name and appears through one rename. In a bucket it is
-    written in place and counts once its note, a single file, is there. A retry then writes over what a
-    failed attempt left, so two writers must not fill the same name with datasets at the same time.
+    be renamed, a batch is written under a hidden name and appears through one rename. In a bucket each
+    attempt is written to a folder of its own below ``NAME``, and the first to finish names that folder in
+    a single small file, which is what makes it count.
     """
 
     def __init__(self, root: Location):
         self.root = root
+        self._attempts: dict[str, str] = {}
 
     def __contains__(self, name: str) -> bool:
-        return (self.root / name / NOTE if self.root.is_bucket else self.root / name).exists()
+        return (self.root / name / _COMMIT if self.root.is_bucket else self.root / name).exists()
+
+    def folder(self, name: str) -> Location:
+        """Where the datasets of a batch lie."""
+        if not self.root.is_bucket:
+            return self.root / name
+        if name not in self._attempts:
+            self._attempts[name] = (self.root / name / _COMMIT).read_text()
+        return self.root / name / self._attempts[name]
 
     def names(self, prefix: str = "", skip: Collection[str] = ()) -> list[str]:
         """The batches whose names start with ``prefix``, but for those on the shelves to ``skip``."""
-        return self._matching(prefix, NOTE if self.root.is_bucket else None, skip)
+        return self._matching(prefix, _COMMIT if self.root.is_bucket else None, skip)
 
     def newest_first(self, series: str) -> Iterator[str]:
         """The batches of a shelved series. An older shelf is listed only when it is reached."""
@@ -62,19 +72,29 @@ class BatchFolder:
         """Write a batch unless its name is taken, and tell whether this call wrote it."""
         if name in self:
             return False
-        if self.root.is_bucket:
-            return _fill(self.root / name, datasets or {}, note)
         shelf, _, own_name = name.rpartition("/")
-        draft = Draft(self.root / shelf if shelf else self.root)
+        parent = self.root / shelf if shelf else self.root
+        draft = NewFolder(parent / own_name, "attempt") if self.root.is_bucket else Draft(parent)
         try:
-            _fill(draft, datasets or {}, note)
+            writes = (partial(rows.write.parquet, (draft / key).path) for key, rows in (datasets or {}).items())
+            concurrently(draft.spark, *writes)
+            if note is not None:
+                (draft / _NOTE).write_text(json.dumps(note, indent=1))
         except Exception:
             draft.discard()
             raise
-        return draft.publish(own_name)
+        return self._commit(name, draft) if self.root.is_bucket else draft.publish(own_name)
+
+    def _commit(self, name: str, attempt: NewFolder) -> bool:
+        try:
+            (self.root / name / _COMMIT).write_text(attempt.name)
+        except FileExistsError:
+            attempt.discard()
+            return False
+        return True
 
     def note(self, name: str) -> dict:
-        return json.loads((self.root / name / NOTE).read_text())
+        return json.loads((self.folder(name) / _NOTE).read_text())
 
     def remember(self, name: str, note: dict) -> dict:
         """The note first stored under this name, which is ``note`` if there was none."""
@@ -82,13 +102,14 @@ class BatchFolder:
 
     def holding(self, dataset: str, skip: Collection[str] = ()) -> list[str]:
         """The batches that have this dataset."""
-        found = self._matching("", dataset, skip)
-        return sorted(set(found).intersection(self.names(skip=skip))) if self.root.is_bucket else found
+        if self.root.is_bucket:
+            return [name for name in self.names(skip=skip) if (self.folder(name) / dataset).exists()]
+        return self._matching("", dataset, skip)
 
     def read(self, dataset: str, columns: StructType | str, names: Iterable[str] | None = None) -> DataFrame:
         """One dataset of the named batches, or of all that have it."""
         chosen = self.holding(dataset) if names is None else names
-        return read_parquet(self.root.spark, [(self.root / name / dataset).path for name in chosen], columns)
+        return read_parquet(self.root.spark, [(self.folder(name) / dataset).path for name in chosen], columns)
 
     def _shelves(self, prefix: str) -> list[str]:
         return self.root.glob(f"{prefix}*{_SHELF}")
@@ -99,14 +120,3 @@ class BatchFolder:
         shelves = (f"{shelf}/[!_]*" for shelf in self._shelves(prefix) if shelf not in skip)
         found = (path for pattern in (f"{prefix or '[!_]'}*", *shelves) for path in self.root.glob(pattern + below))
         return sorted(path.removesuffix(below) for path in found if not path.endswith(_SHELF))
-
-
-def _fill(folder: Location, datasets: Mapping[str, DataFrame], note: dict | None) -> bool:
-    """Write the datasets and then the note; false if another writer's note is there by then."""
-    writes = (partial(rows.write.parquet, (folder / key).path, mode="overwrite") for key, rows in datasets.items())
-    concurrently(folder.spark, *writes)
-    try:
-        (folder / NOTE).write_text(json.dumps(note, indent=1))
-    except FileExistsError:
-        return False
-    return True

@@ -75,7 +75,7 @@ class UpsertTable:
 
     def _settled(self, layers: list[str]) -> int:
         """How many of the oldest layers an upsert leaves alone."""
-        sizes = [(self.upserts.root / name / "rows").total_bytes() for name in layers]
+        sizes = [(self.upserts.folder(name) / "rows").total_bytes() for name in layers]
         for place, size in enumerate(sizes):
             if size <= max(self._small_layer_bytes, sum(sizes[place + 1 :])):
                 return place

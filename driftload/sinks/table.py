@@ -226,7 +226,9 @@ class Snapshot:
 
     def folder(self, load: str, dataset: str) -> Location:
         loads = self.table.loads
-        return Location(self.table.spark, loads.note(load)["path"]) if load == ADOPTED else loads.root / load / dataset
+        if load == ADOPTED:
+            return Location(self.table.spark, loads.note(load)["path"])
+        return loads.folder(load) / dataset
 
     def superseded_folders(self) -> list[str]:
         """The table's own folders that rewrites have replaced. Only readers of an older snapshot still need them."""

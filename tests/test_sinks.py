@@ -11,6 +11,7 @@ from driftload.files import Draft, Location, NewFolder
 from driftload.jobs.loading import load_windows
 from driftload.operators.evolution import ADD_ONLY
 from driftload.operators.latest import window_winners
+from driftload.plans.drills import DrillFailure, FailsBeforeLastFile
 from driftload.reports.loads import whereabouts
 from driftload.schema import VARIANT_DEPTH
 from driftload.session import concurrently
@@ -36,12 +37,14 @@ def test_a_batch_appears_whole_or_not_at_all(spark, folder, tmp_path):
 def test_in_a_bucket_a_batch_counts_only_when_finished_and_no_folder_is_moved(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(Location, "move_to")
     batches = BatchFolder(Location(spark, str(tmp_path), is_bucket=True))
-    with pytest.raises(PySparkException):
-        batches.write("one", {"good": spark.range(3), "bad": spark.range(2).selectExpr("1 DIV id AS id")})
-    assert list(tmp_path.glob("one/good/*.parquet"))
+    with pytest.raises(DrillFailure):
+        BatchFolder(FailsBeforeLastFile(spark, str(tmp_path), is_bucket=True)).write("one", {"good": spark.range(3)})
+    assert list(tmp_path.glob("one/*/good/*.parquet"))
     assert "one" not in batches and batches.names() == batches.holding("good") == []
     assert batches.write("one", {"good": spark.range(2)})
     assert not batches.write("one", {"good": spark.range(5)})
+    monkeypatch.setattr(BatchFolder, "__contains__", lambda *_: False)
+    assert not batches.write("one", {"good": spark.range(7)})
     assert batches.read("good", "id BIGINT").count() == 2
 
 
