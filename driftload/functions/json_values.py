@@ -72,10 +72,10 @@ def comparison_key(value: str) -> str:
     return f"""coalesce(IF({is_string}, '"' || string({value}), {plain}), 'null')"""
 
 
-def with_fields(fields: Mapping[str, str]) -> Column:
+def with_fields(fields: Mapping[str, str], record: str = "record") -> Column:
     """The record with these top-level fields, given as SQL, in place of its own."""
-    has_own = " OR ".join(f"record[{sql.string(key)}] IS NOT NULL" for key in fields)
-    others = f"IF({has_own}, map_filter(record, (key, _) -> NOT {sql.is_one_of('key', fields)}), record)"
+    has_own = " OR ".join(f"{record}[{sql.string(key)}] IS NOT NULL" for key in fields)
+    others = f"IF({has_own}, map_filter({record}, (key, _) -> NOT {sql.is_one_of('key', fields)}), {record})"
     pairs = (f"{sql.string(key)}, nvl(CAST({value} AS VARIANT), parse_json('null'))" for key, value in fields.items())
     return F.expr(f"map_concat({others}, map({', '.join(pairs)}))")
 

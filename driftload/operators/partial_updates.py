@@ -12,22 +12,19 @@ FILLED_FIELDS = f"map_filter(record, (key, value) -> key != '{STAMP_FIELD}' AND
 
 
 def last_values(grouped: DataFrame, with_values: bool = True) -> DataFrame:
-    """One row per window group, whose ``fields`` hold the last non-null ``value`` of each top-level ``key``.
+    """Per window group and top-level ``key``, the last non-null ``value``.
 
-    ``inherited`` marks the fields that the group's last record lacks. What is gathered for a group is
-    one entry per key, however many records it has.
+    It is ``inherited`` if the group's last record lacks it.
     """
     # Spark keeps one row per key in each task before it shuffles. The hash in front makes its sort cheap.
     newest_first = Window.partitionBy(F.xxhash64(*WINDOW_GROUP, "key"), *WINDOW_GROUP, "key").orderBy(F.desc("sent"))
-    marked = "named_struct('key', field.key, 'value', field.value, 'inherited', field.sent < last_sent)"
-    fields = f"transform(filter(found, field -> field.key IS NOT NULL), field -> {marked})"
     return (
         _sent_values(grouped, with_values)
         .withColumn("place", F.row_number().over(newest_first))
         .where("place = 1")
-        .groupBy(F.xxhash64(*WINDOW_GROUP), *WINDOW_GROUP)
-        .agg(F.expr("collect_list(struct(sent, key, value)) AS found"))
-        .selectExpr(*WINDOW_GROUP, f"{sql.let('last_sent', 'array_max(found.sent)', fields)} AS fields")
+        .withColumn("group_hash", F.xxhash64(*WINDOW_GROUP))
+        .withColumn("inherited", F.col("sent") < F.max("sent").over(Window.partitionBy("group_hash", *WINDOW_GROUP)))
+        .where("key IS NOT NULL")
     )
 
 
@@ -46,9 +43,9 @@ def _sent_values(grouped: DataFrame, with_values: bool) -> DataFrame:
 
 def merge_fields(grouped: DataFrame) -> DataFrame:
     """One ``record`` per window group, made of each key's last non-null value."""
-    return last_values(grouped).selectExpr(
-        *WINDOW_GROUP,
-        "map_from_arrays(fields.key, fields.value) AS record",
-        "bigint(size(fields)) AS filled_keys",
-        "bigint(size(filter(fields, field -> field.inherited))) AS inherited_keys",
+    merged = last_values(grouped).groupBy("group_hash", *WINDOW_GROUP).agg(
+        F.expr("map_from_entries(collect_list(struct(key, value))) AS record"),
+        F.expr("count(*) AS filled_keys"),
+        F.expr("count_if(inherited) AS inherited_keys"),
     )
+    return merged.drop("group_hash")

@@ -6,7 +6,7 @@ What cannot become a ``record`` gets a ``reason`` instead; no payload raises an
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
@@ -184,6 +184,12 @@ def stamp(records: DataFrame) -> DataFrame:
     return records.withColumn("record", with_fields({STAMP_FIELD: stamp_text("publish_time")}))
 
 
+def stamped_as_sent() -> Column:
+    """A stamped record that has the column ``verbatim`` beside it, in that form if there is one."""
+    in_verbatim_form = with_fields({STAMP_FIELD: stamp_text("publish_time")}, members("verbatim"))
+    return F.when(F.isnull("verbatim"), F.col("record")).otherwise(in_verbatim_form)
+
+
 def parse_texts(rows: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """Add the ``record`` that the column ``text`` holds; null unless it is one JSON object."""
     return parse_strictly(rows, "record", record_type).drop("is_json")

@@ -97,7 +97,6 @@ def lost_values(messages: DataFrame, seconds: int) -> DataFrame:
     """Per day and top-level key: how many groups had a value that their last record lacks."""
     return (
         last_values(with_window_group(comparable_records(messages), seconds), with_values=False)
-        .selectExpr("window_start", "inline(fields)")
         .groupBy(date_label(), F.col("key").alias("column_name"))
         .agg(F.count("*").alias("groups_with_value"), F.count_if("inherited").alias("groups_losing"))
         .withColumn("loss_share", F.expr("groups_losing / groups_with_value"))

@@ -13,7 +13,7 @@ from driftload.functions.json_values import members
 from driftload.functions.times import date_label, file_label
 from driftload.functions.verbatim import unmarked
 from driftload.operators.latest import PUBLISH_ORDER
-from driftload.operators.payloads import stamp
+from driftload.operators.payloads import stamped_as_sent
 from driftload.session import cached
 
 # Gzip files cannot be split, so a file must stay small enough for the task that will read it.
@@ -69,7 +69,8 @@ def write_windows(
     Each line has all top-level keys of its window, null where the record lacks one. A window is
     spread over as many tasks and files as its size calls for, in the only shuffle of its records.
     """
-    records = _as_sent(winners)
+    as_sent = stamped_as_sent().alias("record"), F.isnotnull("verbatim").alias("is_verbatim")
+    records = winners.select("window_start", "id_key", *PUBLISH_ORDER, *as_sent)
     with cached(_window_layouts(records).select("*", date_label(), file_label(prefix, seconds))) as layouts:
         labels = F.min("file_label").alias("first"), F.max("file_label").alias("last")
         days = layouts.groupBy("dt").agg(F.sum("lines").alias("lines"), *labels).collect()
@@ -84,13 +85,6 @@ def write_windows(
         write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER, [day.dt for day in days])
 
 
-def _as_sent(winners: DataFrame) -> DataFrame:
-    """The winners with their verbatim form as ``record``, where they have one."""
-    return stamp(winners.withColumn("record", F.expr(f"nvl({members('verbatim')}, record)"))).selectExpr(
-        "window_start", "id_key", *PUBLISH_ORDER, "record", "verbatim IS NOT NULL AS is_verbatim"
-    )
-
-
 def _window_layouts(records: DataFrame) -> DataFrame:
     """Each window's ``keys`` and its ``lines``, counted by the stamp that all have."""
     return (

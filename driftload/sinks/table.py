@@ -28,7 +28,8 @@ from driftload.functions import sql
 from driftload.functions.json_values import RECORD_TYPE, column_name
 from driftload.functions.times import stamp_text
 from driftload.functions.typed_values import scalar_count
-from driftload.operators.payloads import DEAD_LETTERS, STAMP_FIELD, parse_strictly
+from driftload.functions.verbatim import unmarked
+from driftload.operators.payloads import DEAD_LETTERS, STAMP_FIELD, parse_strictly, stamped_as_sent
 from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, STRING, TIMESTAMP, Field, TableSchema
 from driftload.sinks.batches import BatchFolder, full_shelves, read_parquet
 
@@ -294,7 +295,11 @@ def stored_records(records: DataFrame, destination: str) -> DataFrame:
     A record is kept as the ``text`` that it came in. One that has no text of its own gets one, and is
     also kept ``exact``, because ``to_json`` writes the FLOAT ``2.0`` as the INTEGER ``2``.
     """
-    if "text" not in records.columns:
+    if "verbatim" in records.columns:
+        text = F.expr(f"IF(verbatim IS NULL, text, {unmarked('text')})")
+        records = records.withColumns({"text": F.to_json(stamped_as_sent()), "exact": F.col("record")})
+        records = records.withColumn("text", text)
+    elif "text" not in records.columns:
         records = records.selectExpr("*", "to_json(record) AS text", "record AS exact")
     return records.selectExpr(
         *_origin(records),

@@ -144,6 +144,15 @@ def test_a_feed_that_comes_in_steps_gives_the_same_table(spark, data_root):
     assert_same_rows(tuples(seen.rows().select(seen.stamp(), seen.value_count())), expected)
 
 
+def test_exact_numbers_reach_a_numeric_column_and_the_quarantine(table, inbox):
+    table.create(schema(field("n", "NUMERIC")))
+    inbox.send(message(1, 0, '[{"Id":"a","n":1.2345678901234567891234e13,"publish_time":1e0}, {"Id":"b","n":1e999}]'))
+    WindowedLoad(table, 3600, "chats").submit(inbox.read())
+    stamp = "2024-03-04 00:00:00.000000"
+    assert_rows(table.snapshot().columns(), "string(n), publish_time", [("12345678901234.567891234", stamp)])
+    assert_rows(table.snapshot().quarantine(), "text", [(f'{{"Id":"b","n":1e999,"publish_time":"{stamp}"}}',)])
+
+
 def test_a_stream_takes_any_year(spark, run, table, inbox, folder):
     times = [datetime(year, 12, 31, 23, 59, tzinfo=UTC) for year in (1, 1969, 2024, 9999)]
     inbox.send(*(change(time.year, 0, "a") | {"publish_time": time} for time in times))
