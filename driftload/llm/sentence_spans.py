@@ -22,6 +22,7 @@ from driftload.llm.corpus import document_key, stored, unpacked, valid_text
 
 # A line break or a full-width stop, or else another stop with any closing quotes and brackets, before white space.
 _SENTENCE_END = re.compile(r"""([.!?…\n。！？](?:(?<=[\n。！？])|["')\]”’»]*\s)\s*)""")
+_CLAUSE = re.compile(r".*?[,;:]\s+|.+", re.DOTALL)
 # With 96 bits, the trillions of spans of 100 TB are unlikely to hold one collision.
 _DIGEST_BYTES = 12
 _OUTCOME = "cleaned STRING, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
@@ -43,12 +44,21 @@ class SpanRule:
 
     A span has ``sentences`` sentences and ``min_bytes`` at least, since a few very short sentences
     recur by chance. A run of ``long_bytes`` is a span however few sentences it has, or passages with
-    little punctuation would escape.
+    little punctuation would escape. A sentence of over ``max_sentence_chars`` counts as its clauses, since
+    a passage that is pasted into long sentences would hide behind their other words.
     """
 
     sentences: int = 3
     min_bytes: int = 120
     long_bytes: int = 200
+    max_sentence_chars: int = 100
+
+    def split(self, text: str) -> list[str]:
+        return [
+            part
+            for sentence in split_sentences(text)
+            for part in (_CLAUSE.findall(sentence) if len(sentence.strip()) > self.max_sentence_chars else (sentence,))
+        ]
 
     def spans(self, sentences: list[str]) -> tuple[list[int], list[int], list[bytes]]:
         """First sentence, end and digest of the shortest span from each sentence and up to each, in text order.
@@ -109,7 +119,7 @@ def _repeats(documents: DataFrame, rule: SpanRule) -> DataFrame:
     """The ``key`` of each document with a repeated span, and as ``seen`` those digests that an earlier one has too."""
 
     def hash_spans(piece: pa.RecordBatch) -> list:
-        counts = [Counter(rule.spans(split_sentences(text))[2]) for text in piece["text"].to_pylist()]
+        counts = [Counter(rule.spans(rule.split(text))[2]) for text in piece["text"].to_pylist()]
         recurs = np.fromiter(chain.from_iterable(map(Counter.values, counts)), int) > 1
         return [np.repeat(piece["key"].to_numpy(), [*map(len, counts)]), [*chain.from_iterable(counts)], recurs]
 
@@ -123,7 +133,7 @@ def _repeats(documents: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def _cleaned(text: str, seen_elsewhere: Collection[bytes], rule: SpanRule) -> tuple[str, int, list]:
-    sentences = split_sentences(text)
+    sentences = rule.split(text)
     seen, covered = set(seen_elsewhere), np.zeros(len(sentences), bool)
     for start, stop, digest in zip(*rule.spans(sentences)):
         if digest in seen:
