@@ -35,6 +35,13 @@ def full_shelves(names: Iterable[str]) -> list[str]:
     return sorted(set(shelves).difference(newest.values()))
 
 
+def has_bucket_layout(batch: Location) -> bool | None:
+    """Whether a batch with a note was written as in a bucket; ``None`` if there is no such batch."""
+    if (batch / _NOTE).exists():
+        return False
+    return (batch / _COMMIT).exists() or None
+
+
 class BatchFolder:
     """A folder of named batches, each with Parquet datasets and a JSON note: ``NAME/DATASET/*.parquet``.
 

@@ -31,7 +31,7 @@ from driftload.functions.typed_values import scalar_count
 from driftload.functions.verbatim import unmarked
 from driftload.operators.payloads import DEAD_LETTERS, STAMP_FIELD, parse_strictly, stamped_as_sent
 from driftload.schema import FLOAT, INTEGER, SCALAR_COLUMNS, STRING, TIMESTAMP, Field, TableSchema
-from driftload.sinks.batches import BatchFolder, full_shelves, read_parquet
+from driftload.sinks.batches import BatchFolder, full_shelves, has_bucket_layout, read_parquet
 
 # What is known about where a row came from. ``route`` names the kind of job that wrote it.
 ORIGIN = {
@@ -75,7 +75,8 @@ class SchemaVersion:
 class Table:
     """The table ``table_id`` in a warehouse folder. It need not exist yet.
 
-    ``in_bucket`` overrides what the folder's file system suggests; see :class:`driftload.files.Location`.
+    For a new table, ``in_bucket`` overrides what the folder's file system suggests; see
+    :class:`driftload.files.Location`. An existing table keeps the layout that it has.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, table_id: str, in_bucket: bool | None = None):
@@ -83,6 +84,8 @@ class Table:
         self.table_id = table_id
         self.warehouse = Location(spark, warehouse, in_bucket)
         self.root = self.warehouse / folder_name(table_id)
+        if (layout := has_bucket_layout(self.root / f"schemas/{1:08d}")) is not None:
+            self.root.is_bucket = layout
         self.loads = BatchFolder(self.root / "loads")
         self._versions = BatchFolder(self.root / "schemas")
 

@@ -48,6 +48,13 @@ def test_in_a_bucket_a_batch_counts_only_when_finished_and_no_folder_is_moved(sp
     assert batches.read("good", "id BIGINT").count() == 2
 
 
+@pytest.mark.parametrize("in_bucket", [False, True])
+def test_a_table_keeps_its_layout_however_it_is_opened(spark, tmp_path, in_bucket):
+    stored = schema(field("a", "STRING"))
+    Table(spark, str(tmp_path), "a.b", in_bucket).create(stored)
+    assert Table(spark, str(tmp_path), "a.b", not in_bucket).schema() == stored
+
+
 def test_only_what_lies_in_a_new_folder_can_be_discarded(folder, tmp_path):
     (tmp_path / "other").mkdir()
     made = NewFolder(folder, "made")
