@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.functions import sql
 from driftload.operators.latest import PUBLISH_ORDER, WINDOW_GROUP, keep_last
 from driftload.operators.payloads import STAMP_FIELD
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from driftload.files import Location
 from driftload.functions import sql
-from driftload.functions.json_values import members
 from driftload.functions.times import date_label, file_label
 from driftload.functions.verbatim import unmarked
 from driftload.operators.latest import PUBLISH_ORDER
