@@ -1,12 +1,13 @@
 """Frames of documents, which have the columns ``doc_id`` and ``text`` and any others."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.session import scratch_folder
+from driftload.session import materialize, scratch_folder
 
-# Eight bytes each, and a few times that in a hash table.
-MAX_BROADCAST_IDS = 2_000_000
+# Of one or two numbers each, and a few times that in a hash table.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def valid_text() -> Column:
@@ -25,8 +26,11 @@ def document_key() -> Column:
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids``. Texts are shuffled only if the ids are too many to broadcast."""
-    ids = ids.select("doc_id")
-    return documents.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
+    return documents.join(_broadcast_if_few(ids.select("doc_id")), "doc_id", "left_semi")
+
+
+def _broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -49,14 +53,24 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
 
 
 def with_stored_position(documents: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 0 as they lie in their files, taken in order of name. Only counts are shuffled."""
-    split = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
-    serial = F.monotonically_increasing_id()
-    rows = documents.select(F.struct("*").alias("row"), split.alias("split"), serial.alias("serial"))
-    splits = rows.groupBy("split").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    shift = F.sum("size").over(Window.orderBy("split")) - F.col("size") - F.col("first")
-    numbered = rows.join(F.broadcast(splits.select("split", shift.alias("shift"))), "split")
-    return unpacked(numbered, **{name: F.col("serial") + F.col("shift")})
+    """Number the rows from 0 as they lie in their Parquet files, taken in order of name, from one count per file.
+
+    Rows that were not read straight from such files are stored first.
+    """
+    try:
+        rows = _with_places_in_files(documents)
+    except AnalysisException:
+        rows = _with_places_in_files(stored(documents, "ordered"))
+    files = rows.groupBy("file").agg((F.max("place") + 1).alias("size"))
+    before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
+    starts = materialize(files.select(F.xxhash64("file").alias("file"), before.alias("before")))
+    numbered = rows.withColumn("file", F.xxhash64("file")).join(_broadcast_if_few(starts), "file")
+    return unpacked(numbered, **{name: F.col("before") + F.col("place")})
+
+
+def _with_places_in_files(documents: DataFrame) -> DataFrame:
+    origin = documents.metadataColumn("_metadata")
+    return documents.select(F.struct("*").alias("row"), origin.file_path.alias("file"), origin.row_index.alias("place"))
 
 
 def unpacked(frame: DataFrame, **added: Column) -> DataFrame:

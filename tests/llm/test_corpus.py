@@ -22,7 +22,7 @@ def test_bytes_that_are_no_utf8_are_replaced(spark):
 
 @pytest.mark.parametrize("limit", [0, 10])
 def test_ids_select_the_same_documents_with_or_without_a_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", limit)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", limit)
     ids = frame(spark, [(1,), (1,), (None,), (9,)], "doc_id BIGINT")
     assert_rows(corpus.with_ids(documents(spark, ["a", "b"]), ids), "text", [("b",)])
 
@@ -33,9 +33,11 @@ def test_a_labelled_sample_keeps_its_bound(spark):
     assert len(sample) == 20 and all(label == doc_id % 3 < 2 for doc_id, label, _ in sample)
 
 
-def test_stored_positions_follow_files_and_their_splits(spark, settings, tmp_path):
+def test_stored_positions_follow_the_files_however_they_are_split(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1k"})
-    rows = spark.range(5000, numPartitions=3).selectExpr("id", "repeat(sha(string(id)), int(id % 3)) AS split")
+    rows = spark.range(5000, numPartitions=3).selectExpr("id", "repeat(sha(string(id)), int(id % 3)) AS _metadata")
     rows.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/rows")
-    numbered = corpus.with_stored_position(spark.read.parquet(f"{tmp_path}/rows"), "position")
-    assert sorted(tuples(numbered, "id", "position")) == [(number, number) for number in range(5000)]
+    for source in (spark.read.parquet(f"{tmp_path}/rows"), rows):
+        numbered = corpus.with_stored_position(source, "position")
+        settings({"spark.sql.files.maxPartitionBytes": "30k"})
+        assert sorted(tuples(numbered, "id", "position")) == [(number, number) for number in range(5000)]
