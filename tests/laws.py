@@ -4,8 +4,8 @@ import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+from tests.brute_force import loads
 from tests.brute_force import model as m
-from tests.brute_force.loads import backlog_hours, windowed_load_restart
 
 
 def _identified(t):
@@ -84,14 +84,14 @@ def realtime_load_wall_clock(t, rows):
 
 
 def load_to_bucket(t, rows):
-    assert sorted(row[:4] for row in rows) == sorted(row[:4] for row in windowed_load_restart(t))
+    assert sorted(row[:4] for row in rows) == sorted(row[:4] for row in loads.windowed_load_restart(t))
     shares_seen = [seen / loaded for _, _, loaded, _, seen in sorted(rows) if loaded]
     assert shares_seen == sorted(shares_seen, reverse=True)
     assert set(shares_seen) == ({0, 1} if rows else set())
 
 
 def export_warehouse_schemas(t, rows):
-    final = {destination: schema for destination, *_, schema in backlog_hours(t)}
+    final = {destination: schema for destination, *_, schema in loads.backlog_hours(t)}
     assert sorted(table_id for table_id, _, _ in rows) == sorted(final)
     for table_id, paths_added, schema_json in rows:
         types, exported = final[table_id].types, m.Schema().read(json.loads(schema_json))
