@@ -175,36 +175,45 @@ def _cue_evidence(symbols: np.ndarray, starts: np.ndarray, is_toxic: np.ndarray,
 
     A run counts once per context and a few times per owning text, so neither repeats nor copies make a cue.
     """
-    in_toxic = np.repeat(is_toxic, np.diff(starts, append=len(symbols)))
-    toxic, clean = (np.flatnonzero(side & (symbols != PADDING)) for side in (in_toxic, ~in_toxic))
-    share, evidence = len(toxic) / (len(toxic) + len(clean)), np.zeros(len(symbols), np.float32)
-    owner = owners[starts.searchsorted(toxic, "right") - 1]
+    sizes = np.diff(starts, append=len(symbols))
+    in_toxic = np.repeat(is_toxic, sizes)
+    toxic, clean = in_toxic & (symbols != PADDING), ~in_toxic & (symbols != PADDING)
+    share, evidence = toxic.sum() / (toxic.sum() + clean.sum()), np.zeros(len(symbols), np.float32)
+    owner = np.repeat(owners.astype(np.int32), sizes)[toxic]
     for length in _CUE_LENGTHS:
-        runs, kind = np.unique(_runs(symbols, toxic, length), return_inverse=True)
+        runs = np.unique(_runs(symbols, toxic, 0, length))
+        kind = runs.searchsorted(_runs(symbols, toxic, 0, length)).astype(np.int32)
         found = _MAX_CUES_PER_TEXT * _distinct_per_kind(kind, owner)
         for aside in (-WINDOW // 2, length + 2):
-            found = np.minimum(found, _distinct_per_kind(kind, _runs(symbols, toxic + aside, min(_CUE_LENGTHS))))
-        clean_runs = np.sort(_runs(symbols, clean, length))
-        elsewhere = clean_runs.searchsorted(runs, "right") - clean_runs.searchsorted(runs)
+            found = np.minimum(found, _distinct_per_kind(kind, _runs(symbols, toxic, aside, min(_CUE_LENGTHS))))
+        elsewhere = _occurrences(runs, _runs(symbols, clean, 0, length))
         rate = found / (found + elsewhere + 0.5)
         odds = found * np.log(rate / share) + elsewhere * np.log((1 - rate) / (1 - share))
         is_lifted = rate / (1 - rate) >= _MIN_CUE_LIFT * share / (1 - share)
-        evidence[toxic] = np.maximum(evidence[toxic], np.where(is_lifted, odds, rate)[kind])
+        evidence[toxic] = np.maximum(evidence[toxic], np.where(is_lifted, odds, rate).astype(np.float32)[kind])
     return evidence
 
 
-def _runs(symbols: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """The symbols from each place on, as the digits of one number."""
-    runs = np.zeros(len(places), np.int64)
-    for step in range(length):
+def _runs(symbols: np.ndarray, where: np.ndarray, offset: int, length: int) -> np.ndarray:
+    """The symbols from ``offset`` after each of the marked places on, as the digits of one number."""
+    runs = np.zeros(where.sum(), np.int64)
+    for step in range(offset, offset + length):
         runs *= SYMBOLS
-        runs += np.roll(symbols, -step)[places]
+        runs += np.roll(symbols, -step)[where]
     return runs
 
 
+def _occurrences(wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How often each of ``wanted`` is among ``values``, which are sorted in place."""
+    values.sort()
+    return values.searchsorted(wanted, "right") - values.searchsorted(wanted)
+
+
 def _distinct_per_kind(kinds: np.ndarray, values: np.ndarray) -> np.ndarray:
-    pairs = np.sort(kinds << 32 | values)
-    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32)
+    pairs = np.column_stack((values.astype("<i4"), kinds.astype("<i4", copy=False)))
+    packed = pairs.view("<i8").ravel()
+    packed.sort()
+    return np.bincount(pairs[np.append(True, packed[1:] != packed[:-1]), 1])
 
 
 def _peaks(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
