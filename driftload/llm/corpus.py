@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from driftload.session import materialize, scratch_folder
 
-# Of one or two numbers each, and a few times that in a hash table.
+# Some tens of megabytes in a hash table.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -26,10 +26,11 @@ def document_key() -> Column:
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids``. Texts are shuffled only if the ids are too many to broadcast."""
-    return documents.join(_broadcast_if_few(ids.select("doc_id")), "doc_id", "left_semi")
+    return documents.join(broadcast_if_few(ids.select("doc_id")), "doc_id", "left_semi")
 
 
-def _broadcast_if_few(numbers: DataFrame) -> DataFrame:
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """Mark rows of a few numbers for a broadcast if there are not too many; a join shuffles otherwise."""
     return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
 
 
@@ -64,7 +65,7 @@ def with_stored_position(documents: DataFrame, name: str) -> DataFrame:
     files = rows.groupBy("file").agg((F.max("place") + 1).alias("size"))
     before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
     starts = materialize(files.select(F.xxhash64("file").alias("file"), before.alias("before")))
-    numbered = rows.withColumn("file", F.xxhash64("file")).join(_broadcast_if_few(starts), "file")
+    numbered = rows.withColumn("file", F.xxhash64("file")).join(broadcast_if_few(starts), "file")
     return unpacked(numbered, **{name: F.col("before") + F.col("place")})
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload.functions.columns import constant_frame
-from driftload.llm.corpus import unpacked
+from driftload.llm.corpus import broadcast_if_few, unpacked
 from driftload.session import materialize, shuffle_width
 
 # In a mapping of weights, this key stands for all sources that the mapping does not name, and for null.
@@ -46,7 +46,8 @@ def schedule(documents: DataFrame, weights: Weights, block_size: int = 1, seed:
     decide the order within a source, or the whole row where ids are null or equal. Repeated rows each get a place.
     """
     spark, sources = documents.sparkSession, sorted(weights, key=lambda source: (source is OTHERS, source or ""))
-    rows = _in_hash_ranges(documents, sources, seed)
+    width = shuffle_width(spark)
+    rows = _in_hash_ranges(documents, sources, width, seed)
     ranges = materialize(rows.groupBy("stream", "range").count())
     sizes = dict(ranges.groupBy("stream").sum("count").collect())
     parts = whole_parts({stream: weights[source] for stream, source in enumerate(sources) if stream in sizes})
@@ -57,7 +58,7 @@ def schedule(documents: DataFrame, weights: Weights, block_size: int = 1, seed:
     shares = [{"stream": stream, "part": part} for stream, part in parts.items()]
     turns = [{"stream": stream, "turn": turn, "at": at} for stream in slots for turn, at in enumerate(slots[stream])]
     placed = (
-        _ranked(rows, ranges)
+        _ranked(rows, ranges, width)
         .join(F.broadcast(constant_frame(spark, shares, "stream INT, part BIGINT")), "stream", "left")
         .withColumn("block", F.expr(f"IF(part IS NULL, NULL, rank div {block_size})"))
         .withColumn("turn", F.expr("block % part"))
@@ -127,7 +128,7 @@ def period_slots(parts: Mapping[int, int]) -> dict[int, list[int]]:
     return slots
 
 
-def _in_hash_ranges(documents: DataFrame, sources: list[str | None], seed: int) -> DataFrame:
+def _in_hash_ranges(documents: DataFrame, sources: list[str | None], width: int, seed: int) -> DataFrame:
     """Each ``row`` with the number of its source as ``stream``, its ``draw``, and the ``range`` of draws it is in."""
     spark = documents.sparkSession
     named = [{"source": source, "stream": stream} for stream, source in enumerate(sources) if source is not OTHERS]
@@ -136,13 +137,17 @@ def _in_hash_ranges(documents: DataFrame, sources: list[str | None], seed: int)
         documents.select(F.struct("*").alias("row"), F.col("source").cast("string"), draw.alias("draw"))
         .join(F.broadcast(constant_frame(spark, named, "source STRING, stream INT")), "source", "left")
         .withColumn("stream", F.coalesce("stream", F.lit(len(named))))
-        .withColumn("range", F.expr(f"draw div {((1 << 63) - 1) // shuffle_width(spark)}"))
+        .withColumn("range", F.expr(f"int(draw div {((1 << 63) - 1) // width})"))
     )
 
 
-def _ranked(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add ``rank``, each row's place in its stream by draw, from the ``count`` of rows in each of the ``ranges``."""
+def _ranked(rows: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
+    """Add ``rank``, each row's place in its stream by draw, from the ``count`` of rows in each of the ``ranges``.
+
+    Each task takes one range of all streams, and so the same share of the rows however large a stream is.
+    """
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
-    by_draw = Window.partitionBy("stream", "range").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
-    started = rows.join(ranges.select("stream", "range", before.alias("before")), ["stream", "range"])
+    by_draw = Window.partitionBy("range", "stream").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
+    starts = broadcast_if_few(ranges.select("stream", "range", before.alias("before")))
+    started = rows.join(starts, ["stream", "range"]).repartitionById(width, F.col("range"))
     return started.withColumn("rank", F.col("before") + F.row_number().over(by_draw) - 1)

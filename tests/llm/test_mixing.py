@@ -96,4 +96,4 @@ def test_balanced_weights_cut_the_hot_source_and_pool_the_tiny_ones(spark):
 def test_rows_are_placed_without_python_and_never_by_source_alone(spark):
     plan = plan_of(schedule(corpus(spark, {"a": 3}), {"a": 1}))
     assert not re.search("Python|Arrow|SinglePartition|NestedLoop", plan)
-    assert re.search(r"row_number\(\) windowspecdefinition\(stream#\d+, range#", plan)
+    assert re.search(r"row_number\(\) windowspecdefinition\(range#\d+, stream#", plan)
