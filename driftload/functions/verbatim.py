@@ -12,20 +12,23 @@ from driftload.functions import sql
 MARK = "\ufdd0"
 NUMBER_MARK = f"{MARK}n"
 
-_SURROGATE_OR_MARK = r"\\u(?i:d[89a-f][0-9a-f]{2}|fdd0)"
-_MAY_CHANGE = sql.string(rf"[:,\[]\s*+-?[0-9](?:[0-9.]{{38}}|[0-9.]*+[eE])|{_SURROGATE_OR_MARK}|{MARK}")
+_SPECIAL_CODE = "u(?i:d[89a-f][0-9a-f]{2}|fdd0)"
+_SURROGATE_OR_MARK = rf"\\{_SPECIAL_CODE}"
+_LONG_OR_EXPONENT = r"-?\d(?:[\d.]{38}|[\d.]*+[eE])"
+# This scans every message. With one class of characters in front, most places fail at the first test.
+_MAY_CHANGE = sql.string(rf"[:,\[\\](?:\s*+{_LONG_OR_EXPONENT}|{_SPECIAL_CODE})")
 # A whole surrogate pair, any other escape, or a run without one.
 _ESCAPE_TOKEN = sql.string(r"(?s)\\u(?i:d[89ab]..)\\u(?i:d[c-f]..)|\\u....|\\.|[^\\]++")
 # A string, a number, or a run of anything else.
 TOKEN = sql.string(r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++')
-_CHANGED_NUMBER = sql.string(r"^-?\d(?:[\d.]{38}|[\d.]*+[eE])")
+_CHANGED_NUMBER = sql.string(f"^{_LONG_OR_EXPONENT}")
 # No double has its point further from its first digit.
 _MAX_PLAIN_PLACES = 400
 
 
 def may_change(text: str) -> str:
     """SQL for a cheap test that holds for every JSON array or object with such values, and for few others."""
-    return f"{text} RLIKE {_MAY_CHANGE}"
+    return f"({text} RLIKE {_MAY_CHANGE} OR contains({text}, {sql.string(MARK)}))"
 
 
 def marked(text: str) -> str:
