@@ -15,27 +15,47 @@ from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, NULL, RECORD, STRIN
 
 RECORD_TYPE = "MAP<STRING, VARIANT>"
 
-# JSON types by the names that ``schema_of_variant`` gives them, commonest first.
-_TYPES = {
-    "STRING": STRING,
-    "BIGINT": INTEGER,
-    "OBJECT": RECORD,
-    "DECIMAL": FLOAT,
-    "ARRAY": ARRAY,
-    "BOOLEAN": BOOLEAN,
-    "VOID": NULL,
-    "DOUBLE": FLOAT,
-}
+# The JSON types of scalars by the names that ``schema_of_variant`` gives them, commonest first.
+_TYPES = {"STRING": STRING, "BIGINT": INTEGER, "DECIMAL": FLOAT, "BOOLEAN": BOOLEAN, "VOID": NULL, "DOUBLE": FLOAT}
 # A double in text written by ``to_json``.
 _DOUBLE = sql.string(r"^-?\d+\.(0$|\d+E)")
 _END_OF_DOUBLE = sql.string(r"\.(?:0\b|\d++E)")
 _TRAILING_ZEROS = sql.string(r"\.?0++$")
+# Options of Spark's JSON reader: nothing beyond RFC 8259, and strings and numbers of any length.
+_STRICT_AND_UNLIMITED = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    f"'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"
+)
+
+
+def first_value(text: str) -> str:
+    """SQL for the JSON value that a text starts with; null if there is none.
+
+    ``try_parse_json`` takes no options, and would refuse long strings and numbers. The limit of 1000 levels
+    stays: Spark builds a value by recursion, and a stack overflow ends the executor.
+    """
+    return f"from_json({text}, 'VARIANT', {_STRICT_AND_UNLIMITED})"
 
 
 def json_type(value: str) -> str:
-    """SQL for the type of a value as it was written: ``2`` is INTEGER, ``2.0`` FLOAT and ``"2"`` STRING."""
+    """SQL for the type of a value as it was written: ``2`` is INTEGER, ``2.0`` FLOAT and ``"2"`` STRING.
+
+    Containers are told by casts that do not look inside them. ``schema_of_variant`` would describe all that
+    they hold, and overflow the stack on some hundreds of levels.
+    """
     by_initials = ", ".join(f"'{name[:2]}', '{kind}'" for name, kind in _TYPES.items())
-    return f"map({by_initials})[left(schema_of_variant({value}), 2)]"
+    return f"""
+        CASE
+            WHEN try_cast({value} AS STRUCT<>) IS NOT NULL THEN '{RECORD}'
+            WHEN try_cast({value} AS ARRAY<STRUCT<>>) IS NOT NULL THEN '{ARRAY}'
+            ELSE map({by_initials})[left(schema_of_variant({value}), 2)]
+        END
+    """
+
+
+def has_type(value: str, *kinds: str) -> str:
+    """SQL for whether a value's :func:`json_type` is one of these."""
+    return f"array_contains(array({', '.join(map(sql.string, kinds))}), {json_type(value)})"
 
 
 def members(value: str) -> str:
@@ -68,7 +88,7 @@ def comparison_key(value: str) -> str:
     spelled = f"array_join(transform(regexp_extract_all(json, {TOKEN}, 0), token -> {token}), '')"
     needs_spelling = f"contains(json, {mark}) OR contains(json, '.') AND json RLIKE {_END_OF_DOUBLE}"
     plain = sql.let("json", f"to_json({value})", f"IF({needs_spelling}, {spelled}, json)")
-    is_string = f"schema_of_variant({value}) = 'STRING' AND NOT startswith(string({value}), {mark})"
+    is_string = f"{has_type(value, STRING)} AND NOT startswith(string({value}), {mark})"
     return f"""coalesce(IF({is_string}, '"' || string({value}), {plain}), 'null')"""
 
 
@@ -118,5 +138,5 @@ def column_name(path: str) -> str:
 
 def _scalar_at(path: str, as_type: str, *kinds: str) -> Column:
     value = value_at(path)
-    scalar = f"IF({sql.is_one_of(json_type(value), kinds)}, try_cast({value} AS {as_type}), NULL)"
+    scalar = f"IF({has_type(value, *kinds)}, try_cast({value} AS {as_type}), NULL)"
     return F.expr(scalar).alias(column_name(path))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from driftload.functions import sql
-from driftload.functions.columns import with_costly_column
-from driftload.functions.json_values import elements, json_type, members
 from driftload.functions.column_types import column_value
+from driftload.functions.columns import with_costly_column
+from driftload.functions.json_values import elements, first_value, has_type, members
 from driftload.functions.typed_values import rewrite_scalars
 from driftload.functions.verbatim import marked, may_change
 from driftload.operators.fit import AFTER_ALL_WINDOWS
@@ -61,8 +61,8 @@ def _with_all_digits(records: DataFrame) -> Column:
     """Each record as a VARIANT, in verbatim form where that is known and the record is still what its text says."""
     forms = ["to_variant_object(record)"]
     if "text" in records.columns:
-        is_unchanged = f"to_json({members('try_parse_json(text)')}) = to_json(record)"
-        forms.insert(0, f"IF({may_change('text')} AND {is_unchanged}, try_parse_json({marked('text')}), NULL)")
+        is_unchanged = f"to_json({members(first_value('text'))}) = to_json(record)"
+        forms.insert(0, f"IF({may_change('text')} AND {is_unchanged}, {first_value(marked('text'))}, NULL)")
     if "verbatim" in records.columns:
         own = f"IF(key = '{STAMP_FIELD}', value, nvl({members('verbatim')}[key], value))"
         forms.insert(0, f"nvl2(verbatim, to_variant_object(transform_values(record, (key, value) -> {own})), NULL)")
@@ -101,7 +101,8 @@ def _conversion(schema: TableSchema, field: Field) -> str:
         converted = _or_unchanged([_conversion(schema, element) for element in schema.children(field.path)])
         return f"to_variant_object(transform({elements('value')}, value -> {converted}))"
     if field.type == STRING:
-        return f"IF({sql.is_one_of(json_type('value'), (INTEGER, BOOLEAN))}, CAST(to_json(value) AS VARIANT), NULL)"
-    is_bare = f"{json_type('value')} = '{STRING}' AND string(value) RLIKE {_BARE_LITERAL}"
-    is_taken = sql.is_one_of(json_type("parsed"), filter(field.takes, SCALARS))
-    return sql.let("parsed", f"IF({is_bare}, try_parse_json(string(value)), NULL)", f"IF({is_taken}, parsed, NULL)")
+        return f"IF({has_type('value', INTEGER, BOOLEAN)}, CAST(to_json(value) AS VARIANT), NULL)"
+    is_bare = f"{has_type('value', STRING)} AND string(value) RLIKE {_BARE_LITERAL}"
+    is_taken = has_type("parsed", *filter(field.takes, SCALARS))
+    parsed = f"IF({is_bare}, {first_value('string(value)')}, NULL)"
+    return sql.let("parsed", parsed, f"IF({is_taken}, parsed, NULL)")

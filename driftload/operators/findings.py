@@ -5,25 +5,24 @@ feed, most records have none. Both the growth of the schema and the verdict on e
 from the findings, so neither walks the record again and neither moves it.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 
 from driftload.functions import sql
+from driftload.functions.column_types import column_value, is_base64, text_type
 from driftload.functions.columns import with_costly_column
 from driftload.functions.json_paths import nodes, terms
-from driftload.functions.json_values import members
-from driftload.functions.column_types import column_value, is_base64, text_type
+from driftload.functions.json_values import elements, has_type, members
 from driftload.schema import (
     ARRAY,
-    BOOLEAN,
     BYTES,
-    ELEMENTS,
+    CONTAINERS,
     FIELD_TYPES,
     FLOAT,
     INTEGER,
+    NULL,
     NUMERIC,
     RECORD,
+    SCALARS,
     STRING,
     TEMPORAL,
     Field,
@@ -33,16 +32,8 @@ from driftload.schema import (
 # The type of the finding for a required field without a value.
 MISSING = "MISSING"
 
-# How ``schema_of_variant`` describes the values that a scalar field takes.
-_SCALAR_DESCRIPTIONS = {
-    STRING: "STRING",
-    BOOLEAN: "BOOLEAN",
-    INTEGER: "BIGINT",
-    FLOAT: r"DECIMAL\(\d+,\d+\)|BIGINT|DOUBLE",
-}
-_NO_MATCH = "(?!)"
-# An object with more fields than this is quicker to walk than to match.
-_MAX_DESCRIBED_FIELDS = 200
+# Values that reach deeper are left to the walk, whose plan is the same for any depth.
+_LEVELS_TESTED_IN_PLACE = 3
 
 
 def inspect(records: DataFrame, schema: TableSchema, detect_times: bool = False) -> DataFrame:
@@ -76,50 +67,32 @@ def _with_refined_types(found: str, schema: TableSchema, detect_times: bool) ->
     return f"transform({found}, node -> named_struct('path', node.path, 'type', {kind}, 'value', node.value))"
 
 
-def _suspects(schema: TableSchema) -> str:
-    """The record without the top-level values that are certain to fit, since walking is the costly part.
+def _suspects(schema: TableSchema, fields: str = "record", parent: str | None = None) -> str:
+    """The ``fields`` of the object at ``parent`` without those that are certain to fit, which need not be walked."""
+    # Fields that are tested alike share a branch, which keeps the plan of a wide table small.
+    keys_by_test: dict[str, list[str]] = {}
+    for field in schema.children(parent):
+        keys_by_test.setdefault(_surely_fits(schema, field), []).append(field.key)
+    branches = " ".join(f"WHEN {sql.is_one_of('key', keys)} THEN {test}" for test, keys in keys_by_test.items())
+    return f"map_filter({fields}, (key, value) -> CASE {branches} END IS NOT TRUE)" if branches else fields
 
-    One call to ``schema_of_variant`` describes a whole value, like ``OBJECT<lat: DOUBLE, tags: ARRAY<STRING>>``.
-    """
-    keys_by_pattern: dict[str, list[str]] = {}
-    for field in schema.children():
-        keys_by_pattern.setdefault(_fitting_description(schema, field), []).append(field.key)
-    branches = " ".join(
-        f"WHEN {sql.is_one_of('key', keys)} THEN schema_of_variant(value) NOT RLIKE {sql.string(f'^{pattern}$')}"
-        for pattern, keys in keys_by_pattern.items()
-    )
-    return f"map_filter(record, (key, value) -> CASE {branches} ELSE true END)" if branches else "record"
 
-
-def _fitting_description(schema: TableSchema, field: Field) -> str:
-    """A pattern for descriptions that only values without findings have. It need not match all of those."""
+def _surely_fits(schema: TableSchema, field: Field) -> str:
+    """A test that only a ``value`` without findings passes. Not all of those need to."""
+    if field.type not in CONTAINERS:
+        return has_type("value", *filter(field.takes, SCALARS), NULL)
     below = schema.children(field.path)
-    if field.is_variant:
-        options = [_NO_MATCH]
-    elif field.type == ARRAY:
-        options = [f"ARRAY<{_fitting_description(schema, element)}>" for element in below]
-    elif field.type != RECORD:
-        options = [_SCALAR_DESCRIPTIONS.get(field.type, _NO_MATCH)]
-    elif _is_described_exactly(field, below):
-        options = [_object_description(schema, below)]
-    else:
-        options = [_NO_MATCH]
-    return f"(?:{'|'.join(options if field.required else [*options, 'VOID'])})"
-
-
-def _object_description(schema: TableSchema, fields: list[Field]) -> str:
-    """An object's keys are described in sorted order. Only the required ones must be there."""
-    listed = (
-        f"(?:{field.key}: {_fitting_description(schema, field)}(?:, )?+){'' if field.required else '?+'}"
-        for field in sorted(fields, key=lambda field: field.key)
-    )
-    return f"OBJECT<{''.join(listed)}>"
+    if not below or field.depth >= _LEVELS_TESTED_IN_PLACE:
+        return "is_variant_null(value)"
+    if field.type == ARRAY:
+        return f"is_variant_null(value) OR forall({elements('value')}, value -> {_surely_fits(schema, *below)})"
+    required = (f"NOT {_lacks(members('value'), sql.string(member.key))}" for member in below if member.required)
+    all_fit = f"size({_suspects(schema, members('value'), field.path)}) = 0"
+    return f"is_variant_null(value) OR {' AND '.join([all_fit, *required])}"
 
 
-def _is_described_exactly(field: Field, below: list[Field]) -> bool:
-    """The objects of an array share one description, which hides their differences, and unusual keys get quoted."""
-    has_plain_keys = all(re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", member.key) for member in below)
-    return ELEMENTS not in field.path and has_plain_keys and len(below) <= _MAX_DESCRIBED_FIELDS
+def _lacks(fields: str, key: str) -> str:
+    return f"({fields}[{key}] IS NULL OR is_variant_null({fields}[{key}]))"
 
 
 def _uncovered(schema: TableSchema) -> str:
@@ -132,15 +105,12 @@ def _uncovered(schema: TableSchema) -> str:
 
 def _unmet(schema: TableSchema) -> str:
     """A finding for each required field that the record, or an object ``found`` in it, lacks."""
-
-    def lacks(fields: str) -> str:
-        return f"nvl(schema_of_variant({fields}[need.key]), 'VOID') = 'VOID'"
-
     required = sql.constant(
         [{"path": field.path, "parent": field.parent, "key": field.key} for field in schema.fields if field.required],
         "ARRAY<STRUCT<path: STRING, parent: STRING, key: STRING>>",
     )
-    holder_lacks = f"node.path = need.parent AND node.type = '{RECORD}' AND {lacks(members('node.value'))}"
-    is_unmet = f"IF(need.parent IS NULL, {lacks('record')}, exists(found, node -> {holder_lacks}))"
+    is_holder = f"node.path = need.parent AND node.type = '{RECORD}'"
+    holder_lacks = f"{is_holder} AND {_lacks(members('node.value'), 'need.key')}"
+    is_unmet = f"IF(need.parent IS NULL, {_lacks('record', 'need.key')}, exists(found, node -> {holder_lacks}))"
     unmet = f"filter({required}, need -> {is_unmet})"
     return f"transform({unmet}, need -> named_struct('path', need.path, 'type', '{MISSING}'))"

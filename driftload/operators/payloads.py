@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions import sql
 from driftload.functions.columns import with_costly_column
-from driftload.functions.json_values import RECORD_TYPE, json_type, members, with_fields
+from driftload.functions.json_values import RECORD_TYPE, first_value, json_type, members, with_fields
 from driftload.functions.times import stamp_text
 from driftload.functions.verbatim import marked, may_change
 from driftload.schema import STRING
@@ -62,8 +62,9 @@ def parse_strictly(rows: DataFrame, name: str, as_type: str, verbatim: bool = Fa
     places = {name: 0, "verbatim": 2} if verbatim else {name: 0}
     values = (f"IF({is_json}, try_variant_get(sealed, '$[{place}]', '{as_type}'), NULL)" for place in places.values())
     end = f"IF({may_change('text')}, concat(',', {marked('text')}, ']'), ']')" if verbatim else "']'"
+    sealed = first_value(f"concat('[', text, ',', string(xxhash64(text)), {end})")
     return (
-        rows.selectExpr("*", f"try_parse_json(concat('[', text, ',', string(xxhash64(text)), {end})) AS sealed")
+        rows.selectExpr("*", f"{sealed} AS sealed")
         .selectExpr("*", f"inline(array(struct({is_json}, {', '.join(values)}))) AS (is_json, {', '.join(places)})")
         .drop("sealed")
     )

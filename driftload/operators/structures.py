@@ -11,6 +11,18 @@ from driftload.functions.json_paths import nodes, terms
 from driftload.functions.json_values import members
 from driftload.operators.latest import PUBLISH_ORDER
 
+# ``schema_of_variant`` overflows the stack at about four times this depth. What may be deeper is walked instead.
+_DESCRIBED_LEVELS = 256
+
+
+def with_depth_hint(messages: DataFrame) -> DataFrame:
+    """Add ``may_be_deep``, which spares :func:`sightings` writing out each record to see how deep it can be."""
+    return messages.selectExpr("*", f"{_has_many_containers('string(data)')} AS may_be_deep")
+
+
+def _has_many_containers(text: str) -> str:
+    return f"octet_length({text}) - octet_length(replace(replace({text}, '{{'), '[')) > {_DESCRIBED_LEVELS}"
+
 
 def distinct_structures(records: DataFrame, *groups: str, **aggregates: str) -> DataFrame:
     """One example of the packed records in each group that have the same types at the same paths, equally often.
@@ -30,14 +42,14 @@ def sightings(records: DataFrame, *groups: str) -> DataFrame:
     Those of top-level arrays are therefore described one by one, and a record with deeper arrays is walked.
     """
     arrays = "array_compact(map_values(try_cast(record AS MAP<STRING, ARRAY<VARIANT>>)))"
-    described = records.selectExpr(
-        "*",
-        "schema_of_variant(record) AS outline",
-        f"transform({arrays}, elements -> transform(elements, element -> schema_of_variant(element))) AS arrays",
+    by_element = f"transform({arrays}, elements -> transform(elements, element -> schema_of_variant(element)))"
+    hint = "may_be_deep" if "may_be_deep" in records.columns else "true"
+    described = records.selectExpr("*", f"{hint} AND {_has_many_containers('to_json(record)')} AS is_deep").selectExpr(
+        "*", "IF(is_deep, '', schema_of_variant(record)) AS outline", f"IF(is_deep, array(), {by_element}) AS arrays"
     )
     descriptions = "concat_ws('', outline, flatten(arrays))"
     arrays_named = f"octet_length({descriptions}) - octet_length(replace({descriptions}, 'ARRAY<', 'ARRAY'))"
-    walked = f"IF({arrays_named} > size(arrays), to_json({terms(nodes(of=members('record')))}), '')"
+    walked = f"IF(is_deep OR {arrays_named} > size(arrays), to_json({terms(nodes(of=members('record')))}), '')"
     listed = "transform(arrays, elements -> array_join(elements, ','))"
     structure = f"unhex(md5(concat_ws(';', outline, {listed}, {walked}))) AS structure"
     both = f"stack(2, struct({', '.join(PUBLISH_ORDER)}), NULL, NULL, record) AS (sent, example)"

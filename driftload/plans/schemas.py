@@ -14,7 +14,7 @@ from driftload.operators.fit import clashes
 from driftload.operators.inference import infer_fields, temporal_fields
 from driftload.operators.latest import window_winners
 from driftload.operators.payloads import PACKED, array_records, object_records, parse_texts, stamp
-from driftload.operators.structures import distinct_structures
+from driftload.operators.structures import distinct_structures, with_depth_hint
 from driftload.plans.workspace import Workspace
 from driftload.reports import drift
 from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, STRING, TableSchema
@@ -23,7 +23,7 @@ from driftload.sources.dataset import CHATS, Dataset, by_feed
 
 
 def _packed_changes(data: Dataset) -> DataFrame:
-    return array_records(data.changes(), PACKED)
+    return array_records(with_depth_hint(data.changes()), PACKED)
 
 
 def stored_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     feed's records.
     """
     data = Dataset(spark, data_dir)
-    cases = object_records(data.cases(), PACKED)
+    cases = object_records(with_depth_hint(data.cases()), PACKED)
     timeline = drift.type_timeline(by_feed(_packed_changes(data), cases), HOUR)
     stamped = timeline.withColumns({name: stamp_label(name) for name in ("first_seen", "last_seen")})
     return stamped.withColumnRenamed("window_count", "hour_count")

@@ -32,6 +32,8 @@ SCHEMA_REPORTS = {
     "sampled_schema_misses": 1,
     "schema_drift_timeline": 2,
 }
+# How a parse of payloads shows in a plan.
+PARSE = "from_json(VariantType"
 
 
 @pytest.fixture
@@ -53,7 +55,7 @@ def sample(spark, data_root):
 )
 def test_a_payload_is_read_and_parsed_once_and_in_the_jvm(sample, plan_of, name):
     plan = plan_of(sample(name))
-    assert plan.count("FileScan") == plan.count("parseJson") == 1
+    assert plan.count("FileScan") == plan.count(PARSE) == 1
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
@@ -86,7 +88,7 @@ def whole_plan(sample, plan_of, monkeypatch):
 def test_reports_reduce_messages_before_they_drop_copies(whole_plan, name):
     plan = whole_plan(name)
     assert "first(data" not in plan
-    assert "sha2(" in plan if name == "changed_fields" else plan.count("parseJson") == SCHEMA_REPORTS[name]
+    assert "sha2(" in plan if name == "changed_fields" else plan.count(PARSE) == SCHEMA_REPORTS[name]
 
 
 def test_windows_that_are_loaded_already_are_skipped_in_the_scan(table, inbox, plan_of, settings):
@@ -119,7 +121,7 @@ def test_testing_records_against_a_schema_moves_none_of_them(spark, data_root, p
     data = Dataset(spark, str(data_root / "sf0.001"))
     judged = judge_against(object_records(data.read("case_messages")), data.schema(CASES))
     plan = plan_of(judged.where("reason IS NULL"))
-    assert "Exchange" not in plan and plan.count("parseJson") == 1
+    assert "Exchange" not in plan and plan.count(PARSE) == 1
 
 
 @pytest.mark.parametrize(("files", "is_spread"), [(1, True), (4, False)])
