@@ -2,18 +2,20 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import partial
+from os.path import commonprefix
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftload.files import Location
 from driftload.functions import sql
-from driftload.functions.times import date_label, file_label
+from driftload.functions.times import date_label, file_label, start_label
 from driftload.functions.verbatim import unmarked
 from driftload.operators.latest import PUBLISH_ORDER
 from driftload.operators.payloads import stamped_as_sent
-from driftload.session import cached
+from driftload.session import MAX_CONCURRENT_ACTIONS, cached, concurrently
 
 # Gzip files cannot be split, so a file must stay small enough for the task that will read it.
 MIN_LINES_PER_FILE, MAX_LINES_PER_FILE = 5_000, 1_000_000
@@ -39,12 +41,17 @@ def archive_root(output_path: str) -> str:
 
 
 def write_lines(
-    lines: DataFrame, output_path: str, folders: Sequence[str], order: Sequence[str], days: Iterable[str] = ("*",)
+    lines: DataFrame,
+    output_path: str,
+    folders: Sequence[str],
+    order: Sequence[str],
+    within: Iterable[str] | None = None,
 ) -> None:
-    """Write ``line_text`` in ``order``, one file per task and folder. ``days`` spares listing those without lines.
+    """Write ``line_text`` in ``order``, one file per task and folder.
 
-    Folders that get lines are replaced, so writing again doubles nothing; other folders stay. A file gets its
-    suffix last and on its own, so readers of that suffix never see a part of one.
+    Folders that get lines are replaced, so writing again doubles nothing; other folders stay. If glob patterns
+    are given that the former lie ``within``, no others are listed. A file gets its suffix last and on its own,
+    so readers of that suffix never see a part of one.
     """
     root = Location(lines.sparkSession, archive_root(output_path))
     (
@@ -55,9 +62,16 @@ def write_lines(
         .partitionBy(*folders)
         .text(root.path, compression="gzip")
     )
-    for day in days:
-        for file in root.glob(f"dt={day}{'/*' * len(folders)}{_SUFFIX_AS_WRITTEN}"):
-            (root / file).move_to(root / (file.removesuffix(_SUFFIX_AS_WRITTEN) + SUFFIX))
+    patterns = ["/".join(f"{folder}=*" for folder in folders)] if within is None else within
+    files = [file for pattern in patterns for file in root.glob(f"{pattern}/*{_SUFFIX_AS_WRITTEN}")]
+    # In a bucket a rename is a copy, so several run at a time.
+    shares = (files[first::MAX_CONCURRENT_ACTIONS] for first in range(min(len(files), MAX_CONCURRENT_ACTIONS)))
+    concurrently(root.spark, *(partial(_give_suffix, root, share) for share in shares))
+
+
+def _give_suffix(root: Location, files: Iterable[str]) -> None:
+    for file in files:
+        (root / file).move_to(root / (file.removesuffix(_SUFFIX_AS_WRITTEN) + SUFFIX))
 
 
 def write_windows(
@@ -72,7 +86,8 @@ def write_windows(
     records = winners.select("window_start", "id_key", *PUBLISH_ORDER, *as_sent)
     with cached(_window_layouts(records).select("*", date_label(), file_label(prefix, seconds))) as layouts:
         labels = F.min("file_label").alias("first"), F.max("file_label").alias("last")
-        days = layouts.groupBy("dt").agg(F.sum("lines").alias("lines"), *labels).collect()
+        starts = F.array(F.min(start_label()), F.max(start_label())).alias("starts")
+        days = layouts.groupBy("dt").agg(F.sum("lines").alias("lines"), *labels, starts).collect()
         root = Location(winners.sparkSession, archive_root(output_path))
         if supplement and any(_holds_window_of(root, day) for day in days):
             other = file_label(supplement.prefix, seconds).alias("other")
@@ -81,7 +96,7 @@ def write_windows(
             layouts = layouts.withColumn("file_label", F.coalesce("other", "file_label"))
         even_share = sum(day.lines for day in days) // (root.spark.sparkContext.defaultParallelism * _FILES_PER_CORE)
         lines = _padded_lines(records, layouts, min(max(even_share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE))
-        write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER, [day.dt for day in days])
+        write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER, [*map(_folders_near, days)])
 
 
 def _window_layouts(records: DataFrame) -> DataFrame:
@@ -95,8 +110,13 @@ def _window_layouts(records: DataFrame) -> DataFrame:
     )
 
 
+def _folders_near(day: Row) -> str:
+    """A pattern for the day's windows between its ``starts``, so that a micro-batch need not list the whole day."""
+    return f"dt={day.dt}/window=*-{quote(commonprefix(day.starts))}*"
+
+
 def _holds_window_of(root: Location, day: Row) -> bool:
-    labels = (unquote(folder.partition("/window=")[2]) for folder in root.glob(f"dt={day.dt}/window=*"))
+    labels = (unquote(folder.partition("/window=")[2]) for folder in root.glob(_folders_near(day)))
     return any(day.first <= label <= day.last for label in labels)
 
 

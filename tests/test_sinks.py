@@ -205,3 +205,20 @@ def test_a_large_window_is_spread_over_files_whose_lines_can_be_numbered(spark,
     numbered = tuples(read_numbered_lines(spark, str(tmp_path)))
     assert len(numbered) == 200 and read_numbered_lines(spark, str(tmp_path), days="2024-02-*").isEmpty()
     assert all(files[tmp_path / path][line_no - 1] == json.loads(text) for path, line_no, text in numbered)
+
+
+def test_archiving_a_window_does_not_list_the_rest_of_its_day(inbox, tmp_path, monkeypatch):
+    sent = inbox.send(*(message(minute, minute, [{"Id": "a"}]) for minute in range(20))).read()
+    archive.write_windows(window_winners(sent.where("message_id < 19"), 60), str(tmp_path), "p", 60)
+    listed, glob = set(), Location.glob
+
+    def recording(root, pattern):
+        listed.update(glob(root, "/".join(pattern.split("/")[:2])))
+        return glob(root, pattern)
+
+    last = window_winners(sent.where("message_id = 19"), 60)
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "glob", recording)
+        archive.write_windows(last, str(tmp_path), "p", 60, archive.Supplement("other", pytest.fail))
+    assert len(listed) <= 2
+    assert len(archived_files(tmp_path)) == 20 and not [*tmp_path.rglob("*.txt.gz")]
