@@ -14,6 +14,9 @@ from driftload.functions.verbatim import MARK, NUMBER_MARK, TOKEN, plain_notatio
 from driftload.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, NULL, RECORD, STRING
 
 RECORD_TYPE = "MAP<STRING, VARIANT>"
+# Spark writes JSON by recursion, and a thread's default stack holds just under 1000 levels of that. An overflow
+# ends the executor, so one such message would stop its load at every restart.
+MAX_LEVELS = 900
 
 # The JSON types of scalars by the names that ``schema_of_variant`` gives them, commonest first.
 _TYPES = {"STRING": STRING, "BIGINT": INTEGER, "DECIMAL": FLOAT, "BOOLEAN": BOOLEAN, "VOID": NULL, "DOUBLE": FLOAT}
@@ -22,19 +25,18 @@ _DOUBLE = sql.string(r"^-?\d+\.(0$|\d+E)")
 _END_OF_DOUBLE = sql.string(r"\.(?:0\b|\d++E)")
 _TRAILING_ZEROS = sql.string(r"\.?0++$")
 # Options of Spark's JSON reader: nothing beyond RFC 8259, and strings and numbers of any length.
-_STRICT_AND_UNLIMITED = (
+_READER_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    f"'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"
+    f"'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'maxNestingDepth', '{MAX_LEVELS}')"
 )
 
 
 def first_value(text: str) -> str:
-    """SQL for the JSON value that a text starts with; null if there is none.
+    """SQL for the JSON value that a text starts with; null if there is none, or it has over :data:`MAX_LEVELS`.
 
-    ``try_parse_json`` takes no options, and would refuse long strings and numbers. The limit of 1000 levels
-    stays: Spark builds a value by recursion, and a stack overflow ends the executor.
+    ``try_parse_json`` takes no options, and would refuse long strings and numbers.
     """
-    return f"from_json({text}, 'VARIANT', {_STRICT_AND_UNLIMITED})"
+    return f"from_json({text}, 'VARIANT', {_READER_OPTIONS})"
 
 
 def json_type(value: str) -> str:

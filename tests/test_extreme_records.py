@@ -2,6 +2,7 @@
 
 import pytest
 
+from driftload.functions.json_values import MAX_LEVELS
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.fit import judge_against
 from driftload.operators.inference import infer_fields
@@ -13,7 +14,8 @@ from driftload.streaming.control import END_OF_TIME, StreamControl
 from driftload.streaming.realtime import RealtimeLoad
 from tests.support import assert_rows, field, message, records, schema
 
-LEVELS = 995
+# The record, the message's array and the parser's seal take one level each.
+LEVELS = MAX_LEVELS - 3
 LONG_STRING = f'"{"x" * 20_000_001}"'
 LONG_NUMBER = "1" * 1001
 DEEP_OBJECT = '{"a":' * LEVELS + "1" + "}" * LEVELS
@@ -38,6 +40,13 @@ def test_the_windowed_load_stores_them_and_archives_them_as_sent(spark, table, i
     assert line.text.count(f'"v":{value}') == 1
 
 
+def test_a_message_too_deep_for_the_stack_is_kept_whole_and_stops_no_other(table, inbox, folder):
+    sent = changes('{"a":' * 995 + "1" + "}" * 995, "1")
+    WindowedLoad(table, 3600, "chats", folder.path).submit(inbox.send(*sent).read())
+    assert_rows(table.dead_letters(), "message_id, data", [(0, sent[0]["data"])])
+    assert_rows(table.snapshot().rows(), "message_id", [(1,)])
+
+
 def test_the_real_time_load_repairs_a_deep_record(table, inbox, folder):
     inbox.send(message(1, 0, f'{{"v":{DEEP_OBJECT}}}'), message(2, 60, f'{{"v":{DEEP_OBJECT}}}'))
     control = StreamControl(folder / "job")
