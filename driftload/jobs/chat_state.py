@@ -10,7 +10,7 @@ from driftload.files import Location
 from driftload.functions.json_values import RECORD_TYPE, boolean_at, string_at
 from driftload.functions.times import stamp_label
 from driftload.functions.typed_values import json_line
-from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, keep_last
+from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, keep_last, with_string_id
 from driftload.operators.ordering import OrderedGroups, following, position, previous
 from driftload.operators.payloads import array_records, only
 from driftload.session import cached
@@ -27,8 +27,8 @@ def _stored_versions(rows: DataFrame, *others: Column) -> DataFrame:
 
 
 def _sent_versions(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
-    return array_records(messages, record_type).select(
-        string_at(ID_FIELD),
+    return with_string_id(array_records(messages, record_type, verbatim=True)).select(
+        "id",
         stamp_label("publish_time"),
         "message_id",
         "pos",

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import sql
-from driftload.functions.json_values import comparison_key, members, value_at
+from driftload.functions.json_values import comparison_key, members, value_at, verbatim_string_at
 from driftload.functions.times import event_window, event_window_start, window_start, with_event_time
-from driftload.operators.payloads import packed_records, records_and_dead_letters, stamp
+from driftload.operators.payloads import PACKED, array_records, records_and_dead_letters, stamp
 from driftload.session import materialize
 
 ID_FIELD = "Id"
@@ -25,6 +25,13 @@ def id_key() -> Column:
     return F.expr(f"{comparison_key(value_at(ID_FIELD))} AS id_key")
 
 
+def with_string_id(records: DataFrame) -> DataFrame:
+    """Replace ``verbatim`` by ``id``, the record's id if it is a string. Halves of surrogate pairs keep ids apart."""
+    as_sent = records.withColumns({"plain": F.col("record"), "record": F.coalesce("verbatim", "record")})
+    identified = as_sent.select("*", verbatim_string_at(ID_FIELD))
+    return identified.withColumn("record", F.col("plain")).drop("plain", "verbatim")
+
+
 def with_window_group(records: DataFrame, seconds: int) -> DataFrame:
     """Add the :data:`WINDOW_GROUP` columns."""
     return records.select("*", window_start("publish_time", seconds), id_key())
@@ -44,7 +51,7 @@ def window_winners(messages: DataFrame, seconds: int, id_field: str = ID_FIELD)
     A winner keeps its packed ``verbatim`` form, if it has one.
     On a stream with a watermark, a window's rows come when it closes.
     """
-    return _last_per_window(packed_records(messages), seconds, _packed_id(id_field))
+    return _last_per_window(array_records(messages, PACKED, verbatim=True), seconds, _packed_id(id_field))
 
 
 def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
@@ -61,7 +68,8 @@ def window_outcomes(messages: DataFrame, seconds: int, id_field: str = ID_FIELD)
 def window_losers(messages: DataFrame, seconds: int, id_field: str = ID_FIELD) -> DataFrame:
     """``window_start``, ``message_id`` and ``pos`` of the records that are not among the :func:`window_winners`."""
     key = F.expr(f"{_packed_id(id_field)} AS id_key")
-    versions = materialize(packed_records(messages).select(window_start("publish_time", seconds), key, *PUBLISH_ORDER))
+    records = array_records(messages, PACKED, verbatim=True)
+    versions = materialize(records.select(window_start("publish_time", seconds), key, *PUBLISH_ORDER))
     losers = versions.join(keep_last(versions, WINDOW_GROUP, PUBLISH_ORDER), ["message_id", "pos"], "left_anti")
     return losers.select("window_start", "message_id", "pos")
 

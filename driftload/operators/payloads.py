@@ -110,9 +110,11 @@ def count_elements(messages: DataFrame) -> DataFrame:
     )
 
 
-def array_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
-    """One row per object in a valid array, with its ``pos``."""
-    return _objects_in(_parse_arrays(messages, record_type).drop("reason"), "elements", record_type)
+def array_records(messages: DataFrame, record_type: str = RECORD_TYPE, verbatim: bool = False) -> DataFrame:
+    """One row per object in a valid array, with its ``pos`` and on request its ``verbatim`` form, if it needs one."""
+    parsed = _parse_arrays(messages, record_type, partial(parse_strictly, verbatim=verbatim))
+    records = _objects_in(parsed.drop("reason"), "elements", record_type)
+    return records.withColumn("verbatim", F.get("verbatim", "pos")) if verbatim else records
 
 
 def comparable_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
@@ -120,12 +122,6 @@ def comparable_records(messages: DataFrame, record_type: str = RECORD_TYPE) -> D
     return _objects_in(_parse_arrays(messages, record_type, _parse_comparably).drop("reason"), "elements", record_type)
 
 
-def packed_records(messages: DataFrame) -> DataFrame:
-    """:func:`array_records` that are :data:`PACKED`, each with its ``verbatim`` form if its message needs one."""
-    parsed = _parse_arrays(messages, PACKED, partial(parse_strictly, verbatim=True))
-    return _objects_in(parsed.drop("reason"), "elements", PACKED).withColumn("verbatim", F.get("verbatim", "pos"))
-
-
 def _objects_in(messages: DataFrame, values: str, record_type: str) -> DataFrame:
     opened = messages.selectExpr("* EXCEPT (data, elements)", f"posexplode({values}) AS (pos, record)")
     return opened.where(_is_record("record", record_type))
@@ -160,7 +156,8 @@ def check_arrays(messages: DataFrame, verbatim: bool = False) -> DataFrame:
 def records_and_dead_letters(messages: DataFrame) -> DataFrame:
     """One row per object in an array, and one at :data:`WHOLE_MESSAGE` for a message with anything else in it.
 
-    The former are :func:`packed_records`. The latter have the columns of :func:`check_arrays` in the struct ``dead``.
+    The former are :data:`PACKED` :func:`array_records` with their ``verbatim`` form. The latter have the columns
+    of :func:`check_arrays` in the struct ``dead``.
     """
     with_room_in_front = "concat(array(CAST(NULL AS VARIANT)), nvl(elements, array()))"
     return (
@@ -196,9 +193,9 @@ def parse_texts(rows: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     return parse_strictly(rows, "record", record_type).drop("is_json")
 
 
-def parse_objects(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+def parse_objects(messages: DataFrame, record_type: str = RECORD_TYPE, verbatim: bool = False) -> DataFrame:
     """Give each object message its ``text`` and ``record``, or leave it its ``data`` with a ``reason``."""
-    parsed = parse_strictly(_decode(messages), "record", record_type)
+    parsed = parse_strictly(_decode(messages), "record", record_type, verbatim)
     return _keep_data_of_dead_letters(_with_reason(parsed, "record", NOT_OBJECT))
 
 

@@ -26,8 +26,16 @@ from driftload.functions.times import (
     label_windows,
     stamp_label,
     start_label,
+    window_start,
+)
+from driftload.operators.latest import (
+    PUBLISH_ORDER,
+    WINDOW_GROUP,
+    keep_last,
+    window_winners,
+    with_string_id,
+    with_window_group,
 )
-from driftload.operators.latest import PUBLISH_ORDER, WINDOW_GROUP, keep_last, window_winners, with_window_group
 from driftload.operators.partial_updates import merge_fields
 from driftload.operators.payloads import (
     array_records,
@@ -189,10 +197,11 @@ def merge_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per hour and string id. ``inherited_keys`` counts the values taken from earlier records.
     """
-    records = array_records(Dataset(spark, data_dir).changes()).where(F.isnotnull(string_at("Id")))
-    return merge_fields(with_window_group(records, HOUR)).select(
+    records = with_string_id(array_records(Dataset(spark, data_dir).changes(), verbatim=True)).where("id IS NOT NULL")
+    grouped = records.select("*", window_start("publish_time", HOUR), F.col("id").alias("id_key"))
+    return merge_fields(grouped).select(
         start_label(),
-        string_at("Id"),
+        F.col("id_key").alias("id"),
         string_at("status"),
         string_at("owner_id"),
         number_at("response_avg"),

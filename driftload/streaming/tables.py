@@ -13,7 +13,7 @@ from driftload.functions.json_values import string_at
 from driftload.functions.times import DAY, HOUR
 from driftload.operators.findings import inspect
 from driftload.operators.fit import UNKNOWN_FIELD, faults, fitting
-from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, window_winners
+from driftload.operators.latest import ID_FIELD, PUBLISH_ORDER, WINDOW_GROUP, window_winners, with_string_id
 from driftload.operators.payloads import DEAD_LETTERS, dead_letters, object_records, only, parse_objects, parse_texts
 from driftload.schema import LEAF_TYPES, Growth, TableSchema
 from driftload.session import cached
@@ -82,7 +82,7 @@ class LatestObjects:
         self._table = UpsertTable(root, self._COLUMNS, ["id"], ["publish_time", "message_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        parsed = parse_objects(messages, only(ID_FIELD)).select("*", string_at(ID_FIELD))
+        parsed = with_string_id(parse_objects(messages, only(ID_FIELD), verbatim=True))
         rows = parsed.selectExpr(
             "id",
             "message_id",
