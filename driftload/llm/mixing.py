@@ -24,7 +24,7 @@ from driftload.session import materialize, shuffle_width
 
 # In a mapping of weights, this key stands for all sources that the mapping does not name, and for null.
 OTHERS = None
-# The slots of one period are broadcast, so weights may have five significant digits.
+# The slots of one period are broadcast, so finer shares are rounded to so many parts.
 MAX_PERIOD = 100_000
 
 Weights = Mapping[str | None, int | float | Fraction]
@@ -33,7 +33,7 @@ Weights = Mapping[str | None, int | float | Fraction]
 def schedule(documents: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
     """Every row with all its columns, and its place in the mix in these, which replace any of the same name.
 
-    ``target_share``: the share of the row's ``source``.
+    ``target_share``: the share of the row's ``source``, as :func:`whole_parts` makes it of the weights.
     ``block``: which of its source's blocks of ``block_size`` rows holds it.
     ``release``, ``deadline``: the first slot in which the block may run, and the first that is too late.
     ``slot``: the one in which it runs.
@@ -103,15 +103,17 @@ def balanced_weights(documents: DataFrame, keep: float = 0.8, resolution: int =
 
 
 def whole_parts(weights: Mapping[int, int | float | Fraction]) -> dict[int, int]:
-    """The positive weights as the smallest whole numbers in the same proportion. Floats count as they are printed."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights cannot be negative")
+    """The positive weights as the smallest whole numbers in the same proportion. Floats count as they are printed.
+
+    Where those would add up to over ``MAX_PERIOD``, as for powers of the sources' sizes, each share is rounded
+    to parts of that, and to one part at least.
+    """
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
     exact = {stream: Fraction(str(weight)) for stream, weight in weights.items() if weight}
     total = sum(exact.values())
-    period = math.lcm(*((weight / total).denominator for weight in exact.values()))
-    if period > MAX_PERIOD:
-        raise ValueError(f"round the weights to parts of {MAX_PERIOD} or fewer")
-    return {stream: int(weight / total * period) for stream, weight in exact.items()}
+    period = min(math.lcm(*((weight / total).denominator for weight in exact.values())), MAX_PERIOD)
+    return {stream: max(round(weight / total * period), 1) for stream, weight in exact.items()}
 
 
 def period_slots(parts: Mapping[int, int]) -> dict[int, list[int]]:

@@ -80,7 +80,18 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert balanced_weights(nothing) == {} and mix(nothing, {}).isEmpty() and schedule(nothing, {"a": 1}).isEmpty()
 
 
-@pytest.mark.parametrize("weight", [-1, math.pi])
+def test_irrational_weights_are_met_to_five_places_and_the_faintest_source_gets_slots(spark):
+    weights = {"a": math.pi, "b": 300**0.3, "c": 1, "faint": 1e-9}
+    rows = schedule(corpus(spark, {"a": 200, "b": 300, "c": 90, "faint": 1}), weights).orderBy("position").collect()
+    shares, given_so_far = {row.source: row.target_share for row in rows}, Counter()
+    assert shares == pytest.approx({name: weights[name] / sum(weights.values()) for name in weights}, abs=2e-5)
+    for row in (row for row in rows if row.in_mix):
+        given_so_far[row.source] += 1
+        assert all(abs(given_so_far[source] - share * given_so_far.total()) < 1 for source, share in shares.items())
+    assert given_so_far["b"] == 300
+
+
+@pytest.mark.parametrize("weight", [-1, math.inf, math.nan])
 def test_unusable_weights_are_refused(spark, weight):
     with pytest.raises(ValueError, match="weights"):
         schedule(corpus(spark, {"a": 1, "b": 1}), {"a": 1, "b": weight})
