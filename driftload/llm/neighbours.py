@@ -68,13 +68,15 @@ def nearest_neighbours(
 
 
 def _usable_points(vectors: DataFrame, is_query: Column) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    # Each curve shuffles all vectors, so those of single precision stay so until a task measures them.
+    component = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    vector = F.col("embedding").cast(f"array<{component}>")
     rows = vectors.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), is_query.alias("asked"))
     usable = rows.where(
         "vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     )
     # Adding zero turns -0.0 into 0.0, so that equal vectors are equal to the bit.
-    least = F.transform(F.min("vector"), lambda x: x + 0.0)
+    least = F.transform(F.min("vector"), lambda x: x + F.lit(0).cast(component))
     points = materialize(usable.groupBy("vec_id").agg(least.alias("vector"), (F.count_if("asked") > 0).alias("asked")))
     commonest = points.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     return points.where(F.size("vector") == commonest)

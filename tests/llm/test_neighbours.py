@@ -54,6 +54,13 @@ def test_narrow_windows_suffice_for_vectors_of_low_intrinsic_dimension(spark):
     assert recall(search(spark, vectors, 20, window=12), brute_force(vectors, range(0, 3000, 20), 10)) >= 0.9
 
 
+def test_vectors_of_single_precision_are_measured_in_double_precision(spark):
+    values = np.random.default_rng(2).normal(size=(40, 8)).astype(np.float32).tolist()
+    vectors = dict(enumerate([*values, [0.0, *values[0][1:]], [-0.0, *values[0][1:]]]))
+    rows = frame(spark, [*vectors.items()], "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    assert_same_rows(tuples(nearest_neighbours(rows, F.lit(True), window=50)), brute_force(vectors, vectors, 10))
+
+
 def test_copies_and_ties_go_to_the_smaller_id_also_in_small_blocks(spark):
     grid = [[float(x), float(y)] for x, y in product(range(1, 6), repeat=2)]
     vectors = dict(enumerate(grid + [[3.0, 3.0]] * 60 + grid[:5]))
