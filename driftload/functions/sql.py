@@ -8,7 +8,7 @@ import json
 import re
 from collections.abc import Iterable
 
-# Three nested folds of ten passes reach the 1000 levels that Spark's JSON parser accepts.
+# Three nested folds of ten passes reach 1000 levels, more than a parsed value has.
 _FOLDS, _PASSES = 3, 10
 _UNROLLED_LEVELS = 3
 _LONGEST_PLAIN_LIST = 10
