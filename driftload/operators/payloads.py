@@ -56,7 +56,7 @@ def parse_strictly(rows: DataFrame, name: str, as_type: str, verbatim: bool = Fa
     :mod:`driftload.functions.verbatim`, or null where that would be no different.
     """
     # Of a key given twice the last value counts. By default Spark rejects such a text whole. The setting is
-    # read whenever the plan is optimized, so it cannot be taken back.
+    # read whenever the plan runs, so it cannot be taken back.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     is_json = "try_variant_get(sealed, '$[1]', 'BIGINT') <=> xxhash64(text)"
     places = {name: 0, "verbatim": 2} if verbatim else {name: 0}
