@@ -6,9 +6,9 @@ A target model and a background model are bigram models with one vocabulary and
 
 where followers(v) counts the distinct words seen after v, and P(w) is the add-one unigram model.
 The log probability of a token is then a term for v, a term for w, and a gain that is zero unless the
-bigram was seen twice. Word terms and the gains of the commonest bigrams have a fixed size and travel
-with the tasks, which also keeps frequent keys out of every shuffle. All other gains stay in a table
-that grows with the corpus and is joined.
+bigram was seen twice. The terms of the commonest words and the gains of their commonest bigrams have a
+fixed size and travel with the tasks. All other words and gains stay in tables that grow with the corpus
+and are joined. Words are told apart by 63 bits of a hash.
 """
 
 from collections.abc import Iterator
@@ -17,14 +17,15 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from driftload.llm.batches import Words, map_batches, map_texts, pieces
-from driftload.llm.corpus import document_key, stored, valid_text
+from driftload.llm.corpus import document_key, stored, valid_text, with_stored_position
 
-MIN_WORD_SHARE = 2e-6
+MIN_WORD_COUNT = 2
+MAX_COMMON_WORDS = 1 << 19
 MAX_COMMON_BIGRAMS = 1 << 20
 
 # The first id stands both before a text and for its end.
@@ -33,73 +34,74 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _UNIT = 1 << 24
 _MODELS = ("target", "background")
 _PIECES_COUNTED_AT_ONCE = 12
+# A word sets three bits in one 64-bit cell of the Bloom filter. These shifts of its hash choose them and the cell.
+_MAX_FILTER_CELLS, _BIT_SHIFTS, _CELL_SHIFT = 1 << 20, (0, 6, 12), 18
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    words: pa.Array
+    """What a task knows of the ``size`` ids: the sorted hashes of the ``common`` words, and a filter of the rare ones.
+
+    The filter only spares the join those words that it would not find.
+    """
+
+    common: np.ndarray
+    rare_filter: np.ndarray
+    size: int
 
     @classmethod
-    def fit(cls, target: DataFrame, min_share: float) -> "Vocabulary":
-        """The words that occur twice and make up ``min_share`` of the target: ``1 / min_share`` at most."""
+    def fit(cls, target: DataFrame, min_share: float, max_common: int) -> tuple["Vocabulary", DataFrame]:
+        """The words that occur twice and make up ``min_share`` of the target, and the ``id`` of each rare ``word``."""
 
         def count(piece: pa.RecordBatch) -> list:
             words = Words.of(piece["text"])
-            return [words.distinct, np.bincount(words.codes, minlength=len(words.distinct))]
+            return [_hashes(words.distinct), np.bincount(words.codes, minlength=len(words.distinct))]
 
-        by_piece = map_texts(target.select(valid_text()), count, "word STRING, n BIGINT")
+        by_piece = map_texts(target.select(valid_text()), count, "word BIGINT, n BIGINT")
         counts = stored(by_piece.groupBy("word").agg(F.sum("n").alias("n")), "words")
         total = counts.agg(F.sum("n")).first()[0] or 0
-        return cls(counts.where(F.col("n") >= max(total * min_share, 2)).toArrow()["word"].combine_chunks().sort())
-
-    def __len__(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-    def bigrams(self, some_texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token with the one before it, as ``before * len(self) + token``, and the offsets of the texts."""
+        known = counts.where(F.col("n") >= max(total * min_share, MIN_WORD_COUNT))
+        is_common = F.col("n") >= _least_common_count(known, "n", max_common)
+        common = np.sort(known.where(is_common).select("word").toArrow()["word"].to_numpy())
+        rare = with_stored_position(stored(known.where(~is_common).select("word"), "rare-words"), "place")
+        first, n_rare = _FIRST_WORD + len(common), rare.count()
+        rare_filter = _bloom_filter(rare, min(n_rare // 2 + 1, _MAX_FILTER_CELLS))
+        return cls(common, rare_filter, first + n_rare), rare.selectExpr("word", f"place + {first} AS id")
+
+    @property
+    def first_rare(self) -> int:
+        return _FIRST_WORD + len(self.common)
+
+    def pairs(self, some_texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The token before each one, each token, and the offsets of the texts.
+
+        A token is an id, or for a word that may be a rare one its hash, which is negative.
+        """
         words = Words.of(some_texts)
-        ids = pc.index_in(words.distinct, self.words).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        tokens = np.insert(ids.astype(np.int64)[words.codes], words.offsets, _BOUNDARY)
-        return tokens[:-1] * len(self) + tokens[1:], words.offsets + np.arange(len(words.offsets))
-
-
-@dataclass(frozen=True)
-class Smoothing:
-    """Per model and word: how many tokens follow it, how many distinct ones, and its own unigram probability."""
-
-    totals: np.ndarray
-    followers: np.ndarray
-    unigrams: np.ndarray
-
-    @classmethod
-    def of(cls, counts: DataFrame, words: int) -> "Smoothing":
-        sums = [F.sum(model).alias(model) for model in _MODELS]
-        kinds = [F.count_if(F.col(model) > 0).alias(f"{model}_kinds") for model in _MODELS]
-        by_word = counts.groupBy(F.expr(f"bigram div {words} AS word")).agg(*sums, *kinds).toArrow()
-        table = np.zeros((len(sums) + len(kinds), words))
-        table[:, by_word["word"].to_numpy()] = [column.to_numpy() for column in by_word.columns[1:]]
-        totals, followers = np.split(table, 2)
-        # A word is followed as often as it occurs, and so is the boundary.
-        return cls(totals, followers, (totals + 1) / (totals.sum(axis=1, keepdims=True) + words))
-
-    def word_terms(self) -> np.ndarray:
-        """What a word adds to each model's log probability of a text: once as a token, and once before one."""
-        backoff = np.divide(self.followers, self.totals, out=np.ones_like(self.totals), where=self.totals > 0)
-        return _in_units(backoff * self.unigrams)
+        hashes = _hashes(words.distinct)
+        bits = np.bitwise_or.reduce([1 << ((hashes >> shift) & 63) for shift in _BIT_SHIFTS])
+        may_be_rare = (self.rare_filter[(hashes >> _CELL_SHIFT) % len(self.rare_filter)] & bits) == bits
+        places = self.common.searchsorted(hashes)
+        is_common = np.append(self.common, 0)[places] == hashes
+        ids = np.select([is_common, may_be_rare], [places + _FIRST_WORD, hashes], _UNKNOWN)
+        tokens = np.insert(ids[words.codes], words.offsets, _BOUNDARY)
+        return tokens[:-1], tokens[1:], words.offsets + np.arange(len(words.offsets))
 
-    def gains(self, counts: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """What each counted bigram adds beyond its words' terms, per model."""
-        before, token = np.divmod(counts["bigram"].to_numpy(), self.totals.shape[1])
-        repeats = np.maximum(np.array([counts[model].to_numpy() for model in _MODELS]) - 1, 0)
-        return _in_units(1 + repeats / (np.maximum(self.followers[:, before], 1) * self.unigrams[:, token]))
+    def bigrams(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Each pair as ``before * size + token``, or -1 if it is open: if one of the two has yet to be looked up."""
+        return np.where(np.minimum(before, tokens) < 0, -1, before * self.size + tokens)
 
 
 @dataclass(frozen=True)
 class BigramModels:
-    """``common`` are sorted bigrams with their ``common_gains``. ``rare_gains`` has one row for each other one."""
+    """``common`` are sorted bigrams with their ``common_gains``. ``rare_gains`` has a row for each that is joined.
+
+    ``word_terms`` covers the common words. ``rare_words`` has what each other one adds beyond an unknown word.
+    """
 
     vocabulary: Vocabulary
     word_terms: np.ndarray
+    rare_words: DataFrame
     common: np.ndarray
     common_gains: np.ndarray
     rare_gains: DataFrame
@@ -109,29 +111,41 @@ class BigramModels:
         cls,
         target: DataFrame,
         background: DataFrame,
-        min_word_share: float = MIN_WORD_SHARE,
+        min_word_share: float = 0,
         max_common: int = MAX_COMMON_BIGRAMS,
+        max_common_words: int = MAX_COMMON_WORDS,
     ) -> "BigramModels":
         """Count all bigrams of every ``text`` of both frames. Words are split at ASCII white space.
 
-        Words outside the target's :class:`Vocabulary` are one unknown token to both models. A model of no
-        rows is uniform. ``max_common`` bounds what is sent to the tasks and has no effect on any score.
+        The vocabulary is every word that the target has twice, unless ``min_word_share`` asks for more. Other
+        words are one unknown token to both models. A model of no rows is uniform. ``max_common`` and
+        ``max_common_words`` bound what is sent to the tasks and have no effect on any score.
         """
-        vocabulary = Vocabulary.fit(target, min_word_share)
-        of_target = _count_bigrams(target, vocabulary).selectExpr("bigram", "n AS target", "0L AS background")
-        of_background = _count_bigrams(background, vocabulary).selectExpr("bigram", "0L AS target", "n AS background")
-        totals = of_target.union(of_background).groupBy("bigram").agg(*(F.sum(model).alias(model) for model in _MODELS))
-        counts = stored(totals, "bigrams")
-        smoothing = Smoothing.of(counts, len(vocabulary))
-
-        def with_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            return ([batch["bigram"], *smoothing.gains(batch)] for batch in batches)
-
-        repeated = counts.where("target > 1 OR background > 1")
-        is_common = F.col("background") >= _least_common_count(repeated, max_common)
-        common = repeated.where(is_common).toArrow().sort_by("bigram")
-        rare = map_batches(repeated.where(~is_common), with_gains, "bigram BIGINT, target BIGINT, background BIGINT")
-        return cls(vocabulary, smoothing.word_terms(), common["bigram"].to_numpy(), smoothing.gains(common), rare)
+        vocabulary, rare_ids = Vocabulary.fit(target, min_word_share, max_common_words)
+        size, first_rare = vocabulary.size, vocabulary.first_rare
+        of_target, of_background = (_count_bigrams(rows, vocabulary, rare_ids) for rows in (target, background))
+        both = of_target.selectExpr("bigram", "n AS target", "0L AS background").union(
+            of_background.selectExpr("bigram", "0L AS target", "n AS background")
+        )
+        counts = stored(both.groupBy("bigram").agg(*(F.sum(model).alias(model) for model in _MODELS)), "bigrams")
+
+        words = _smoothed_words(counts, size)
+        common_words = words.where(F.col("id") < first_rare)
+        terms = _by_model(common_words.select("id", *_MODELS).toArrow().sort_by("id"))
+        beyond_unknown = [(F.col(model) - int(term)).alias(model) for model, term in zip(_MODELS, terms[:, _UNKNOWN])]
+        rare_words = stored(rare_ids.join(words.hint("merge"), "id").select("word", "id", *beyond_unknown), "terms")
+
+        repeated = counts.where("target > 1 OR background > 1").selectExpr(
+            "*", f"bigram div {size} AS before", f"bigram % {size} AS token"
+        )
+        has_rare_word = F.greatest("before", "token") >= first_rare
+        of_common_words = _gains(repeated.where(~has_rare_word), F.broadcast(common_words))
+        is_common = F.col("n") >= _least_common_count(repeated.where(~has_rare_word), "background", max_common)
+        common = of_common_words.where(is_common).select("bigram", *_MODELS).toArrow().sort_by("bigram")
+        # A word that passes the filter can still turn out unknown, so the join needs those gains too.
+        joined = of_common_words.where(~is_common | F.expr(f"{_UNKNOWN} IN (before, token)"))
+        rare = joined.union(_gains(repeated.where(has_rare_word), words.hint("merge"))).select("bigram", *_MODELS)
+        return cls(vocabulary, terms, rare_words, common["bigram"].to_numpy(), _by_model(common), rare)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, both models' losses in bits per token, and their difference as ``score``.
@@ -142,16 +156,20 @@ class BigramModels:
         give one row per distinct text. Other columns are left out.
         """
         vocabulary, word_terms = self.vocabulary, self.word_terms
-        # One more entry, without a gain, for the bigrams that sort after all others.
-        common, gains = np.append(self.common, len(vocabulary) ** 2), np.pad(self.common_gains, ((0, 0), (0, 1)))
+        # Two more entries without a gain: for open pairs, and for the bigrams that sort after all others.
+        common = np.concatenate(([-1], self.common, [vocabulary.size**2]))
+        gains = np.pad(self.common_gains, ((0, 0), (1, 1)))
 
         def score_common(piece: pa.RecordBatch) -> list:
-            bigrams, offsets = vocabulary.bigrams(piece["text"])
+            before, tokens, offsets = vocabulary.pairs(piece["text"])
+            bigrams = vocabulary.bigrams(before, tokens)
             distinct, of_token = np.unique(bigrams, return_inverse=True)
             places = common.searchsorted(distinct)
-            found = common[places] == distinct
-            terms = word_terms[:, distinct % len(vocabulary)] + gains[:, places] * found
-            sums = [np.add.reduceat(of_model[of_token], offsets[:-1]) for of_model in terms]
+            found, ids = common[places] == distinct, np.where(tokens < 0, _UNKNOWN, tokens)
+            sums = [
+                np.add.reduceat(of_words[ids] + of_bigrams[of_token], offsets[:-1])
+                for of_words, of_bigrams in zip(word_terms, gains[:, places] * found)
+            ]
             rare = np.flatnonzero(~found[of_token])
             lists = pa.ListArray.from_arrays(rare.searchsorted(offsets), bigrams[rare])
             return [piece["key"], piece["doc_id"], np.diff(offsets), *sums, lists]
@@ -164,8 +182,11 @@ class BigramModels:
             .selectExpr("*", "posexplode(array_prepend(rare, least(key, ~key))) AS (place, bigram)")
             .selectExpr("key", "bigram", "IF(place = 0, struct(doc_id, n_tokens, target, background), NULL) AS own")
         )
+        if vocabulary.first_rare < vocabulary.size:
+            own = "IF(target IS NULL, NULL, struct(bigint(NULL) AS doc_id, 0L AS n_tokens, target, background)) AS own"
+            lookups = lookups.union(_open_bigrams(keyed, vocabulary, self.rare_words).selectExpr("key", "bigram", own))
         losses = [
-            F.expr(f"-sum(coalesce({model}, own.{model})) / {_UNIT} / sum(own.n_tokens) AS {model}_loss")
+            F.expr(f"-sum(nvl({model}, 0) + nvl(own.{model}, 0)) / {_UNIT} / sum(own.n_tokens) AS {model}_loss")
             for model in _MODELS
         ]
         by_document = lookups.join(self.rare_gains, "bigram", "left").groupBy("key")
@@ -173,23 +194,90 @@ class BigramModels:
         return scored.drop("key").withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _count_bigrams(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Partial counts: ``n`` of each ``bigram`` in some tens of megabytes of text."""
+def _count_bigrams(documents: DataFrame, vocabulary: Vocabulary, rare_ids: DataFrame) -> DataFrame:
+    """Partial counts: ``n`` of each ``bigram`` in some tens of megabytes of text, and a row for each open pair."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        by_piece = (vocabulary.bigrams(piece["text"])[0] for piece in pieces(batches))
-        for some in batched(by_piece, _PIECES_COUNTED_AT_ONCE):
+        by_piece = (vocabulary.bigrams(*vocabulary.pairs(piece["text"])[:2]) for piece in pieces(batches))
+        for some in batched((bigrams[bigrams >= 0] for bigrams in by_piece), _PIECES_COUNTED_AT_ONCE):
             yield np.unique(np.concatenate(some), return_counts=True)
 
-    return map_batches(documents.select(valid_text()), count, "bigram BIGINT, n BIGINT")
+    counts = map_batches(documents.select(valid_text()), count, "bigram BIGINT, n BIGINT")
+    if vocabulary.first_rare == vocabulary.size:
+        return counts
+    keyed = documents.select(F.expr("0L AS key"), valid_text())
+    return counts.union(_open_bigrams(keyed, vocabulary, rare_ids).selectExpr("bigram", "1L AS n"))
+
+
+def _open_bigrams(keyed: DataFrame, vocabulary: Vocabulary, rare_words: DataFrame) -> DataFrame:
+    """Each open pair's ``bigram``, with its text's ``key`` and what ``rare_words`` has for its second word."""
+
+    def open_pairs(piece: pa.RecordBatch) -> list:
+        before, tokens, offsets = vocabulary.pairs(piece["text"])
+        places = np.flatnonzero(np.minimum(before, tokens) < 0)
+        return [piece["key"].take(offsets.searchsorted(places, "right") - 1), before[places], tokens[places]]
+
+    pairs = map_texts(keyed, open_pairs, "key BIGINT, before BIGINT, token BIGINT")
+    for side, words in (("before", rare_words.select("word", "id")), ("token", rare_words)):
+        # A token that has its id gets a key that matches nothing and spreads a frequent word over all tasks.
+        wanted = F.expr(f"IF({side} < 0, {side}, shiftrightunsigned(xxhash64(before, token), 1))")
+        found = pairs.join(words.hint("merge"), wanted == F.col("word"), "left")
+        pairs = found.withColumn(side, F.expr(f"IF({side} < 0, nvl(id, {_UNKNOWN}), {side})")).drop("word", "id")
+    return pairs.withColumn("bigram", F.expr(f"before * {vocabulary.size} + token"))
+
+
+def _smoothed_words(counts: DataFrame, size: int) -> DataFrame:
+    """Per ``id`` and model: its distinct followers, its unigram probability, and under the model's name its term.
+
+    The term is what a word adds to the log probability of a text: once as a token, and once before one.
+    """
+    reserved = counts.sparkSession.range(_FIRST_WORD).selectExpr("id", *(f"0L AS {model}" for model in _MODELS))
+    sums = [F.sum(model).alias(model) for model in _MODELS]
+    kinds = [F.count_if(F.col(model) > 0).alias(f"{model}_followers") for model in _MODELS]
+    by_word = counts.selectExpr(f"bigram div {size} AS id", *_MODELS).union(reserved).groupBy("id")
+    words = stored(by_word.agg(*sums, *kinds), "followers")
+    for model, total in zip(_MODELS, words.agg(*sums).first()):
+        # A word is followed as often as it occurs, and so is the boundary.
+        words = words.withColumn(f"{model}_unigram", (F.col(model) + 1) / (total + size))
+        backoff = f"IF({model} = 0, 1, {model}_followers / {model})"
+        words = words.withColumn(model, F.expr(_in_units(f"{backoff} * {model}_unigram")))
+    return words
+
 
+def _gains(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """What each counted bigram adds beyond its words' terms, per model, and its background count as ``n``."""
+    followers = words.selectExpr("id AS before", *(f"{model}_followers" for model in _MODELS))
+    unigrams = words.selectExpr("id AS token", *(f"{model}_unigram" for model in _MODELS))
+    ratios = (f"1 + greatest({model} - 1, 0) / (greatest({model}_followers, 1) * {model}_unigram)" for model in _MODELS)
+    gains = [f"{_in_units(ratio)} AS {model}" for model, ratio in zip(_MODELS, ratios)]
+    joined = counts.join(followers, "before").join(unigrams, "token")
+    return joined.selectExpr("bigram", "before", "token", "background AS n", *gains)
 
-def _least_common_count(counts: DataFrame, limit: int) -> int:
-    """The least power of two that the background counts of no more than ``limit`` bigrams reach."""
-    digits = dict(counts.groupBy(F.expr("IF(background = 0, 0, length(bin(background)))")).count().collect())
+
+def _bloom_filter(words: DataFrame, cells: int) -> np.ndarray:
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(word, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    by_cell = words.groupBy(F.expr(f"pmod(shiftright(word, {_CELL_SHIFT}), {cells}) AS cell"))
+    used, table = by_cell.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow(), np.zeros(cells, np.int64)
+    table[used["cell"].to_numpy()] = used["bits"].to_numpy()
+    return table
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """With the sign bit set, so that no hash is taken for an id."""
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(words)).view(np.int64) | np.int64(-1 << 63)
+
+
+def _least_common_count(counts: DataFrame, column: str, limit: int) -> int:
+    """The least power of two that ``column`` reaches in no more than ``limit`` rows."""
+    digits = dict(counts.groupBy(F.expr(f"IF({column} = 0, 0, length(bin({column})))")).count().collect())
     least = next(low for low in range(64) if sum(n for length, n in digits.items() if length > low) <= limit)
     return 1 << least
 
 
-def _in_units(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(np.log2(probabilities) * _UNIT).astype(np.int64)
+def _by_model(table: pa.Table) -> np.ndarray:
+    return np.array([table[model].to_numpy() for model in _MODELS])
+
+
+def _in_units(probability: str) -> str:
+    return f"bigint(rint(log2({probability}) * {_UNIT}))"

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from driftload.llm import cross_entropy
 from driftload.llm.cross_entropy import BigramModels
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, Writer, documents, frame, with_clashing_columns
 from tests.support import tuples
@@ -57,6 +58,31 @@ def test_losses_equal_those_of_plain_models_wherever_the_bigrams_are_kept(spark,
         assert row[1:] == pytest.approx((len(words_of(text)) + 1, *losses, losses[0] - losses[1]), abs=1e-6)
 
 
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    target, texts = ["a b " * 50_000] * 11 + ["seldom a seldom once"], ["a seldom", "a never"]
+    plain = [PlainModel(some, {b"a", b"b", b"seldom"}) for some in (target, texts)]
+    scored = BigramModels.fit(documents(spark, target), documents(spark, texts)).score(documents(spark, texts))
+    for text, row in zip(texts, sorted(tuples(scored)), strict=True):
+        assert row[2:4] == pytest.approx([model.loss(text) for model in plain], abs=1e-6)
+
+
+@pytest.mark.parametrize(("max_common_words", "filter_cells"), [(0, 1000), (20, 1)])
+def test_losses_equal_those_of_plain_models_when_words_are_joined(spark, monkeypatch, max_common_words, filter_cells):
+    # A filter of one cell is full, and lets every unknown word through to the join.
+    monkeypatch.setattr(cross_entropy, "_MAX_FILTER_CELLS", filter_cells)
+    writer = Writer()
+    target = [writer.prose() for _ in range(12)]
+    background = [*target[:5], *(writer.junk() for _ in range(10)), *ODD_TEXTS, writer.prose(300)]
+    texts = [*background, writer.prose(), "never seen ba before"]
+    counts = Counter(word for text in target for word in words_of(text))
+    plain = [PlainModel(some, {word for word in counts if counts[word] > 1}) for some in (target, background)]
+
+    models = BigramModels.fit(documents(spark, target), documents(spark, background), max_common_words=max_common_words)
+    assert len(models.vocabulary.common) <= max_common_words
+    for text, row in zip(texts, sorted(tuples(models.score(documents(spark, texts)))), strict=True):
+        assert row[1:4] == pytest.approx([len(words_of(text)) + 1, *(model.loss(text) for model in plain)], abs=1e-6)
+
+
 def test_unseen_text_like_the_target_scores_lower_than_junk(spark):
     writer = Writer()
     rows = documents(spark, [writer.prose(20) for _ in range(200)] + [writer.junk() for _ in range(200)])
