@@ -7,6 +7,9 @@ less than one (Baruah et al., "Proportionate Progress").
 
 That order repeats with the sum of the weights, so one period decides every block's slot and rows are
 placed by Spark expressions alone. A source is numbered in ranges of a hash, never in one task.
+
+Sources with the same quota form one stream, whose slots they take in turn. Each turn's window lies within
+that of the member's own block, so the bound holds for every source, and no list of sources is collected.
 """
 
 import heapq
@@ -15,7 +18,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftload.functions.columns import constant_frame
@@ -27,7 +30,7 @@ OTHERS = None
 # The slots of one period are broadcast, so finer shares are rounded to so many parts.
 MAX_PERIOD = 100_000
 
-Weights = Mapping[str | None, int | float | Fraction]
+Weights = Mapping[str | None, int | float | Fraction] | DataFrame
 
 
 def schedule(documents: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
@@ -41,36 +44,41 @@ def schedule(documents: DataFrame, weights: Weights, block_size: int = 1, seed:
     ``in_mix``: the slot comes before the first that a source cannot fill. Those positions have no gap and
     meet the weights at every length. Later rows are the surplus of the larger sources.
 
+    ``weights`` is a mapping, or a table with one row per ``source`` and its ``quota`` of rows, which is rounded
+    up to whole blocks. The table may have any number of sources, and null is one of them.
+
     Sources without rows give their weight to the rest. Rows of a source without a positive weight have
     nulls here and are not in the mix; a null source has the weight of ``OTHERS``. ``seed`` and ``doc_id``
     decide the order within a source, or the whole row where ids are null or equal. Repeated rows each get a place.
     """
-    spark, sources = documents.sparkSession, sorted(weights, key=lambda source: (source is OTHERS, source or ""))
-    width = shuffle_width(spark)
-    rows = _in_hash_ranges(documents, sources, width, seed)
-    ranges = materialize(rows.groupBy("stream", "range").count())
-    sizes = dict(ranges.groupBy("stream").sum("count").collect())
-    parts = whole_parts({stream: weights[source] for stream, source in enumerate(sources) if stream in sizes})
-    period, slots = sum(parts.values()), period_slots(parts)
-    unfilled = {stream: divmod(sizes[stream] // block_size, part) for stream, part in parts.items()}
-    horizon = min((laps * period + slots[stream][turn] for stream, (laps, turn) in unfilled.items()), default=0)
-
-    shares = [{"stream": stream, "part": part} for stream, part in parts.items()]
-    turns = [{"stream": stream, "turn": turn, "at": at} for stream in slots for turn, at in enumerate(slots[stream])]
-    placed = (
-        _ranked(rows, ranges, width)
-        .join(F.broadcast(constant_frame(spark, shares, "stream INT, part BIGINT")), "stream", "left")
-        .withColumn("block", F.expr(f"IF(part IS NULL, NULL, rank div {block_size})"))
-        .withColumn("turn", F.expr("block % part"))
-        .join(F.broadcast(constant_frame(spark, turns, "stream INT, turn LONG, at LONG")), ["stream", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div part * {period} + at"))
-    )
+    spark, width = documents.sparkSession, shuffle_width(documents.sparkSession)
+    rows = documents.select(F.struct("*").alias("row"), F.col("source").cast("string"), *_draws("doc_id", width, seed))
+    has_quotas = isinstance(weights, DataFrame)
+    rows, members, parts = _by_quota(rows, weights, block_size, width) if has_quotas else _by_name(rows, weights)
+    ranges = materialize(rows.groupBy("stream", "member", "range").count())
+    period, turns = sum(parts.values()), _turns(spark, parts)
+    shares = [{"stream": stream, "part": part, "members": members[stream]} for stream, part in parts.items()]
+    streams = F.broadcast(constant_frame(spark, shares, "stream BIGINT, part BIGINT, members BIGINT"))
+
+    def with_slots(ranked: DataFrame) -> DataFrame:
+        return (
+            ranked.join(streams, "stream", "left")
+            .withColumn("block", F.expr(f"IF(part IS NULL, NULL, rank div {block_size})"))
+            .withColumn("turn", F.expr("(block * members + member) % part"))
+            .join(turns, ["stream", "turn"], "left")
+            .withColumn("slot", F.expr(f"(block * members + member) div part * {period} + at"))
+        )
+
+    missing = ranges.groupBy("stream", "member").agg(F.sum("count").alias("rank"))
+    horizon = with_slots(missing).agg(F.min("slot")).first()[0] or 0
+    # As a decimal, since its products can exceed 64 bits.
+    cycle = f"CAST(members AS DECIMAL(38)) * {period}"
     return unpacked(
-        placed,
-        target_share=F.try_divide("part", F.lit(period)),
+        with_slots(_ranked(rows, ranges, width, "stream", "member")),
+        target_share=F.try_divide("part", F.expr(f"double({cycle})")),
         block=F.col("block"),
-        release=F.expr(f"block * {period} div part"),
-        deadline=F.expr(f"((block + 1) * {period} + part - 1) div part"),
+        release=F.expr(f"block * {cycle} div part"),
+        deadline=F.expr(f"((block + 1) * {cycle} + part - 1) div part"),
         slot=F.col("slot"),
         position=F.expr(f"slot * {block_size} + rank % {block_size}"),
         in_mix=F.expr(f"coalesce(slot < {horizon}, false)"),
@@ -83,23 +91,22 @@ def mix(documents: DataFrame, weights: Weights, block_size: int = 1, seed: int =
     return schedule(packed, weights, block_size, seed).where("in_mix").orderBy("position").select("own.*")
 
 
-def balanced_weights(documents: DataFrame, keep: float = 0.8, resolution: int = 10_000) -> dict[str | None, int]:
-    """The most even weights with which a mix holds about the share ``keep`` of the rows and repeats none.
+def balanced_weights(documents: DataFrame, keep: float = 0.8) -> DataFrame:
+    """Each ``source`` and its ``quota`` of rows in the most even mix that holds the share ``keep`` and repeats none.
 
-    Small sources are taken whole and the large ones cut to one level (Chung et al., "UniMax"). Weights
-    are parts of ``resolution``. Sources below ten such parts are pooled as ``OTHERS``, so a tenth of
-    ``resolution`` bounds the counts that are collected, however many sources there are.
+    Small sources are taken whole and the large ones cut to one level (Chung et al., "UniMax"), rounded up to
+    whole rows. Only the distinct sizes of the sources are collected: fewer than sqrt(2n) for n rows.
     """
-    counts = materialize(documents.groupBy("source").count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    named = F.when(F.col("count") * resolution >= 10 * total, F.col("source"))
-    sizes = sorted(counts.groupBy(named).sum("count").collect(), key=lambda row: row[1])
-    quotas, left = {}, Fraction(str(keep)) * total
-    for taken, (source, size) in enumerate(sizes):
-        quotas[source] = min(size, left / (len(sizes) - taken))
-        left -= quotas[source]
-    budget = sum(quotas.values())
-    return {source: quota * resolution // budget for source, quota in quotas.items()}
+    counts = materialize(documents.groupBy("source").agg(F.count("*").alias("size")))
+    sizes = sorted(counts.groupBy("size").count().collect())
+    left = Fraction(str(keep)) * sum(size * sources for size, sources in sizes)
+    level, sharing = 0, sum(sources for _, sources in sizes)
+    for size, sources in sizes:
+        level = math.ceil(left / sharing)
+        if level <= size:
+            break
+        left, sharing = left - size * sources, sharing - sources
+    return counts.select("source", F.least("size", F.lit(level)).alias("quota"))
 
 
 def whole_parts(weights: Mapping[int, int | float | Fraction]) -> dict[int, int]:
@@ -130,26 +137,60 @@ def period_slots(parts: Mapping[int, int]) -> dict[int, list[int]]:
     return slots
 
 
-def _in_hash_ranges(documents: DataFrame, sources: list[str | None], width: int, seed: int) -> DataFrame:
-    """Each ``row`` with the number of its source as ``stream``, its ``draw``, and the ``range`` of draws it is in."""
-    spark = documents.sparkSession
-    named = [{"source": source, "stream": stream} for stream, source in enumerate(sources) if source is not OTHERS]
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
-    return (
-        documents.select(F.struct("*").alias("row"), F.col("source").cast("string"), draw.alias("draw"))
-        .join(F.broadcast(constant_frame(spark, named, "source STRING, stream INT")), "source", "left")
-        .withColumn("stream", F.coalesce("stream", F.lit(len(named))))
-        .withColumn("range", F.expr(f"int(draw div {((1 << 63) - 1) // width})"))
-    )
-
+def _turns(spark: SparkSession, parts: Mapping[int, int]) -> DataFrame:
+    """The slot ``at`` which each ``stream`` has each ``turn`` of a period."""
+    slots = period_slots(parts)
+    turns = [{"stream": stream, "turn": turn, "at": at} for stream in slots for turn, at in enumerate(slots[stream])]
+    return F.broadcast(constant_frame(spark, turns, "stream LONG, turn LONG, at LONG"))
 
-def _ranked(rows: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
-    """Add ``rank``, each row's place in its stream by draw, from the ``count`` of rows in each of the ``ranges``.
 
-    Each task takes one range of all streams, and so the same share of the rows however large a stream is.
+def _by_name(rows: DataFrame, weights: Mapping) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
+    """The rows with a ``stream`` for each key of ``weights``, then each stream's number of members and its part."""
+    sources = sorted(weights, key=lambda source: (source is OTHERS, source or ""))
+    named = [{"source": source, "stream": stream} for stream, source in enumerate(sources) if source is not OTHERS]
+    streams = F.broadcast(constant_frame(rows.sparkSession, named, "source STRING, stream BIGINT"))
+    numbers = {"stream": F.coalesce("stream", F.lit(len(named))), "member": F.lit(0)}
+    rows = rows.join(streams, "source", "left").withColumns(numbers)
+    members = {row.stream: 1 for row in rows.select("stream").distinct().collect()}
+    present = {stream: weights[source] for stream, source in enumerate(sources) if stream in members}
+    return rows, members, whole_parts(present)
+
+
+def _by_quota(
+    rows: DataFrame, quotas: DataFrame, block_size: int, width: int
+) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
+    """As :func:`_by_name`, with a ``stream`` for each quota, in which a source is numbered as ``member``."""
+    same_source = F.expr("name <=> source")
+    # The number of blocks is negated, so that a tie goes to the larger quota.
+    stream = f"-((bigint(ceil(quota)) + {block_size - 1}) div {block_size}) AS stream"
+    usable = "IF(quota < 0 OR quota >= double('inf'), raise_error('quotas must be finite and not negative'), quota > 0)"
+    named = quotas.where(usable).selectExpr("string(source) AS name", stream)
+    present = named.join(rows.select("source").distinct(), same_source, "left_semi")
+    sources = materialize(present.select("*", *_draws("name", width, 0)))
+    ranges = materialize(sources.groupBy("stream", "range").count())
+    numbered = materialize(_ranked(sources.withColumn("row", F.col("name")), ranges, width, "stream"))
+    members = dict(ranges.groupBy("stream").sum("count").collect())
+    rows = rows.join(broadcast_if_few(numbered.selectExpr("name", "stream", "rank AS member")), same_source, "left")
+    # Sources without a quota go to a stream that has no part.
+    rows = rows.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("stream", "member")})
+    blocks = {stream: -stream * count for stream, count in members.items()}
+    return rows, members, whole_parts(blocks)
+
+
+def _draws(column: str, width: int, seed: int) -> list[Column]:
+    """The ``draw`` that ``column`` decides, and the ``range`` of draws it is in."""
+    draw = F.shiftrightunsigned(F.xxhash64(column, F.lit(seed)), 1)
+    in_range = F.call_function("div", draw, F.lit(((1 << 63) - 1) // width)).cast("int")
+    return [draw.alias("draw"), in_range.alias("range")]
+
+
+def _ranked(rows: DataFrame, ranges: DataFrame, width: int, *group: str) -> DataFrame:
+    """Add ``rank``, each row's place in its ``group`` by draw, from the ``count`` of rows in each of the ``ranges``.
+
+    Each task takes one range of all groups, and so the same share of the rows however large a group is.
     """
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
-    by_draw = Window.partitionBy("range", "stream").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
-    starts = broadcast_if_few(ranges.select("stream", "range", before.alias("before")))
-    started = rows.join(starts, ["stream", "range"]).repartitionById(width, F.col("range"))
+    before = F.sum("count").over(Window.partitionBy(*group).orderBy("range")) - F.col("count")
+    by_draw = Window.partitionBy("range", *group).orderBy("draw", F.xxhash64(F.col("row").cast("string")))
+    starts = broadcast_if_few(ranges.select(*group, "range", before.alias("before")))
+    started = rows.join(starts, [*group, "range"]).repartitionById(width, F.col("range"))
     return started.withColumn("rank", F.col("before") + F.row_number().over(by_draw) - 1)

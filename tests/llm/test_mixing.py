@@ -77,7 +77,8 @@ def test_repeated_rows_null_ids_long_texts_and_other_columns(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     nothing = corpus(spark, {})
-    assert balanced_weights(nothing) == {} and mix(nothing, {}).isEmpty() and schedule(nothing, {"a": 1}).isEmpty()
+    assert balanced_weights(nothing).isEmpty() and mix(nothing, balanced_weights(nothing)).isEmpty()
+    assert mix(nothing, {}).isEmpty() and schedule(nothing, {"a": 1}).isEmpty()
 
 
 def test_irrational_weights_are_met_to_five_places_and_the_faintest_source_gets_slots(spark):
@@ -97,13 +98,33 @@ def test_unusable_weights_are_refused(spark, weight):
         schedule(corpus(spark, {"a": 1, "b": 1}), {"a": 1, "b": weight})
 
 
-def test_balanced_weights_cut_the_hot_source_and_pool_the_tiny_ones(spark):
+def test_balanced_weights_cut_the_hot_source_and_keep_each_tiny_one(spark):
     rows = corpus(spark, {"hot": 1200, "b": 400, "c": 380} | {f"stray {number}": 1 for number in range(20)})
     weights = balanced_weights(rows, keep=0.8)
-    assert weights == {"hot": 5000, "b": 2500, "c": 2375, OTHERS: 125}
+    assert dict(tuples(weights)) == {"hot": 800, "b": 400, "c": 380} | {f"stray {number}": 1 for number in range(20)}
     assert 1600 <= mix(rows, weights).count() <= 1603
 
 
+def test_each_source_of_a_long_tail_is_kept_whole_and_meets_its_own_deadlines(spark):
+    tail = {f"small {number}": 4 + number % 3 for number in range(1199)} | {None: 6}
+    rows, quotas = corpus(spark, {"hot": 3000} | tail), {"hot": 1200} | tail
+    mixed = schedule(rows, balanced_weights(rows)).where("in_mix").orderBy("position").collect()
+    assert Counter(row.source for row in mixed[:7200]) == quotas
+    given_so_far = Counter()
+    for slot, row in enumerate(mixed):
+        share, block = Fraction(quotas[row.source], 7200), given_so_far[row.source]
+        assert (row.slot, row.block, row.target_share) == (slot, block, float(share))
+        assert math.floor(block / share) == row.release <= slot < row.deadline == math.ceil((block + 1) / share)
+        given_so_far[row.source] += 1
+
+
+def test_quotas_of_absent_sources_and_sources_without_a_quota(spark):
+    quotas = frame(spark, [("a", 2), ("absent", 2), ("off", 0)], "source STRING, quota BIGINT")
+    placed = schedule(corpus(spark, {"a": 2, "off": 1, None: 1}), quotas)
+    expected = [("a", 0, True), ("a", 1, True), ("off", None, False), (None, None, False)]
+    assert Counter(tuples(placed, "source", "slot", "in_mix")) == Counter(expected)
+
+
 def test_rows_are_placed_without_python_and_never_by_source_alone(spark):
     plan = plan_of(schedule(corpus(spark, {"a": 3}), {"a": 1}))
     assert not re.search("Python|Arrow|SinglePartition|NestedLoop", plan)
