@@ -6,7 +6,8 @@ the earliest deadline. After any number t of slots, each source has then given w
 less than one (Baruah et al., "Proportionate Progress").
 
 That order repeats with the sum of the weights, so one period decides every block's slot and rows are
-placed by Spark expressions alone. A source is numbered in ranges of a hash, never in one task.
+placed by Spark expressions alone. A source is numbered in ranges of a hash, never in one task. Quotas are
+met exactly, so their period can be as long as the mix; it is worked out slot by slot and stored in portions.
 
 Sources with the same quota form one stream, whose slots they take in turn. Each turn's window lies within
 that of the member's own block, so the bound holds for every source, and no list of sources is collected.
@@ -15,28 +16,33 @@ that of the member's own block, so the bound holds for every source, and no list
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftload.functions.columns import constant_frame
 from driftload.llm.corpus import broadcast_if_few, unpacked
-from driftload.session import materialize, shuffle_width
+from driftload.session import materialize, scratch_folder, shuffle_width
 
 # In a mapping of weights, this key stands for all sources that the mapping does not name, and for null.
 OTHERS = None
-# The slots of one period are broadcast, so finer shares are rounded to so many parts.
+# A period of so many slots is broadcast. Finer shares in a mapping are rounded to so many parts; quotas never are.
 MAX_PERIOD = 100_000
 
+_SLOTS_AT_ONCE = 1 << 17
+
 Weights = Mapping[str | None, int | float | Fraction] | DataFrame
 
 
 def schedule(documents: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
     """Every row with all its columns, and its place in the mix in these, which replace any of the same name.
 
-    ``target_share``: the share of the row's ``source``, as :func:`whole_parts` makes it of the weights.
+    ``target_share``: the share of the row's ``source``, exactly that of its quota, or what :func:`whole_parts` gives.
     ``block``: which of its source's blocks of ``block_size`` rows holds it.
     ``release``, ``deadline``: the first slot in which the block may run, and the first that is too late.
     ``slot``: the one in which it runs.
@@ -45,7 +51,8 @@ def schedule(documents: DataFrame, weights: Weights, block_size: int = 1, seed:
     meet the weights at every length. Later rows are the surplus of the larger sources.
 
     ``weights`` is a mapping, or a table with one row per ``source`` and its ``quota`` of rows, which is rounded
-    up to whole blocks. The table may have any number of sources, and null is one of them.
+    up to whole blocks. The table may have any number of sources, and null is one of them. The mix then lasts at
+    least until all quotas are met; a block that its source cannot fill by then leaves a gap in the positions.
 
     Sources without rows give their weight to the rest. Rows of a source without a positive weight have
     nulls here and are not in the mix; a null source has the weight of ``OTHERS``. ``seed`` and ``doc_id``
@@ -71,6 +78,8 @@ def schedule(documents: DataFrame, weights: Weights, block_size: int = 1, seed:
 
     missing = ranges.groupBy("stream", "member").agg(F.sum("count").alias("rank"))
     horizon = with_slots(missing).agg(F.min("slot")).first()[0] or 0
+    if has_quotas:
+        horizon = max(horizon, sum(_blocks(members).values()))
     # As a decimal, since its products can exceed 64 bits.
     cycle = f"CAST(members AS DECIMAL(38)) * {period}"
     return unpacked(
@@ -125,23 +134,38 @@ def whole_parts(weights: Mapping[int, int | float | Fraction]) -> dict[int, int]
 
 def period_slots(parts: Mapping[int, int]) -> dict[int, list[int]]:
     """Each stream's slots within one period, earliest deadline first; a tie goes to the smaller stream."""
-    period, slots = sum(parts.values()), {stream: [] for stream in parts}
+    slots = {stream: [] for stream in parts}
+    for stream, _, slot in _period(parts):
+        slots[stream].append(slot)
+    return slots
+
+
+def _period(parts: Mapping[int, int]) -> Iterator[tuple[int, int, int]]:
+    """The stream, its turn and the slot, for one slot after another. Memory holds one entry per stream."""
+    period, turns = sum(parts.values()), dict.fromkeys(parts, 0)
     releases, ready = defaultdict(list, {0: list(parts)}), []
     for slot in range(period):
         for stream in releases.pop(slot, ()):
-            deadline = math.ceil(Fraction((len(slots[stream]) + 1) * period, parts[stream]))
+            deadline = ((turns[stream] + 1) * period + parts[stream] - 1) // parts[stream]
             heapq.heappush(ready, (deadline, stream))
         _, stream = heapq.heappop(ready)
-        slots[stream].append(slot)
-        releases[max(len(slots[stream]) * period // parts[stream], slot + 1)].append(stream)
-    return slots
+        yield stream, turns[stream], slot
+        turns[stream] += 1
+        releases[max(turns[stream] * period // parts[stream], slot + 1)].append(stream)
 
 
 def _turns(spark: SparkSession, parts: Mapping[int, int]) -> DataFrame:
     """The slot ``at`` which each ``stream`` has each ``turn`` of a period."""
-    slots = period_slots(parts)
-    turns = [{"stream": stream, "turn": turn, "at": at} for stream in slots for turn, at in enumerate(slots[stream])]
-    return F.broadcast(constant_frame(spark, turns, "stream LONG, turn LONG, at LONG"))
+    period, columns = sum(parts.values()), "stream LONG, turn LONG, at LONG"
+    if period <= MAX_PERIOD:
+        slots = period_slots(parts).items()
+        turns = [{"stream": stream, "turn": turn, "at": at} for stream, own in slots for turn, at in enumerate(own)]
+        return F.broadcast(constant_frame(spark, turns, columns))
+    path, order = scratch_folder(spark, "period"), _period(parts)
+    for _ in range(0, period, _SLOTS_AT_ONCE):
+        portion = np.fromiter(islice(order, _SLOTS_AT_ONCE), (np.int64, 3))
+        spark.createDataFrame(pa.table([*portion.T], ["stream", "turn", "at"])).write.mode("append").parquet(path)
+    return spark.read.schema(columns).parquet(path)
 
 
 def _by_name(rows: DataFrame, weights: Mapping) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
@@ -173,8 +197,14 @@ def _by_quota(
     rows = rows.join(broadcast_if_few(numbered.selectExpr("name", "stream", "rank AS member")), same_source, "left")
     # Sources without a quota go to a stream that has no part.
     rows = rows.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("stream", "member")})
-    blocks = {stream: -stream * count for stream, count in members.items()}
-    return rows, members, whole_parts(blocks)
+    blocks = _blocks(members)
+    periods = math.gcd(*blocks.values())
+    return rows, members, {stream: count // periods for stream, count in blocks.items()}
+
+
+def _blocks(members: Mapping[int, int]) -> dict[int, int]:
+    """How many blocks meet the quotas of all members of each stream."""
+    return {stream: -stream * count for stream, count in members.items()}
 
 
 def _draws(column: str, width: int, seed: int) -> list[Column]:

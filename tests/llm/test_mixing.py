@@ -118,6 +118,20 @@ def test_each_source_of_a_long_tail_is_kept_whole_and_meets_its_own_deadlines(sp
         given_so_far[row.source] += 1
 
 
+@pytest.mark.parametrize("block_size", [1, 4])
+def test_sources_of_a_few_rows_in_a_large_table_are_kept_whole(spark, block_size):
+    source = "CASE WHEN id = 0 THEN NULL WHEN id < 8 THEN 'rare' WHEN id < 50000 THEN 'b' ELSE 'hot' END AS source"
+    rows = spark.range(200_000).selectExpr("id AS doc_id", source)
+    quotas = {None: 1, "rare": 7, "b": 49_992, "hot": 110_000}
+    blocks = {source: math.ceil(quota / block_size) for source, quota in quotas.items()}
+    period = sum(blocks.values())
+    placed = schedule(rows, balanced_weights(rows), block_size).toArrow().to_pylist()
+    assert len({row["position"] for row in placed}) == 200_000
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in placed)
+    assert all(row["target_share"] == blocks[row["source"]] / period for row in placed)
+    assert Counter(row["source"] for row in placed if row["in_mix"] and row["slot"] < period) == quotas
+
+
 def test_quotas_of_absent_sources_and_sources_without_a_quota(spark):
     quotas = frame(spark, [("a", 2), ("absent", 2), ("off", 0)], "source STRING, quota BIGINT")
     placed = schedule(corpus(spark, {"a": 2, "off": 1, None: 1}), quotas)
