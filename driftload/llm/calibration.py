@@ -22,23 +22,32 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(temperatures[np.argmin(losses)])
 
 
-def fit_logistic(signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights for the columns of ``signals``, then an intercept. No weight is negative: more signal is never less."""
-    centre, targets = signals.mean(axis=0), _softened(labels)
+def fit_logistic(signals: np.ndarray, labels: np.ndarray, importance: np.ndarray | None = None) -> np.ndarray:
+    """Weights for the columns of ``signals``, then an intercept. No weight is negative: more signal is never less.
+
+    Examples count in proportion to their ``importance``, or all alike.
+    """
+    centre, targets, counts = signals.mean(axis=0), _softened(labels), _counts(labels, importance)
     columns = np.column_stack((signals - centre, np.ones(len(labels))))
     weights, floors = np.zeros(columns.shape[1]), [*[0] * len(centre), -np.inf]
     # Coordinate descent. A quarter of a column's squares bounds the loss's curvature, so no step overshoots.
-    curvatures = np.square(columns).sum(axis=0) / 4 + _RIDGE
+    curvatures = counts @ np.square(columns) / 4 + _RIDGE
     for _ in range(_SWEEPS):
         for place, column in enumerate(columns.T):
-            slope = column @ (sigmoid(columns @ weights) - targets) + _RIDGE * weights[place]
+            slope = (counts * column) @ (sigmoid(columns @ weights) - targets) + _RIDGE * weights[place]
             weights[place] = max(weights[place] - slope / curvatures[place], floors[place])
     return np.append(weights[:-1], weights[-1] - centre @ weights[:-1])
 
 
-def prior_logit(labels: np.ndarray) -> float:
+def prior_logit(labels: np.ndarray, importance: np.ndarray | None = None) -> float:
     """The log odds of label 1, with one made-up example of each class."""
-    return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    positives = _counts(labels, importance) @ labels
+    return float(np.log((positives + 1) / (len(labels) - positives + 1)))
+
+
+def _counts(labels: np.ndarray, importance: np.ndarray | None) -> np.ndarray:
+    """How much each example counts. The mean is one, so that weighting claims no more evidence than there is."""
+    return np.ones(len(labels)) if importance is None else importance * len(labels) / importance.sum()
 
 
 def _softened(labels: np.ndarray) -> np.ndarray:

@@ -25,10 +25,9 @@ from driftload.llm.string_kernel import PADDING, SYMBOLS, WINDOW, Alphabet, Wind
 MAX_DOCUMENTS = 10_000
 MAX_CLASS_CHARS = 3_000_000
 LANDMARKS = 640
+CLEAN_WINDOWS = 2500
 
 _ROUNDS = 3
-# Windows that a round takes from toxic sentences, and that it adds from clean ones.
-_TOXIC_WINDOWS, _CLEAN_WINDOWS = 1500, 2500
 _COST = 0.3
 _NEWTON_STEPS = 25
 # A cue is a run of so many symbols. It is many times commoner in toxic text, with these log odds against chance.
@@ -52,29 +51,46 @@ class ToxicityModel:
         max_documents: int = MAX_DOCUMENTS,
         max_class_chars: int = MAX_CLASS_CHARS,
         landmarks: int = LANDMARKS,
+        max_toxic_windows: int | None = None,
+        clean_windows: int = CLEAN_WINDOWS,
     ) -> "ToxicityModel":
         """Train on a sample of whole documents: ``max_documents`` at most, and ``max_class_chars`` of either class.
 
         ``labels`` has ``doc_id`` and ``label``, 1 for toxic; rows with a null are ignored. The sentences of
         the sample are labelled by :func:`label_sentences`. Without both classes every text gets their
-        smoothed prior, which is one half if there are no labels at all.
+        smoothed prior, which is one half if there are no labels at all. The probabilities are calibrated to
+        the classes' shares in the labels, however many documents of either ``max_class_chars`` leaves out.
+        See :meth:`fit_sentences` for ``max_toxic_windows`` and ``clean_windows``.
         """
         sample = stored(labelled_sample(documents, labels, max_documents), "toxicity-sample")
-        room, chosen = [max_class_chars] * 2, []
+        room, drawn, chosen = [max_class_chars] * 2, np.zeros(2), []
         sizes = sample.selectExpr("xxhash64(doc_id)", "doc_id", "label", "length(text)")
         for _, doc_id, label, size in sorted(sizes.collect()):
+            drawn[label] += 1
             if size <= room[label]:
                 room[label] -= size
                 chosen.append({"doc_id": doc_id})
         rows = sorted(with_ids(sample, constant_frame(sample.sparkSession, chosen, "doc_id BIGINT")).collect())
         examples, classes = [row.text for row in rows], np.array([row.label for row in rows], int)
-        return cls.fit_sentences(*label_sentences(examples, classes), landmarks).calibrated(examples, classes)
+        windows = {"max_toxic_windows": max_toxic_windows, "clean_windows": clean_windows}
+        machine = cls.fit_sentences(*label_sentences(examples, classes), landmarks, **windows)
+        return machine.calibrated(examples, classes, drawn[classes] / np.bincount(classes)[classes])
 
     @classmethod
     def fit_sentences(
-        cls, sentences: Sequence[str], labels: Sequence[int], landmarks: int = LANDMARKS, seed: int = 0
+        cls,
+        sentences: Sequence[str],
+        labels: Sequence[int],
+        landmarks: int = LANDMARKS,
+        seed: int = 0,
+        max_toxic_windows: int | None = None,
+        clean_windows: int = CLEAN_WINDOWS,
     ) -> "ToxicityModel":
-        """Train on sentences with the labels 0 and 1. Until it is :meth:`calibrated`, the logit is the worst margin."""
+        """Train on sentences with the labels 0 and 1. Until it is :meth:`calibrated`, the logit is the worst margin.
+
+        Each round takes a window of every toxic sentence, or of ``max_toxic_windows`` random ones if that is given.
+        It searches all clean sentences, and adds the ``clean_windows`` hardest windows to those found before.
+        """
         alphabet, is_toxic, random = Alphabet.fit(sentences), np.equal(labels, 1), np.random.default_rng(seed)
         margin, plain_link = WindowFunction(np.empty(0, np.int64), np.empty(0)), np.array([1.0, 0, 0])
         if is_toxic.all() or not is_toxic.any():
@@ -89,19 +105,21 @@ class ToxicityModel:
             peaks = _peaks(values, starts)
             if len(margin.used):
                 toxic = np.where(has_cue[:, None], cued, _windows(symbols, peaks))[is_toxic]
-            toxic, of_clean = random.permutation(toxic)[:_TOXIC_WINDOWS], peaks[~is_toxic]
-            hardest = _distinct(_windows(symbols, of_clean[np.argsort(-values[of_clean])]))[:_CLEAN_WINDOWS]
+            toxic, of_clean = random.permutation(toxic)[:max_toxic_windows], peaks[~is_toxic]
+            hardest = _distinct(_windows(symbols, of_clean[np.argsort(-values[of_clean])]))[:clean_windows]
             clean = _distinct(np.vstack((hardest, clean)))
             basis = np.vstack((_distinct(toxic)[: landmarks * 2 // 3], random.permutation(clean)))[:landmarks]
             margin = fit_svm(np.vstack((toxic, _with_insertion(toxic, random))), clean, basis)
             values = margin.over(symbols)
         return cls(alphabet, margin, plain_link)
 
-    def calibrated(self, examples: Sequence[str], labels: np.ndarray) -> "ToxicityModel":
-        """The same machine with probabilities fitted to these labelled texts."""
+    def calibrated(
+        self, examples: Sequence[str], labels: np.ndarray, importance: np.ndarray | None = None
+    ) -> "ToxicityModel":
+        """The same machine with probabilities fitted to these labelled texts, each standing for ``importance`` ones."""
         if not len(self.margin.used):
-            return replace(self, link=np.array([0, 0, prior_logit(labels)]))
-        return replace(self, link=fit_logistic(self.signals(examples), labels))
+            return replace(self, link=np.array([0, 0, prior_logit(labels, importance)]))
+        return replace(self, link=fit_logistic(self.signals(examples), labels, importance))
 
     def signals(self, some_texts: Sequence[str]) -> np.ndarray:
         """Per text, the margin of its worst window, and the log of one plus its positive margins per 1000 symbols."""

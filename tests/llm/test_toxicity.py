@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from driftload.llm import toxicity
 from driftload.llm.string_kernel import DECAY, MAX_SKIPPED, ORDER, PADDING, WINDOW, Alphabet, WindowFunction, kernel
 from driftload.llm.toxicity import ToxicityModel, fit_svm, label_sentences
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, Writer, documents, frame, with_clashing_columns
@@ -115,3 +116,24 @@ def test_every_row_gets_a_score_that_its_text_alone_decides(spark, model):
 def test_with_nothing_to_learn_from_every_text_gets_the_prior(spark, texts, labels, prior):
     fitted = ToxicityModel.fit(documents(spark, texts), frame(spark, [*enumerate(labels)], LABELS))
     assert fitted.probabilities(["", "idiot"]) == pytest.approx([prior, prior])
+
+
+def test_every_toxic_sentence_takes_part_in_every_round(monkeypatch):
+    writer, fitted = Writer(), []
+
+    def recording(positives, negatives, landmarks):
+        fitted.append(len(positives))
+        return fit_svm(positives, negatives, landmarks)
+
+    monkeypatch.setattr(toxicity, "fit_svm", recording)
+    sentences = [insulting(writer, ["idiot"], 1) for _ in range(1700)] + [writer.sentence() for _ in range(300)]
+    ToxicityModel.fit_sentences(sentences, [1] * 1700 + [0] * 300, landmarks=30)
+    # Each window comes once as it is and once disguised.
+    assert set(fitted) == {2 * 1700}
+
+
+@pytest.mark.parametrize("text", ["you may be an idiot", "123"])
+def test_the_bound_on_characters_leaves_the_share_of_toxic_texts(spark, text):
+    labels = frame(spark, [(doc_id, int(doc_id < 100)) for doc_id in range(1000)], LABELS)
+    fitted = ToxicityModel.fit(documents(spark, [text] * 1000), labels, max_class_chars=100 * len(text))
+    assert fitted.probabilities([text]) == pytest.approx([0.1], abs=0.02)
