@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from driftload.jobs import routing
+from driftload.jobs import loading, routing
+from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.payloads import array_records
 from driftload.session import cached
 from tests.support import field, message, schema
@@ -48,3 +49,10 @@ def test_a_lenient_load_holds_its_records_in_less_room_than_their_json(table, in
     routing.load_leniently(table.create(schema(field("Id", "STRING"))), "first", records)
     assert table.snapshot().rows().count() == len(CHATS)
     assert max(size for size, _ in caches) < JSON_BYTES / 2
+
+
+def test_the_findings_of_a_first_load_take_little_room(table, inbox, caches_of):
+    caches = caches_of(loading.__name__)
+    WindowedLoad(table, 3600, "chats").submit(inbox.send(*changes(CHATS)).read())
+    assert table.snapshot().rows().count() == len(CHATS)
+    assert max(size for size, _ in caches) < JSON_BYTES / 2
