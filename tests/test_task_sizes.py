@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from driftload.jobs import loading, routing
+from driftload.jobs.table_upkeep import type_empty_columns
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.payloads import array_records
 from driftload.session import cached
@@ -56,3 +57,11 @@ def test_the_findings_of_a_first_load_take_little_room(table, inbox, caches_of):
     WindowedLoad(table, 3600, "chats").submit(inbox.send(*changes(CHATS)).read())
     assert table.snapshot().rows().count() == len(CHATS)
     assert max(size for size, _ in caches) < JSON_BYTES / 2
+
+
+def test_a_quarantine_that_is_tried_again_takes_little_room(table, inbox, caches_of):
+    inbox.send(*changes([{"Id": "first", "score": None}]), *changes([chat | {"score": 1} for chat in CHATS], 60))
+    WindowedLoad(table, 3600, "chats").submit(inbox.read())
+    caches = caches_of(type_empty_columns.__module__)
+    assert type_empty_columns(table) == {"score": "INTEGER"}
+    assert max(size for size, _ in caches) < JSON_BYTES / 2
