@@ -40,7 +40,7 @@ def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per record that has a predecessor with its id: the top-level keys that differ, and the time between
     them.
     """
-    return deduplication.field_changes(Dataset(spark, data_dir).read("change_messages"))
+    return deduplication.field_changes(Dataset(spark, data_dir).changes())
 
 
 def dedup_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

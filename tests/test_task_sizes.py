@@ -9,8 +9,9 @@ from driftload.jobs import loading, routing
 from driftload.jobs.table_upkeep import type_empty_columns
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.payloads import array_records
+from driftload.plans.audits import changed_fields
 from driftload.session import cached
-from tests.support import field, message, schema
+from tests.support import Inbox, field, message, schema
 
 CHATS = [{"Id": f"chat-{n}", "publish_time": "noon"} | {f"answer_{k}": "yes" for k in range(30)} for n in range(400)]
 JSON_BYTES = len(json.dumps(CHATS))
@@ -65,3 +66,11 @@ def test_a_quarantine_that_is_tried_again_takes_little_room(table, inbox, caches
     caches = caches_of(type_empty_columns.__module__)
     assert type_empty_columns(table) == {"score": "INTEGER"}
     assert max(size for size, _ in caches) < JSON_BYTES / 2
+
+
+def test_a_feed_in_one_row_group_is_compared_by_all_cores(spark, tmp_path, caches_of):
+    Inbox(spark, tmp_path / "change_messages.parquet").send(*changes(CHATS), *changes(CHATS, 1))
+    caches = caches_of("driftload.reports.deduplication")
+    assert changed_fields(spark, str(tmp_path)).where("changed_count = 0").count() == len(CHATS)
+    ((size, partitions),) = caches
+    assert partitions == spark.sparkContext.defaultParallelism and size < JSON_BYTES
