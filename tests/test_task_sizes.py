@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from driftload.jobs import loading, routing
+from driftload.jobs.archive_upkeep import rebuild_table
 from driftload.jobs.table_upkeep import type_empty_columns
 from driftload.jobs.windowed import WindowedLoad
 from driftload.operators.payloads import array_records
@@ -74,3 +75,11 @@ def test_a_feed_in_one_row_group_is_compared_by_all_cores(spark, tmp_path, cache
     assert changed_fields(spark, str(tmp_path)).where("changed_count = 0").count() == len(CHATS)
     ((size, partitions),) = caches
     assert partitions == spark.sparkContext.defaultParallelism and size < JSON_BYTES
+
+
+def test_a_rebuild_holds_the_archive_in_less_room_than_its_lines(spark, table, caches_of):
+    lines = [("file", number, json.dumps(chat)) for number, chat in enumerate(CHATS, 1)]
+    caches = caches_of(loading.__name__)
+    rebuild_table(table, spark.createDataFrame(lines, "file_path STRING, line_no BIGINT, text STRING"))
+    assert table.snapshot().rows().count() == len(CHATS)
+    assert max(size for size, _ in caches) < JSON_BYTES / 2
