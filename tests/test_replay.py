@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from driftload.sources.replay import Replay, steps_every
+from driftload.sources.replay import Replay, steps_at, steps_every
 from driftload.streaming.control import StreamControl
 from tests.support import tuples
 
@@ -38,3 +38,9 @@ def test_a_period_that_one_task_wrote_is_read_by_many(rows_by_task):
     batches = rows_by_task(steps_every(STEP_ROWS, "time"))
     assert [*map(sum, batches)] == [STEP_ROWS, STEP_ROWS]
     assert max(map(max, batches)) < 0.7 * STEP_ROWS
+
+
+def test_no_task_gets_a_whole_portion_of_a_feed(rows, rows_by_task):
+    batches = rows_by_task(steps_at(rows, "time", [1 / 2]))
+    assert len(batches) == 2 and sum(map(sum, batches)) == 2 * STEP_ROWS
+    assert max(map(max, batches)) < 0.7 * STEP_ROWS
