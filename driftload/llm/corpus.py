@@ -4,10 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.session import materialize, scratch_folder
-
-# Some tens of megabytes in a hash table.
-MAX_BROADCAST_ROWS = 2_000_000
+from driftload.session import MAX_BROADCAST_ROWS, broadcast_up_to, materialize, scratch_folder
 
 
 def valid_text() -> Column:
@@ -31,7 +28,7 @@ def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     """Mark rows of a few numbers for a broadcast if there are not too many; a join shuffles otherwise."""
-    return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
+    return broadcast_up_to(numbers, MAX_BROADCAST_ROWS)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

@@ -73,6 +73,23 @@ def test_what_came_too_late_is_recovered_once_and_open_windows_are_left_to_the_s
     assert read_archive(spark, folder.path).count() == 3
 
 
+def test_recovery_opens_only_the_messages_that_hold_a_missing_winner(table, inbox):
+    opened = []
+
+    class Watched(WindowedLoad):
+        def outcomes(self, messages):
+            opened.extend(tuples(messages, "message_id"))
+            return super().outcomes(messages)
+
+    inbox.send(change(1, 30, "a"), change(2, 50, "b"), change(3, 30, "c"))
+    WindowedLoad(table, 3600, "chats").submit(inbox.read())
+    wins_and_loses = message(4, 40, [{"Id": "a", "n": 4}, {"Id": "b", "n": 4}])
+    inbox.send(wins_and_loses, wins_and_loses, change(5, 20, "c"), change(None, 10, "d"))
+    Watched(table, 3600, "chats").recover_late(inbox.read())
+    assert set(opened) == {(4,), (None,)}
+    assert_rows(table.snapshot().columns(), "Id, n", [("a", 4), ("b", 2), ("c", 3), ("d", None)])
+
+
 def test_a_failure_between_archive_and_table_doubles_nothing(spark, run, table, inbox, folder, caplog):
     caplog.set_level(logging.INFO, "driftload")
     inbox.send(change(1, 0, "a"), change(2, 70, "a", new=True))
