@@ -4,12 +4,14 @@ import math
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from driftload.llm import cross_entropy
 from driftload.llm.cross_entropy import BigramModels
+from driftload.session import materialize
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, Writer, documents, frame, with_clashing_columns
-from tests.support import tuples
+from tests.support import shuffle_files, tuples
 
 BOUNDARY, UNKNOWN = 0, 1
 
@@ -105,3 +107,22 @@ def test_models_of_nothing_are_uniform(spark):
     models = BigramModels.fit(nothing, nothing)
     assert tuples(models.score(documents(spark, ["a b"]))) == [(0, 3, 1.0, 1.0, 0.0)]
     assert models.score(nothing).isEmpty()
+
+
+def test_scoring_shuffles_only_a_few_bytes_a_token(spark):
+    words = np.random.default_rng(0).integers(3000, size=(300, 1000))
+    rows = materialize(documents(spark, [" ".join(map(str, text)) for text in words]))
+    models, before = BigramModels.fit(rows, rows, max_common=0), shuffle_files(spark)
+    scored = models.score(rows)
+    assert len(scored.collect()) == len(words)
+    assert 0 < sum(size for file, size in shuffle_files(spark).items() if file not in before) < 5 * words.size
+
+
+def test_scores_do_not_depend_on_the_buckets_whose_number_grows_with_the_texts(spark, monkeypatch):
+    writer = Writer()
+    rows = documents(spark, [writer.prose() for _ in range(20)])
+    few = BigramModels.fit(rows.where("doc_id < 10"), rows, max_common=5)
+    monkeypatch.setattr(cross_entropy, "_BUCKET_BYTES", sum(len(row.text) for row in rows.collect()) // 5)
+    many = BigramModels.fit(rows.where("doc_id < 10"), rows, max_common=5)
+    assert many.buckets > few.buckets
+    assert sorted(tuples(many.score(rows))) == sorted(tuples(few.score(rows)))

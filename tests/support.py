@@ -2,7 +2,9 @@
 
 import json
 from collections import Counter
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -83,6 +85,16 @@ def tuples(frame, *expressions):
     return [tuple(row) for row in (frame.selectExpr(*expressions) if expressions else frame).collect()]
 
 
+def shuffle_files(spark):
+    """The size of each shuffle file that a local session has on disk."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs():
+        for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
 def assert_same_rows(found, expected):
     """Compare as multisets, with floats to ten significant digits."""
 
