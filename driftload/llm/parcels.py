@@ -2,6 +2,9 @@
 
 Inside a task, a *table* is an int64 matrix whose ``table[0]`` are the keys and whose other lines are the other
 columns. Between tasks it travels in *parcels*: one Spark row for each bucket that its keys hash to.
+
+The more buckets there are, the further apart lie the keys of each. A parcel therefore leaves out what its bucket
+tells of a key, so that a row takes no more room among many buckets than among few.
 """
 
 from collections import Counter, defaultdict
@@ -18,12 +21,13 @@ from driftload.llm.batches import map_batches
 
 type Batches = Iterator[pa.RecordBatch]
 
-_PARCELS = "bucket INT, width INT, length INT, sorted_by INT, content BINARY"
+_PARCELS = "bucket INT, buckets INT, width INT, length INT, sorted_by INT, content BINARY"
 _ROWS_PACKED_AT_ONCE = 1 << 20
 # From this length on, each byte of each column is worth a Zstandard frame, and so a code table, of its own.
 _LONG_PARCEL = 2000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _INT64 = np.dtype("<i8")
+_LOW_HALF = (1 << 32) - 1
 
 
 def pack(
@@ -37,8 +41,9 @@ def pack(
             lengths = np.bincount(of_row)
             used = np.flatnonzero(lengths)
             shares = np.split(of_row.argsort(stable=True), lengths[used].cumsum()[:-1])
-            contents = [_compressed(table.take(share, axis=1), sorted_by) for share in shares]
-            yield [used, [len(table)] * len(used), lengths[used], [sorted_by] * len(used), contents]
+            contents = [_compressed(table.take(share, axis=1), buckets, sorted_by) for share in shares]
+            n = len(used)
+            yield [used, [buckets] * n, [len(table)] * n, lengths[used], [sorted_by] * n, contents]
 
     return map_batches(frame, parcels, _PARCELS)
 
@@ -100,8 +105,35 @@ def partial_sums(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    hashes = keys.view(np.uint64) * _GOLDEN_RATIO >> 32
-    return (hashes * buckets >> 32).astype(np.min_scalar_type(buckets))
+    """The remainder that :func:`_shortened` drops, moved on by a hash of what it keeps."""
+    moved = _hashed(_shortened(keys, buckets), buckets) + (keys & _LOW_HALF)
+    return (moved % buckets).astype(np.min_scalar_type(buckets))
+
+
+def _hashed(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys.view(np.uint64) * _GOLDEN_RATIO >> 32) * buckets >> 32).view(np.int64)
+
+
+def _shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Only the low half is divided, so that a key made of two small numbers stays one."""
+    return keys & ~_LOW_HALF | (keys & _LOW_HALF) // buckets
+
+
+def _whole(shortened: np.ndarray, bucket: int, buckets: int) -> np.ndarray:
+    remainders = (bucket - _hashed(shortened, buckets)) % buckets
+    return shortened & ~_LOW_HALF | (shortened & _LOW_HALF) * buckets + remainders
+
+
+def _steps(ordered: np.ndarray) -> np.ndarray:
+    """The differences of each half. The low one starts from 0 again wherever the high one changes."""
+    before = np.append(0, ordered[:-1])
+    return ordered - np.where(ordered >> 32 == before >> 32, before, before & ~_LOW_HALF)
+
+
+def _summed_steps(steps: np.ndarray) -> np.ndarray:
+    high, low = steps & ~_LOW_HALF, steps & _LOW_HALF
+    sums = low.cumsum()
+    return high.cumsum() | sums - np.maximum.accumulate((sums - low) * (high != 0))
 
 
 def _gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -117,10 +149,11 @@ def _gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     yield from map(np.hstack, waiting.values())
 
 
-def _compressed(table: np.ndarray, sorted_by: int) -> bytes:
+def _compressed(table: np.ndarray, buckets: int, sorted_by: int) -> bytes:
     """The sorted column is kept as differences. Bytes of equal weight lie together, and the high ones are mostly 0."""
     table = np.ascontiguousarray(table.take(table[sorted_by].argsort(stable=True), axis=1), _INT64)
-    table[sorted_by] = np.diff(table[sorted_by], prepend=0)
+    table[0] = _shortened(table[0], buckets)
+    table[sorted_by] = _steps(table[sorted_by])
     planes = table.view(np.uint8).reshape(*table.shape, _INT64.itemsize).swapaxes(1, 2)
     frames = planes.ravel().reshape(len(table) * _INT64.itemsize if table.shape[1] >= _LONG_PARCEL else 1, -1)
     return b"".join(pa.compress(frame, "zstd", asbytes=True) for frame in frames)
@@ -131,5 +164,6 @@ def _table_in(parcel: dict) -> np.ndarray:
     content = pa.decompress(parcel["content"], width * length * _INT64.itemsize, "zstd", asbytes=True)
     planes = np.frombuffer(content, np.uint8).reshape(width, _INT64.itemsize, length)
     table = np.stack(planes.swapaxes(0, 1), axis=-1).view(_INT64).reshape(width, length)
-    table[sorted_by] = table[sorted_by].cumsum()
+    table[sorted_by] = _summed_steps(table[sorted_by])
+    table[0] = _whole(table[0], parcel["bucket"], parcel["buckets"])
     return table

@@ -1,7 +1,9 @@
 """Cross-entropy difference against bigram models in plain Python."""
 
 import math
+import time
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -118,6 +120,25 @@ def test_scoring_shuffles_only_a_few_bytes_a_token(spark):
     assert 0 < sum(size for file, size in shuffle_files(spark).items() if file not in before) < 5 * words.size
 
 
+def test_a_fit_gives_back_the_disk_that_its_shuffles_took(spark, monkeypatch):
+    words = np.random.default_rng(0).integers(3000, size=(300, 1000))
+    rows = materialize(documents(spark, [" ".join(map(str, text)) for text in words]))
+    before, smoothed_words, left = shuffle_files(spark), cross_entropy._smoothed_words, []
+
+    def after_counting(*arguments):
+        # Spark removes the files in the background.
+        for _ in range(50):
+            left.append(sum(size for file, size in shuffle_files(spark).items() if file not in before))
+            if left[-1] < words.size / 10:
+                break
+            time.sleep(0.1)
+        return smoothed_words(*arguments)
+
+    monkeypatch.setattr(cross_entropy, "_smoothed_words", after_counting)
+    BigramModels.fit(rows, rows)
+    assert left[-1] < words.size / 10
+
+
 def test_scores_do_not_depend_on_the_buckets_whose_number_grows_with_the_texts(spark, monkeypatch):
     writer = Writer()
     rows = documents(spark, [writer.prose() for _ in range(20)])
@@ -126,3 +147,12 @@ def test_scores_do_not_depend_on_the_buckets_whose_number_grows_with_the_texts(s
     many = BigramModels.fit(rows.where("doc_id < 10"), rows, max_common=5)
     assert many.buckets > few.buckets
     assert sorted(tuples(many.score(rows))) == sorted(tuples(few.score(rows)))
+
+
+def test_scoring_takes_fewer_buckets_than_counting_and_gives_the_same_scores(spark):
+    writer = Writer()
+    rows = documents(spark, [writer.prose() for _ in range(20)])
+    models = BigramModels.fit(rows, rows, max_common=0)
+    scored = replace(models, buckets=20).score(rows)
+    assert scored.rdd.getNumPartitions() == 5
+    assert sorted(tuples(scored)) == sorted(tuples(models.score(rows)))

@@ -1,6 +1,7 @@
 """Rows of integers that cross a shuffle as compressed arrays."""
 
 import numpy as np
+import pytest
 
 from driftload.llm import parcels
 from driftload.llm.batches import map_batches
@@ -25,3 +26,18 @@ def test_a_key_that_is_not_known_finds_zero_also_in_a_bucket_without_known_rows(
     wanted = parcels.pack_rows(spark.createDataFrame([(key, 0) for key in KEYS], COLUMNS), 8)
     rows = tuples(map_batches(parcels.behind(known, wanted, 8), found, COLUMNS))
     assert sorted(rows) == [(key, {-1: 5, 2**32: 6}.get(key, 0)) for key in KEYS]
+
+
+@pytest.mark.parametrize(("buckets", "sorted_by"), [(1, 0), (7, 0), (7, 1), (256, 0)])
+def test_rows_come_out_as_they_went_in(spark, buckets, sorted_by):
+    numbers = [*KEYS, *((high << 32) + low for high in (-2, 0, 3) for low in (2, 9, 255, 256, 2**31, 2**32 - 1))]
+    rows = [(key, value) for key in numbers for value in numbers]
+    packed = parcels.pack(spark.range(1, numPartitions=1), lambda _: [np.array(rows).T], buckets, sorted_by)
+    assert sorted(tuples(map_batches(packed, parcels.unpack, COLUMNS))) == sorted(rows)
+
+
+def test_rows_take_no_more_room_in_many_buckets_than_in_few(spark):
+    numbers = spark.range(300_000, numPartitions=1)
+    pairs = numbers.selectExpr("shiftleft(pmod(xxhash64(id), 100), 32) + pmod(xxhash64(id, 1), 60000) AS key")
+    few, many = (tuples(parcels.pack_rows(pairs, buckets), "sum(length(content))")[0][0] for buckets in (2, 50))
+    assert many < 1.15 * few
