load_to_bucket: keep a finished archive when a stream restarts

Symptom: A stream that failed while storing a load's rows built, shuffled and compressed that load's whole archive again on restart.
Evidence: On 400,000 messages the restart spent 12 of the job's 84 stages and 41 of its 319 MB of shuffle on replacing 102,211 archive lines that were already complete.
Fix: A micro-batch notes the archive files it finished, and its retry skips archiving if all are still there and the settings are unchanged. Backlog submissions, whose retry may bring other messages, archive again as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2213 -> 2040 s, shuffle 1.82 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 10.96 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 15288 -> 9842 s, shuffle 10.50 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 69.27 -> 64.38 GB, longest task 581 -> 205 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2288 -> 2139 s, shuffle 1.82 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 10.96 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.files import Location
 from driftload.functions.times import window_start
 from driftload.jobs.loading import Load, append_windows
 from driftload.jobs.table_upkeep import remove_rows
@@ -22,7 +23,8 @@ from driftload.operators.latest import (
 )
 from driftload.operators.payloads import WHOLE_MESSAGE
 from driftload.session import broadcast_up_to, concurrently, materialize
-from driftload.sinks.archive import Supplement, write_windows
+from driftload.sinks.archive import Supplement, archive_root, write_windows
+from driftload.sinks.batches import BatchFolder
 from driftload.sinks.table import Table, folder_name
 
 WINDOW = "window"
@@ -33,7 +35,10 @@ _ORIGIN = ["window_start", "message_id", "pos"]
 
 @dataclass(frozen=True)
 class WindowedLoad:
-    """``prefix`` names the feed in the archive and in the log. Without ``output_path`` nothing is archived."""
+    """``prefix`` names the feed in the archive and in the log. Without ``output_path`` nothing is archived.
+
+    ``same_on_retry`` promises that every attempt at a load gets the same messages, as a stream's micro-batch does.
+    """
 
     table: Table
     seconds: int
@@ -41,6 +46,7 @@ class WindowedLoad:
     output_path: str | None = None
     id_field: str = ID_FIELD
     policy: Policy = ADD_AND_RELAX
+    same_on_retry: bool = False
 
     def outcomes(self, messages: DataFrame) -> DataFrame:
         return window_outcomes(messages, self.seconds, self.id_field)
@@ -139,10 +145,31 @@ class WindowedLoad:
             return append_windows(self.table, name, self.prefix, routed, load.growth)
 
     def archive(self, winners: DataFrame, name: str) -> None:
-        """Archive the load ``name``. It replaces the lines of a failed attempt, but never those of another load."""
-        if self.output_path is not None:
-            supplement = Supplement(f"{self.prefix}-supplement-{name.replace('/', '-')}", self.delivered)
-            write_windows(winners, self.output_path, self.prefix, self.seconds, supplement)
+        """Archive the load ``name``. It replaces the lines of a failed attempt, but never those of another load.
+
+        With ``same_on_retry``, the lines of an attempt that had archived them all are left as they are.
+        """
+        if self.output_path is None or self._is_archived(name):
+            return
+        supplement = Supplement(f"{self.prefix}-supplement-{name.replace('/', '-')}", self.delivered)
+        files = write_windows(winners, self.output_path, self.prefix, self.seconds, supplement)
+        if self.same_on_retry:
+            self._receipts().write(name, note={"settings": self._archive_settings(), "files": files})
+
+    def _is_archived(self, name: str) -> bool:
+        """Whether an earlier attempt archived the whole load, and no other job has replaced its files since."""
+        receipts = self._receipts()
+        if name not in receipts:
+            return False
+        receipt, root = receipts.note(name), Location(self.table.spark, archive_root(self.output_path))
+        is_whole = all((root / file).exists() for file in receipt["files"])
+        return is_whole and receipt["settings"] == self._archive_settings()
+
+    def _receipts(self) -> BatchFolder:
+        return BatchFolder(self.table.root / "archived")
+
+    def _archive_settings(self) -> dict:
+        return {"prefix": self.prefix, "seconds": self.seconds, "id_field": self.id_field}
 
 
 def _published(messages: DataFrame, since: int, until: int) -> DataFrame:

@@ -46,8 +46,8 @@ def write_lines(
     folders: Sequence[str],
     order: Sequence[str],
     within: Iterable[str] | None = None,
-) -> None:
-    """Write ``line_text`` in ``order``, one file per task and folder.
+) -> list[str]:
+    """Write ``line_text`` in ``order``, one file per task and folder, and give the files' paths within the archive.
 
     Folders that get lines are replaced, so writing again doubles nothing; other folders stay. If glob patterns
     are given that the former lie ``within``, no others are listed. A file gets its suffix last and on its own,
@@ -67,17 +67,22 @@ def write_lines(
     # In a bucket a rename is a copy, so several run at a time.
     shares = (files[first::MAX_CONCURRENT_ACTIONS] for first in range(min(len(files), MAX_CONCURRENT_ACTIONS)))
     concurrently(root.spark, *(partial(_give_suffix, root, share) for share in shares))
+    return [*map(_final_name, files)]
 
 
 def _give_suffix(root: Location, files: Iterable[str]) -> None:
     for file in files:
-        (root / file).move_to(root / (file.removesuffix(_SUFFIX_AS_WRITTEN) + SUFFIX))
+        (root / file).move_to(root / _final_name(file))
+
+
+def _final_name(file: str) -> str:
+    return file.removesuffix(_SUFFIX_AS_WRITTEN) + SUFFIX
 
 
 def write_windows(
     winners: DataFrame, output_path: str, prefix: str, seconds: int, supplement: Supplement | None = None
-) -> None:
-    """Archive whole windows of winners, which are read twice and are best cached.
+) -> list[str]:
+    """Archive whole windows of winners, which are read twice and are best cached, and give the files written.
 
     Each line has all top-level keys of its window, null where the record lacks one. A window is
     spread over as many tasks and files as its size calls for, in the only shuffle of its records.
@@ -96,7 +101,7 @@ def write_windows(
             layouts = layouts.withColumn("file_label", F.coalesce("other", "file_label"))
         even_share = sum(day.lines for day in days) // (root.spark.sparkContext.defaultParallelism * _FILES_PER_CORE)
         lines = _padded_lines(records, layouts, min(max(even_share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE))
-        write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER, [*map(_folders_near, days)])
+        return write_lines(lines, output_path, ("dt", "window"), PUBLISH_ORDER, [*map(_folders_near, days)])
 
 
 def _window_layouts(records: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The watermark is set on the raw messages, so invalid payloads and empty arrays m
 windows live in Spark's state store, with one entry per id rather than one per window.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,6 +28,8 @@ def load_writer(
     load: WindowedLoad, messages: DataFrame, control: StreamControl, lateness_seconds: int = 0
 ) -> DataStreamWriter:
     """The windowed load as a stream: each micro-batch delivers the windows that it closes."""
+    # Spark repeats a failed micro-batch with the offsets and the watermark that it had.
+    load = replace(load, same_on_retry=True)
 
     def deliver(outcomes: DataFrame, batch_id: int) -> None:
         load.deliver(shelved_name(control.job_id, batch_id), outcomes)

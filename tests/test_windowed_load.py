@@ -7,15 +7,16 @@ from functools import partial
 import pytest
 
 from driftload.jobs.windowed import WindowedLoad
-from driftload.plans.drills import FailsAfterArchiving, until_drill_failure
+from driftload.plans.drills import DrillFailure, FailsAfterArchiving, until_drill_failure
 from driftload.plans.workspace import Workspace
 from driftload.reports.loads import checked_log
 from driftload.session import concurrently
+from driftload.sinks.table import Table
 from driftload.sources.archive import read_archive
 from driftload.streaming.control import END_OF_TIME, StreamControl
 from driftload.streaming.windowed import load_writer
 from tests.brute_force import loads, model
-from tests.support import assert_rows, assert_same_rows, at, field, message, schema, tuples
+from tests.support import Inbox, assert_rows, assert_same_rows, at, field, message, schema, tuples
 
 LOG = "offered_rows, loaded_rows, rejected_rows, schema_changes, dead_letters"
 
@@ -103,6 +104,49 @@ def test_a_failure_between_archive_and_table_doubles_nothing(spark, run, table,
     assert "'loaded_rows': 2" in caplog.text
 
 
+@pytest.mark.parametrize("in_bucket", [False, True])
+def test_a_restart_does_not_write_a_finished_archive_again(spark, inbox, folder, in_bucket):
+    table = Table(spark, (folder / "warehouse").path, "crm.chats", in_bucket)
+
+    def drain(kind):
+        control = StreamControl(folder / "job")
+        control.catch_up(load_writer(kind(table, 3600, "chats", folder.path), inbox.stream(), control), END_OF_TIME)
+
+    # Made up for the test: a repeated message, missing ids, and empty and corrupted payloads.
+    odd = change(None, 1, "b"), change(3, 2, None), message(4, 3, "[]"), message(5, 4, None), message(6, 5, b"\xff")
+    inbox.send(change(1, 0, "a"), change(1, 0, "a"), change(2, 70, "a"), *odd)
+    assert until_drill_failure(drain, FailsAfterArchiving)
+    files = folder.glob("raw/*/*/*.json.gz")
+    drain(WindowedLoad)
+    assert folder.glob("raw/*/*/*.json.gz") == files
+    assert read_archive(spark, folder.path).count() == 4
+    assert_rows(table.snapshot().columns(), "Id, n", [("a", 1), ("a", 2), ("b", None), (None, 3)])
+    assert_rows(table.dead_letters(), "message_id", [(5,), (6,)])
+
+
+def test_a_restart_archives_again_what_another_job_has_replaced(spark, run, table, inbox, folder, tmp_path):
+    inbox.send(change(1, 0, "a"))
+    assert until_drill_failure(partial(run, END_OF_TIME, kind=FailsAfterArchiving))
+    other = Inbox(spark, tmp_path / "other").send(change(2, 1, "b"))
+    WindowedLoad(table, 3600, "chats", folder.path).submit(other.read())
+    run()
+    assert_rows(read_archive(spark, folder.path), "parse_json(text):n::int", [(1,), (2,)])
+
+
+def test_a_restart_with_another_prefix_archives_under_that_prefix(spark, run, inbox, folder):
+    inbox.send(change(1, 0, "a"))
+    assert until_drill_failure(partial(run, END_OF_TIME, kind=FailsAfterArchiving))
+    run(kind=lambda table, seconds, _, output_path: WindowedLoad(table, seconds, "talks", output_path))
+    assert read_archive(spark, folder.path).where("window LIKE 'talks-%'").count() == 1
+
+
+def test_a_submission_that_follows_a_failed_one_archives_its_own_records(spark, table, inbox, folder):
+    with pytest.raises(DrillFailure):
+        FailsAfterArchiving(table, 3600, "chats", folder.path).submit(inbox.send(change(1, 0, "a")).read())
+    WindowedLoad(table, 3600, "chats", folder.path).submit(inbox.send(change(2, 1, "a")).read())
+    assert_rows(read_archive(spark, folder.path), "parse_json(text):n::int", [(2,)])
+
+
 def test_losing_all_cached_blocks_in_the_middle_of_a_load_loses_no_row(spark, run, table, inbox):
     class LosesItsBlocks(WindowedLoad):
         def archive(self, winners, name):
