@@ -113,6 +113,21 @@ def test_the_archive_never_gathers_records_by_window_alone(inbox, plan_of, setti
     assert len(exchanges) == 2 and all(re.fullmatch(r"window_start#\d+, file#\w+", keys) for keys in exchanges)
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [("10k", 1), ("10b", 2)])
+def test_the_archive_shuffles_only_lines_if_layouts_may_be_broadcast(
+    inbox, plan_of, settings, monkeypatch, tmp_path, limit, shuffles
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    plans = []
+    monkeypatch.setattr(archive, "cached", lambda layouts: nullcontext(materialize(layouts)))
+    monkeypatch.setattr(archive, "write_lines", lambda lines, *_: plans.append(plan_of(lines)))
+    winners = materialize(window_winners(inbox.send(message(1, 0, [{"Id": "a"}])).read(), 3600))
+    archive.write_windows(winners, str(tmp_path), "p", 3600)
+    after_shuffle, *exchanges = plans[0].split("Exchange hashpartitioning")
+    assert len(exchanges) == shuffles and all(re.match(r"\(window_start#\d+, file#", keys) for keys in exchanges)
+    assert ("record#" in after_shuffle) == (shuffles == 2)
+
+
 def test_a_scan_reads_only_the_columns_that_are_used(sample, plan_of):
     assert "ReadSchema: struct<message_id:bigint,data:binary>" in plan_of(sample("payload_gate"))
 

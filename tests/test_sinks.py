@@ -174,6 +174,20 @@ def test_archive_lines_are_ordered_and_have_all_keys_of_their_window(inbox, tmp_
     ]
 
 
+def test_odd_records_give_the_same_archive_with_and_without_a_broadcast(spark, inbox, tmp_path, settings):
+    # Made up for the test: a repeated message, missing ids, and empty and corrupted payloads.
+    twice = message(1, 0, [{"Id": "a", "n": 1}, {"Id": "a"}, {"Id": None, "m": None}])
+    inbox.send(twice, twice, message(None, 60, '[{}, {"Id":1e999}]'), message(2, 120, "[]"), message(3, 0, b"\xff"))
+    first, second = (f'"publish_time":"2024-03-04 0{hour}:00:00.000000"' for hour in (0, 1))
+    lines = [f'"Id":"a",{first},"m":null', f'"Id":null,"m":null,{first}', f'{second},"Id":null', f'"Id":1e999,{second}']
+    for limit in ("-1", "10m"):
+        settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+        winners, path = window_winners(inbox.read(), 3600), str(tmp_path / limit)
+        archive.write_windows(winners, path, "p", 3600)
+        assert archive.write_windows(winners.limit(0), path, "p", 3600) == []
+        assert_rows(read_archive(spark, path), "text", [(f"{{{members}}}",) for members in lines])
+
+
 def test_the_archive_keeps_values_that_a_variant_would_change(inbox, tmp_path):
     numbers = ["1e999", "-1E-999", "1.2345678901234567891e3", "1" * 41, "1" * 40 + "2", "0." + "3" * 50, "[2e0, 7]"]
     strings = [r'"x\ud83d"', '"x?"', r'"\ud83d\ude00\uDE00"', r'"\\ud83d"', '"\ufdd0n1"', r'"\ufdd0uD83D"', '": 1e5"']
